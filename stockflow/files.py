@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{name}")
 
+    def arrow_uri(self) -> str:
+        """The location as Arrow's file systems spell it, for use inside Python tasks."""
+        return re.sub("^s3[an]:", "s3:", self._path.toUri().toASCIIString())
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

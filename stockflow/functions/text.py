@@ -60,6 +60,11 @@ def trigrams(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1))
 
 
+def labels_that_hold(rules: dict[str, Column]) -> Column:
+    """An array of the labels whose rule is true, in the order given."""
+    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in rules.items())))
+
+
 def matching_labels(rules: dict[str, Column]) -> Column:
     """The label of every rule that holds, each followed by ``'; '``. A null rule fails."""
     return F.concat_ws("", *(F.when(holds, f"{label}; ") for label, holds in rules.items()))

@@ -120,4 +120,5 @@ OPENING_HOURS = columns(
     fa_metro=TEXT,
     vsp_name=TEXT,
 )
+BRANCH_HOURS = columns(vsp_name=TEXT, dt=DATE, worktime=TEXT, dinner_time=TEXT)
 DIVISIONS = columns(gosb=LONG, gosb_name=TEXT, tb=TEXT, tb_code=TEXT)
