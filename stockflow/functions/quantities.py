@@ -1,17 +1,36 @@
 """Counts of cards and other numbers."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import matches
 from stockflow.schemas import CARDS
 
+# Beyond what a card count can hold, yet small enough to be added up in hundredths.
+_ABSURD_CARDS = 2 * 10**16
+
 
 def as_cards(number: Column) -> Column:
     """Narrow a number to the type of card counts. An absurd one gives null, not a failed job."""
     return number.try_cast(CARDS)
 
 
+def to_hundredths(cards: Column) -> Column:
+    """Cards as whole hundredths, which add up exactly and much faster than wide decimals."""
+    held = (
+        F.when(cards > _ABSURD_CARDS, _ABSURD_CARDS)
+        .when(cards < -_ABSURD_CARDS, -_ABSURD_CARDS)
+        .otherwise(cards)
+    )
+    return (held * 100).cast("bigint")
+
+
+def from_hundredths(hundredths: Column) -> Column:
+    return as_cards(hundredths.try_cast("decimal(18,0)") * F.lit(Decimal("0.01")))
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """An aggregate sum that is 0, not null, when there are no values."""
     return F.coalesce(F.sum(value), F.lit(0))

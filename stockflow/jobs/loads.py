@@ -14,8 +14,9 @@ from stockflow.operators.ranking import last_per_key
 from stockflow.plans import intake, sales
 from stockflow.scratch import cached
 from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Layout, Table
+from stockflow.sources.tables import Table
 
 # Raw rows that cannot be loaded because they have no id.
 REJECTED_TICKETS = Layout("rejected_tickets", schemas.TICKET_EXPORT)

@@ -9,29 +9,23 @@ from pyspark.sql import DataFrame
 
 from stockflow.history import History
 from stockflow.plans.directory import branch_directory
-from stockflow.plans.ledger import build_ledger
+from stockflow.plans.ledger import Ledger
 from stockflow.plans.review import review_requests
 from stockflow.plans.schedule import duty_schedule
-from stockflow.scratch import materialize
+from stockflow.scratch import cached, materialize
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.reports import export_by_group, export_report
 
 
 def publish_review(
     history: History,
-    balances: DataFrame,
-    folder: str,
+    ledger: Ledger,
     as_of: date,
-    checkpoint: date | None = None,
+    folder: str,
     file_format: str = "csv",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Review the open urgent requests, with stock resumed from the snapshot of ``checkpoint``.
-
-    Without a checkpoint, stock is rebuilt from all history.
-    """
-    opening = balances if checkpoint else None
-    ledger = build_ledger(history, start=checkpoint, balances=opening, settings=settings)
+    """Review the open urgent requests against a ledger and export the review."""
     review = materialize(review_requests(history, ledger, as_of, settings=settings))
     export_report(review, folder, file_format)
     return review
@@ -60,6 +54,8 @@ def publish_schedule(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write each region's numbered and captioned duty schedule to ``folder/tb_code=CODE``."""
-    schedule = materialize(duty_schedule(hours, divisions, with_premium, with_corporate, settings))
+    with cached(hours):
+        lines = duty_schedule(hours, divisions, with_premium, with_corporate, settings)
+        schedule = materialize(lines)
     export_by_group(schedule, folder, "tb_code", ["row_num"], ["fa_metro"], settings.metro_regions)
     return schedule

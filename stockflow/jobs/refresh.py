@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 
 from stockflow.jobs import loads
 from stockflow.jobs.publishing import publish_review
-from stockflow.jobs.snapshots import save_closing_stock
-from stockflow.plans.ledger import build_ledger
+from stockflow.jobs.snapshots import save_closing_stock, stored_ledger
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.store import Store
 
@@ -58,6 +57,9 @@ def refresh(
 ) -> Review | None:
     """Run the chosen steps, always in the order of ``STEPS``, each on what the last one left.
 
+    The snapshot always comes from all history, so an error in an earlier one cannot live on. The
+    review resumes from the snapshot of ``checkpoint``, if one is named.
+
     A step that fails raises, leaves its table as it was and stops the run. Calling again with the
     same ``as_of`` then ends in the same tables as a run that was never interrupted.
     """
@@ -76,14 +78,13 @@ def refresh(
         start = loads.refresh_sales(store, inputs.operations, run=str(as_of), settings=settings)
         logger.info("Reloaded sales from %s", start)
     if "snapshot" in steps:
-        ledger = build_ledger(store.history(), settings=settings)
+        ledger = stored_ledger(store, settings=settings)
         save_closing_stock(store.balances, ledger)
         logger.info("Saved the closing stock of %s", ledger.end)
     if "review" not in steps:
         return None
     folder = f"{store.root}/reports/review-{as_of}-{uuid4().hex[:8]}"
-    rows = publish_review(
-        store.history(), store.balances.read(), folder, as_of, checkpoint, file_format, settings
-    )
+    ledger = stored_ledger(store, checkpoint, settings)
+    rows = publish_review(store.history(), ledger, as_of, folder, file_format, settings)
     logger.info("Published the review to %s", folder)
     return Review(rows, folder)

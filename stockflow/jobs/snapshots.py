@@ -1,10 +1,22 @@
 """Saving balances, so that a later ledger can resume instead of replaying all history."""
 
-from stockflow.plans.ledger import Ledger
+from datetime import date
+
+from stockflow.plans.ledger import Ledger, build_ledger
 from stockflow.plans.stock import month_end_stock
+from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.store import Store
 from stockflow.sources.tables import Table
 
 
+def stored_ledger(
+    store: Store, checkpoint: date | None = None, settings: Settings = DEFAULTS
+) -> Ledger:
+    """The ledger of a store, from all its history or resumed from the snapshot of a day."""
+    snapshot = store.balances.read_day(checkpoint) if checkpoint else None
+    return build_ledger(store.history(), checkpoint, store.horizon(), snapshot, settings=settings)
+
+
 def save_closing_stock(balances: Table, ledger: Ledger) -> None:
     """Make the ledger's closing stock the whole snapshot of its last day. Other days stay."""
     balances.replace_periods(ledger.closing_stock())

@@ -58,12 +58,14 @@ def weekday_profiles(sales: DataFrame, least_units: int) -> DataFrame:
 
 
 def _cluster(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    if profiles.isEmpty():
+    # Spark's k-means fails when it is asked for more clusters than there are distinct points.
+    count = profiles.select(*WEEKDAYS).distinct().limit(segments).count()
+    if count < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*WEEKDAYS)))
     # k-means can settle in a poor optimum, so the best of a few starts is kept.
     fits = (
-        KMeans(k=segments, seed=seed + start, predictionCol="cluster").fit(points)
+        KMeans(k=count, seed=seed + start, predictionCol="cluster").fit(points)
         for start in range(_STARTS)
     )
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)

@@ -4,8 +4,6 @@ Both take a number of passes that grows with the logarithm of the longest chain,
 a limit on passes. Every pass is written to the shared folder, so a lost executor costs one pass.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,23 +11,22 @@ from stockflow.operators.joins import lookup
 from stockflow.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Label the nodes of the undirected edges ``(a, b)``: returns ``(node, component)``.
 
     The label is one of the component's nodes. A node that is linked only to itself is left out.
 
     Each pass merges every node into the neighbour, or itself, that a fresh hash ranks first, so
     the graph shrinks geometrically whatever its shape (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). The merges are then composed from the last to the first.
+    connected component analysis", 2020). The smaller graph is then labelled in the same way.
     """
-    merges = []
     edges = _simple_edges(edges)
-    while not edges.isEmpty():
-        merges.append(_first_neighbours(edges, seed=len(merges)))
-        edges = _simple_edges(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-    if not merges:
+    edge_count = edges.count()
+    if edge_count == 0:
         return edges.toDF("node", "component")
-    return reduce(lambda later, earlier: _relabel(earlier, "component", later), reversed(merges))
+    merges = _first_neighbours(edges, seed)
+    contracted = _relabel(_relabel(edges, "a", merges, edge_count), "b", merges, edge_count)
+    return _relabel(merges, "component", connected_components(contracted, seed + 1), 2 * edge_count)
 
 
 def follow_links(links: DataFrame, goals: DataFrame) -> DataFrame:
@@ -54,9 +51,9 @@ def follow_links(links: DataFrame, goals: DataFrame) -> DataFrame:
     )
     walks = materialize(arrived.unionByName(leaving))
     finished = walks.where("arrived")
-    while walks.select("arrived").distinct().count() == 2:
+    while len(counts := dict(walks.groupBy("arrived").count().collect())) == 2:
         unfinished = walks.where(~F.col("arrived"))
-        walks = materialize(_extend(unfinished, finished.unionByName(unfinished)))
+        walks = materialize(_extend(unfinished, finished.unionByName(unfinished), counts[False]))
         finished = finished.unionByName(walks.where("arrived"))
     return finished.select("node", F.col("target").alias("goal"), "hops", "distance")
 
@@ -76,17 +73,17 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.min("end")["node"].alias("component")))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, most_rows: int) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup(rows, renamed, [column])
+    labelled = lookup(rows, renamed, [column], most_rows)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
+def _extend(walks: DataFrame, known: DataFrame, most_rows: int) -> DataFrame:
     """Append to each walk the known walk that starts at its end; dead ends drop out."""
     onward = known.select(F.col("node").alias("target"), F.struct(*known.columns).alias("onward"))
     return (
-        lookup(walks, onward, ["target"])
+        lookup(walks, onward, ["target"], most_rows)
         .where(F.col("onward").isNotNull())
         .select(
             "node",

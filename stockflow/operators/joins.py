@@ -7,6 +7,7 @@ pre-aggregated pass; when none is heavy, the result is a plain join.
 """
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,17 @@ _MOST_SALTED_KEYS = 1000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    most_rows: float = inf,
+    heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
-    """Left-join a table that has at most a few rows per key to rows that may have any number."""
-    heavy = _heavy_keys(rows, keys, heavy_rows)
+    """Left-join a table that has at most a few rows per key to rows that may have any number.
+
+    A caller that has counted the rows can pass ``most_rows``; if they are few, keys go uncounted.
+    """
+    heavy = _heavy_keys(rows, keys, heavy_rows) if most_rows > heavy_rows else None
     if heavy is None:
         return rows.join(table, list(keys), "left")
     scattered = rows.withColumn("_salt", _one_salt(rows, heavy))
@@ -62,10 +70,10 @@ def join_repeated(
 
 def _heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int) -> Column | None:
     """A test for the keys that have more than ``heavy_rows`` rows, or None if there are none."""
-    spelling = F.to_json(F.array(*(F.col(key).cast("string") for key in keys)))
+    spelling = F.array(*(F.col(key).cast("string") for key in keys))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     heaviest = counts.where(F.col("_rows") > heavy_rows).orderBy(F.desc("_rows"))
-    found = [row[0] for row in heaviest.select(spelling).take(_MOST_SALTED_KEYS)]
+    found = [F.lit(row[0]) for row in heaviest.select(spelling).take(_MOST_SALTED_KEYS)]
     return spelling.isin(found) if found else None
 
 

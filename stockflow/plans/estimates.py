@@ -53,8 +53,12 @@ def busiest_branches(operations: DataFrame, share: float = 0.0015) -> DataFrame:
     counted = rows.groupBy(
         *(F.when(F.col("pair_hash").isin(candidates), F.col(name)).alias(name) for name in pair)
     ).agg(F.count("*").alias("operation_rows"))
+    summary = counted.agg(
+        F.collect_list(F.struct(*counted.columns)).alias("candidates"),
+        F.sum("operation_rows").alias("total_rows"),
+    )
     return (
-        counted.withColumn("total_rows", counted.agg(F.sum("operation_rows")).scalar())
+        summary.select(F.inline("candidates"), "total_rows")
         .dropna(subset=pair)
         .where(F.col("operation_rows") >= F.col("total_rows") * share)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import date_literal
-from stockflow.functions.quantities import as_cards, sum_or_zero
+from stockflow.functions.quantities import from_hundredths, sum_or_zero, to_hundredths
 from stockflow.history import History
 from stockflow.operators.ranking import last_per_key
 from stockflow.operators.series import floored_balance
@@ -123,24 +123,26 @@ def replay(moves: DataFrame) -> DataFrame:
         moves.where(F.col("vsp").isNotNull())
         .groupBy("vsp", *STEP_ORDER)
         .agg(
-            *(sum_or_zero(measure).alias(measure) for measure in ("sales", "delivery", "opening")),
+            sum_or_zero("sales").alias("sales"),
+            sum_or_zero(to_hundredths(F.col("delivery"))).alias("delivery"),
+            sum_or_zero(to_hundredths(F.col("opening"))).alias("opening"),
             F.max("reported").alias("reported"),
         )
     )
-    change = F.col("delivery") - F.col("sales")
+    change = F.col("delivery") - to_hundredths(F.col("sales"))
     balanced = floored_balance(
-        steps, "vsp", STEP_ORDER, change + F.col("opening"), reset=F.col("reported")
+        steps, "vsp", STEP_ORDER, change + F.col("opening"), reset=to_hundredths(F.col("reported"))
     )
     previous = F.lag("balance").over(Window.partitionBy("vsp").orderBy(*STEP_ORDER))
-    return balanced.select(
+    return balanced.withColumn("real_balance", previous + change).select(
         "vsp",
         *STEP_ORDER,
         "sales",
-        as_cards(F.col("delivery")).alias("delivery"),
+        from_hundredths(F.col("delivery")).alias("delivery"),
         F.zeroifnull("reported").alias("order_balance"),
         F.col("reported").isNotNull().cast("int").alias("is_order_balance"),
-        as_cards(F.col("balance")).alias("balance"),
-        as_cards(previous + change).alias("real_balance"),
+        from_hundredths(F.col("balance")).alias("balance"),
+        from_hundredths(F.col("real_balance")).alias("real_balance"),
     )
 
 

@@ -7,7 +7,7 @@ from stockflow.functions.dates import month_start
 from stockflow.functions.keys import division_of
 from stockflow.functions.quantities import as_cards, sum_or_zero
 from stockflow.operators.ordered import OrderedGroups
-from stockflow.operators.series import number_runs, so_far
+from stockflow.operators.series import asof_join, number_runs, so_far
 from stockflow.plans.ledger import STEP_ORDER, Ledger, closing_balance
 from stockflow.plans.review import is_surplus
 from stockflow.settings import DEFAULTS, Settings
@@ -99,6 +99,54 @@ def month_end_stock(ledger: Ledger) -> DataFrame:
     )
 
 
+def roll_forward(ledger: Ledger) -> DataFrame:
+    """Each branch's stock statement for every month in which it was active.
+
+    ``opening + delivered - sold + adjusted = closing``. The adjustment is what stock reports and
+    the floor at zero added or took away, and so measures what the paperwork fails to explain.
+    """
+    opening = F.lag("closing", 1, 0).over(Window.partitionBy("vsp").orderBy("month_start"))
+    adjusted = F.col("closing") - F.col("opening") - F.col("delivered") + F.col("sold")
+    return (
+        ledger.rows.groupBy("vsp", month_start("dt").alias("month_start"))
+        .agg(
+            as_cards(F.sum("delivery")).alias("delivered"),
+            F.sum("sales").alias("sold"),
+            closing_balance().alias("closing"),
+        )
+        .withColumn("opening", opening)
+        .withColumn("adjusted", as_cards(adjusted))
+        .select("vsp", "month_start", "opening", "delivered", "sold", "adjusted", "closing")
+    )
+
+
+def snapshot_drift(ledger: Ledger, balances: DataFrame) -> DataFrame:
+    """Per saved snapshot, how far its branches differ from the ledger at the end of that day.
+
+    Late rows change history after a snapshot is taken, so this tells which ones are still safe to
+    resume from. A branch saved twice counts with its sum, as it does on resuming, and a branch
+    that the ledger does not know yet should hold 0.
+    """
+    saved = (
+        balances.where(F.col("dt") <= ledger.last_day)
+        .groupBy("vsp", "dt")
+        .agg(F.sum("balance").alias("saved"))
+        .withColumn("morning", F.date_add("dt", 1))
+    )
+    steps = ledger.rows.select("vsp", F.col("dt").alias("morning"), "phase", "balance")
+    drift = F.col("saved") - F.zeroifnull("balance")
+    return (
+        asof_join(saved, steps, "vsp", "morning", within_day=["phase"])
+        .groupBy("dt")
+        .agg(
+            F.count("*").alias("branches"),
+            F.count_if(drift != 0).alias("drifted"),
+            as_cards(F.sum(drift)).alias("net_drift"),
+            as_cards(F.max(F.abs(drift))).alias("max_abs_drift"),
+        )
+    )
+
+
 def days_of_cover(
     ledger: Ledger, deliveries: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -10,8 +10,8 @@ from stockflow.jobs import adhoc
 from stockflow.queries.report_dates import YEAR_START
 from stockflow.schemas import TEXT
 from stockflow.sources.extracts import Extracts
+from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Layout
 
 
 def sql_preview(spark: SparkSession, folder: str, since: date = YEAR_START) -> DataFrame:
@@ -60,7 +60,7 @@ def evolve_sales_table(spark: SparkSession, folder: str, since: date = YEAR_STAR
     table.create(early)
     table.add_column("pos_gr", TEXT)
     table.append(sales.where(F.col("dt") >= since))
-    return store.sales.read().select(*sales.columns)
+    return store.tables()["sales"].read().select(*sales.columns)
 
 
 def _saved(name: str) -> str:

@@ -17,8 +17,8 @@ def review_requests(
 ) -> DataFrame:
     """Open urgent requests with their history and computed stock, the doubtful ones flagged."""
     data = Extracts(spark, folder)
-    report = f"{scratch_folder(spark, 'report')}/review"
-    return publish_review(data.history, data.balances, report, as_of, checkpoint)
+    ledger = build_ledger(data.history, start=checkpoint, balances=data.balances)
+    return publish_review(data.history, ledger, as_of, f"{scratch_folder(spark, 'report')}/review")
 
 
 def review_as_filed(

@@ -8,7 +8,8 @@ WITH
         FROM (SELECT DISTINCT unnest([vsp_code, near_vsp]) AS code FROM branch_master)
     ),
     coded AS (
-        SELECT code, repeat('0', 4 - length(d)) || d || '_' || repeat('0', 5 - length(u)) || u AS vsp
+        SELECT
+            code, repeat('0', 4 - length(d)) || d || '_' || repeat('0', 5 - length(u)) || u AS vsp
         FROM parts
     ),
     cleaned AS (

@@ -11,8 +11,10 @@ WITH
             vsp,
             sum(expense_cnt)::BIGINT AS sales_all,
             coalesce(sum(expense_cnt) FILTER (dt >= '2020-03-01'), 0)::BIGINT AS sales_current,
-            coalesce(sum(expense_cnt) FILTER (last_day(dt) = '2020-02-29'), 0)::BIGINT AS sales_prev1,
-            coalesce(sum(expense_cnt) FILTER (last_day(dt) = '2020-01-31'), 0)::BIGINT AS sales_prev2
+            coalesce(sum(expense_cnt) FILTER (last_day(dt) = '2020-02-29'), 0)::BIGINT
+                AS sales_prev1,
+            coalesce(sum(expense_cnt) FILTER (last_day(dt) = '2020-01-31'), 0)::BIGINT
+                AS sales_prev2
         FROM stored_sales
         GROUP BY vsp
     )

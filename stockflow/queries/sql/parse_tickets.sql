@@ -7,7 +7,8 @@ SELECT
     nullif(dep_id, '') AS dep_id,
     CASE
         WHEN len(pieces) >= 3 THEN concat(
-            if(pieces[2] SIMILAR TO '[0-9]+', repeat('0', 4 - length(pieces[2])), ''), pieces[2], '_',
+            if(pieces[2] SIMILAR TO '[0-9]+', repeat('0', 4 - length(pieces[2])), ''), pieces[2],
+            '_',
             if(pieces[3] SIMILAR TO '[0-9]+', repeat('0', 5 - length(pieces[3])), ''), pieces[3]
         )
         WHEN len(pieces) = 2 THEN pieces[1] || '_' || pieces[2]

@@ -8,8 +8,11 @@ SELECT
     coalesce(earlier.dt, later.dt) AS dt,
     earlier.n::BIGINT AS old_units,
     later.n::BIGINT AS new_units,
-    CASE WHEN earlier.n IS NULL THEN 'added' WHEN later.n IS NULL THEN 'removed' ELSE 'corrected' END
-        AS change_kind
+    CASE
+        WHEN earlier.n IS NULL THEN 'added'
+        WHEN later.n IS NULL THEN 'removed'
+        ELSE 'corrected'
+    END AS change_kind
 FROM earlier
 FULL JOIN later ON earlier.vsp IS NOT DISTINCT FROM later.vsp AND earlier.dt = later.dt
 WHERE earlier.n IS DISTINCT FROM later.n AND coalesce(earlier.dt, later.dt) IS NOT NULL

@@ -7,7 +7,8 @@ WITH
             vsp[:4] AS division,
             vsp,
             spare,
-            row_number() OVER (PARTITION BY vsp[:4], spare > 0 ORDER BY abs(spare) DESC, vsp) AS turn
+            row_number() OVER (PARTITION BY vsp[:4], spare > 0 ORDER BY abs(spare) DESC, vsp)
+                AS turn
         FROM (SELECT *, unnest(range(abs(spare))) FROM branches)
     )
 SELECT division, giver.vsp AS from_vsp, taker.vsp AS to_vsp, count(*) AS cards

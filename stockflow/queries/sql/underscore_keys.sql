@@ -6,8 +6,8 @@ SELECT
 FROM (
     SELECT
         code,
-        regexp_extract(code, '(?s)^[^_]*_(.*)_[^_]*$', 1) || regexp_extract(code, '^([^_]*)[^_]$', 1)
-            AS division,
+        regexp_extract(code, '(?s)^[^_]*_(.*)_[^_]*$', 1)
+            || regexp_extract(code, '^([^_]*)[^_]$', 1) AS division,
         regexp_extract(code, '[^_]*$') AS unit
     FROM (SELECT urf_code_uni AS code FROM branch_operations UNION SELECT urf_code FROM branch_list)
 )

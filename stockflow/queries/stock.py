@@ -64,6 +64,16 @@ def daily_division_stock(spark: SparkSession, folder: str) -> DataFrame:
     return stock.daily_division_stock(_full_ledger(spark, folder))
 
 
+def stock_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each branch's monthly statement from opening to closing stock."""
+    return stock.roll_forward(_full_ledger(spark, folder))
+
+
+def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each saved snapshot is from the ledger, and so whether to resume from it."""
+    return stock.snapshot_drift(_full_ledger(spark, folder), Extracts(spark, folder).balances)
+
+
 def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
     """How long each branch's stock lasts, and the packs that would cover four weeks."""
     return stock.days_of_cover(_full_ledger(spark, folder), Extracts(spark, folder).deliveries)

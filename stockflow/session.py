@@ -10,6 +10,11 @@ _OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams never expire their state, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

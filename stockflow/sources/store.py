@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow import schemas
+from stockflow.files import SharedPath
 from stockflow.history import History
 from stockflow.scratch import scratch_folder
-from stockflow.sources.tables import Layout, Table
+from stockflow.sources.layout import Layout
+from stockflow.sources.tables import Table
+from stockflow.sources.versions import latest_version
 
 LAYOUTS = {
     layout.name: layout
@@ -49,5 +54,14 @@ class Store:
     def history(self) -> History:
         return History(self.requests.read(), self.deliveries.read(), self.sales.read())
 
-    def read_all(self) -> dict[str, DataFrame]:
-        return {name: self.table(layout).read() for name, layout in LAYOUTS.items()}
+    def horizon(self) -> date | None:
+        """The last day for which the history is complete, found without scanning all of it."""
+        latest = (table.latest_date() for table in (self.requests, self.deliveries, self.sales))
+        return min(filter(None, latest), default=None)
+
+    def tables(self) -> dict[str, Table]:
+        """Every table by name: the four stored ones and whatever jobs or users have added."""
+        root = SharedPath(self.spark, self.root)
+        versions = filter(None, (latest_version(root / name) for name in root.names()))
+        layouts = {**LAYOUTS, **{version.layout.name: version.layout for version in versions}}
+        return {name: self.table(layout) for name, layout in layouts.items()}

@@ -6,8 +6,8 @@ at all (see ``versions``). A table has one writer at a time and any number of re
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from uuid import uuid4
 
@@ -16,34 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from stockflow.files import SharedPath
-from stockflow.functions.dates import date_literal, month_start
+from stockflow.functions.dates import date_literal
+from stockflow.sources.layout import UNDATED, Layout
 from stockflow.sources.versions import PERIOD, Version, latest_version, periods_of, publish_version
 
-_UNDATED = "undated"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """A table's name, its columns, and the date that splits it into months or days."""
-
-    name: str
-    schema: StructType
-    date_column: str | None = None
-    daily: bool = False
-
-    def day(self) -> Column:
-        return F.to_date(self.date_column) if self.date_column else date_literal(None)
-
-    def period(self) -> Column:
-        first_day = self.day() if self.daily else month_start(self.day())
-        return F.coalesce(first_day.cast("string"), F.lit(_UNDATED))
-
-    def period_of(self, day: date) -> str:
-        return (day if self.daily else day.replace(day=1)).isoformat()
-
 
 class Table:
-    """A stored table. One that was never written reads as empty."""
+    """A stored table. Until it is first written, it reads as empty and has the given layout."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
@@ -58,32 +37,35 @@ class Table:
     def read_day(self, day: date) -> DataFrame:
         """The rows of one date, without opening the files of other periods."""
         version = self._current()
-        rows = self._scan(version, version.folders_of({self.layout.period_of(day)}))
-        return rows.where(self.layout.day() == date_literal(day))
+        rows = self._scan(version, version.folders_of({version.layout.period_of(day)}))
+        return rows.where(version.layout.day() == date_literal(day))
 
     def latest_date(self) -> date | None:
         """The greatest date in the table, read from its newest period alone."""
         version = self._current()
-        newest = sorted(periods_of(version.folders) - {_UNDATED})[-1:]
+        newest = sorted(periods_of(version.folders) - {UNDATED})[-1:]
         rows = self._scan(version, version.folders_of(newest))
-        return rows.agg(F.max(self.layout.day())).first()[0]
+        return rows.agg(F.max(version.layout.day())).first()[0]
 
     def notes(self) -> dict[str, str]:
         """What earlier changes noted together with their rows, for use after a restart."""
         return self._current().notes
 
     def create(self, rows: DataFrame) -> None:
-        """Make the table hold exactly these rows under the layout's schema, whatever it held."""
-        blank = Version(self._current().number, self.layout.schema)
+        """Make the table hold exactly these rows in the given layout, whatever it held."""
+        blank = Version(self._current().number, self.layout)
         self._commit(blank, self._write(blank, rows))
 
     def add_column(self, name: str, data_type: DataType) -> None:
-        """Add a nullable column. No file is rewritten; existing rows read it as null."""
+        """Add a nullable column without rewriting any file.
+
+        It is null in existing rows, and in rows from writers whose layout does not have it.
+        """
         version = self._current()
-        if name.lower() in map(str.lower, version.schema.names):
+        if name.lower() in map(str.lower, version.layout.schema.names):
             raise ValueError(f"{self.layout.name} already has a column {name!r}")
-        wider = StructType([*version.schema, StructField(name, data_type)])
-        self._commit(replace(version, schema=wider), [])
+        wider = StructType([*version.layout.schema, StructField(name, data_type)])
+        self._commit(replace(version, layout=replace(version.layout, schema=wider)), [])
 
     def append(self, rows: DataFrame) -> int:
         """Add rows and return how many."""
@@ -99,11 +81,10 @@ class Table:
         version = self._current()
         added = self._write(version, rows)
         new_keys = self._scan(version, added).select(*keys)
-        if self.layout.date_column in (None, *keys):
+        if version.layout.date_column in (None, *keys):
             touched = periods_of(added)
         else:
-            stored = self._scan(version, version.folders)
-            touched = self._rows_per_period(stored.join(new_keys, list(keys), "left_semi"))
+            touched = self._count(version, lambda old: old.join(new_keys, list(keys), "left_semi"))
         removed = version.folders_of(touched)
         if removed:
             kept = self._scan(version, removed).join(new_keys, list(keys), "left_anti")
@@ -118,11 +99,11 @@ class Table:
         added = self._write(version, rows)
         if not added:
             return
-        first = self.layout.period_of(start)
+        first = version.layout.period_of(start)
         if straddling := version.folders_of({first}):
-            kept = self._scan(version, straddling).where(self.layout.day() < date_literal(start))
-            added += self._write(version, kept)
-        later = {period for period in periods_of(version.folders) - {_UNDATED} if period >= first}
+            is_earlier = version.layout.day() < date_literal(start)
+            added += self._rewrite(version, self._scan(version, straddling).where(is_earlier))
+        later = {period for period in periods_of(version.folders) - {UNDATED} if period >= first}
         self._commit(version, added, version.folders_of(later), notes)
 
     def replace_periods(self, rows: DataFrame) -> None:
@@ -134,22 +115,24 @@ class Table:
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
         """Set columns where the condition is true, as SQL's UPDATE does. Returns the row count."""
         version = self._current()
+        if unknown := sorted(set(values) - set(version.layout.schema.names)):
+            raise ValueError(f"{self.layout.name} has no columns {unknown}")
         changes = {
             name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
         }
-        hits = self._rows_per_period(self._scan(version, version.folders).where(condition))
+        hits = self._count(version, lambda rows: rows.where(condition))
         removed = version.folders_of(hits)
         changed = self._scan(version, removed).withColumns(changes)
-        self._commit(version, self._write(version, changed), removed)
+        self._commit(version, self._rewrite(version, changed), removed)
         return sum(hits.values())
 
     def delete(self, condition: Column) -> int:
         """Drop the rows where the condition is true, not unknown. Returns the row count."""
         version = self._current()
-        hits = self._rows_per_period(self._scan(version, version.folders).where(condition))
+        hits = self._count(version, lambda rows: rows.where(condition))
         removed = version.folders_of(hits)
         kept = self._scan(version, removed).where(~condition.eqNullSafe(True))
-        self._commit(version, self._write(version, kept), removed)
+        self._commit(version, self._rewrite(version, kept), removed)
         return sum(hits.values())
 
     def unused_folders(self) -> list[str]:
@@ -164,24 +147,38 @@ class Table:
         return [f"{self._path}/{folder}" for folder in folders if folder not in used]
 
     def _current(self) -> Version:
-        return latest_version(self._path) or Version(0, self.layout.schema)
+        return latest_version(self._path) or Version(0, self.layout)
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         base = str(self._path)
-        return self.spark.read.schema(version.schema).parquet(*(f"{base}/{f}" for f in folders))
+        reader = self.spark.read.schema(version.layout.schema)
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
-    def _rows_per_period(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self.layout.period()).count().collect())
+    def _count(self, version: Version, choose: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        """How many of the chosen rows each period has."""
+        chosen = choose(self._scan(version, version.folders))
+        return dict(chosen.groupBy(version.layout.period()).count().collect())
 
-    def _write(self, version: Version, rows: DataFrame) -> list[str]:
-        """Write rows to new folders, which no reader sees yet."""
+    def _write(self, version: Version, rows: DataFrame, rebalance: bool = True) -> list[str]:
+        """Write rows to new folders, which no reader sees yet.
+
+        Rebalancing splits a heavy period over many tasks and spares the others small files.
+        """
         write = f"data/{uuid4().hex}"
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in version.schema))
-        # Rebalancing splits a heavy period over many tasks and spares the others small files.
-        balanced = typed.withColumn(PERIOD, self.layout.period()).hint("rebalance", PERIOD)
-        balanced.write.partitionBy(PERIOD).parquet(f"{self._path}/{write}")
+        schema = version.layout.schema
+        unsupplied = set(schema.names) - {*self.layout.schema.names, *rows.columns}
+        complete = rows.withColumns(dict.fromkeys(unsupplied, F.lit(None)))
+        typed = complete.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+        placed = typed.select("*", version.layout.period().alias(PERIOD))
+        if rebalance:
+            placed = placed.hint("rebalance", PERIOD)
+        placed.write.partitionBy(PERIOD).parquet(f"{self._path}/{write}")
         return self._folders_in(write)
 
+    def _rewrite(self, version: Version, rows: DataFrame) -> list[str]:
+        """Write rows that come straight from the table's files, and so need no shuffle."""
+        return self._write(version, rows, rebalance=False)
+
     def _folders_in(self, write: str) -> list[str]:
         names = (self._path / write).names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{PERIOD}=")]
@@ -195,4 +192,4 @@ class Table:
     ) -> None:
         folders = sorted({*base.folders, *added} - set(removed))
         merged_notes = {**base.notes, **(notes or {})}
-        publish_version(self._path, Version(base.number + 1, base.schema, folders, merged_notes))
+        publish_version(self._path, Version(base.number + 1, base.layout, folders, merged_notes))

@@ -19,16 +19,17 @@ from dataclasses import dataclass, field
 from pyspark.sql.types import StructType
 
 from stockflow.files import SharedPath
+from stockflow.sources.layout import Layout
 
 PERIOD = "period"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its schema, its folders, and notes left by the jobs that wrote it."""
+    """One state of a table: its layout, its folders, and notes left by the jobs that wrote it."""
 
     number: int
-    schema: StructType
+    layout: Layout
     folders: list[str] = field(default_factory=list)
     notes: dict[str, str] = field(default_factory=dict)
 
@@ -46,12 +47,15 @@ def latest_version(table: SharedPath) -> Version | None:
     if not published:
         return None
     content = json.loads((table / "versions" / published[-1]).read_text())
-    return Version(**{**content, "schema": StructType.fromJson(content["schema"])})
+    layout = content.pop("layout")
+    schema = StructType.fromJson(layout.pop("schema"))
+    return Version(layout=Layout(schema=schema, **layout), **content)
 
 
 def publish_version(table: SharedPath, version: Version) -> None:
     """Make a version current. Raises ``FileExistsError`` if another writer took its number."""
-    content = json.dumps({**vars(version), "schema": version.schema.jsonValue()}, indent=1)
+    layout = {**vars(version.layout), "schema": version.layout.schema.jsonValue()}
+    content = json.dumps({**vars(version), "layout": layout}, indent=1)
     (table / "versions").publish(f"{version.number:09d}.json", content)
 
 

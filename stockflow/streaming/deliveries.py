@@ -8,8 +8,8 @@ from stockflow.functions.dates import date_literal
 from stockflow.plans.requests import is_urgent
 from stockflow.schemas import CARDS, DATE, INT, LOCAL_TIME, TEXT, columns
 from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Layout
 from stockflow.streaming.runner import checkpointed, upsert_changes
 
 DELIVERY_MATCHES = Layout(

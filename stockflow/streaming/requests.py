@@ -10,8 +10,8 @@ from stockflow.plans import intake
 from stockflow.plans.requests import is_urgent
 from stockflow.schemas import LOCAL_TIME, LONG, TEXT, columns
 from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Layout
 from stockflow.streaming.runner import checkpointed, fold_once, upsert_changes
 
 # Runs of a single request are kept too, since a later or a late one can make them a burst.

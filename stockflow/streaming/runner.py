@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Layout, Table
+from stockflow.sources.tables import Table
 
 
 def read_arrivals(

@@ -10,8 +10,8 @@ from stockflow.plans.regions import UNKNOWN_REGION, with_region
 from stockflow.plans.sales import card_sales, operation_key
 from stockflow.schemas import DATE, LOCAL_TIME, LONG, TEXT, columns
 from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Layout
 from stockflow.streaming.runner import upsert_changes
 
 DAILY_SALES = Layout(

@@ -8,9 +8,10 @@ from stockflow.functions.dates import date_literal
 from stockflow.history import History
 from stockflow.plans.ledger import closing_balance, movements, replay
 from stockflow.schemas import CARDS, DATE, LOCAL_TIME, LONG, TEXT, columns
+from stockflow.scratch import cached
 from stockflow.settings import DEFAULTS, Settings
+from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Layout
 from stockflow.streaming.runner import checkpointed, fold_once, rows_of_keys
 
 BRANCH_STOCK = Layout(
@@ -30,7 +31,9 @@ OPEN_EVENTS = Layout(
 )
 
 
-def branch_stock(arrivals: History, store: Store, settings: Settings = DEFAULTS) -> DataStreamWriter:
+def branch_stock(
+    arrivals: History, store: Store, settings: Settings = DEFAULTS
+) -> DataStreamWriter:
     """Keep ``BRANCH_STOCK`` current by the rules of the ledger.
 
     A late row changes every balance after its own date, so a running total is not enough state.
@@ -40,8 +43,9 @@ def branch_stock(arrivals: History, store: Store, settings: Settings = DEFAULTS)
     open_events, stock = store.table(OPEN_EVENTS), store.table(BRANCH_STOCK)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        fold_once(open_events, batch, batch_id, "vsp", _since_last_report)
-        stock.upsert(_current_stock(rows_of_keys(open_events, batch, "vsp")), ["vsp"])
+        with cached(_since_last_report(batch)) as news:
+            fold_once(open_events, news, batch_id, "vsp", _since_last_report)
+            stock.upsert(_current_stock(rows_of_keys(open_events, news, "vsp")), ["vsp"])
 
     counts = F.col("vsp").isNotNull() & (F.col("dt") > date_literal(settings.history_start))
     events = _as_events(arrivals).where(counts)
@@ -68,6 +72,7 @@ def _since_last_report(events: DataFrame) -> DataFrame:
         .agg(F.sum("expense_cnt").alias("expense_cnt"), F.max("report").alias("report"))
         .withColumn("since", F.max(reported_dt).over(Window.partitionBy("vsp")))
         .where(F.col("since").isNull() | (F.col("dt") >= F.col("since")))
+        .drop("since")
     )
 
 

@@ -41,17 +41,27 @@ NBSP = "\N{NO-BREAK SPACE}"
 NOISE = ["", " ", '"', '""', ";", "\\", "\n", "\r", "\r\n", NBSP, "😀", "_x000D_", "<&", "ё", "'"]
 KEYS = ["0017_00005", "0017_00006", "0017_00007", "0017_00008", "0029_00005", "8647_00005"]
 KEYS += ["0018_00001", "0018_00002", "12345_00001", "17_5", "0017_00029", "0000_00000", "", "я"]
+QUIET_KEYS = [f"0017_001{unit:02d}" for unit in range(20)]
 STATUSES = ["Закрыто", "Выполнено", "закрыто", "Закрыто ", "В работе", "Ожидание", ""]
 EDGE_DAYS = [date(2014, 12, 31), date(2015, 1, 1), date(2015, 1, 2), date(2019, 9, 14)]
 EDGE_DAYS += [date(2019, 9, 15), date(2019, 12, 31), date(2020, 1, 1), date(2020, 2, 29)]
 UNDERSCORED = ["38_17_5", "038_0017_00005", "38_17_6", "38_29_5", "38_8647_5", "38_18_1", "17_5"]
 UNDERSCORED += ["175", "5", "", "_", "__", "38_17_5 ", "38_1_7_5", "38_12345_1", "38_17_5к"]
+PREFIXED = ["038_17_5", "038_17_6", "038_18_1", "038_175", "038__", "0_1", "038_1_7_5", ""]
+DASHED = ["38-17-5", "38-17-6", "38-29-5-9", "38-17-5a", "17-5", "175", "--5", "38-17-", "17"]
+DASHED += ["38-17-5-6-7-8-9-10", f"38{NBSP}17"]
 FIXED_WIDTH = ["0380017005", "038001700006", "038  17 7", f"038{NBSP}17 {NBSP}8", "038001800001"]
 FIXED_WIDTH += ["0380018002", "0380029005", "0388647005", "038", "0", "", "0380017123456"]
 DAY_FIRST = ["01.04.2020 09:00:00", "1.4.20 9:05", "5.05.2020", "29.02.2020 23:59:59", "31.04.2020"]
 DAY_FIRST += ["29.02.2019", "1.4.2020 24:00", "1.4.2020 9:60", "1.4.2020 9:00:60", "1.4.202", ""]
 DAY_FIRST += ["1.4.2020\n", " 1.4.2020", "2020-04-01", "1.1.0000", "0.4.2020", "08.03.2020 02:30"]
 DAY_FIRST += ["1.4.2020 9:5", "20.06.2020 10:00", "1.13.2020", "１.4.2020", "10.6.20", "11.6.20"]
+ISO_DATES = ["2020-06-01", "2020-06-20 10:00:00", "2020-04-01 24:00:00", "2020-02-30", "-", ""]
+SLASHED = ["17/5", "17/6", "29/5", "0029_00005", "1/2/3", "/", "175", " 17/5", "12345/7", ""]
+AMOUNTS = ["2000,00", "30,00", "-30", "12,50", "1,000,00", f"2{NBSP}000,00", ",00", "+5", ""]
+NOTES = ["с 1.2.19 по 03.04.2020", "1.2.20201.3.21", "123.4.56789", "99.99.99", "нет", ""]
+REASONS = ["карты заканчиваются", "брак партии, СРОЧНО!", "партия с браком", ""]
+EMPLOYEES = ["1", "2", "3", "10", ""]
 CITIES = ["г. Тула", "Г. ТУЛА", "Самара", "пгт Мирный", "р.п. Ёлки", "п", "г.  Тула", "", "д😀"]
 STREETS = ["ул. Большая Мира", "ул. Большая Мирная", "пл. Ёлочная", "УЛ. БОЛЬШАЯ МИРА", ""]
 HOUSES = ["12", "'12", "12а", "1", "41", "'", "", "б/н", "1/2"]
@@ -90,7 +100,8 @@ class _Values:
     def makers(self) -> dict[str, list[Callable[[int], object]]]:
         """For each table, one function per column that makes the value of row ``n``."""
         pick = self.pick
-        branch, status, department = pick(KEYS), pick(STATUSES), self.department
+        branch = pick([*KEYS * 6, *QUIET_KEYS])
+        status, department = pick(STATUSES), self.department
         cards = pick([Decimal(n) for n in ("0", "-1", "1.5", "39.99", "40", "100", "100", "250")])
         units = pick([0, -3, 1, 1, 2, 2, 3, 3, 4, 4, 5, 8, 45, 130])
         gosb, unit = pick([17, 17, 18, 29, 8647, 12345, 0]), pick([0, 1, 5, 6, 7, 123456])
@@ -118,8 +129,8 @@ class _Values:
                 pick([0, 1]),
                 self.noise,
             ],
-            "stored_sales": [self.day, pick(["1", "2", "3", "10", ""]), branch, pick([0]), city, units],
-            "stored_balances": [branch, cards, pick([date(2020, 1, 1), date(2020, 3, 20), *EDGE_DAYS])],
+            "stored_sales": [self.day, pick(EMPLOYEES), branch, pick([0]), city, units],
+            "stored_balances": [branch, cards, pick([date(2020, 3, 20), *EDGE_DAYS])],
             "ticket_export": [
                 int,
                 self.ticket_id,
@@ -133,8 +144,8 @@ class _Values:
             ],
             "auto_delivery_sheet": [
                 int,
-                pick(["2020-06-01", "2020-06-20 10:00:00", "2020-04-01 24:00:00", "2020-02-30", "-", ""]),
-                pick(["17/5", "17/6", "29/5", "0029_00005", "1/2/3", "/", "175", " 17/5", "12345/7", ""]),
+                pick(ISO_DATES),
+                pick(SLASHED),
                 cards,
                 self.ticket_id,
                 department,
@@ -144,7 +155,7 @@ class _Values:
                 int,
                 self.ticket_id,
                 pick(DAY_FIRST),
-                pick(["2000,00", "30,00", "-30", "12,50", "1,000,00", f"2{NBSP}000,00", ",00", "+5", ""]),
+                pick(AMOUNTS),
                 pick(["Завершено", "Доставлен", "доставлен", "В пути", ""]),
                 pick(["Доставлен", "Завершено", ""]),
             ],
@@ -170,7 +181,7 @@ class _Values:
                 city,
                 self.noise,
                 self.noise,
-                pick(["с 1.2.19 по 03.04.2020", "1.2.20201.3.21", "123.4.56789", "99.99.99", "нет", ""]),
+                pick(NOTES),
             ],
             "branch_master": [
                 pick(FIXED_WIDTH),
@@ -196,7 +207,7 @@ class _Values:
                 pick(SPANS),
                 pick(SPANS),
                 self.noise,
-                pick(["038_17_5", "038_17_6", "038_18_1", "038_175", "038__", "0_1", "038_1_7_5", ""]),
+                pick(PREFIXED),
             ],
             "divisions": [
                 [17, 18, 8647, 12345].__getitem__,
@@ -233,15 +244,14 @@ class _Values:
 
     def form(self, number: int) -> str:
         choice = self.chance.choice
-        codes = ["38-17-5", "38-17-6", "38-29-5-9", "38-17-5a", "17-5", "175", "--5", "38-17-", "17"]
         parts = [
             f"Телефон: {choice(['+7 (000) 000-00-00', '', ' '])}",
             f"Здание: {choice([self.address(number), 'Заказ SIM-карт'])}",
             "Заказ SIM-карт",
             f"Количество: {choice(['100', '007', 'около 5', '9' * 20, '５'])}",
-            f"Причина: {choice(['карты заканчиваются', 'брак партии, СРОЧНО!', 'партия с браком', ''])}",
+            f"Причина: {choice(REASONS)}",
             f"Остаток: {choice(['5', '120', '12 шт', '9' * 20])}",
-            f"Отделение: {choice([*codes, '38-17-5-6-7-8-9-10', f'38{NBSP}17'])}",
+            f"Отделение: {choice(DASHED)}",
         ]
         kept = [part for part in parts * choice([1, 1, 1, 2]) if self.chance.random() < 0.9]
         return "".join(part + choice([" "] * 8 + [self.noise(number)]) for part in kept)
