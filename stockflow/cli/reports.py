@@ -39,7 +39,7 @@ def add_commands(add_parser: AddParser) -> None:
 
     parser = command(add_parser, "query", _query)
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(sorted(QUERIES)))
-    parser.add_argument("--extracts", required=True, help="a folder of Parquet extracts")
+    parser.add_argument("--folder", required=True, help="a store, or a folder of Parquet extracts")
     parser.add_argument("--set", type=assignment, nargs="+", default=[], metavar="PARAMETER=VALUE")
     parser.add_argument("--out", help="a new folder; without it the first rows are shown")
     parser.add_argument("--format", choices=FORMATS, default="parquet")
@@ -77,10 +77,12 @@ def _hours(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query over a folder of extracts."""
+    """Run a ready-made query over a store or a folder of extracts."""
     query = QUERIES[options.name]
     parameters = {name: _typed(query, name, text) for name, text in options.set}
-    rows = query(spark, options.extracts, **parameters)
+    if "settings" in get_type_hints(query):
+        parameters["settings"] = options.settings
+    rows = query(spark, options.folder, **parameters)
     if options.out:
         export_report(rows, options.out, options.format)
     else:

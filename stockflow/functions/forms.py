@@ -1,7 +1,5 @@
 """The fields of the help desk's order form, which arrives flattened into free text."""
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,8 +19,8 @@ def form_fields(text: Column, settings: Settings = DEFAULTS) -> dict[str, Column
     """
 
     def field(label: str, value: str, next_label: str | None = None) -> Column:
-        closing = f" {re.escape(next_label)}:" if next_label else ""
-        return first_match(text, f"{re.escape(label)}: ({value}){closing}")
+        closing = f" (?:{next_label}):" if next_label else ""
+        return first_match(text, f"(?:{label}): ({value}){closing}")
 
     def number(digits: Column) -> Column:
         return F.coalesce(digits.try_cast("bigint"), F.lit(0))
@@ -33,5 +31,5 @@ def form_fields(text: Column, settings: Settings = DEFAULTS) -> dict[str, Column
         "vsp_src": field(settings.branch_label, _BRANCH_CODE),
         "phone": field(settings.phone_label, _REST_OF_LINE, settings.address_label),
         "reason": field(settings.reason_label, _REST_OF_LINE, settings.stock_label),
-        "address": cut_before(field(settings.address_label, _REST_OF_LINE), settings.urgent_title),
+        "address": cut_before(field(settings.address_label, _REST_OF_LINE), settings.form_heading),
     }

@@ -1,7 +1,5 @@
 """General text expressions."""
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,9 +33,9 @@ def first_match(text: Column, pattern: str) -> Column:
     return blank_to_null(F.regexp_extract(text, pattern, 1))
 
 
-def cut_before(text: Column, marker: str) -> Column:
-    """One line of text up to the marker, provided that something follows the marker."""
-    return F.regexp_replace(text, rf"{re.escape(marker)}[^\n]+", "")
+def cut_before(text: Column, pattern: str) -> Column:
+    """One line of text up to the pattern, provided that something follows the pattern."""
+    return F.regexp_replace(text, rf"(?:{pattern})[^\n]+", "")
 
 
 def zero_pad(code: Column, width: int) -> Column:

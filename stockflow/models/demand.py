@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import date_literal
 from stockflow.functions.quantities import sum_or_zero
 from stockflow.models import artifacts
-from stockflow.scratch import cached
+from stockflow.scratch import materialize
 
 PERIOD_DAYS = 14
 # Each feature is the mean of these periods, counted back from the one to predict.
@@ -32,9 +32,9 @@ def forecast_demand(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     Beside the ``forecast`` stand the period's ``actual`` sales so far and the ``baseline`` of the
     period before; the mean absolute errors of both are reported.
     """
-    with cached(sales_by_period(sales, cutoff)) as periods:
-        artifacts.save_model(train(periods), folder)
-        scores = artifacts.save_scores(score(artifacts.load_model(folder), periods), folder)
+    periods = materialize(sales_by_period(sales, cutoff))
+    artifacts.save_model(train(periods), folder)
+    scores = artifacts.save_scores(score(artifacts.load_model(folder), periods), folder)
     errors = scores.agg(
         *(
             F.avg(F.abs(F.col(guess) - F.col("actual"))).alias(f"{guess}_mae")

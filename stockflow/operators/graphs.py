@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     if edge_count == 0:
         return edges.toDF("node", "component")
     merges = _first_neighbours(edges, seed)
-    contracted = _relabel(_relabel(edges, "a", merges, edge_count), "b", merges, edge_count)
-    return _relabel(merges, "component", connected_components(contracted, seed + 1), 2 * edge_count)
+    shrunk = _relabel(_relabel(edges, "a", merges, edge_count), "b", merges, edge_count)
+    return _relabel(merges, "component", connected_components(shrunk, seed + 1), 2 * edge_count)
 
 
 def follow_links(links: DataFrame, goals: DataFrame) -> DataFrame:

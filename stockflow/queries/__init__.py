@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of Parquet extracts (see ``sources.extracts``).
+"""Ready-made queries over a store or a folder of Parquet extracts (see ``sources.extracts``).
 
 Each is a function of a session and that folder, and returns a DataFrame. None changes the folder:
 a query that writes does so to a copy, or to a new folder, under ``spark.checkpoint.dir``.

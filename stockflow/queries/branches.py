@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans import directory, links, schedule
 from stockflow.queries.report_dates import DUTY_DAY
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
 
 
-def branch_list_keys(spark: SparkSession, folder: str) -> DataFrame:
+def branch_list_keys(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each listed or planned branch's key, division and last date in its committee notes."""
-    keyed = directory.keyed_branch_list(Extracts(spark, folder).branch_list)
+    keyed = directory.keyed_branch_list(Extracts(spark, folder).branch_list, settings)
     return keyed.select("urf_code", "vsp_mod", "gosb", "kun", "dt_kun")
 
 
@@ -20,16 +21,18 @@ def master_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return directory.master_addresses(Extracts(spark, folder).master)
 
 
-def address_check(spark: SparkSession, folder: str) -> DataFrame:
+def address_check(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each branch's legal address names its own town and house."""
     addresses = Extracts(spark, folder).master.select("vsp_code", "ul_address", "city", "house")
-    return directory.with_address_verdict(addresses)
+    return directory.with_address_verdict(addresses, settings)
 
 
-def directory_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def directory_conflicts(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Branches that are missing, repeated or described differently in the list and master data."""
     data = Extracts(spark, folder)
-    return directory.directory_conflicts(data.branch_list, data.master)
+    return directory.directory_conflicts(data.branch_list, data.master, settings)
 
 
 def branch_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +51,13 @@ def schedule_caption(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.schedule_caption(Extracts(spark, folder).hours)
 
 
-def full_duty_schedule(spark: SparkSession, folder: str) -> DataFrame:
+def full_duty_schedule(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The numbered regional schedule of all offices, premium and corporate ones included."""
     data = Extracts(spark, folder)
     return schedule.duty_schedule(
-        data.hours, data.divisions, with_premium=True, with_corporate=True
+        data.hours, data.divisions, with_premium=True, with_corporate=True, settings=settings
     )
 
 
@@ -61,15 +66,19 @@ def opening_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return schedule.opening_minutes(Extracts(spark, folder).hours)
 
 
-def towns_without_duty(spark: SparkSession, folder: str) -> DataFrame:
+def towns_without_duty(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The towns and days on which no branch is open to ordinary customers."""
-    return schedule.towns_without_duty(Extracts(spark, folder).hours)
+    return schedule.towns_without_duty(Extracts(spark, folder).hours, settings)
 
 
-def operations_on_closed_days(spark: SparkSession, folder: str) -> DataFrame:
+def operations_on_closed_days(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Operations booked on days when the published hours say that the branch was closed."""
     data = Extracts(spark, folder)
-    return schedule.operations_on_closed_days(data.operations, data.hours)
+    return schedule.operations_on_closed_days(data.operations, data.hours, settings)
 
 
 def nearest_duty_branch(spark: SparkSession, folder: str, day: date = DUTY_DAY) -> DataFrame:

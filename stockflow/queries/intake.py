@@ -5,34 +5,40 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.jobs.screening import quarantine_inputs
 from stockflow.plans import intake
 from stockflow.scratch import scratch_folder
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
 
 
-def ticket_fields(spark: SparkSession, folder: str) -> DataFrame:
+def ticket_fields(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The six labelled fields in each ticket's free text."""
-    return intake.ticket_fields(Extracts(spark, folder).tickets)
+    return intake.ticket_fields(Extracts(spark, folder).tickets, settings)
 
 
-def parse_tickets(spark: SparkSession, folder: str) -> DataFrame:
+def parse_tickets(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each exported ticket as a typed request with a canonical branch key."""
-    return intake.parse_tickets(Extracts(spark, folder).tickets)
+    return intake.parse_tickets(Extracts(spark, folder).tickets, settings=settings)
 
 
-def clean_auto_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def clean_auto_deliveries(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The automatic-replenishment sheet as typed deliveries counted in cards."""
-    return intake.clean_auto_deliveries(Extracts(spark, folder).auto_sheet)
+    return intake.clean_auto_deliveries(Extracts(spark, folder).auto_sheet, settings)
 
 
-def clean_urgent_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+def clean_urgent_deliveries(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The courier's report as typed deliveries, each with the branch of its request."""
     data = Extracts(spark, folder)
-    return intake.clean_urgent_deliveries(data.urgent_sheet, data.requests)
+    return intake.clean_urgent_deliveries(data.urgent_sheet, data.requests, settings)
 
 
-def input_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+def input_quality_report(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every fault in the ticket export and the two delivery sheets."""
-    data = Extracts(spark, folder)
-    quarantine = scratch_folder(spark, "quarantine")
+    data, quarantine = Extracts(spark, folder), scratch_folder(spark, "quarantine")
     return quarantine_inputs(
-        data.tickets, data.auto_sheet, data.urgent_sheet, data.requests, quarantine
+        data.tickets, data.auto_sheet, data.urgent_sheet, data.requests, quarantine, settings
     )

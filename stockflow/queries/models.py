@@ -7,23 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.models import demand, fulfilment, lead_time, segments, topics
 from stockflow.queries.report_dates import LAST_LOAD, YEAR_START
 from stockflow.scratch import scratch_folder
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
 
-_LAST_FULL_PERIOD_BEGINS_AFTER = LAST_LOAD - timedelta(days=demand.PERIOD_DAYS)
+# The latest cutoff whose forecast can be held against a whole period of stored sales.
+_LATEST_CUTOFF = LAST_LOAD - timedelta(days=demand.PERIOD_DAYS)
 
 
-def demand_forecast(
-    spark: SparkSession, folder: str, cutoff: date = _LAST_FULL_PERIOD_BEGINS_AFTER
-) -> DataFrame:
+def demand_forecast(spark: SparkSession, folder: str, cutoff: date = _LATEST_CUTOFF) -> DataFrame:
     """Each branch's predicted sales for two weeks, beside what it sold then and just before."""
     sales = Extracts(spark, folder).sales
     return demand.forecast_demand(sales, cutoff, scratch_folder(spark, "model"))
 
 
-def fulfilment_model(spark: SparkSession, folder: str, split: date = YEAR_START) -> DataFrame:
+def fulfilment_model(
+    spark: SparkSession, folder: str, split: date = YEAR_START, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each recent urgent request's chance of being served, beside whether it was."""
     history = Extracts(spark, folder).history
-    return fulfilment.rank_requests(history, split, scratch_folder(spark, "model"))
+    return fulfilment.rank_requests(history, split, scratch_folder(spark, "model"), settings)
 
 
 def lead_time_model(spark: SparkSession, folder: str, split: date = YEAR_START) -> DataFrame:
@@ -38,6 +40,8 @@ def branch_segments(spark: SparkSession, folder: str, count: int = 4) -> DataFra
     return segments.segment_branches(sales, scratch_folder(spark, "model"), count)
 
 
-def request_reason_topics(spark: SparkSession, folder: str) -> DataFrame:
+def request_reason_topics(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The themes in the reasons given for urgent tickets, counted per region."""
-    return topics.reason_topics(Extracts(spark, folder).tickets)
+    return topics.reason_topics(Extracts(spark, folder).tickets, settings=settings)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.plans import quality
 from stockflow.queries.report_dates import LAST_LOAD
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
 
 
@@ -14,9 +15,9 @@ def activity_summary(spark: SparkSession, folder: str, as_of: date = LAST_LOAD)
     return quality.activity_summary(Extracts(spark, folder).history, as_of)
 
 
-def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+def source_freshness(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each stored table reaches, and where the next sales reload starts."""
-    return quality.source_freshness(Extracts(spark, folder).history)
+    return quality.source_freshness(Extracts(spark, folder).history, settings)
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,15 +26,17 @@ def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     return quality.control_totals(data.history, data.balances)
 
 
-def unknown_branches(spark: SparkSession, folder: str) -> DataFrame:
+def unknown_branches(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Branch keys that have activity but are missing from the list or from master data."""
     data = Extracts(spark, folder)
-    return quality.unknown_branches(data.history, data.branch_list, data.master)
+    return quality.unknown_branches(data.history, data.branch_list, data.master, settings)
 
 
-def branch_code_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+def branch_code_crosswalk(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every spelling of a branch code in six sources, with its canonical key."""
     data = Extracts(spark, folder)
-    return quality.branch_code_crosswalk(
-        data.tickets, data.auto_sheet, data.operations, data.branch_list, data.master, data.hours
-    )
+    activity = data.tickets, data.auto_sheet, data.operations
+    registers = data.branch_list, data.master, data.hours
+    return quality.branch_code_crosswalk(*activity, *registers, settings)

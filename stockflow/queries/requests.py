@@ -9,48 +9,62 @@ from stockflow.plans import links, requests, review
 from stockflow.plans.ledger import build_ledger
 from stockflow.queries.report_dates import LAST_LOAD, YEAR_START
 from stockflow.scratch import scratch_folder
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
 
 
 def review_requests(
-    spark: SparkSession, folder: str, as_of: date = LAST_LOAD, checkpoint: date = YEAR_START
+    spark: SparkSession,
+    folder: str,
+    as_of: date = LAST_LOAD,
+    checkpoint: date = YEAR_START,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Open urgent requests with their history and computed stock, the doubtful ones flagged."""
     data = Extracts(spark, folder)
-    ledger = build_ledger(data.history, start=checkpoint, balances=data.balances)
-    return publish_review(data.history, ledger, as_of, f"{scratch_folder(spark, 'report')}/review")
+    ledger = build_ledger(data.history, checkpoint, balances=data.balances, settings=settings)
+    report = f"{scratch_folder(spark, 'report')}/review"
+    return publish_review(data.history, ledger, as_of, report, settings=settings)
 
 
 def review_as_filed(
-    spark: SparkSession, folder: str, as_of: date = LAST_LOAD, checkpoint: date = YEAR_START
+    spark: SparkSession,
+    folder: str,
+    as_of: date = LAST_LOAD,
+    checkpoint: date = YEAR_START,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The review with each request judged only by the request and the stock that preceded it."""
     data = Extracts(spark, folder)
-    ledger = build_ledger(data.history, start=checkpoint, balances=data.balances)
-    return review.review_requests(data.history, ledger, as_of, as_filed=True)
+    ledger = build_ledger(data.history, checkpoint, balances=data.balances, settings=settings)
+    return review.review_requests(data.history, ledger, as_of, as_filed=True, settings=settings)
 
 
-def open_requests(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+def open_requests(
+    spark: SparkSession, folder: str, as_of: date = LAST_LOAD, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Open requests of both kinds with a related request, the latest delivery and sales."""
-    return review.open_requests(Extracts(spark, folder).history, as_of)
+    return review.open_requests(Extracts(spark, folder).history, as_of, settings)
 
 
-def review_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def review_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often past urgent requests would have been flagged, and how many were served anyway."""
     history = Extracts(spark, folder).history
-    return review.review_backtest(history, build_ledger(history))
+    return review.review_backtest(history, build_ledger(history, settings=settings), settings)
 
 
-def previous_request(spark: SparkSession, folder: str) -> DataFrame:
+def previous_request(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every request, the recent one before it from the same branch or department."""
-    preceded = requests.with_previous_request(Extracts(spark, folder).requests)
+    preceded = requests.with_previous_request(Extracts(spark, folder).requests, settings)
     return preceded.select("id", "prev_id", "prev_dttm", "days_since", "matched_on")
 
 
-def stock_before_request(spark: SparkSession, folder: str) -> DataFrame:
+def stock_before_request(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every request's reported stock beside the computed stock on the eve of its filing."""
     history = Extracts(spark, folder).history
-    return requests.stock_before_request(history.requests, build_ledger(history))
+    return requests.stock_before_request(history.requests, build_ledger(history, settings=settings))
 
 
 def sales_before_request(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
@@ -65,19 +79,27 @@ def request_status_history(spark: SparkSession, folder: str) -> DataFrame:
     return requests.status_history(Extracts(spark, folder).tickets)
 
 
-def request_backlog(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
+def request_backlog(
+    spark: SparkSession, folder: str, as_of: date = LAST_LOAD, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many requests are open in each region, and how old they are."""
     data = Extracts(spark, folder)
-    return requests.backlog(data.requests, data.divisions, as_of)
+    return requests.backlog(data.requests, data.divisions, as_of, settings)
 
 
-def repeat_request_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_request_clusters(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Urgent requests grouped into cases by following the repeat rule transitively."""
-    return links.repeat_request_clusters(Extracts(spark, folder).requests)
+    return links.repeat_request_clusters(Extracts(spark, folder).requests, settings)
 
 
 def audit_sample(
-    spark: SparkSession, folder: str, per_division: int = 20, seed: int = 0
+    spark: SparkSession,
+    folder: str,
+    per_division: int = 20,
+    seed: int = 0,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """A repeatable random sample of each division's closed urgent requests."""
-    return requests.audit_sample(Extracts(spark, folder).requests, per_division, seed)
+    return requests.audit_sample(Extracts(spark, folder).requests, per_division, seed, settings)

@@ -7,36 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from stockflow.jobs import loads
 from stockflow.plans import estimates, sales, sales_reports
 from stockflow.scratch import materialize
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
 from stockflow.sources.store import Store
 
 
-def refresh_sales(spark: SparkSession, folder: str, start: date | None = None) -> DataFrame:
+def refresh_sales(
+    spark: SparkSession, folder: str, start: date | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sales table once its last days are reloaded from the warehouse's operations."""
     data = Extracts(spark, folder)
     store = Store.sandbox(spark, sales=data.sales)
-    loads.refresh_sales(store, data.operations, start)
+    loads.refresh_sales(store, data.operations, start, settings=settings)
     return store.sales.read()
 
 
-def initial_sales_load(spark: SparkSession, folder: str) -> DataFrame:
+def initial_sales_load(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Monthly control totals of a sales table filled for the first time."""
     store = Store.sandbox(spark)
-    loads.refresh_sales(store, Extracts(spark, folder).operations)
+    loads.refresh_sales(store, Extracts(spark, folder).operations, settings=settings)
     return sales.monthly_control_totals(store.sales.read())
 
 
-def sales_reload_changes(spark: SparkSession, folder: str) -> DataFrame:
+def sales_reload_changes(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The branch days that the next sales reload adds, removes or corrects."""
     data = Extracts(spark, folder)
-    return sales.reload_changes(data.sales, data.operations)
+    return sales.reload_changes(data.sales, data.operations, settings)
 
 
 def sales_by_employee(
-    spark: SparkSession, folder: str, first_month: date | None = None
+    spark: SparkSession, folder: str, first_month: date | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Cards sold per day, named employee, branch code and position."""
-    return sales.sales_by_employee(Extracts(spark, folder).operations, first_month)
+    return sales.sales_by_employee(Extracts(spark, folder).operations, first_month, settings)
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:

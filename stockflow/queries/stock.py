@@ -8,81 +8,105 @@ from stockflow.jobs import snapshots
 from stockflow.plans import stock
 from stockflow.plans.ledger import Ledger, build_ledger
 from stockflow.queries.report_dates import YEAR_START
+from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
 from stockflow.sources.store import Store
 
 
 def stock_ledger(
-    spark: SparkSession, folder: str, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    folder: str,
+    start: date | None = None,
+    end: date | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every branch's stock after each day's trading and after each day's deliveries."""
-    return build_ledger(Extracts(spark, folder).history, start, end).rows
+    return build_ledger(Extracts(spark, folder).history, start, end, settings=settings).rows
 
 
-def stock_ledger_net(spark: SparkSession, folder: str) -> DataFrame:
+def stock_ledger_net(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ledger with one row a day, in which deliveries are netted against sales."""
-    return build_ledger(Extracts(spark, folder).history, net_same_day=True).rows.drop("phase")
+    history = Extracts(spark, folder).history
+    return build_ledger(history, net_same_day=True, settings=settings).rows.drop("phase")
 
 
-def resume_ledger(spark: SparkSession, folder: str, checkpoint: date = YEAR_START) -> DataFrame:
+def resume_ledger(
+    spark: SparkSession, folder: str, checkpoint: date = YEAR_START, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ledger continued from a saved snapshot."""
     data = Extracts(spark, folder)
-    return build_ledger(data.history, start=checkpoint, balances=data.balances).rows
+    return build_ledger(data.history, checkpoint, balances=data.balances, settings=settings).rows
 
 
-def closing_stock(spark: SparkSession, folder: str, end: date | None = None) -> DataFrame:
+def closing_stock(
+    spark: SparkSession, folder: str, end: date | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many cards each branch holds on the last complete day."""
-    return build_ledger(Extracts(spark, folder).history, end=end).closing_stock()
+    return build_ledger(Extracts(spark, folder).history, end=end, settings=settings).closing_stock()
 
 
-def save_closing_stock(spark: SparkSession, folder: str) -> DataFrame:
+def save_closing_stock(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The balances table once closing stock is saved as the snapshot of the last complete day."""
     balances = Store.sandbox(spark, balances=Extracts(spark, folder).balances).balances
-    snapshots.save_closing_stock(balances, _full_ledger(spark, folder))
+    snapshots.save_closing_stock(balances, _full_ledger(spark, folder, settings))
     return balances.read()
 
 
-def backfill_month_end_stock(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_month_end_stock(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A saved snapshot for every past month end, from any of which a ledger can resume."""
     balances = Store.sandbox(spark).balances
-    snapshots.backfill_month_ends(balances, _full_ledger(spark, folder))
+    snapshots.backfill_month_ends(balances, _full_ledger(spark, folder, settings))
     return balances.read().select("vsp", "dt", "balance")
 
 
-def stock_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+def stock_discrepancies(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How far each branch's reported stock strays from its computed stock."""
-    return stock.discrepancies(_full_ledger(spark, folder))
+    return stock.discrepancies(_full_ledger(spark, folder, settings), settings)
 
 
-def stockout_spells(spark: SparkSession, folder: str) -> DataFrame:
+def stockout_spells(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every stretch of days in which a branch had no cards."""
-    return stock.stockout_spells(_full_ledger(spark, folder))
+    return stock.stockout_spells(_full_ledger(spark, folder, settings))
 
 
-def daily_division_stock(spark: SparkSession, folder: str) -> DataFrame:
+def daily_division_stock(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each division's stock and empty branches on every calendar day."""
-    return stock.daily_division_stock(_full_ledger(spark, folder))
+    return stock.daily_division_stock(_full_ledger(spark, folder, settings))
 
 
-def stock_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+def stock_roll_forward(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each branch's monthly statement from opening to closing stock."""
-    return stock.roll_forward(_full_ledger(spark, folder))
+    return stock.roll_forward(_full_ledger(spark, folder, settings))
 
 
-def snapshot_drift(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_drift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each saved snapshot is from the ledger, and so whether to resume from it."""
-    return stock.snapshot_drift(_full_ledger(spark, folder), Extracts(spark, folder).balances)
+    balances = Extracts(spark, folder).balances
+    return stock.snapshot_drift(_full_ledger(spark, folder, settings), balances)
 
 
-def days_of_cover(spark: SparkSession, folder: str) -> DataFrame:
+def days_of_cover(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How long each branch's stock lasts, and the packs that would cover four weeks."""
-    return stock.days_of_cover(_full_ledger(spark, folder), Extracts(spark, folder).deliveries)
+    deliveries = Extracts(spark, folder).deliveries
+    return stock.days_of_cover(_full_ledger(spark, folder, settings), deliveries, settings)
 
 
-def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+def stock_transfer_plan(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Transfers from overstocked to short branches within each division."""
-    return stock.transfer_plan(_full_ledger(spark, folder))
+    return stock.transfer_plan(_full_ledger(spark, folder, settings))
 
 
-def _full_ledger(spark: SparkSession, folder: str) -> Ledger:
-    return build_ledger(Extracts(spark, folder).history)
+def _full_ledger(spark: SparkSession, folder: str, settings: Settings) -> Ledger:
+    return build_ledger(Extracts(spark, folder).history, settings=settings)

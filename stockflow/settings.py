@@ -12,8 +12,11 @@ from datetime import date
 class Settings:
     """Labels, code lists and thresholds. Every job takes one and falls back to ``DEFAULTS``."""
 
-    # The help desk's form: the title of an urgent ticket and the labels of its six fields.
     urgent_title: str = "Заказ SIM-карт"
+
+    # The help desk's form: its heading and the labels of its six fields. They are regular
+    # expressions without capturing groups, so that one label can cover several spellings.
+    form_heading: str = "Заказ SIM-карт"
     phone_label: str = "Телефон"
     address_label: str = "Здание"
     quantity_label: str = "Количество"

@@ -11,10 +11,13 @@ from pyspark.sql.types import StructField, StructType
 from stockflow.functions.text import blank_to_null
 from stockflow.schemas import TEXT
 from stockflow.sources.headers import locate_columns
+from stockflow.sources.long_csv import cells_from_lines
 from stockflow.sources.positions import FILE, LINE, number_by_position
 
-_SEPARATOR = ";"
-_DIALECT = {"sep": _SEPARATOR, "quote": '"', "escape": '"', "header": True, "lineSep": "\n"}
+LARGE_FILE_BYTES = 2**30
+
+_DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
+_FILE_OPTIONS = {**_DIALECT, "header": True, "lineSep": "\n"}
 
 
 def read_csv(
@@ -24,6 +27,7 @@ def read_csv(
     encoding: str = "UTF-8",
     aliases: Mapping[str, str] | None = None,
     position: str | None = None,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Read the schema's columns, found by header, from a file or a folder of like files.
 
@@ -33,31 +37,40 @@ def read_csv(
     header to answer to, and ``position`` names an extra column that numbers the rows by file name
     and line.
 
-    Fields may span lines, so a file is read by one task and parallelism comes from having many.
+    Each file is one task's work, unless it exceeds both ``large_file_bytes`` and one core's share
+    of the input. Then it is split as ``long_csv`` describes.
     """
     _allow_encoding(spark, encoding)
-    first_line = _first_line(spark, path, encoding)
+    text = spark.read.text(path, lineSep="\n")
+    first_line = _first_line(text, encoding)
     header = _parse_header(first_line) if first_line else schema.names
     places = locate_columns(dict(enumerate(header)), schema.names, aliases or {})
+
+    names = [f"cell_{place}" for place in range(len(header))]
+    size_limit = _size_limit(spark, path, large_file_bytes)
+    is_large = F.col("_metadata.file_size") > size_limit if size_limit else F.lit(False)
     cells = (
-        spark.read.options(**_DIALECT, encoding=encoding, multiLine=True, enforceSchema=False)
-        .schema(StructType([StructField(name, TEXT) for name in header]))
+        spark.read.options(**_FILE_OPTIONS, encoding=encoding, multiLine=True, enforceSchema=False)
+        .schema(StructType([StructField(title, TEXT) for title in header]))
         .csv(path)
-        .toDF(*(f"cell_{place}" for place in range(len(header))))
+        .where(~is_large)
+        .select("_metadata.file_path", F.monotonically_increasing_id(), "*")
+        .toDF(FILE, LINE, *names)
     )
-    texts = [F.col(name) for name in cells.columns]
+    if size_limit:
+        split = cells_from_lines(text.where(is_large), first_line, names, encoding, _DIALECT)
+        cells = cells.unionByName(split)
     if first_line.endswith("\r"):
         # Naming CRLF as the line end would also rewrite the line breaks inside quoted fields.
-        texts[-1] = F.regexp_replace(texts[-1], r"\r\z", "")
+        cells = cells.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
+
     typed = [
-        blank_to_null(texts[place]).try_cast(field.dataType).alias(field.name)
+        blank_to_null(F.col(names[place])).try_cast(field.dataType).alias(field.name)
         for place, field in zip(places, schema)
     ]
     if position is None:
         return cells.select(*typed)
-    file, line = F.col("_metadata.file_path"), F.monotonically_increasing_id()
-    placed = cells.select(*typed, file.alias(FILE), line.alias(LINE))
-    return number_by_position(placed, path, position)
+    return number_by_position(cells.select(*typed, FILE, LINE), path, position)
 
 
 def csv_writer(
@@ -69,7 +82,7 @@ def csv_writer(
     """
     _allow_encoding(rows.sparkSession, encoding)
     return rows.write.format("csv").options(
-        **_DIALECT,
+        **_FILE_OPTIONS,
         encoding=encoding,
         quoteAll=quote_all,
         emptyValue="",
@@ -85,14 +98,23 @@ def _allow_encoding(spark: SparkSession, encoding: str) -> None:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def _first_line(spark: SparkSession, path: str, encoding: str) -> str:
-    line = spark.read.text(path, lineSep="\n").select(F.col("value").cast("binary")).first()
+def _first_line(text: DataFrame, encoding: str) -> str:
+    openings = text.where(F.col("_metadata.file_block_start") == 0)
+    line = openings.select(F.col("value").cast("binary")).first()
     return bytes(line[0]).removeprefix(codecs.BOM_UTF8).decode(encoding) if line else ""
 
 
 def _parse_header(line: str) -> list[str]:
     """The names as Spark will see them, which includes the CR after an unquoted last one."""
-    names = next(csv.reader([line], delimiter=_SEPARATOR))
+    names = next(csv.reader([line], delimiter=_DIALECT["sep"]))
     if line.endswith("\r") and not line.endswith('"\r'):
         names[-1] += "\r"
     return names
+
+
+def _size_limit(spark: SparkSession, path: str, large_file_bytes: int) -> int | None:
+    """The size beyond which a file is worth splitting, or None if no file is."""
+    files = spark.read.format("binaryFile").load(path)
+    total, largest = files.agg(F.sum("length"), F.max("length")).fillna(0).first()
+    limit = max(large_file_bytes, total // spark.sparkContext.defaultParallelism)
+    return limit if largest > limit else None

@@ -1,4 +1,7 @@
-"""A folder of Parquet extracts, one ``NAME.parquet`` for each input and stored table."""
+"""A folder of Parquet extracts, one ``NAME.parquet`` for each input and stored table.
+
+The folder may also be the root of a store, whose current tables then serve as the stored ones.
+"""
 
 from dataclasses import dataclass
 
@@ -7,13 +10,16 @@ from pyspark.sql.types import StructType
 
 from stockflow import schemas
 from stockflow.history import History
+from stockflow.sources.store import LAYOUTS
+from stockflow.sources.tables import Table
+
 
+def _input(name: str, schema: StructType) -> property:
+    return property(lambda extracts: extracts.read(name, schema))
 
-def _extract(name: str, schema: StructType) -> property:
-    def read(extracts: "Extracts") -> DataFrame:
-        return extracts.spark.read.schema(schema).parquet(f"{extracts.folder}/{name}.parquet")
 
-    return property(read, doc=f"The rows of ``{name}.parquet``.")
+def _stored(name: str) -> property:
+    return property(lambda extracts: extracts.read_stored(name))
 
 
 @dataclass(frozen=True)
@@ -23,19 +29,26 @@ class Extracts:
     spark: SparkSession
     folder: str
 
-    requests = _extract("stored_requests", schemas.REQUESTS)
-    deliveries = _extract("stored_deliveries", schemas.DELIVERIES)
-    sales = _extract("stored_sales", schemas.SALES)
-    balances = _extract("stored_balances", schemas.BALANCES)
-    tickets = _extract("ticket_export", schemas.TICKET_EXPORT)
-    auto_sheet = _extract("auto_delivery_sheet", schemas.AUTO_SHEET)
-    urgent_sheet = _extract("urgent_delivery_sheet", schemas.URGENT_SHEET)
-    operations = _extract("branch_operations", schemas.OPERATIONS)
-    branch_list = _extract("branch_list", schemas.BRANCH_LIST)
-    master = _extract("branch_master", schemas.BRANCH_MASTER)
-    hours = _extract("opening_hours", schemas.OPENING_HOURS)
-    divisions = _extract("divisions", schemas.DIVISIONS)
+    requests = _stored("requests")
+    deliveries = _stored("deliveries")
+    sales = _stored("sales")
+    balances = _stored("balances")
+    tickets = _input("ticket_export", schemas.TICKET_EXPORT)
+    auto_sheet = _input("auto_delivery_sheet", schemas.AUTO_SHEET)
+    urgent_sheet = _input("urgent_delivery_sheet", schemas.URGENT_SHEET)
+    operations = _input("branch_operations", schemas.OPERATIONS)
+    branch_list = _input("branch_list", schemas.BRANCH_LIST)
+    master = _input("branch_master", schemas.BRANCH_MASTER)
+    hours = _input("opening_hours", schemas.OPENING_HOURS)
+    divisions = _input("divisions", schemas.DIVISIONS)
 
     @property
     def history(self) -> History:
         return History(self.requests, self.deliveries, self.sales)
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+    def read_stored(self, name: str) -> DataFrame:
+        table = Table(self.spark, self.folder, LAYOUTS[name])
+        return table.read() if table.exists() else self.read(f"stored_{name}", table.layout.schema)

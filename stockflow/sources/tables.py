@@ -29,6 +29,9 @@ class Table:
         self.layout = layout
         self._path = SharedPath(spark, root) / layout.name
 
+    def exists(self) -> bool:
+        return self._current().number > 0
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned rows."""
         version = self._current()

@@ -58,14 +58,16 @@ def run(*writers: DataStreamWriter, interval: str | None = None) -> None:
     """Run streams until they have taken in all that has arrived.
 
     With an ``interval`` such as ``"5 minutes"`` they keep polling instead. When one fails, the
-    others are stopped and its error is raised.
+    others are stopped and its error is raised. A stream keeps for good the number of shuffle
+    partitions that the session had when it first ran.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    queries = []
+    running = []
     try:
-        queries.extend(writer.trigger(**trigger).start() for writer in writers)
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        for writer in writers:
+            running.append(writer.trigger(**trigger).start())
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()

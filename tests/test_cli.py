@@ -57,6 +57,7 @@ def test_import_screen_refresh_and_status(spark, stockflow, awkward, store, file
     arrived = Inputs(awkward.tickets, awkward.auto_sheet, awkward.urgent_sheet, awkward.operations)
     assert_same_rows(spark.read.parquet(folder), refresh(copy, arrived, as_of, checkpoint).rows)
     assert "20.06.2020" in stockflow("status", store=store.root, as_of=as_of)
+    assert "2020-06-20" in stockflow("query", "source_freshness", folder=store.root)
     stockflow("backfill", store=store.root)
     assert not store.balances.read_day(date(2020, 5, 31)).isEmpty()
 
@@ -116,10 +117,10 @@ def test_branch_reports(spark, stockflow, awkward, tmp_path):
 
 def test_a_query_takes_typed_parameters(spark, stockflow, awkward_folder, tmp_path):
     out, end = tmp_path / "out", date(2020, 2, 1)
-    stockflow("query", "closing_stock", extracts=awkward_folder, set=f"end={end}", out=out)
+    stockflow("query", "closing_stock", folder=awkward_folder, set=f"end={end}", out=out)
     assert_same_rows(spark.read.parquet(str(out)), stock.closing_stock(spark, awkward_folder, end))
     with pytest.raises(SystemExit, match="no parameter"):
-        stockflow("query", "closing_stock", extracts=awkward_folder, set="until=2020-02-01")
+        stockflow("query", "closing_stock", folder=awkward_folder, set="until=2020-02-01")
 
 
 @pytest.mark.parametrize(

@@ -15,10 +15,10 @@ from stockflow.functions.text import blanks_to_null
 from stockflow.plans import intake
 from stockflow.schemas import CARDS, DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, columns
 from stockflow.sources import inputs, xlsx
-from stockflow.sources.delimited import csv_writer, read_csv
+from stockflow.sources.delimited import LARGE_FILE_BYTES, csv_writer, read_csv
 from stockflow.sources.workbooks import read_workbook_columns, read_workbooks, write_workbooks
 from tests.awkward import NOISE
-from tests.builders import frame
+from tests.builders import configured, frame
 from tests.compare import assert_same_rows
 
 NOTES = columns(n=LONG, note=TEXT)
@@ -29,13 +29,22 @@ def write_csv(file, rows, encoding="utf-8", **dialect):
         csv.writer(stream, delimiter=";", **dialect).writerows(rows)
 
 
+@pytest.fixture(params=[LARGE_FILE_BYTES, 1], ids=["whole", "split"])
+def read(request, spark, scattered):
+    """Reads notes with one task per file, and again with every file cut into small splits."""
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        yield lambda folder, **options: read_csv(
+            spark, str(folder), NOTES, large_file_bytes=request.param, **options
+        )
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("quoting", [csv.QUOTE_ALL, csv.QUOTE_MINIMAL, csv.QUOTE_NOTNULL])
-def test_csv_from_another_program_is_read_exactly(spark, tmp_path, line_end, quoting):
+def test_csv_from_another_program_is_read_exactly(read, tmp_path, line_end, quoting):
     notes = list(enumerate(a + b + c or None for a in NOISE for b in NOISE for c in NOISE[:5]))
     lines = [("", "note", "n"), ("x", "unnumbered", None), *((0, note, n) for n, note in notes)]
     write_csv(tmp_path / "a.csv", lines, "utf-8-sig", lineterminator=line_end, quoting=quoting)
-    assert_same_rows(read_csv(spark, str(tmp_path), NOTES), [*notes, (None, "unnumbered")])
+    assert_same_rows(read(tmp_path), [*notes, (None, "unnumbered")])
 
 
 def test_written_tickets_read_back(spark, awkward, tmp_path):
@@ -44,12 +53,12 @@ def test_written_tickets_read_back(spark, awkward, tmp_path):
     assert_same_rows(read, blanks_to_null(awkward.tickets))
 
 
-def test_legacy_encoding(spark, tmp_path):
+def test_legacy_encoding(spark, read, tmp_path):
     rows = frame(spark, NOTES, "n note", (1, ' Ёлки; "№5" '), (2, "a😀b"))
     csv_writer(rows.coalesce(1), inputs.LEGACY_ENCODING).save(str(tmp_path / "out"))
     assert "Ёлки".encode("cp1251") in next(tmp_path.glob("out/*.csv")).read_bytes()
-    read = read_csv(spark, str(tmp_path / "out"), NOTES, inputs.LEGACY_ENCODING)
-    assert_same_rows(read, [(1, ' Ёлки; "№5" '), (2, "a?b")])
+    notes = read(tmp_path / "out", encoding=inputs.LEGACY_ENCODING)
+    assert_same_rows(notes, [(1, ' Ёлки; "№5" '), (2, "a?b")])
 
 
 def test_an_unreadable_cell_is_null_and_spoils_nothing_else(spark, tmp_path):
@@ -57,13 +66,28 @@ def test_an_unreadable_cell_is_null_and_spoils_nothing_else(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), NOTES), [(None, "kept"), (2, None)])
 
 
-def test_a_missing_csv_column_fails_whichever_file_lacks_it(spark, tmp_path):
+def test_a_missing_csv_column_fails_whichever_file_lacks_it(read, tmp_path):
     write_csv(tmp_path / "bad.csv", [("n", "remark"), (1, "x")])
     with pytest.raises(ValueError, match="lacks the columns"):
-        read_csv(spark, str(tmp_path), NOTES)
+        read(tmp_path)
     write_csv(tmp_path / "a larger file.csv", [("n", "note"), *[(1, "x")] * 50])
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path), NOTES).collect()
+        read(tmp_path).collect()
+
+
+def test_a_large_file_among_small_ones_keeps_its_place_and_order(read, tmp_path):
+    notes = [(n, "a\n" * (n % 4) + "b") for n in range(600)]
+    for name, rows in {"1.csv": notes[:2], "2.csv": notes[2:-2], "3.csv": notes[-2:]}.items():
+        write_csv(tmp_path / name, [NOTES.names, *rows])
+    assert read(tmp_path, position="row_no").orderBy("row_no").drop("row_no").collect() == notes
+
+
+@pytest.mark.parametrize("content", ['n;note\n1;"open\n2;x\n', "n;other\n1;x\n"])
+def test_a_split_file_with_an_open_quote_or_another_header_fails(spark, tmp_path, content):
+    (tmp_path / "good.csv").write_text("n;note\n1;a sound and longer file\n")
+    (tmp_path / "bad.csv").write_text(content)
+    with pytest.raises(Exception, match="bad.csv has another header or an unpaired quote"):
+        read_csv(spark, str(tmp_path), NOTES, large_file_bytes=1).collect()
 
 
 def test_exports_with_their_own_headers_are_ordered_by_file_name_and_line(spark, tmp_path):

@@ -213,6 +213,7 @@ def test_only_a_line_feed_ends_a_form_line(spark):
     assert fields_of(spark, "Здание: Мира\r1\r\nдалее")["address"] == "Мира\r1\r"
 
 
-def test_form_labels_are_settings_and_are_taken_literally(spark):
-    settings = Settings.from_toml('quantity_label = "Cards (pcs.)"')
-    assert fields_of(spark, "Cards pcs!: 1 Cards (pcs.): 25", settings)["order_count"] == 25
+def test_a_form_label_can_cover_several_spellings(spark):
+    settings = Settings.from_toml('quantity_label = "Нужно ...-карт|Cards"')
+    forms = ["Нужно SIM-карт: 25", "Нужно СИМ-карт: 25", "Количество: 1 Cards: 25"]
+    assert [fields_of(spark, form, settings)["order_count"] for form in forms] == [25] * 3
