@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,6 @@ class SharedPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
         path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
@@ -21,7 +21,9 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def arrow_uri(self) -> str:
         """The location as Arrow's file systems spell it, for use inside Python tasks."""

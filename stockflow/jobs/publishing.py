@@ -1,6 +1,6 @@
 """The reports that go out to people.
 
-Each is computed once, written to a new folder, and returned for further use.
+Each is computed once, written in order to a new folder, and returned for further use.
 """
 
 from datetime import date
@@ -27,7 +27,7 @@ def publish_review(
 ) -> DataFrame:
     """Review the open urgent requests against a ledger and export the review."""
     review = materialize(review_requests(history, ledger, as_of, settings=settings))
-    export_report(review, folder, file_format)
+    export_report(review.orderBy("vsp", "dttm", "id"), folder, file_format)
     return review
 
 
@@ -41,7 +41,7 @@ def publish_directory(
 ) -> DataFrame:
     """Reconcile the branch list with master data and export the directory."""
     directory = materialize(branch_directory(branch_list, master, divisions, settings))
-    export_report(directory, folder, file_format)
+    export_report(directory.orderBy(*directory.columns), folder, file_format)
     return directory
 
 

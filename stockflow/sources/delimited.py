@@ -14,7 +14,9 @@ from stockflow.sources.headers import locate_columns
 from stockflow.sources.long_csv import cells_from_lines
 from stockflow.sources.positions import FILE, LINE, number_by_position
 
-LARGE_FILE_BYTES = 2**30
+# Splitting a file takes some twenty times the work of reading it, so it has to gain more.
+_SPLIT_COST = 32
+_LEAST_SPLIT_BYTES = 2**30
 
 _DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
 _FILE_OPTIONS = {**_DIALECT, "header": True, "lineSep": "\n"}
@@ -27,7 +29,7 @@ def read_csv(
     encoding: str = "UTF-8",
     aliases: Mapping[str, str] | None = None,
     position: str | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    split_above: int | None = None,
 ) -> DataFrame:
     """Read the schema's columns, found by header, from a file or a folder of like files.
 
@@ -37,8 +39,8 @@ def read_csv(
     header to answer to, and ``position`` names an extra column that numbers the rows by file name
     and line.
 
-    Each file is one task's work, unless it exceeds both ``large_file_bytes`` and one core's share
-    of the input. Then it is split as ``long_csv`` describes.
+    Each file is one task's work, but one of more than ``split_above`` bytes is split as
+    ``long_csv`` describes. By default that is any file large enough to hold the cluster up.
     """
     _allow_encoding(spark, encoding)
     text = spark.read.text(path, lineSep="\n")
@@ -47,7 +49,7 @@ def read_csv(
     places = locate_columns(dict(enumerate(header)), schema.names, aliases or {})
 
     names = [f"cell_{place}" for place in range(len(header))]
-    size_limit = _size_limit(spark, path, large_file_bytes)
+    size_limit = split_above or _size_limit(spark, path)
     is_large = F.col("_metadata.file_size") > size_limit if size_limit else F.lit(False)
     cells = (
         spark.read.options(**_FILE_OPTIONS, encoding=encoding, multiLine=True, enforceSchema=False)
@@ -112,9 +114,12 @@ def _parse_header(line: str) -> list[str]:
     return names
 
 
-def _size_limit(spark: SparkSession, path: str, large_file_bytes: int) -> int | None:
+def _size_limit(spark: SparkSession, path: str) -> int | None:
     """The size beyond which a file is worth splitting, or None if no file is."""
+    cores = spark.sparkContext.defaultParallelism
+    if cores <= _SPLIT_COST:
+        return None
     files = spark.read.format("binaryFile").load(path)
     total, largest = files.agg(F.sum("length"), F.max("length")).fillna(0).first()
-    limit = max(large_file_bytes, total // spark.sparkContext.defaultParallelism)
+    limit = max(_LEAST_SPLIT_BYTES, _SPLIT_COST * total // cores)
     return limit if largest > limit else None

@@ -15,7 +15,7 @@ from stockflow.functions.text import blanks_to_null
 from stockflow.plans import intake
 from stockflow.schemas import CARDS, DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, columns
 from stockflow.sources import inputs, xlsx
-from stockflow.sources.delimited import LARGE_FILE_BYTES, csv_writer, read_csv
+from stockflow.sources.delimited import _size_limit, csv_writer, read_csv
 from stockflow.sources.workbooks import read_workbook_columns, read_workbooks, write_workbooks
 from tests.awkward import NOISE
 from tests.builders import configured, frame
@@ -29,12 +29,12 @@ def write_csv(file, rows, encoding="utf-8", **dialect):
         csv.writer(stream, delimiter=";", **dialect).writerows(rows)
 
 
-@pytest.fixture(params=[LARGE_FILE_BYTES, 1], ids=["whole", "split"])
+@pytest.fixture(params=[None, 1], ids=["whole", "split"])
 def read(request, spark, scattered):
     """Reads notes with one task per file, and again with every file cut into small splits."""
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         yield lambda folder, **options: read_csv(
-            spark, str(folder), NOTES, large_file_bytes=request.param, **options
+            spark, str(folder), NOTES, split_above=request.param, **options
         )
 
 
@@ -75,11 +75,21 @@ def test_a_missing_csv_column_fails_whichever_file_lacks_it(read, tmp_path):
         read(tmp_path).collect()
 
 
-def test_a_large_file_among_small_ones_keeps_its_place_and_order(read, tmp_path):
+def test_a_large_file_among_small_ones_keeps_its_place_and_order(spark, tmp_path):
     notes = [(n, "a\n" * (n % 4) + "b") for n in range(600)]
     for name, rows in {"1.csv": notes[:2], "2.csv": notes[2:-2], "3.csv": notes[-2:]}.items():
         write_csv(tmp_path / name, [NOTES.names, *rows])
-    assert read(tmp_path, position="row_no").orderBy("row_no").drop("row_no").collect() == notes
+    read = read_csv(spark, str(tmp_path), NOTES, position="row_no", split_above=1000)
+    assert read.orderBy("row_no").drop("row_no").collect() == notes
+
+
+@pytest.mark.parametrize(("cores", "splits"), [(8, False), (40, False), (4000, True)])
+def test_a_file_is_split_only_where_that_pays(spark, tmp_path, monkeypatch, cores, splits):
+    for name in ("a.csv", "b.csv", "c.csv"):
+        write_csv(tmp_path / name, [NOTES.names] * 200)
+    monkeypatch.setattr("stockflow.sources.delimited._LEAST_SPLIT_BYTES", 1000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    assert (_size_limit(spark, str(tmp_path)) is not None) == splits
 
 
 @pytest.mark.parametrize("content", ['n;note\n1;"open\n2;x\n', "n;other\n1;x\n"])
@@ -87,7 +97,7 @@ def test_a_split_file_with_an_open_quote_or_another_header_fails(spark, tmp_path
     (tmp_path / "good.csv").write_text("n;note\n1;a sound and longer file\n")
     (tmp_path / "bad.csv").write_text(content)
     with pytest.raises(Exception, match="bad.csv has another header or an unpaired quote"):
-        read_csv(spark, str(tmp_path), NOTES, large_file_bytes=1).collect()
+        read_csv(spark, str(tmp_path), NOTES, split_above=1).collect()
 
 
 def test_exports_with_their_own_headers_are_ordered_by_file_name_and_line(spark, tmp_path):
