@@ -1,6 +1,6 @@
 """Commands that publish reports."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date
 from typing import get_args, get_type_hints
@@ -21,21 +21,19 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--list-sheet", default=0, help="its sheet's name; the first by default")
     parser.add_argument("--master", required=True, help="master data as workbooks")
     parser.add_argument("--divisions", required=True, help="the division list as workbooks")
-    parser.add_argument("--out", required=True, help="a new folder")
-    parser.add_argument("--format", choices=FORMATS, default="csv")
+    _add_output(parser)
 
     parser = command(add_parser, "schedule", _schedule)
     parser.add_argument("--hours", required=True, help="opening hours as Windows-1251 CSV")
     parser.add_argument("--divisions", required=True, help="the division list as workbooks")
     parser.add_argument("--with-premium", action="store_true")
     parser.add_argument("--with-corporate", action="store_true")
-    parser.add_argument("--out", required=True, help="a new folder")
+    _add_output(parser)
 
     parser = command(add_parser, "hours", _hours)
     parser.add_argument("--hours", required=True, help="the branches' hours as workbooks")
     parser.add_argument("--master", required=True, help="master data as Windows-1251 CSV")
-    parser.add_argument("--out", required=True, help="a new folder")
-    parser.add_argument("--format", choices=FORMATS, default="csv")
+    _add_output(parser)
 
     parser = command(add_parser, "query", _query)
     parser.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(sorted(QUERIES)))
@@ -45,6 +43,11 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--format", choices=FORMATS, default="parquet")
 
 
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--out", required=True, help="a new folder")
+    parser.add_argument("--format", choices=FORMATS, default="csv")
+
+
 def _directory(spark: SparkSession, options: Namespace) -> None:
     """Reconcile the branch list with master data and publish the directory."""
     publish_directory(
@@ -65,6 +68,7 @@ def _schedule(spark: SparkSession, options: Namespace) -> None:
         options.out,
         options.with_premium,
         options.with_corporate,
+        options.format,
         options.settings,
     )
 

@@ -14,7 +14,7 @@ from stockflow.plans.review import review_requests
 from stockflow.plans.schedule import duty_schedule
 from stockflow.scratch import cached, materialize
 from stockflow.settings import DEFAULTS, Settings
-from stockflow.sources.reports import export_by_group, export_report
+from stockflow.sources.reports import GroupedReport, export_report
 
 
 def publish_review(
@@ -51,11 +51,13 @@ def publish_schedule(
     folder: str,
     with_premium: bool = False,
     with_corporate: bool = False,
+    file_format: str = "csv",
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Write each region's numbered and captioned duty schedule to ``folder/tb_code=CODE``."""
     with cached(hours):
         lines = duty_schedule(hours, divisions, with_premium, with_corporate, settings)
         schedule = materialize(lines)
-    export_by_group(schedule, folder, "tb_code", ["row_num"], ["fa_metro"], settings.metro_regions)
+    report = GroupedReport("tb_code", "row_num", "caption", ["fa_metro"], settings.metro_regions)
+    report.export(schedule, folder, file_format)
     return schedule

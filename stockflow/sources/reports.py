@@ -1,46 +1,70 @@
 """Publishing results as files. A report goes to a new folder; nothing is ever overwritten."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import astuple, dataclass
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockflow.sources.delimited import csv_writer
-from stockflow.sources.workbooks import write_workbooks
+from stockflow.sources.workbooks import Rows, write_workbooks
 
 FORMATS = ("csv", "parquet", "xlsx")
 
 
 def export_report(rows: DataFrame, folder: str, file_format: str = "csv") -> None:
     """Write a report with a header, without an index and with nulls left empty."""
-    if file_format == "csv":
-        csv_writer(rows).save(folder)
-    elif file_format == "parquet":
-        rows.write.parquet(folder)
-    elif file_format == "xlsx":
+    if file_format == "xlsx":
         write_workbooks(rows, folder)
     else:
-        raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
+        _writer(rows, file_format).save(folder)
 
 
-def export_by_group(
-    rows: DataFrame,
-    folder: str,
-    group: str,
-    order: Sequence[str],
-    extra_columns: Sequence[str] = (),
-    extra_groups: Collection[str] = (),
-) -> None:
-    """Write one CSV report per group, into ``folder/GROUP=VALUE``.
+@dataclass(frozen=True)
+class GroupedReport:
+    """One report per value of ``group``, each in ``order`` and under its ``caption``.
 
-    A large group spans several files, whose names sort in row order. Only the reports of
-    ``extra_groups`` have the ``extra_columns``.
+    All three name columns. Only the reports of ``extra_groups`` have the ``extra_columns``.
     """
 
-    def write(layout: DataFrame, mode: str) -> None:
-        csv_writer(layout.orderBy(group, *order)).partitionBy(group).mode(mode).save(folder)
+    group: str
+    order: str
+    caption: str
+    extra_columns: Sequence[str] = ()
+    extra_groups: Collection[str] = ()
+
+    def export(self, rows: DataFrame, folder: str, file_format: str = "csv") -> None:
+        """Write to ``folder/GROUP=VALUE``. A large report spans files that sort in row order.
+
+        A workbook has the caption above its header; other formats carry it as a column.
+        """
+        if file_format == "xlsx":
+            write_workbooks(self._sorted(rows), folder, self._captioned_sheet(), self.group)
+            return
+        has_extras = F.col(self.group).isin(list(self.extra_groups)).eqNullSafe(True)
+        plain, extended = rows.where(~has_extras).drop(*self.extra_columns), rows.where(has_extras)
+        for layout, mode in ((plain, "errorifexists"), (extended, "append")):
+            writer = _writer(self._sorted(layout), file_format)
+            writer.partitionBy(self.group).mode(mode).save(folder)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.group, self.order)
+
+    def _captioned_sheet(self) -> Callable[[Rows], dict[str, Rows]]:
+        # Tasks get plain values, so that they need not import this module.
+        group, _, caption, extra_columns, extra_groups = astuple(self)
 
-    has_extras = F.col(group).isin(list(extra_groups)).eqNullSafe(True)
-    write(rows.where(~has_extras).drop(*extra_columns), "errorifexists")
-    if extra_groups:
-        write(rows.where(has_extras), "append")
+        def arrange(table: Rows) -> dict[str, Rows]:
+            first = dict(zip(table[0], table[1]))
+            hidden = {group, caption, *(() if first[group] in extra_groups else extra_columns)}
+            shown = [name not in hidden for name in table[0]]
+            return {"Sheet1": [[first[caption]], *([*compress(row, shown)] for row in table)]}
+
+        return arrange
+
+
+def _writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    if file_format not in FORMATS:
+        raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
+    return csv_writer(rows) if file_format == "csv" else rows.write.format(file_format)

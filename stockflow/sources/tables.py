@@ -28,6 +28,7 @@ class Table:
         self.spark = spark
         self.layout = layout
         self._path = SharedPath(spark, root) / layout.name
+        self._seen = 0
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -74,6 +75,8 @@ class Table:
         """Add rows and return how many."""
         version = self._current()
         added = self._write(version, rows)
+        if not added:
+            return 0
         self._commit(version, added)
         return self._scan(version, added).count()
 
@@ -88,8 +91,7 @@ class Table:
             touched = periods_of(added)
         else:
             touched = self._count(version, lambda old: old.join(new_keys, list(keys), "left_semi"))
-        removed = version.folders_of(touched)
-        if removed:
+        if removed := version.folders_of(touched):
             kept = self._scan(version, removed).join(new_keys, list(keys), "left_anti")
             added += self._write(version, kept)
         self._commit(version, added, removed, notes)
@@ -124,18 +126,18 @@ class Table:
             name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
         }
         hits = self._count(version, lambda rows: rows.where(condition))
-        removed = version.folders_of(hits)
-        changed = self._scan(version, removed).withColumns(changes)
-        self._commit(version, self._rewrite(version, changed), removed)
+        if removed := version.folders_of(hits):
+            changed = self._scan(version, removed).withColumns(changes)
+            self._commit(version, self._rewrite(version, changed), removed)
         return sum(hits.values())
 
     def delete(self, condition: Column) -> int:
         """Drop the rows where the condition is true, not unknown. Returns the row count."""
         version = self._current()
         hits = self._count(version, lambda rows: rows.where(condition))
-        removed = version.folders_of(hits)
-        kept = self._scan(version, removed).where(~condition.eqNullSafe(True))
-        self._commit(version, self._rewrite(version, kept), removed)
+        if removed := version.folders_of(hits):
+            kept = self._scan(version, removed).where(~condition.eqNullSafe(True))
+            self._commit(version, self._rewrite(version, kept), removed)
         return sum(hits.values())
 
     def unused_folders(self) -> list[str]:
@@ -150,7 +152,9 @@ class Table:
         return [f"{self._path}/{folder}" for folder in folders if folder not in used]
 
     def _current(self) -> Version:
-        return latest_version(self._path) or Version(0, self.layout)
+        version = latest_version(self._path, self._seen) or Version(0, self.layout)
+        self._seen = version.number
+        return version
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         base = str(self._path)

@@ -41,12 +41,20 @@ def periods_of(folders: Iterable[str]) -> set[str]:
     return {_period_of(folder) for folder in folders}
 
 
-def latest_version(table: SharedPath) -> Version | None:
-    """The version published last, or None if there is no table yet."""
-    published = [name for name in (table / "versions").names() if name.endswith(".json")]
-    if not published:
+def latest_version(table: SharedPath, seen: int = 0) -> Version | None:
+    """The version published last, or None if there is no table yet.
+
+    Given a version ``seen`` earlier, this looks onward from it, so that a stream does not list all
+    of a long history for every batch.
+    """
+    folder = table / "versions"
+    published = [] if seen else [name for name in folder.names() if name.endswith(".json")]
+    number = max((int(name.removesuffix(".json")) for name in published), default=seen)
+    while (folder / _file_name(number + 1)).exists():
+        number += 1
+    if number == 0:
         return None
-    content = json.loads((table / "versions" / published[-1]).read_text())
+    content = json.loads((folder / _file_name(number)).read_text())
     layout = content.pop("layout")
     schema = StructType.fromJson(layout.pop("schema"))
     return Version(layout=Layout(schema=schema, **layout), **content)
@@ -56,7 +64,11 @@ def publish_version(table: SharedPath, version: Version) -> None:
     """Make a version current. Raises ``FileExistsError`` if another writer took its number."""
     layout = {**vars(version.layout), "schema": version.layout.schema.jsonValue()}
     content = json.dumps({**vars(version), "layout": layout}, indent=1)
-    (table / "versions").publish(f"{version.number:09d}.json", content)
+    (table / "versions").publish(_file_name(version.number), content)
+
+
+def _file_name(number: int) -> str:
+    return f"{number:09d}.json"
 
 
 def _period_of(folder: str) -> str:

@@ -3,7 +3,8 @@
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -66,26 +67,37 @@ def write_workbooks(
     rows: DataFrame,
     folder: str,
     arrange: Callable[[Rows], Mapping[str, Rows]] = lambda table: {"Sheet1": table},
+    group: str | None = None,
     rows_per_workbook: int = 100_000,
 ) -> None:
     """Write rows to a new folder of workbooks whose names sort in row order.
 
-    ``arrange`` lays a workbook's rows, header first, out on named sheets. A retried task writes
-    the same names again, and ``_SUCCESS`` appears once all are complete.
+    ``arrange`` lays a workbook's rows, header first, out on named sheets. With ``group``, by which
+    the rows should be sorted, each value gets its own subfolder ``GROUP=VALUE``. A retried task
+    writes the same names again, and ``_SUCCESS`` appears once all are complete.
     """
     target = SharedPath(rows.sparkSession, folder)
     target.make_folder()
     uri, header = target.arrow_uri(), rows.columns
 
+    def subfolder_of(record: Sequence[object]) -> str:
+        return f"/{group}={quote(str(record[header.index(group)]), safe='')}" if group else ""
+
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         system, base = FileSystem.from_uri(uri)
         records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
-        for number, chunk in enumerate(batched(records, rows_per_workbook)):
-            draft = f"{base}/.draft-{task.taskAttemptId()}"
+        workbooks = (
+            (base + subfolder, chunk)
+            for subfolder, members in groupby(records, subfolder_of)
+            for chunk in batched(members, rows_per_workbook)
+        )
+        for number, (home, chunk) in enumerate(workbooks):
+            system.create_dir(home)
+            draft = f"{home}/.draft-{task.taskAttemptId()}"
             with system.open_output_stream(draft) as stream:
                 stream.write(xlsx.build_workbook(arrange([header, *chunk])))
-            system.move(draft, f"{base}/part-{task.partitionId():05d}-{number:04d}.xlsx")
+            system.move(draft, f"{home}/part-{task.partitionId():05d}-{number:04d}.xlsx")
         return iter(())
 
     rows.mapInArrow(write_partition, "unused int").write.format("noop").mode("append").save()

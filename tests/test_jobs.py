@@ -17,6 +17,7 @@ from stockflow.plans.schedule import enrich_hours
 from stockflow.sources.delimited import read_csv
 from stockflow.sources.store import LAYOUTS, Store
 from stockflow.sources.workbooks import read_workbooks
+from stockflow.sources.xlsx import Workbook
 from tests.builders import frame
 from tests.compare import assert_same_rows, bag
 
@@ -204,6 +205,24 @@ def test_each_region_gets_one_ordered_and_captioned_schedule(sample, scattered,
         assert {line["caption"] for line in lines} == {"С 30 марта 2020г. по 19 апреля 2020г."}
 
 
+def test_schedule_workbooks_have_the_caption_on_top(spark, awkward, tmp_path):
+    offices = [("Столичный округ", 2), ("Столичный округ", 1), ("Речной округ", 3)]
+    rows = ((*office, date(2020, 5, 1), "Парк") for office in offices)
+    hours = frame(spark, schemas.OPENING_HOURS, "tb vsp dt fa_metro", *rows)
+    publishing.publish_schedule(hours, awkward.divisions, str(tmp_path / "out"), file_format="xlsx")
+
+    def below_caption(top_row):
+        assert top_row == {"A": "01 мая 2020г."}
+        return "ACK"
+
+    def lines(code):
+        (file,) = tmp_path.glob(f"out/tb_code={code}/*.xlsx")
+        return [*Workbook(file.read_bytes()).records(0, below_caption)]
+
+    assert lines("cap") == [["row_num", "vsp", "fa_metro"], ["1", "1", "Парк"], ["2", "2", "Парк"]]
+    assert lines("rec") == [["row_num", "vsp", None], ["1", "3", None]]
+
+
 @pytest.mark.parametrize(
     ("premium", "corporate", "units"),
     [(False, False, [3]), (True, False, [1, 3]), (False, True, [2, 3])],
