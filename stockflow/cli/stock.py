@@ -46,6 +46,7 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--out", required=True, help="a new folder for the faulty rows")
 
     store_command(add_parser, "backfill", _backfill)
+    store_command(add_parser, "unused", _unused)
 
     parser = store_command(add_parser, "status", _status)
     parser.add_argument("--as-of", type=date.fromisoformat, required=True, metavar="DATE")
@@ -107,6 +108,13 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     snapshots.backfill_month_ends(store.balances, ledger)
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that no table needs any more, for a retention job to remove."""
+    for table in Store(spark, options.store).tables().values():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _status(spark: SparkSession, options: Namespace) -> None:
     """Show recent activity and how far each stored table reaches."""
     history = Store(spark, options.store).history()

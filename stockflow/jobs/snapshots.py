@@ -1,5 +1,6 @@
 """Saving balances, so that a later ledger can resume instead of replaying all history."""
 
+import logging
 from datetime import date
 
 from stockflow.plans.ledger import Ledger, build_ledger
@@ -8,13 +9,18 @@ from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.store import Store
 from stockflow.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 def stored_ledger(
     store: Store, checkpoint: date | None = None, settings: Settings = DEFAULTS
 ) -> Ledger:
     """The ledger of a store, from all its history or resumed from the snapshot of a day."""
-    snapshot = store.balances.read_day(checkpoint) if checkpoint else None
-    return build_ledger(store.history(), checkpoint, store.horizon(), snapshot, settings=settings)
+    snapshot = store.balances.read_between(checkpoint, checkpoint) if checkpoint else None
+    if checkpoint and not snapshot.inputFiles():
+        logger.warning("No snapshot is saved for %s, so every branch resumes from 0", checkpoint)
+    history = store.history(since=checkpoint)
+    return build_ledger(history, checkpoint, store.horizon(), snapshot, settings=settings)
 
 
 def save_closing_stock(balances: Table, ledger: Ledger) -> None:

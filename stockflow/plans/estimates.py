@@ -23,8 +23,10 @@ def seller_sketches(sales: DataFrame) -> DataFrame:
 
 def active_sellers(sketches: DataFrame) -> DataFrame:
     """Estimated distinct sellers per division and month; a null in either stands for all."""
-    merged = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.cube("division", "month_start").agg(merged.alias("sellers"))
+    merged = F.hll_union_agg("sketch")
+    # A sketch's first estimate depends on the order of its rows; united with itself, it does not.
+    sellers = F.hll_sketch_estimate(F.hll_union(merged, merged))
+    return sketches.cube("division", "month_start").agg(sellers.alias("sellers"))
 
 
 def daily_sales_quantiles(sales: DataFrame) -> DataFrame:

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from stockflow.jobs import adhoc
 from stockflow.queries.report_dates import YEAR_START
-from stockflow.schemas import TEXT
 from stockflow.sources.extracts import Extracts
-from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
 
 
@@ -52,17 +50,6 @@ def sql_delete_sales(
     return adhoc.purge_sales(sales, where)
 
 
-def evolve_sales_table(spark: SparkSession, folder: str, since: date = YEAR_START) -> DataFrame:
-    """A sales table that began without ``pos_gr`` and has recorded it since a given day."""
-    sales, store = Extracts(spark, folder).sales, Store.sandbox(spark)
-    early = sales.where(F.col("dt").isNull() | (F.col("dt") < since)).drop("pos_gr")
-    table = store.table(Layout("sales", early.schema, "dt"))
-    table.create(early)
-    table.add_column("pos_gr", TEXT)
-    table.append(sales.where(F.col("dt") >= since))
-    return store.tables()["sales"].read().select(*sales.columns)
-
-
 def _saved(name: str) -> str:
     return (files(__package__) / "saved" / f"{name}.sql").read_text(encoding="utf-8")
 

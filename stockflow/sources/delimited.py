@@ -18,7 +18,8 @@ from stockflow.sources.positions import FILE, LINE, number_by_position
 _SPLIT_COST = 32
 _LEAST_SPLIT_BYTES = 2**30
 
-_DIALECT = {"sep": ";", "quote": '"', "escape": '"'}
+# Without the last option, the parser takes NUL for an escape and drops it.
+_DIALECT = {"sep": ";", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _FILE_OPTIONS = {**_DIALECT, "header": True, "lineSep": "\n"}
 
 

@@ -51,8 +51,10 @@ class Store:
     def table(self, layout: Layout) -> Table:
         return Table(self.spark, self.root, layout)
 
-    def history(self) -> History:
-        return History(self.requests.read(), self.deliveries.read(), self.sales.read())
+    def history(self, since: date | None = None) -> History:
+        """All stored requests, deliveries and sales, or those dated ``since`` or later."""
+        tables = (self.requests, self.deliveries, self.sales)
+        return History(*(table.read_between(since) if since else table.read() for table in tables))
 
     def horizon(self) -> date | None:
         """The last day for which the history is complete, found without scanning all of it."""

@@ -38,11 +38,13 @@ class Table:
         version = self._current()
         return self._scan(version, version.folders)
 
-    def read_day(self, day: date) -> DataFrame:
-        """The rows of one date, without opening the files of other periods."""
+    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows dated ``first`` through ``last``, without opening the files of other periods."""
         version = self._current()
-        rows = self._scan(version, version.folders_of({version.layout.period_of(day)}))
-        return rows.where(version.layout.day() == date_literal(day))
+        low, high = map(version.layout.period_of, (first, last))
+        periods = {period for period in periods_of(version.folders) if low <= period <= high}
+        rows = self._scan(version, version.folders_of(periods))
+        return rows.where(version.layout.day().between(date_literal(first), date_literal(last)))
 
     def latest_date(self) -> date | None:
         """The greatest date in the table, read from its newest period alone."""

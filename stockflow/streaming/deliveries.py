@@ -43,18 +43,17 @@ def delivery_matches(
     """Keep ``DELIVERY_MATCHES`` current: each urgent request with its delivery, if that is timely.
 
     An outer join of two streams needs a watermark and holds back a waiting request. Grouping both
-    by id shows it at once, and fills in its delivery whichever of the two comes first.
+    by id shows it at once, and fills in its delivery whichever of the two comes first. As in the
+    stored tables, an id must stand for one request and at most one delivery.
     """
     asked = requests.where(is_urgent() & F.col("dttm").isNotNull()).select("id", "vsp", "dttm")
     sent = deliveries.select("id", F.col("dt").alias("delivery_dt"), "delivery_cnt")
     both = asked.unionByName(sent, allowMissingColumns=True)
     paired = both.groupBy("id").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
     wait = F.datediff("delivery_dt", F.to_date("dttm"))
-    match = {"delivery_dt": F.col("delivery_dt"), "delivery_cnt": F.col("delivery_cnt")}
-    outcomes = paired.where(F.col("dttm").isNotNull()).withColumns(
-        {
-            name: F.when(wait.between(0, within_days), value)
-            for name, value in {**match, "wait_days": wait}.items()
-        }
-    )
-    return upsert_changes(outcomes, store, DELIVERY_MATCHES, ["id"])
+    outcomes = paired.where(F.col("dttm").isNotNull()).withColumn("wait_days", wait)
+    timely = {
+        name: F.when(wait.between(0, within_days), F.col(name))
+        for name in ("delivery_dt", "delivery_cnt", "wait_days")
+    }
+    return upsert_changes(outcomes.withColumns(timely), store, DELIVERY_MATCHES, ["id", "dttm"])

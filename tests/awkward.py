@@ -38,7 +38,7 @@ NEVER_NULL = {
 }
 
 NBSP = "\N{NO-BREAK SPACE}"
-NOISE = ["", " ", '"', '""', ";", "\\", "\n", "\r", "\r\n", NBSP, "😀", "_x000D_", "<&", "ё", "'"]
+NOISE = ["", " ", '"', '""', ";", "\\", "\n", "\r", "\r\n", NBSP, "😀", "_x000D_", "<&", "ё", "\0"]
 KEYS = ["0017_00005", "0017_00006", "0017_00007", "0017_00008", "0029_00005", "8647_00005"]
 KEYS += ["0018_00001", "0018_00002", "12345_00001", "17_5", "0017_00029", "0000_00000", "", "я"]
 QUIET_KEYS = [f"0017_001{unit:02d}" for unit in range(20)]

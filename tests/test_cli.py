@@ -59,7 +59,10 @@ def test_import_screen_refresh_and_status(spark, stockflow, awkward, store, file
     assert "20.06.2020" in stockflow("status", store=store.root, as_of=as_of)
     assert "2020-06-20" in stockflow("query", "source_freshness", folder=store.root)
     stockflow("backfill", store=store.root)
-    assert not store.balances.read_day(date(2020, 5, 31)).isEmpty()
+    assert not store.balances.read_between(date(2020, 5, 31), date(2020, 5, 31)).isEmpty()
+    unused = tuple(stockflow("unused", store=store.root).replace("file:", "file://").split())
+    assert any("/sales/data/" in folder for folder in unused)
+    assert not any(file.startswith(unused) for file in store.sales.read().inputFiles())
 
 
 def test_sql_commands(stockflow, store):

@@ -41,6 +41,16 @@ def test_sketches_of_separate_loads_merge(sample):
     assert math.isclose(total, sellers, rel_tol=0.03)
 
 
+def test_large_estimates_ignore_repeats_and_row_order(spark):
+    def estimate(rows):
+        return estimates.active_sellers(estimates.seller_sketches(rows)).collect()
+
+    sale = ["STRING(id) AS tab_num", "'A' AS vsp", "DATE '2020-01-01' AS dt"]
+    rows = spark.range(50_000).selectExpr(*sale)
+    assert all(math.isclose(row.sellers, 50_000, rel_tol=0.03) for row in estimate(rows))
+    assert_same_rows(estimate(rows.coalesce(1)), estimate(rows.union(rows).repartition(97)))
+
+
 def test_quantiles_are_close_in_rank(spark, any_folder):
     days = exact(
         any_folder,

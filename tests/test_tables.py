@@ -44,8 +44,10 @@ def test_a_table_never_written_is_empty(store):
 
 def test_reading_by_date(table):
     assert table.latest_date() == MARCH
-    assert_same_rows(table.read_day(LATE_FEBRUARY), [ROWS[2]])
-    assert all("2020-02-01" in file for file in table.read_day(LATE_FEBRUARY).inputFiles())
+    assert_same_rows(table.read_between(LATE_FEBRUARY), ROWS[2:4])
+    one_day = table.read_between(LATE_FEBRUARY, LATE_FEBRUARY)
+    assert_same_rows(one_day, [ROWS[2]])
+    assert all("2020-02-01" in file for file in one_day.inputFiles())
 
 
 def test_upsert_moves_rows_between_periods_and_leaves_other_files_alone(table, rows_of):
@@ -78,7 +80,7 @@ def test_update_reads_the_old_row_and_skips_unknown_conditions(table):
     values = {"n": F.col("n") * 10, "id": F.col("n").cast("string"), "dt": F.lit(MARCH)}
     assert table.update(F.col("n") < 3, values) == 2
     assert_same_rows(table.read(), [("1", MARCH, 10), ("2", MARCH, 20), *ROWS[2:]])
-    assert table.read_day(MARCH).count() == 3
+    assert table.read_between(MARCH).count() == 3
     assert table.update(F.col("n") < 3, values) == 0
 
 
