@@ -19,7 +19,6 @@ from stockflow.jobs.screening import quarantine_inputs
 from stockflow.plans import quality
 from stockflow.sources import inputs
 from stockflow.sources.database import Database
-from stockflow.sources.extracts import Extracts
 from stockflow.sources.reports import FORMATS
 from stockflow.sources.store import LAYOUTS, Store
 from stockflow.streaming import deliveries, requests, runner, sales, stock
@@ -73,8 +72,10 @@ def _add_input_files(parser: ArgumentParser, required: bool) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Create the four stored tables from Parquet extracts."""
-    data = Extracts(spark, options.extracts)
-    Store(spark, options.store).fill(**{name: getattr(data, name) for name in LAYOUTS})
+    # The files' own schemas are used, so that a missing column fails and is not filled with nulls.
+    files = {name: f"{options.extracts}/stored_{name}.parquet" for name in LAYOUTS}
+    tables = {name: spark.read.parquet(file) for name, file in files.items()}
+    Store(spark, options.store).fill(**tables)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:

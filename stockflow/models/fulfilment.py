@@ -44,7 +44,9 @@ def request_features(history: History, settings: Settings = DEFAULTS) -> DataFra
     sometimes misdated before it and would give the answer away, so it is taken out again.
     """
     days = settings.repeat_days
-    urgent = history.requests.where(is_urgent() & F.col("dttm").isNotNull())
+    urgent = history.requests.where(is_urgent() & F.col("dttm").isNotNull()).select(
+        "id", "vsp", "dttm", "order_count", "balance"
+    )
     gaps = with_previous_request(history.requests, settings).select("id", "days_since")
     own = history.deliveries.select("id", F.struct("dt", "delivery_cnt").alias("own"))
     own_cards = F.when(F.datediff("dt", "own.dt").between(1, days), F.col("own.delivery_cnt"))

@@ -28,7 +28,8 @@ def predict_lead_times(
     always predicting the overall median.
     """
     spark = requests.sparkSession
-    waits = with_outcome(requests, deliveries).where(F.col("wait_days") >= 0)
+    asked = requests.select("id", "vsp", "dttm", "order_type")
+    waits = with_outcome(asked, deliveries).where(F.col("wait_days") >= 0)
     requested = F.to_date("dttm")
     known = waits.where(F.date_add(requested, "wait_days") < date_literal(split))
     train(known).write.parquet(f"{folder}/model")

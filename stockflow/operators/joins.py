@@ -19,17 +19,14 @@ _MOST_SALTED_KEYS = 1000
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    most_rows: float = inf,
-    heavy_rows: int = HEAVY_ROWS,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: float = inf
 ) -> DataFrame:
     """Left-join a table that has at most a few rows per key to rows that may have any number.
 
-    A caller that has counted the rows can pass ``most_rows``; if they are few, keys go uncounted.
+    Salting reads every column of the rows, so select the needed ones first. A caller that has
+    counted the rows can pass ``most_rows``; if they are few, keys go uncounted.
     """
-    heavy = _heavy_keys(rows, keys, heavy_rows) if most_rows > heavy_rows else None
+    heavy = _heavy_keys(rows, keys) if most_rows > HEAVY_ROWS else None
     if heavy is None:
         return rows.join(table, list(keys), "left")
     scattered = rows.withColumn("_salt", _one_salt(rows, heavy))
@@ -38,11 +35,7 @@ def lookup(
 
 
 def join_repeated(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    heavy_rows: int = HEAVY_ROWS,
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An ``inner`` or ``left`` join in which a key may be heavy on either side.
 
@@ -52,7 +45,7 @@ def join_repeated(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     right = right.dropna(subset=list(keys))
-    on_left, on_right = (_heavy_keys(side, keys, heavy_rows) for side in (left, right))
+    on_left, on_right = (_heavy_keys(side, keys) for side in (left, right))
     if on_left is None and on_right is None:
         return left.join(right, list(keys), how)
     on_right = F.lit(False) if on_right is None else on_right
@@ -68,11 +61,11 @@ def join_repeated(
     return joined.where(F.col("_matched").isNotNull() | ~on_right).drop("_salt", "_matched")
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int) -> Column | None:
-    """A test for the keys that have more than ``heavy_rows`` rows, or None if there are none."""
+def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A test for the keys that have more than ``HEAVY_ROWS`` rows, or None if there are none."""
     spelling = F.array(*(F.col(key).cast("string") for key in keys))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heaviest = counts.where(F.col("_rows") > heavy_rows).orderBy(F.desc("_rows"))
+    heaviest = counts.where(F.col("_rows") > HEAVY_ROWS).orderBy(F.desc("_rows"))
     found = [F.lit(row[0]) for row in heaviest.select(spelling).take(_MOST_SALTED_KEYS)]
     return spelling.isin(found) if found else None
 

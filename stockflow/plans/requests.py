@@ -85,7 +85,7 @@ def with_stock_before(requests: DataFrame, ledger: Ledger) -> DataFrame:
 
 def stock_before_request(requests: DataFrame, ledger: Ledger) -> DataFrame:
     """Each request's reported stock beside the computed stock on the eve of its filing."""
-    return with_stock_before(requests, ledger).select(
+    return with_stock_before(requests.select("id", "vsp", "dttm", "balance"), ledger).select(
         "id",
         "vsp",
         "dt",

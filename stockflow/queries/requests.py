@@ -70,7 +70,8 @@ def stock_before_request(
 def sales_before_request(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
     """Every request beside what its branch sold and received in the days before it."""
     history = Extracts(spark, folder).history
-    turnover = requests.with_recent_turnover(history.requests, history, days)
+    asked = history.requests.select("id", "vsp", "dttm", "order_count")
+    turnover = requests.with_recent_turnover(asked, history, days)
     return turnover.select("id", "vsp", "order_count", "sold", "selling_days", "delivered")
 
 

@@ -18,7 +18,8 @@ settings.load_profile("spark")
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -37,6 +38,12 @@ def scattered(spark):
         yield
 
 
+@pytest.fixture
+def salted(monkeypatch):
+    """Makes a key with a handful of rows heavy, so that joins take their salted path."""
+    monkeypatch.setattr("stockflow.operators.joins.HEAVY_ROWS", 4)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
@@ -56,6 +63,7 @@ def empty_folder(tmp_path_factory) -> str:
 def any_folder(request) -> str:
     if request.param == "awkward":
         request.getfixturevalue("scattered")
+        request.getfixturevalue("salted")
     return request.getfixturevalue(f"{request.param}_folder")
 
 

@@ -19,24 +19,25 @@ def keyed(spark, value, counts):
     return spark.createDataFrame(rows, f"k string, {value} int")
 
 
-def test_lookup_equals_a_left_join(spark):
+def test_lookup_equals_a_left_join(spark, salted):
     rows = keyed(spark, "a", {"heavy": 40, None: 30, "unmatched": 20, "light": 2, "": 1})
     table = keyed(spark, "b", {"heavy": 2, None: 1, "light": 1, "unused": 1})
-    assert_same_rows(lookup(rows, table, ["k"], heavy_rows=5), rows.join(table, "k", "left"))
+    assert_same_rows(lookup(rows, table, ["k"]), rows.join(table, "k", "left"))
 
 
-def test_lookup_on_several_keys_of_unlike_types(spark):
+def test_lookup_on_several_keys_of_unlike_types(spark, salted):
     rows = spark.range(90).select((F.col("id") % 2).alias("j"), F.lit(1).alias("k"), "id")
     table = spark.createDataFrame([(0, 1, "x"), (1, 2, "y")], "j int, k long, v string")
     keys = ["j", "k"]
-    assert_same_rows(lookup(rows, table, keys, heavy_rows=5), rows.join(table, keys, "left"))
+    assert_same_rows(lookup(rows, table, keys), rows.join(table, keys, "left"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_join_with_heavy_keys_on_either_side(spark, how):
+def test_join_with_heavy_keys_on_either_side(spark, salted, how):
     left = keyed(spark, "a", {"left": 30, "right": 2, "both": 20, None: 20, "alone": 9, "few": 1})
     right = keyed(spark, "b", {"left": 2, "right": 30, "both": 20, None: 20, "other": 9, "few": 2})
-    joined = join_repeated(left, right, ["k"], how, heavy_rows=5)
+    joined = join_repeated(left, right, ["k"], how)
+    assert "_salt" in plan_of(joined)
     assert_same_rows(joined, left.join(right, "k", how))
 
 
