@@ -65,4 +65,5 @@ def labels_that_hold(rules: dict[str, Column]) -> Column:
 
 def matching_labels(rules: dict[str, Column]) -> Column:
     """The label of every rule that holds, each followed by ``'; '``. A null rule fails."""
-    return F.concat_ws("", *(F.when(holds, f"{label}; ") for label, holds in rules.items()))
+    labels = (F.when(holds, f"{label}; ") for label, holds in rules.items() if label)
+    return F.concat_ws("", *labels)

@@ -24,7 +24,8 @@ _MONTHLY_SALES = ("sales_current", "sales_prev1", "sales_prev2")
 def open_requests(history: History, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Open requests of both kinds with a related request, the latest delivery and recent sales."""
     pending = history.requests.where(is_open(settings))
-    described = _with_related_request(pending, history, _branch_facts(history, as_of), settings)
+    branches = _with_branch_facts(_branches_of(pending), history, as_of)
+    described = _with_related_request(pending, history, branches, settings)
     return described.select(*_REQUEST, "id_prev_14", *_LAST_DELIVERY, "sales_all", *_MONTHLY_SALES)
 
 
@@ -45,15 +46,15 @@ def review_requests(
     request and the stock that came before it.
     """
     under_review = is_open(settings) & is_urgent()
-    facts = _branch_facts(history, as_of)
+    pending = history.requests.where(under_review)
+    branches = _branches_of(pending)
     if as_filed:
         related = with_previous_request(history.requests, settings).where(under_review)
         stocked = with_stock_before(related.withColumnRenamed("prev_id", "id_prev_14"), ledger)
-        described = lookup(stocked, facts, ["vsp"])
+        described = lookup(stocked, _with_branch_facts(branches, history, as_of), ["vsp"])
     else:
-        pending = history.requests.where(under_review)
-        facts = facts.join(_stock_before_latest(pending, ledger), "vsp", "full")
-        described = _with_related_request(pending, history, facts, settings)
+        branches = _with_branch_facts(_stock_before_latest(branches, ledger), history, as_of)
+        described = _with_related_request(pending, history, branches, settings)
     this_month = month_start(date_literal(as_of))
     rules = {
         settings.repeat_flag: F.col("id_prev_14").isNotNull(),
@@ -112,44 +113,56 @@ def is_surplus(computed: Column, reported: Column, settings: Settings = DEFAULTS
     return ((computed > settings.surplus_floor) & (computed >= reported * ratio)).eqNullSafe(True)
 
 
-def _branch_facts(history: History, as_of: date) -> DataFrame:
-    """One row per branch with its latest delivery and its delivered and sold totals."""
-    has_branch = F.col("vsp").isNotNull()
+def _branches_of(pending: DataFrame) -> DataFrame:
+    """The branches that have pending requests, and the day of the latest as ``asked_dt``.
+
+    Everything known about a branch is left-joined to these, which keeps their partitioning.
+    """
+    placed = pending.where(F.col("vsp").isNotNull())
+    return placed.groupBy("vsp").agg(F.max(F.to_date("dttm")).alias("asked_dt"))
+
+
+def _with_branch_facts(branches: DataFrame, history: History, as_of: date) -> DataFrame:
+    """Add each branch's latest delivery and its delivered and sold totals."""
     delivery = F.struct(
         F.col("dt").alias("dt_prev_delivery"),
         F.col("id").alias("id_prev_delivery"),
         F.col("delivery_cnt").alias("count_prev_delivery"),
     )
     delivered = (
-        history.deliveries.where(has_branch)
-        .groupBy("vsp")
+        history.deliveries.groupBy("vsp")
         .agg(F.max(delivery).alias("latest"), as_cards(F.sum("delivery_cnt")).alias("delivery_all"))
         .select("vsp", "latest.*", "delivery_all")
     )
-    monthly = [
-        sum_or_zero(F.when(in_report_month(F.col("dt"), as_of, back), F.col("expense_cnt")))
-        for back in range(len(_MONTHLY_SALES))
-    ]
-    sold = history.sales.where(has_branch).groupBy("vsp").agg(F.sum("expense_cnt"), *monthly)
-    return sold.toDF("vsp", "sales_all", *_MONTHLY_SALES).join(delivered, "vsp", "full")
-
-
-def _stock_before_latest(pending: DataFrame, ledger: Ledger) -> DataFrame:
-    """Each branch's balance on the eve of its latest pending request."""
-    asked = pending.groupBy("vsp").agg(F.max(F.to_date("dttm")).alias("asked_dt"))
-    earlier = ledger.rows.join(asked, "vsp").where(F.col("dt") < F.col("asked_dt"))
+
+    def sold_in(months_back: int) -> Column:
+        in_month = in_report_month(F.col("dt"), as_of, months_back)
+        return sum_or_zero(F.when(in_month, F.col("expense_cnt")))
+
+    sold = history.sales.groupBy("vsp").agg(
+        F.sum("expense_cnt").alias("sales_all"),
+        *(sold_in(months_back).alias(name) for months_back, name in enumerate(_MONTHLY_SALES)),
+    )
+    return branches.join(delivered, "vsp", "left").join(sold, "vsp", "left")
+
+
+def _stock_before_latest(branches: DataFrame, ledger: Ledger) -> DataFrame:
+    """Each branch's ``calc_balance`` on the eve of its latest pending request, or null."""
+    steps = ledger.rows.withColumnRenamed("vsp", "step_vsp")
+    is_earlier = (F.col("step_vsp") == F.col("vsp")) & (F.col("dt") < F.col("asked_dt"))
+    earlier = branches.join(steps, is_earlier, "left")
     return earlier.groupBy("vsp").agg(closing_balance().alias("calc_balance"))
 
 
 def _with_related_request(
-    pending: DataFrame, history: History, facts: DataFrame, settings: Settings
+    pending: DataFrame, history: History, branches: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Add the branch's facts, and as ``id_prev_14`` the latest recent request sharing a key.
+    """Add the branch's columns, and as ``id_prev_14`` the latest recent request sharing a key.
 
     A related request may be of any later time, so it is always one of the two latest of the branch
     or of the department. Two small lookups thus replace a join on "branch or department".
     """
-    by_branch = _two_latest(history.requests, "vsp").join(facts, "vsp", "full")
+    by_branch = branches.join(_two_latest(history.requests, "vsp"), "vsp", "left")
     by_department = _two_latest(history.requests, "dep_id")
     described = lookup(lookup(pending, by_department, ["dep_id"]), by_branch, ["vsp"])
     earliest = F.date_sub(F.to_date("dttm"), settings.repeat_days)

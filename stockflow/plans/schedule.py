@@ -56,11 +56,12 @@ def duty_schedule(
         .select("tb_code", *order)
     )
     ordered = OrderedGroups.of(lines, ["tb_code"], [F.asc_nulls_last(name) for name in order])
+    period = schedule_caption(hours).select("caption").scalar()
     worded = ordered.row_number("row_num").rows.withColumns(
         {
             "dt": format_day_first(F.col("dt")),
             "fa_metro": F.when(F.col("tb_code").isin(*settings.metro_regions), F.col("fa_metro")),
-            "caption": schedule_caption(hours).select("caption").scalar(),
+            "caption": F.concat(period, F.lit(settings.caption_suffix)),
         }
     )
     return worded.select("tb_code", "row_num", "gosb", "vsp", *_OFFICE, "dt", *_DETAILS, "caption")

@@ -46,7 +46,7 @@ class Settings:
     history_start: date = date(2015, 1, 1)
     reload_days: int = 14
 
-    # The review's rules.
+    # The review's rules. An empty flag switches its rule off.
     repeat_days: int = 14
     surplus_floor: int = 90
     surplus_ratio: float = 1.5
@@ -59,6 +59,7 @@ class Settings:
     address_match: str = "Совпадает"
     address_mismatch: str = "Не совпадает"
     corporate_category: str = "обслуживание юридических лиц"
+    caption_suffix: str = ""
     metro_regions: Sequence[str] = ("cap",)
 
     @classmethod

@@ -83,18 +83,22 @@ class Table:
         return self._scan(version, added).count()
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], notes: Mapping[str, str] | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        replacing: DataFrame | None = None,
+        notes: Mapping[str, str] | None = None,
     ) -> None:
-        """Add rows in place of all stored rows that have one of their keys."""
+        """Add rows in place of the stored rows that have their keys, or those of ``replacing``."""
         version = self._current()
         added = self._write(version, rows)
-        new_keys = self._scan(version, added).select(*keys)
-        if version.layout.date_column in (None, *keys):
+        old_keys = (self._scan(version, added) if replacing is None else replacing).select(*keys)
+        if replacing is None and version.layout.date_column in (None, *keys):
             touched = periods_of(added)
         else:
-            touched = self._count(version, lambda old: old.join(new_keys, list(keys), "left_semi"))
+            touched = self._count(version, lambda old: old.join(old_keys, list(keys), "left_semi"))
         if removed := version.folders_of(touched):
-            kept = self._scan(version, removed).join(new_keys, list(keys), "left_anti")
+            kept = self._scan(version, removed).join(old_keys, list(keys), "left_anti")
             added += self._write(version, kept)
         self._commit(version, added, removed, notes)
 

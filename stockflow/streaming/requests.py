@@ -1,6 +1,6 @@
 """Requests as they are filed."""
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,12 +12,13 @@ from stockflow.schemas import LOCAL_TIME, LONG, TEXT, columns
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.streaming.runner import checkpointed, fold_once, upsert_changes
+from stockflow.streaming.runner import checkpointed, replace_once, upsert_changes
 
 # Runs of a single request are kept too, since a later or a late one can make them a burst.
 REQUEST_RUNS = Layout(
     "request_runs",
     columns(vsp=TEXT, first_dttm=LOCAL_TIME, last_dttm=LOCAL_TIME, requests=LONG, cards=LONG),
+    "last_dttm",
 )
 
 
@@ -46,14 +47,18 @@ def request_bursts(
     """Track each branch's runs of urgent requests that follow within the repeat period.
 
     Without a watermark, Spark's session window would emit every session in every batch. Here a
-    batch is merged with the stored runs of its own branches, and a late request can join two.
+    batch is merged with the stored runs that it can reach, and a late request can join two.
     """
     urgent = requests.where(is_urgent() & F.col("vsp").isNotNull() & F.col("dttm").isNotNull())
     singles = urgent.select("vsp", "dttm", "dttm", F.lit(1), "order_count")
-    runs = store.table(REQUEST_RUNS)
+    runs, gap = store.table(REQUEST_RUNS), F.make_dt_interval(F.lit(settings.repeat_days))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fold_once(runs, batch, batch_id, "vsp", lambda rows: _join_runs(rows, settings.repeat_days))
+        arrivals = batch.groupBy("vsp").agg(F.min("first_dttm").alias("earliest"))
+        in_reach = F.col("last_dttm") + gap >= F.col("earliest")
+        reachable = runs.read().join(arrivals, "vsp").where(in_reach).drop("earliest")
+        joined = _join_runs(reachable.unionByName(batch), gap)
+        replace_once(runs, reachable, joined, ["vsp", "last_dttm"], batch_id)
 
     named = singles.toDF(*REQUEST_RUNS.schema.names)
     return checkpointed(named, store, REQUEST_RUNS.name).foreachBatch(merge)
@@ -64,11 +69,11 @@ def read_bursts(store: Store) -> DataFrame:
     return store.table(REQUEST_RUNS).read().where(F.col("requests") >= 2)
 
 
-def _join_runs(runs: DataFrame, gap_days: int) -> DataFrame:
+def _join_runs(runs: DataFrame, gap: Column) -> DataFrame:
     # Runs that start on one day always join, which leaves the window one row per branch and day.
     daily = _spanned(runs.groupBy("vsp", F.to_date("first_dttm").alias("dt")))
     earlier = Window.partitionBy("vsp").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.max("last_dttm").over(earlier) + F.make_dt_interval(F.lit(gap_days))
+    reach = F.max("last_dttm").over(earlier) + gap
     numbered = number_runs(daily, ["vsp"], ["dt"], F.col("first_dttm") > reach, "run")
     return _spanned(numbered.groupBy("vsp", "run"))
 

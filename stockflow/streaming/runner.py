@@ -1,6 +1,6 @@
 """Reading arriving files, writing to stored tables, and running streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,20 +38,16 @@ def upsert_changes(
     return writer.foreachBatch(lambda changed, _: table.upsert(changed, keys))
 
 
-def fold_once(
-    table: Table, batch: DataFrame, batch_id: int, key: str, fold: Callable[[DataFrame], DataFrame]
+def replace_once(
+    table: Table, old: DataFrame, new: DataFrame, keys: Sequence[str], batch_id: int
 ) -> None:
-    """Replace the rows of the batch's keys by ``fold`` of those rows together with the batch.
+    """Swap stored rows for what a batch makes of them.
 
-    The batch's number is published with the rows, so a replayed batch is recognised and skipped.
+    Doing that twice would count the batch twice. So its number is published with the rows, and a
+    batch that is replayed after a failure is recognised and skipped.
     """
     if table.notes().get("batch_id") != str(batch_id):
-        folded = fold(rows_of_keys(table, batch, key).unionByName(batch))
-        table.upsert(folded, [key], notes={"batch_id": str(batch_id)})
-
-
-def rows_of_keys(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    return table.read().join(batch.select(key).distinct(), key, "left_semi")
+        table.upsert(new, keys, replacing=old, notes={"batch_id": str(batch_id)})
 
 
 def run(*writers: DataStreamWriter, interval: str | None = None) -> None:

@@ -12,7 +12,7 @@ from stockflow.scratch import cached
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.streaming.runner import checkpointed, fold_once, rows_of_keys
+from stockflow.streaming.runner import checkpointed, replace_once
 
 BRANCH_STOCK = Layout(
     "branch_stock", columns(vsp=TEXT, balance=CARDS, last_dt=DATE, last_reset_dt=DATE)
@@ -44,8 +44,12 @@ def branch_stock(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(_since_last_report(batch)) as news:
-            fold_once(open_events, news, batch_id, "vsp", _since_last_report)
-            stock.upsert(_current_stock(rows_of_keys(open_events, news, "vsp")), ["vsp"])
+            touched = news.select("vsp").distinct()
+            known = open_events.read().join(touched, "vsp", "left_semi")
+            merged = _since_last_report(known.unionByName(news))
+            replace_once(open_events, touched, merged, ["vsp"], batch_id)
+            current = _current_stock(open_events.read().join(touched, "vsp", "left_semi"))
+            stock.upsert(current, ["vsp"])
 
     counts = F.col("vsp").isNotNull() & (F.col("dt") > date_literal(settings.history_start))
     events = _as_events(arrivals).where(counts)

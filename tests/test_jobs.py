@@ -14,6 +14,7 @@ from stockflow.jobs.refresh import STEPS, Inputs, refresh
 from stockflow.jobs.screening import quarantine_inputs
 from stockflow.plans.directory import DIRECTORY_COLUMNS
 from stockflow.plans.schedule import enrich_hours
+from stockflow.settings import Settings
 from stockflow.sources.delimited import read_csv
 from stockflow.sources.store import LAYOUTS, Store
 from stockflow.sources.workbooks import read_workbooks
@@ -209,10 +210,11 @@ def test_schedule_workbooks_have_the_caption_on_top(spark, awkward, tmp_path):
     offices = [("Столичный округ", 2), ("Столичный округ", 1), ("Речной округ", 3)]
     rows = ((*office, date(2020, 5, 1), "Парк") for office in offices)
     hours = frame(spark, schemas.OPENING_HOURS, "tb vsp dt fa_metro", *rows)
-    publishing.publish_schedule(hours, awkward.divisions, str(tmp_path / "out"), file_format="xlsx")
+    options = {"file_format": "xlsx", "settings": Settings(caption_suffix=" - выходной")}
+    publishing.publish_schedule(hours, awkward.divisions, str(tmp_path / "out"), **options)
 
     def below_caption(top_row):
-        assert top_row == {"A": "01 мая 2020г."}
+        assert top_row == {"A": "01 мая 2020г. - выходной"}
         return "ACK"
 
     def lines(code):

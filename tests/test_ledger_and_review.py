@@ -101,6 +101,12 @@ def test_review_follows_its_date_and_settings(history):
     assert_same_rows(review.select("id", "flags"), [("R2", "repeat; recent; "), ("R3", "recent; ")])
 
 
+def test_a_rule_can_be_switched_off(history):
+    settings = Settings(delivered_flag="", surplus_flag="")
+    review = review_requests(history, build_ledger(history), day(20), settings=settings)
+    assert_same_rows(review.select("id", "flags"), [("R2", "repeat; "), ("R3", "")])
+
+
 def test_resuming_from_any_saved_snapshot_gives_the_same_stock(awkward, store):
     store.fill(requests=awkward.requests, deliveries=awkward.deliveries, sales=awkward.sales)
     full = snapshots.stored_ledger(store)
