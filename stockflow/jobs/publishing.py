@@ -6,6 +6,7 @@ Each is computed once, written in order to a new folder, and returned for furthe
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stockflow.history import History
 from stockflow.plans.directory import branch_directory
@@ -41,7 +42,9 @@ def publish_directory(
 ) -> DataFrame:
     """Reconcile the branch list with master data and export the directory."""
     directory = materialize(branch_directory(branch_list, master, divisions, settings))
-    export_report(directory.orderBy(*directory.columns), folder, file_format)
+    # The partition number lets the sort divide a mass of rows that share one key.
+    in_order = directory.orderBy("tb_name", "gosb_name", "vsp_mod", F.spark_partition_id())
+    export_report(in_order, folder, file_format)
     return directory
 
 

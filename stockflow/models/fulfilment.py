@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import date_literal
 from stockflow.history import History
 from stockflow.models import artifacts
-from stockflow.plans.requests import is_urgent, with_previous_request, with_recent_turnover
+from stockflow.plans.requests import is_urgent, previous_requests, with_recent_turnover
 from stockflow.scratch import materialize
 from stockflow.settings import DEFAULTS, Settings
 
@@ -47,7 +47,6 @@ def request_features(history: History, settings: Settings = DEFAULTS) -> DataFra
     urgent = history.requests.where(is_urgent() & F.col("dttm").isNotNull()).select(
         "id", "vsp", "dttm", "order_count", "balance"
     )
-    gaps = with_previous_request(history.requests, settings).select("id", "days_since")
     own = history.deliveries.select("id", F.struct("dt", "delivery_cnt").alias("own"))
     own_cards = F.when(F.datediff("dt", "own.dt").between(1, days), F.col("own.delivery_cnt"))
     inputs = F.array(
@@ -63,7 +62,7 @@ def request_features(history: History, settings: Settings = DEFAULTS) -> DataFra
     served = F.col("own").isNotNull().cast("int")
     return (
         with_recent_turnover(urgent, history, days)
-        .join(gaps, "id")
+        .join(previous_requests(history.requests, settings), "id", "left")
         .join(own, "id", "left")
         .select("id", "dt", served.alias("served"), inputs.alias("inputs"))
     )

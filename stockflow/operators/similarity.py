@@ -29,14 +29,17 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
         right.select("text", F.lit(False).alias("is_left"))
     )
     buckets = materialize(_buckets(sides.where(F.length("text") >= 3).distinct(), bands))
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select("bucket", F.struct("text", "grams", "bitmap").alias(name))
+
     candidates = join_repeated(
-        buckets.where("is_left").select("bucket", F.col("text").alias("left_text")),
-        buckets.where("NOT is_left").select("bucket", F.col("text").alias("right_text")),
-        ["bucket"],
+        side("a", buckets.where("is_left")), side("b", buckets.where("NOT is_left")), ["bucket"]
     )
     similarity = _jaccard(trigrams(F.col("left_text")), trigrams(F.col("right_text")))
     return (
-        candidates.select("left_text", "right_text")
+        candidates.where(_may_reach(F.col("a"), F.col("b"), threshold))
+        .select(F.col("a.text").alias("left_text"), F.col("b.text").alias("right_text"))
         .distinct()
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= threshold)
@@ -44,21 +47,32 @@ def similar_texts(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
 
 
 def _buckets(texts: DataFrame, bands: int) -> DataFrame:
-    """One row per text and band, whose ``bucket`` stands for the band's MinHash values."""
-
-    def min_hash(position: int) -> Column:
-        seed = F.col("band") * _HASHES_PER_BAND + position
-        return F.array_min(F.transform("grams", lambda gram: F.xxhash64(seed, gram)))
+    """One row per text and band, whose ``bucket`` stands for the band's MinHash values.
 
+    ``grams`` counts the text's trigrams, and ``bitmap`` has one of its 64 bits set for each.
+    """
+    seeds = (F.col("band") * _HASHES_PER_BAND + position for position in range(_HASHES_PER_BAND))
     cores = texts.sparkSession.sparkContext.defaultParallelism
     return (
         texts.repartition(cores, "text")
-        .withColumn("grams", F.transform(trigrams(F.col("text")), lambda gram: F.xxhash64(gram)))
+        .withColumn("gram", F.explode(trigrams(F.col("text"))))
+        .withColumn("gram", F.xxhash64("gram"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .withColumn("bucket", F.xxhash64(*map(min_hash, range(_HASHES_PER_BAND))))
-        .drop("grams", "band")
+        .groupBy(*texts.columns, "band")
+        .agg(
+            F.xxhash64(*(F.min(F.xxhash64(seed, "gram")) for seed in seeds)).alias("bucket"),
+            F.count("*").alias("grams"),
+            F.bit_or(F.expr("shiftleft(1L, INT(gram & 63))")).alias("bitmap"),
+        )
     )
 
 
+def _may_reach(first: Column, second: Column, threshold: float) -> Column:
+    """A cheap test that no similar pair fails: every differing bit needs an unshared trigram."""
+    unshared = F.bit_count(first["bitmap"].bitwiseXOR(second["bitmap"]))
+    allowed = (first["grams"] + second["grams"]) * (1 - threshold) / (1 + threshold)
+    return unshared <= F.ceil(allowed)
+
+
 def _jaccard(first: Column, second: Column) -> Column:
     return F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))

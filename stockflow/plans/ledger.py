@@ -13,7 +13,6 @@ from stockflow.functions.quantities import from_hundredths, sum_or_zero, to_hund
 from stockflow.history import History
 from stockflow.operators.ranking import last_per_key
 from stockflow.operators.series import floored_balance
-from stockflow.schemas import CARDS
 from stockflow.settings import DEFAULTS, Settings
 
 # Within a day, trading comes first and parcels arrive after it.
@@ -51,6 +50,10 @@ class Ledger:
         )
 
 
+def phase(number: int) -> Column:
+    return F.lit(number).alias("phase")
+
+
 def closing_balance() -> Column:
     """An aggregate: the balance of the last of some ledger rows of one branch."""
     # A plain number as the order keeps this a hash aggregate; a struct would force a sort.
@@ -82,7 +85,7 @@ def build_ledger(
     moves = movements(history).where(F.col("dt") > date_literal(start))
     if balances is not None:
         snapshot = balances.where(F.col("dt") == date_literal(start))
-        opening = snapshot.select("vsp", "dt", _phase(TRADING), F.col("balance").alias("opening"))
+        opening = snapshot.select("vsp", "dt", phase(TRADING), F.col("balance").alias("opening"))
         moves = moves.unionByName(opening, allowMissingColumns=True)
     if net_same_day:
         moves = moves.withColumn("phase", F.lit(TRADING))
@@ -95,23 +98,20 @@ def movements(history: History) -> DataFrame:
     Equal parcels of one branch and day count once, because the same parcel is often listed under
     two numbers. Status is ignored throughout.
     """
-    sold = history.sales.select("vsp", "dt", _phase(TRADING), F.col("expense_cnt").alias("sales"))
+    sold = history.sales.select("vsp", "dt", phase(TRADING), F.col("expense_cnt").alias("sales"))
     parcels = history.deliveries.select(
-        "vsp", "dt", _phase(ARRIVALS), F.col("delivery_cnt").alias("delivery")
+        "vsp", "dt", phase(ARRIVALS), F.col("delivery_cnt").alias("delivery")
     ).distinct()
     reports = history.requests.select("vsp", F.to_date("dttm").alias("dt"), "dttm", "id", "balance")
     reported = last_per_key(reports, ["vsp", "dt"], ["dttm", "id"]).select(
-        "vsp", "dt", _phase(TRADING), F.col("balance").alias("reported")
-    )
-    return (
-        sold.unionByName(parcels, allowMissingColumns=True)
-        .unionByName(reported, allowMissingColumns=True)
-        .withColumn("opening", F.lit(None).cast(CARDS))
+        "vsp", "dt", phase(TRADING), F.col("balance").alias("reported")
     )
+    moves = sold.unionByName(parcels, allowMissingColumns=True)
+    return moves.unionByName(reported, allowMissingColumns=True)
 
 
 def replay(moves: DataFrame) -> DataFrame:
-    """Turn movements into ledger rows.
+    """Turn movements, with or without ``opening`` balances, into ledger rows.
 
     A reported stock replaces the balance, that day's sales included, and no balance is negative.
     ``real_balance`` is what the step would have given without either correction.
@@ -119,13 +119,14 @@ def replay(moves: DataFrame) -> DataFrame:
     Movements are summed per branch, day and phase before the shuffle by branch, so the busiest
     branch brings at most two rows a day to its window.
     """
+    opening = F.col("opening") if "opening" in moves.columns else F.lit(0)
     steps = (
         moves.where(F.col("vsp").isNotNull())
         .groupBy("vsp", *STEP_ORDER)
         .agg(
             sum_or_zero("sales").alias("sales"),
             sum_or_zero(to_hundredths(F.col("delivery"))).alias("delivery"),
-            sum_or_zero(to_hundredths(F.col("opening"))).alias("opening"),
+            sum_or_zero(to_hundredths(opening)).alias("opening"),
             F.max("reported").alias("reported"),
         )
     )
@@ -144,7 +145,3 @@ def replay(moves: DataFrame) -> DataFrame:
         from_hundredths(F.col("balance")).alias("balance"),
         from_hundredths(F.col("real_balance")).alias("real_balance"),
     )
-
-
-def _phase(phase: int) -> Column:
-    return F.lit(phase).alias("phase")

@@ -19,6 +19,9 @@ from stockflow.plans.schedule import has_hours
 from stockflow.scratch import materialize
 from stockflow.settings import DEFAULTS, Settings
 
+# Finer than any distance is known, and coarser than the noise of adding doubles.
+_KM_DECIMALS = 10
+
 
 def branch_identity_groups(requests: DataFrame) -> DataFrame:
     """Group the keys that shared departments tie together, through chains of any length.
@@ -98,7 +101,7 @@ def nearest_duty_branch(master: DataFrame, hours: DataFrame, day: date) -> DataF
     return (
         links.select("node")
         .join(walks, "node", "left")
-        .select("node", "goal", F.col("hops").cast("int"), "distance")
+        .select("node", "goal", F.col("hops").cast("int"), F.round("distance", _KM_DECIMALS))
         .toDF("vsp_mod", "duty_vsp", "hops", "distance")
     )
 

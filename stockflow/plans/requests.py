@@ -36,42 +36,31 @@ def by_each_key(requests: DataFrame) -> DataFrame:
     return dated.select("*", F.explode(keys).alias("kind", "key")).where(F.col("key").isNotNull())
 
 
-def with_previous_request(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the last earlier request of the same branch or department, if it is recent enough.
+def previous_requests(requests: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each ``id`` that has one, the last recent request of its branch or department.
 
     That is the later of a request's predecessor in its branch and its predecessor in its
     department, so no requests are ever paired up. ``matched_on`` names the keys they share.
     """
     keyed = by_each_key(requests).select("kind", "key", "dttm", "id")
-    preceded = (
-        OrderedGroups.of(keyed, ["kind", "key"], ["dttm", "id"])
-        .max_before("previous", F.struct("dttm", "id"))
-        .rows
-    )
-    days_since = F.datediff(F.to_date("dttm"), F.to_date("previous.dttm"))
-    candidates = (
-        preceded.where(days_since <= settings.repeat_days)
+    in_order = OrderedGroups.of(keyed, ["kind", "key"], ["dttm", "id"])
+    candidate = F.struct("previous", "days_since", "kind")
+    last, other = F.col("last"), F.col("other")
+    by_both_keys = (last["previous"] == other["previous"]) & (last["kind"] != other["kind"])
+    return (
+        in_order.max_before("previous", F.struct("dttm", "id"))
+        .rows.withColumn("days_since", F.datediff(F.to_date("dttm"), F.to_date("previous.dttm")))
+        .where(F.col("days_since") <= settings.repeat_days)
         .groupBy("id")
-        .agg(
-            F.max("previous").alias("previous"),
-            *(
-                F.max(F.when(F.col("kind") == kind, F.col("previous"))).alias(f"in_{kind}")
-                for kind in ("branch", "department")
-            ),
+        .agg(F.max(candidate).alias("last"), F.min(candidate).alias("other"))
+        .select(
+            "id",
+            last["previous"]["id"].alias("prev_id"),
+            last["previous"]["dttm"].alias("prev_dttm"),
+            last["days_since"].alias("days_since"),
+            F.when(by_both_keys, "both").otherwise(last["kind"]).alias("matched_on"),
         )
     )
-    matched_on = (
-        F.when(F.col("in_branch") == F.col("in_department"), "both")
-        .when(F.col("in_branch") == F.col("previous"), "branch")
-        .when(F.col("in_department") == F.col("previous"), "department")
-    )
-    return requests.join(candidates, "id", "left").select(
-        *requests.columns,
-        F.col("previous.id").alias("prev_id"),
-        F.col("previous.dttm").alias("prev_dttm"),
-        days_since.alias("days_since"),
-        matched_on.alias("matched_on"),
-    )
 
 
 def with_stock_before(requests: DataFrame, ledger: Ledger) -> DataFrame:

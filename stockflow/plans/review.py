@@ -13,7 +13,7 @@ from stockflow.history import History
 from stockflow.operators.joins import lookup
 from stockflow.operators.ranking import top_per_key
 from stockflow.plans.ledger import Ledger, closing_balance
-from stockflow.plans.requests import is_open, is_urgent, with_previous_request, with_stock_before
+from stockflow.plans.requests import is_open, is_urgent, previous_requests, with_stock_before
 from stockflow.settings import DEFAULTS, Settings
 
 _REQUEST = ("id", "dttm", "dep_id", "vsp", "status", "address", "client_short", "phone")
@@ -45,11 +45,10 @@ def review_requests(
     and all share the stock before the latest of them. With ``as_filed`` each is judged by the
     request and the stock that came before it.
     """
-    under_review = is_open(settings) & is_urgent()
-    pending = history.requests.where(under_review)
+    pending = history.requests.where(is_open(settings) & is_urgent())
     branches = _branches_of(pending)
     if as_filed:
-        related = with_previous_request(history.requests, settings).where(under_review)
+        related = pending.join(previous_requests(history.requests, settings), "id", "left")
         stocked = with_stock_before(related.withColumnRenamed("prev_id", "id_prev_14"), ledger)
         described = lookup(stocked, _with_branch_facts(branches, history, as_of), ["vsp"])
     else:
@@ -91,7 +90,7 @@ def review_backtest(history: History, ledger: Ledger, settings: Settings = DEFAU
     delivered = F.col("first_delivery") < F.to_date("dttm")
     return (
         with_stock_before(lookup(urgent, first_deliveries, ["vsp", "month_start"]), ledger)
-        .join(with_previous_request(history.requests, settings).select("id", "prev_id"), "id")
+        .join(previous_requests(history.requests, settings), "id", "left")
         .join(history.deliveries.select("id", F.lit(True).alias("is_served")), "id", "left")
         .groupBy(
             "month_start",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.dates import month_start
 from stockflow.functions.keys import division_of
-from stockflow.functions.quantities import as_cards, sum_or_zero
+from stockflow.functions.quantities import as_cards, sum_or_zero, to_hundredths
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.operators.series import asof_join, number_runs, so_far
 from stockflow.plans.ledger import STEP_ORDER, Ledger, closing_balance
@@ -31,7 +31,7 @@ def discrepancies(ledger: Ledger, settings: Settings = DEFAULTS) -> DataFrame:
         .agg(
             F.count("*").alias("checks"),
             as_cards(F.sum(gap)).alias("net_gap"),
-            (F.sum(F.abs(gap)).cast("double") / F.count("*")).alias("mean_abs_gap"),
+            (F.sum(to_hundredths(F.abs(gap))) / (100 * F.count("*"))).alias("mean_abs_gap"),
             as_cards(worst["gap"]).alias("max_gap"),
             worst["dt"].alias("max_gap_dt"),
             F.count_if("is_doubtful").alias("doubtful"),

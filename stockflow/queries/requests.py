@@ -55,8 +55,8 @@ def review_backtest(spark: SparkSession, folder: str, settings: Settings = DEFAU
 
 def previous_request(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For every request, the recent one before it from the same branch or department."""
-    preceded = requests.with_previous_request(Extracts(spark, folder).requests, settings)
-    return preceded.select("id", "prev_id", "prev_dttm", "days_since", "matched_on")
+    stored = Extracts(spark, folder).requests
+    return stored.select("id").join(requests.previous_requests(stored, settings), "id", "left")
 
 
 def stock_before_request(

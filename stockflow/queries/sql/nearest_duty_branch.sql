@@ -21,5 +21,5 @@ WITH RECURSIVE
         FROM walk JOIN links ON source = duty_vsp ANTI JOIN on_duty USING (duty_vsp)
         WHERE NOT list_contains(visited, near_key)
     )
-SELECT vsp_mod, duty_vsp, hops, distance
+SELECT vsp_mod, duty_vsp, hops, round(distance, 10) AS distance
 FROM branches LEFT JOIN (FROM walk SEMI JOIN on_duty USING (duty_vsp)) USING (vsp_mod)

@@ -1,4 +1,7 @@
-"""Folders of ``.xlsx`` workbooks, which Spark spreads over its tasks file by file."""
+"""Folders of ``.xlsx`` workbooks, which Spark spreads over its tasks file by file.
+
+Decoding is slow, so a reader does it once, at once, and returns the rows from the shared folder.
+"""
 
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -15,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from stockflow.files import SharedPath
 from stockflow.schemas import TEXT, columns
+from stockflow.scratch import materialize
 from stockflow.sources import headers, xlsx
 from stockflow.sources.positions import FILE, LINE, number_by_position
 
@@ -41,7 +45,7 @@ def read_workbooks(
     """Read one sheet of every workbook, finding the schema's columns by their header.
 
     The sheet is chosen by exact name or by position from 0, and each workbook may order its
-    columns differently. A missing sheet or header fails the job and names the file. Empty and
+    columns differently. A missing sheet or header raises, naming the file. Empty and
     unreadable cells are null, and date cells read as text in ``date_format``. ``aliases`` and
     ``position`` work as in ``read_csv``.
     """
@@ -86,7 +90,8 @@ def write_workbooks(
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         system, base = FileSystem.from_uri(uri)
-        records = (record for batch in batches for record in zip(*batch.to_pydict().values()))
+        by_column = ([column.to_pylist() for column in batch.columns] for batch in batches)
+        records = (record for values in by_column for record in zip(*values))
         workbooks = (
             (base + subfolder, chunk)
             for subfolder, members in groupby(records, subfolder_of)
@@ -134,4 +139,4 @@ def _read(
         read_partition, columns(**dict.fromkeys(names, TEXT))
     )
     typed = (F.col(field.name).try_cast(field.dataType) for field in schema)
-    return cells.select(*typed, FILE, F.col(LINE).cast("bigint"))
+    return materialize(cells.select(*typed, FILE, F.col(LINE).cast("bigint")))

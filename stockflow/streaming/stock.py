@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stockflow.functions.dates import date_literal
 from stockflow.history import History
-from stockflow.plans.ledger import closing_balance, movements, replay
-from stockflow.schemas import CARDS, DATE, LOCAL_TIME, LONG, TEXT, columns
+from stockflow.plans.ledger import ARRIVALS, TRADING, closing_balance, phase, replay
+from stockflow.schemas import CARDS, DATE, INT, LOCAL_TIME, LONG, TEXT, columns
 from stockflow.scratch import cached
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.layout import Layout
@@ -17,15 +17,15 @@ from stockflow.streaming.runner import checkpointed, replace_once
 BRANCH_STOCK = Layout(
     "branch_stock", columns(vsp=TEXT, balance=CARDS, last_dt=DATE, last_reset_dt=DATE)
 )
-# Each branch's events since its latest stock report, reduced to a few rows a day.
-OPEN_EVENTS = Layout(
-    "open_stock_events",
+# Each branch's movements since its latest stock report, reduced to a few rows a day.
+OPEN_MOVEMENTS = Layout(
+    "open_movements",
     columns(
         vsp=TEXT,
         dt=DATE,
-        kind=TEXT,
-        delivery_cnt=CARDS,
-        expense_cnt=LONG,
+        phase=INT,
+        delivery=CARDS,
+        sales=LONG,
         report=columns(dttm=LOCAL_TIME, id=TEXT, balance=LONG),
     ),
 )
@@ -40,59 +40,53 @@ def branch_stock(
     But nothing before a branch's latest stock report can matter again. The stream therefore keeps
     the days since that report, and replays them for the branches that a batch touches.
     """
-    open_events, stock = store.table(OPEN_EVENTS), store.table(BRANCH_STOCK)
+    kept, stock = store.table(OPEN_MOVEMENTS), store.table(BRANCH_STOCK)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(_since_last_report(batch)) as news:
+        with cached(_reduced(batch)) as news:
             touched = news.select("vsp").distinct()
-            known = open_events.read().join(touched, "vsp", "left_semi")
-            merged = _since_last_report(known.unionByName(news))
-            replace_once(open_events, touched, merged, ["vsp"], batch_id)
-            current = _current_stock(open_events.read().join(touched, "vsp", "left_semi"))
-            stock.upsert(current, ["vsp"])
+            known = kept.read().join(touched, "vsp", "left_semi")
+            merged = _reduced(known.unionByName(news).repartition("vsp"))
+            replace_once(kept, touched, _since_last_report(merged), ["vsp"], batch_id)
+            stock.upsert(_current_stock(kept.read().join(touched, "vsp", "left_semi")), ["vsp"])
 
     counts = F.col("vsp").isNotNull() & (F.col("dt") > date_literal(settings.history_start))
-    events = _as_events(arrivals).where(counts)
-    return checkpointed(events, store, BRANCH_STOCK.name).foreachBatch(update)
+    moves = _raw_movements(arrivals).where(counts)
+    return checkpointed(moves, store, BRANCH_STOCK.name).foreachBatch(update)
 
 
-def _as_events(history: History) -> DataFrame:
-    sales = history.sales.select("vsp", "dt", F.lit("sale").alias("kind"), "expense_cnt")
-    parcels = history.deliveries.select("vsp", "dt", F.lit("parcel").alias("kind"), "delivery_cnt")
+def _raw_movements(history: History) -> DataFrame:
+    sold = history.sales.select("vsp", "dt", phase(TRADING), F.col("expense_cnt").alias("sales"))
+    parcels = history.deliveries.select(
+        "vsp", "dt", phase(ARRIVALS), F.col("delivery_cnt").alias("delivery")
+    )
     reports = history.requests.select(
         "vsp",
         F.to_date("dttm").alias("dt"),
-        F.lit("report").alias("kind"),
+        phase(TRADING),
         F.struct("dttm", "id", "balance").alias("report"),
     )
-    moves = sales.unionByName(parcels, allowMissingColumns=True)
+    moves = sold.unionByName(parcels, allowMissingColumns=True)
     return moves.unionByName(reports, allowMissingColumns=True)
 
 
-def _since_last_report(events: DataFrame) -> DataFrame:
-    reported_dt = F.when(F.col("kind") == "report", F.col("dt"))
-    return (
-        events.groupBy("vsp", "dt", "kind", "delivery_cnt")
-        .agg(F.sum("expense_cnt").alias("expense_cnt"), F.max("report").alias("report"))
-        .withColumn("since", F.max(reported_dt).over(Window.partitionBy("vsp")))
-        .where(F.col("since").isNull() | (F.col("dt") >= F.col("since")))
-        .drop("since")
+def _reduced(moves: DataFrame) -> DataFrame:
+    """Each day's sales, last report and distinct parcels, which later rows can be merged into."""
+    return moves.groupBy("vsp", "dt", "phase", "delivery").agg(
+        F.sum("sales").alias("sales"), F.max("report").alias("report")
     )
 
 
-def _current_stock(events: DataFrame) -> DataFrame:
-    kind = F.col("kind")
-    history = History(
-        requests=events.where(kind == "report").select("vsp", "report.*"),
-        deliveries=events.where(kind == "parcel"),
-        sales=events.where(kind == "sale"),
-    )
-    return (
-        replay(movements(history))
-        .groupBy("vsp")
-        .agg(
-            closing_balance().alias("balance"),
-            F.max("dt").alias("last_dt"),
-            F.max(F.when(F.col("is_order_balance") == 1, F.col("dt"))).alias("last_reset_dt"),
-        )
+def _since_last_report(moves: DataFrame) -> DataFrame:
+    reported_dt = F.when(F.col("report").isNotNull(), F.col("dt"))
+    dated = moves.withColumn("since", F.max(reported_dt).over(Window.partitionBy("vsp")))
+    return dated.where(F.col("since").isNull() | (F.col("dt") >= F.col("since")))
+
+
+def _current_stock(moves: DataFrame) -> DataFrame:
+    ledger = replay(moves.withColumn("reported", F.col("report.balance")).repartition("vsp"))
+    return ledger.groupBy("vsp").agg(
+        closing_balance().alias("balance"),
+        F.max("dt").alias("last_dt"),
+        F.max(F.when(F.col("is_order_balance") == 1, F.col("dt"))).alias("last_reset_dt"),
     )

@@ -127,7 +127,7 @@ def test_streamed_stock_equals_the_ledger_and_forgets_what_reports_made_moot(awk
     current = store.table(stock.BRANCH_STOCK).read()
     expected = build_ledger(awkward.history, end=date.max).closing_stock()
     assert_same_rows(current["vsp", "balance"], expected["vsp", "balance"])
-    kept = store.table(stock.OPEN_EVENTS).read()
+    kept = store.table(stock.OPEN_MOVEMENTS).read()
     assert kept.join(current, "vsp").where("dt < last_reset_dt").isEmpty()
 
 
