@@ -175,4 +175,4 @@ def _operations(spark: SparkSession, options: Namespace) -> Operations | None:
         return None
     connection = tomllib.loads(options.warehouse.read_text(encoding="utf-8"))
     table = connection.pop("table")
-    return partial(Database(**connection).read_since, spark, table, "date_report")
+    return partial(Database(**connection).read_since, spark, table)

@@ -29,17 +29,21 @@ def floored_balance(
     """Add ``balance``: a running sum from 0 that is raised to 0 after every step.
 
     Where ``reset`` is not null, the balance restarts from it and the step's change is ignored.
+    ``previous_balance``, that of the step before, is added too.
 
     Each raise moves all later balances, so clamping a running sum is wrong. The recursion has a
     closed form (Lindley, "The theory of queues with a single server", 1952): since the last
     reset, the running sum less its lowest point below zero. All its windows share one shuffle.
     """
     since_reset = so_far([key, "_resets"], order)
+    # This is the same order as ``order``, spelled so that the rows need no further sort.
+    in_order = Window.partitionBy(key).orderBy("_resets", *order)
     return (
         steps.withColumn("_resets", F.count(reset).over(so_far([key], order)))
         .withColumn("_level", F.sum(F.coalesce(reset, change)).over(since_reset))
         .withColumn("_deficit", F.least(F.min("_level").over(since_reset), F.lit(0)))
         .withColumn("balance", F.col("_level") - F.col("_deficit"))
+        .withColumn("previous_balance", F.lag("balance").over(in_order))
         .drop("_resets", "_level", "_deficit")
     )
 

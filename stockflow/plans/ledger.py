@@ -62,8 +62,12 @@ def closing_balance() -> Column:
 
 def common_horizon(history: History) -> date | None:
     """The last day for which all three tables are complete: the earliest of their latest dates."""
-    latest = history.activity().groupBy("table_name").agg(F.max("dt").alias("dt")).collect()
-    return min((table.dt for table in latest if table.dt), default=None)
+    latest = (
+        history.requests.agg(F.to_date(F.max("dttm")))
+        .union(history.deliveries.agg(F.max("dt")))
+        .union(history.sales.agg(F.max("dt")))
+    )
+    return min((day for (day,) in latest.collect() if day), default=None)
 
 
 def build_ledger(
@@ -134,8 +138,7 @@ def replay(moves: DataFrame) -> DataFrame:
     balanced = floored_balance(
         steps, "vsp", STEP_ORDER, change + F.col("opening"), reset=to_hundredths(F.col("reported"))
     )
-    previous = F.lag("balance").over(Window.partitionBy("vsp").orderBy(*STEP_ORDER))
-    return balanced.withColumn("real_balance", previous + change).select(
+    return balanced.select(
         "vsp",
         *STEP_ORDER,
         "sales",
@@ -143,5 +146,5 @@ def replay(moves: DataFrame) -> DataFrame:
         F.zeroifnull("reported").alias("order_balance"),
         F.col("reported").isNotNull().cast("int").alias("is_order_balance"),
         from_hundredths(F.col("balance")).alias("balance"),
-        from_hundredths(F.col("real_balance")).alias("real_balance"),
+        from_hundredths(F.col("previous_balance") + change).alias("real_balance"),
     )

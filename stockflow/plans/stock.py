@@ -8,7 +8,7 @@ from stockflow.functions.keys import division_of
 from stockflow.functions.quantities import as_cards, sum_or_zero, to_hundredths
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.operators.series import asof_join, number_runs, so_far
-from stockflow.plans.ledger import STEP_ORDER, Ledger, closing_balance
+from stockflow.plans.ledger import Ledger, closing_balance
 from stockflow.plans.review import is_surplus
 from stockflow.settings import DEFAULTS, Settings
 
@@ -20,7 +20,7 @@ def discrepancies(ledger: Ledger, settings: Settings = DEFAULTS) -> DataFrame:
 
     A report gives the morning's stock, so it is held against the balance of the step before.
     """
-    previous = F.lag("balance").over(Window.partitionBy("vsp").orderBy(*STEP_ORDER))
+    previous = F.col("real_balance") - F.col("delivery") + F.col("sales")
     gap = F.col("expected") - F.col("order_balance")
     worst = F.max(F.struct(gap.alias("gap"), "dt"))
     return (

@@ -27,11 +27,12 @@ DAY = st.none() | st.integers(0, 6).map(lambda days: date(2020, 1, 1) + timedelt
 def test_floored_balance_equals_the_recursion(spark, histories):
     steps, expected = [], []
     for key, history in enumerate(histories):
-        balance = 0
+        balance = None
         for position, (change, reset) in enumerate(history):
-            balance = max(0, balance + change if reset is None else reset)
+            previous = balance
+            balance = max(0, (previous or 0) + change if reset is None else reset)
             steps.append((key, position, change, reset))
-            expected.append((*steps[-1], balance))
+            expected.append((*steps[-1], balance, previous))
     rows = spark.createDataFrame(steps[::-1], "k int, n int, change int, reset int")
     assert_same_rows(floored_balance(rows, "k", ["n"], F.col("change"), F.col("reset")), expected)
 

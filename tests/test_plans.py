@@ -35,6 +35,7 @@ def test_the_ledger_shuffles_by_branch_once_and_only_after_summing_by_day(sample
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
     assert shuffles[:2] == ["vsp", "vsp, dt, phase"]
     assert all(keys.startswith("vsp, dt") for keys in shuffles[1:])
+    assert plan[: plan.index("Exchange")].count("Sort [") == 2
 
 
 def test_a_resumed_ledger_reads_only_later_sales_and_three_of_their_columns(sample):
