@@ -23,6 +23,7 @@ MONTH_NAMES = (
     "декабря",
 )
 
+# The shapes of the dates and times in the inputs.
 _YEAR = "(?!0000)[0-9]{4}"
 _SIXTY = "[0-5][0-9]"
 _DAY_FIRST = rf"[0-9][0-9]?\.[0-9][0-9]?\.({_YEAR}|[0-9][0-9])( [0-9][0-9]?:{_SIXTY}(:{_SIXTY})?)?"

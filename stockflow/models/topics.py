@@ -10,6 +10,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.text import cut_before
 from stockflow.operators.joins import lookup
 from stockflow.operators.ranking import last_per_key
 from stockflow.plans.intake import parse_tickets
@@ -29,7 +30,7 @@ _WORD = r"\p{L}{3,}"
 def reason_topics(
     tickets: DataFrame,
     least_tickets: int = 3,
-    commonplace_share: float = 0.35,
+    commonplace_share: float = 0.2,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Per region and topic: its ``tickets`` and their ``share`` of those that give a reason.
@@ -75,7 +76,9 @@ def _clauses(tickets: DataFrame, settings: Settings) -> DataFrame:
         F.coalesce("tb", F.lit(UNKNOWN_REGION)).alias("tb"),
         "reason",
     )
-    pieces = F.split(F.translate(F.lower("reason"), "ё", "е"), _CLAUSE_BREAK)
+    # Where a form is filled in twice on one line, the reason runs on into the other fields.
+    reason = cut_before(F.col("reason"), f" (?:{settings.stock_label}):")
+    pieces = F.split(F.translate(F.lower(reason), "ё", "е"), _CLAUSE_BREAK)
     tidy = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(piece, r"(?U)\s+", " ")))
     return (
         last_per_key(versions, ["id", "unidentified"], ["row_no"])

@@ -92,6 +92,7 @@ def test_a_file_is_split_only_where_that_pays(spark, tmp_path, monkeypatch, core
     assert (_size_limit(spark, str(tmp_path)) is not None) == splits
 
 
+# The broken files are made up for the test.
 @pytest.mark.parametrize("content", ['n;note\n1;"open\n2;x\n', "n;other\n1;x\n"])
 def test_a_split_file_with_an_open_quote_or_another_header_fails(spark, tmp_path, content):
     (tmp_path / "good.csv").write_text("n;note\n1;a sound and longer file\n")

@@ -172,7 +172,7 @@ def test_topics_unite_the_forms_of_a_word_and_count_each_ticket_once(spark):
         ("2", "север", "часть с браком; опять брак"),
         (None, "юг", "нашли брак, поставка не пришла"),
         (None, None, "задержали поставку"),
-        ("3", "юг", "ждём поставки"),
+        ("3", "юг", "ждём поставки Остаток: 5 Отделение: 38-17-5, поправка"),
         ("4", "юг", "ярмарка"),
     ]
     rows = (
