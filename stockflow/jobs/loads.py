@@ -1,7 +1,6 @@
 """Loading new requests, deliveries and sales into the store."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
 from datetime import date, datetime
 from functools import reduce
 
@@ -57,16 +56,15 @@ def load_deliveries(
     if auto_sheet is None and urgent_sheet is None:
         raise ValueError("Give the automatic sheet, the courier's report or both")
     cleaned = []
-    with ExitStack() as caches:
-        if auto_sheet is not None:
-            set_aside(caches.enter_context(cached(auto_sheet)), store.table(REJECTED_AUTO_ROWS))
-            cleaned.append(intake.clean_auto_deliveries(auto_sheet, settings))
-        if urgent_sheet is not None:
-            set_aside(caches.enter_context(cached(urgent_sheet)), store.table(REJECTED_URGENT_ROWS))
-            requests = store.requests.read()
-            cleaned.append(intake.clean_urgent_deliveries(urgent_sheet, requests, settings))
-        rows = reduce(DataFrame.unionByName, cleaned).where(F.col("id").isNotNull())
-        store.deliveries.upsert(last_per_key(rows, ["id"], ["delivery_type", "row_no"]), ["id"])
+    if auto_sheet is not None:
+        set_aside(auto_sheet, store.table(REJECTED_AUTO_ROWS))
+        cleaned.append(intake.clean_auto_deliveries(auto_sheet, settings))
+    if urgent_sheet is not None:
+        set_aside(urgent_sheet, store.table(REJECTED_URGENT_ROWS))
+        requests = store.requests.read()
+        cleaned.append(intake.clean_urgent_deliveries(urgent_sheet, requests, settings))
+    rows = reduce(DataFrame.unionByName, cleaned).where(F.col("id").isNotNull())
+    store.deliveries.upsert(last_per_key(rows, ["id"], ["delivery_type", "row_no"]), ["id"])
 
 
 def refresh_sales(

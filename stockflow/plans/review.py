@@ -147,7 +147,8 @@ def _with_branch_facts(branches: DataFrame, history: History, as_of: date) -> Da
 
 def _stock_before_latest(branches: DataFrame, ledger: Ledger) -> DataFrame:
     """Each branch's ``calc_balance`` on the eve of its latest pending request, or null."""
-    steps = ledger.rows.withColumnRenamed("vsp", "step_vsp")
+    # The ledger is already sorted by branch, and its inputs' file sizes make it look broadcastable.
+    steps = ledger.rows.withColumnRenamed("vsp", "step_vsp").hint("merge")
     is_earlier = (F.col("step_vsp") == F.col("vsp")) & (F.col("dt") < F.col("asked_dt"))
     earlier = branches.join(steps, is_earlier, "left")
     return earlier.groupBy("vsp").agg(closing_balance().alias("calc_balance"))
