@@ -1,5 +1,8 @@
 """Deliveries as they are reported."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,7 +31,7 @@ def distinct_deliveries(
 ) -> DataStreamWriter:
     """Append each parcel to a feed once, however often and under whatever id it is reported."""
     counts = F.col("vsp").isNotNull() & (F.col("dt") > date_literal(settings.history_start))
-    parcels = deliveries.where(counts).select(*_PARCEL.names).dropDuplicates()
+    parcels = _thin_copies(deliveries.where(counts).select(*_PARCEL.names)).dropDuplicates()
     writer = checkpointed(parcels, store, _PARCELS)
     return writer.format("parquet").option("path", f"{store.root}/{_PARCELS}")
 
@@ -57,3 +60,17 @@ def delivery_matches(
         for name in ("delivery_dt", "delivery_cnt", "wait_days")
     }
     return upsert_changes(outcomes.withColumns(timely), store, DELIVERY_MATCHES, ["id", "dttm"])
+
+
+def _thin_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of each row within every few thousand.
+
+    On a stream, ``dropDuplicates`` shuffles all rows, so a mass of copies would meet in one task.
+    """
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

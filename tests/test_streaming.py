@@ -106,6 +106,17 @@ def test_a_parcel_is_passed_on_once(store, inbox):
     assert_same_rows(deliveries.read_distinct_deliveries(store), expected)
 
 
+def test_a_mass_of_copies_is_thinned_before_it_reaches_the_state(spark, store, inbox):
+    reported = inbox("DELIVERIES")
+    reported.receive(spark.range(60_000).select(F.lit("A").alias("vsp"), F.lit(MONDAY).alias("dt")))
+    writer = deliveries.distinct_deliveries(reported.stream, store)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 60_000
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 1000
+    assert_same_rows(deliveries.read_distinct_deliveries(store), [("A", MONDAY, None)])
+
+
 def test_a_request_and_its_delivery_meet_whichever_comes_first(store, inbox):
     def arrive(tickets, waits):
         filed.receive_rows("id dttm order_type", *((ticket, NOON, 0) for ticket in tickets))
