@@ -53,18 +53,20 @@ def _buckets(texts: DataFrame, bands: int) -> DataFrame:
     """
     seeds = (F.col("band") * _HASHES_PER_BAND + position for position in range(_HASHES_PER_BAND))
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return (
-        texts.repartition(cores, "text")
-        .withColumn("gram", F.explode(trigrams(F.col("text"))))
+    # Grouping by a hash, not by the text, keeps the cost linear in the text's length.
+    keyed = texts.withColumn("key", F.xxhash64(*texts.columns)).repartition(cores, "key")
+    signatures = (
+        keyed.select("key", F.explode(trigrams(F.col("text"))).alias("gram"))
         .withColumn("gram", F.xxhash64("gram"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy(*texts.columns, "band")
+        .groupBy("key", "band")
         .agg(
             F.xxhash64(*(F.min(F.xxhash64(seed, "gram")) for seed in seeds)).alias("bucket"),
             F.count("*").alias("grams"),
             F.bit_or(F.expr("shiftleft(1L, INT(gram & 63))")).alias("bitmap"),
         )
     )
+    return signatures.join(keyed.hint("shuffle_hash"), "key").drop("key", "band")
 
 
 def _may_reach(first: Column, second: Column, threshold: float) -> Column:
