@@ -9,11 +9,17 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(location: str) -> str:
+    """A path for Spark's readers, which would otherwise expand brackets and stars in a name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 class SharedPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+        self._hadoop = spark._jvm.org.apache.hadoop
+        path = self._hadoop.fs.Path(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
 
@@ -53,6 +59,18 @@ class SharedPath:
         finally:
             stream.close()
 
+    def first_line(self) -> bytes:
+        """The first line that is not blank, with its line end. Compressed files are unpacked."""
+        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
+        codec, stream = codecs.getCodec(self._path), self._system.open(self._path)
+        stream, head = codec.createInputStream(stream) if codec else stream, b""
+        try:
+            while b"\n" not in head and (more := bytes(stream.readNBytes(4096))):
+                head = (head + more).lstrip(b"\r\n")
+        finally:
+            stream.close()
+        return b"".join(head.partition(b"\n")[:2])
+
     def publish(self, name: str, text: str) -> None:
         """Add a new file to this folder. Readers see all of it or nothing."""
         draft, target = self / f".draft-{uuid4().hex}", self / name

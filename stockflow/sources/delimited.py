@@ -2,25 +2,30 @@
 
 import codecs
 import csv
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
+from stockflow.files import SharedPath, literal_pattern
 from stockflow.functions.text import blank_to_null
-from stockflow.schemas import TEXT
+from stockflow.schemas import LONG, TEXT, columns
 from stockflow.sources.headers import locate_columns
-from stockflow.sources.long_csv import cells_from_lines
-from stockflow.sources.positions import FILE, LINE, number_by_position
+from stockflow.sources.long_csv import PIECE, cut_into_pieces
+from stockflow.sources.positions import FILE, FILE_NO, LINE, file_numbers, number_by_position
 
 # Splitting a file takes some twenty times the work of reading it, so it has to gain more.
 _SPLIT_COST = 32
 _LEAST_SPLIT_BYTES = 2**30
+_HEADERS_AT_ONCE = 16
 
 # Without the last option, the parser takes NUL for an escape and drops it.
 _DIALECT = {"sep": ";", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_FILE_OPTIONS = {**_DIALECT, "header": True, "lineSep": "\n"}
 
 
 def read_csv(
@@ -32,48 +37,39 @@ def read_csv(
     position: str | None = None,
     split_above: int | None = None,
 ) -> DataFrame:
-    """Read the schema's columns, found by header, from a file or a folder of like files.
+    """Read the schema's columns, found by header, from a file or a folder of files.
 
-    Quoted fields keep their line breaks, quotes and outer spaces. Empty and unreadable cells are
-    null, and other columns are ignored. A missing column raises at once; a file whose header
-    differs from the first one's fails the job when it is read. ``aliases`` gives a column a second
-    header to answer to, and ``position`` names an extra column that numbers the rows by file name
-    and line.
+    Each file may have its own order of columns, other columns, and either kind of line end. Quoted
+    fields keep their line breaks, quotes and outer spaces. Empty and unreadable cells are null, and
+    blank lines are skipped. A missing column raises at once, and a row with more values than its
+    header fails the job. ``aliases`` gives a column a second header to answer to, and ``position``
+    names an extra column that numbers the rows by file name and line.
 
-    Each file is one task's work, but one of more than ``split_above`` bytes is split as
-    ``long_csv`` describes. By default that is any file large enough to hold the cluster up.
+    Each file is one task's work, but one of more than ``split_above`` bytes is first cut into
+    pieces, which changes no result. By default that is any file large enough to hold the cluster up.
     """
     _allow_encoding(spark, encoding)
-    text = spark.read.text(path, lineSep="\n")
-    first_line = _first_line(text, encoding)
-    header = _parse_header(first_line) if first_line else schema.names
-    places = locate_columns(dict(enumerate(header)), schema.names, aliases or {})
-
-    names = [f"cell_{place}" for place in range(len(header))]
-    size_limit = split_above or _size_limit(spark, path)
-    is_large = F.col("_metadata.file_size") > size_limit if size_limit else F.lit(False)
-    cells = (
-        spark.read.options(**_FILE_OPTIONS, encoding=encoding, multiLine=True, enforceSchema=False)
-        .schema(StructType([StructField(title, TEXT) for title in header]))
-        .csv(path)
-        .where(~is_large)
-        .select("_metadata.file_path", F.monotonically_increasing_id(), "*")
-        .toDF(FILE, LINE, *names)
-    )
-    if size_limit:
-        split = cells_from_lines(text.where(is_large), first_line, names, encoding, _DIALECT)
-        cells = cells.unionByName(split)
-    if first_line.endswith("\r"):
-        # Naming CRLF as the line end would also rewrite the line breaks inside quoted fields.
-        cells = cells.withColumn(names[-1], F.regexp_replace(names[-1], r"\r\z", ""))
-
-    typed = [
-        blank_to_null(F.col(names[place])).try_cast(field.dataType).alias(field.name)
-        for place, field in zip(places, schema)
-    ]
-    if position is None:
-        return cells.select(*typed)
-    return number_by_position(cells.select(*typed, FILE, LINE), path, position)
+    sizes = dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())
+    limit = split_above or _size_limit(spark, sizes.values())
+    parts = []
+    for form, files in _by_form(spark, sorted(sizes), encoding).items():
+        try:
+            places = locate_columns(dict(enumerate(form.header)), schema.names, aliases or {})
+        except ValueError as error:
+            raise ValueError(f"{files[0]}: {error}") from None
+        typed = [
+            blank_to_null(F.col(f"cell_{place}")).try_cast(field.dataType).alias(field.name)
+            for place, field in zip(places, schema)
+        ]
+        if small := [literal_pattern(file) for file in files if sizes[file] <= limit]:
+            parts.append(form.read(spark, small).select(*typed, FILE, LINE))
+        if large := [literal_pattern(file) for file in files if sizes[file] > limit]:
+            parts.append(form.read_in_pieces(spark, large, path).select(*typed, FILE, LINE))
+    if not parts:
+        nothing = StructType([*schema, *columns(**{FILE: TEXT, LINE: LONG})])
+        parts.append(spark.createDataFrame([], nothing))
+    rows = reduce(DataFrame.union, parts)
+    return number_by_position(rows, path, position) if position else rows.drop(FILE, LINE)
 
 
 def csv_writer(
@@ -85,7 +81,9 @@ def csv_writer(
     """
     _allow_encoding(rows.sparkSession, encoding)
     return rows.write.format("csv").options(
-        **_FILE_OPTIONS,
+        **_DIALECT,
+        header=True,
+        lineSep="\n",
         encoding=encoding,
         quoteAll=quote_all,
         emptyValue="",
@@ -101,26 +99,52 @@ def _allow_encoding(spark: SparkSession, encoding: str) -> None:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
 
 
-def _first_line(text: DataFrame, encoding: str) -> str:
-    openings = text.where(F.col("_metadata.file_block_start") == 0)
-    line = openings.select(F.col("value").cast("binary")).first()
-    return bytes(line[0]).removeprefix(codecs.BOM_UTF8).decode(encoding) if line else ""
-
-
-def _parse_header(line: str) -> list[str]:
-    """The names as Spark will see them, which includes the CR after an unquoted last one."""
-    names = next(csv.reader([line], delimiter=_DIALECT["sep"]))
-    if line.endswith("\r") and not line.endswith('"\r'):
-        names[-1] += "\r"
-    return names
-
-
-def _size_limit(spark: SparkSession, path: str) -> int | None:
-    """The size beyond which a file is worth splitting, or None if no file is."""
+@dataclass(frozen=True)
+class _Form:
+    """What files must share to be read in one scan."""
+
+    header: tuple[str, ...]
+    line_end: str
+    encoding: str
+
+    def read(
+        self, spark: SparkSession, files: Sequence[str], only: str = "true", header: bool = True
+    ) -> DataFrame:
+        """``FILE``, ``LINE`` and the cells by position."""
+        names = [f"cell_{place}" for place in range(2 * len(self.header))]
+        reader = spark.read.schema(columns(**dict.fromkeys(names, TEXT))).options(
+            **_DIALECT, lineSep=self.line_end, encoding=self.encoding, multiLine=True
+        )
+        place = {FILE: F.col("_metadata.file_path"), LINE: F.monotonically_increasing_id()}
+        cells = reader.csv(list(files), header=header).where(only).withColumns(place)
+        # The parser would drop these without a word, and with them a row whose line end it missed.
+        surplus = F.coalesce(*names[len(self.header) :])
+        complaint = F.concat(FILE, F.lit(" has a row longer than its header, or mixed line ends"))
+        return cells.where(F.when(surplus.isNull(), True).otherwise(F.raise_error(complaint)))
+
+    def read_in_pieces(self, spark: SparkSession, files: Sequence[str], path: str) -> DataFrame:
+        numbers = file_numbers(spark, path)
+        folder = cut_into_pieces(spark.read.text(files, lineSep="\n"), numbers, self.encoding)
+        openings = self.read(spark, [folder], f"{PIECE} = 0")
+        others = self.read(spark, [folder], f"{PIECE} > 0", header=False)
+        in_piece = F.row_number().over(Window.partitionBy(FILE_NO, PIECE).orderBy(LINE))
+        cells = openings.union(others).withColumn(LINE, F.col(PIECE).cast(LONG) + in_piece)
+        return cells.drop(FILE).join(numbers, FILE_NO)
+
+
+def _by_form(spark: SparkSession, files: Sequence[str], encoding: str) -> dict[_Form, list[str]]:
+    """Group files by their first line, which is all that is read of them. Empty ones drop out."""
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        lines = list(pool.map(lambda file: SharedPath(spark, file).first_line(), files))
+    groups = defaultdict(list)
+    for file, raw in zip(files, lines):
+        if line := raw.removeprefix(codecs.BOM_UTF8).decode(encoding):
+            header = tuple(next(csv.reader([line], delimiter=_DIALECT["sep"])))
+            groups[_Form(header, "\r\n" if line.endswith("\r\n") else "\n", encoding)].append(file)
+    return groups
+
+
+def _size_limit(spark: SparkSession, sizes: Iterable[int]) -> int:
+    """The size beyond which a file is worth splitting."""
     cores = spark.sparkContext.defaultParallelism
-    if cores <= _SPLIT_COST:
-        return None
-    files = spark.read.format("binaryFile").load(path)
-    total, largest = files.agg(F.sum("length"), F.max("length")).fillna(0).first()
-    limit = max(_LEAST_SPLIT_BYTES, _SPLIT_COST * total // cores)
-    return limit if largest > limit else None
+    return max(_LEAST_SPLIT_BYTES, _SPLIT_COST * sum(sizes) // cores)

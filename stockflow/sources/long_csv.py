@@ -1,50 +1,71 @@
-"""Reading one very large CSV file with many tasks, although its quoted fields may span lines.
+"""Cutting very large CSV files into pieces, although their quoted fields may span lines.
 
 Spark cannot split such a file, because a task that starts in the middle cannot tell whether it is
-inside quotes. But the file can be split as plain lines, and a line begins a record exactly when
-an even number of quotes precedes it. That holds wherever inner quotes are doubled and every field
-that has any is quoted.
-"""
+inside quotes. But the file can be split as plain lines. Whatever came before it, a line either
+leaves that state as it was, turns it over, or sets it, and running totals add these effects up.
 
-from collections.abc import Mapping, Sequence
+Nothing is parsed or changed here. The pieces go to the same reader as any small file.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.functions.text import matches
 from stockflow.operators.ordered import OrderedGroups
-from stockflow.schemas import TEXT, columns
-from stockflow.sources.positions import FILE, LINE
+from stockflow.scratch import scratch_folder
+from stockflow.sources.positions import FILE, FILE_NO
+
+PIECE = "piece"
 
+# A quote opens a field only at the field's start. Anywhere else it is an ordinary character.
+_REST_OF_QUOTED = '(?:[^"]++|"")*+"'
+_FIELD = f'(?:"{_REST_OF_QUOTED}|(?!"))[^;]*+'
+_OTHER_FIELDS = f"(?:;{_FIELD})*+"
 
-def cells_from_lines(
-    text: DataFrame, header: str, names: Sequence[str], encoding: str, dialect: Mapping[str, str]
-) -> DataFrame:
-    """The records below the header, from ``spark.read.text``, as ``FILE``, ``LINE`` and ``names``.
 
-    The job fails if a file's first line is not ``header`` or if its quotes do not pair up.
+def cut_into_pieces(text: DataFrame, file_numbers: DataFrame, encoding: str) -> str:
+    """Copy files, as ``spark.read.text`` gives them, to a folder partitioned by file and piece.
+
+    Each piece holds the records that begin in one split of the file. ``PIECE`` is the number of
+    lines before it, so piece 0 has the header. A quote that is never closed raises, because all
+    the rest of so large a file would become one value.
     """
-    line = F.decode(F.col("value").cast("binary"), encoding)
+    line = F.ltrim(F.decode(F.col("value").cast("binary"), encoding), F.lit("\N{BOM}"))
     lines = text.select(
         F.col("_metadata.file_path").alias(FILE),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        line.alias("line"),
-        (F.length(line) - F.length(F.replace(line, F.lit('"')))).alias("quotes"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        "value",
+        (~matches(line, _FIELD + _OTHER_FIELDS)).cast("int").alias("opens"),
+        (~matches(line, f"{_REST_OF_QUOTED}[^;]*+{_OTHER_FIELDS}")).cast("int").alias("stays_open"),
     )
-    begins_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    pieces = F.sort_array(F.collect_list(F.struct("place", "line")))
-    records = (
-        OrderedGroups.of(lines, [FILE], ["place"])
-        .running_sum("quotes_so_far", F.col("quotes"))
-        .running_sum(LINE, begins_record.cast("int"))
-        .rows.groupBy(FILE, LINE)
-        .agg(F.array_join(pieces["line"], "\n").alias("record"), F.sum("quotes").alias("quotes"))
+    opens, stays_open, turns = F.col("opens"), F.col("stays_open"), F.col("turns")
+    turns_over = (opens > stays_open).cast("int")
+    setting = F.when(opens == stays_open, F.struct("number", (opens - turns).alias("state")))
+    in_order = (
+        OrderedGroups.of(lines, [FILE], ["split", "place"])
+        .row_number("number")
+        .running_sum("turns", turns_over)
+        .max_before("last_set", setting)
     )
-    is_header = F.col(LINE) == 1
-    is_sound = (F.col("quotes") % 2 == 0) & (~is_header | F.col("record").endswith(header))
-    complaint = F.concat(FILE, F.lit(" has another header or an unpaired quote"))
-    cells = F.from_csv("record", columns(**dict.fromkeys(names, TEXT)).toDDL(), dialect)
-    return (
-        records.where(F.when(is_sound, ~is_header).otherwise(F.raise_error(complaint)))
-        .select(FILE, LINE, cells.alias("cells"))
-        .select(FILE, LINE, "cells.*")
+    begins_record = (F.zeroifnull("last_set.state") + turns - turns_over) % 2 == 0
+    left_open = F.max_by(F.when(begins_record, opens).otherwise(stays_open), "number").alias("open")
+    if broken := in_order.rows.groupBy(FILE).agg(left_open).where("open = 1").first():
+        raise ValueError(f"{broken[FILE]} has an unpaired quote")
+    home = F.when(begins_record, F.col("split"))
+    begins_piece = begins_record & ~F.col("split").eqNullSafe(F.col("home"))
+    own_piece = F.when(begins_piece, F.col("number") - 1)
+    placed = in_order.max_before("home", home).max_before(PIECE, own_piece).rows
+
+    folder = f"{scratch_folder(text.sparkSession, 'csv')}/pieces"
+    (
+        placed.withColumn(PIECE, F.coalesce(own_piece, PIECE))
+        .join(file_numbers, FILE)
+        .repartition(FILE_NO, PIECE)
+        .sortWithinPartitions(FILE_NO, PIECE, "number")
+        .select(FILE_NO, PIECE, "value")
+        .write.partitionBy(FILE_NO, PIECE)
+        .option("maxRecordsPerFile", 0)
+        .text(folder)
     )
+    return folder

@@ -1,21 +1,30 @@
 """Row positions for exports that carry none, so that a later row can replace an earlier one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.operators.ordered import OrderedGroups
 
 FILE = "_file"
+FILE_NO = "file_no"
 LINE = "_line"
 
 # The range of the counter inside monotonically_increasing_id().
 _LINES_PER_FILE = 2**33
 
 
+def file_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """``FILE`` and ``FILE_NO`` in order of name, to be broadcast.
+
+    There is one row per file, so this is no larger than the listing that Spark plans a scan with.
+    """
+    listing = spark.read.format("binaryFile").load(path)
+    files = listing.select(F.col("_metadata.file_path").alias(FILE))
+    return F.broadcast(OrderedGroups.of(files, [], [FILE]).row_number(FILE_NO).rows)
+
+
 def number_by_position(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Turn the columns ``FILE`` and ``LINE`` into one unique number that grows with both."""
-    listing = rows.sparkSession.read.format("binaryFile").load(path)
-    files = listing.select(F.col("_metadata.file_path").alias(FILE))
-    numbered = OrderedGroups.of(files, [], [FILE]).row_number("_file_no").rows
-    position = F.col("_file_no") * _LINES_PER_FILE + F.col(LINE) % _LINES_PER_FILE
-    return rows.join(numbered, FILE).select(position.alias(name), *rows.drop(FILE, LINE).columns)
+    numbered = rows.join(file_numbers(rows.sparkSession, path), FILE)
+    position = F.col(FILE_NO) * _LINES_PER_FILE + F.col(LINE) % _LINES_PER_FILE
+    return numbered.select(position.alias(name), *rows.drop(FILE, LINE).columns)
