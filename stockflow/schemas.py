@@ -122,3 +122,4 @@ OPENING_HOURS = columns(
 )
 BRANCH_HOURS = columns(vsp_name=TEXT, dt=DATE, worktime=TEXT, dinner_time=TEXT)
 DIVISIONS = columns(gosb=LONG, gosb_name=TEXT, tb=TEXT, tb_code=TEXT)
+DELIVERY_STATUSES = columns(status_id=LONG, status=TEXT, outcome=TEXT)

@@ -3,7 +3,7 @@
 The folder may also be the root of a store, whose current tables then serve as the stored ones.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +28,7 @@ class Extracts:
 
     spark: SparkSession
     folder: str
+    _checked: set[str] = field(default_factory=set, init=False, compare=False)
 
     requests = _stored("requests")
     deliveries = _stored("deliveries")
@@ -41,13 +42,21 @@ class Extracts:
     master = _input("branch_master", schemas.BRANCH_MASTER)
     hours = _input("opening_hours", schemas.OPENING_HOURS)
     divisions = _input("divisions", schemas.DIVISIONS)
+    delivery_statuses = _input("delivery_statuses", schemas.DELIVERY_STATUSES)
 
     @property
     def history(self) -> History:
         return History(self.requests, self.deliveries, self.sales)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        """An extract in the declared types. A missing column raises; it does not read as null."""
+        path = f"{self.folder}/{name}.parquet"
+        if name not in self._checked:
+            found = set(map(str.lower, self.spark.read.parquet(path).columns))
+            if missing := [column for column in schema.names if column not in found]:
+                raise ValueError(f"{path} lacks the columns {missing}")
+            self._checked.add(name)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read_stored(self, name: str) -> DataFrame:
         table = Table(self.spark, self.folder, LAYOUTS[name])

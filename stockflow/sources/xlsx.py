@@ -48,7 +48,7 @@ class Workbook:
     def records(
         self, sheet: str | int, choose: Callable[[dict[str, str]], Sequence[str]]
     ) -> Iterator[list[str | None]]:
-        """The rows below the header. ``choose`` turns the header into the letters to read."""
+        """The rows below the header, which is row 1. ``choose`` turns it into letters to read."""
         rows = self._rows(sheet)
         letters = choose({at: self._text(cell) or "" for at, cell in next(rows, {}).items()})
         for cells in rows:
@@ -62,16 +62,19 @@ class Workbook:
         parts = self._sheets if isinstance(sheet, str) else dict(enumerate(self._sheets.values()))
         if sheet not in parts:
             raise ValueError(f"No sheet {sheet!r} among {list(self._sheets)}")
-        for _, element in ElementTree.iterparse(self._archive.open(parts[sheet])):
-            if element.tag.endswith("}row"):
-                cells, letters = {}, ""
-                for cell in element:
-                    letters = cell.get("r", "").rstrip("0123456789") or next_letters(letters)
-                    if len(cell):
-                        cells[letters] = cell
-                if cells:
-                    yield cells
-                element.clear()
+        parsed = ElementTree.iterparse(self._archive.open(parts[sheet]))
+        for place, row in enumerate(item for _, item in parsed if item.tag.endswith("}row")):
+            cells, letters = {}, ""
+            for cell in row:
+                letters = cell.get("r", "").rstrip("0123456789") or next_letters(letters)
+                if len(cell):
+                    cells[letters] = cell
+            is_header = place == 0 and row.get("r", "1") == "1"
+            if place == 0 and not is_header:
+                yield {}
+            if cells or is_header:
+                yield cells
+            row.clear()
 
     def _text(self, cell: ElementTree.Element) -> str | None:
         kind, value = cell.get("t", "n"), cell.findtext(f"{{{_MAIN}}}v")

@@ -28,6 +28,7 @@ SCHEMAS = {
     "branch_master": schemas.BRANCH_MASTER,
     "opening_hours": schemas.OPENING_HOURS,
     "divisions": schemas.DIVISIONS,
+    "delivery_statuses": schemas.DELIVERY_STATUSES,
 }
 NEVER_NULL = {
     "stored_requests": {"id", "balance", "order_count", "order_type"},
@@ -35,6 +36,7 @@ NEVER_NULL = {
     "stored_sales": {"expense_type"},
     "stored_balances": set(schemas.BALANCES.names),
     "divisions": set(schemas.DIVISIONS.names),
+    "delivery_statuses": set(schemas.DELIVERY_STATUSES.names),
 }
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -61,6 +63,7 @@ SLASHED = ["17/5", "17/6", "29/5", "0029_00005", "1/2/3", "/", "175", " 17/5", "
 AMOUNTS = ["2000,00", "30,00", "-30", "12,50", "1,000,00", f"2{NBSP}000,00", ",00", "+5", ""]
 NOTES = ["с 1.2.19 по 03.04.2020", "1.2.20201.3.21", "123.4.56789", "99.99.99", "нет", ""]
 REASONS = ["карты заканчиваются", "брак партии, СРОЧНО!", "партия с браком", ""]
+OUTCOMES = ["arrived", *["cancelled", "on_the_way"] * 4]
 EMPLOYEES = ["1", "2", "3", "10", ""]
 CITIES = ["г. Тула", "Г. ТУЛА", "Самара", "пгт Мирный", "р.п. Ёлки", "п", "г.  Тула", "", "д😀"]
 STREETS = ["ул. Большая Мира", "ул. Большая Мирная", "пл. Ёлочная", "УЛ. БОЛЬШАЯ МИРА", ""]
@@ -84,7 +87,7 @@ def write_extracts(folder: Path, seed: int, rows: int = 240, null_share: float =
             }
             for number in range(count.get(table, rows))
         ]
-        if "row_no" not in SCHEMAS[table].names and not filled & {"id", "gosb"}:
+        if "row_no" not in SCHEMAS[table].names and not filled & {"id", "gosb", "status_id"}:
             records += records[: rows // 20]
         chance.shuffle(records)
         content = pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[table]))
@@ -215,6 +218,7 @@ class _Values:
                 REGIONS.__getitem__,
                 ["cap", "les", "lea", "rec"].__getitem__,
             ],
+            "delivery_statuses": [int, self.noise, pick(OUTCOMES)],
         }
 
     def pick(self, values: list) -> Callable[[int], object]:

@@ -1,7 +1,9 @@
 """CSV files and workbooks, both as the library writes them and as other programs do."""
 
 import csv
+import gzip
 import io
+import random
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,6 +18,7 @@ from stockflow.plans import intake
 from stockflow.schemas import CARDS, DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, columns
 from stockflow.sources import inputs, xlsx
 from stockflow.sources.delimited import _size_limit, csv_writer, read_csv
+from stockflow.sources.extracts import Extracts
 from stockflow.sources.workbooks import read_workbook_columns, read_workbooks, write_workbooks
 from tests.awkward import NOISE
 from tests.builders import configured, frame
@@ -84,23 +87,67 @@ def test_a_large_file_among_small_ones_keeps_its_place_and_order(spark, tmp_path
 
 
 @pytest.mark.parametrize(("cores", "splits"), [(8, False), (40, False), (4000, True)])
-def test_a_file_is_split_only_where_that_pays(spark, tmp_path, monkeypatch, cores, splits):
-    for name in ("a.csv", "b.csv", "c.csv"):
-        write_csv(tmp_path / name, [NOTES.names] * 200)
-    monkeypatch.setattr("stockflow.sources.delimited._LEAST_SPLIT_BYTES", 1000)
+def test_a_file_is_split_only_where_that_pays(spark, monkeypatch, cores, splits):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-    assert (_size_limit(spark, str(tmp_path)) is not None) == splits
+    assert (_size_limit(spark, [2**31] * 3) < 2**31) == splits
 
 
-# The broken files are made up for the test.
-@pytest.mark.parametrize("content", ['n;note\n1;"open\n2;x\n', "n;other\n1;x\n"])
-def test_a_split_file_with_an_open_quote_or_another_header_fails(spark, tmp_path, content):
+# The broken files of these tests are made up.
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_bare_quotes_blank_lines_and_a_quoted_cr_are_read_exactly(read, tmp_path, line_end):
+    cells = {'disk 5" wide': 'disk 5" wide', '"ends in\r"': "ends in\r", '"a;\n\n""b"': 'a;\n\n"b'}
+    notes = list(enumerate([*cells] * 120))
+    lines = ["n;note", *(f"{n};{cell}" + line_end * (n % 5 == 0) for n, cell in notes)]
+    (tmp_path / "a.csv").write_bytes(line_end.join(lines).encode())
+    rows = read(tmp_path, position="row_no").orderBy("row_no").drop("row_no")
+    assert rows.collect() == [(n, cells[cell]) for n, cell in notes]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_cutting_a_file_changes_no_row_however_its_quotes_fall(spark, scattered, tmp_path, line_end):
+    scraps = random.Random(0).choices(["a", '"', '"', ";", " ", line_end, "ё"], k=6000)
+    header = ";".join(["note", "n", *"x" * 60])
+    (tmp_path / "a.csv").write_bytes(f'{header}{line_end}{"".join(scraps)}x"{line_end}'.encode())
+    whole = read_csv(spark, str(tmp_path), columns(note=TEXT, n=TEXT)).collect()
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        cut = read_csv(spark, str(tmp_path), columns(note=TEXT, n=TEXT), split_above=1)
+    assert len(whole) > 300
+    assert_same_rows(cut, whole)
+
+
+def test_each_file_has_its_own_columns_and_line_ends(read, tmp_path):
+    write_csv(tmp_path / "1 [new].csv", [("n", "note"), (1, "one")], lineterminator="\n")
+    write_csv(tmp_path / "2.csv", [("note", "extra", "n"), ("two", "x", 2)], lineterminator="\r\n")
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"n;note\r\n3;three\r\n"))
+    (tmp_path / "4.csv").touch()
+    rows = read(tmp_path, position="row_no").orderBy("row_no").drop("row_no")
+    assert rows.collect() == [(1, "one"), (2, "two"), (3, "three")]
+
+
+@pytest.mark.parametrize("content", [b"n;note\n1;a;b\n", b"n;note\r\n1;a\n2;b\r\n3;c\r\n"])
+def test_a_row_with_too_many_values_fails_instead_of_losing_them(read, tmp_path, content):
+    (tmp_path / "bad.csv").write_bytes(content)
+    with pytest.raises(Exception, match="longer than its header"):
+        read(tmp_path).collect()
+
+
+@pytest.mark.parametrize(
+    ("content", "error"),
+    [('n;note\n1;"open\n2;x\n', "has an unpaired quote"), ("n;other\n1;x\n", "lacks the columns")],
+)
+def test_a_split_file_with_an_open_quote_or_another_header_fails(spark, tmp_path, content, error):
     (tmp_path / "good.csv").write_text("n;note\n1;a sound and longer file\n")
     (tmp_path / "bad.csv").write_text(content)
-    with pytest.raises(Exception, match="bad.csv has another header or an unpaired quote"):
+    with pytest.raises(ValueError, match=f"bad.csv.*{error}"):
         read_csv(spark, str(tmp_path), NOTES, split_above=1).collect()
 
 
+def test_an_extract_without_a_column_raises(spark, awkward, tmp_path):
+    awkward.sales.drop("expense_cnt").write.parquet(str(tmp_path / "stored_sales.parquet"))
+    with pytest.raises(ValueError, match="lacks the columns.*expense_cnt"):
+        Extracts(spark, str(tmp_path)).sales.collect()
+
+
 def test_exports_with_their_own_headers_are_ordered_by_file_name_and_line(spark, tmp_path):
     def export(name, *versions):
         lines = [(ticket, "", "", "", status, "", "", "") for ticket, status in versions]
@@ -190,6 +237,16 @@ def test_columns_by_letter(spark, workbooks):
     assert_same_rows(read, [(None, "one"), (None, "gap"), (2, None)])
 
 
+@pytest.mark.parametrize("header", [b'<row r="1"></row>', b""], ids=["empty", "left out"])
+def test_a_blank_header_row_costs_no_data_row(header):
+    built = zipfile.ZipFile(io.BytesIO(xlsx.build_workbook({"a": [[], ["one"], ["two"]]})))
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name in built.namelist():
+            archive.writestr(name, built.read(name).replace(b'<row r="1"></row>', header))
+    assert [*xlsx.Workbook(content.getvalue()).records(0, lambda _: "A")] == [["one"], ["two"]]
+
+
 @pytest.mark.parametrize(("sheet", "error"), [("data", "No sheet"), (2, "No sheet"), (0, "lacks")])
 def test_a_missing_sheet_or_header_fails_and_names_the_file(spark, workbooks, sheet, error):
     with pytest.raises(Exception, match=rf"\.xlsx: .*{error}"):
