@@ -4,18 +4,23 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 never splits the right side of a left join. Most joins here read an aggregate on the right, so
 they salt their heavy keys themselves. Each function first counts keys in one narrow,
 pre-aggregated pass; when none is heavy, the result is a plain join.
+
+A key is heavy if it has more than ``HEAVY_ROWS`` rows and fills an eighth of an average task. So
+there are at most eight per shuffle partition, and every one of them is split.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.session import task_count
+
 HEAVY_ROWS = 100_000
 SALTS = 512
-# A key outside the heaviest thousand holds under 0.1% of the rows and is joined unsalted.
-_MOST_SALTED_KEYS = 1000
+_HEAVY_KEYS_PER_TASK = 8
 
 
 def lookup(
@@ -26,11 +31,11 @@ def lookup(
     Salting reads every column of the rows, so select the needed ones first. A caller that has
     counted the rows can pass ``most_rows``; if they are few, keys go uncounted.
     """
-    heavy = _heavy_keys(rows, keys) if most_rows > HEAVY_ROWS else None
-    if heavy is None:
+    salts = _salts_by_key(rows, keys) if most_rows > HEAVY_ROWS else None
+    if salts is None:
         return rows.join(table, list(keys), "left")
-    scattered = rows.withColumn("_salt", _one_salt(rows, heavy))
-    repeated = table.withColumn("_salt", _every_salt(heavy))
+    scattered = rows.withColumn("_salt", _one_salt(rows, salts))
+    repeated = table.withColumn("_salt", _every_salt(salts))
     return scattered.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -45,11 +50,11 @@ def join_repeated(
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     right = right.dropna(subset=list(keys))
-    on_left, on_right = (_heavy_keys(side, keys) for side in (left, right))
+    on_left, on_right = (_salts_by_key(side, keys) for side in (left, right))
     if on_left is None and on_right is None:
         return left.join(right, list(keys), how)
-    on_right = F.lit(False) if on_right is None else on_right
-    on_left = F.lit(False) if on_left is None else on_left & ~on_right
+    on_right = F.lit(1) if on_right is None else on_right
+    on_left = F.lit(1) if on_left is None else F.when(on_right == 1, on_left).otherwise(1)
 
     def salted(side: DataFrame, scatter: Column, repeat: Column) -> DataFrame:
         copies = side.withColumn("_salt", _every_salt(repeat))
@@ -58,23 +63,30 @@ def join_repeated(
     partners = salted(right, on_right, on_left).withColumn("_matched", F.lit(True))
     joined = salted(left, on_left, on_right).join(partners, [*keys, "_salt"], how)
     # A repeated left row has partners under some salt, so its unmatched copies are surplus.
-    return joined.where(F.col("_matched").isNotNull() | ~on_right).drop("_salt", "_matched")
+    return joined.where(F.col("_matched").isNotNull() | (on_right == 1)).drop("_salt", "_matched")
 
 
-def _heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for the keys that have more than ``HEAVY_ROWS`` rows, or None if there are none."""
-    spelling = F.array(*(F.col(key).cast("string") for key in keys))
+def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts to split a row's key: 1 unless it is heavy. None if no key is."""
+    tasks = task_count(rows.sparkSession)
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     heaviest = counts.where(F.col("_rows") > HEAVY_ROWS).orderBy(F.desc("_rows"))
-    found = [F.lit(row[0]) for row in heaviest.select(spelling).take(_MOST_SALTED_KEYS)]
-    return spelling.isin(found) if found else None
+    by_salts = defaultdict(list)
+    for hashed, count in heaviest.select(key_hash, "_rows").take(_HEAVY_KEYS_PER_TASK * tasks):
+        salts = SALTS
+        while salts < min(count / HEAVY_ROWS, _HEAVY_KEYS_PER_TASK * tasks):
+            salts *= 8
+        by_salts[salts].append(hashed)
+    choices = [F.when(key_hash.isin(hashes), salts) for salts, hashes in by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
-def _one_salt(rows: DataFrame, heavy: Column) -> Column:
+def _one_salt(rows: DataFrame, salts: Column) -> Column:
     # The partition number spreads identical rows and, unlike rand(), is the same on a retry.
     scatter = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return F.when(heavy, F.pmod(scatter, F.lit(SALTS)).cast("int")).otherwise(0)
+    return F.when(salts > 1, F.pmod(scatter, salts).cast("int")).otherwise(0)
 
 
-def _every_salt(heavy: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.when(heavy, SALTS - 1).otherwise(0)))
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))

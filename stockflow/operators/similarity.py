@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.text import trigrams
 from stockflow.operators.joins import join_repeated
 from stockflow.scratch import materialize
+from stockflow.session import task_count
 
 _HASHES_PER_BAND = 6
 _MISS_RATE = 0.002
@@ -52,9 +53,9 @@ def _buckets(texts: DataFrame, bands: int) -> DataFrame:
     ``grams`` counts the text's trigrams, and ``bitmap`` has one of its 64 bits set for each.
     """
     seeds = (F.col("band") * _HASHES_PER_BAND + position for position in range(_HASHES_PER_BAND))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(texts.sparkSession)
     # Grouping by a hash, not by the text, keeps the cost linear in the text's length.
-    keyed = texts.withColumn("key", F.xxhash64(*texts.columns)).repartition(cores, "key")
+    keyed = texts.withColumn("key", F.xxhash64(*texts.columns)).repartition(tasks, "key")
     signatures = (
         keyed.select("key", F.explode(trigrams(F.col("text"))).alias("gram"))
         .withColumn("gram", F.xxhash64("gram"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.keys import division_of
 from stockflow.plans.sales import daily_sales
 from stockflow.plans.sales_reports import by_month_and_division
+from stockflow.session import task_count
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB.
 _SKETCH_BITS = 14
@@ -50,8 +51,8 @@ def busiest_branches(operations: DataFrame, share: float = 0.0015) -> DataFrame:
     """
     pair = ["urf_code_uni", "product_id"]
     rows = operations.dropna(subset=pair).select(*pair, F.xxhash64(*pair).alias("pair_hash"))
-    cores = operations.sparkSession.sparkContext.defaultParallelism
-    candidates = rows.coalesce(cores).freqItems(["pair_hash"], share / 2).first()[0]
+    tasks = task_count(operations.sparkSession)
+    candidates = rows.coalesce(tasks).freqItems(["pair_hash"], share / 2).first()[0]
     counted = rows.groupBy(
         *(F.when(F.col("pair_hash").isin(candidates), F.col(name)).alias(name) for name in pair)
     ).agg(F.count("*").alias("operation_rows"))

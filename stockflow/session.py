@@ -28,3 +28,9 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """
     chosen = {**_OPTIONS, **(options or {})}
     return SparkSession.builder.appName("stockflow").config(map=chosen).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a wide step should have. The cores alone can be few at the start of a job."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

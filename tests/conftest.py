@@ -38,6 +38,12 @@ def scattered(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_joins(spark, scattered):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def salted(monkeypatch):
     """Makes a key with a handful of rows heavy, so that joins take their salted path."""
@@ -46,6 +52,8 @@ def salted(monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

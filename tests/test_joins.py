@@ -1,5 +1,7 @@
 """Salted joins give what plain joins give, and spread a heavy key over the tasks."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,12 +10,6 @@ from tests.builders import configured, largest_partition_share, plan_of
 from tests.compare import assert_same_rows
 
 
-@pytest.fixture
-def shuffled_joins(spark, scattered):
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-
-
 def keyed(spark, value, counts):
     rows = [(key, n % 3) for key, count in counts.items() for n in range(count)]
     return spark.createDataFrame(rows, f"k string, {value} int")
@@ -56,6 +52,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, shuffled_joins, heavy_k
     assert largest_partition_share(lookup(rows, table, ["k"])) < 0.18
 
 
+def test_every_one_of_many_heavy_keys_is_split(spark, shuffled_joins, salted):
+    rows = spark.range(24_000).select((F.col("id") % 1_200).alias("k"), "id")
+    with configured(spark, {"spark.sql.shuffle.partitions": "150"}):
+        joined = lookup(rows, spark.range(1_200).select(F.col("id").alias("k"), F.lit(1)), ["k"])
+        placed = joined.select("*", F.spark_partition_id().alias("task")).collect()
+    assert min(Counter(key for key, _ in {(row.k, row.task) for row in placed}).values()) > 5
+
+
 def test_a_heavy_key_on_the_right_of_a_left_join_is_spread(spark, shuffled_joins):
     left = spark.range(10).toDF("k")
     right = spark.range(120_000).select((F.col("id") % 1).alias("k"), "id")
