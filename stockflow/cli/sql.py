@@ -4,14 +4,12 @@ from argparse import ArgumentParser, Namespace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stockflow.cli.options import AddParser, assignment, show, store_command
 from stockflow.jobs import adhoc
 from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.sources.tables import Table
 
 
 def add_commands(add_parser: AddParser) -> None:
@@ -19,7 +17,9 @@ def add_commands(add_parser: AddParser) -> None:
 
     parser = store_command(add_parser, "create", _create)
     parser.add_argument("table")
-    parser.add_argument("--by-month-of", metavar="COLUMN", help="the date that splits the table")
+    split = parser.add_mutually_exclusive_group()
+    split.add_argument("--by-month-of", metavar="COLUMN", help="the date that splits the table")
+    split.add_argument("--by-day-of", metavar="COLUMN")
     _add_statement(parser)
 
     parser = store_command(add_parser, "insert", _insert)
@@ -56,40 +56,47 @@ def _select(spark: SparkSession, options: Namespace) -> None:
 def _create(spark: SparkSession, options: Namespace) -> None:
     """Store a query's result as a table, in place of any table of that name."""
     rows = _result(spark, options)
-    layout = Layout(options.table, rows.schema, options.by_month_of)
+    dated_by = options.by_day_of or options.by_month_of
+    layout = Layout(options.table, rows.schema, dated_by, daily=bool(options.by_day_of))
     Store(spark, options.store).table(layout).create(rows)
     print(f"Created {options.table}")
 
 
 def _insert(spark: SparkSession, options: Namespace) -> None:
-    """Append a query's result to a table, matching columns by name."""
-    print(f"Rows inserted: {_table(spark, options).append(_result(spark, options))}")
+    """Append a query's result to a table, matching columns by name. Others are null."""
+    count = _console(spark, options).insert(options.table, _statement(options), dict(options.values))
+    print(f"Rows inserted: {count}")
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
-    """Change the rows of a table that meet a condition."""
-    values = {column: F.expr(value) for column, value in options.set}
-    print(f"Rows updated: {_table(spark, options).update(F.expr(options.where), values)}")
+    """Change the rows of a table that meet a condition, which may read any stored table."""
+    count = _console(spark, options).update(options.table, options.where, dict(options.set))
+    print(f"Rows updated: {count}")
 
 
 def _delete(spark: SparkSession, options: Namespace) -> None:
-    """Delete the rows of a table that meet a condition."""
-    print(f"Rows deleted: {_table(spark, options).delete(F.expr(options.where))}")
+    """Delete the rows of a table that meet a condition, which may read any stored table."""
+    print(f"Rows deleted: {_console(spark, options).delete(options.table, options.where)}")
 
 
 def _add_column(spark: SparkSession, options: Namespace) -> None:
     """Add a nullable column to a table."""
-    _table(spark, options).add_column(options.column, DataType.fromDDL(options.type))
+    table = _console(spark, options).store.tables()[options.table]
+    table.add_column(options.column, DataType.fromDDL(options.type))
+
+
+def _statement(options: Namespace) -> str:
+    return options.sql or options.file.read_text(encoding="utf-8")
 
 
 def _result(spark: SparkSession, options: Namespace) -> DataFrame:
-    statement = options.sql or options.file.read_text(encoding="utf-8")
-    tables = {name: table.read() for name, table in Store(spark, options.store).tables().items()}
-    return adhoc.select(spark, statement, tables, dict(options.values))
+    console = adhoc.Console(Store(spark, options.store))
+    return console.select(_statement(options), dict(options.values))
 
 
-def _table(spark: SparkSession, options: Namespace) -> Table:
-    tables = Store(spark, options.store).tables()
-    if options.table not in tables:
-        raise SystemExit(f"There is no table {options.table!r} among {sorted(tables)}")
-    return tables[options.table]
+def _console(spark: SparkSession, options: Namespace) -> adhoc.Console:
+    """The store, once it is known to have the table that the command names."""
+    store = Store(spark, options.store)
+    if options.table not in (names := sorted(store.tables())):
+        raise SystemExit(f"There is no table {options.table!r} among {names}")
+    return adhoc.Console(store)

@@ -1,21 +1,59 @@
 """An analyst's own SQL over the stored tables.
 
 Statements are Spark SQL. A ``:name`` marker takes a value that is bound, never pasted in, so no
-value can alter its statement. To change a table, pass the result to ``Table.append`` or
-``Table.create``, or pass SQL conditions to ``Table.update`` and ``Table.delete``.
+value can alter its statement.
 """
 
+import re
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.dates import month_start
 from stockflow.functions.quantities import sum_or_zero
+from stockflow.sources.store import Store
 from stockflow.sources.tables import Table
 
 PREVIEW_ROWS = 200
 
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r''''(?:\\.|[^'\\])*+'|"(?:\\.|[^"\\])*+"|`[^`]*+`'''
+# Quoted text and comments are matched only so that a semicolon in them is passed over.
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*+\Z)", re.DOTALL)
+
+
+@dataclass(frozen=True)
+class Console:
+    """Statements on a store. Each may read any stored table by name, as the last one left it.
+
+    A change returns the number of rows affected. If it raises, the table is as it was.
+    """
+
+    store: Store
+
+    def select(self, statement: str, values: Mapping[str, object] | None = None) -> DataFrame:
+        self._name_tables()
+        return select(self.store.spark, statement, {}, values)
+
+    def insert(self, table: str, statement: str, values: Mapping[str, object] | None = None) -> int:
+        """Add a query's rows. It may name some of the table's columns, in any order."""
+        return self._name_tables()[table].append(select(self.store.spark, statement, {}, values))
+
+    def update(self, table: str, where: str, assignments: Mapping[str, str]) -> int:
+        values = {column: F.expr(value) for column, value in assignments.items()}
+        return self._name_tables()[table].update(F.expr(where), values)
+
+    def delete(self, table: str, where: str) -> int:
+        return self._name_tables()[table].delete(F.expr(where))
+
+    def _name_tables(self) -> dict[str, Table]:
+        tables = self.store.tables()
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)
+        return tables
+
 
 def select(
     spark: SparkSession,
@@ -26,8 +64,9 @@ def select(
     """Run one query over the named tables. A faulty statement, or any other kind, raises."""
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
+    query = _CLOSING_SEMICOLON.sub(r"\1", statement)
     # Only a query can stand in brackets, which keeps DROP, SET and the like from running.
-    return spark.sql(f"({statement.strip().removesuffix(';')}\n)", args=dict(values or {}))
+    return spark.sql(f"({query}\n)", args=dict(values or {}))
 
 
 def preview(rows: DataFrame, limit: int = PREVIEW_ROWS) -> DataFrame:

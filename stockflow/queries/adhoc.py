@@ -26,7 +26,7 @@ def sql_insert_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = Store.sandbox(spark, deliveries=data.deliveries).deliveries
     tables = {"requests": data.requests, "deliveries": deliveries.read()}
     inserted = deliveries.append(adhoc.select(spark, _saved("planned_deliveries"), tables))
-    return _with_affected(deliveries.read(), inserted)
+    return _with_counts(deliveries.read(), affected=inserted)
 
 
 def sql_update_requests(
@@ -39,7 +39,7 @@ def sql_update_requests(
     """Requests after a bulk update; by default it moves a retired division to its successor."""
     requests = Store.sandbox(spark, requests=Extracts(spark, folder).requests).requests
     changed = requests.update(F.expr(where), {column: F.expr(value)})
-    return _with_affected(requests.read(), changed)
+    return _with_counts(requests.read(), affected=changed)
 
 
 def sql_delete_sales(
@@ -50,9 +50,30 @@ def sql_delete_sales(
     return adhoc.purge_sales(sales, where)
 
 
+def sql_reconcile_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries after three corrections that check them against the requests.
+
+    Deliveries without a request go, missing branches are taken from the request, and each fulfilled
+    request without a delivery gets one. Every row carries the three counts.
+    """
+    data = Extracts(spark, folder)
+    store = Store.sandbox(spark, requests=data.requests, deliveries=data.deliveries)
+    console = adhoc.Console(store)
+    own_request = "FROM requests WHERE requests.id = deliveries.id"
+    branch = f"(SELECT max(vsp) {own_request})"
+    counts = {
+        "deleted_rows": console.delete("deliveries", f"NOT EXISTS (SELECT 1 {own_request})"),
+        "updated_rows": console.update(
+            "deliveries", f"vsp IS NULL AND {branch} IS NOT NULL", {"vsp": branch}
+        ),
+        "inserted_rows": console.insert("deliveries", _saved("missing_deliveries")),
+    }
+    return _with_counts(store.deliveries.read(), **counts)
+
+
 def _saved(name: str) -> str:
     return (files(__package__) / "saved" / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def _with_affected(rows: DataFrame, count: int) -> DataFrame:
-    return rows.withColumn("affected", F.lit(count).cast("bigint"))
+def _with_counts(rows: DataFrame, **counts: int) -> DataFrame:
+    return rows.withColumns({name: F.lit(count).cast("bigint") for name, count in counts.items()})

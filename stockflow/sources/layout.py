@@ -1,37 +1,68 @@
-"""How a stored table is shaped and split."""
+"""How a stored table is shaped and partitioned."""
 
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from stockflow.functions.dates import date_literal, month_start
+from stockflow.schemas import DATE, LONG
 
-UNDATED = "undated"
+# What Spark calls the partition of a null value.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, its columns, and the date that splits it into periods: months or days."""
+    """A table's name, its columns, and what partitions it.
+
+    That is the day or the month of ``date_column``, or one of ``buckets`` hash buckets of
+    ``bucket_column``. No two rows may have the same value in the column ``key``.
+    """
 
     name: str
     schema: StructType
     date_column: str | None = None
     daily: bool = False
+    key: str | None = None
+    bucket_column: str | None = None
+    buckets: int = 64
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} cannot name a table")
+        if self.date_column and self.bucket_column:
+            raise ValueError("A table is partitioned by date or by bucket, not by both")
+        if taken := sorted({"bucket", "period", "write_id"} & set(map(str.lower, self.schema.names))):
+            raise ValueError(f"The column names {taken} are kept for partitioning")
+
+    @property
+    def split_column(self) -> str | None:
+        """The column that decides a row's partition."""
+        return self.bucket_column or self.date_column
+
+    @property
+    def partition_field(self) -> StructField:
+        """A daily table's date is itself the partition column, so any filter on it prunes."""
+        if self.bucket_column:
+            return StructField("bucket", LONG)
+        if self.daily and self.date_column and self.schema[self.date_column].dataType == DATE:
+            return self.schema[self.date_column]
+        return StructField("period", DATE)
 
     def day(self) -> Column:
-        return F.to_date(self.date_column) if self.date_column else date_literal(None)
+        return F.col(self.date_column).cast(DATE) if self.date_column else date_literal(None)
+
+    def partition(self) -> Column:
+        """A row's bucket, or the first day of its period."""
+        if self.bucket_column:
+            return F.pmod(F.xxhash64(self.bucket_column), F.lit(self.buckets))
+        return self.day() if self.daily else month_start(self.day())
 
-    def period(self) -> Column:
-        """A row's period, named by its first day."""
-        first_day = self.day() if self.daily else month_start(self.day())
-        return F.coalesce(first_day.cast("string"), F.lit(UNDATED))
+    def partition_name(self) -> Column:
+        return F.coalesce(self.partition().cast("string"), F.lit(UNDATED))
 
     def period_of(self, day: date) -> str:
         return (day if self.daily else day.replace(day=1)).isoformat()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,20 +18,26 @@ from stockflow.sources.versions import latest_version
 LAYOUTS = {
     layout.name: layout
     for layout in (
-        Layout("requests", schemas.REQUESTS, "dttm"),
-        Layout("deliveries", schemas.DELIVERIES, "dt"),
-        Layout("sales", schemas.SALES, "dt"),
+        Layout("requests", schemas.REQUESTS, "dttm", daily=True, key="id"),
+        Layout("deliveries", schemas.DELIVERIES, "dt", daily=True, key="id"),
+        Layout("sales", schemas.SALES, "dt", daily=True),
         Layout("balances", schemas.BALANCES, "dt", daily=True),
     )
 }
 
 
 class Store:
-    """The four stored tables, and any side tables, under one root folder."""
+    """The four stored tables, and any side tables, under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Tables are partitioned by day, so that queries prune and changes rewrite little. Where that
+    makes too many small files, ``coarse`` creates them by month and with an eighth of the buckets.
+    A table keeps the partitioning that it was created with.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, coarse: bool = False):
         self.spark = spark
         self.root = str(root)
+        self.coarse = coarse
         self.requests = self.table(LAYOUTS["requests"])
         self.deliveries = self.table(LAYOUTS["deliveries"])
         self.sales = self.table(LAYOUTS["sales"])
@@ -38,8 +45,11 @@ class Store:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, **tables: DataFrame) -> Store:
-        """A throwaway store holding copies of the given tables, for trying a change out."""
-        store = cls(spark, scratch_folder(spark, "store"))
+        """A throwaway store holding copies of the given tables, for trying a change out.
+
+        It is coarse, since copies that are written once and read whole gain nothing from pruning.
+        """
+        store = cls(spark, scratch_folder(spark, "store"), coarse=True)
         store.fill(**tables)
         return store
 
@@ -49,6 +59,9 @@ class Store:
             self.table(LAYOUTS[name]).create(rows)
 
     def table(self, layout: Layout) -> Table:
+        # A snapshot is replaced as one whole partition, so balances always go by day.
+        if self.coarse and layout.name != "balances":
+            layout = replace(layout, daily=False, buckets=max(layout.buckets // 8, 1))
         return Table(self.spark, self.root, layout)
 
     def history(self, since: date | None = None) -> History:

@@ -1,12 +1,12 @@
 """Parquet tables that can be changed safely.
 
-Every change rewrites only the months or days that it touches and takes effect as a whole or not
-at all (see ``versions``). A table has one writer at a time and any number of readers.
+Every change rewrites only the partitions that it touches and takes effect as a whole or not at
+all (see ``versions``). A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from uuid import uuid4
@@ -17,8 +17,15 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from stockflow.files import SharedPath
 from stockflow.functions.dates import date_literal
+from stockflow.schemas import TEXT
 from stockflow.sources.layout import UNDATED, Layout
-from stockflow.sources.versions import PERIOD, Version, latest_version, periods_of, publish_version
+from stockflow.sources.versions import (
+    WRITE_ID,
+    Version,
+    latest_version,
+    partitions_of,
+    publish_version,
+)
 
 
 class Table:
@@ -42,14 +49,20 @@ class Table:
         """The rows dated ``first`` through ``last``, without opening the files of other periods."""
         version = self._current()
         low, high = map(version.layout.period_of, (first, last))
-        periods = {period for period in periods_of(version.folders) if low <= period <= high}
+        periods = {period for period in partitions_of(version.folders) if low <= period <= high}
         rows = self._scan(version, version.folders_of(periods))
         return rows.where(version.layout.day().between(date_literal(first), date_literal(last)))
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys``, from the partitions that can hold any."""
+        version = self._current()
+        rows = self._scan(version, version.folders_of(self._holding(version, keys)))
+        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+
     def latest_date(self) -> date | None:
         """The greatest date in the table, read from its newest period alone."""
         version = self._current()
-        newest = sorted(periods_of(version.folders) - {UNDATED})[-1:]
+        newest = sorted(partitions_of(version.folders) - {UNDATED})[-1:]
         rows = self._scan(version, version.folders_of(newest))
         return rows.agg(F.max(version.layout.day())).first()[0]
 
@@ -74,11 +87,18 @@ class Table:
         self._commit(replace(version, layout=replace(version.layout, schema=wider)), [])
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows and return how many."""
+        """Add rows and return how many. Columns go by name, and those left out are null.
+
+        An unknown column raises, and so does a null or repeated value in the layout's key.
+        """
         version = self._current()
-        added = self._write(version, rows)
+        self._require_columns(version, rows.columns)
+        given = set(map(str.lower, rows.columns))
+        absent = (name for name in version.layout.schema.names if name.lower() not in given)
+        added = self._write(version, rows.withColumns(dict.fromkeys(absent, F.lit(None))))
         if not added:
             return 0
+        self._require_unique_keys(version, added, version.folders)
         self._commit(version, added)
         return self._scan(version, added).count()
 
@@ -93,10 +113,10 @@ class Table:
         version = self._current()
         added = self._write(version, rows)
         old_keys = (self._scan(version, added) if replacing is None else replacing).select(*keys)
-        if replacing is None and version.layout.date_column in (None, *keys):
-            touched = periods_of(added)
+        if replacing is None and version.layout.split_column in (None, *keys):
+            touched = partitions_of(added)
         else:
-            touched = self._count(version, lambda old: old.join(old_keys, list(keys), "left_semi"))
+            touched = self._holding(version, old_keys)
         if removed := version.folders_of(touched):
             kept = self._scan(version, removed).join(old_keys, list(keys), "left_anti")
             added += self._write(version, kept)
@@ -114,27 +134,28 @@ class Table:
         if straddling := version.folders_of({first}):
             is_earlier = version.layout.day() < date_literal(start)
             added += self._rewrite(version, self._scan(version, straddling).where(is_earlier))
-        later = {period for period in periods_of(version.folders) - {UNDATED} if period >= first}
+        later = {period for period in partitions_of(version.folders) - {UNDATED} if period >= first}
         self._commit(version, added, version.folders_of(later), notes)
 
     def replace_periods(self, rows: DataFrame) -> None:
         """Add rows in place of every stored period in which they fall."""
         version = self._current()
         added = self._write(version, rows)
-        self._commit(version, added, version.folders_of(periods_of(added)))
+        self._commit(version, added, version.folders_of(partitions_of(added)))
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
         """Set columns where the condition is true, as SQL's UPDATE does. Returns the row count."""
         version = self._current()
-        if unknown := sorted(set(values) - set(version.layout.schema.names)):
-            raise ValueError(f"{self.layout.name} has no columns {unknown}")
+        self._require_columns(version, values)
         changes = {
             name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
         }
         hits = self._count(version, lambda rows: rows.where(condition))
         if removed := version.folders_of(hits):
-            changed = self._scan(version, removed).withColumns(changes)
-            self._commit(version, self._rewrite(version, changed), removed)
+            added = self._rewrite(version, self._scan(version, removed).withColumns(changes))
+            if version.layout.key in map(str.lower, values):
+                self._require_unique_keys(version, added, set(version.folders) - set(removed))
+            self._commit(version, added, removed)
         return sum(hits.values())
 
     def delete(self, condition: Column) -> int:
@@ -162,30 +183,60 @@ class Table:
         self._seen = version.number
         return version
 
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        base = str(self._path)
-        reader = self.spark.read.schema(version.layout.schema)
-        return reader.parquet(*(f"{base}/{folder}" for folder in folders))
+    def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
+        """Spark finds the partition columns in the folders' names, and prunes by them."""
+        layout, base = version.layout, str(self._path)
+        fields = (*layout.schema, layout.partition_field, StructField(WRITE_ID, TEXT))
+        reader = self.spark.read.schema(StructType(list(dict.fromkeys(fields))))
+        paths = [f"{base}/{folder}" for folder in folders]
+        rows = (reader.option("basePath", f"{base}/data") if paths else reader).parquet(*paths)
+        return rows.select(*layout.schema.names).alias(layout.name)
 
     def _count(self, version: Version, choose: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
-        """How many of the chosen rows each period has."""
+        """How many of the chosen rows each partition has."""
         chosen = choose(self._scan(version, version.folders))
-        return dict(chosen.groupBy(version.layout.period()).count().collect())
+        return dict(chosen.groupBy(version.layout.partition_name()).count().collect())
+
+    def _holding(self, version: Version, keys: DataFrame) -> Collection[str]:
+        """The partitions in which stored rows with these keys may lie."""
+        if not version.folders:
+            return ()
+        if version.layout.split_column in (None, *keys.columns):
+            names = keys.select(version.layout.partition_name()).distinct()
+            return {name for (name,) in names.collect()}
+        # Ids grow with time, so their range lets Parquet's statistics skip all older files.
+        leading = F.col(keys.columns[0])
+        in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
+        return self._count(version, lambda old: old.where(in_range).join(keys, keys.columns, "semi"))
+
+    def _require_columns(self, version: Version, names: Iterable[str]) -> None:
+        known = set(map(str.lower, version.layout.schema.names))
+        if unknown := sorted(name for name in names if name.lower() not in known):
+            raise ValueError(f"{self.layout.name} has no columns {unknown}")
+
+    def _require_unique_keys(
+        self, version: Version, added: Iterable[str], kept: Iterable[str]
+    ) -> None:
+        if key := version.layout.key:
+            new, old = (self._scan(version, folders).select(key) for folders in (added, kept))
+            uses = new.union(old.join(new, key, "left_semi")).groupBy(key).count()
+            if clash := uses.where((F.col("count") > 1) | F.col(key).isNull()).first():
+                raise ValueError(f"{clash[0]!r} is not a unique {key} in {self.layout.name}")
 
     def _write(self, version: Version, rows: DataFrame, rebalance: bool = True) -> list[str]:
         """Write rows to new folders, which no reader sees yet.
 
-        Rebalancing splits a heavy period over many tasks and spares the others small files.
+        Rebalancing splits a heavy partition over many tasks and spares the others small files.
         """
-        write = f"data/{uuid4().hex}"
-        schema = version.layout.schema
+        write = f"data/{WRITE_ID}={uuid4().hex}"
+        schema, partition = version.layout.schema, version.layout.partition_field.name
         unsupplied = set(schema.names) - {*self.layout.schema.names, *rows.columns}
         complete = rows.withColumns(dict.fromkeys(unsupplied, F.lit(None)))
         typed = complete.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-        placed = typed.select("*", version.layout.period().alias(PERIOD))
+        placed = typed.withColumn(partition, version.layout.partition())
         if rebalance:
-            placed = placed.hint("rebalance", PERIOD)
-        placed.write.partitionBy(PERIOD).parquet(f"{self._path}/{write}")
+            placed = placed.hint("rebalance", partition)
+        placed.write.partitionBy(partition).parquet(f"{self._path}/{write}")
         return self._folders_in(write)
 
     def _rewrite(self, version: Version, rows: DataFrame) -> list[str]:
@@ -194,7 +245,7 @@ class Table:
 
     def _folders_in(self, write: str) -> list[str]:
         names = (self._path / write).names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{PERIOD}=")]
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _commit(
         self,

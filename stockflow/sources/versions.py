@@ -1,10 +1,10 @@
 """All-or-nothing publication of Parquet folders.
 
 Spark can neither overwrite a Parquet folder that it is reading nor swap several partitions at
-once. So data is only ever added. A change writes new folders, one per period, and then publishes
-a small file that lists the folders of the new version::
+once. So data is only ever added. A change writes new partition folders and then publishes a small
+file that lists the folders of the new version::
 
-    sales/data/<write id>/period=2020-03-01/part-....parquet
+    sales/data/write_id=<id>/dt=2020-03-01/part-....parquet
     sales/versions/000000007.json
 
 A job that fails before that last step leaves the table exactly as it was.
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from stockflow.files import SharedPath
 from stockflow.sources.layout import Layout
 
-PERIOD = "period"
+WRITE_ID = "write_id"
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,12 @@ class Version:
     folders: list[str] = field(default_factory=list)
     notes: dict[str, str] = field(default_factory=dict)
 
-    def folders_of(self, periods: Collection[str]) -> list[str]:
-        return [folder for folder in self.folders if _period_of(folder) in periods]
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.folders if _partition_of(folder) in partitions]
 
 
-def periods_of(folders: Iterable[str]) -> set[str]:
-    return {_period_of(folder) for folder in folders}
+def partitions_of(folders: Iterable[str]) -> set[str]:
+    return {_partition_of(folder) for folder in folders}
 
 
 def latest_version(table: SharedPath, seen: int = 0) -> Version | None:
@@ -71,5 +71,5 @@ def _file_name(number: int) -> str:
     return f"{number:09d}.json"
 
 
-def _period_of(folder: str) -> str:
-    return folder.rpartition(f"{PERIOD}=")[2]
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]

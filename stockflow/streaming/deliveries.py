@@ -21,6 +21,7 @@ DELIVERY_MATCHES = Layout(
         id=TEXT, vsp=TEXT, dttm=LOCAL_TIME, delivery_dt=DATE, delivery_cnt=CARDS, wait_days=INT
     ),
     "dttm",
+    daily=True,
 )
 _PARCELS = "distinct_deliveries"
 _PARCEL = columns(vsp=TEXT, dt=DATE, delivery_cnt=CARDS)

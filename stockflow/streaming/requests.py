@@ -1,5 +1,7 @@
 """Requests as they are filed."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,6 +21,7 @@ REQUEST_RUNS = Layout(
     "request_runs",
     columns(vsp=TEXT, first_dttm=LOCAL_TIME, last_dttm=LOCAL_TIME, requests=LONG, cards=LONG),
     "last_dttm",
+    daily=True,
 )
 
 
@@ -47,7 +50,8 @@ def request_bursts(
     """Track each branch's runs of urgent requests that follow within the repeat period.
 
     Without a watermark, Spark's session window would emit every session in every batch. Here a
-    batch is merged with the stored runs that it can reach, and a late request can join two.
+    batch is merged with the stored runs that it can reach, and a late request can join two. Days
+    before the batch's reach are not opened.
     """
     urgent = requests.where(is_urgent() & F.col("vsp").isNotNull() & F.col("dttm").isNotNull())
     singles = urgent.select("vsp", "dttm", "dttm", F.lit(1), "order_count")
@@ -55,8 +59,10 @@ def request_bursts(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.groupBy("vsp").agg(F.min("first_dttm").alias("earliest"))
+        (first_day,) = batch.agg(F.to_date(F.min("first_dttm") - gap)).first()
         in_reach = F.col("last_dttm") + gap >= F.col("earliest")
-        reachable = runs.read().join(arrivals, "vsp").where(in_reach).drop("earliest")
+        recent = runs.read_between(first_day or date.max)
+        reachable = recent.join(arrivals, "vsp").where(in_reach).drop("earliest")
         joined = _join_runs(reachable.unionByName(batch), gap)
         replace_once(runs, reachable, joined, ["vsp", "last_dttm"], batch_id)
 

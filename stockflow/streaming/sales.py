@@ -15,7 +15,7 @@ from stockflow.sources.store import Store
 from stockflow.streaming.runner import upsert_changes
 
 DAILY_SALES = Layout(
-    "daily_sales", columns(vsp=TEXT, dt=DATE, operation_rows=LONG, units=LONG), "dt"
+    "daily_sales", columns(vsp=TEXT, dt=DATE, operation_rows=LONG, units=LONG), "dt", daily=True
 )
 REGION_SALES = Layout(
     "region_sales", columns(tb=TEXT, period_start=DATE, operation_rows=LONG, units=LONG)

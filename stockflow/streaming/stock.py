@@ -1,5 +1,7 @@
 """Every branch's current stock, from streams of sales, deliveries and requests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,7 +17,9 @@ from stockflow.sources.store import Store
 from stockflow.streaming.runner import checkpointed, replace_once
 
 BRANCH_STOCK = Layout(
-    "branch_stock", columns(vsp=TEXT, balance=CARDS, last_dt=DATE, last_reset_dt=DATE)
+    "branch_stock",
+    columns(vsp=TEXT, balance=CARDS, last_dt=DATE, last_reset_dt=DATE),
+    bucket_column="vsp",
 )
 # Each branch's movements since its latest stock report, reduced to a few rows a day.
 OPEN_MOVEMENTS = Layout(
@@ -28,27 +32,28 @@ OPEN_MOVEMENTS = Layout(
         sales=LONG,
         report=columns(dttm=LOCAL_TIME, id=TEXT, balance=LONG),
     ),
+    bucket_column="vsp",
 )
 
 
 def branch_stock(
-    arrivals: History, store: Store, settings: Settings = DEFAULTS
+    arrivals: History, store: Store, settings: Settings = DEFAULTS, buckets: int = 64
 ) -> DataStreamWriter:
     """Keep ``BRANCH_STOCK`` current by the rules of the ledger.
 
     A late row changes every balance after its own date, so a running total is not enough state.
     But nothing before a branch's latest stock report can matter again. The stream therefore keeps
-    the days since that report, and replays them for the branches that a batch touches.
+    the days since that report, and replays them for the branches that a batch touches. Both tables
+    are created with ``buckets`` hash buckets of branches, and a batch opens only those it touches.
     """
-    kept, stock = store.table(OPEN_MOVEMENTS), store.table(BRANCH_STOCK)
+    kept, stock = (store.table(replace(t, buckets=buckets)) for t in (OPEN_MOVEMENTS, BRANCH_STOCK))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(_reduced(batch)) as news:
             touched = news.select("vsp").distinct()
-            known = kept.read().join(touched, "vsp", "left_semi")
-            merged = _reduced(known.unionByName(news).repartition("vsp"))
+            merged = _reduced(kept.read_matching(touched).unionByName(news).repartition("vsp"))
             replace_once(kept, touched, _since_last_report(merged), ["vsp"], batch_id)
-            stock.upsert(_current_stock(kept.read().join(touched, "vsp", "left_semi")), ["vsp"])
+            stock.upsert(_current_stock(kept.read_matching(touched)), ["vsp"])
 
     counts = F.col("vsp").isNotNull() & (F.col("dt") > date_literal(settings.history_start))
     moves = _raw_movements(arrivals).where(counts)

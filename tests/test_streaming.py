@@ -142,6 +142,21 @@ def test_streamed_stock_equals_the_ledger_and_forgets_what_reports_made_moot(awk
     assert kept.join(current, "vsp").where("dt < last_reset_dt").isEmpty()
 
 
+def test_a_batch_of_one_branch_leaves_the_other_buckets_alone(store, inbox):
+    def sell(*branches):
+        inboxes[2].receive_rows("vsp dt expense_cnt", *((name, MONDAY, -1) for name in branches))
+        run(stock.branch_stock(History(*(box.stream for box in inboxes)), store, buckets=8))
+        return [set(store.table(layout).read().inputFiles()) for layout in layouts]
+
+    inboxes = [inbox(name) for name in ("REQUESTS", "DELIVERIES", "SALES")]
+    layouts = stock.BRANCH_STOCK, stock.OPEN_MOVEMENTS
+    for before, after in zip(sell(*map(str, range(50))), sell("7")):
+        assert len({Path(file).parent.name for file in before}) == 8
+        assert len({Path(file).parent.name for file in before ^ after}) == 1
+    balances = store.table(stock.BRANCH_STOCK).read().groupBy("balance").count()
+    assert_same_rows(balances, [(1, 49), (2, 1)])
+
+
 def test_one_failing_stream_stops_the_others(spark, store, inbox):
     reported = inbox("DELIVERIES")
     reported.receive_rows("id", ("1",))

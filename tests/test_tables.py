@@ -1,15 +1,18 @@
 """Stored tables change all or nothing, and rewrite only what they must."""
 
+import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.schemas import DATE, INT, TEXT, columns
+from stockflow.jobs.adhoc import Console
+from stockflow.schemas import DATE, INT, SALES, TEXT, columns
 from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from tests.builders import frame
+from tests.builders import frame, plan_of
 from tests.compare import assert_same_rows
 
 LAYOUT = Layout("notes", columns(id=TEXT, dt=DATE, n=INT), "dt")
@@ -57,7 +60,7 @@ def test_upsert_moves_rows_between_periods_and_leaves_other_files_alone(table, r
     assert_same_rows(table.read(), [*ROWS[1:], *changes])
     rewritten = before - set(table.read().inputFiles())
     assert {Path(file).parent.name for file in rewritten} == {"period=2020-01-01"}
-    assert [Path(folder).name for folder in table.unused_folders() if "=" in folder] == [
+    assert [Path(folder).name for folder in table.unused_folders() if "period=" in folder] == [
         "period=2020-01-01"
     ]
 
@@ -147,6 +150,39 @@ def test_an_added_column_is_null_for_old_rows_and_old_writers(spark, store, tabl
     assert_same_rows(reopened.read(), ROWS[:1])
 
 
+def test_an_insert_may_name_some_columns_but_no_unknown_one(spark, table):
+    assert table.append(spark.sql("SELECT 7 AS N, 'f' AS id")) == 1
+    with pytest.raises(ValueError, match="no columns"):
+        table.append(spark.sql("SELECT 7 AS m, 'g' AS id"))
+    assert_same_rows(table.read(), [*ROWS, ("f", None, 7)])
+
+
+@pytest.mark.parametrize("ids", [["a"], ["x", "x"], [None]])
+def test_a_key_cannot_be_repeated_or_null(store, rows_of, ids):
+    table = store.table(replace(LAYOUT, key="id"))
+    table.create(rows_of(*ROWS))
+    with pytest.raises(ValueError, match="not a unique id"):
+        table.append(rows_of(*((name, MARCH, 0) for name in ids)))
+    with pytest.raises(ValueError, match="not a unique id"):
+        table.update(F.col("n") > 3, {"id": F.lit(ids[0])})
+    assert_same_rows(table.read(), ROWS)
+
+
+def test_spark_prunes_days_for_a_date_filter_in_plain_sql(spark, store):
+    sold = [(day, 1) for day in (JANUARY, LATE_FEBRUARY, None)]
+    store.sales.create(frame(spark, SALES, "dt expense_cnt", *sold))
+    store.sales.append(frame(spark, SALES, "dt expense_cnt", (MARCH, 2)))
+    recent = Console(store).select("SELECT dt, expense_cnt FROM sales WHERE dt >= '2020-02-10'")
+    assert re.search(r"PartitionFilters: .*dt#\d+ >= 2020-02-10", plan_of(recent, "formatted"))
+    assert_same_rows(recent, [(LATE_FEBRUARY, 1), (MARCH, 2)])
+    assert store.sales.read().schema == SALES
+
+
+@pytest.mark.parametrize("ending", ["; -- saved in March", ";\n/* a; b */ ;\n", " -- it's; fine"])
+def test_a_statement_may_end_in_a_semicolon_and_comments(store, ending):
+    assert_same_rows(Console(store).select(f"SELECT '; -- text'{ending}"), [("; -- text",)])
+
+
 def test_a_table_name_cannot_leave_the_store():
     with pytest.raises(ValueError, match="cannot name"):
         Layout("../elsewhere", LAYOUT.schema)
