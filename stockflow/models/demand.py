@@ -22,7 +22,6 @@ PERIOD_DAYS = 14
 # Each feature is the mean of these periods, counted back from the one to predict.
 _LAGS = ((1,), (2,), (3, 4), (5, 6, 7, 8))
 _LONGEST_LAG = _LAGS[-1][-1]
-_TRAINING_PERIODS = 6
 _LEAST_EXAMPLES = 20
 
 
@@ -30,10 +29,12 @@ def forecast_demand(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
     """Learn from sales through ``cutoff`` and forecast the period after it for every branch.
 
     Beside the ``forecast`` stand the period's ``actual`` sales so far and the ``baseline`` of the
-    period before; the mean absolute errors of both are reported.
+    period before; the mean absolute errors of both are reported. So are the number of training
+    ``examples`` and, as ``repeats_baseline``, whether they were too few or too alike to fit on.
     """
     periods = materialize(sales_by_period(sales, cutoff))
-    artifacts.save_model(train(periods), folder)
+    model, examples = train(periods)
+    artifacts.save_model(model, folder)
     scores = artifacts.save_scores(score(artifacts.load_model(folder), periods), folder)
     errors = scores.agg(
         *(
@@ -41,7 +42,8 @@ def forecast_demand(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
             for guess in ("forecast", "baseline")
         )
     )
-    artifacts.report_metrics(sales.sparkSession, folder, errors.first().asDict())
+    training = {"examples": examples, "repeats_baseline": isinstance(model, SQLTransformer)}
+    artifacts.report_metrics(sales.sparkSession, folder, errors.first().asDict() | training)
     return scores
 
 
@@ -65,13 +67,16 @@ def sales_by_period(sales: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def train(periods: DataFrame) -> Transformer:
-    """Fit on the latest periods up to the cutoff. With too little history, repeat the last one."""
+def train(periods: DataFrame) -> tuple[Transformer, int]:
+    """Fit on every branch's every period up to the cutoff that has one before it.
+
+    Returns the model and the number of these examples. With too few, it repeats the last period.
+    """
     target = F.col("target")
     level = F.greatest(_mean_units(target, range(1, _LONGEST_LAG + 1)), F.lit(0.0))
     examples = (
-        periods.withColumn("target", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_PERIODS))))
-        .where(target + _LONGEST_LAG <= F.col("oldest"))
+        periods.withColumn("target", F.explode(F.sequence(F.lit(1), "oldest")))
+        .where(target < F.col("oldest"))
         .select(
             _features(target).alias("features"),
             _units(target).cast("double").alias("label"),
@@ -81,9 +86,10 @@ def train(periods: DataFrame) -> Transformer:
     )
     count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
     if count < _LEAST_EXAMPLES or not spread:
-        return SQLTransformer(statement="SELECT *, DOUBLE(baseline) AS prediction FROM __THIS__")
+        repeat = "SELECT *, DOUBLE(baseline) AS prediction FROM __THIS__"
+        return SQLTransformer(statement=repeat), count
     blend = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal")
-    return blend.fit(examples)
+    return blend.fit(examples), count
 
 
 def score(model: Transformer, periods: DataFrame) -> DataFrame:
@@ -102,8 +108,12 @@ def _units(period: Column) -> Column:
 
 
 def _mean_units(target: Column, lags: range | tuple[int, ...]) -> Column:
-    return sum(_units(target + lag).cast("double") for lag in lags) / len(lags)
+    """The mean over those of the periods in which the branch existed; null if in none."""
+    existed = F.least(F.greatest(F.col("oldest") - target - lags[0] + 1, F.lit(0)), F.lit(len(lags)))
+    return F.try_divide(sum(_units(target + lag).cast("double") for lag in lags), existed)
 
 
 def _features(target: Column) -> Column:
-    return array_to_vector(F.array(*(_mean_units(target, lags) for lags in _LAGS)))
+    """A young branch's oldest known mean stands in for those before it."""
+    means = [_mean_units(target, lags) for lags in _LAGS]
+    return array_to_vector(F.array(*(F.coalesce(*means[n::-1]) for n in range(len(means)))))

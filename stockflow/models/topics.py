@@ -10,10 +10,10 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.text import cut_before
+from stockflow.functions.text import blanks_to_null
 from stockflow.operators.joins import lookup
 from stockflow.operators.ranking import last_per_key
-from stockflow.plans.intake import parse_tickets
+from stockflow.plans.intake import request_type
 from stockflow.plans.regions import UNKNOWN_REGION
 from stockflow.plans.requests import is_urgent
 from stockflow.scratch import materialize
@@ -67,18 +67,18 @@ def reason_topics(
 
 
 def _clauses(tickets: DataFrame, settings: Settings) -> DataFrame:
-    """``(row_no, tb, clause)`` for the distinct clauses of each urgent ticket's reason."""
-    versions = parse_tickets(tickets, settings=settings).select(
+    """``(row_no, tb, clause)`` for the distinct clauses of each urgent ticket's reasons."""
+    # A form may be filled in more than once, and every reason counts.
+    field = F.lit(f"(?:{settings.reason_label}): ([^\\n]+?) (?:{settings.stock_label}):")
+    versions = blanks_to_null(tickets).select(
         "id",
         F.when(F.col("id").isNull(), F.col("row_no")).alias("unidentified"),
         "row_no",
-        "order_type",
+        request_type(settings).alias("order_type"),
         F.coalesce("tb", F.lit(UNKNOWN_REGION)).alias("tb"),
-        "reason",
+        F.array_join(F.regexp_extract_all("full_desc", field), "\n").alias("reasons"),
     )
-    # Where a form is filled in twice on one line, the reason runs on into the other fields.
-    reason = cut_before(F.col("reason"), f" (?:{settings.stock_label}):")
-    pieces = F.split(F.translate(F.lower(reason), "ё", "е"), _CLAUSE_BREAK)
+    pieces = F.split(F.translate(F.lower("reasons"), "ё", "е"), _CLAUSE_BREAK)
     tidy = F.transform(pieces, lambda piece: F.trim(F.regexp_replace(piece, r"(?U)\s+", " ")))
     return (
         last_per_key(versions, ["id", "unidentified"], ["row_no"])

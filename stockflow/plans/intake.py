@@ -30,8 +30,6 @@ def parse_tickets(
     An unreadable time or branch gives null and keeps the row. ``since`` leaves out the tickets
     that are not known to have been registered at or after it.
     """
-    is_urgent = F.col("short_desc") == settings.urgent_title
-    kind = F.when(is_urgent, schemas.URGENT_REQUEST).otherwise(schemas.AUTOMATIC_REQUEST)
     timed = blanks_to_null(tickets).withColumn("dttm", parse_day_first(F.col("dttm")))
     if since is not None:
         timed = timed.where(F.col("dttm") >= F.lit(since.isoformat()).cast(schemas.LOCAL_TIME))
@@ -39,12 +37,18 @@ def parse_tickets(
         {
             "vsp": key_from_dashes(F.col("vsp_src")),
             "client_short": first_match(F.col("client"), settings.client_name_pattern),
-            "order_type": kind,
+            "order_type": request_type(settings),
         }
     )
     return requests.select("row_no", *schemas.REQUESTS.names, "reason", "tb")
 
 
+def request_type(settings: Settings = DEFAULTS) -> Column:
+    """Whether a ticket is urgent or automatic, which its exact title decides."""
+    is_urgent = F.col("short_desc") == settings.urgent_title
+    return F.when(is_urgent, schemas.URGENT_REQUEST).otherwise(schemas.AUTOMATIC_REQUEST)
+
+
 def sheet_key(code: Column, settings: Settings = DEFAULTS) -> Column:
     """The branch key of a sheet's code, with retired divisions moved to their successors."""
     return remap_prefix(key_from_slash(code), settings.division_successors)

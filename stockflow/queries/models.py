@@ -1,4 +1,8 @@
-"""Models trained on the stored history and judged on its most recent part."""
+"""Models trained on the stored history and judged on its most recent part.
+
+Name a new ``model_folder`` to keep a model with its scores and metrics. Without one, they last
+only as long as the application.
+"""
 
 from datetime import date, timedelta
 
@@ -14,30 +18,40 @@ from stockflow.sources.extracts import Extracts
 _LATEST_CUTOFF = LAST_LOAD - timedelta(days=demand.PERIOD_DAYS)
 
 
-def demand_forecast(spark: SparkSession, folder: str, cutoff: date = _LATEST_CUTOFF) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, folder: str, cutoff: date = _LATEST_CUTOFF, model_folder: str | None = None
+) -> DataFrame:
     """Each branch's predicted sales for two weeks, beside what it sold then and just before."""
     sales = Extracts(spark, folder).sales
-    return demand.forecast_demand(sales, cutoff, scratch_folder(spark, "model"))
+    return demand.forecast_demand(sales, cutoff, model_folder or scratch_folder(spark, "model"))
 
 
 def fulfilment_model(
-    spark: SparkSession, folder: str, split: date = YEAR_START, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    folder: str,
+    split: date = YEAR_START,
+    model_folder: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Each recent urgent request's chance of being served, beside whether it was."""
-    history = Extracts(spark, folder).history
-    return fulfilment.rank_requests(history, split, scratch_folder(spark, "model"), settings)
+    history, model = Extracts(spark, folder).history, model_folder or scratch_folder(spark, "model")
+    return fulfilment.rank_requests(history, split, model, settings)
 
 
-def lead_time_model(spark: SparkSession, folder: str, split: date = YEAR_START) -> DataFrame:
+def lead_time_model(
+    spark: SparkSession, folder: str, split: date = YEAR_START, model_folder: str | None = None
+) -> DataFrame:
     """Each recent delivery's predicted wait in days, beside the true one."""
-    data, model = Extracts(spark, folder), scratch_folder(spark, "model")
+    data, model = Extracts(spark, folder), model_folder or scratch_folder(spark, "model")
     return lead_time.predict_lead_times(data.requests, data.deliveries, split, model)
 
 
-def branch_segments(spark: SparkSession, folder: str, count: int = 4) -> DataFrame:
+def branch_segments(
+    spark: SparkSession, folder: str, count: int = 4, model_folder: str | None = None
+) -> DataFrame:
     """Branches grouped by the days of the week on which they sell."""
     sales = Extracts(spark, folder).sales
-    return segments.segment_branches(sales, scratch_folder(spark, "model"), count)
+    return segments.segment_branches(sales, model_folder or scratch_folder(spark, "model"), count)
 
 
 def request_reason_topics(

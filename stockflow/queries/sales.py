@@ -67,10 +67,15 @@ def employee_postings(spark: SparkSession, folder: str) -> DataFrame:
     return sales_reports.employee_postings(Extracts(spark, folder).sales)
 
 
-def approx_active_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct sellers by division and month, merged from written sketches."""
-    sketches = materialize(estimates.seller_sketches(Extracts(spark, folder).sales))
-    return estimates.active_sellers(sketches)
+def approx_active_sellers(
+    spark: SparkSession, folder: str, sketch_folder: str | None = None
+) -> DataFrame:
+    """Estimated distinct sellers by division and month, merged from written sketches.
+
+    Name a new ``sketch_folder`` to keep the sketches, which merge with those of later runs.
+    """
+    sketches = estimates.seller_sketches(Extracts(spark, folder).sales)
+    return estimates.active_sellers(materialize(sketches, sketch_folder))
 
 
 def approx_daily_sales_quantiles(spark: SparkSession, folder: str) -> DataFrame:

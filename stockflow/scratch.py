@@ -17,14 +17,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return location
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows to a new folder, by default a scratch folder, and read them back.
 
     This cuts lineage, fixes values that depend on partitioning, and shows the planner the true
     size of the rows, which an RDD checkpoint does not.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'rows')}/data"
+    folder = folder or f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -73,6 +73,18 @@ def test_with_little_history_the_forecast_repeats_the_last_period(spark, tmp_pat
     sales = frame(spark, schemas.SALES, "vsp dt expense_cnt", ("A", CUTOFF, 5), ("B", CUTOFF, -2))
     forecast = demand.forecast_demand(sales, CUTOFF, str(tmp_path))
     assert_same_rows(forecast, [("A", 5.0, 0, 5), ("B", 0.0, 0, -2)])
+    assert read_metrics(spark, str(tmp_path))["repeats_baseline"]
+
+
+@pytest.mark.parametrize("periods", [2, 40])
+def test_the_forecast_learns_from_every_period_of_a_short_or_long_history(spark, tmp_path, periods):
+    days = [CUTOFF - timedelta(demand.PERIOD_DAYS * back) for back in range(periods)]
+    rows = ((str(branch), day, 10 * branch) for branch in range(1, 31) for day in days)
+    sales = frame(spark, schemas.SALES, "vsp dt expense_cnt", *rows)
+    forecast = dict(demand.forecast_demand(sales, CUTOFF, str(tmp_path))["vsp", "forecast"].collect())
+    metrics = read_metrics(spark, str(tmp_path))
+    assert (metrics["examples"], metrics["repeats_baseline"]) == (30 * (periods - 1), False)
+    assert forecast["5"] == pytest.approx(50, rel=0.01)
 
 
 def test_served_requests_rank_higher(spark, sample, tmp_path):
@@ -194,6 +206,15 @@ def test_topics_unite_the_forms_of_a_word_and_count_each_ticket_once(spark):
     )
 
 
+@pytest.mark.parametrize("gap", [" ", "\n"])
+def test_both_reasons_of_a_form_filled_in_twice_count(spark, gap):
+    form = f"Причина: брак Остаток: 1 Отделение: 38-17-5{gap}Причина: ярмарка Остаток: 2"
+    ticket = (1, "север", "Заказ SIM-карт", form)
+    tickets = frame(spark, schemas.TICKET_EXPORT, "row_no tb short_desc full_desc", ticket)
+    found = topics.reason_topics(tickets, least_tickets=1).select("topic", "tickets")
+    assert_same_rows(found, [("брак", 1), ("ярмарка", 1)])
+
+
 def test_topics_are_distinct_within_a_region(spark, any_folder):
     rows = models.request_reason_topics(spark, any_folder).collect()
     assert len({(row.tb, row.topic) for row in rows}) == len(rows)
