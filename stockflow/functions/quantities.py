@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from stockflow.functions.text import matches
 from stockflow.schemas import CARDS
 
-# Beyond what a card count can hold, yet small enough to be added up in hundredths.
-_ABSURD_CARDS = 2 * 10**16
-
 
 def as_cards(number: Column) -> Column:
     """Narrow a number to the type of card counts. An absurd one gives null, not a failed job."""
@@ -18,13 +15,11 @@ def as_cards(number: Column) -> Column:
 
 
 def to_hundredths(cards: Column) -> Column:
-    """Cards as whole hundredths, which add up exactly and much faster than wide decimals."""
-    held = (
-        F.when(cards > _ABSURD_CARDS, _ABSURD_CARDS)
-        .when(cards < -_ABSURD_CARDS, -_ABSURD_CARDS)
-        .otherwise(cards)
-    )
-    return (held * 100).cast("bigint")
+    """Cards as whole hundredths, which add up exactly and much faster than wide decimals.
+
+    A count too large for that is null.
+    """
+    return F.try_multiply(cards, F.lit(100).cast("bigint")).try_cast("bigint")
 
 
 def from_hundredths(hundredths: Column) -> Column:

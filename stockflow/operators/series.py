@@ -24,27 +24,36 @@ def days_before(key: str, day: str, days: int) -> WindowSpec:
 
 
 def floored_balance(
-    steps: DataFrame, key: str, order: Sequence[str], change: Column, reset: Column
+    steps: DataFrame,
+    key: str,
+    order: Sequence[str],
+    change: Column,
+    reset: Column,
+    is_reset: Column | None = None,
 ) -> DataFrame:
     """Add ``balance``: a running sum from 0 that is raised to 0 after every step.
 
-    Where ``reset`` is not null, the balance restarts from it and the step's change is ignored.
-    ``previous_balance``, that of the step before, is added too.
+    Where ``is_reset`` holds, by default where ``reset`` is not null, the balance restarts from
+    ``reset`` and the step's change is ignored. ``previous_balance``, that of the step before, is
+    added too. A null amount or an overflow leaves the balance null until the next reset.
 
     Each raise moves all later balances, so clamping a running sum is wrong. The recursion has a
     closed form (Lindley, "The theory of queues with a single server", 1952): since the last
     reset, the running sum less its lowest point below zero. All its windows share one shuffle.
     """
+    is_reset = reset.isNotNull() if is_reset is None else is_reset
+    amount = F.when(is_reset, reset).otherwise(change)
     since_reset = so_far([key, "_resets"], order)
+    is_known = F.min(amount.isNotNull() & F.col("_level").isNotNull()).over(since_reset)
+    deficit = F.least(F.min("_level").over(since_reset), F.lit(0))
     # This is the same order as ``order``, spelled so that the rows need no further sort.
     in_order = Window.partitionBy(key).orderBy("_resets", *order)
     return (
-        steps.withColumn("_resets", F.count(reset).over(so_far([key], order)))
-        .withColumn("_level", F.sum(F.coalesce(reset, change)).over(since_reset))
-        .withColumn("_deficit", F.least(F.min("_level").over(since_reset), F.lit(0)))
-        .withColumn("balance", F.col("_level") - F.col("_deficit"))
+        steps.withColumn("_resets", F.sum(is_reset.cast("int")).over(so_far([key], order)))
+        .withColumn("_level", F.try_sum(amount).over(since_reset))
+        .withColumn("balance", F.when(is_known, F.try_subtract("_level", deficit)))
         .withColumn("previous_balance", F.lag("balance").over(in_order))
-        .drop("_resets", "_level", "_deficit")
+        .drop("_resets", "_level")
     )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +24,21 @@ STEP_ORDER = ("dt", "phase")
 
 @dataclass(frozen=True)
 class Ledger:
-    """One row per branch, active day and phase, and the last day that the rows cover."""
+    """The movements of the days after ``start`` through ``end``, and the stock that results."""
 
-    rows: DataFrame
+    moves: DataFrame
+    start: date
     end: date | None
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """One row per branch, active day and phase."""
+        return replay(self.moves)
+
+    def of_branches(self, branches: DataFrame) -> Ledger:
+        """The ledger of the branches in a column ``vsp``. The others are not replayed."""
+        return replace(self, moves=self.moves.join(branches, "vsp", "left_semi"))
+
     @property
     def last_day(self) -> Column:
         return date_literal(self.end)
@@ -93,7 +104,7 @@ def build_ledger(
         moves = moves.unionByName(opening, allowMissingColumns=True)
     if net_same_day:
         moves = moves.withColumn("phase", F.lit(TRADING))
-    return Ledger(replay(moves.where(F.col("dt") <= date_literal(end))), end)
+    return Ledger(moves.where(F.col("dt") <= date_literal(end)), start, end)
 
 
 def movements(history: History) -> DataFrame:
@@ -118,7 +129,8 @@ def replay(moves: DataFrame) -> DataFrame:
     """Turn movements, with or without ``opening`` balances, into ledger rows.
 
     A reported stock replaces the balance, that day's sales included, and no balance is negative.
-    ``real_balance`` is what the step would have given without either correction.
+    ``real_balance`` is what the step would have given without either correction. A balance is exact,
+    or null where it rests on a figure too large to add up.
 
     Movements are summed per branch, day and phase before the shuffle by branch, so the busiest
     branch brings at most two rows a day to its window.
@@ -134,9 +146,14 @@ def replay(moves: DataFrame) -> DataFrame:
             F.max("reported").alias("reported"),
         )
     )
-    change = F.col("delivery") - to_hundredths(F.col("sales"))
+    change, reported = F.try_subtract("delivery", to_hundredths(F.col("sales"))), F.col("reported")
     balanced = floored_balance(
-        steps, "vsp", STEP_ORDER, change + F.col("opening"), reset=to_hundredths(F.col("reported"))
+        steps,
+        "vsp",
+        STEP_ORDER,
+        F.try_add(change, "opening"),
+        reset=to_hundredths(reported),
+        is_reset=reported.isNotNull(),
     )
     return balanced.select(
         "vsp",
@@ -144,7 +161,7 @@ def replay(moves: DataFrame) -> DataFrame:
         "sales",
         from_hundredths(F.col("delivery")).alias("delivery"),
         F.zeroifnull("reported").alias("order_balance"),
-        F.col("reported").isNotNull().cast("int").alias("is_order_balance"),
+        reported.isNotNull().cast("int").alias("is_order_balance"),
         from_hundredths(F.col("balance")).alias("balance"),
-        from_hundredths(F.col("previous_balance") + change).alias("real_balance"),
+        from_hundredths(F.try_add("previous_balance", change)).alias("real_balance"),
     )
