@@ -2,7 +2,7 @@
 
 import tomllib
 from argparse import ArgumentParser, Namespace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from stockflow.cli.options import AddParser, show, store_command
 from stockflow.history import History
 from stockflow.jobs import snapshots
 from stockflow.jobs.loads import Operations
-from stockflow.jobs.refresh import STEPS, Inputs, refresh
+from stockflow.jobs.refresh import STEPS, Dates, Inputs, refresh
 from stockflow.jobs.screening import quarantine_inputs
 from stockflow.plans import quality
 from stockflow.sources import inputs
@@ -29,6 +29,7 @@ _STREAMS = ("tickets", "operations", "history")
 def add_commands(add_parser: AddParser) -> None:
     parser = store_command(add_parser, "import", _import)
     parser.add_argument("--extracts", required=True, help="a folder of stored_*.parquet")
+    parser.add_argument("--by-month", action="store_true", help="fewer files, for a small network")
 
     parser = store_command(add_parser, "refresh", _refresh)
     parser.add_argument("--as-of", type=date.fromisoformat, required=True, metavar="DATE")
@@ -39,6 +40,9 @@ def add_commands(add_parser: AddParser) -> None:
     source.add_argument("--warehouse", type=Path, help="a TOML file with url, table and properties")
     parser.add_argument("--checkpoint", type=date.fromisoformat, help="the snapshot to resume from")
     parser.add_argument("--format", choices=FORMATS, default="csv")
+    parser.add_argument("--tickets-since", type=datetime.fromisoformat, help="skip older tickets")
+    parser.add_argument("--reload-start", type=date.fromisoformat, help="reload sales from this day")
+    parser.add_argument("--ledger-end", type=date.fromisoformat, help="the day of the snapshot")
 
     parser = store_command(add_parser, "screen", _screen)
     _add_input_files(parser, required=True)
@@ -54,6 +58,7 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("kind", choices=_STREAMS)
     parser.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     parser.add_argument("--divisions", help="the division list as workbooks, for regional totals")
+    parser.add_argument("--buckets", type=int, default=64, help="partitions of new stock tables")
     parser.add_argument("--interval", help='keep polling, for example "5 minutes"')
 
 
@@ -75,7 +80,7 @@ def _import(spark: SparkSession, options: Namespace) -> None:
     # The files' own schemas are used, so that a missing column fails and is not filled with nulls.
     files = {name: f"{options.extracts}/stored_{name}.parquet" for name in LAYOUTS}
     tables = {name: spark.read.parquet(file) for name, file in files.items()}
-    Store(spark, options.store).fill(**tables)
+    Store(spark, options.store, coarse=options.by_month).fill(**tables)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -90,6 +95,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         options.steps,
         options.format,
         options.settings,
+        Dates(options.tickets_since, options.reload_start, options.ledger_end),
     )
     if review:
         print(review.folder)
@@ -149,7 +155,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             arrivals(schemas.SALES, "sales"),
         )
         writers = [
-            stock.branch_stock(history, store, settings),
+            stock.branch_stock(history, store, settings, options.buckets),
             requests.request_bursts(history.requests, store, settings),
             deliveries.distinct_deliveries(history.deliveries, store, settings),
             deliveries.delivery_matches(history.requests, history.deliveries, store),

@@ -1,10 +1,14 @@
 """The three tables that every stock computation starts from."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.scratch import materialize
+
 
 @dataclass(frozen=True)
 class History:
@@ -14,6 +18,14 @@ class History:
     deliveries: DataFrame
     sales: DataFrame
 
+    def by_day(self) -> History:
+        """The history with sales summed per branch and day, and written down.
+
+        That is all the ledger and the review need, so they can share one scan of the largest table.
+        """
+        totals = self.sales.groupBy("vsp", "dt").agg(F.sum("expense_cnt").alias("expense_cnt"))
+        return replace(self, sales=materialize(totals))
+
     def activity(self) -> DataFrame:
         """Every row of the three tables as ``(table_name, vsp, dt, cards)``."""
         return (

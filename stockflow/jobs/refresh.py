@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from stockflow.jobs import loads
 from stockflow.jobs.publishing import publish_review
-from stockflow.jobs.snapshots import save_closing_stock, stored_ledger
+from stockflow.jobs.snapshots import save_closing_stock, saved_snapshot
+from stockflow.plans.ledger import build_ledger
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.store import Store
 
@@ -38,6 +39,15 @@ class Inputs:
         return [step for step in needs if step in steps and all(x is None for x in needs[step])]
 
 
+@dataclass(frozen=True)
+class Dates:
+    """Dates in place of a run's own: the earliest ticket, the first day of sales, the last day."""
+
+    tickets_since: date | datetime | None = None
+    reload_start: date | None = None
+    ledger_end: date | None = None
+
+
 @dataclass(frozen=True)
 class Review:
     """A published review and the folder that holds it."""
@@ -54,6 +64,7 @@ def refresh(
     steps: Collection[str] = STEPS,
     file_format: str = "csv",
     settings: Settings = DEFAULTS,
+    dates: Dates = Dates(),
 ) -> Review | None:
     """Run the chosen steps, always in the order of ``STEPS``, each on what the last one left.
 
@@ -69,22 +80,27 @@ def refresh(
         raise ValueError(f"No input was given for the steps {starved}")
 
     if "requests" in steps:
-        loads.load_requests(store, inputs.tickets, settings=settings)
+        loads.load_requests(store, inputs.tickets, dates.tickets_since, settings)
         logger.info("Loaded requests")
     if "deliveries" in steps:
         loads.load_deliveries(store, inputs.auto_sheet, inputs.urgent_sheet, settings)
         logger.info("Loaded deliveries")
     if "sales" in steps:
-        start = loads.refresh_sales(store, inputs.operations, run=str(as_of), settings=settings)
+        run = str(as_of)
+        start = loads.refresh_sales(store, inputs.operations, dates.reload_start, run, settings)
         logger.info("Reloaded sales from %s", start)
+    if "snapshot" not in steps and "review" not in steps:
+        return None
+
+    history, end = store.history().by_day(), dates.ledger_end or store.horizon()
     if "snapshot" in steps:
-        ledger = stored_ledger(store, settings=settings)
-        save_closing_stock(store.balances, ledger)
-        logger.info("Saved the closing stock of %s", ledger.end)
+        save_closing_stock(store.balances, build_ledger(history, end=end, settings=settings))
+        logger.info("Saved the closing stock of %s", end)
     if "review" not in steps:
         return None
     folder = f"{store.root}/reports/review-{as_of}-{uuid4().hex[:8]}"
-    ledger = stored_ledger(store, checkpoint, settings)
-    rows = publish_review(store.history(), ledger, as_of, folder, file_format, settings)
+    snapshot = saved_snapshot(store, checkpoint)
+    ledger = build_ledger(history, checkpoint, end, snapshot, settings=settings)
+    rows = publish_review(history, ledger, as_of, folder, file_format, settings)
     logger.info("Published the review to %s", folder)
     return Review(rows, folder)

@@ -3,6 +3,8 @@
 import logging
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from stockflow.plans.ledger import Ledger, build_ledger
 from stockflow.plans.stock import month_end_stock
 from stockflow.settings import DEFAULTS, Settings
@@ -16,11 +18,16 @@ def stored_ledger(
     store: Store, checkpoint: date | None = None, settings: Settings = DEFAULTS
 ) -> Ledger:
     """The ledger of a store, from all its history or resumed from the snapshot of a day."""
+    history, snapshot = store.history(since=checkpoint), saved_snapshot(store, checkpoint)
+    return build_ledger(history, checkpoint, store.horizon(), snapshot, settings=settings)
+
+
+def saved_snapshot(store: Store, checkpoint: date | None) -> DataFrame | None:
+    """The balances saved for a day, if a day is named."""
     snapshot = store.balances.read_between(checkpoint, checkpoint) if checkpoint else None
     if checkpoint and not snapshot.inputFiles():
         logger.warning("No snapshot is saved for %s, so every branch resumes from 0", checkpoint)
-    history = store.history(since=checkpoint)
-    return build_ledger(history, checkpoint, store.horizon(), snapshot, settings=settings)
+    return snapshot
 
 
 def save_closing_stock(balances: Table, ledger: Ledger) -> None:

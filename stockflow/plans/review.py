@@ -12,8 +12,16 @@ from stockflow.functions.text import matching_labels
 from stockflow.history import History
 from stockflow.operators.joins import lookup
 from stockflow.operators.ranking import top_per_key
+from stockflow.operators.series import asof_join
 from stockflow.plans.ledger import Ledger, closing_balance
-from stockflow.plans.requests import is_open, is_urgent, previous_requests, with_stock_before
+from stockflow.plans.requests import (
+    by_each_key,
+    is_open,
+    is_urgent,
+    previous_requests,
+    with_stock_before,
+)
+from stockflow.scratch import materialize
 from stockflow.settings import DEFAULTS, Settings
 
 _REQUEST = ("id", "dttm", "dep_id", "vsp", "status", "address", "client_short", "phone")
@@ -23,56 +31,47 @@ _MONTHLY_SALES = ("sales_current", "sales_prev1", "sales_prev2")
 
 def open_requests(history: History, as_of: date, settings: Settings = DEFAULTS) -> DataFrame:
     """Open requests of both kinds with a related request, the latest delivery and recent sales."""
-    pending = history.requests.where(is_open(settings))
+    pending = materialize(history.requests.where(is_open(settings)))
     branches = _with_branch_facts(_branches_of(pending), history, as_of)
     described = _with_related_request(pending, history, branches, settings)
     return described.select(*_REQUEST, "id_prev_14", *_LAST_DELIVERY, "sales_all", *_MONTHLY_SALES)
 
 
 def review_requests(
-    history: History,
-    ledger: Ledger,
-    as_of: date,
-    as_filed: bool = False,
-    settings: Settings = DEFAULTS,
+    history: History, ledger: Ledger, as_of: date, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Open urgent requests with their branch's history, its computed stock and ``flags``.
 
     A request is flagged if it repeats another, if its branch's latest delivery falls in the month
     of ``as_of``, or if the ledger shows far more stock than the branch reports.
 
-    By default a branch's requests are judged together: the related request may be a later one,
-    and all share the stock before the latest of them. With ``as_filed`` each is judged by the
-    request and the stock that came before it.
+    A branch's requests are judged together: the related request may be a later one, and all share
+    the stock before the latest of them. Only the branches that have such requests are replayed.
     """
-    pending = history.requests.where(is_open(settings) & is_urgent())
-    branches = _branches_of(pending)
-    if as_filed:
-        related = pending.join(previous_requests(history.requests, settings), "id", "left")
-        stocked = with_stock_before(related.withColumnRenamed("prev_id", "id_prev_14"), ledger)
-        described = lookup(stocked, _with_branch_facts(branches, history, as_of), ["vsp"])
-    else:
-        branches = _with_branch_facts(_stock_before_latest(branches, ledger), history, as_of)
-        described = _with_related_request(pending, history, branches, settings)
-    this_month = month_start(date_literal(as_of))
-    rules = {
-        settings.repeat_flag: F.col("id_prev_14").isNotNull(),
-        settings.delivered_flag: month_start("dt_prev_delivery") == this_month,
-        settings.surplus_flag: is_surplus(F.col("calc_balance"), F.col("balance"), settings),
-    }
-    return described.select(
-        *_REQUEST,
-        "order_count",
-        F.col("balance").alias("balance_from_order"),
-        "calc_balance",
-        "id_prev_14",
-        *_LAST_DELIVERY,
-        "delivery_all",
-        "sales_all",
-        *_MONTHLY_SALES,
-        F.to_date("dttm").alias("dt"),
-        matching_labels(rules).alias("flags"),
-    )
+    pending = materialize(history.requests.where(is_open(settings) & is_urgent()))
+    stocked = _stock_before_latest(_branches_of(pending), ledger.of_branches(pending))
+    branches = _with_branch_facts(stocked, history, as_of)
+    described = _with_related_request(pending, history, branches, settings)
+    return _flagged(described, date_literal(as_of), settings)
+
+
+def review_as_filed(
+    history: History, ledger: Ledger, as_of: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The review with each request judged only by what came before it.
+
+    The related request is an earlier one, and the delivery and the stock are the last before the
+    request's day. The delivery counts if it fell in the request's own month. So nothing that
+    happens later changes a flag; only the totals shown beside them run to ``as_of``.
+    """
+    pending = materialize(history.requests.where(is_open(settings) & is_urgent()))
+    related = pending.join(previous_requests(history.requests, settings), "id", "left")
+    related = materialize(related.withColumnRenamed("prev_id", "id_prev_14"))
+    stocked = materialize(with_stock_before(related, ledger.of_branches(pending)))
+    daily = history.deliveries.groupBy("vsp", "dt").agg(_latest_delivery())
+    supplied = materialize(asof_join(stocked, daily.select("vsp", "dt", "latest.*"), "vsp", "dt"))
+    totals = _with_branch_facts(_branches_of(pending), history, as_of).drop(*_LAST_DELIVERY)
+    return _flagged(lookup(supplied, totals, ["vsp"]), F.col("dttm"), settings)
 
 
 def review_backtest(history: History, ledger: Ledger, settings: Settings = DEFAULTS) -> DataFrame:
@@ -112,6 +111,36 @@ def is_surplus(computed: Column, reported: Column, settings: Settings = DEFAULTS
     return ((computed > settings.surplus_floor) & (computed >= reported * ratio)).eqNullSafe(True)
 
 
+def _flagged(described: DataFrame, judged_on: Column, settings: Settings) -> DataFrame:
+    rules = {
+        settings.repeat_flag: F.col("id_prev_14").isNotNull(),
+        settings.delivered_flag: month_start("dt_prev_delivery") == month_start(judged_on),
+        settings.surplus_flag: is_surplus(F.col("calc_balance"), F.col("balance"), settings),
+    }
+    return described.select(
+        *_REQUEST,
+        "order_count",
+        F.col("balance").alias("balance_from_order"),
+        "calc_balance",
+        "id_prev_14",
+        *_LAST_DELIVERY,
+        "delivery_all",
+        "sales_all",
+        *_MONTHLY_SALES,
+        F.to_date("dttm").alias("dt"),
+        matching_labels(rules).alias("flags"),
+    )
+
+
+def _latest_delivery() -> Column:
+    delivery = F.struct(
+        F.col("dt").alias("dt_prev_delivery"),
+        F.col("id").alias("id_prev_delivery"),
+        F.col("delivery_cnt").alias("count_prev_delivery"),
+    )
+    return F.max(delivery).alias("latest")
+
+
 def _branches_of(pending: DataFrame) -> DataFrame:
     """The branches that have pending requests, and the day of the latest as ``asked_dt``.
 
@@ -123,14 +152,9 @@ def _branches_of(pending: DataFrame) -> DataFrame:
 
 def _with_branch_facts(branches: DataFrame, history: History, as_of: date) -> DataFrame:
     """Add each branch's latest delivery and its delivered and sold totals."""
-    delivery = F.struct(
-        F.col("dt").alias("dt_prev_delivery"),
-        F.col("id").alias("id_prev_delivery"),
-        F.col("delivery_cnt").alias("count_prev_delivery"),
-    )
     delivered = (
         history.deliveries.groupBy("vsp")
-        .agg(F.max(delivery).alias("latest"), as_cards(F.sum("delivery_cnt")).alias("delivery_all"))
+        .agg(_latest_delivery(), as_cards(F.sum("delivery_cnt")).alias("delivery_all"))
         .select("vsp", "latest.*", "delivery_all")
     )
 
@@ -160,26 +184,17 @@ def _with_related_request(
     """Add the branch's columns, and as ``id_prev_14`` the latest recent request sharing a key.
 
     A related request may be of any later time, so it is always one of the two latest of the branch
-    or of the department. Two small lookups thus replace a join on "branch or department".
+    or of the department. One ranking by both keys thus replaces a join on "branch or department".
     """
-    by_branch = branches.join(_two_latest(history.requests, "vsp"), "vsp", "left")
-    by_department = _two_latest(history.requests, "dep_id")
-    described = lookup(lookup(pending, by_department, ["dep_id"]), by_branch, ["vsp"])
-    earliest = F.date_sub(F.to_date("dttm"), settings.repeat_days)
-    candidates = (F.col(f"{key}_{rank}") for key in ("vsp", "dep_id") for rank in ("last", "prior"))
-    related = F.greatest(
-        *(
-            F.when((other["id"] != F.col("id")) & (F.to_date(other["dttm"]) >= earliest), other)
-            for other in candidates
-        )
-    )
-    return described.withColumn("id_prev_14", related["id"])
-
-
-def _two_latest(requests: DataFrame, key: str) -> DataFrame:
-    known = requests.where(F.col(key).isNotNull() & F.col("dttm").isNotNull())
-    latest = top_per_key(known, [key], [F.desc("dttm"), F.desc("id")], 2, "recency")
-    request = F.struct("dttm", "id")
-    return latest.groupBy(key).agg(
-        F.max(request).alias(f"{key}_last"), F.min(request).alias(f"{key}_prior")
+    count, key = pending.count(), ["kind", "key"]
+    asked = by_each_key(pending).select("id", "dttm", *key)
+    latest = top_per_key(by_each_key(history.requests), key, [F.desc("dttm"), F.desc("id")], 2, "n")
+    candidates = latest.select(*key, F.struct("dttm", "id").alias("other"))
+    is_recent = F.to_date("other.dttm") >= F.date_sub(F.to_date("dttm"), settings.repeat_days)
+    related = (
+        lookup(asked, candidates, key, count)
+        .where((F.col("other.id") != F.col("id")) & is_recent)
+        .groupBy("id")
+        .agg(F.max("other")["id"].alias("id_prev_14"))
     )
+    return lookup(pending, branches, ["vsp"], count).join(related, "id", "left")

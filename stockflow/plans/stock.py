@@ -1,9 +1,12 @@
 """What the ledger says about stock: losses, empty shelves, totals, cover and transfers."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.dates import month_start
+from stockflow.functions.dates import date_literal, month_start
 from stockflow.functions.keys import division_of
 from stockflow.functions.quantities import as_cards, sum_or_zero, to_hundredths
 from stockflow.operators.ordered import OrderedGroups
@@ -121,30 +124,44 @@ def roll_forward(ledger: Ledger) -> DataFrame:
 
 
 def snapshot_drift(ledger: Ledger, balances: DataFrame) -> DataFrame:
-    """Per saved snapshot, how far its branches differ from the ledger at the end of that day.
+    """Per saved snapshot, how far resuming from it would start from the ledger's stock that day.
 
-    Late rows change history after a snapshot is taken, so this tells which ones are still safe to
-    resume from. A branch saved twice counts with its sum, as it does on resuming, and a branch
-    that the ledger does not know yet should hold 0.
+    Late rows change history after a snapshot is taken; it is safe only if ``drifted`` is 0. As on
+    resuming, a branch counts with the sum of its saved balances but at least 0, and a branch that
+    is not saved with 0. Stocked branches of that kind are ``missing`` and count as drifted, though
+    not towards ``max_abs_drift``. A snapshot outside the ledger's days cannot be judged: null.
     """
     saved = (
-        balances.where(F.col("dt") <= ledger.last_day)
-        .groupBy("vsp", "dt")
-        .agg(F.sum("balance").alias("saved"))
+        balances.groupBy("vsp", "dt")
+        .agg(F.greatest(F.sum("balance"), F.lit(0)).alias("saved"))
         .withColumn("morning", F.date_add("dt", 1))
     )
     steps = ledger.rows.select("vsp", F.col("dt").alias("morning"), "phase", "balance")
-    drift = F.col("saved") - F.zeroifnull("balance")
-    return (
+    held = F.zeroifnull("balance")
+    compared = (
         asof_join(saved, steps, "vsp", "morning", within_day=["phase"])
         .groupBy("dt")
         .agg(
             F.count("*").alias("branches"),
-            F.count_if(drift != 0).alias("drifted"),
-            as_cards(F.sum(drift)).alias("net_drift"),
-            as_cards(F.max(F.abs(drift))).alias("max_abs_drift"),
+            F.count_if(F.col("saved") != held).alias("unequal"),
+            F.count_if(held > 0).alias("stocked_and_saved"),
+            F.sum(held).alias("stock_of_saved"),
+            F.sum("saved").alias("saved"),
+            F.max(F.abs(F.col("saved") - held)).alias("worst"),
         )
     )
+    network = _network_stock(ledger, [day for (day,) in balances.select("dt").distinct().collect()])
+    missing = F.zeroifnull("stocked") - F.col("stocked_and_saved")
+    measures = {
+        "drifted": F.col("unequal") + missing,
+        "missing": missing,
+        "missing_cards": as_cards(F.zeroifnull("stock") - F.col("stock_of_saved")),
+        "net_drift": as_cards(F.col("saved") - F.zeroifnull("stock")),
+        "max_abs_drift": as_cards(F.col("worst")),
+    }
+    is_covered = F.col("dt").between(date_literal(ledger.start), ledger.last_day)
+    judged = (F.when(is_covered, value).alias(name) for name, value in measures.items())
+    return compared.join(network, "dt", "left").select("dt", "branches", *judged)
 
 
 def days_of_cover(
@@ -207,6 +224,25 @@ def transfer_plan(ledger: Ledger) -> DataFrame:
     )
 
 
+def _network_stock(ledger: Ledger, days: Sequence[date]) -> DataFrame:
+    """The ``stocked`` branches and their ``stock`` at the end of some days.
+
+    Changes are summed per day before they meet those days, so no branch is paired with a date.
+    """
+    levels = {"stocked": (F.col("balance") > 0).cast("int"), "stock": F.col("balance")}
+    by_branch = Window.partitionBy("vsp").orderBy("dt")
+    wanted = F.array(*map(date_literal, days)).cast("array<date>")
+    return (
+        ledger.days()
+        .withColumns({n: level - F.lag(level, 1, 0).over(by_branch) for n, level in levels.items()})
+        .groupBy("dt")
+        .agg(*(F.sum(name).alias(name) for name in levels))
+        .withColumn("dt", F.explode(F.filter(wanted, lambda day: day >= F.col("dt"))))
+        .groupBy("dt")
+        .agg(*(F.sum(name).alias(name) for name in levels))
+    )
+
+
 def _stock_and_demand(ledger: Ledger) -> DataFrame:
     is_recent = F.col("dt") > F.date_sub(ledger.last_day, COVER_DAYS)
     sold = F.greatest(sum_or_zero(F.when(is_recent, F.col("sales"))), F.lit(0))

@@ -1,7 +1,8 @@
 """The SQL definitions of the queries, which the tests run on DuckDB as an independent check.
 
 A definition favours the plainest statement of a result over speed. It may read other definitions
-as if they were tables, and names them in a comment line that starts with ``-- uses:``.
+as if they were tables, and names them in a comment line that starts with ``-- uses:``. Or it
+writes ``@name`` to have one evaluated in place, where it may have put other rows for a table.
 """
 
 import re
@@ -19,7 +20,8 @@ def definition(name: str, *folders: Path) -> str:
         text = files[part].read_text(encoding="utf-8")
         for used in re.findall(r"\w+", " ".join(re.findall(r"(?m)^-- uses:(.*)", text))):
             gather(used)
-        parts.setdefault(part, text)
+        in_place = re.sub(r"@(\w+)", lambda other: f"({definition(other[1], *folders)})", text)
+        parts.setdefault(part, in_place)
 
     gather(name)
     views = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())

@@ -22,22 +22,20 @@ def review_requests(
 ) -> DataFrame:
     """Open urgent requests with their history and computed stock, the doubtful ones flagged."""
     data = Extracts(spark, folder)
-    ledger = build_ledger(data.history, checkpoint, balances=data.balances, settings=settings)
+    history = data.history.by_day()
+    ledger = build_ledger(history, checkpoint, balances=data.balances, settings=settings)
     report = f"{scratch_folder(spark, 'report')}/review"
-    return publish_review(data.history, ledger, as_of, report, settings=settings)
+    return publish_review(history, ledger, as_of, report, settings=settings)
 
 
 def review_as_filed(
-    spark: SparkSession,
-    folder: str,
-    as_of: date = LAST_LOAD,
-    checkpoint: date = YEAR_START,
-    settings: Settings = DEFAULTS,
+    spark: SparkSession, folder: str, as_of: date = LAST_LOAD, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The review with each request judged only by the request and the stock that preceded it."""
-    data = Extracts(spark, folder)
-    ledger = build_ledger(data.history, checkpoint, balances=data.balances, settings=settings)
-    return review.review_requests(data.history, ledger, as_of, as_filed=True, settings=settings)
+    """The review with each request judged only by the request, delivery and stock before it."""
+    history = Extracts(spark, folder).history.by_day()
+    # The common horizon would not do as the end, because later rows move it.
+    ledger = build_ledger(history, end=date.max, settings=settings)
+    return review.review_as_filed(history, ledger, as_of, settings)
 
 
 def open_requests(

@@ -1,16 +1,18 @@
 """The stock ledger and what follows from it."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.jobs import snapshots
-from stockflow.plans import stock
+from stockflow.jobs.refresh import STEPS, Dates, Inputs, refresh
+from stockflow.plans import corrections, stock
 from stockflow.plans.ledger import Ledger, build_ledger
-from stockflow.queries.report_dates import YEAR_START
+from stockflow.queries.report_dates import LAST_LOAD, YEAR_START
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
-from stockflow.sources.store import Store
+from stockflow.sources.store import LAYOUTS, Store
 
 
 def stock_ledger(
@@ -91,8 +93,9 @@ def stock_roll_forward(
 
 def snapshot_drift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far each saved snapshot is from the ledger, and so whether to resume from it."""
-    balances = Extracts(spark, folder).balances
-    return stock.snapshot_drift(_full_ledger(spark, folder, settings), balances)
+    data = Extracts(spark, folder)
+    ledger = build_ledger(data.history.by_day(), settings=settings)
+    return stock.snapshot_drift(ledger, data.balances)
 
 
 def days_of_cover(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,5 +111,41 @@ def stock_transfer_plan(
     return stock.transfer_plan(_full_ledger(spark, folder, settings))
 
 
+def undelivered_stock(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each branch's computed stock comes from parcels that never arrived."""
+    data = Extracts(spark, folder)
+    return corrections.undelivered_stock(data.history.by_day(), data.delivery_statuses, settings)
+
+
+def retired_key_impact(
+    spark: SparkSession,
+    folder: str,
+    retired: str = "0029",
+    successor: str = "8647",
+    as_of: date = LAST_LOAD,
+    checkpoint: date = YEAR_START,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """How stock and flags would change if a retired division's requests moved to its successor."""
+    data, move = Extracts(spark, folder), replace(settings, division_successors={retired: successor})
+    return corrections.retired_key_impact(data.history, data.balances, as_of, checkpoint, move)
+
+
+def restate_closing_stock(
+    spark: SparkSession,
+    folder: str,
+    first: date = LAST_LOAD.replace(day=1),
+    day: date = LAST_LOAD,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """A past day's snapshot before and after tickets and sales are reloaded from ``first`` on."""
+    data = Extracts(spark, folder)
+    store = Store.sandbox(spark, **{name: data.read_stored(name) for name in LAYOUTS})
+    arrived = Inputs(data.tickets, data.auto_sheet, data.urgent_sheet, data.operations)
+    dates = Dates(tickets_since=first, reload_start=first, ledger_end=day)
+    refresh(store, arrived, day, steps=set(STEPS) - {"review"}, settings=settings, dates=dates)
+    return corrections.restatement(data.balances, store.balances.read(), store.history(), first, day)
+
+
 def _full_ledger(spark: SparkSession, folder: str, settings: Settings) -> Ledger:
     return build_ledger(Extracts(spark, folder).history, settings=settings)

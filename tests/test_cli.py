@@ -4,13 +4,16 @@ from datetime import date
 
 import pytest
 
+from stockflow import schemas
 from stockflow.cli import main
 from stockflow.jobs.refresh import Inputs, refresh
+from stockflow.models import artifacts
 from stockflow.queries import stock
 from stockflow.sources import inputs, xlsx
 from stockflow.sources.delimited import csv_writer
 from stockflow.sources.store import LAYOUTS, Store
 from stockflow.sources.workbooks import write_workbooks
+from tests.builders import frame
 from tests.compare import assert_same_rows
 
 
@@ -80,6 +83,57 @@ def test_sql_commands(stockflow, store):
         sql("delete", "absent", where="true")
 
 
+def test_sql_commands_read_other_tables_and_name_some_columns(spark, stockflow, store, tmp_path):
+    def sql(*words, **options):
+        return stockflow(*words, store=store.root, **options)
+
+    store.fill(requests=frame(spark, schemas.REQUESTS, "id vsp", ("R1", "A"), ("R2", "B")))
+    saved = tmp_path / "insert.sql"
+    saved.write_text("SELECT 1 AS delivery_type, 'R' || id AS id FROM range(3); -- three parcels")
+    assert sql("insert", "deliveries", file=saved)[-1] == "3"
+    with pytest.raises(ValueError, match="not a unique id"):
+        sql("insert", "deliveries", sql="SELECT 'R1' AS id")
+    assert sql("delete", "deliveries", where="id NOT IN (SELECT id FROM requests)")[-1] == "1"
+    branch = "vsp = (SELECT vsp FROM requests WHERE requests.id = deliveries.id)"
+    of_b = "id IN (SELECT id FROM requests WHERE vsp = 'B')"
+    assert sql("update", "deliveries", set=branch, where=of_b)[-1] == "1"
+    stored = store.deliveries.read()["id", "vsp", "delivery_type", "dt"]
+    assert_same_rows(stored, [("R1", None, 1, None), ("R2", "B", 1, None)])
+
+
+def test_refresh_takes_its_three_dates(spark, stockflow, store, tmp_path):
+    form = "Остаток: 50 Отделение: 38-17-5"
+    filed = [("old", "1.3.2020 11:59", form), ("new", "1.3.2020 12:00", form)]
+    sold = [(435, 118, "38_17_5", date(2020, 3, day), day) for day in (2, 3, 4, 5)]
+    names = "product_id operation_id urf_code_uni date_report quantity"
+    tickets, operations = str(tmp_path / "tickets"), str(tmp_path / "operations")
+    csv_writer(frame(spark, schemas.TICKET_EXPORT, "id dttm full_desc", *filed)).save(tickets)
+    frame(spark, schemas.OPERATIONS, names, *sold).write.parquet(operations)
+    stockflow(
+        *("refresh", "--steps", "requests", "sales", "snapshot"),
+        store=store.root,
+        as_of="2020-03-20",
+        tickets=tickets,
+        operations=operations,
+        tickets_since="2020-03-01 12:00",
+        reload_start="2020-03-03",
+        ledger_end="2020-03-04",
+    )
+    assert_same_rows(store.requests.read().select("id"), [("new",)])
+    assert_same_rows(store.sales.read().select("expense_cnt"), [(3,), (4,), (5,)])
+    assert_same_rows(store.balances.read(), [("0017_00005", 43, date(2020, 3, 4))])
+
+
+def test_a_model_and_sketches_can_be_kept(spark, stockflow, awkward_folder, tmp_path):
+    model, sketches = str(tmp_path / "model"), str(tmp_path / "sketches")
+    stockflow("query", "demand_forecast", folder=awkward_folder, set=f"model_folder={model}")
+    assert artifacts.load_model(model).stages[0].numFeatures == 4
+    assert artifacts.read_metrics(spark, model)["examples"] > 0
+    kept = f"sketch_folder={sketches}"
+    stockflow("query", "approx_active_sellers", folder=awkward_folder, set=kept)
+    assert "sketch" in spark.read.parquet(sketches).columns
+
+
 def test_branch_reports(spark, stockflow, awkward, tmp_path):
     def workbook(name, **cells):
         letters, row = "", []

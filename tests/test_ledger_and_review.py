@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from stockflow import schemas
 from stockflow.history import History
 from stockflow.jobs import snapshots
-from stockflow.plans import stock
+from stockflow.plans import corrections, stock
 from stockflow.plans.ledger import build_ledger
-from stockflow.plans.review import review_requests
+from stockflow.plans.review import review_as_filed, review_requests
 from stockflow.settings import Settings
 from tests.builders import frame
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, bag
 
 
 def day(number):
@@ -83,6 +83,78 @@ def test_an_absurd_report_spoils_only_its_own_balances(spark, history):
     assert_same_rows(ledger.closing_stock(), build_ledger(history).closing_stock())
 
 
+def test_huge_figures_that_cancel_leave_the_exact_balance(spark, history):
+    report, sale = ("R", datetime(2020, 1, 1), "A", 3 * 10**16 + 7), ("A", day(2), 3 * 10**16)
+    huge = History(
+        frame(spark, schemas.REQUESTS, "id dttm vsp balance", report),
+        history.deliveries.limit(0),
+        frame(spark, schemas.SALES, "vsp dt expense_cnt", sale),
+    )
+    assert_same_rows(build_ledger(huge, end=day(2)).closing_stock(), [("A", 7, day(2))])
+
+
+def test_nothing_later_changes_a_flag_as_filed(spark, history):
+    def flags(known):
+        review = review_as_filed(known, build_ledger(known, end=date.max), date(2020, 3, 20))
+        shown = review.select("id", "id_prev_delivery", "calc_balance", "flags")
+        return shown.where("id <> 'R9'")
+
+    first = [("R0", datetime(2019, 12, 20), "B", 0, 0, "В работе")]
+    later = [("R9", datetime(2020, 1, 8), "B", 0, 0, "В работе")]
+    parcels = [("D0", "B", date(2019, 11, 2), 30)], [("R0", "B", date(2020, 3, 2), 500)]
+    for requests, deliveries in zip((first, later), parcels):
+        asked = frame(spark, schemas.REQUESTS, "id dttm vsp balance order_type status", *requests)
+        sent = frame(spark, schemas.DELIVERIES, "id vsp dt delivery_cnt", *deliveries)
+        history = History(history.requests.union(asked), history.deliveries.union(sent), history.sales)
+        assert_same_rows(
+            flags(history),
+            [
+                ("R0", "D0", 30, ""),
+                ("R2", "D3", 40, "repeat; delivered_this_month; "),
+                ("R3", "D5", 200, "delivered_this_month; surplus; "),
+            ],
+        )
+
+
+def test_a_snapshot_is_safe_exactly_if_nothing_has_drifted(spark, history):
+    saved = {
+        2: [("A", 100), ("B", -4)],
+        3: [("A", 70)],
+        4: [("B", 150), ("B", 50)],
+        5: [("A", 45), ("B", 200), ("C", 1)],
+        20: [("A", 80)],
+    }
+    rows = ((*entry, day(number)) for number, entries in saved.items() for entry in entries)
+    balances = frame(spark, schemas.BALANCES, "vsp balance dt", *rows)
+    unreported = replace(history, requests=history.requests.limit(0))
+    full = build_ledger(unreported)
+    drift = stock.snapshot_drift(full, balances).collect()
+    assert_same_rows(
+        drift,
+        [
+            (day(2), 2, 0, 0, 0, 0, 0),
+            (day(3), 1, 1, 1, 200, -200, 0),
+            (day(4), 1, 0, 0, 0, 0, 0),
+            (day(5), 3, 2, 0, 0, 6, 5),
+            (day(20), 1, None, None, None, None, None),
+        ],
+    )
+    for snapshot in drift:
+        resumed = build_ledger(unreported, snapshot.dt, balances=balances)
+        assert (bag(resumed.closing_stock()) == bag(full.closing_stock())) == (snapshot.drifted == 0)
+
+
+def test_a_cancelled_parcel_overstates_stock_until_the_next_report(spark, history):
+    status = F.when(F.col("id").isin("D1", "D4"), "lost").when(F.col("id") == "D5", "sent")
+    marked = replace(history, deliveries=history.deliveries.withColumn("status", status))
+    outcomes = [("lost", "cancelled"), ("sent", "on_the_way"), ("lost", "on_the_way")]
+    statuses = frame(spark, schemas.DELIVERY_STATUSES, "status outcome", *outcomes)
+    assert_same_rows(
+        corrections.undelivered_stock(marked, statuses),
+        [("A", 80, 20, 60, 60, 2, 2, 0, 2), ("B", 50, 50, 0, 200, 4, 0, 1, 0)],
+    )
+
+
 def test_review(history):
     review = review_requests(history, build_ledger(history), date(2020, 2, 10))
     shown = ["id", "id_prev_14", "id_prev_delivery", "delivery_all", "sales_all", "sales_current"]

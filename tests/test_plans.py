@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stockflow.jobs.refresh import Dates, Inputs, refresh
 from stockflow.plans.ledger import build_ledger
 from stockflow.plans.sales import sales_batch
 from stockflow.queries.catalog import QUERIES
+from stockflow.sources.store import Store
 from tests.builders import plan_of
 
 PAIRWISE_OR_PYTHON = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
@@ -30,6 +32,42 @@ def test_no_step_pairs_all_rows_leaves_the_jvm_or_sorts_in_one_task(
     assert not re.findall(f"{PAIRWISE_OR_PYTHON}|{UNPARTITIONED_WINDOW}", "\n".join(plans))
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Counts the scans of a table in the plans of all actions so far."""
+    plans = []
+
+    def record(owner, name, rows_of):
+        def act(target, *arguments, **options):
+            plans.append(plan_of(rows_of(target), "formatted"))
+            return action(target, *arguments, **options)
+
+        action = getattr(owner, name)
+        monkeypatch.setattr(owner, name, act)
+
+    for name in ("collect", "count", "isEmpty"):
+        record(type(spark.range(0)), name, lambda rows: rows)
+    for name in ("parquet", "save"):
+        record(DataFrameWriter, name, lambda writer: writer._df)
+    return lambda table: len(re.findall(f"Location: .*{table}", "\n".join(plans)))
+
+
+@pytest.mark.parametrize("name", ["review_requests", "review_as_filed", "open_requests"])
+def test_a_review_scans_sales_once_and_requests_four_times_at_most(
+    spark, awkward_folder, scans, name
+):
+    QUERIES[name](spark, awkward_folder).collect()
+    assert scans("stored_sales") == 1
+    assert 2 <= scans("stored_requests") <= 4
+
+
+def test_the_snapshot_and_the_review_share_one_scan_of_all_sales(spark, awkward, scans):
+    store = Store.sandbox(spark, requests=awkward.requests, sales=awkward.sales)
+    day = date(2020, 3, 20)
+    refresh(store, Inputs(), day, steps=["snapshot", "review"], dates=Dates(ledger_end=day))
+    assert scans("/sales/data") == 1
+
+
 def test_the_ledger_shuffles_by_branch_once_and_only_after_summing_by_day(sample):
     plan = plan_of(build_ledger(sample.history).rows)
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
