@@ -74,7 +74,7 @@ class Words:
         places = ranges(0, self.lengths)
         weighted = mix(np.arange(self.lengths.max(initial=0))).take(places)
         places += np.repeat(self.starts, self.lengths)
-        weighted *= self.codes.take(places)
+        weighted *= self.codes.take(places) + 1
         return mix(np.add.reduceat(weighted, offsets(self.lengths)[:-1]))
 
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:

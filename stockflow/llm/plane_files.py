@@ -86,7 +86,8 @@ class PlaneReader:
         bounds = self._index[number * self._planes : (number + 1) * self._planes + 1]
         self._stream.seek(int(bounds[0]))
         frames = (self._stream.read(size) for size in np.diff(bounds).tolist())
-        planes = np.stack([np.frombuffer(self._decompressor.decompress(f), np.uint8) for f in frames])
+        planes = np.array([memoryview(self._decompressor.decompress(frame)) for frame in frames])
         if self._plane_bits == 1:
-            planes = np.packbits(np.unpackbits(planes, axis=1), axis=0, bitorder="little")
+            bits = np.unpackbits(planes, axis=1)[:, : self._block_ids]
+            planes = np.packbits(bits, axis=0, bitorder="little")
         return np.ascontiguousarray(planes.T).view("<u4").ravel()
