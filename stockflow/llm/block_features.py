@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -42,18 +44,12 @@ _TAG_REGIONS, _WORD_REGIONS = (
     for column in zip(*REGIONS.values())
 )
 # Tags that play alike; any other is of group 0.
-_TAG_GROUPS = {
-    tag: group
-    for group, tags in enumerate(
-        (
-            *("p", "h1", "h2 h3 h4 h5 h6", "li dt dd ul ol dl", "td th tr table caption"),
-            *("blockquote pre", "figure figcaption", "div section", "article", "main", "body html"),
-        ),
-        1,
-    )
-    for tag in tags.split()
-}
-_GROUPS = max(_TAG_GROUPS.values()) + 1
+_ALIKE = (
+    "p, h1, h2 h3 h4 h5 h6, li dt dd ul ol dl, td th tr table caption, blockquote pre,"
+    " figure figcaption, div section, article, main, body html"
+)
+_TAG_GROUPS = {tag: n for n, tags in enumerate(_ALIKE.split(","), 1) for tag in tags.split()}
+_GROUPS, _TITLE = max(_TAG_GROUPS.values()) + 1, _TAG_GROUPS["h1"]
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"\shidden(?![\w-])|display\s*:\s*none", re.IGNORECASE)
@@ -64,110 +60,136 @@ _STOCK_PHRASE = re.compile(
 _SHORT_BLOCK = 160
 
 
+class _Block(NamedTuple):
+    """The measures of one block or, as arrays, of many. Sets of regions and groups are bits."""
+
+    regions: int
+    ancestor_groups: int
+    group: int
+    parent_group: int
+    in_body: bool
+    with_title: bool
+    side_of_title: int
+    words: int
+    link_share: float
+    ends_sentence: bool
+    has_stock_phrase: bool
+    parent_share_of_page: float
+    parent_link_share: float
+
+
 def block_lattice(pages: Sequence[Page]) -> Lattice:
     """One sequence per page and one position per block."""
-    regions_of: dict[tuple[str, str], int] = {}
-    rows = [row for page in pages for row in _measure(page, regions_of)]
-    (
-        regions, ancestors, tag, parent_tag, in_body, after_title, size, words, linked, closes,
-        is_stock, own_share, parent_share, parent_linked,
-    ) = np.array(rows, float).reshape(-1, 14).T
-    regions, ancestors = regions.astype(int), ancestors.astype(int)
-    is_furniture = regions & ~_ARTICLE > 0
-    setting = np.where(is_furniture, 0, 1 + (regions & _ARTICLE) + 2 * in_body)
-    yes_or_no, shares = (0.5,), (0.02, 0.1, 0.25, 0.5, 0.75)
+    regions_of = cache(_named_regions)
+    rows = [row for page in pages for row in _Outline(page, regions_of).blocks()]
+    block = _Block(*np.array(rows, float).reshape(-1, len(_Block._fields)).T)
+    regions, ancestors = block.regions.astype(int), block.ancestor_groups.astype(int)
+    in_article = (ancestors >> _TAG_GROUPS["article"] & 1) + (regions & _ARTICLE)
+    setting = np.where(regions & ~_ARTICLE, 0, 1 + in_article + 3 * block.in_body)
+    is_text_element = np.isin(block.group, (_TAG_GROUPS["p"], _TITLE)) & (block.link_share < 0.7)
+    yes_or_no = (0.5,)
     measures = [
         *((regions >> bit & 1, yes_or_no) for bit in range(len(REGIONS))),
         *((ancestors >> group & 1, yes_or_no) for group in range(1, _GROUPS)),
-        (is_furniture, yes_or_no),
-        (setting, range(1, 5)),
-        (tag, range(1, _GROUPS)),
-        (parent_tag, range(1, _GROUPS)),
-        (after_title, (0, 1, 2)),
-        (words, (2, 4, 8, 16, 32, 64)),
-        (linked / size, (0.01, 0.3, 0.7)),
-        (closes, yes_or_no),
-        (is_stock, yes_or_no),
-        (own_share, shares),
-        (parent_share, shares),
-        (parent_linked, (0.05, 0.3, 0.6)),
-    ]
-    bounds = offsets([len(page.blocks) for page in pages])
-    return Lattice.chain(bounds, binned_features(measures))
-
-
-def _measure(page: Page, regions_of: dict[tuple[str, str], int]) -> list[tuple[float, ...]]:
-    parents = [parent for parent, _, _ in page.elements]
-    groups = [_TAG_GROUPS.get(tag, 0) for _, tag, _ in page.elements]
-    for _, tag, attributes in page.elements:
-        if (tag, attributes) not in regions_of:
-            regions_of[tag, attributes] = _named_regions(tag, attributes)
-    named = [regions_of[element[1:]] for element in page.elements]
-
-    prose, links, titles = ([0] * len(parents) for _ in range(3))
-    for element, text, linked in page.blocks:
-        prose[element] += len(text) - linked
-        links[element] += linked
-        titles[element] += groups[element] == _TAG_GROUPS["h1"]
-    for element in range(len(parents) - 1, 0, -1):
-        parent = parents[element]
-        prose[parent] += prose[element]
-        links[parent] += links[element]
-        titles[parent] += titles[element]
-
-    total, regions, ancestors = max(prose[0], 1), [0] * len(parents), [0] * len(parents)
-    for element, parent in enumerate(parents):
-        own = named[element]
-        # A name such as "has-sidebar" on a wrapper of the whole article says nothing of its text,
-        # and an article's own header is part of it.
-        if prose[element] > total * (0.5 if titles[element] else 0.9 if not titles[0] else 1):
-            own &= _ARTICLE | (_TAG_REGIONS.get(page.elements[element][1], 0) * (not titles[element]))
-        elif regions[parent] == _ARTICLE and titles[element]:
-            own &= ~_HEADER
-        regions[element] = regions[parent] | own
-        ancestors[element] = ancestors[parent] | 1 << groups[element]
-
-    clean = [not regions[element] & ~_ARTICLE for element, _, _ in page.blocks]
-    in_body = _body(page, parents, clean)
-    headings = (
-        place
-        for place, (element, _, _) in enumerate(page.blocks)
-        if groups[element] == _TAG_GROUPS["h1"] and clean[place]
-    )
-    title = next(headings, None)
-    return [
-        (
-            regions[element],
-            ancestors[parent := parents[element]],
-            groups[element],
-            groups[parent],
-            in_body[element],
-            2 if title is None else (place > title) - (place < title),
-            len(text),
-            text.count(" ") + 1,
-            linked,
-            text[-1] in '.!?"”。',
-            len(text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(text.lower())),
-            prose[element] / total,
-            prose[parent] / total,
-            links[parent] / (links[parent] + prose[parent]),
-        )
-        for place, (element, text, linked) in enumerate(page.blocks)
+        (setting > 0, yes_or_no),
+        (setting, range(1, 7)),
+        (2 * setting + is_text_element, range(1, 14)),
+        ((setting > 0) * in_article * is_text_element, (1, 2)),
+        (block.group, range(1, _GROUPS)),
+        (block.parent_group, range(1, _GROUPS)),
+        ((setting > 0) * block.with_title * (1 + is_text_element), (1, 2)),
+        (block.side_of_title, (0, 1, 2)),
+        (block.words, (2, 4, 8, 16, 32, 64)),
+        (block.link_share, (0.01, 0.3, 0.7)),
+        (block.ends_sentence, yes_or_no),
+        (block.has_stock_phrase, yes_or_no),
+        (block.parent_share_of_page, (0.1, 0.3, 0.6)),
+        (block.parent_link_share, (0.05, 0.3, 0.6)),
     ]
-
-
-def _body(page: Page, parents: list[int], clean: list[bool]) -> list[bool]:
-    """Marks the innermost container, and all in it, that holds most of the page's unnamed prose."""
-    prose = [0] * len(parents)
-    for (element, text, linked), counts in zip(page.blocks, clean):
-        prose[element] += (len(text) - linked) * counts
-    for element in range(len(parents) - 1, 0, -1):
-        prose[parents[element]] += prose[element]
-    body = max(parent for parent in parents if prose[parent] >= 0.7 * prose[0])
-    inside = [False] * len(parents)
-    for element, parent in enumerate(parents):
-        inside[element] = element == body or inside[parent]
-    return inside
+    return Lattice.chain(offsets([len(page.blocks) for page in pages]), binned_features(measures))
+
+
+class _Outline:
+    """What each element of a page holds, and what it inherits from its ancestors."""
+
+    def __init__(self, page: Page, regions_of: Callable[[str, str], int]):
+        self._page, self._parents = page, [parent for parent, _, _ in page.elements]
+        self._groups = [_TAG_GROUPS.get(tag, 0) for _, tag, _ in page.elements]
+        self._prose = self._held(len(text) - linked for _, text, linked in page.blocks)
+        self._titles = self._held(self._groups[element] == _TITLE for element, _, _ in page.blocks)
+        self._regions, self._ancestors = [0] * len(self._parents), [0] * len(self._parents)
+        for element, (parent, tag, attributes) in enumerate(page.elements):
+            own = regions_of(tag, attributes)
+            # A name such as "has-sidebar" on a wrapper of the whole story says nothing of its
+            # text, and an article's own header is part of it.
+            if own and self._wraps_story(element, tag):
+                own &= _ARTICLE
+            elif self._regions[parent] == _ARTICLE and self._titles[element]:
+                own &= ~_HEADER
+            self._regions[element] = self._regions[parent] | own
+            self._ancestors[element] = self._ancestors[parent] | 1 << self._groups[element]
+
+    def blocks(self) -> Iterator[_Block]:
+        blocks, groups, prose = self._page.blocks, self._groups, self._prose
+        links, total = self._held(linked for _, _, linked in blocks), max(prose[0], 1)
+        unnamed = [not self._regions[element] & ~_ARTICLE for element, _, _ in blocks]
+        in_body = self._body(unnamed)
+        titles = (n for n, block in enumerate(blocks) if groups[block[0]] == _TITLE and unnamed[n])
+        title = next(titles, None)
+        with_title = in_body if title is None else self._around(blocks[title][0])
+        for place, (element, text, linked) in enumerate(blocks):
+            parent = self._parents[element]
+            yield _Block(
+                self._regions[element],
+                self._ancestors[parent],
+                groups[element],
+                groups[parent],
+                in_body[element],
+                with_title[element],
+                2 if title is None else (place > title) - (place < title),
+                text.count(" ") + 1,
+                linked / len(text),
+                text[-1] in '.!?"”。',
+                len(text) < _SHORT_BLOCK and bool(_STOCK_PHRASE.search(text.lower())),
+                prose[parent] / total,
+                links[parent] / (links[parent] + prose[parent]),
+            )
+
+    def _held(self, amounts: Iterable[int]) -> list[int]:
+        """An amount per block, added up for each element over all the blocks inside it."""
+        totals = [0] * len(self._parents)
+        for (element, _, _), amount in zip(self._page.blocks, amounts):
+            totals[element] += amount
+        for element in range(len(totals) - 1, 0, -1):
+            totals[self._parents[element]] += totals[element]
+        return totals
+
+    def _wraps_story(self, element: int, tag: str) -> bool:
+        if self._titles[0]:
+            return self._titles[element] > 0 and self._prose[element] > 0.5 * self._prose[0]
+        return tag in ("div", "form") and self._prose[element] > 0.9 * self._prose[0]
+
+    def _body(self, unnamed: list[bool]) -> list[bool]:
+        """Marks the innermost container, and all in it, that holds most of the unnamed prose."""
+        counted = zip(self._page.blocks, unnamed)
+        prose = self._held((len(text) - linked) * counts for (_, text, linked), counts in counted)
+        return self._inside(max(p for p in self._parents if prose[p] >= 0.7 * prose[0]))
+
+    def _around(self, title: int) -> list[bool]:
+        """Marks the innermost container of a title that is more than its wrapper or header."""
+        container = self._parents[title]
+        while container and (
+            self._page.elements[container][1] == "header"
+            or self._prose[container] == self._prose[title]
+        ):
+            container = self._parents[container]
+        return self._inside(container)
+
+    def _inside(self, container: int) -> list[bool]:
+        inside = [False] * len(self._parents)
+        for element, parent in enumerate(self._parents):
+            inside[element] = element == container or inside[parent]
+        return inside
 
 
 def _named_regions(tag: str, attributes: str) -> int:

@@ -61,30 +61,26 @@ class RandomField:
         batches: Sequence[tuple[Lattice, np.ndarray]],
         features: int,
         labels: int,
-        epochs: int = 5,
-        rate: float = 0.3,
+        epochs: int = 4,
+        rate: float = 0.15,
         decay: float = 0.01,
     ) -> RandomField:
-        """Maximise the conditional likelihood by AdaGrad, with an L2 penalty of ``decay``.
+        """Maximise the conditional likelihood by Adam, with an L2 penalty of ``decay``.
 
         Each batch comes with the true label of every segment, or -1 for a segment that is not
         part of the truth. Without batches all weights are 0, which decodes to label 0 throughout.
         """
-        field = cls(np.zeros((features, labels)), np.zeros((labels + 1, labels)))
-        weight_norms, transition_norms = np.ones_like(field.weights), np.ones_like(field.transitions)
-        compact = [_renumber(lattice) for lattice, _ in batches]
-        for _ in range(epochs):
-            for (used, lattice), (_, truth) in zip(compact, batches):
-                part = cls(field.weights[used], field.transitions)
-                by_weight, by_transition = part.gradient(lattice, truth)
-                for values, norms, rows, slope in (
-                    (field.weights, weight_norms, used, by_weight),
-                    (field.transitions, transition_norms, slice(None), by_transition),
-                ):
-                    slope += decay * values[rows]
-                    norms[rows] += slope**2
-                    values[rows] -= rate * slope / np.sqrt(norms[rows])
-        return field
+        values, mean_slopes, mean_squares = np.zeros((3, features + labels + 1, labels))
+        compact = [(*_renumber(lattice), truth) for lattice, truth in batches] * epochs
+        for done, (used, lattice, truth) in enumerate(compact):
+            rows = np.append(used, np.arange(features, len(values)))
+            slope = np.vstack(cls(values[used], values[features:]).gradient(lattice, truth))
+            slope += decay * values[rows]
+            mean_slopes[rows] += 0.3 * (slope - mean_slopes[rows])
+            mean_squares[rows] += 0.1 * (slope**2 - mean_squares[rows])
+            step = rate * (1 - done / len(compact))
+            values[rows] -= step * mean_slopes[rows] / np.sqrt(mean_squares[rows] + 0.01)
+        return cls(values[:features].copy(), values[features:].copy())
 
     def decode(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Viterbi: the first position, length and label of the best labelling's segments."""

@@ -39,7 +39,7 @@ def fit_block_model(examples: DataFrame, max_examples: int = 2_000) -> RandomFie
             for _, text, _ in page.blocks
         ]
         batches.append((block_lattice(pages), np.array(labels, int)))
-    return RandomField.fit(batches, FEATURES, labels=2)
+    return RandomField.fit(batches, FEATURES, labels=2, decay=0.03)
 
 
 def _extract(field: RandomField, sources: list[str]) -> list[str]:

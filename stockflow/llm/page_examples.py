@@ -5,6 +5,7 @@ or with names that mean nothing, so that the model cannot lean on any one kind o
 """
 
 import random
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,11 @@ from stockflow.llm.block_features import REGIONS
 from stockflow.llm.filler import filler_word, filler_words
 
 EXAMPLE_COLUMNS = "html string, content array<string>"
+# Words that mark page furniture, but that a story may use as well.
+_MENTIONS = ("copyright", "cookies", "reply", "terms of")
 
 
-def invented_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
+def invented_pages(spark: SparkSession, count: int = 1_200, seed: int = 0) -> DataFrame:
     """``count`` rows of ``html`` and the texts of its ``content`` blocks, the same for one seed."""
     pages = [_Layout(f"{seed}:{number}").page() for number in range(count)]
     return spark.createDataFrame(pages, EXAMPLE_COLUMNS)
@@ -25,6 +28,7 @@ class _Layout(random.Random):
         super().__init__(seed)
         self._content: list[str] = []
         self._style = self.choice(("tags", "tags", "names", "names", "opaque"))
+        self._clutter = self.uniform(0, 0.7)
 
     def page(self) -> tuple[str, list[str]]:
         top = self._some(self._notice, self._header, self._menu, self._advert)
@@ -33,31 +37,39 @@ class _Layout(random.Random):
         self.shuffle(columns)
         bottom = self._some(self._form, self._advert, self._footer, self._notice)
         body = top + self._wrap("".join(columns)) + bottom
-        return f"<html><body>{self._wrap(body)}</body></html>", self._content
+        frame = self.choice(("{}", "<html><body>{}</body></html>"))
+        return frame.format(self._wrap(body)), self._content
 
     def _article(self) -> str:
-        if self.random() < 0.04:
+        if self._style != "opaque" and self.random() < 0.04:
             return ""
         heading = self.choice(("h1", "h1", "h1", "h1", "h2", ""))
-        title = self._block(heading, self.choice((self._phrase, self._prose))(12)) if heading else ""
-        tag, longest = self.choice(("p", "p", "p", "p", "div")), self.choice((12, 40, 90))
-        parts = [self._block(tag, self._prose(longest))]
-        for _ in range(self.choice((0, 1, 3, 6, 10, 16))):
-            roll = self.random()
-            if roll < 0.07 and self._style != "opaque":
-                parts.append(self.choice((self._advert, self._sidebar, self._form, self._unseen))())
-            parts.append(self._extra() if roll > 0.8 else self._block(tag, self._prose(longest)))
-        ending = self._some(self._sidebar, self._footer, self._comments, self._notice, chance=0.12)
-        ending = "" if self._style == "opaque" else ending
+        title = heading and self._block(heading, self.choice((self._phrase, self._prose))(12))
+        # Where no markup names the story, only its length can tell it from the rest.
+        least = 2 if self._style == "opaque" else 0
+        tag, longest = self.choice(("p", "p", "p", "p", "div")), self.choice((3, 12, 40, 90)[least:])
+        story = self._block(tag, self._prose(longest))
+        for _ in range(self.choice((0, 1, 3, 6, 12)[least:])):
+            story += self._some(self._interruption)
+            story += self._extra() if self.random() < 0.2 else self._block(tag, self._prose(longest))
+        if self._style != "opaque" and self.random() < 0.3:
+            story += self.choice((self._sidebar, self._footer, self._comments, self._notice))()
         if self.random() < 0.15:
-            return title + self._region("article", "".join(parts) + ending)
-        return self._region("article", title + self._wrap("".join(parts)) + ending)
+            return title + self._region("article", story)
+        if self._style == "tags" and heading == "h1" and self.random() < 0.4:
+            title = f"<header>{title}</header>"
+        return self._region("article", title + self._wrap(story))
+
+    def _interruption(self) -> str:
+        if self._style == "opaque" or self.random() < 0.2:
+            return self.choice(("<div>Advertisement</div>", f"<div>{self._links()}</div>"))
+        return self.choice((self._advert, self._sidebar, self._form, self._unseen))()
 
     def _extra(self) -> str:
         def cells(tag: str) -> str:
             return "".join(self._block(tag, self._phrase(9)) for _ in range(self.randint(2, 4)))
 
-        match self.randrange(6):
+        match self.randrange(7):
             case 0:
                 return f"<ul>{cells('li')}</ul>"
             case 1:
@@ -66,6 +78,8 @@ class _Layout(random.Random):
                 return f"<blockquote>{self._block('p', self._prose(30))}</blockquote>"
             case 3:
                 return self._block(self.choice(("pre", "blockquote", "figcaption")), self._prose(20))
+            case 4:
+                return self._block("p", f"{self._phrase(6)} {self.choice(_MENTIONS)} {self._prose(6)}")
         return self._block(self.choice(("h2", "h3")), self._phrase(7))
 
     def _block(self, tag: str, text: str) -> str:
@@ -126,8 +140,8 @@ class _Layout(random.Random):
         tag = self.choice(("", "", "", "div", "div", 'div id="main"', "main", "td"))
         return f"<{tag}>{inner}</{tag.split()[0]}>" if tag else inner
 
-    def _some(self, *makers, chance: float = 0.5) -> str:
-        return "".join(make() for make in makers if self.random() < chance)
+    def _some(self, *makers: Callable[[], str]) -> str:
+        return "".join(make() for make in makers if self.random() < self._clutter)
 
     def _links(self) -> str:
         links = [self._link() for _ in range(self.randint(2, 6))]
