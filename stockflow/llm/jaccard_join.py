@@ -2,7 +2,7 @@
 
 1. Every row is signed, and rows with equal texts collapse into one text.
 2. The forest's tries are cut at the shallowest depth that the search can need. Only texts that
-   share a node there are fetched. Nodes are packed into tiles of bounded size.
+   share a node there are fetched. Nodes are laid out in tiles of bounded size (``forest_tiles``).
 3. The search starts from whole paths and shortens the matched prefix label by label, verifying
    each new pair exactly, until the links found show that the target recall is met.
 4. Tasks report counts and a spanning forest instead of pairs; its components are the classes.
@@ -13,80 +13,51 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.lsh_forest import DEPTH, LABEL_BITS, Forest
+from stockflow.llm import forest_tiles
+from stockflow.llm.lsh_forest import DEPTH, Forest
 from stockflow.llm.tasks import broadcast_if_small, map_texts, unused_name, whole_groups
 from stockflow.operators.graphs import connected_components
 from stockflow.operators.joins import lookup
 from stockflow.scratch import cached, materialize
 
-BLOCK_SHINGLES = 500_000
-# A text weighs at least this much, which also bounds the texts, and so the pairs, of a block.
-_LEAST_LOAD = 250
 _REPORT = "text_no long, connected_to long, links long, found double, missed double"
 
 
-@dataclass(frozen=True)
-class SimilarityClasses:
-    """The outcome of a join, with the depth at which the search stopped and its estimated recall."""
+class Found(NamedTuple):
+    """The rows that a search gave, the depth at which it stopped, and its estimated recall."""
 
-    _signed: DataFrame
-    _grouped: DataFrame
+    rows: DataFrame
     depth: int
     recall: float
 
-    def per_document(self) -> DataFrame:
-        """``doc_id, class_id, n_links`` for every input row.
-
-        A class is a connected group of linked rows and is named by its least id. ``n_links``
-        counts the other rows that reach the threshold with this one, exact copies included.
-        """
-        verdicts = self._grouped.select("digest", "leader", "n_links")
-        return lookup(self._signed.select("doc_id", "digest"), verdicts, ["digest"]).select(
-            "doc_id",
-            F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        )
-
-    def surplus(self) -> DataFrame:
-        """``doc_id, digest, leads`` of rows that do not lead their class or are there repeatedly."""
-        rows = self._signed.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats"))
-        grouped = lookup(rows, self._grouped.select("digest", "leader"), ["digest"])
-        leads = F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) & (
-            F.col("digest") == F.col("leader.digest")
-        )
-        return grouped.where(F.col("leader").isNotNull() & (~leads | (F.col("repeats") > 1))).select(
-            "doc_id", "digest", leads.alias("leads")
-        )
-
 
 def jaccard_join(
     documents: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text"
-) -> SimilarityClasses:
-    """Link the documents whose whole texts are similar.
+) -> Found:
+    """Link the documents whose whole texts are similar: ``doc_id, class_id, n_links`` per row.
+
+    A class is a connected group of linked rows and is named by its least id. ``n_links`` counts
+    the other rows that reach the threshold with this one, exact copies included.
 
     Words lie between ASCII white space and are compared in lower case, shingles by their 64-bit
     hashes. A text of fewer words than a shingle is one shingle. A null text, or one without words,
     is linked to nothing. A similarity equal to the threshold is a link. Repeated rows are copies
-    like any others, null ids rank last, and an empty table gives empty results.
+    like any others, null ids rank last, and an empty table gives an empty result.
     """
-    rows = documents.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    signature = map_texts("text", forest.sign, "struct<shingles long, paths array<long>>")
-    signed = rows.select("doc_id", F.md5("text").alias("digest"), signature.alias("signature"))
-    signed = materialize(signed.select("doc_id", "digest", "signature.*"))
-    texts = materialize(
-        signed.where("shingles > 0")
-        .groupBy("digest", "shingles", "paths")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-        .withColumn("text_no", F.monotonically_increasing_id())
+    corpus = _Corpus.signed_by(forest, documents, key, text)
+    found = corpus.search(forest_tiles.every_pair(forest_tiles.shared_nodes(corpus.texts, forest)))
+    rows = lookup(corpus.digests, corpus.classes(found.rows), ["digest"]).select(
+        "doc_id",
+        F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
-    with cached(_tiles(rows, texts, forest)) as tiles:
-        reports, depth, recall = _search(tiles, forest)
-    return SimilarityClasses(signed, _classes(texts, reports), depth, recall)
+    return found._replace(rows=rows)
 
 
 def drop_near_copies(
@@ -95,87 +66,115 @@ def drop_near_copies(
     """Keep one row of each class of ``jaccard_join``, the one with the least id, with all columns.
 
     Of rows that agree in both id and text, any one stays. Texts without words all stay.
+
+    Links need not be counted here, so a crowded node is first searched block by block, and then
+    only for texts that are not yet in its main class. A mass of near copies costs linear time.
     """
+    corpus = _Corpus.signed_by(forest, documents, key, text)
+    nodes = forest_tiles.shared_nodes(corpus.texts, forest)
+    reports = corpus.search(forest_tiles.within_blocks(nodes)).rows
+    if not (crowded := nodes.where("blocks > 1")).isEmpty():
+        unsettled = forest_tiles.outside_main_class(crowded, _components(reports))
+        reports = reports.unionByName(corpus.search(unsettled).rows)
+
     name = unused_name(documents, "surplus")
-    surplus = jaccard_join(documents, forest, key, text).surplus()
-    surplus, entry = materialize(surplus.select(F.struct("*").alias(name))), F.col(name)
-    same_row = _same_row(F.col(key), F.col(text), entry)
+    surplus = materialize(corpus.surplus(reports).select(F.struct("*").alias(name)))
+    same_row = _same_row(F.col(key), F.col(text), F.col(name))
     single = documents.join(broadcast_if_small(surplus), same_row, "left_anti")
-    repeated_leaders = surplus.where(entry["leads"])
+    repeated_leaders = surplus.where(F.col(name)["leads"])
     if repeated_leaders.isEmpty():
         return single
     repeated = documents.join(broadcast_if_small(repeated_leaders), same_row, "left_semi")
     return single.union(repeated.dropDuplicates([key, text]))
 
 
-def _tiles(rows: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Every text that shares a node, once for each tile that needs it, in order of tile."""
-    seats = materialize(_seats(texts, forest))
-    seated = materialize(texts.join(seats.select("text_no").distinct(), "text_no", "left_semi"))
-    wanted = seated.select("text_no", F.struct("doc_id", "digest").alias("wanted"))
-    same_row = _same_row(F.col("doc_id"), F.col("text"), F.col("wanted"))
-    bodies = rows.join(broadcast_if_small(wanted), same_row).select("text_no", "text")
-    return (
-        bodies.dropDuplicates(["text_no"])
-        .join(seated.select("text_no", "copies", "paths"), "text_no")
-        .join(seats, "text_no")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-    )
-
-
-def _seats(texts: DataFrame, forest: Forest) -> DataFrame:
-    """``text_no, tile, side, trees``: where each text must be, and for which trees (as bits).
-
-    Small nodes with the same first text share a tile, so a group of near copies travels about
-    once and not once per tree. A crowded node is dealt into blocks, and every two blocks face each
-    other in a tile of their own, on sides 1 and -1. No pair is left out.
-    """
-    prefix = F.shiftrightunsigned("path", LABEL_BITS * (DEPTH - forest.floor))
-    entries = texts.select("text_no", "shingles", F.posexplode("paths").alias("tree", "path"))
-    entries = entries.withColumn("node", F.xxhash64("tree", prefix))
-    load = F.sum(F.greatest("shingles", F.lit(_LEAST_LOAD)))
-    shared = materialize(
-        entries.groupBy("node")
-        .agg(
-            F.min("text_no").alias("first"),
-            F.count("*").alias("texts"),
-            F.ceil(load / BLOCK_SHINGLES).alias("blocks"),
+@dataclass(frozen=True)
+class _Corpus:
+    """Rows ``(doc_id, text)``, the same as ``(doc_id, digest)``, and their distinct texts."""
+
+    forest: Forest
+    rows: DataFrame
+    digests: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def signed_by(cls, forest: Forest, documents: DataFrame, key: str, text: str) -> _Corpus:
+        rows = documents.select(key, F.col(text).cast("string")).toDF("doc_id", "text")
+        signature = map_texts("text", forest.sign, "struct<shingles long, paths array<long>>")
+        signed = rows.select("doc_id", F.md5("text").alias("digest"), signature.alias("signature"))
+        signed = materialize(signed.select("doc_id", "digest", "signature.*"))
+        texts = materialize(
+            signed.where("shingles > 0")
+            .groupBy("digest", "shingles", "paths")
+            .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+            .withColumn("text_no", F.monotonically_increasing_id())
         )
-        .where("texts > 1")
-        .select("node", "first", F.least("blocks", "texts").alias("blocks"))
-    )
-    own, other = F.pmod(F.xxhash64("text_no"), "blocks"), F.col("other")
-    block_pair = F.xxhash64("node", F.least(own, other), F.greatest(own, other))
-    tile = F.when(F.col("blocks") == 1, F.xxhash64("first")).otherwise(block_pair)
-    return (
-        entries.join(broadcast_if_small(shared), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .groupBy("text_no", tile.alias("tile"), F.signum(other - own).cast("int").alias("side"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, tree)")).alias("trees"))
-    )
+        return cls(forest, rows, signed.select("doc_id", "digest"), texts)
 
+    def search(self, seats: DataFrame) -> Found:
+        """Climb the tries until the estimated recall meets the target, as it must at the floor.
 
-def _search(tiles: DataFrame, forest: Forest) -> tuple[DataFrame, int, float]:
-    """Climb the tries until the estimated recall meets the target, as it must at the floor.
+        A link that is found with probability p stands for 1/p - 1 like it that were missed (Horvitz
+        and Thompson, 1952). One unseen link at the threshold is always assumed, so that a search
+        which has found little does not stop for that reason.
+        """
+        forest, reports = self.forest, None
+        with cached(self._tiles(materialize(seats))) as tiles:
+            for depth in range(DEPTH, forest.floor - 1, -1):
+                level = materialize(tiles.mapInArrow(partial(_link_tiles, forest, depth), _REPORT))
+                worst = forest.chance(forest.threshold, depth)
+                # Misses are restated as links at the threshold, which shortening helps least.
+                level = level.withColumn("borderline", F.try_divide("missed", F.lit(1 / worst - 1)))
+                reports = level if reports is None else reports.unionByName(level)
+                found, borderline = reports.agg(F.sum("found"), F.sum("borderline")).first()
+                missed = ((borderline or 0) + 1) * (1 / worst - 1)
+                recall = max(worst, 1 - missed / ((found or 0) + 1 + missed))
+                if recall >= forest.recall:
+                    break
+        return Found(reports, depth, recall)
+
+    def classes(self, reports: DataFrame) -> DataFrame:
+        """``digest, leader, n_links`` for each text that has a link or a copy."""
+        links = reports.groupBy("text_no").agg(F.sum("links").alias("links"))
+        grouped = materialize(
+            self.texts.join(links, "text_no", "left")
+            .join(_components(reports), "text_no", "left")
+            .select(
+                "doc_id",
+                "digest",
+                F.coalesce("component", "text_no").alias("component"),
+                (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
+            )
+            .where("n_links > 0")
+        )
+        standing = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
+        leaders = grouped.groupBy("component").agg(F.min(standing).alias("leader"))
+        return lookup(grouped, leaders, ["component"]).select("digest", "leader", "n_links")
+
+    def surplus(self, reports: DataFrame) -> DataFrame:
+        """``doc_id, digest, leads`` of the rows that do not lead their class or are repeated."""
+        rows = self.digests.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats"))
+        leads = F.expr("doc_id <=> leader.doc_id AND digest = leader.digest")
+        return (
+            lookup(rows, self.classes(reports), ["digest"])
+            .where(F.col("leader").isNotNull() & (~leads | (F.col("repeats") > 1)))
+            .select("doc_id", "digest", leads.alias("leads"))
+        )
 
-    A link that is found with probability p stands for 1/p - 1 like it that were missed (Horvitz
-    and Thompson, 1952). One unseen link at the threshold is always assumed, so that a search
-    which has found little does not stop for that reason.
-    """
-    reports = None
-    for depth in range(DEPTH, forest.floor - 1, -1):
-        level = materialize(tiles.mapInArrow(partial(_link_tiles, forest, depth), _REPORT))
-        worst = forest.chance(forest.threshold, depth)
-        # Shortening helps a link at the threshold least, so misses shrink at least as its odds do.
-        level = level.withColumn("missed", F.try_divide("missed", F.lit(1 / worst - 1)))
-        reports = level if reports is None else reports.unionByName(level)
-        found, borderline = reports.agg(F.sum("found"), F.sum("missed")).first()
-        missed = ((borderline or 0) + 1) * (1 / worst - 1)
-        recall = max(worst, 1 - missed / ((found or 0) + 1 + missed))
-        if recall >= forest.recall:
-            break
-    return reports, depth, recall
+    def _tiles(self, seats: DataFrame) -> DataFrame:
+        """The seated texts, once for each tile that needs them, in order of tile."""
+        numbers = seats.select("text_no").distinct()
+        seated = materialize(self.texts.join(numbers, "text_no", "left_semi"))
+        wanted = seated.select("text_no", F.struct("doc_id", "digest").alias("wanted"))
+        same_row = _same_row(F.col("doc_id"), F.col("text"), F.col("wanted"))
+        bodies = self.rows.join(broadcast_if_small(wanted), same_row).select("text_no", "text")
+        return (
+            bodies.dropDuplicates(["text_no"])
+            .join(seated.select("text_no", "copies", "paths"), "text_no")
+            .join(seats, "text_no")
+            .repartition("tile")
+            .sortWithinPartitions("tile")
+        )
 
 
 def _link_tiles(
@@ -184,24 +183,9 @@ def _link_tiles(
     return (forest.link(members, depth) for members in whole_groups(batches, "tile", "text"))
 
 
-def _classes(texts: DataFrame, reports: DataFrame) -> DataFrame:
-    """``digest, leader, n_links`` for each text that has a link or a copy."""
-    components = connected_components(reports.select("text_no", "connected_to").toDF("a", "b"))
-    links = reports.groupBy("text_no").agg(F.sum("links").alias("links"))
-    grouped = materialize(
-        texts.join(links, "text_no", "left")
-        .join(components.toDF("text_no", "component"), "text_no", "left")
-        .select(
-            "doc_id",
-            "digest",
-            F.coalesce("component", "text_no").alias("component"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-        .where("n_links > 0")
-    )
-    standing = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
-    leaders = grouped.groupBy("component").agg(F.min(standing).alias("leader"))
-    return lookup(grouped, leaders, ["component"]).select("digest", "leader", "n_links")
+def _components(reports: DataFrame) -> DataFrame:
+    edges = reports.select("text_no", "connected_to").toDF("a", "b")
+    return connected_components(edges).toDF("text_no", "component")
 
 
 def _same_row(key: Column, text: Column, entry: Column) -> Column:

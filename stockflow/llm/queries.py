@@ -130,7 +130,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class and number of links, at a similarity of 0.8 on five-word shingles."""
-    return jaccard_join(read_table(spark, folder, "documents")).per_document()
+    return jaccard_join(read_table(spark, folder, "documents")).rows
 
 
 def _span_report(rows: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:

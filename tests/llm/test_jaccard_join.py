@@ -4,7 +4,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stockflow.llm.forest_tiles import outside_main_class, within_blocks
 from stockflow.llm.jaccard_join import drop_near_copies, jaccard_join
 from stockflow.llm.lsh_forest import DEPTH, Forest
 from tests.builders import configured
@@ -31,29 +33,56 @@ def by_every_pair(texts):
     return [*zip(range(len(texts)), classes, links)]
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_classes_and_links_equal_those_of_every_pair(spark, request, monkeypatch, crowded):
-    if crowded:
-        monkeypatch.setattr("stockflow.llm.jaccard_join.BLOCK_SHINGLES", 2_000)
-        monkeypatch.setattr("stockflow.llm.tasks.BROADCAST_ROWS", -1)
-        request.getfixturevalue("shuffled_joins")
-        request.getfixturevalue("salted")
+@pytest.fixture(scope="module")
+def texts():
+    """A loose family, a drifting chain, unlike texts that share a passage, and very short ones."""
     drifting = prose("chain", 300).split()
-    texts = [edited(prose("family", 150), n, n % 5) for n in range(70)]
-    texts += [" ".join(drifting[start : start + 100]) for start in range(0, 200, 9)]
-    texts += [f"{prose('shared', 40)} {prose(n, 30)}" for n in range(40)]
-    texts += ["a b c d e f g h", "a b c d e f g h i", "A  b", "a\nB", "a b c", None, None, "", " ", ""]
+    return [
+        *(edited(prose("family", 150), n, n % 5) for n in range(70)),
+        *(" ".join(drifting[start : start + 100]) for start in range(0, 200, 9)),
+        *(f"{prose('shared', 40)} {prose(n, 30)}" for n in range(40)),
+        *("a b c d e f g h", "a b c d e f g h i", "A  b", "a\nB", "a b c", None, None, "", " ", ""),
+    ]
+
+
+@pytest.fixture
+def crowded(monkeypatch, shuffled_joins, salted):
+    """Makes three texts fill a block, and nothing small enough to broadcast."""
+    monkeypatch.setattr("stockflow.llm.forest_tiles.BLOCK_SHINGLES", 3_000)
+    monkeypatch.setattr("stockflow.llm.tasks.BROADCAST_ROWS", -1)
+
+
+@pytest.mark.parametrize("conditions", ["spark", "crowded"])
+def test_classes_and_links_equal_those_of_every_pair(spark, request, texts, conditions):
+    request.getfixturevalue(conditions)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
         result = jaccard_join(numbered(spark, texts).repartition(3))
-    assert_same_rows(result.per_document(), by_every_pair(texts))
+    assert_same_rows(result.rows, by_every_pair(texts))
     assert (result.depth, result.recall >= 0.9999) == (Forest().floor, True)
 
 
+def test_skipping_pairs_within_a_class_changes_no_class(spark, texts, monkeypatch):
+    monkeypatch.setattr("stockflow.llm.forest_tiles.BLOCK_SHINGLES", 1_000)
+    kept = drop_near_copies(numbered(spark, texts)).select("doc_id")
+    assert_same_rows(kept, {(leader,) for _, leader, _ in by_every_pair(texts)})
+
+
+def test_a_mass_of_near_copies_takes_seats_in_proportion_to_its_size(spark):
+    nodes = spark.range(5_000).selectExpr(
+        "id AS text_no", "0L AS node", "0 AS tree", "BIGINT(NULL) AS packed_with"
+    )
+    nodes = nodes.withColumns({"texts": F.lit(5_000), "blocks": F.lit(100)})
+    settled = spark.range(10, 5_000).selectExpr("id AS text_no", "10L AS component")
+    for seats in (within_blocks(nodes), outside_main_class(nodes, settled)):
+        sizes = [size for _, size in seats.groupBy("tile").count().collect()]
+        assert sum(sizes) < 6_100 and max(sizes) < 100
+
+
 def test_the_search_stops_early_where_all_links_are_close(spark):
     texts = [prose("same", 200) + f" tail{n}" for n in range(30)]
     result = jaccard_join(numbered(spark, texts))
     assert (result.depth, result.recall >= 0.9999) == (DEPTH, True)
-    assert_same_rows(result.per_document(), [(n, 0, 29) for n in range(30)])
+    assert_same_rows(result.rows, [(n, 0, 29) for n in range(30)])
 
 
 def test_prefixes_agree_as_often_as_the_theory_says():
@@ -71,8 +100,8 @@ def test_prefixes_agree_as_often_as_the_theory_says():
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other, long = prose(0, 100), prose(1, 100), prose(2, 40_000)
     stay = [(3, text), (3, other), (None, prose(3, 50)), (5, long), (7, None), (7, None), (8, "")]
-    go = [(3, text), (4, text), (None, text), (9, f"{other} more"), (6, edited(long, 0, 50)), stay[2]]
-    rows = with_clashing_columns(documents(spark, *go, *stay))
+    go = [(3, text), (4, text), (None, text), (9, f"{other} more"), (6, edited(long, 0, 50))]
+    rows = with_clashing_columns(documents(spark, *go, stay[2], *stay))
     kept = drop_near_copies(rows)
     assert kept.columns == rows.columns
     assert_same_rows(kept, with_clashing_columns(documents(spark, *stay)))
