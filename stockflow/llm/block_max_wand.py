@@ -75,7 +75,7 @@ class BlockMaxIndex:
                 yield query, entry, score
 
     def _minor_impacts(self, frequency: np.ndarray) -> np.ndarray:
-        """The impacts of each entry's most common terms, up to the minor share; 0 for the others."""
+        """The impacts of each entry's most common terms, up to the minor share, or else 0."""
         order = np.lexsort((-frequency, self._entries))
         impacts = self._impacts[order]
         running, opens = np.cumsum(impacts), run_starts(self._entries[order])
@@ -89,8 +89,10 @@ class BlockMaxIndex:
         cells = ranges(self._major_bounds[terms], sizes)
         pairs = np.repeat(queries * self._blocks, sizes) + self._major_blocks[cells]
         pairs, pair_of = np.unique(pairs, return_inverse=True)
-        bounds = np.bincount(pair_of, self._major_maxima[cells]) + self._credit[pairs % self._blocks]
-        return [divmod(pair, int(self._blocks)) for pair in pairs[bounds >= self._threshold].tolist()]
+        query, block = np.divmod(pairs, self._blocks)
+        bounds = np.bincount(pair_of, self._major_maxima[cells]) + self._credit[block]
+        promising = bounds >= self._threshold
+        return list(zip(query[promising].tolist(), block[promising].tolist()))
 
     def _cursors(self, terms: np.ndarray, block: int) -> list[_Cursor]:
         cells = find(self._cells, terms * self._blocks + block)
@@ -102,7 +104,7 @@ class BlockMaxIndex:
         ]
 
     def _wand(self, cursors: list[_Cursor]) -> Iterator[tuple[int, float]]:
-        """The pivot is the first entry for which enough cursors remain; earlier ones are skipped."""
+        """The pivot is the first entry for which enough cursors remain. Others are skipped."""
         while cursors := sorted((c for c in cursors if c.entries), key=lambda c: c.entries[0]):
             needed = bisect_left(list(accumulate(c.bound for c in cursors)), self._threshold)
             if needed == len(cursors):

@@ -50,7 +50,7 @@ class Lattice:
 
 @dataclass(frozen=True)
 class RandomField:
-    """Weights by feature and label, and by pair of labels; the last row of these opens a sequence."""
+    """Weights by feature and label, and by pair of labels, with a last row for the start."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -114,7 +114,8 @@ class RandomField:
         true = true[np.argsort(lattice.lasts[true])]
         by_segment[true, truth[true]] -= 1
         opens = np.isin(lattice.lasts[true] - lattice.lengths[true] + 1, lattice.bounds)
-        np.subtract.at(by_transition, (np.where(opens, -1, np.roll(truth[true], 1)), truth[true]), 1)
+        before = np.where(opens, -1, np.roll(truth[true], 1))
+        np.subtract.at(by_transition, (before, truth[true]), 1)
         numbers, width = lattice.features.ravel(), lattice.features.shape[1]
         by_weight = [
             np.bincount(numbers, np.repeat(excess, width), len(self.weights))

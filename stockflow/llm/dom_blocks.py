@@ -40,9 +40,9 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*+")
 
 @dataclass
 class Page:
-    """Elements ``(parent, tag, attributes)``, parents first, and blocks ``(element, text, linked)``.
+    """Elements ``(parent, tag, attributes)`` and leaf blocks ``(element, text, linked)``.
 
-    Element 0 is the page itself. ``linked`` counts the block's characters that lie in links.
+    Element 0 is the page, and parents come first. ``linked`` counts a block's characters in links.
     """
 
     elements: list[tuple[int, str, str]] = field(default_factory=lambda: [(0, "", "")])

@@ -6,8 +6,7 @@ _SMALL_WORDS = "the of and to a in is it at on for with by from de la el en le d
 
 
 def filler_word(random: Random) -> str:
-    syllables = random.randint(1, 4)
-    return "".join(random.choice("bcdfghlmnprstvz") + random.choice("aaeeiioué") for _ in range(syllables))
+    return "".join(map(random.choice, ("bcdfghlmnprstvz", "aaeeiioué") * random.randint(1, 4)))
 
 
 def filler_words(random: Random, count: int, opening: bool = False) -> str:

@@ -58,7 +58,7 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For each order from 1: discounted n-gram probabilities, and each context's weight left over."""
+    """For each order from 1: discounted n-gram probabilities, and what each context leaves over."""
 
     levels: Sequence[tuple[HashArray, HashArray]]
 

@@ -47,11 +47,13 @@ class _Layout(random.Random):
         title = heading and self._block(heading, self.choice((self._phrase, self._prose))(12))
         # Where no markup names the story, only its length can tell it from the rest.
         least = 2 if self._style == "opaque" else 0
-        tag, longest = self.choice(("p", "p", "p", "p", "div")), self.choice((3, 12, 40, 90)[least:])
+        tag = self.choice(("p", "p", "p", "p", "div"))
+        longest = self.choice((3, 12, 40, 90)[least:])
         story = self._block(tag, self._prose(longest))
         for _ in range(self.choice((0, 1, 3, 6, 12)[least:])):
             story += self._some(self._interruption)
-            story += self._extra() if self.random() < 0.2 else self._block(tag, self._prose(longest))
+            is_extra = self.random() < 0.2
+            story += self._extra() if is_extra else self._block(tag, self._prose(longest))
         if self._style != "opaque" and self.random() < 0.3:
             story += self.choice((self._sidebar, self._footer, self._comments, self._notice))()
         if self.random() < 0.15:
@@ -77,9 +79,11 @@ class _Layout(random.Random):
             case 2:
                 return f"<blockquote>{self._block('p', self._prose(30))}</blockquote>"
             case 3:
-                return self._block(self.choice(("pre", "blockquote", "figcaption")), self._prose(20))
+                tag = self.choice(("pre", "blockquote", "figcaption"))
+                return self._block(tag, self._prose(20))
             case 4:
-                return self._block("p", f"{self._phrase(6)} {self.choice(_MENTIONS)} {self._prose(6)}")
+                words = self._phrase(6), self.choice(_MENTIONS), self._prose(6)
+                return self._block("p", " ".join(words))
         return self._block(self.choice(("h2", "h3")), self._phrase(7))
 
     def _block(self, tag: str, text: str) -> str:

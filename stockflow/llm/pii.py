@@ -50,7 +50,8 @@ class PiiModel:
         cues, margin = tokens.cues, 4 * MOST_TOKENS
         fences = [0, *cues[_CUES_AT_ONCE::_CUES_AT_ONCE], len(tokens.starts)]
         for start, lowest, beyond in zip(range(0, len(cues), _CUES_AT_ONCE), fences, fences[1:]):
-            near, lattice = tokens.lattice(cues[max(start - margin, 0) : start + _CUES_AT_ONCE + margin])
+            with_context = cues[max(start - margin, 0) : start + _CUES_AT_ONCE + margin]
+            near, lattice = tokens.lattice(with_context)
             places, lengths, labels = self.field.decode(lattice)
             firsts, lasts = near[places], near[places + lengths - 1]
             own = (labels > 0) & (firsts >= lowest) & (firsts < beyond)
@@ -77,7 +78,8 @@ def fit_pii_model(examples: DataFrame, max_examples: int = 5_000) -> PiiModel:
     """Learn from at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end).
 
     The kinds are whatever the spans name. Null spans mean none. A span that overlaps an earlier
-    one, or is no candidate segment, counts as ordinary text. Without examples the model adds nothing.
+    one, or is no candidate segment, counts as ordinary text. A model without examples finds
+    nothing.
     """
     rows = collect_sample(examples.select("text", "spans").dropna(subset="text"), max_examples)
     kinds = sorted({span.kind for row in rows for span in row.spans or ()})

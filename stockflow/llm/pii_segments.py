@@ -33,7 +33,8 @@ class Tokens:
 
         is_cue = (self._classes == _DIGITS) | (self.characters.codes[self.starts] == ord("@"))
         short = np.flatnonzero(self.stops - self.starts <= max(map(len, CUE_WORDS)))
-        is_cue[short] |= np.isin(self._hashes(short), Characters.of(CUE_WORDS).spaced_words().hashes)
+        cue_words = Characters.of(CUE_WORDS).spaced_words()
+        is_cue[short] |= np.isin(self._hashes(short), cue_words.hashes)
         self.cues = np.flatnonzero(is_cue)
 
     def texts_of(self, tokens: np.ndarray) -> np.ndarray:
@@ -98,13 +99,14 @@ class Tokens:
         n_marks, n_capitals = count(classes == _MARK, 7), count(capital, 5)
         before = _hashed(beside(outline, -1), glued)
         after = _hashed(beside(outline, 1), beside(glued, 1))
+        passes_luhn = self._passes_luhn(starts, digits, firsts, lasts)
         columns = [
             np.zeros(len(firsts), np.uint64),
             spelled(shape),
             spelled(outline),
             lasts - firsts,
             _hashed(n_digits, n_words > 0),
-            _hashed(n_digits, n_words > 0, n_marks > 0, self._passes_luhn(starts, digits, firsts, lasts)),
+            _hashed(n_digits, n_words > 0, n_marks > 0, passes_luhn),
             _hashed(count(initials == ord("@"), 2), n_spaces, n_dots > 0),
             _hashed(n_words, n_spaces, n_digits > 0),
             _hashed(n_words, n_capitals, n_digits > 0),

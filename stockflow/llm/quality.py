@@ -1,13 +1,13 @@
 """Judging documents by their share of content lines.
 
 A linear-chain conditional random field labels every line as content or boilerplate, so that a line
-is judged with its neighbours. Counting rules come first and fail short or repetitive texts outright.
+is judged with its neighbours. Counting rules come first and fail short or repetitive texts.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -64,7 +64,8 @@ def fit_line_model(examples: DataFrame, max_examples: int = 2_000, seed: int = 0
         features = lines.features()
         for row, start, stop in zip(batch, lines.bounds, lines.bounds[1:]):
             is_content = np.isin(lines.numbers[start:stop], np.flatnonzero(row.content))
-            labelled = np.column_stack((features[start:stop], np.where(is_content, CONTENT, BOILERPLATE)))
+            labels = np.where(is_content, CONTENT, BOILERPLATE)
+            labelled = np.column_stack((features[start:stop], labels))
             pieces += np.split(labelled, range(_LINES_PER_PIECE, len(labelled), _LINES_PER_PIECE))
     random.Random(seed).shuffle(pieces)
     sequences = map(np.concatenate, batched(pieces, _PIECES_PER_SEQUENCE))
@@ -98,7 +99,7 @@ def examples_from_ratings(
 
 
 class _Lines:
-    """Measures of the lines that have a word. Text ``i`` has those at ``bounds[i]:bounds[i + 1]``."""
+    """Measures of the lines that have a word. Text ``i`` has ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, texts: Sequence[str]):
         self._characters = characters = Characters.of(texts)
@@ -124,7 +125,8 @@ class _Lines:
         capitals = self._count_characters(np.strings.isupper)
         echoes = words.hashes == np.roll(words.hashes, 1)
         echoes[self._word_bounds[:-1]] = False
-        first, last = words.starts[self._word_bounds[:-1]], words.stops[self._word_bounds[1:] - 1] - 1
+        first = words.starts[self._word_bounds[:-1]]
+        last = words.stops[self._word_bounds[1:] - 1] - 1
         yes_or_no = (0.5,)
         return binned_features(
             [
@@ -146,7 +148,7 @@ class _Lines:
     def _count_words(self, values: np.ndarray) -> np.ndarray:
         return sums(values, self._word_bounds)
 
-    def _count_characters(self, rule) -> np.ndarray:
+    def _count_characters(self, rule: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         return sums(self._characters.classify(rule), self._starts)
 
 

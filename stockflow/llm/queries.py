@@ -33,8 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def word_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
-    return Vocabulary.from_file("word_bpe_49k.json", 1, ignores_spaces=True, folder=tokenizer_folder)
+def word_vocabulary(folder: str | None = None) -> Vocabulary:
+    return Vocabulary.from_file("word_bpe_49k.json", end_id=1, ignores_spaces=True, folder=folder)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +74,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many secrets the general rules find, and where all secrets are."""
-    kinds = [rule.kind for rule in BASE_RULES]
-    rows = read_table(spark, folder, "documents").select("doc_id", find_secrets("text").alias("found"))
+    kinds, found = [rule.kind for rule in BASE_RULES], find_secrets("text")
+    rows = read_table(spark, folder, "documents").select("doc_id", found.alias("found"))
     return _span_report(rows, F.filter("found", lambda span: span.kind.isin(kinds)), kinds)
 
 

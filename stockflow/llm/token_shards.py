@@ -84,7 +84,7 @@ class TokenShards:
         return self
 
     def documents(self) -> DataFrame:
-        """``doc_id, start, n_tokens, shard, offset``; ``start`` counts all ids before a document."""
+        """``doc_id, start, n_tokens, shard, offset``; ``start`` counts the ids before it."""
         starts = broadcast_if_small(self._table("manifest").select("shard", "start"))
         start = (F.col("start") + F.col("offset")).alias("start")
         placed = self._table("documents").join(starts, "shard")

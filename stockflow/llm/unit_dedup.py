@@ -95,7 +95,7 @@ def remove_repeats(
     that agree in rank, id and text are one document and get the same result. An empty table gives
     an empty result.
     """
-    standing = {"doc_id": F.col(key), "text_hash": F.hash(text)}
+    standing = {"doc_id": F.col(key), "text_hash": F.xxhash64(text)}
     if rank:
         standing = {"rank": F.col(rank), **standing}
     identity = [column.alias(name) for name, column in standing.items()]
@@ -103,8 +103,8 @@ def remove_repeats(
 
     name = unused_name(documents, "cuts")
     spans = _merged_spans(_later_occurrences(rows, list(standing), units), list(standing))
-    spans = materialize(spans.select(F.struct(F.struct(*standing).alias("row"), "spans").alias(name)))
-    cuts = F.col(name)
+    packed = F.struct(F.struct(*standing).alias("row"), "spans")
+    spans, cuts = materialize(spans.select(packed.alias(name))), F.col(name)
     (size,) = spans.agg(F.sum(F.size(cuts["spans"]))).first()
     matched = documents.join(
         broadcast_if_small(spans, size or 0), F.struct(*identity) == cuts["row"], "left"

@@ -24,15 +24,16 @@ def empty_corpus(spark, tmp_path_factory) -> str:
 
 def _write_tables(spark, folder, kept: str) -> str:
     documents = odd_documents(spark)
-    html = F.concat(F.lit("<article><p>"), "text").alias("html")
+    html = F.concat(F.lit("<article><p>"), "text")
     items = [(1, prose(10, 32)), (1, prose(10, 32)), (None, prose(11, 32)), (2, None), (3, "")]
     ratings = [(10, 1), (11, 1), (11, 1), (1, 0), (4, 0), (None, 1), (12, None)]
     tables = {
         "documents": documents,
-        "pages": documents.select(F.col("doc_id").alias("page_id"), F.col("lang").alias("url"), html),
+        "pages": documents.select("doc_id", "lang", html).toDF("page_id", "url", "html"),
         "benchmark": spark.createDataFrame(items, "item_id long, text string"),
         "labels": spark.createDataFrame(ratings, "doc_id long, quality int"),
     }
     for name, rows in tables.items():
-        with_clashing_columns(rows).where(kept).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        writer = with_clashing_columns(rows).where(kept).coalesce(1).write
+        writer.parquet(f"{folder}/{name}.parquet")
     return str(folder)

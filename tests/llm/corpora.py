@@ -25,8 +25,8 @@ CLASHING = """
 
 def prose(seed: object, words: int, language: str = "north") -> str:
     """Sentences of eight words on one line."""
-    chance = random.Random(str(seed))
-    made = ["".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 4))) for _ in range(words)]
+    chance, syllables = random.Random(str(seed)), SYLLABLES[language]
+    made = ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words)]
     sentences = (" ".join(made[start : start + 8]) for start in range(0, words, 8))
     return " ".join(f"{sentence[0].upper()}{sentence[1:]}." for sentence in sentences)
 

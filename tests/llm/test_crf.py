@@ -1,5 +1,7 @@
 """The random field against the enumeration of every labelling."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -13,7 +15,7 @@ def random_case(seed, longest):
     bounds = np.array([0, 4, 4, 5, 10])
     segments = [
         (last, length)
-        for start, stop in zip(bounds, bounds[1:])
+        for start, stop in pairwise(bounds)
         for last in range(start, stop)
         for length in range(1, min(longest, last - start + 1) + 1)
         if length == 1 or chance.random() < 0.7
@@ -38,7 +40,7 @@ def labellings(lattice, field, start, stop, before=-1):
 
 
 def by_sequence(lattice, field):
-    return [[*labellings(lattice, field, *span)] for span in zip(lattice.bounds, lattice.bounds[1:])]
+    return [[*labellings(lattice, field, *span)] for span in pairwise(lattice.bounds)]
 
 
 @pytest.mark.parametrize("longest", [1, 3])

@@ -86,7 +86,8 @@ def test_models_keep_to_their_bound(spark):
 
 
 def test_ties_go_to_the_first_name_and_nothing_learned_rejects_nothing(spark):
-    twins = fit_language_models(labelled(spark, [(1, "same", "b"), (2, "same", "a"), (3, "1", "c")]))
+    rows = [(1, "same", "b"), (2, "same", "a"), (3, "1", "c")]
+    twins = fit_language_models(labelled(spark, rows))
     assert twins.judge(["same"])["lang"].tolist() == ["a"]
     verdict = fit_language_models(labelled(spark, [(1, "unlabelled", None)])).judge(["text"])
     assert (verdict["lang"][0], verdict["rejected"][0]) == ("und", False)

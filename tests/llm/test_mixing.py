@@ -1,6 +1,7 @@
 """Targets against resharing step by step, and budgets that are met to the word."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -19,9 +20,10 @@ CYCLE = Mixture((1, 2, 3))
 @pytest.fixture(scope="module")
 def corpus(spark):
     chance = random.Random(0)
-    texts = [(name, prose(n, chance.randint(1, 30))) for name, k in SOURCES.items() for n in range(k)]
-    rows = [(n, text, source) for n, (source, text) in enumerate(texts)]
-    rows += [(-1, None, "mute"), (-2, " \v", "big"), (None, "no\xa0break\fhere", "a"), *rows[20:23] * 2]
+    sources = Counter(SOURCES).elements()
+    rows = [(n, prose(n, chance.randint(1, 30)), source) for n, source in enumerate(sources)]
+    rows += rows[20:23] * 2
+    rows += [(-1, None, "mute"), (-2, " \v", "big"), (None, "no\xa0break\fhere", "a")]
     return with_clashing_columns(documents(spark, *rows, names="doc_id text source"))
 
 
@@ -81,4 +83,4 @@ def test_the_mix_holds_the_planned_words_and_never_leaves_the_jvm(corpus, either
     for row in plan_mix(corpus, CYCLE).collect():
         planned[row.doc_id] += row.taken
     assert words == planned
-    assert not any(word in plan for plan in [*plans, plan_of(mixed)] for word in ("Python", "InArrow"))
+    assert not re.search("Python|InArrow|InPandas", "".join([*plans, plan_of(mixed)]))

@@ -16,17 +16,19 @@ from stockflow.llm.spans import redact
 from tests.llm.corpora import numbered, prose
 
 
-def passes_luhn(digits):
-    return sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(digits[::-1])) % 10 == 0
+def is_card(found, digits):
+    luhn = sum(sum(divmod(int(d) * (1 + n % 2), 10)) for n, d in enumerate(digits[::-1]))
+    return 12 <= len(digits) <= 19 and luhn % 10 == 0
 
 
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, digits: max(map(int, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 12 <= len(digits) <= 19 and passes_luhn(digits)),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 9 <= len(digits) <= 15),
 }
-SCRAPS = [*"a@@.._-+ ()17٣😀", "255", "256", "0001", "1.2.3", "b.c", "4111111111111111", "+49 30 123"]
+SCRAPS = [*"a@@.._-+ ()17٣😀", "255", "256", "0001", "1.2.3", "b.c", "+49 30 123"]
+SCRAPS += ["4111111111111111"]
 
 
 def plain_spans(text):

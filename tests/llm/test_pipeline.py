@@ -20,8 +20,8 @@ def stage_results(spark, folder):
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
-    item, languages = prose("item", 30), ("north", "south")
-    rows = [(n, prose(n, 90, languages[n % 2]), languages[n % 2], "aaab"[n % 4]) for n in range(200)]
+    item, languages = prose("item", 30), ("north", "south") * 100
+    rows = [(n, prose(n, 90, lang), lang, "aaab"[n % 4]) for n, lang in enumerate(languages)]
     rows += [
         (200, prose(0, 90, "unheard"), None, "a"),
         (201, *rows[0][1:]),

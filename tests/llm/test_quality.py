@@ -31,7 +31,8 @@ def field(spark):
 
 
 def verdicts(spark, field, texts):
-    return [row[0] for row in numbered(spark, texts).select(assess_quality("text", field)).collect()]
+    rows = numbered(spark, texts).select(assess_quality("text", field))
+    return [verdict for (verdict,) in rows.collect()]
 
 
 def plain_counts(text):
@@ -58,7 +59,7 @@ def test_counts_equal_plain_python(spark, field):
 
 def test_lines_are_labelled_and_their_share_decides(spark, field):
     framed, buried = [False, *[True] * 6, False, False], [*[False] * 5, True, True, False]
-    texts = [f"\n{mixed_text(seed, flags)}" for flags in (framed, buried) for seed in (900, 901, 902)]
+    texts = [f"\n{mixed_text(seed, flags)}" for flags in (framed, buried) for seed in (-1, -2, -3)]
     found = [(v.base_failed, v.boilerplate_lines, v.kept) for v in verdicts(spark, field, texts)]
     assert found == [(False, [1, 8, 9], True)] * 3 + [(False, [1, 2, 3, 4, 5, 8], False)] * 3
 

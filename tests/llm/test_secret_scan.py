@@ -10,8 +10,9 @@ from stockflow.llm.secret_checksums import BASE58, BASE62, BECH32, is_bech32
 from stockflow.llm.secret_scan import BASE_RULES, SecretRule, find_secrets
 from tests.llm.corpora import numbered
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (ASSIGNMENT, 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -25,7 +26,8 @@ def scan(spark, texts, *rules):
 
 
 def digits(number, alphabet, width):
-    return "".join(alphabet[number // len(alphabet) ** n % len(alphabet)] for n in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[number // base**place % base] for place in reversed(range(width)))
 
 
 def test_the_prefilter_loses_no_match_of_the_plain_patterns(spark):

@@ -82,11 +82,12 @@ def test_forgetting_words_changes_no_id(encoders, monkeypatch):
 @pytest.mark.parametrize("by_bytes", [False, True])
 def test_shards_hold_all_documents_in_order(spark, scattered, tmp_path, by_bytes):
     vocabulary = Vocabulary.from_file("byte_bpe_50k.json", 50256) if by_bytes else word_vocabulary()
-    rows = [(-5, None), (0, ""), *((n, prose(n, 7 * n)) for n in range(1, 40)), *[(40, "twice")] * 2]
-    rows += [(2**40, prose("long", 20_000)), (None, "no id")]
+    rows = [(-5, None), (0, ""), *((n, prose(n, 7 * n)) for n in range(1, 40))]
+    rows += [(40, "twice"), (40, "twice"), (2**40, prose("long", 20_000)), (None, "no id")]
     given_rows = with_clashing_columns(documents(spark, *rows)).repartition(4)
     folder = str(tmp_path / "new folder")
-    TokenShards(spark, folder).write(given_rows, vocabulary, block_ids=500, plane_bits=8 - 7 * by_bytes)
+    plane_bits = 1 if by_bytes else 8
+    TokenShards(spark, folder).write(given_rows, vocabulary, block_ids=500, plane_bits=plane_bits)
 
     tokenizer, shards = Tokenizer.from_str(vocabulary.definition), TokenShards(spark, folder)
     encoded = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
@@ -102,7 +103,7 @@ def test_shards_hold_all_documents_in_order(spark, scattered, tmp_path, by_bytes
         shards.write(given_rows, vocabulary)
 
 
-def test_a_task_that_dies_halfway_loses_and_doubles_nothing(spark, scattered, tmp_path, monkeypatch):
+def test_a_task_that_dies_loses_and_doubles_nothing(spark, scattered, tmp_path, monkeypatch):
     write_shard = token_shards._write_shard
 
     def die_once(*arguments):
