@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and the folder of th
 Its result is written as Parquet and read again, so a lost executor never costs more than a stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from stockflow.llm.language_id import fit_language_models, identify_language
 from stockflow.llm.mixing import mix_sources
 from stockflow.llm.queries import MIXTURE, read_table, write_and_verify
 from stockflow.scratch import materialize
+from stockflow.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return write_token_files(spark, docs, sf_dir, out)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.folder, options.out)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
