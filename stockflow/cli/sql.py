@@ -64,8 +64,8 @@ def _create(spark: SparkSession, options: Namespace) -> None:
 
 def _insert(spark: SparkSession, options: Namespace) -> None:
     """Append a query's result to a table, matching columns by name. Others are null."""
-    count = _console(spark, options).insert(options.table, _statement(options), dict(options.values))
-    print(f"Rows inserted: {count}")
+    statement, values = _statement(options), dict(options.values)
+    print(f"Rows inserted: {_console(spark, options).insert(options.table, statement, values)}")
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:

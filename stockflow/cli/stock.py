@@ -41,7 +41,7 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("--checkpoint", type=date.fromisoformat, help="the snapshot to resume from")
     parser.add_argument("--format", choices=FORMATS, default="csv")
     parser.add_argument("--tickets-since", type=datetime.fromisoformat, help="skip older tickets")
-    parser.add_argument("--reload-start", type=date.fromisoformat, help="reload sales from this day")
+    parser.add_argument("--reload-start", type=date.fromisoformat, help="the first day to reload")
     parser.add_argument("--ledger-end", type=date.fromisoformat, help="the day of the snapshot")
 
     parser = store_command(add_parser, "screen", _screen)

@@ -109,7 +109,7 @@ def _units(period: Column) -> Column:
 
 def _mean_units(target: Column, lags: range | tuple[int, ...]) -> Column:
     """The mean over those of the periods in which the branch existed; null if in none."""
-    existed = F.least(F.greatest(F.col("oldest") - target - lags[0] + 1, F.lit(0)), F.lit(len(lags)))
+    existed = sum((target + lag <= F.col("oldest")).cast("int") for lag in lags)
     return F.try_divide(sum(_units(target + lag).cast("double") for lag in lags), existed)
 
 

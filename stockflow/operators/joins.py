@@ -28,8 +28,8 @@ def lookup(
 ) -> DataFrame:
     """Left-join a table that has at most a few rows per key to rows that may have any number.
 
-    Salting reads every column of the rows, so select the needed ones first. A caller that has
-    counted the rows can pass ``most_rows``; if they are few, keys go uncounted.
+    Salting reads every column of the rows, so select the needed ones first. A caller that knows
+    the ``most_rows`` that any key can have may say so; if they are few, keys go uncounted.
     """
     salts = _salts_by_key(rows, keys) if most_rows > HEAVY_ROWS else None
     if salts is None:

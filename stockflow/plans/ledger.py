@@ -129,8 +129,8 @@ def replay(moves: DataFrame) -> DataFrame:
     """Turn movements, with or without ``opening`` balances, into ledger rows.
 
     A reported stock replaces the balance, that day's sales included, and no balance is negative.
-    ``real_balance`` is what the step would have given without either correction. A balance is exact,
-    or null where it rests on a figure too large to add up.
+    ``real_balance`` is what the step would have given without either correction. A balance is
+    exact, or null where it rests on a figure too large to add up.
 
     Movements are summed per branch, day and phase before the shuffle by branch, so the busiest
     branch brings at most two rows a day to its window.

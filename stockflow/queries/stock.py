@@ -127,7 +127,8 @@ def retired_key_impact(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """How stock and flags would change if a retired division's requests moved to its successor."""
-    data, move = Extracts(spark, folder), replace(settings, division_successors={retired: successor})
+    data = Extracts(spark, folder)
+    move = replace(settings, division_successors={retired: successor})
     return corrections.retired_key_impact(data.history, data.balances, as_of, checkpoint, move)
 
 
@@ -144,7 +145,8 @@ def restate_closing_stock(
     arrived = Inputs(data.tickets, data.auto_sheet, data.urgent_sheet, data.operations)
     dates = Dates(tickets_since=first, reload_start=first, ledger_end=day)
     refresh(store, arrived, day, steps=set(STEPS) - {"review"}, settings=settings, dates=dates)
-    return corrections.restatement(data.balances, store.balances.read(), store.history(), first, day)
+    restated = store.balances.read()
+    return corrections.restatement(data.balances, restated, store.history(), first, day)
 
 
 def _full_ledger(spark: SparkSession, folder: str, settings: Settings) -> Ledger:

@@ -46,7 +46,7 @@ def read_csv(
     names an extra column that numbers the rows by file name and line.
 
     Each file is one task's work, but one of more than ``split_above`` bytes is first cut into
-    pieces, which changes no result. By default that is any file large enough to hold the cluster up.
+    pieces, which changes no result. By default that is any file that would hold the cluster up.
     """
     _allow_encoding(spark, encoding)
     sizes = dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())

@@ -12,6 +12,7 @@ from stockflow.schemas import DATE, LONG
 
 # What Spark calls the partition of a null value.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_RESERVED = ("bucket", "period", "write_id")
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Layout:
             raise ValueError(f"{self.name!r} cannot name a table")
         if self.date_column and self.bucket_column:
             raise ValueError("A table is partitioned by date or by bucket, not by both")
-        if taken := sorted({"bucket", "period", "write_id"} & set(map(str.lower, self.schema.names))):
+        if taken := [name for name in self.schema.names if name.lower() in _RESERVED]:
             raise ValueError(f"The column names {taken} are kept for partitioning")
 
     @property

@@ -202,12 +202,12 @@ class Table:
         if not version.folders:
             return ()
         if version.layout.split_column in (None, *keys.columns):
-            names = keys.select(version.layout.partition_name()).distinct()
-            return {name for (name,) in names.collect()}
+            partitions = keys.select(version.layout.partition_name()).distinct()
+            return {name for (name,) in partitions.collect()}
         # Ids grow with time, so their range lets Parquet's statistics skip all older files.
-        leading = F.col(keys.columns[0])
+        names, leading = keys.columns, F.col(keys.columns[0])
         in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
-        return self._count(version, lambda old: old.where(in_range).join(keys, keys.columns, "semi"))
+        return self._count(version, lambda old: old.where(in_range).join(keys, names, "left_semi"))
 
     def _require_columns(self, version: Version, names: Iterable[str]) -> None:
         known = set(map(str.lower, version.layout.schema.names))

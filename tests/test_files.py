@@ -104,7 +104,7 @@ def test_bare_quotes_blank_lines_and_a_quoted_cr_are_read_exactly(read, tmp_path
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_cutting_a_file_changes_no_row_however_its_quotes_fall(spark, scattered, tmp_path, line_end):
+def test_cutting_a_file_changes_no_row_however_quotes_fall(spark, scattered, tmp_path, line_end):
     scraps = random.Random(0).choices(["a", '"', '"', ";", " ", line_end, "ё"], k=6000)
     header = ";".join(["note", "n", *"x" * 60])
     (tmp_path / "a.csv").write_bytes(f'{header}{line_end}{"".join(scraps)}x"{line_end}'.encode())

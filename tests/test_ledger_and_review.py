@@ -105,7 +105,8 @@ def test_nothing_later_changes_a_flag_as_filed(spark, history):
     for requests, deliveries in zip((first, later), parcels):
         asked = frame(spark, schemas.REQUESTS, "id dttm vsp balance order_type status", *requests)
         sent = frame(spark, schemas.DELIVERIES, "id vsp dt delivery_cnt", *deliveries)
-        history = History(history.requests.union(asked), history.deliveries.union(sent), history.sales)
+        history = replace(history, requests=history.requests.union(asked))
+        history = replace(history, deliveries=history.deliveries.union(sent))
         assert_same_rows(
             flags(history),
             [
@@ -141,7 +142,8 @@ def test_a_snapshot_is_safe_exactly_if_nothing_has_drifted(spark, history):
     )
     for snapshot in drift:
         resumed = build_ledger(unreported, snapshot.dt, balances=balances)
-        assert (bag(resumed.closing_stock()) == bag(full.closing_stock())) == (snapshot.drifted == 0)
+        is_safe = bag(resumed.closing_stock()) == bag(full.closing_stock())
+        assert is_safe == (snapshot.drifted == 0)
 
 
 def test_a_cancelled_parcel_overstates_stock_until_the_next_report(spark, history):

@@ -81,10 +81,10 @@ def test_the_forecast_learns_from_every_period_of_a_short_or_long_history(spark,
     days = [CUTOFF - timedelta(demand.PERIOD_DAYS * back) for back in range(periods)]
     rows = ((str(branch), day, 10 * branch) for branch in range(1, 31) for day in days)
     sales = frame(spark, schemas.SALES, "vsp dt expense_cnt", *rows)
-    forecast = dict(demand.forecast_demand(sales, CUTOFF, str(tmp_path))["vsp", "forecast"].collect())
+    forecast = demand.forecast_demand(sales, CUTOFF, str(tmp_path))
     metrics = read_metrics(spark, str(tmp_path))
     assert (metrics["examples"], metrics["repeats_baseline"]) == (30 * (periods - 1), False)
-    assert forecast["5"] == pytest.approx(50, rel=0.01)
+    assert forecast.where("vsp = '5'").first().forecast == pytest.approx(50, rel=0.01)
 
 
 def test_served_requests_rank_higher(spark, sample, tmp_path):
