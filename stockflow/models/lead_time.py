@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import date_literal
 from stockflow.functions.keys import division_of
 from stockflow.models import artifacts
-from stockflow.operators.joins import lookup
+from stockflow.operators.joins import join_dimension, lookup
 from stockflow.plans.deliveries import with_outcome
 
 _LEAST_DELIVERIES = 3
@@ -57,10 +57,9 @@ def score(model: DataFrame, requests: DataFrame) -> DataFrame:
     wide = model.where(F.col("division").isNull())
     overall = wide.where(F.col("order_type").isNull()).agg(F.max("days")).scalar()
     by_kind = wide.select("order_type", F.col("days").alias("kind_days"))
-    placed = requests.withColumn("division", _division())
+    placed = lookup(requests.withColumn("division", _division()), model, ["order_type", "division"])
     return (
-        lookup(placed, model, ["order_type", "division"])
-        .join(by_kind, "order_type", "left")
+        join_dimension(placed, by_kind, ["order_type"])
         .withColumn("median_days", F.coalesce(overall, F.lit(0.0)))
         .withColumn("predicted_days", F.coalesce("days", "kind_days", "median_days"))
         .select(*requests.columns, "predicted_days", "median_days")

@@ -21,6 +21,7 @@ from stockflow.session import task_count
 HEAVY_ROWS = 100_000
 SALTS = 512
 _HEAVY_KEYS_PER_TASK = 8
+_BROADCAST_ROWS = 100_000
 
 
 def lookup(
@@ -39,6 +40,13 @@ def lookup(
     return scattered.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
+def join_dimension(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A ``lookup`` in a table of a few short columns, which is broadcast if it proves small."""
+    if table.count() > _BROADCAST_ROWS:
+        return lookup(rows, table, keys)
+    return rows.join(F.broadcast(table), list(keys), "left")
+
+
 def join_repeated(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

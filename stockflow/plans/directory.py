@@ -12,7 +12,7 @@ from stockflow.functions.keys import (
     key_with_fallback,
 )
 from stockflow.functions.text import blanks_to_null, labels_that_hold
-from stockflow.operators.joins import join_repeated
+from stockflow.operators.joins import join_dimension, join_repeated
 from stockflow.settings import DEFAULTS, Settings
 
 # The directory's columns, in the order in which it is published.
@@ -94,9 +94,9 @@ def branch_directory(
         {name: f"master_{name}" for name in _IN_BOTH_SOURCES}
     )
     names = divisions.select(division_code(F.col("gosb")).alias("gosb"), "gosb_name")
+    matched = join_repeated(keyed_branch_list(branch_list, settings), official, ["vsp_mod"], "left")
     reconciled = (
-        join_repeated(keyed_branch_list(branch_list, settings), official, ["vsp_mod"], "left")
-        .join(names, "gosb", "left")
+        join_dimension(matched, names, ["gosb"])
         .withColumns({name: F.coalesce(f"master_{name}", name) for name in _IN_BOTH_SOURCES})
         .withColumns(dict.fromkeys(_FILLED_IN_BY_HAND, F.lit("")))
     )

@@ -7,7 +7,7 @@ from stockflow.functions.dates import date_literal, format_day_first, period_cap
 from stockflow.functions.keys import branch_key, key_from_prefixed
 from stockflow.functions.quantities import sum_or_zero
 from stockflow.functions.text import blanks_to_null, is_filled
-from stockflow.operators.joins import join_repeated
+from stockflow.operators.joins import join_dimension, join_repeated
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.plans.directory import master_addresses
 from stockflow.plans.sales import operation_key
@@ -50,11 +50,9 @@ def duty_schedule(
     """
     regions = divisions.groupBy("tb").agg(F.min("tb_code").alias("tb_code"))
     order = ["gosb", "vsp", "dt", *_OFFICE, *_DETAILS]
-    lines = (
-        blanks_to_null(hours.where(is_published(with_premium, with_corporate, settings)))
-        .join(regions, "tb")
-        .select("tb_code", *order)
-    )
+    published = blanks_to_null(hours.where(is_published(with_premium, with_corporate, settings)))
+    placed = join_dimension(published, regions, ["tb"]).where(F.col("tb_code").isNotNull())
+    lines = placed.select("tb_code", *order)
     ordered = OrderedGroups.of(lines, ["tb_code"], [F.asc_nulls_last(name) for name in order])
     period = schedule_caption(hours).select("caption").scalar()
     worded = ordered.row_number("row_num").rows.withColumns(
