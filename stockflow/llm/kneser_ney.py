@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +39,18 @@ def character_ngrams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return ngrams, bounds
 
 
+@dataclass(frozen=True)
+class Probe:
+    """Keys as their distinct hashes in order, which makes every search for them a short one."""
+
+    hashes: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray) -> Probe:
+        return cls(*np.unique(mix(keys), return_inverse=True))
+
+
 @dataclass(frozen=True)
 class HashArray:
     """A read-only map held as sorted hashes beside their values: 12 bytes an entry."""
@@ -52,8 +64,8 @@ class HashArray:
         order = np.argsort(hashes)
         return cls(hashes[order], np.append(values[order], default).astype(np.float32))
 
-    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self.values[find(self.hashes, mix(keys))]
+    def __getitem__(self, probe: Probe) -> np.ndarray:
+        return self.values[find(self.hashes, probe.hashes)].take(probe.places)
 
 
 @dataclass(frozen=True)
@@ -76,13 +88,16 @@ class CharacterModel:
             ngrams, counts = np.unique(_suffix(ngrams, order - 1), return_counts=True)
         return cls(levels[::-1])
 
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last character, given the others."""
+
+def probabilities(models: Sequence[CharacterModel], ngrams: np.ndarray) -> Iterator[np.ndarray]:
+    """For each model, the probability of each n-gram's last character given the others."""
+    suffixes = [_suffix(ngrams, order) for order in range(1, ORDER + 1)]
+    probes = [(Probe.of(keys), Probe.of(keys >> _SYMBOL_BITS)) for keys in suffixes]
+    for model in models:
         chances = np.full(len(ngrams), 2.0**-_SYMBOL_BITS)
-        for order, (discounted, left_over) in enumerate(self.levels, 1):
-            suffixes = _suffix(ngrams, order)
-            chances = discounted[suffixes] + left_over[suffixes >> _SYMBOL_BITS] * chances
-        return chances
+        for (discounted, left_over), (ngram, context) in zip(model.levels, probes):
+            chances = discounted[ngram] + left_over[context] * chances
+        yield chances
 
 
 def cross_entropies(
@@ -94,8 +109,8 @@ def cross_entropies(
     kinds, kind_of = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.intp)
     lengths = np.diff(bounds)
     bits = np.zeros((len(texts), len(models)))
-    for number, model in enumerate(models):
-        bits[:, number] = sums(-np.log2(model.probabilities(kinds)).take(kind_of), bounds)
+    for number, chances in enumerate(probabilities(models, kinds)):
+        bits[:, number] = -sums(np.log2(chances).take(kind_of), bounds)
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 

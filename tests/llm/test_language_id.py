@@ -15,6 +15,7 @@ from stockflow.llm.kneser_ney import (
     CharacterModel,
     character_ngrams,
     cross_entropies,
+    probabilities,
 )
 from stockflow.llm.language_id import fit_language_models, identify_language
 from tests.llm.corpora import documents, numbered, prose
@@ -56,7 +57,7 @@ def test_cross_entropy_follows_the_recursion_and_probabilities_add_up():
     assert cross_entropies([model], probes)[0][:, 0] == pytest.approx([*map(np.mean, costs)])
     for context in (*(ngrams[::60] >> 16), np.uint64(12345)):
         followers = context << 16 | np.arange(1 << 16, dtype=np.uint64)
-        assert model.probabilities(followers).sum() == pytest.approx(1)
+        assert next(probabilities([model], followers)).sum() == pytest.approx(1)
 
 
 def test_held_out_texts_get_their_language_and_stay(models):
