@@ -90,14 +90,13 @@ def remove_repeats(
     """Every row with its repeated units cut out, and in ``removed`` their original offsets.
 
     The earliest occurrence stays: by the column ``rank`` if one is named, then by id, nulls last,
-    then by a hash of the text, then by position. ``removed`` holds ascending, disjoint
+    then by a hash of the row, then by position. ``removed`` holds ascending, disjoint
     ``(start, end)`` and replaces any column of that name. A null or empty text is unchanged. Rows
     that agree in rank, id and text are one document and get the same result. An empty table gives
     an empty result.
     """
-    standing = {"doc_id": F.col(key), "text_hash": F.xxhash64(text)}
-    if rank:
-        standing = {"rank": F.col(rank), **standing}
+    standing = ({"rank": F.col(rank)} if rank else {}) | {"doc_id": F.col(key)}
+    standing["row_hash"] = F.xxhash64(F.isnull(key), *standing.values(), text)
     identity = [column.alias(name) for name, column in standing.items()]
     rows = documents.select(*identity, F.col(text).cast("string").alias("text"))
 
@@ -129,11 +128,8 @@ def _later_occurrences(rows: DataFrame, standing: list[str], units: Units) -> Da
 
 def _occurrences(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        documents = batch.drop_columns("text")
-        listed = list(zip(*(column.to_pylist() for column in documents.columns)))
-        unrepeated = pa.array([row != before for row, before in zip(listed, [None, *listed])])
-        parts = []
-        for rows, chunk in text_chunks(batch["text"].filter(unrepeated)):
+        documents, parts = batch.filter(run_starts(batch["row_hash"].to_numpy())), []
+        for rows, chunk in text_chunks(documents["text"]):
             text, *facts = units.find(chunk)
             parts.append((text + rows.start, *facts))
         row, digests, starts, ends = map(np.concatenate, zip(*parts))
@@ -147,7 +143,7 @@ def _occurrences(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             "end": ends.astype(np.int32),
             "beaten": beaten,
         }
-        named = documents.filter(unrepeated).take(row)
+        named = documents.drop_columns("text").take(row)
         yield pa.record_batch(dict(zip(named.column_names, named.columns)) | facts)
 
 

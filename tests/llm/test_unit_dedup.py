@@ -4,7 +4,6 @@ import random
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from stockflow.llm.unit_dedup import Units, _later_occurrences, remove_repeats
 from tests.builders import largest_partition_share
@@ -71,7 +70,7 @@ def test_nulls_repeated_rows_and_other_columns(spark, partitions):
 
 
 def test_a_line_in_every_document_does_not_meet_in_one_task(spark, scattered):
-    rows = spark.range(0, 4_000, 1, 4).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
-    later = _later_occurrences(rows, ["doc_id"], Units())
+    rows = spark.range(0, 4_000, 1, 4).selectExpr("id AS row_hash", "'x' AS text")
+    later = _later_occurrences(rows, ["row_hash"], Units())
     assert later.count() == 3_999
     assert largest_partition_share(later) < 0.2
