@@ -10,18 +10,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm import forest_tiles
 from stockflow.llm.lsh_forest import DEPTH, Forest
-from stockflow.llm.tasks import broadcast_if_small, map_texts, unused_name, whole_groups
+from stockflow.llm.tasks import (
+    Batches,
+    broadcast_if_small,
+    map_batches,
+    map_texts,
+    unused_name,
+    whole_groups,
+)
 from stockflow.operators.graphs import connected_components
 from stockflow.operators.joins import lookup
 from stockflow.scratch import cached, materialize
@@ -121,7 +126,8 @@ class _Corpus:
         forest, reports = self.forest, None
         with cached(self._tiles(materialize(seats))) as tiles:
             for depth in range(DEPTH, forest.floor - 1, -1):
-                level = materialize(tiles.mapInArrow(partial(_link_tiles, forest, depth), _REPORT))
+                link = partial(_link_tiles, forest, depth)
+                level = materialize(map_batches(tiles, link, _REPORT))
                 worst = forest.chance(forest.threshold, depth)
                 # Misses are restated as links at the threshold, which shortening helps least.
                 level = level.withColumn("borderline", F.try_divide("missed", F.lit(1 / worst - 1)))
@@ -177,9 +183,7 @@ class _Corpus:
         )
 
 
-def _link_tiles(
-    forest: Forest, depth: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _link_tiles(forest: Forest, depth: int, batches: Batches) -> Batches:
     return (forest.link(members, depth) for members in whole_groups(batches, "tile", "text"))
 
 

@@ -6,7 +6,7 @@ fewest bits per character for it, and is rejected if even that model needs too m
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.kneser_ney import CharacterModel, character_ngrams, cross_entropies
-from stockflow.llm.tasks import Text, map_texts, text_chunks
+from stockflow.llm.tasks import Batches, Text, map_batches, map_texts, text_chunks
 from stockflow.scratch import materialize
 
 UNDETERMINED = "und"
@@ -91,7 +91,7 @@ def fit_language_models(
         F.col(text).cast("string").alias("text"),
     ).dropna()
     counts = materialize(
-        rows.mapInArrow(_count_ngrams, "lang string, held_back boolean, ngram long, count long")
+        map_batches(rows, _count_ngrams, "lang string, held_back boolean, ngram long, count long")
         .groupBy("lang", "ngram")
         .agg(
             F.sum("count").alias("in_all"),
@@ -103,7 +103,7 @@ def fit_language_models(
     return LanguageModels(_build_models(counts, "in_all", max_ngrams), limits)
 
 
-def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(batches: Batches) -> Batches:
     for batch in batches:
         numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
         groups = numbered.group_by(["lang", "held_back"], use_threads=False)

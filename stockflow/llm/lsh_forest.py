@@ -17,7 +17,7 @@ from stockflow.llm.lexical import Characters
 
 DEPTH = 8
 LABEL_BITS = 8
-_PAIRS_AT_ONCE = 1 << 15
+_PAIRS_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from stockflow.llm.arrays import run_starts, slices, sums
 
@@ -18,6 +18,7 @@ _ROW_BYTES = 64
 BROADCAST_ROWS = 200_000
 
 Text = Column | str
+Batches = Iterator[pa.RecordBatch]
 
 
 def as_column(text: Text) -> Column:
@@ -50,12 +51,30 @@ def map_texts(
 
     def judge_texts(texts: pa.Array) -> pa.Array:
         parts = [to_arrow(judge(chunk)) for _, chunk in text_chunks(texts)]
+        _release_memory()
         return pa.chunked_array(parts, kind).combine_chunks()
 
     return F.arrow_udf(judge_texts, spark_type)(as_column(text).cast("string"))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, text: str) -> Iterator[pa.Table]:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], returns: StructType | str
+) -> DataFrame:
+    """``mapInArrow``, giving freed memory back to the system between batches."""
+
+    def one_by_one(batches: Batches) -> Batches:
+        for batch in batches:
+            _release_memory()
+            yield batch
+
+    def work_on_batches(batches: Batches) -> Batches:
+        yield from work(one_by_one(batches))
+        _release_memory()
+
+    return rows.mapInArrow(work_on_batches, returns)
+
+
+def whole_groups(batches: Batches, key: str, text: str) -> Iterator[pa.Table]:
     """Cut rows sorted by ``key`` into chunks of text without parting the rows of a key."""
     pending = None
     for batch in batches:
@@ -91,3 +110,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most they ever held."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

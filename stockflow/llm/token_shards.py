@@ -11,7 +11,7 @@ the shards of attempts that succeeded. A lost executor thus leaves at worst an u
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain, groupby
@@ -28,10 +28,10 @@ from pyspark.sql.types import StructType
 from stockflow.files import SharedPath
 from stockflow.llm.arrays import offsets, run_starts, slices
 from stockflow.llm.plane_files import PlaneReader, PlaneWriter
-from stockflow.llm.tasks import broadcast_if_small, text_sizes
+from stockflow.llm.tasks import Batches, broadcast_if_small, map_batches, text_sizes
 from stockflow.llm.tokenizing import Encoder, Vocabulary
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _IDS_AT_ONCE = 1 << 20
 
 
@@ -72,7 +72,7 @@ class TokenShards:
         write_shard = partial(_write_shard, self._shards_uri, shared, block_ids, plane_bits)
         placed = StructType([rows.schema["doc_id"]]).add("shard", "string")
         placed = placed.add("offset", "long").add("n_tokens", "long")
-        index = ordered.select("doc_id", "text").mapInArrow(write_shard, placed)
+        index = map_batches(ordered.select("doc_id", "text"), write_shard, placed)
         index.write.parquet(f"{self.folder}/documents")
         shared.destroy()
 
@@ -110,12 +110,12 @@ class TokenShards:
     ) -> DataFrame:
         rows = self.documents() if documents is None else documents
         schema = StructType([*rows.schema]).add(name, from_arrow_type(kind))
-        return rows.mapInArrow(partial(_decode, self._shards_uri, name, kind, convert), schema)
+        return map_batches(rows, partial(_decode, self._shards_uri, name, kind, convert), schema)
 
 
 def _write_shard(
-    uri: str, shared: Broadcast, block_ids: int, plane_bits: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    uri: str, shared: Broadcast, block_ids: int, plane_bits: int, batches: Batches
+) -> Batches:
     first, task = next(batches, None), TaskContext.get()
     if first is None:
         return
@@ -140,9 +140,7 @@ def _write_shard(
         writer.finish()
 
 
-def _decode(
-    uri: str, name: str, kind: pa.DataType, convert: Callable, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _decode(uri: str, name: str, kind: pa.DataType, convert: Callable, batches: Batches) -> Batches:
     system, folder = FileSystem.from_uri(uri)
     for shard, parts in groupby(_by_shard(batches), lambda part: part["shard"][0].as_py()):
         with system.open_input_file(f"{folder}/{shard}") as stream:
@@ -153,7 +151,7 @@ def _decode(
                 yield part.append_column(name, pa.array(values, kind))
 
 
-def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_shard(batches: Batches) -> Batches:
     """The rows in parts that each lie in one shard and have a bounded number of ids."""
     for batch in batches:
         firsts = np.flatnonzero(run_starts(batch["shard"].to_numpy(zero_copy_only=False)))

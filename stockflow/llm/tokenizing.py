@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
@@ -11,15 +11,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from tokenizers import Tokenizer
 
 from stockflow.llm.arrays import offsets, ranges, sums
 
-REMEMBERED_WORDS = 900_000
+REMEMBERED_IDS = 5_000_000
 _WORDS_PER_CALL = 128
 # A control character, set between words so that one call can encode many of them.
 _DIVIDER = "\x01"
 
+# The ids of several texts end to end, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -51,11 +55,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider = self._ids(_DIVIDER)
-        self._words = pa.array([], pa.string())
-        self._word_ids, self._word_sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        self._memory = _WordMemory()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of whole texts, each with the end id, and how many each has. Null is empty."""
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of whole texts, each with the end id. Null is empty."""
         texts = texts.fill_null("").cast(pa.string())
         if self._vocabulary.ignores_spaces:
             ids, sizes = self._encode_by_word(texts)
@@ -63,27 +66,14 @@ class Encoder:
             ids, sizes = self._encode_each(texts.to_pylist())
         return np.insert(ids, np.cumsum(sizes), self._vocabulary.end_id), sizes + 1
 
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > REMEMBERED_WORDS:
-            self._forget(REMEMBERED_WORDS * 2 // 3)
-        split, known = pc.ascii_split_whitespace(texts), len(self._words)
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new_words = batched(numbered.dictionary[known:].to_pylist(), _WORDS_PER_CALL)
-        learned = [(self._word_ids, self._word_sizes), *map(self._encode_together, new_words)]
-        self._word_ids, self._word_sizes = map(np.concatenate, zip(*learned))
-        self._words = numbered.dictionary
-
-        words = numbered.indices[known:].to_numpy()
-        sizes = self._word_sizes.take(words)
-        ids = self._word_ids.take(ranges(offsets(self._word_sizes).take(words), sizes))
+    def _encode_by_word(self, texts: pa.Array) -> Encoded:
+        split = pc.ascii_split_whitespace(texts)
+        numbered = split.flatten().dictionary_encode()
+        places = self._memory.places_of(numbered.dictionary, self._encode_together)
+        ids, sizes = self._memory.ids_at(places, numbered.indices.to_numpy().astype(np.intp))
         return ids, sums(sizes, offsets(split.value_lengths().to_numpy()))
 
-    def _forget(self, kept: int) -> None:
-        """Keep the words that were met first, as the frequent ones are among them."""
-        self._words, self._word_sizes = self._words[:kept], self._word_sizes[:kept]
-        self._word_ids = self._word_ids[: self._word_sizes.sum()]
-
-    def _encode_together(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_together(self, words: Sequence[str]) -> Encoded:
         if len(self._divider) == 1:
             ids = np.array(self._ids(f" {_DIVIDER} ".join([*words, ""])), np.uint32)
             dividers = np.flatnonzero(ids == self._divider[0])
@@ -92,10 +82,55 @@ class Encoder:
                 return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
         return self._encode_each(words)
 
-    def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_each(self, texts: Sequence[str]) -> Encoded:
         lists = [self._ids(text) for text in texts]
         sizes = np.array([len(ids) for ids in lists], np.int64)
         return np.fromiter(chain.from_iterable(lists), np.uint32, sizes.sum()), sizes
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _WordMemory:
+    """The ids of words, in order of their 128-bit digests and in about 40 bytes a word."""
+
+    def __init__(self):
+        self._ids = np.zeros(0, np.uint32)
+        self._highs, self._lows = np.zeros((2, 0), np.uint64)
+        self._starts, self._sizes = np.zeros((2, 0), np.int32)
+
+    def places_of(self, words: pa.Array, encode: Callable[[Sequence[str]], Encoded]) -> np.ndarray:
+        """Where each of some distinct words is kept, once the new ones are encoded and added."""
+        self._make_room()
+        digests = b"".join(map(xxhash.xxh3_128_digest, np.asarray(words.cast(pa.binary()))))
+        halves = np.frombuffer(digests, np.uint64).reshape(-1, 2)
+        order = np.argsort(halves[:, 0])
+        highs, lows = halves[order].T
+        slots = np.searchsorted(self._highs, highs)
+        new = slots == len(self._highs)
+        for kept, asked in ((self._highs, highs), (self._lows, lows)):
+            new[~new] = kept[slots[~new]] != asked[~new]
+        if new.any():
+            learned = map(encode, batched(words.take(order[new]).to_pylist(), _WORDS_PER_CALL))
+            ids, sizes = map(np.concatenate, zip(*learned))
+            self._highs = np.insert(self._highs, slots[new], highs[new])
+            self._lows = np.insert(self._lows, slots[new], lows[new])
+            self._starts = np.insert(self._starts, slots[new], len(self._ids) + offsets(sizes)[:-1])
+            self._sizes = np.insert(self._sizes, slots[new], sizes)
+            self._ids = np.concatenate((self._ids, ids))
+        places = np.empty_like(order)
+        places[order] = slots + offsets(new)[:-1]
+        return places
+
+    def ids_at(self, places: np.ndarray, sequence: np.ndarray) -> Encoded:
+        """The ids of the words at ``places[sequence]``."""
+        starts, sizes = (column[places].take(sequence) for column in (self._starts, self._sizes))
+        return self._ids.take(ranges(starts, sizes)), sizes
+
+    def _make_room(self) -> None:
+        """When full, keep only the words that were met first: the frequent ones are among them."""
+        if len(self._ids) > REMEMBERED_IDS:
+            self._ids = self._ids[: REMEMBERED_IDS * 2 // 3]
+            kept = self._starts + self._sizes <= len(self._ids)
+            self._highs, self._lows = self._highs[kept], self._lows[kept]
+            self._starts, self._sizes = self._starts[kept], self._sizes[kept]

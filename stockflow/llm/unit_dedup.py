@@ -7,7 +7,6 @@ earliest occurrence are cut out. Only digests and offsets are grouped, never tex
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -22,7 +21,7 @@ from pyspark.sql.types import StructType
 from stockflow.llm.arrays import owners, run_starts
 from stockflow.llm.lexical import LINE_FEED, Characters, Words
 from stockflow.llm.spans import cut_out
-from stockflow.llm.tasks import broadcast_if_small, text_chunks, unused_name
+from stockflow.llm.tasks import Batches, broadcast_if_small, map_batches, text_chunks, unused_name
 from stockflow.scratch import materialize
 
 _SENTENCE_MARKS = [ord(mark) for mark in ".!?…。！？"]
@@ -120,13 +119,13 @@ def _later_occurrences(rows: DataFrame, standing: list[str], units: Units) -> Da
     """
     order = [F.asc_nulls_last(name) for name in standing]
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_OCCURRENCE)])
-    found = rows.sortWithinPartitions(*order).mapInArrow(partial(_occurrences, units), schema)
+    found = map_batches(rows.sortWithinPartitions(*order), partial(_occurrences, units), schema)
     salt = F.when(F.col("beaten"), F.xxhash64(*standing, "start"))
     place = F.rank().over(Window.partitionBy("digest", "check", salt).orderBy(*order, "start"))
     return found.withColumn("place", place).where("beaten OR place > 1")
 
 
-def _occurrences(units: Units, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(units: Units, batches: Batches) -> Batches:
     for batch in batches:
         documents, parts = batch.filter(run_starts(batch["row_hash"].to_numpy())), []
         for rows, chunk in text_chunks(documents["text"]):

@@ -73,7 +73,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
 
 
 def test_forgetting_words_changes_no_id(encoders, monkeypatch):
-    monkeypatch.setattr("stockflow.llm.tokenizing.REMEMBERED_WORDS", 30)
+    monkeypatch.setattr("stockflow.llm.tokenizing.REMEMBERED_IDS", 30)
     for seed in range(4):
         by_word, whole = (encoder.encode(pa.array([prose(seed, 300)]))[0] for encoder in encoders)
         assert by_word.tolist() == whole.tolist()
