@@ -23,6 +23,8 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Local folders are listed faster without a job.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # A zone with summer time, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         }
