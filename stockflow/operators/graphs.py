@@ -7,7 +7,7 @@ a limit on passes. Every pass is written to the shared folder, so a lost executo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.operators.joins import lookup
+from stockflow.operators.joins import join_dimension, lookup
 from stockflow.scratch import materialize
 
 
@@ -21,12 +21,12 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     connected component analysis", 2020). The smaller graph is then labelled in the same way.
     """
     edges = _simple_edges(edges)
-    edge_count = edges.count()
-    if edge_count == 0:
+    most_nodes = 2 * edges.count()
+    if most_nodes == 0:
         return edges.toDF("node", "component")
     merges = _first_neighbours(edges, seed)
-    shrunk = _relabel(_relabel(edges, "a", merges, edge_count), "b", merges, edge_count)
-    return _relabel(merges, "component", connected_components(shrunk, seed + 1), 2 * edge_count)
+    shrunk = _relabel(_relabel(edges, "a", merges, most_nodes), "b", merges, most_nodes)
+    return _relabel(merges, "component", connected_components(shrunk, seed + 1), most_nodes)
 
 
 def follow_links(links: DataFrame, goals: DataFrame) -> DataFrame:
@@ -73,9 +73,9 @@ def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.min("end")["node"].alias("component")))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, most_rows: int) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, most_nodes: int) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup(rows, renamed, [column], most_rows)
+    labelled = join_dimension(rows, renamed, [column], most_nodes)
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 

@@ -21,7 +21,7 @@ from stockflow.session import task_count
 HEAVY_ROWS = 100_000
 SALTS = 512
 _HEAVY_KEYS_PER_TASK = 8
-_BROADCAST_ROWS = 100_000
+BROADCAST_ROWS = 100_000
 
 
 def lookup(
@@ -40,9 +40,14 @@ def lookup(
     return scattered.join(repeated, [*keys, "_salt"], "left").drop("_salt")
 
 
-def join_dimension(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A ``lookup`` in a table of a few short columns, which is broadcast if it proves small."""
-    if table.count() > _BROADCAST_ROWS:
+def join_dimension(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int | None = None
+) -> DataFrame:
+    """A ``lookup`` in a table of a few short columns, which is broadcast if it proves small.
+
+    The table is counted unless the caller gives an upper bound as ``table_rows``.
+    """
+    if (table.count() if table_rows is None else table_rows) > BROADCAST_ROWS:
         return lookup(rows, table, keys)
     return rows.join(F.broadcast(table), list(keys), "left")
 

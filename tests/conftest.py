@@ -50,6 +50,7 @@ def shuffled_joins(spark, scattered):
 def salted(monkeypatch):
     """Makes a key with a handful of rows heavy, so that joins take their salted path."""
     monkeypatch.setattr("stockflow.operators.joins.HEAVY_ROWS", 4)
+    monkeypatch.setattr("stockflow.operators.joins.BROADCAST_ROWS", 2)
 
 
 @pytest.fixture(scope="session")
