@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.lsh_forest import DEPTH, LABEL_BITS, Forest
 from stockflow.llm.tasks import broadcast_if_small
-from stockflow.operators.joins import lookup
+from stockflow.operators.joins import join_dimension, lookup
 from stockflow.scratch import materialize
 
 BLOCK_SHINGLES = 500_000
@@ -68,7 +68,8 @@ def outside_main_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
     is_inside = F.col("component") == F.col("main.component")
     own = F.when(is_inside, outer + _block_among(inner)).otherwise(_block_among(outer))
     others = F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1)
-    return _seats(lookup(labelled, main, ["node"]).where(outer > 0), own, others)
+    unsettled = join_dimension(labelled, materialize(main), ["node"]).where(outer > 0)
+    return _seats(unsettled, own, others)
 
 
 def _block_among(blocks: Column) -> Column:

@@ -28,7 +28,7 @@ from stockflow.llm.tasks import (
     whole_groups,
 )
 from stockflow.operators.graphs import connected_components
-from stockflow.operators.joins import lookup
+from stockflow.operators.joins import join_dimension
 from stockflow.scratch import cached, materialize
 
 _REPORT = "text_no long, connected_to long, links long, found double, missed double"
@@ -57,7 +57,7 @@ def jaccard_join(
     """
     corpus = _Corpus.signed_by(forest, documents, key, text)
     found = corpus.search(forest_tiles.every_pair(forest_tiles.shared_nodes(corpus.texts, forest)))
-    rows = lookup(corpus.digests, corpus.classes(found.rows), ["digest"]).select(
+    rows = join_dimension(corpus.digests, corpus.classes(found.rows), ["digest"]).select(
         "doc_id",
         F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
@@ -154,15 +154,16 @@ class _Corpus:
             .where("n_links > 0")
         )
         standing = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")
-        leaders = grouped.groupBy("component").agg(F.min(standing).alias("leader"))
-        return lookup(grouped, leaders, ["component"]).select("digest", "leader", "n_links")
+        leaders = materialize(grouped.groupBy("component").agg(F.min(standing).alias("leader")))
+        led = join_dimension(grouped, leaders, ["component"])
+        return led.select("digest", "leader", "n_links")
 
     def surplus(self, reports: DataFrame) -> DataFrame:
         """``doc_id, digest, leads`` of the rows that do not lead their class or are repeated."""
         rows = self.digests.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats"))
         leads = F.expr("doc_id <=> leader.doc_id AND digest = leader.digest")
         return (
-            lookup(rows, self.classes(reports), ["digest"])
+            join_dimension(rows, self.classes(reports), ["digest"])
             .where(F.col("leader").isNotNull() & (~leads | (F.col("repeats") > 1)))
             .select("doc_id", "digest", leads.alias("leads"))
         )
