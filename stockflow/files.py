@@ -18,8 +18,8 @@ class SharedPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        path = self._hadoop.fs.Path(str(location))
+        self._apache = spark._jvm.org.apache
+        path = self._apache.hadoop.fs.Path(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
 
@@ -61,7 +61,7 @@ class SharedPath:
 
     def first_line(self) -> bytes:
         """The first line that is not blank, with its line end. Compressed files are unpacked."""
-        codecs = self._hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
+        codecs = self._apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
         codec, stream = codecs.getCodec(self._path), self._system.open(self._path)
         stream, head = codec.createInputStream(stream) if codec else stream, b""
         try:
@@ -71,6 +71,12 @@ class SharedPath:
             stream.close()
         return b"".join(head.partition(b"\n")[:2])
 
+    def parquet_columns(self) -> list[str]:
+        """The column names in a Parquet file's footer. Inferring a schema would take a job."""
+        reader = self._apache.parquet.hadoop.ParquetFileReader
+        footer = reader.readFooter(self._system.getConf(), self._path)
+        return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+
     def publish(self, name: str, text: str) -> None:
         """Add a new file to this folder. Readers see all of it or nothing."""
         draft, target = self / f".draft-{uuid4().hex}", self / name

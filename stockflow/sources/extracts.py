@@ -3,12 +3,15 @@
 The folder may also be the root of a store, whose current tables then serve as the stored ones.
 """
 
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockflow import schemas
+from stockflow.files import SharedPath
 from stockflow.history import History
 from stockflow.sources.store import LAYOUTS
 from stockflow.sources.tables import Table
@@ -28,7 +31,6 @@ class Extracts:
 
     spark: SparkSession
     folder: str
-    _checked: set[str] = field(default_factory=set, init=False, compare=False)
 
     requests = _stored("requests")
     deliveries = _stored("deliveries")
@@ -51,12 +53,13 @@ class Extracts:
     def read(self, name: str, schema: StructType) -> DataFrame:
         """An extract in the declared types. A missing column raises; it does not read as null."""
         path = f"{self.folder}/{name}.parquet"
-        if name not in self._checked:
-            found = set(map(str.lower, self.spark.read.parquet(path).columns))
+        rows = self.spark.read.schema(schema).parquet(path)
+        for file in map(unquote, rows.inputFiles()[:1]):
+            partitions = re.findall(r"/(\w+)=", file)
+            found = set(map(str.lower, SharedPath(self.spark, file).parquet_columns() + partitions))
             if missing := [column for column in schema.names if column not in found]:
                 raise ValueError(f"{path} lacks the columns {missing}")
-            self._checked.add(name)
-        return self.spark.read.schema(schema).parquet(path)
+        return rows
 
     def read_stored(self, name: str) -> DataFrame:
         table = Table(self.spark, self.folder, LAYOUTS[name])
