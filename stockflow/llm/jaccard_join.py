@@ -179,7 +179,7 @@ class _Corpus:
             bodies.dropDuplicates(["text_no"])
             .join(seated.select("text_no", "copies", "paths"), "text_no")
             .join(seats, "text_no")
-            .repartition("tile")
+            .repartitionByRange("tile")
             .sortWithinPartitions("tile")
         )
 
