@@ -16,7 +16,7 @@ from stockflow.files import SharedPath, literal_pattern
 from stockflow.functions.text import blank_to_null
 from stockflow.schemas import LONG, TEXT, columns
 from stockflow.sources.headers import locate_columns
-from stockflow.sources.long_csv import PIECE, cut_into_pieces
+from stockflow.sources.long_csv import PIECE, cut_into_pieces, leaves_quote_open
 from stockflow.sources.positions import FILE, FILE_NO, LINE, file_numbers, number_by_position
 
 # Splitting a file takes some twenty times the work of reading it, so it has to gain more.
@@ -41,9 +41,9 @@ def read_csv(
 
     Each file may have its own order of columns, other columns, and either kind of line end. Quoted
     fields keep their line breaks, quotes and outer spaces. Empty and unreadable cells are null, and
-    blank lines are skipped. A missing column raises at once, and a row with more values than its
-    header fails the job. ``aliases`` gives a column a second header to answer to, and ``position``
-    names an extra column that numbers the rows by file name and line.
+    blank lines are skipped. A missing column raises at once; a quote that is never closed, or a row
+    with more values than its header, fails the job. ``aliases`` gives a column a second header to
+    answer to, and ``position`` names an extra column that numbers the rows by file name and line.
 
     Each file is one task's work, but one of more than ``split_above`` bytes is first cut into
     pieces, which changes no result. By default that is any file that would hold the cluster up.
@@ -112,15 +112,26 @@ class _Form:
     ) -> DataFrame:
         """``FILE``, ``LINE`` and the cells by position."""
         names = [f"cell_{place}" for place in range(2 * len(self.header))]
-        reader = spark.read.schema(columns(**dict.fromkeys(names, TEXT))).options(
-            **_DIALECT, lineSep=self.line_end, encoding=self.encoding, multiLine=True
+        # Records are shorter than this schema, so Spark hands each one's raw text over as well.
+        reader = spark.read.schema(columns(**dict.fromkeys([*names, "raw"], TEXT))).options(
+            **_DIALECT,
+            lineSep=self.line_end,
+            encoding=self.encoding,
+            multiLine=True,
+            columnNameOfCorruptRecord="raw",
         )
         place = {FILE: F.col("_metadata.file_path"), LINE: F.monotonically_increasing_id()}
         cells = reader.csv(list(files), header=header).where(only).withColumns(place)
-        # The parser would drop these without a word, and with them a row whose line end it missed.
+        # Without a word, the parser would take the rest of the file as one value, or drop values
+        # and with them a row whose line end it missed.
+        raw = F.ltrim("raw", F.lit("\r\n"))
         surplus = F.coalesce(*names[len(self.header) :])
-        complaint = F.concat(FILE, F.lit(" has a row longer than its header, or mixed line ends"))
-        return cells.where(F.when(surplus.isNull(), True).otherwise(F.raise_error(complaint)))
+        fault = F.coalesce(
+            F.when(raw.contains('"') & leaves_quote_open(raw), " has an unpaired quote"),
+            F.when(surplus.isNotNull(), " has a row longer than its header, or mixed line ends"),
+        )
+        sound = F.when(fault.isNull(), True).otherwise(F.raise_error(F.concat(FILE, fault)))
+        return cells.where(sound).drop("raw")
 
     def read_in_pieces(self, spark: SparkSession, files: Sequence[str], path: str) -> DataFrame:
         numbers = file_numbers(spark, path)

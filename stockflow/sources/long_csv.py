@@ -7,7 +7,7 @@ leaves that state as it was, turns it over, or sets it, and running totals add t
 Nothing is parsed or changed here. The pieces go to the same reader as any small file.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import matches
@@ -23,12 +23,17 @@ _FIELD = f'(?:"{_REST_OF_QUOTED}|(?!"))[^;]*+'
 _OTHER_FIELDS = f"(?:;{_FIELD})*+"
 
 
+def leaves_quote_open(text: Column) -> Column:
+    """Whether text that begins at the start of a record ends inside quotes."""
+    return ~matches(text, _FIELD + _OTHER_FIELDS)
+
+
 def cut_into_pieces(text: DataFrame, file_numbers: DataFrame, encoding: str) -> str:
     """Copy files, as ``spark.read.text`` gives them, to a folder partitioned by file and piece.
 
     Each piece holds the records that begin in one split of the file. ``PIECE`` is the number of
     lines before it, so piece 0 has the header. A quote that is never closed raises, because all
-    the rest of so large a file would become one value.
+    the rest of the file would become one value.
     """
     line = F.ltrim(F.decode(F.col("value").cast("binary"), encoding), F.lit("\N{BOM}"))
     lines = text.select(
@@ -36,7 +41,7 @@ def cut_into_pieces(text: DataFrame, file_numbers: DataFrame, encoding: str) ->
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         "value",
-        (~matches(line, _FIELD + _OTHER_FIELDS)).cast("int").alias("opens"),
+        leaves_quote_open(line).cast("int").alias("opens"),
         (~matches(line, f"{_REST_OF_QUOTED}[^;]*+{_OTHER_FIELDS}")).cast("int").alias("stays_open"),
     )
     opens, stays_open, turns = F.col("opens"), F.col("stays_open"), F.col("turns")

@@ -142,6 +142,25 @@ def test_a_split_file_with_an_open_quote_or_another_header_fails(spark, tmp_path
         read_csv(spark, str(tmp_path), NOTES, split_above=1).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("rest", ['1;"open\n2;x\n', '\n"1;open\n2;x', '1;"cut ""off""', '1;"'])
+def test_a_quote_that_is_never_closed_fails_at_every_size(read, tmp_path, rest, line_end):
+    content = f"n;note\n0;sound\n{rest}".replace("\n", line_end)
+    (tmp_path / "bad.csv").write_bytes(content.encode())
+    with pytest.raises(Exception, match="bad.csv has an unpaired quote"):
+        read(tmp_path).collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_closed_quotes_pass_wherever_a_buffer_or_the_file_ends(spark, tmp_path, line_end):
+    copies, row = 100_000, f'{line_end}"1;";""";"'
+    for shift in range(len(row)):
+        content = f"n;note{line_end}0;x{'x' * shift}{line_end}{row * copies}"
+        (tmp_path / f"{shift}.csv").write_bytes(content.encode())
+    notes = read_csv(spark, str(tmp_path), NOTES).where("n IS NULL").groupBy("note").count()
+    assert notes.collect() == [('";', copies * len(row))]
+
+
 def test_an_extract_without_a_column_raises(spark, awkward, tmp_path):
     awkward.sales.drop("expense_cnt").write.parquet(str(tmp_path / "stored_sales.parquet"))
     with pytest.raises(ValueError, match="lacks the columns.*expense_cnt"):
