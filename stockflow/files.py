@@ -52,6 +52,11 @@ class SharedPath:
         if temporary:
             self._system.deleteOnExit(self._path)
 
+    def release(self) -> None:
+        """Remove a temporary folder of this application early. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -1,19 +1,24 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.files import SharedPath
 
+_made_by_step: ContextVar[list[SharedPath]] = ContextVar("made_by_step")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir`` that does not outlast the application."""
     location = f"{_shared_root(spark).rstrip('/')}/stockflow-{purpose}-{uuid4().hex}"
-    SharedPath(spark, location).make_folder(temporary=True)
+    folder = SharedPath(spark, location)
+    folder.make_folder(temporary=True)
+    _made_by_step.get([]).append(folder)
     return location
 
 
@@ -29,6 +34,26 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def run_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before.
+
+    A step's scratch folders go as soon as the next result is written, so the shared folder holds
+    the work of two steps at most. A step must therefore keep no DataFrame for later use.
+    """
+    outdated: list[SharedPath] = []
+    for step in steps:
+        made: list[SharedPath] = []
+        outer = _made_by_step.set(made)
+        try:
+            rows = materialize(step(rows))
+        finally:
+            _made_by_step.reset(outer)
+        for folder in outdated:
+            folder.release()
+        outdated = made
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while several actions share them. Lost blocks are recomputed."""

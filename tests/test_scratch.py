@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from stockflow.scratch import _shared_root, cached, materialize
+from stockflow.files import SharedPath
+from stockflow.scratch import _shared_root, cached, materialize, run_steps, scratch_folder
 from tests.compare import assert_same_rows
 
 
@@ -19,6 +20,28 @@ def test_rows_are_written_under_the_shared_folder(spark):
     assert all(_shared_root(spark).removeprefix("file:") in file for file in written.inputFiles())
 
 
+def test_a_steps_folders_go_once_the_next_result_is_written(spark):
+    folders, alive = [], []
+
+    def double(rows):
+        folders.append(SharedPath(spark, scratch_folder(spark, "step")))
+        alive.append(sum(folder.exists() for folder in folders))
+        return rows.selectExpr("2 * id AS id")
+
+    given = materialize(spark.range(3))
+    assert_same_rows(run_steps(given, [double] * 4), [(0,), (16,), (32,)])
+    assert alive == [1, 2, 2, 2]
+    assert [folder.exists() for folder in folders] == [False, False, False, True]
+    assert_same_rows(given, spark.range(3))
+
+
+def test_only_temporary_folders_can_be_released(spark, tmp_path):
+    lasting = SharedPath(spark, str(tmp_path)) / "report"
+    lasting.make_folder()
+    lasting.release()
+    assert lasting.exists()
+
+
 def test_the_setting_is_used_wherever_there_is_one():
     for master in ("yarn", "local[2]"):
         assert _shared_root(session(master, "hdfs:///shared")) == "hdfs:///shared"
