@@ -2,9 +2,11 @@
 
 Each stage takes the documents that the one before it kept, and the folder of the input tables.
 Its result is written as Parquet and read again, so a lost executor never costs more than a stage.
+That copy of the corpus is removed once the next stage has written its own.
 """
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from stockflow.llm.jaccard_join import drop_near_copies
 from stockflow.llm.language_id import fit_language_models, identify_language
 from stockflow.llm.mixing import mix_sources
 from stockflow.llm.queries import MIXTURE, read_table, write_and_verify
-from stockflow.scratch import materialize
+from stockflow.scratch import run_steps
 from stockflow.session import build_session
 
 
@@ -67,10 +69,9 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     The token files go to the new folder ``out``; without it they last as long as the application.
     Other columns pass through all stages but the last, and an empty table gives an empty result.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return write_token_files(spark, docs, sf_dir, out)
+    stages = dict(STAGES) | {"token_output": partial(write_token_files, out=out)}
+    steps = [partial(stage, spark, sf_dir=sf_dir) for stage in stages.values()]
+    return run_steps(read_table(spark, sf_dir, "documents"), steps)
 
 
 def main() -> None:
