@@ -82,8 +82,11 @@ def fit_language_models(
 
     Limits are calibrated on a tenth of the texts, scored by models that have not seen them, to
     reject at most the share ``false_rejections`` of a language's own texts. A language with no
-    such text is never rejected. ``max_ngrams`` bounds the size of all models together: each
-    language keeps the n-grams that are frequent enough to fit its equal part.
+    such text is never rejected.
+
+    The models hold every n-gram of the corpus with its exact count. Every task gets a copy, so
+    ``max_ngrams`` bounds their size together: only beyond it are the n-grams that are rarest in
+    their language left to the lower orders.
     """
     rows = documents.select(
         F.col(label).cast("string").alias("lang"),
@@ -130,11 +133,10 @@ def _build_models(counts: DataFrame, column: str, max_ngrams: int) -> dict[str,
         raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages")
     if not totals:
         return {}
-    # Counted in these units, a language's n-grams add up to at most its part of the bound.
-    units = {lang: max(1.0, total * len(totals) / max_ngrams) for lang, total in sorted(totals)}
-    scaled = counts.select("lang", "ngram", (F.col(column) / _by_language(units)).alias("count"))
-    kept = scaled.where(F.col("count") >= 1).toArrow().sort_by("ngram")
-    tables = {lang: kept.filter(pc.field("lang") == lang) for lang in units}
+    seen = counts.select("lang", "ngram", F.col(column).alias("count")).dropna()
+    kept = _most_frequent(seen, dict(totals), max_ngrams).toArrow().sort_by("ngram")
+    languages = sorted(kept["lang"].unique().to_pylist())
+    tables = {lang: kept.filter(pc.field("lang") == lang) for lang in languages}
     return {
         lang: CharacterModel.from_counts(
             table["ngram"].to_numpy().view(np.uint64), table["count"].to_numpy()
@@ -143,6 +145,15 @@ def _build_models(counts: DataFrame, column: str, max_ngrams: int) -> dict[str,
     }
 
 
+def _most_frequent(counts: DataFrame, totals: Mapping[str, int], most: int) -> DataFrame:
+    """As many whole bands of relative frequency as fit. There are at most 512 bands."""
+    band = F.floor(8 * F.log2(_by_language(totals) / F.col("count")))
+    for number, size in sorted(counts.groupBy(band).agg(F.count("*")).collect()):
+        if (most := most - size) < 0:
+            return counts.where(band < number)
+    return counts
+
+
 def _calibrate(
     rows: DataFrame, trial: LanguageModels, false_rejections: float
 ) -> dict[str, tuple[float, float]]:

@@ -86,6 +86,15 @@ def test_models_keep_to_their_bound(spark):
     assert small.judge([prose(-1, 50, name) for name in LANGUAGES])["lang"].tolist() == [*LANGUAGES]
 
 
+def test_every_ngram_counts_in_full_while_the_models_fit_their_bound(spark):
+    texts = ["ab " * 5_000, "seldom seen"]
+    ngrams, counts = np.unique(character_ngrams(texts)[0], return_counts=True)
+    rows = labelled(spark, [(n, text, "only") for n, text in enumerate(texts)])
+    fitted = fit_language_models(rows, max_ngrams=len(ngrams)).models["only"]
+    bits, _ = cross_entropies([fitted, CharacterModel.from_counts(ngrams, counts)], texts)
+    assert bits[:, 0] == pytest.approx(bits[:, 1])
+
+
 def test_ties_go_to_the_first_name_and_nothing_learned_rejects_nothing(spark):
     rows = [(1, "same", "b"), (2, "same", "a"), (3, "1", "c")]
     twins = fit_language_models(labelled(spark, rows))
