@@ -46,27 +46,9 @@ def plan_mix(
     source's ``taken`` adds up to its rounded target, whatever the partitioning. An empty table
     gives an empty plan.
     """
-    sized = materialize(
-        documents.select(
-            F.col(key).alias("doc_id"),
-            F.col(source).alias("source"),
-            F.xxhash64(text).alias("text_hash"),
-            F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("size"),
-        )
-    )
-    shuffled = sized.withColumn("draw", F.xxhash64(F.lit(mixture.seed), "doc_id", "text_hash"))
-    ordered = OrderedGroups.of(shuffled, ["source"], ["draw", "doc_id"])
-    rows = ordered.running_sum("reached", F.col("size")).rows
-    targets = broadcast_if_small(_targets(sized, mixture).withColumnRenamed("source", "name"))
-
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = budget % epoch - (F.col("reached") - F.col("size"))
-    taken = F.call_function("div", budget, epoch) * F.col("size") + F.least(
-        F.greatest(in_last_epoch, F.lit(0)), "size"
-    )
-    return rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "source", "text_hash", "size", "source_size", "target", taken.alias("taken")
-    )
+    stream = _stream(documents, mixture, key, text, source)
+    taken = (F.col("epochs") * F.col("size") + F.col("extra")).alias("taken")
+    return stream.select("doc_id", "source", "text_hash", "size", "source_size", "target", taken)
 
 
 def mix_sources(
@@ -80,33 +62,68 @@ def mix_sources(
 
     The one copy per source in which the budget runs out ends after its last word taken. Odd rows
     are treated as in ``plan_mix``. Rows that agree in id, source and text are interchangeable, so
-    one of them supplies the other columns for all.
+    where the budget runs out among them, one supplies the other columns for all.
+
+    Texts are not shuffled: a row needs only its own random key and that of its source's cut to
+    know whether the last epoch reaches it. The rows right at a cut are fetched by a second scan.
     """
-    plan = plan_mix(documents, mixture, key, text, source).where("size > 0")
-    share_name, part_name = unused_name(documents, "share"), unused_name(documents, "part")
-    share, part = F.col(share_name), F.col(part_name)
-    # Each row's share is one row of the plan, so even a mass of equal rows is written in parallel.
-    shares = materialize(plan.select(F.struct(*plan.columns).alias(share_name)))
-    identity = F.struct(share["doc_id"], share["source"], share["text_hash"])
-    own_identity = F.struct(
-        F.col(key).alias("doc_id"),
-        F.col(source).alias("source"),
-        F.xxhash64(text).alias("text_hash"),
+    cut_name, part_name = unused_name(documents, "cut"), unused_name(documents, "part")
+    cut, part = F.col(cut_name), F.col(part_name)
+    stream = materialize(_stream(documents, mixture, key, text, source))
+    firsts = stream.where("extra < size").groupBy("source", "epochs").agg(F.min("place"))
+    cuts = firsts.toDF("source", "epochs", "place").select(F.struct("*").alias(cut_name))
+    cuts = broadcast_if_small(materialize(cuts))
+
+    def with_cut(rows: DataFrame, name: str) -> DataFrame:
+        return rows.join(cuts, F.col(name).eqNullSafe(cut["source"]))
+
+    worded = with_cut(documents.where(F.col(text).rlike(r"\S")), source)
+    place = _place(mixture, F.col(key), F.xxhash64(text))
+    copies = (cut["epochs"] + (place < cut["place"]).cast("int")).cast("int")
+    whole = worded.withColumn(part_name, F.explode(F.array_repeat(F.lit(0), copies)))
+
+    shares = with_cut(stream.where("extra > 0"), "source").where(F.col("place") == cut["place"])
+    shares = shares.select(F.struct("source", "size", "extra").alias(part_name))
+    at_cut = worded.where(place == cut["place"]).dropDuplicates([source])
+    shortened = F.when(part["extra"] < part["size"], _first_words(F.col(text), part["extra"]))
+    last = at_cut.join(shares, F.col(source).eqNullSafe(part["source"]))
+    last = last.withColumn(text, F.coalesce(shortened, text))
+    return whole.drop(cut_name, part_name).union(last.drop(cut_name, part_name))
+
+
+def _stream(documents: DataFrame, mixture: Mixture, key: str, text: str, source: str) -> DataFrame:
+    """Every row's ``place``, its whole ``epochs``, and the ``extra`` words of the last one."""
+    sized = materialize(
+        documents.select(
+            F.col(key).alias("doc_id"),
+            F.col(source).alias("source"),
+            F.xxhash64(text).alias("text_hash"),
+            F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long").alias("size"),
+        )
     )
-    if not shares.groupBy(identity).count().where("count > 1").isEmpty():
-        documents = documents.dropDuplicates([key, source, text])
-
-    wanted = broadcast_if_small(shares.where(share["taken"] > 0))
-    words_left = F.explode(F.sequence(share["taken"], F.lit(1), -share["size"]))
-    cut = F.when(part < share["size"], _first_words(F.col(text), part)).otherwise(F.col(text))
-    return (
-        documents.join(wanted, own_identity == identity)
-        .withColumn(part_name, words_left)
-        .withColumn(text, cut)
-        .drop(share_name, part_name)
+    place = _place(mixture, F.col("doc_id"), F.col("text_hash"))
+    ordered = OrderedGroups.of(sized.withColumn("draw", place.draw), ["source"], ["draw", "doc_id"])
+    rows = ordered.running_sum("reached", F.col("size")).rows
+    targets = broadcast_if_small(_targets(sized, mixture).withColumnRenamed("source", "name"))
+
+    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    words_left = budget % epoch - (F.col("reached") - F.col("size"))
+    return rows.join(targets, F.col("source").eqNullSafe(F.col("name"))).select(
+        *sized.columns,
+        "source_size",
+        "target",
+        place.alias("place"),
+        F.call_function("div", budget, epoch).alias("epochs"),
+        F.least(F.greatest(words_left, F.lit(0)), "size").alias("extra"),
     )
 
 
+def _place(mixture: Mixture, key: Column, text_hash: Column) -> Column:
+    """What orders a source's rows. Only rows that agree in id and text share it."""
+    draw = F.xxhash64(F.lit(mixture.seed), key, text_hash)
+    return F.struct(draw.alias("draw"), key.alias("doc_id"))
+
+
 def _targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """Water-filling: every source gets ``level * weight`` words, or its cap if that is less.
 

@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stockflow.llm.mixing import Mixture, mix_sources, plan_mix
+from stockflow.scratch import materialize
 from tests.builders import plan_of
 from tests.compare import assert_same_rows
 from tests.llm.corpora import CLASHING, documents, prose, with_clashing_columns
@@ -65,6 +67,24 @@ def test_weights_from_a_table(spark, corpus, scale):
     assert_meets_targets(plan, {"big": 0.3, None: 0.7}, scale, epochs=2)
 
 
+@pytest.mark.parametrize("scale", [0.505, 1, 2.3])
+def test_a_budget_may_run_out_within_a_mass_of_equal_rows(spark, either_join, scale):
+    rows = documents(spark, *[(None, "a b c d e", None)] * 40, names="doc_id text source")
+    copies, rest = divmod(round(200 * scale), 5)
+    mixed = mix_sources(rows.repartition(3), Mixture((1,), scale)).select("text")
+    assert_same_rows(mixed, [("a b c d e",)] * copies + [("a",)] * rest)
+
+
+def test_texts_are_not_shuffled_however_many_documents_there_are(
+    corpus, shuffled_joins, monkeypatch, tmp_path
+):
+    monkeypatch.setattr("stockflow.llm.tasks.BROADCAST_ROWS", len(SOURCES))
+    stored = materialize(corpus.repartition(4), str(tmp_path / "corpus"))
+    homes = stored.withColumn("home", F.spark_partition_id())
+    mixed = mix_sources(homes, CYCLE).withColumn("now", F.spark_partition_id()).collect()
+    assert len({row.doc_id for row in mixed if row.home != row.now}) <= len(SOURCES)
+
+
 def test_the_mix_holds_the_planned_words_and_never_leaves_the_jvm(corpus, either_join, monkeypatch):
     plans, write = [], DataFrameWriter.parquet
 
