@@ -26,7 +26,7 @@ from stockflow.llm.unit_dedup import Units, remove_repeats
 from stockflow.scratch import scratch_folder
 
 MIXTURE = Mixture(weights=(1, 2, 3), scale=1.0, max_epochs=3)
-PASSAGES = Units("sentence", min_words=25)
+PASSAGES = Units("sentence", min_words=25, passage_words=51)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -2,6 +2,10 @@
 
 Units are normalised and hashed, equal digests are grouped over the whole corpus, and all but the
 earliest occurrence are cut out. Only digests and offsets are grouped, never text.
+
+Passages that start and end anywhere are found in two passes. Winnowed anchors (Schleimer,
+Wilkerson and Aiken, 2003) rule out the text that cannot be repeated, and in the rest every window
+of words is a unit. The result is that of comparing all windows of the corpus.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockflow.llm.arrays import owners, run_starts
+from stockflow.llm.arrays import owners, ranges, run_starts, sequence_hashes
 from stockflow.llm.lexical import LINE_FEED, Characters, Words
 from stockflow.llm.spans import cut_out
 from stockflow.llm.tasks import Batches, broadcast_if_small, map_batches, text_chunks, unused_name
@@ -26,6 +31,9 @@ from stockflow.scratch import materialize
 
 _SENTENCE_MARKS = [ord(mark) for mark in ".!?…。！？"]
 _OCCURRENCE = "digest long, check int, start int, end int, beaten boolean"
+_ANCHOR = "row_hash long, digest long, start int, end int, copies int"
+
+_Located = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,17 +47,26 @@ class Units:
     A unit runs on through as many of the following ones as it takes to reach ``min_words`` words,
     so that short phrases, which recur by chance, are left alone. Units are equal if their words
     are, whatever the white space, the case or the Unicode compatibility form.
+
+    With ``passage_words``, every run of that many words is a unit as well, wherever it starts. So a
+    repeated passage of at least that length goes from its first word to its last.
     """
 
     kind: Literal["line", "paragraph", "sentence"] = "line"
     min_words: int = 1
+    passage_words: int | None = None
 
     def __post_init__(self):
         if self.kind not in ("line", "paragraph", "sentence") or self.min_words < 1:
             raise ValueError("Units are lines, paragraphs or sentences of at least one word")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("A passage has at least one word")
+
+    def find(self, texts: list[str], suspect: pa.ListArray | None = None) -> _Located:
+        """The text, 128-bit digest, start and end of each unit, with the space that follows it.
 
-    def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The text, 128-bit digest, start and end of each unit, with the space that follows it."""
+        ``suspect`` has, for each text, the spans of word numbers at which windows are to start.
+        """
         characters = Characters.of(texts)
         words = characters.runs(~characters.classify(np.strings.isspace))
         firsts = np.flatnonzero(self._openers(characters, words))
@@ -58,8 +75,14 @@ class Units:
         cuts = np.append(firsts, len(words.starts))
         firsts, text = firsts[long_enough], text[long_enough]
         stops = cuts[np.searchsorted(cuts, firsts + self.min_words)]
-
-        normal = memoryview(_normal_hashes(texts))
+        if suspect is not None:
+            owner = owners(suspect.value_lengths().fill_null(0).to_numpy())
+            low, high = (suspect.flatten().field(name).to_numpy() for name in ("start", "end"))
+            windows = ranges(words.bounds[owner] + low, high - low)
+            text, firsts = np.append(text, np.repeat(owner, high - low)), np.append(firsts, windows)
+            stops = np.append(stops, windows + self.passage_words)
+
+        normal = memoryview(_normal_words(texts).hashes)
         pieces = map(normal.__getitem__, map(slice, firsts.tolist(), stops.tolist()))
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64)
         next_start = np.append(words.starts, len(characters.codes))[stops]
@@ -98,6 +121,8 @@ def remove_repeats(
     standing["row_hash"] = F.xxhash64(F.isnull(key), *standing.values(), text)
     identity = [column.alias(name) for name, column in standing.items()]
     rows = documents.select(*identity, F.col(text).cast("string").alias("text"))
+    if units.passage_words:
+        rows = _with_suspect_windows(rows, units.passage_words)
 
     name = unused_name(documents, "cuts")
     spans = _merged_spans(_later_occurrences(rows, list(standing), units), list(standing))
@@ -111,6 +136,60 @@ def remove_repeats(
     return matched.withColumns({text: cut_out(text, found), removed: found}).drop(name)
 
 
+def _with_suspect_windows(rows: DataFrame, size: int) -> DataFrame:
+    """Add ``suspect``: the spans of word numbers where windows start whose anchor is not unique.
+
+    An anchor's first occurrence in a batch counts for all of them, and the others are salted away.
+    """
+    anchors = map_batches(rows.select("row_hash", "text"), partial(_anchors, size), _ANCHOR)
+    salt = F.when(F.col("copies") == 0, F.xxhash64("row_hash", "start"))
+    total = F.sum("copies").over(Window.partitionBy("digest", salt))
+    shared = anchors.withColumn("total", total).where("copies = 0 OR total > 1")
+    suspect = materialize(_merged_spans(shared, ["row_hash"]).toDF("row_hash", "suspect"))
+    (spans,) = suspect.agg(F.sum(F.size("suspect"))).first()
+    return rows.join(broadcast_if_small(suspect, spans or 0), "row_hash", "left")
+
+
+def _anchors(size: int, batches: Batches) -> Batches:
+    for batch in batches:
+        parts = []
+        for rows, chunk in text_chunks(batch["text"]):
+            text, *facts = _winnow(chunk, size)
+            parts.append((text + rows.start, *facts))
+        row, digests, starts, ends = map(np.concatenate, zip(*parts))
+        _, firsts, counts = np.unique(digests, return_index=True, return_counts=True)
+        copies = np.zeros(len(row), np.int32)
+        copies[firsts] = counts
+        yield pa.record_batch(
+            {
+                "row_hash": batch["row_hash"].take(row),
+                "digest": digests,
+                "start": starts.astype(np.int32),
+                "end": ends.astype(np.int32),
+                "copies": copies,
+            }
+        )
+
+
+def _winnow(texts: list[str], size: int) -> _Located:
+    """The text and hash of each anchor, and the span of word numbers where its windows start.
+
+    A window's anchor is the run of half its words with the least hash. That depends on nothing
+    outside the window, so equal windows have equal anchors, at as many different places.
+    """
+    words, width = _normal_words(texts), max(size // 2, 1)
+    counts = np.maximum(words.counts - size + 1, 0)
+    text, firsts = owners(counts), ranges(words.bounds[:-1], counts)
+    if not len(firsts):
+        return text, firsts, firsts, firsts
+    places = np.arange(len(words.starts) - width + 1)
+    hashes = sequence_hashes(words.hashes, places, places + width).view(np.int64)
+    chosen = firsts + sliding_window_view(hashes, size - width + 1).argmin(1)[firsts]
+    fresh = np.flatnonzero(run_starts(chosen))
+    starts = firsts[fresh] - words.bounds[text[fresh]]
+    return text[fresh], hashes[chosen[fresh]], starts, starts + np.diff(fresh, append=len(firsts))
+
+
 def _later_occurrences(rows: DataFrame, standing: list[str], units: Units) -> DataFrame:
     """Every occurrence of a unit but the earliest.
 
@@ -118,7 +197,7 @@ def _later_occurrences(rows: DataFrame, standing: list[str], units: Units) -> Da
     from its digest. So a unit in a third of all documents sends its group one row per batch.
     """
     order = [F.asc_nulls_last(name) for name in standing]
-    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_OCCURRENCE)])
+    schema = StructType([*rows.drop("text", "suspect").schema, *StructType.fromDDL(_OCCURRENCE)])
     found = map_batches(rows.sortWithinPartitions(*order), partial(_occurrences, units), schema)
     salt = F.when(F.col("beaten"), F.xxhash64(*standing, "start"))
     place = F.rank().over(Window.partitionBy("digest", "check", salt).orderBy(*order, "start"))
@@ -128,8 +207,9 @@ def _later_occurrences(rows: DataFrame, standing: list[str], units: Units) -> Da
 def _occurrences(units: Units, batches: Batches) -> Batches:
     for batch in batches:
         documents, parts = batch.filter(run_starts(batch["row_hash"].to_numpy())), []
+        suspect = documents["suspect"] if units.passage_words else None
         for rows, chunk in text_chunks(documents["text"]):
-            text, *facts = units.find(chunk)
+            text, *facts = units.find(chunk, None if suspect is None else suspect[rows])
             parts.append((text + rows.start, *facts))
         row, digests, starts, ends = map(np.concatenate, zip(*parts))
         order = np.argsort(digests[:, 0], kind="stable")
@@ -142,7 +222,7 @@ def _occurrences(units: Units, batches: Batches) -> Batches:
             "end": ends.astype(np.int32),
             "beaten": beaten,
         }
-        named = documents.drop_columns("text").take(row)
+        named = documents.drop_columns("text" if suspect is None else ["text", "suspect"]).take(row)
         yield pa.record_batch(dict(zip(named.column_names, named.columns)) | facts)
 
 
@@ -161,10 +241,10 @@ def _merged_spans(occurrences: DataFrame, standing: list[str]) -> DataFrame:
     )
 
 
-def _normal_hashes(texts: list[str]) -> np.ndarray:
-    """The hash of each word's normal form."""
+def _normal_words(texts: list[str]) -> Words:
+    """Each word in its normal form."""
     normal = Characters.of([_normal_form(text) for text in texts])
-    return normal.runs(~normal.classify(np.strings.isspace)).hashes
+    return normal.runs(~normal.classify(np.strings.isspace))
 
 
 def _normal_form(text: str) -> str:

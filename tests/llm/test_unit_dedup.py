@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from stockflow.llm.queries import PASSAGES
 from stockflow.llm.unit_dedup import Units, _later_occurrences, remove_repeats
 from tests.builders import largest_partition_share
 from tests.compare import assert_same_rows
@@ -53,6 +54,45 @@ def test_a_passage_pasted_into_a_line_goes_but_a_stock_phrase_stays(spark):
     assert [text for text, _ in result] == [texts[0], *map(" ".join, hosts[1:])]
 
 
+def by_every_window(texts, size):
+    seen = set()
+    for text in texts:
+        words, spans = list(re.finditer(r"(\S+)\s*", text or "")), []
+        for first in range(len(words) - size + 1):
+            own = words[first : first + size]
+            window = tuple(word[1].casefold() for word in own)
+            if window in seen:
+                joins = spans and spans[-1][1] >= own[0].start()
+                spans.append((spans.pop()[0] if joins else own[0].start(), own[-1].end()))
+            seen.add(window)
+        yield spans
+
+
+def unbroken(seed, words):
+    return prose(seed, words).lower().replace(".", "")
+
+
+def test_passages_within_sentences_go_as_if_every_window_were_compared(spark, either_join):
+    texts = [
+        f"{unbroken((size, n), 7 * n)} in{n} {unbroken(size, size)} out{n} {unbroken(n, size % 9)}"
+        for size in (50, *range(51, 75), 92, 400)
+        for n in range(3)
+    ]
+    twice = unbroken("twice", 51)
+    texts += [f"a {twice} b {twice}", "echo " * 60, "tick tock " * 40, None, "", "short"]
+    expected = list(by_every_window(texts, 51))
+    assert sum(map(len, expected)) == 55
+    result = cleaned(numbered(spark, texts).repartition(5), PASSAGES)
+    assert [spans for _, spans in result] == expected
+
+
+def test_a_passage_goes_up_to_its_ends_and_shorter_runs_of_sentences_go_too(spark):
+    passage, run = " ".join(prose("passage", 80).split()[3:70]), prose("run", 32)
+    texts = [f"a {passage} b", f"c {passage} d", f"{run} One.", f"{run} Two."]
+    result = cleaned(numbered(spark, texts), PASSAGES)
+    assert [text for text, _ in result] == [texts[0], "c d", texts[2], "Two."]
+
+
 def test_rank_comes_before_id(spark):
     rows = documents(spark, (1, "a", None), (2, "a", 9), (3, "a", 5), names="doc_id text n_chars")
     assert [text for text, _ in cleaned(rows, rank="n_chars")] == ["", "", "a"]
