@@ -4,7 +4,7 @@
 2. The forest's tries are cut at the shallowest depth that the search can need. Only texts that
    share a node there are fetched. Nodes are laid out in tiles of bounded size (``forest_tiles``).
 3. The search starts from whole paths and shortens the matched prefix label by label, verifying
-   each new pair exactly, until the links found show that the target recall is met.
+   each new pair exactly, down to the depth at which every single link has the target recall.
 4. Tasks report counts and a spanning forest instead of pairs; its components are the classes.
 """
 
@@ -29,13 +29,13 @@ from stockflow.llm.tasks import (
 )
 from stockflow.operators.graphs import connected_components
 from stockflow.operators.joins import join_dimension
-from stockflow.scratch import cached, materialize
+from stockflow.scratch import materialize
 
-_REPORT = "text_no long, connected_to long, links long, found double, missed double"
+_REPORT = "text_no long, connected_to long, links long"
 
 
 class Found(NamedTuple):
-    """The rows that a search gave, the depth at which it stopped, and its estimated recall."""
+    """The rows that a search gave, its depth, and the least chance that a link had to be found."""
 
     rows: DataFrame
     depth: int
@@ -117,27 +117,13 @@ class _Corpus:
         return cls(forest, rows, signed.select("doc_id", "digest"), texts)
 
     def search(self, seats: DataFrame) -> Found:
-        """Climb the tries until the estimated recall meets the target, as it must at the floor.
+        """Verify all pairs that meet at the floor or deeper.
 
-        A link that is found with probability p stands for 1/p - 1 like it that were missed (Horvitz
-        and Thompson, 1952). One unseen link at the threshold is always assumed, so that a search
-        which has found little does not stop for that reason.
+        The chance that a link is found thus depends on its own similarity, never on other texts.
         """
-        forest, reports = self.forest, None
-        with cached(self._tiles(materialize(seats))) as tiles:
-            for depth in range(DEPTH, forest.floor - 1, -1):
-                link = partial(_link_tiles, forest, depth)
-                level = materialize(map_batches(tiles, link, _REPORT))
-                worst = forest.chance(forest.threshold, depth)
-                # Misses are restated as links at the threshold, which shortening helps least.
-                level = level.withColumn("borderline", F.try_divide("missed", F.lit(1 / worst - 1)))
-                reports = level if reports is None else reports.unionByName(level)
-                found, borderline = reports.agg(F.sum("found"), F.sum("borderline")).first()
-                missed = ((borderline or 0) + 1) * (1 / worst - 1)
-                recall = max(worst, 1 - missed / ((found or 0) + 1 + missed))
-                if recall >= forest.recall:
-                    break
-        return Found(reports, depth, recall)
+        forest, tiles = self.forest, self._tiles(materialize(seats))
+        reports = materialize(map_batches(tiles, partial(_link_tiles, forest), _REPORT))
+        return Found(reports, forest.floor, forest.chance(forest.threshold, forest.floor))
 
     def classes(self, reports: DataFrame) -> DataFrame:
         """``digest, leader, n_links`` for each text that has a link or a copy."""
@@ -184,8 +170,10 @@ class _Corpus:
         )
 
 
-def _link_tiles(forest: Forest, depth: int, batches: Batches) -> Batches:
-    return (forest.link(members, depth) for members in whole_groups(batches, "tile", "text"))
+def _link_tiles(forest: Forest, batches: Batches) -> Batches:
+    for members in whole_groups(batches, "tile", "text"):
+        for depth in range(DEPTH, forest.floor - 1, -1):
+            yield forest.link(members, depth)
 
 
 def _components(reports: DataFrame) -> DataFrame:

@@ -62,11 +62,11 @@ class Forest:
     def link(self, members: pa.Table, depth: int) -> pa.RecordBatch:
         """Verify the pairs of some whole tiles whose longest common prefix has exactly this depth.
 
-        Pairs stay in the task. Each linked member reports how many rows it is linked to, one member
-        that it is connected with, and its part in the count of links found and probably missed.
+        Pairs stay in the task. Each linked member reports how many rows it is linked to, and one
+        member that it is connected with.
         """
         numbers, copies = members["text_no"].to_numpy(), members["copies"].to_numpy()
-        links, found, missed = np.zeros((3, len(members)))
+        links = np.zeros(len(members), np.int64)
         roots, sets = np.arange(len(members)), None
         for left, right in self._candidates(members, depth):
             sets = sets or _ShingleSets(*self.shingles(members["text"].to_pylist()))
@@ -75,16 +75,8 @@ class Forest:
             left, right = left[linked], right[linked]
             np.add.at(links, left, copies[right])
             np.add.at(links, right, copies[left])
-            np.add.at(found, left, 1)
-            np.add.at(missed, left, 1 / self.chance(similarity[linked], depth) - 1)
             _unite(roots, left, right)
-        report = {
-            "text_no": numbers,
-            "connected_to": numbers[roots],
-            "links": links.astype(np.int64),
-            "found": found,
-            "missed": missed,
-        }
+        report = {"text_no": numbers, "connected_to": numbers[roots], "links": links}
         return pa.record_batch(report).filter(links > 0)
 
     def _candidates(self, members: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -78,11 +78,16 @@ def test_a_mass_of_near_copies_takes_seats_in_proportion_to_its_size(spark):
         assert sum(sizes) < 6_100 and max(sizes) < 100
 
 
-def test_the_search_stops_early_where_all_links_are_close(spark):
+def test_a_group_of_close_links_does_not_end_the_search_for_a_lone_pair(spark):
+    def meet_in_a_leaf(pair):
+        return np.equal(*Forest().sign(pair)["paths"]).any()
+
+    pairs = ([prose(n, 104), " ".join(prose(n, 104).split()[:84])] for n in range(5_000))
+    lone = next(pair for pair in pairs if not meet_in_a_leaf(pair))
     texts = [prose("same", 200) + f" tail{n}" for n in range(30)]
-    result = jaccard_join(numbered(spark, texts))
-    assert (result.depth, result.recall >= 0.9999) == (DEPTH, True)
-    assert_same_rows(result.rows, [(n, 0, 29) for n in range(30)])
+    result = jaccard_join(numbered(spark, texts + lone))
+    assert_same_rows(result.rows, [*((n, 0, 29) for n in range(30)), (30, 30, 1), (31, 30, 1)])
+    assert (result.depth, result.recall >= 0.9999) == (Forest().floor, True)
 
 
 def test_prefixes_agree_as_often_as_the_theory_says():
