@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stockflow.llm.arrays import find, mix, sums
 from stockflow.llm.lexical import Characters
+from stockflow.scratch import materialize, scratch_folder
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -53,10 +59,14 @@ class Probe:
 
 @dataclass(frozen=True)
 class HashArray:
-    """A read-only map held as sorted hashes beside their values: 12 bytes an entry."""
+    """A read-only map held as sorted hashes beside their values: 12 bytes an entry.
+
+    Entries may also lie in ``shards``: Parquet files, of which a search holds one at a time.
+    """
 
     hashes: np.ndarray
     values: np.ndarray
+    shards: Sequence[str] = ()
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> HashArray:
@@ -65,7 +75,13 @@ class HashArray:
         return cls(hashes[order], np.append(values[order], default).astype(np.float32))
 
     def __getitem__(self, probe: Probe) -> np.ndarray:
-        return self.values[find(self.hashes, probe.hashes)].take(probe.places)
+        values = self.values[find(self.hashes, probe.hashes)]
+        for location in self.shards:
+            with pq.ParquetFile(location) as file:
+                shard = file.read(use_threads=False)
+            places = find(probe.hashes, shard["hash"].to_numpy().view(np.uint64))
+            values[places[places >= 0]] = shard["value"].to_numpy()[places >= 0]
+        return values.take(probe.places)
 
 
 @dataclass(frozen=True)
@@ -89,6 +105,50 @@ class CharacterModel:
         return cls(levels[::-1])
 
 
+def sharded_models(
+    counts: DataFrame, languages: list[str], shard_entries: int
+) -> dict[str, CharacterModel]:
+    """What ``from_counts`` builds, for rows of ``lang, ngram, count`` too many for one process.
+
+    Spark computes all orders and writes them to a scratch folder, where tasks read them.
+    """
+    spark, tables = counts.sparkSession, []
+    model = (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("model")
+    counts = counts.select(model, "ngram", "count")
+    for order in range(ORDER, 0, -1):
+        rows = counts.withColumn("context", F.shiftrightunsigned("ngram", _SYMBOL_BITS))
+        total = F.sum("count").over(Window.partitionBy("model", "context"))
+        discounted = rows.select("model", "ngram", (F.col("count") - DISCOUNT) / total)
+        left_over = rows.groupBy("model", "context").agg(DISCOUNT * F.count("*") / F.sum("count"))
+        for kind, entries in (("discounted", discounted), ("left_over", left_over)):
+            name = F.concat(F.lit(f"{kind}_{order}_"), F.col("model").cast("string"))
+            tables.append(entries.toDF("model", "key", "value").withColumn("table", name))
+        if order > 1:
+            suffix = F.col("ngram").bitwiseAND((1 << _SYMBOL_BITS * (order - 1)) - 1)
+            counts = materialize(counts.groupBy("model", suffix.alias("ngram")).count())
+
+    folder = f"{scratch_folder(spark, 'models')}/data"
+    hashed = F.arrow_udf(_hash_keys, "long")("key").alias("hash")
+    entries = reduce(DataFrame.union, tables).select("table", hashed, F.col("value").cast("float"))
+    dealt = materialize(entries).repartitionByRange("table", "hash")
+    writer = dealt.sortWithinPartitions("table", "hash").write.partitionBy("table")
+    writer.option("maxRecordsPerFile", shard_entries).parquet(folder)
+    shards = defaultdict(list)
+    for location in spark.read.schema(entries.schema).parquet(folder).inputFiles():
+        shards[location.split("/")[-2]].append(location)
+
+    def stored(name: str, default: float) -> HashArray:
+        return HashArray(np.empty(0, np.uint64), np.float32([default]), shards[f"table={name}"])
+
+    def level(number: int, order: int) -> tuple[HashArray, HashArray]:
+        return stored(f"discounted_{order}_{number}", 0), stored(f"left_over_{order}_{number}", 1)
+
+    return {
+        lang: CharacterModel([level(number, order) for order in range(1, ORDER + 1)])
+        for number, lang in enumerate(languages)
+    }
+
+
 def probabilities(models: Sequence[CharacterModel], ngrams: np.ndarray) -> Iterator[np.ndarray]:
     """For each model, the probability of each n-gram's last character given the others."""
     suffixes = [_suffix(ngrams, order) for order in range(1, ORDER + 1)]
@@ -114,5 +174,9 @@ def cross_entropies(
     return bits / np.maximum(lengths, 1)[:, None], lengths
 
 
+def _hash_keys(keys: pa.Array) -> pa.Array:
+    return pa.array(mix(keys.to_numpy()).view(np.int64))
+
+
 def _suffix(ngrams: np.ndarray, order: int) -> np.ndarray:
     return ngrams & np.uint64((1 << _SYMBOL_BITS * order) - 1)

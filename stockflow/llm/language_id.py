@@ -15,7 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.kneser_ney import CharacterModel, character_ngrams, cross_entropies
+from stockflow.llm.kneser_ney import (
+    CharacterModel,
+    character_ngrams,
+    cross_entropies,
+    sharded_models,
+)
 from stockflow.llm.tasks import Batches, Text, map_batches, map_texts, text_chunks
 from stockflow.scratch import materialize
 
@@ -84,9 +89,9 @@ def fit_language_models(
     reject at most the share ``false_rejections`` of a language's own texts. A language with no
     such text is never rejected.
 
-    The models hold every n-gram of the corpus with its exact count. Every task gets a copy, so
-    ``max_ngrams`` bounds their size together: only beyond it are the n-grams that are rarest in
-    their language left to the lower orders.
+    The models hold every n-gram of the corpus with its exact count. Up to ``max_ngrams`` in all,
+    every task gets a copy. Larger models give the same scores, but tasks read them from a scratch
+    folder, in shards of at most that many entries.
     """
     rows = documents.select(
         F.col(label).cast("string").alias("lang"),
@@ -128,14 +133,15 @@ def _count_ngrams(batches: Batches) -> Batches:
 
 
 def _build_models(counts: DataFrame, column: str, max_ngrams: int) -> dict[str, CharacterModel]:
-    totals = counts.groupBy("lang").agg(F.sum(column)).dropna().take(MOST_LANGUAGES + 1)
-    if len(totals) > MOST_LANGUAGES:
+    seen = counts.select("lang", "ngram", F.col(column).alias("count")).dropna()
+    sizes = dict(seen.groupBy("lang").count().take(MOST_LANGUAGES + 1))
+    if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages")
-    if not totals:
+    if not (languages := sorted(sizes)):
         return {}
-    seen = counts.select("lang", "ngram", F.col(column).alias("count")).dropna()
-    kept = _most_frequent(seen, dict(totals), max_ngrams).toArrow().sort_by("ngram")
-    languages = sorted(kept["lang"].unique().to_pylist())
+    if sum(sizes.values()) > max_ngrams:
+        return sharded_models(seen, languages, max_ngrams)
+    kept = seen.toArrow().sort_by("ngram")
     tables = {lang: kept.filter(pc.field("lang") == lang) for lang in languages}
     return {
         lang: CharacterModel.from_counts(
@@ -145,15 +151,6 @@ def _build_models(counts: DataFrame, column: str, max_ngrams: int) -> dict[str,
     }
 
 
-def _most_frequent(counts: DataFrame, totals: Mapping[str, int], most: int) -> DataFrame:
-    """As many whole bands of relative frequency as fit. There are at most 512 bands."""
-    band = F.floor(8 * F.log2(_by_language(totals) / F.col("count")))
-    for number, size in sorted(counts.groupBy(band).agg(F.count("*")).collect()):
-        if (most := most - size) < 0:
-            return counts.where(band < number)
-    return counts
-
-
 def _calibrate(
     rows: DataFrame, trial: LanguageModels, false_rejections: float
 ) -> dict[str, tuple[float, float]]:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from stockflow.llm import queries
@@ -86,6 +87,17 @@ def test_models_keep_to_their_bound(spark):
     assert small.judge([prose(-1, 50, name) for name in LANGUAGES])["lang"].tolist() == [*LANGUAGES]
 
 
+def test_models_beyond_their_bound_give_the_same_verdicts(spark, models):
+    sharded = fit_language_models(labelled(spark, TRAINING), max_ngrams=500)
+    rows = numbered(spark, [prose(-1, 50, name) for name in (*LANGUAGES, "unheard")])
+    verdicts = rows.select(identify_language("text", sharded), identify_language("text", models))
+    for found, expected in verdicts.collect():
+        assert found.asDict() == pytest.approx(expected.asDict())
+    assert sharded.limits == models.limits
+    shards = [shard for model in sharded.models.values() for shard in model.levels[-1][0].shards]
+    assert max(pq.read_metadata(shard).num_rows for shard in shards) <= 500
+
+
 def test_every_ngram_counts_in_full_while_the_models_fit_their_bound(spark):
     texts = ["ab " * 5_000, "seldom seen"]
     ngrams, counts = np.unique(character_ngrams(texts)[0], return_counts=True)
