@@ -74,6 +74,11 @@ class BlockMaxIndex:
             for entry, score in self._wand(self._cursors(terms[start:stop], block)):
                 yield query, entry, score
 
+    def score(self, terms: np.ndarray, entry: int) -> float:
+        """One entry's score for the distinct terms of a query, however low it is."""
+        cursors = self._cursors(terms, entry // BLOCK_ENTRIES)
+        return sum(c.impacts[c.entries.index(entry)] for c in cursors if entry in c.entries)
+
     def _minor_impacts(self, frequency: np.ndarray) -> np.ndarray:
         """The impacts of each entry's most common terms, up to the minor share, or else 0."""
         order = np.lexsort((-frequency, self._entries))

@@ -6,7 +6,8 @@ with the text around that passage. The documents are scanned and never shuffled.
 
 Words are runs of letters and digits, case-folded. A passage is ``2 * STRIDE`` words, and one
 starts every ``STRIDE`` words. Questions are indexed in pieces of at most ``STRIDE`` words, so
-that a copy of a piece always lies wholly inside some passage.
+that a copy of a piece always lies wholly inside some passage. A long verbatim run may be too small
+a part of any piece to score high, so such runs are also looked up directly, by their hashes.
 """
 
 from __future__ import annotations
@@ -21,7 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.arrays import distinct, find, offsets, owners, ranges
+from stockflow.llm.arrays import (
+    distinct,
+    find,
+    offsets,
+    owners,
+    ranges,
+    run_starts,
+    sequence_hashes,
+)
 from stockflow.llm.block_max_wand import BlockMaxIndex
 from stockflow.llm.lexical import Characters, Words
 from stockflow.llm.tasks import map_texts
@@ -39,8 +48,10 @@ class Benchmark:
     """Test items, and what counts as a copy of one.
 
     ``min_score`` is a BM25 score over that of the piece against itself. An overlap is the share of
-    a text's distinct runs of ``ngram`` words that the document has too. The question must reach
-    ``min_overlap``, and so must the answer unless there is none or ``needs_answer`` is off.
+    a text's distinct runs of ``ngram`` words that the document has too. The question, or the
+    piece of it that was retrieved, must reach ``min_overlap``. A verbatim run of ``min_run`` of its
+    words counts too, whatever the score and the overlap. In either case the answer must reach
+    ``min_overlap``, unless there is none or ``needs_answer`` is off.
 
     Repeated items count once, and those whose question is null or has no word match nothing.
     Items of more than ``words_per_index`` words in all are dealt out to several indexes.
@@ -57,6 +68,7 @@ class Benchmark:
     k1: float = 1.2
     b: float = 0.75
     words_per_index: int = 2_000_000
+    min_run: int = 25
 
 
 def benchmark_matches(text: str, benchmark: Benchmark) -> Column:
@@ -77,11 +89,14 @@ def decontaminate(documents: DataFrame, benchmark: Benchmark, text: str = "text"
 
 @dataclass(frozen=True)
 class _Matcher:
-    """One index with the items behind its entries."""
+    """One index with the items behind its entries, and the sorted hashes of their long runs."""
 
     index: BlockMaxIndex
     item_of_entry: np.ndarray
     items: pa.Table
+    runs: np.ndarray
+    entry_of_run: np.ndarray
+    min_run: int
     min_overlap: float
     ngram: int
     needs_answer: bool
@@ -91,10 +106,17 @@ class _Matcher:
         passages = np.maximum((words.counts - 1) // STRIDE, 1)
         text_of, start_of = owners(passages), ranges(0, passages) * STRIDE
         best: list[dict[int, dict]] = [{} for _ in texts]
-        for passage, entry, score in self.index.search(*self._queries(words, passages)):
+        queries, terms = self._queries(words, passages)
+        scores = {hit[:2]: hit[2] for hit in self.index.search(queries, terms)}
+        verbatim = self._verbatim(words, passages)
+        for passage, entry in verbatim - scores.keys():
+            first, stop = np.searchsorted(queries, (passage, passage + 1))
+            scores[passage, entry] = self.index.score(terms[first:stop], entry)
+        for (passage, entry), score in sorted(scores.items()):
             text, item = text_of[passage], int(self.item_of_entry[entry])
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]].view(np.int64)
-            if match := self._verify(item, own, int(start_of[passage]), score):
+            copied = (passage, entry) in verbatim
+            if match := self._verify(entry, own, int(start_of[passage]), score, copied):
                 best[text][item] = max(best[text].get(item, match), match, key=_strength)
         return [list(matches.values()) for matches in best]
 
@@ -108,15 +130,34 @@ class _Matcher:
         pairs = distinct(own << 32 | terms[known])
         return pairs >> 32, pairs & 0xFFFFFFFF
 
-    def _verify(self, number: int, words: np.ndarray, start: int, score: float) -> dict | None:
+    def _verbatim(self, words: Words, passages: np.ndarray) -> set[tuple[int, int]]:
+        """The passage and the entry of every long run that a text shares with a question."""
+        text, start, hashes = _runs(words.hashes, words.counts, self.min_run)
+        firsts = find(self.runs, hashes)
+        shared = np.flatnonzero(firsts >= 0)
+        sizes = np.searchsorted(self.runs, hashes[shared], "right") - firsts[shared]
+        text, start = text[shared], start[shared]
+        passage = np.minimum(start // STRIDE, passages[text] - 1) + offsets(passages)[text]
+        entries = self.entry_of_run[ranges(firsts[shared], sizes)]
+        pairs = distinct(np.repeat(passage, sizes) << 32 | entries)
+        return set(zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist()))
+
+    def _verify(
+        self, entry: int, words: np.ndarray, start: int, score: float, copied: bool
+    ) -> dict | None:
+        number = self.item_of_entry[entry]
         (item,) = self.items.slice(number, 1).to_pylist()
         margin = len(item["question"]) + len(item["answer"]) + STRIDE
         around = words[max(start - margin, 0) : start + 2 * STRIDE + margin].tolist()
         question = _overlap(item["question"], around, self.ngram)
         answer = _overlap(item["answer"], around, self.ngram) if item["answer"] else None
         lacks_answer = self.needs_answer and answer is not None and answer < self.min_overlap
-        if question < self.min_overlap or lacks_answer:
+        if lacks_answer:
             return None
+        if question < self.min_overlap and not copied:
+            stop = (entry - np.searchsorted(self.item_of_entry, number) + 1) * STRIDE
+            if _overlap(item["question"][:stop][-STRIDE:], around, self.ngram) < self.min_overlap:
+                return None
         return {
             "item_id": item["item_id"],
             "score": round(score, 9),
@@ -129,6 +170,8 @@ class _Matcher:
 def _matchers(benchmark: Benchmark) -> Iterator[_Matcher]:
     if not 0 < benchmark.min_score <= 1:
         raise ValueError("min_score must lie in (0, 1]")
+    if benchmark.min_run < 1:
+        raise ValueError("min_run must be at least one word")
     hashed = partial(map_texts, judge=_word_hashes, returns="array<long>")
     answer = F.col(benchmark.answer) if benchmark.answer else F.lit("")
     items = materialize(
@@ -184,8 +227,29 @@ def _matcher(items: pa.Table, postings: pa.Table, benchmark: Benchmark) -> _Matc
     places = find(items["item"].to_numpy(), item) << 32 | piece
     entries, entry_of = np.unique(places, return_inverse=True)
     index = BlockMaxIndex(term, entry_of, impact, benchmark.min_score)
-    rules = benchmark.min_overlap, benchmark.ngram, benchmark.needs_answer
-    return _Matcher(index, entries >> 32, items, *rules)
+    item_of_entry = entries >> 32
+    runs = _indexed_runs(items["question"].combine_chunks(), item_of_entry, benchmark.min_run)
+    rules = benchmark.min_run, benchmark.min_overlap, benchmark.ngram, benchmark.needs_answer
+    return _Matcher(index, item_of_entry, items, *runs, *rules)
+
+
+def _indexed_runs(
+    questions: pa.ListArray, item_of_entry: np.ndarray, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a run's hash and the entry that holds its middle word, by hash."""
+    words = questions.flatten().to_numpy().view(np.uint64)
+    item, start, hashes = _runs(words, questions.value_lengths().to_numpy(), size)
+    entries = np.searchsorted(item_of_entry, item) + (start + size // 2) // STRIDE
+    order = np.lexsort((entries, hashes))
+    order = order[run_starts(hashes[order], entries[order])]
+    return hashes[order], entries[order]
+
+
+def _runs(words: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The text, first word and hash of every run of ``size`` words in texts laid end to end."""
+    counts = np.maximum(lengths - size + 1, 0)
+    firsts = ranges(offsets(lengths)[:-1], counts)
+    return owners(counts), ranges(0, counts), sequence_hashes(words, firsts, firsts + size)
 
 
 def _words(texts: list[str]) -> Words:

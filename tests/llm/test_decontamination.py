@@ -76,6 +76,20 @@ def test_copies_are_found_wherever_they_lie_and_clean_texts_are_left(spark, word
     assert item_ids(matches(spark, texts, items, words_per_index=words_per_index)) == expected
 
 
+def test_long_parts_of_an_item_are_found_whatever_its_length(spark):
+    words = [prose(("item", size), size).split() for size in (59, 300, 2_000)]
+    parts = [(0, 0, 30), (0, 29, 30), (1, 0, 150), (1, 275, 25)]
+    parts += [(2, first, 25) for first in range(600, 600 + STRIDE, 3)]
+    cases = [(" ".join(words[n][first : first + size]), [str(n)]) for n, first, size in parts]
+    # A piece with made-up changes, so that none of its runs is long.
+    changed = [word if n % 16 else "changed" for n, word in enumerate(words[1][64:128])]
+    cases += [(" ".join(changed), ["1"]), (" ".join(words[2][:24]), [])]
+    texts = [f"{prose(n, 9 * n)} {text} {prose('after', 70)}" for n, (text, _) in enumerate(cases)]
+    found = matches(spark, texts, [(n, " ".join(own), None) for n, own in enumerate(words)])
+    assert item_ids(found) == [expected for _, expected in cases]
+    assert all(own.score > 0 and own.question_overlap < 0.5 for (own,) in found[:-1])
+
+
 def test_the_answer_must_stand_near_its_question(spark):
     question, answer = prose("question", 24), prose("answer", 8, "south")
     items = [(1, question, answer), (2, prose("open", 24), None), (3, None, answer)]
