@@ -25,13 +25,17 @@ _TEXTS_PER_BATCH = 48
 
 @dataclass(frozen=True)
 class PiiModel:
-    """A field whose label ``i + 1`` is ``kinds[i]``; label 0 is ordinary text."""
+    """A field whose label ``i + 1`` is ``kinds[i]``; label 0 is ordinary text.
+
+    It decodes the text around cues, or with ``everywhere`` all of every line.
+    """
 
     kinds: Sequence[str]
     field: RandomField
+    everywhere: bool = False
 
     def find(self, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
-        tokens, found = Tokens(texts), [[] for _ in texts]
+        tokens, found = Tokens(texts, self.everywhere), [[] for _ in texts]
         origins = tokens.characters.bounds.tolist()
         claimed = np.zeros(origins[-1], bool)
         # Every pattern needs a digit or an at sign, so a text without cues has nothing.
@@ -77,18 +81,32 @@ def find_personal_data(text: Text, model: PiiModel) -> Column:
 def fit_pii_model(examples: DataFrame, max_examples: int = 5_000) -> PiiModel:
     """Learn from at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end).
 
-    The kinds are whatever the spans name. Null spans mean none. A span that overlaps an earlier
-    one, or is no candidate segment, counts as ordinary text. A model without examples finds
-    nothing.
+    The kinds are whatever the spans name. Null spans mean none. If any span lacks a cue, the model
+    learns from and decodes every line whole, which is slower. A span that overlaps an earlier one,
+    or has not the form of a candidate segment, counts as ordinary text. A model without examples
+    finds nothing.
     """
     rows = collect_sample(examples.select("text", "spans").dropna(subset="text"), max_examples)
     kinds = sorted({span.kind for row in rows for span in row.spans or ()})
-    batches = [_labelled_lattice(batch, kinds) for batch in batched(rows, _TEXTS_PER_BATCH)]
-    return PiiModel(kinds, RandomField.fit(batches, FEATURES, len(kinds) + 1))
+    everywhere = any(map(_has_span_without_cue, batched(rows, _TEXTS_PER_BATCH)))
+    batches = [_labelled_lattice(own, kinds, everywhere) for own in batched(rows, _TEXTS_PER_BATCH)]
+    return PiiModel(kinds, RandomField.fit(batches, FEATURES, len(kinds) + 1), everywhere)
 
 
-def _labelled_lattice(rows: Sequence[Row], kinds: list[str]) -> tuple[Lattice, np.ndarray]:
+def _has_span_without_cue(rows: Sequence[Row]) -> bool:
     tokens = Tokens([row.text for row in rows])
+    return any(
+        tokens.lacks_cue(origin + span.start, origin + span.end)
+        for row, origin in zip(rows, tokens.characters.bounds.tolist())
+        for span in row.spans or ()
+        if 0 <= span.start < span.end <= len(row.text)
+    )
+
+
+def _labelled_lattice(
+    rows: Sequence[Row], kinds: list[str], everywhere: bool
+) -> tuple[Lattice, np.ndarray]:
+    tokens = Tokens([row.text for row in rows], everywhere)
     near, lattice = tokens.lattice(tokens.cues)
     firsts = lattice.lasts - lattice.lengths + 1
     extents = zip(tokens.starts[near[firsts]].tolist(), tokens.stops[near[lattice.lasts]].tolist())

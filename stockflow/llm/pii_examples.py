@@ -88,6 +88,12 @@ _ENTITIES = {
         ("19##-0%-1#", "1#/0%/19##", "2#.0%.19##", "% {Word} 19##"),
     ),
 }
+# Full names that no title announces, and capitalised words that name nobody.
+_UNTITLED = (
+    ("write to ", "ask ", "contact ", "call ", "Dear ", "signed by ", "thanks to ", "spoke with "),
+    ("{Word} {Word}", "{Word} {Word}", "{Word} {Word}-{Word}", "{Word} ^. {Word}"),
+)
+_HEADINGS = ("{Word} {Word}", "the {Word} {Word}", "in {Word} {Word}", "{Title}", "{TITLE}")
 # Numbers and cue words that say nothing about a person.
 _HARMLESS = (
     *("%", "%#", "%##", "19##", "20##", "%####", "%#####", "%######", "%#,###", "%,###,###"),
@@ -111,11 +117,16 @@ class _Inventor(random.Random):
         text, spans = filler_words(self, self.randrange(4)), []
         for _ in range(self.randint(1, 2)):
             text += " " if text else ""
-            if self.random() < 0.4:
+            if self.random() < 0.1:
+                text += self._fill(self.choice(_HEADINGS))
+            elif self.random() < 0.4:
                 text += self._fill(self.choice(_HARMLESS))
             else:
-                kind = self.choice(["email", "phone", *_ENTITIES])
-                lead, spelling = map(self.choice, _ENTITIES[kind])
+                kind = self.choice(["email", "phone", "person", *_ENTITIES])
+                untitled = kind == "person" and self.random() < 0.5
+                lead, spelling = map(self.choice, _UNTITLED if untitled else _ENTITIES[kind])
+                if kind == "person" and not untitled and self.random() < 0.3:
+                    lead = self.choice(_UNTITLED[0]) + lead
                 entity = self._fill(spelling)
                 if kind == "card" and self.random() < 0.5:
                     entity = _with_check_digit(entity)
@@ -145,6 +156,11 @@ class _Inventor(random.Random):
                 return self.choice(("com", "com", "org", "net", "edu", "de", "fr", "es", "io"))
             case "{way}":
                 return self.choice(("Street", "Street", "Road", "Avenue", "Lane", "Drive", "Blvd"))
+            case "{Title}":
+                words = filler_words(self, self.randint(1, 6)).title().split()
+                return " ".join(self.choices(words, k=self.randint(3, 24)))
+            case "{TITLE}":
+                return filler_words(self, self.randint(5, 20)).upper()
             case "{Word}":
                 return filler_word(self).capitalize()
         return filler_word(self)

@@ -13,16 +13,20 @@ from stockflow.llm.pii_patterns import LUHN_DOUBLED
 
 MOST_TOKENS = 16
 FEATURES = 1 << 17
-# An entity holds a digit, an at sign or one of these words, or begins just after one.
+# Cues are digits, at signs, runs of capitalised words and these words. A candidate holds a cue or
+# begins just after one.
 CUE_WORDS = ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sr", "sra", "name", "dot")
 _CUE_REACH = 2
 _SPACE, _LETTERS, _DIGITS, _MARK = range(4)
 
 
 class Tokens:
-    """Texts cut into runs of letters, runs of digits and single marks."""
+    """Texts cut into runs of letters, runs of digits and single marks.
 
-    def __init__(self, texts: Sequence[str]):
+    With ``everywhere``, every token is a cue, so that every line is decoded whole.
+    """
+
+    def __init__(self, texts: Sequence[str], everywhere: bool = False):
         self.characters = Characters.of(texts)
         classes = self.characters.classify(_character_class)
         edges = np.flatnonzero(run_starts(classes) | (classes == _MARK))
@@ -35,7 +39,23 @@ class Tokens:
         short = np.flatnonzero(self.stops - self.starts <= max(map(len, CUE_WORDS)))
         cue_words = Characters.of(CUE_WORDS).spaced_words()
         is_cue[short] |= np.isin(self._hashes(short), cue_words.hashes)
-        self.cues = np.flatnonzero(is_cue)
+        self._is_explicit_cue = is_cue.copy()
+        capitals = np.flatnonzero(self.characters.classify(np.strings.isupper, self.starts))
+        left, right = capitals[:-1], capitals[1:]
+        # A hyphen, or the mark after an initial, does not end a run.
+        initial = self.stops[left] - self.starts[left] == 1
+        bridged = initial | (self.characters.codes[self.stops[left]] == ord("-"))
+        in_run = right - left <= 1 + (bridged & (self._classes[left + 1] == _MARK))
+        in_run &= np.diff(np.searchsorted(self._line_feeds, self.starts[capitals])) == 0
+        is_cue[left[in_run]] = is_cue[right[in_run]] = True
+        self.cues = np.flatnonzero(is_cue | everywhere)
+
+    def lacks_cue(self, start: int, end: int) -> bool:
+        """Whether these characters hold tokens, with no cue among or just before them."""
+        first, stop = np.searchsorted(self.starts, (start, end))
+        line_start = self._line_feeds[self._line_feeds < start].max(initial=0)
+        reach = max(first - _CUE_REACH, np.searchsorted(self.starts, line_start))
+        return first < stop and not ((self.cues >= reach) & (self.cues < stop)).any()
 
     def texts_of(self, tokens: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.characters.bounds, self.starts[tokens], "right") - 1
@@ -108,6 +128,7 @@ class Tokens:
             _hashed(n_digits, n_words > 0),
             _hashed(n_digits, n_words > 0, n_marks > 0, passes_luhn),
             _hashed(count(initials == ord("@"), 2), n_spaces, n_dots > 0),
+            count(words == beside(words, -1), 1, skip=1),
             _hashed(n_words, n_spaces, n_digits > 0),
             _hashed(n_words, n_capitals, n_digits > 0),
             _hashed(n_marks, n_dots, n_spaces),
@@ -123,7 +144,12 @@ class Tokens:
             _hashed(beside(words, -2), beside(words, -1), capital)[firsts],
             beside(words, 1)[lasts],
         ]
-        numbers = [_hashed(column, salt) % FEATURES for salt, column in enumerate(columns)]
+        # Runs of words without an explicit cue have their own weights. Otherwise a heading would
+        # inherit what was learned from spelled-out email addresses.
+        explicit = self._is_explicit_cue[near]
+        announced = sum(beside(explicit, -back) for back in range(1, _CUE_REACH + 1))[firsts]
+        apart = ((lasts > firsts) & (count(explicit, 1) == 0) & (announced == 0)) * len(columns)
+        numbers = [_hashed(column, salt + apart) % FEATURES for salt, column in enumerate(columns)]
         return np.array(numbers, np.int32).T
 
     def _passes_luhn(

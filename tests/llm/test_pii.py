@@ -69,8 +69,12 @@ def test_held_out_entities_get_their_exact_bounds_and_kinds(spark, model):
         ("ring me on (212) 555-0187 today", [("phone", "(212) 555-0187")]),
         ("paid by 4111 1111 1111 1112, twice", [("card", "4111 1111 1111 1112")]),
         ("ask Dr. Imelda Quarrington about it", [("person", "Imelda Quarrington")]),
+        ("write to Maria Schmidt", [("person", "Maria Schmidt")]),
         ("she lives at 42 Marigold Lane now", [("address", "42 Marigold Lane")]),
         ("try jo [at] example [dot] org please", [("email", "jo [at] example [dot] org")]),
+        ("At " * 12, []),
+        (prose("shouted", 40, "south").upper(), []),
+        ("A Day At The Races And A Night At The Opera", []),
         ("Version 2.0 of 2019-03-12 cost $14.99 for 1,200 pages.", []),
     ],
 )
@@ -79,6 +83,16 @@ def test_the_model_adds_what_no_pattern_finds(model, text, expected):
     assert found(model, text) == expected
 
 
+def test_labelled_entities_without_any_cue_are_learned_and_found(spark):
+    def example(n):
+        before, name = f"{prose(n, 24).lower()} signed by ", prose(n, 2, "south").lower()[:-1]
+        return f"{before}{name} today", [("person", len(before), len(before + name))]
+
+    model = fit_pii_model(spark.createDataFrame([*map(example, range(300))], EXAMPLE_COLUMNS))
+    texts, spans = map(list, zip(*map(example, range(300, 350))))
+    assert [[span[:3] for span in own] for own in model.find(texts)] == spans
+
+
 def test_pattern_spans_stay_even_where_they_overlap(model):
     assert found(model, "😀 10.0.0.1@example.org") == [
         ("email", "10.0.0.1@example.org"),
