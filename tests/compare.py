@@ -12,10 +12,11 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """A connection with a view for each Parquet file in the folder."""
+    """A connection with a view for each Parquet table in the folder."""
     connection = duckdb.connect()
     for file in Path(folder).glob("*.parquet"):
-        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
+        parts = file / "*.parquet" if file.is_dir() else file
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{parts}'")
     return connection
 
 
