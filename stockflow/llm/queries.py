@@ -1,6 +1,7 @@
 """Each corpus operator with its production settings, applied to a whole table of a folder.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``NAME.parquet``.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``, each as
+``NAME.parquet``. Where SQL can state a result, the folder ``sql`` has it under the query's name.
 """
 
 from collections.abc import Sequence
@@ -8,7 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.llm.clustering import KMeans, cluster_vectors
 from stockflow.llm.decontamination import Benchmark, benchmark_matches
+from stockflow.llm.exact_dedup import Refinement, mark_copies
+from stockflow.llm.filter_audit import Labels, Repeats, audit_filters
 from stockflow.llm.html_extraction import fit_block_model, main_text
 from stockflow.llm.jaccard_join import jaccard_join
 from stockflow.llm.language_id import fit_language_models, identify_language
@@ -20,6 +24,7 @@ from stockflow.llm.pii_patterns import BASE_KINDS
 from stockflow.llm.quality import assess_quality, examples_from_ratings, fit_line_model
 from stockflow.llm.secret_scan import BASE_RULES, find_secrets
 from stockflow.llm.spans import listing
+from stockflow.llm.tasks import text_or_empty
 from stockflow.llm.token_shards import TokenShards
 from stockflow.llm.tokenizing import Vocabulary
 from stockflow.llm.unit_dedup import Units, remove_repeats
@@ -27,6 +32,8 @@ from stockflow.scratch import scratch_folder
 
 MIXTURE = Mixture(weights=(1, 2, 3), scale=1.0, max_epochs=3)
 PASSAGES = Units("sentence", min_words=25, passage_words=51)
+CASELESS = Refinement(ignore_case=True)
+TOPICS = KMeans(clusters=16, dimensions=64, passes=3, scale=64, seed=1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -133,6 +140,48 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join(read_table(spark, folder, "documents")).rows
 
 
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five filters removes at each step of each of their orders.
+
+    A document fails A with under 100 words, B if under 80% of them are distinct, C if over 10% of
+    its characters are A to Z, D if it has a markup symbol, and E if it repeats an earlier text.
+    """
+    text = text_or_empty("text")
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    filters = {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 80 * F.size(words).cast("long"),
+        "C": 10 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": Repeats("text"),
+    }
+    kinds = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = Labels(read_table(spark, folder, "labels"), kinds)
+    return audit_filters(read_table(spark, folder, "documents"), filters, "lang", labels).steps()
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays for it, among texts equal but for the case of A-Z."""
+    digest = CASELESS.full_hash(F.col("text")).alias("text_sha256")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", digest)
+    marked = mark_copies(documents, CASELESS)
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sound vector's cluster of 16, its squared distance, and how tight the clusters are."""
+    found = cluster_vectors(read_table(spark, folder, "embeddings"), TOPICS)
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    inertia = F.lit(found.inertia).cast("long").alias("inertia")
+    return found.members.join(F.broadcast(clusters), "cluster", "left").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia, "centroid_sha256"
+    )
+
+
 def _span_report(rows: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long")

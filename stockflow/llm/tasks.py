@@ -1,13 +1,13 @@
 """How the operators hand texts to Python tasks, and how they keep what they move bounded."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from stockflow.llm.arrays import run_starts, slices, sums
@@ -25,6 +25,10 @@ def as_column(text: Text) -> Column:
     return F.col(text) if isinstance(text, str) else text
 
 
+def text_or_empty(text: Text) -> Column:
+    return F.coalesce(as_column(text).cast("string"), F.lit(""))
+
+
 def text_chunks(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[tuple[slice, list[str]]]:
     """Whole texts, about ``budget`` bytes at a time, with their rows. Null reads as empty."""
     texts = texts.fill_null("")
@@ -95,6 +99,13 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if (rows.count() if size is None else size) <= BROADCAST_ROWS else rows
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """Rows that become part of the plan, so that reading them starts no Python task."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def fixed_sample(rows: DataFrame, most: int) -> DataFrame:
     """The ``most`` rows that a hash ranks first: the same ones however the rows are stored."""
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(most)

@@ -31,7 +31,9 @@ def _write_tables(spark, folder, kept: str) -> str:
         "documents": documents,
         "pages": documents.select("doc_id", "lang", html).toDF("page_id", "url", "html"),
         "benchmark": spark.createDataFrame(items, "item_id long, text string"),
-        "labels": spark.createDataFrame(ratings, "doc_id long, quality int"),
+        "labels": spark.createDataFrame(ratings, "doc_id long, quality int").withColumn(
+            "toxic", 1 - F.col("quality")
+        ),
     }
     for name, rows in tables.items():
         writer = with_clashing_columns(rows).where(kept).coalesce(1).write

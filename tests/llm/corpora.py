@@ -17,9 +17,10 @@ SYLLABLES = {
 }
 # Names that the operators use while they work.
 CLASHING = """
-    added beaten check component copies cuts digest draw end found leader n_links node offset origin
-    part place rank reached removed share shard shingles size spans start surplus taken target
-    text_hash text_no tile verdict weight _slice _salt
+    added beaten check cluster component copies count cuts digest draw end failed found key kinds
+    leader length n_links node offset origin part place point prefix rank reached removed rows share
+    shard shingles size spans start surplus taken target text_hash text_no tile verdict weight
+    _slice _salt
 """.split()
 
 

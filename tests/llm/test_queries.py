@@ -9,7 +9,8 @@ import pytest
 
 import stockflow
 from stockflow.llm import queries
-from tests.compare import assert_same_rows
+from stockflow.queries.definitions import definition
+from tests.compare import assert_matches_sql, assert_same_rows
 
 LEADING_COLUMNS = {
     queries.personal_data: "doc_id n_email n_ip n_card n_phone base_sha256:string spans:string",
@@ -23,7 +24,9 @@ LEADING_COLUMNS = {
     " base_failed:boolean kept:boolean",
     queries.page_texts: "page_id url:string text:string n_chars",
     queries.near_copies: "doc_id class_id n_links",
+    queries.exact_copies: "doc_id keep_id group_size kept:boolean text_sha256:string",
 }
+SQL = Path(queries.__file__).with_name("sql")
 
 
 @pytest.mark.parametrize("corpus", ["odd_corpus", "empty_corpus"])
@@ -33,12 +36,20 @@ def test_every_row_gets_one_complete_result(spark, request, query, corpus):
     result = query(spark, folder)
     expected = [(*column.split(":"), "bigint")[:2] for column in LEADING_COLUMNS[query].split()]
     assert result.dtypes[: len(expected)] == expected
-    rows = result.select(*(name for name, _ in expected)).drop("url", "class_id").collect()
+    complete = result.select(*(name for name, _ in expected)).drop("url", "class_id", "keep_id")
+    rows = complete.collect()
     given = queries.read_table(spark, folder, "documents").select("doc_id")
     assert_same_rows((row[:1] for row in rows), given)
     assert not any(value is None for row in rows for value in row[1:])
 
 
+@pytest.mark.parametrize("corpus", ["sample_folder", "odd_corpus", "empty_corpus"])
+@pytest.mark.parametrize("name", sorted(file.stem for file in SQL.glob("*.sql")))
+def test_query_matches_its_sql(spark, request, name, corpus):
+    folder = request.getfixturevalue(corpus)
+    assert_matches_sql(getattr(queries, name)(spark, folder), definition(name, SQL), folder)
+
+
 def test_tasks_run_where_the_package_is_not_installed(odd_corpus, tmp_path):
     script = f"""
 import sys
