@@ -3,23 +3,39 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from copy import copy
+from functools import cache
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
+_FILES_AT_ONCE = 16
+
 
 def literal_pattern(location: str) -> str:
     """A path for Spark's readers, which would otherwise expand brackets and stars in a name."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
+def inspect_files[T](
+    spark: SparkSession, uris: Sequence[str], look: Callable[[SharedPath], T]
+) -> list[T]:
+    """Take a brief look at each file, named as Spark lists it, several at a time."""
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        each = pool.map if len(uris) > _FILES_AT_ONCE else map
+        return list(each(lambda uri: look(SharedPath(spark, unquote(uri))), uris))
+
+
 class SharedPath:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._apache = spark._jvm.org.apache
-        path = self._apache.hadoop.fs.Path(str(location))
+        self._jvm = spark._jvm
+        path = _apache(self._jvm, "hadoop.fs.Path")(str(location))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(path)
 
@@ -64,23 +80,25 @@ class SharedPath:
         finally:
             stream.close()
 
-    def first_line(self) -> bytes:
-        """The first line that is not blank, with its line end. Compressed files are unpacked."""
-        codecs = self._apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
-        codec, stream = codecs.getCodec(self._path), self._system.open(self._path)
-        stream, head = codec.createInputStream(stream) if codec else stream, b""
+    def growing_heads(self) -> Iterator[bytes]:
+        """Ever longer beginnings of a file, until it is whole. Compressed files are unpacked."""
+        factory = _apache(self._jvm, "hadoop.io.compress.CompressionCodecFactory")
+        codec = factory(self._system.getConf()).getCodec(self._path)
+        stream, head = self._system.open(self._path), b""
+        stream = codec.createInputStream(stream) if codec else stream
         try:
-            while b"\n" not in head and (more := bytes(stream.readNBytes(4096))):
-                head = (head + more).lstrip(b"\r\n")
+            while more := bytes(stream.readNBytes(len(head) or 1024)):
+                yield (head := head + more)
         finally:
             stream.close()
-        return b"".join(head.partition(b"\n")[:2])
 
     def parquet_columns(self) -> list[str]:
         """The column names in a Parquet file's footer. Inferring a schema would take a job."""
-        reader = self._apache.parquet.hadoop.ParquetFileReader
-        footer = reader.readFooter(self._system.getConf(), self._path)
-        return [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+        reader = _apache(self._jvm, "parquet.hadoop.ParquetFileReader")
+        converter = _apache(self._jvm, "parquet.format.converter.ParquetMetadataConverter")
+        footer = reader.readFooter(self._system.getConf(), self._path, converter.SKIP_ROW_GROUPS)
+        schema = footer.getFileMetaData().getSchema()
+        return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
 
     def publish(self, name: str, text: str) -> None:
         """Add a new file to this folder. Readers see all of it or nothing."""
@@ -92,3 +110,8 @@ class SharedPath:
             stream.close()
         if target.exists() or not self._system.rename(draft._path, target._path):
             raise FileExistsError(str(target))
+
+
+@cache
+def _apache(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, f"org.apache.{name}")

@@ -1,28 +1,35 @@
-"""Semicolon-separated text files with a header."""
+"""Semicolon-separated text files with a header.
+
+Spark's parser reads all values. It knows one kind of line end at a time, and it cannot split a file
+whose values span lines. So a quick pass first finds each file's shape (see ``csv_shapes``):
+
+- a file with one record per line is split among tasks like any text;
+- one whose values hold line breaks is read by one task;
+- one that the parser would misread, or too large for a task, is first rewritten (see ``long_csv``).
+"""
 
 import codecs
-import csv
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockflow.files import SharedPath, literal_pattern
-from stockflow.functions.text import blank_to_null
+from stockflow.files import literal_pattern
+from stockflow.functions.text import blank_to_null, matches
 from stockflow.schemas import LONG, TEXT, columns
+from stockflow.sources.csv_shapes import FIELD, Header, find_shapes, read_headers
 from stockflow.sources.headers import locate_columns
-from stockflow.sources.long_csv import PIECE, cut_into_pieces, leaves_quote_open
+from stockflow.sources.long_csv import PIECE, cut_into_pieces
 from stockflow.sources.positions import FILE, FILE_NO, LINE, file_numbers, number_by_position
 
-# Splitting a file takes some twenty times the work of reading it, so it has to gain more.
+# Rewriting a file takes some twenty times the work of reading it, so it has to gain more.
 _SPLIT_COST = 32
 _LEAST_SPLIT_BYTES = 2**30
-_HEADERS_AT_ONCE = 16
 
 # Without the last option, the parser takes NUL for an escape and drops it.
 _DIALECT = {"sep": ";", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -39,32 +46,43 @@ def read_csv(
 ) -> DataFrame:
     """Read the schema's columns, found by header, from a file or a folder of files.
 
-    Each file may have its own order of columns, other columns, and either kind of line end. Quoted
-    fields keep their line breaks, quotes and outer spaces. Empty and unreadable cells are null, and
-    blank lines are skipped. A missing column raises at once; a quote that is never closed, or a row
-    with more values than its header, fails the job. ``aliases`` gives a column a second header to
-    answer to, and ``position`` names an extra column that numbers the rows by file name and line.
+    Each file may have its own order of columns and other columns, and each record may end in LF,
+    CRLF or CR. Quoted fields, the header's too, keep their line breaks, quotes and outer spaces.
+    Empty and unreadable cells are null, and blank lines are skipped. A missing column or a quote
+    that is never closed raises at once; a row with more values than its header fails the job.
+    ``aliases`` gives a column a second header to answer to, and ``position`` names an extra column
+    that numbers the rows by file name and line.
 
-    Each file is one task's work, but one of more than ``split_above`` bytes is first cut into
-    pieces, which changes no result. By default that is any file that would hold the cluster up.
+    No task reads more than ``split_above`` bytes of one file in one piece, which changes no result.
+    By default that is as much as does not hold the cluster up.
     """
     _allow_encoding(spark, encoding)
-    sizes = dict(spark.read.format("binaryFile").load(path).select("path", "length").collect())
-    limit = split_above or _size_limit(spark, sizes.values())
-    parts = []
-    for form, files in _by_form(spark, sorted(sizes), encoding).items():
+    headers, places = read_headers(spark, path, encoding), {}
+    for file, header in headers.items():
         try:
-            places = locate_columns(dict(enumerate(form.header)), schema.names, aliases or {})
+            if header not in places:
+                titles = dict(enumerate(header.titles))
+                places[header] = locate_columns(titles, schema.names, aliases or {})
         except ValueError as error:
-            raise ValueError(f"{files[0]}: {error}") from None
-        typed = [
-            blank_to_null(F.col(f"cell_{place}")).try_cast(field.dataType).alias(field.name)
-            for place, field in zip(places, schema)
-        ]
-        if small := [literal_pattern(file) for file in files if sizes[file] <= limit]:
-            parts.append(form.read(spark, small).select(*typed, FILE, LINE))
-        if large := [literal_pattern(file) for file in files if sizes[file] > limit]:
-            parts.append(form.read_in_pieces(spark, large, path).select(*typed, FILE, LINE))
+            raise ValueError(f"{unquote(file)}: {error}") from None
+
+    shapes, alike = find_shapes(spark, headers), defaultdict(list)
+    limit = split_above or _size_limit(spark, (shape.size for shape in shapes.values()))
+    for file, shape in shapes.items():
+        # Rows can be numbered only where one task sees all that come before them.
+        if shape.is_flat and not position:
+            way = _Reader.by_line
+        else:
+            way = _Reader.whole if shape.is_plain and shape.size <= limit else _Reader.in_pieces
+        alike[headers[file], way].append(literal_pattern(unquote(file)))
+
+    parts = []
+    for (header, way), files in alike.items():
+        typed = (
+            blank_to_null(F.col(_cell(place))).try_cast(field.dataType).alias(field.name)
+            for place, field in zip(places[header], schema)
+        )
+        parts.append(way(_Reader(spark, path, header, encoding), files).select(*typed, FILE, LINE))
     if not parts:
         nothing = StructType([*schema, *columns(**{FILE: TEXT, LINE: LONG})])
         parts.append(spark.createDataFrame([], nothing))
@@ -100,59 +118,59 @@ def _allow_encoding(spark: SparkSession, encoding: str) -> None:
 
 
 @dataclass(frozen=True)
-class _Form:
-    """What files must share to be read in one scan."""
+class _Reader:
+    """Three ways to read files of one header as ``FILE``, ``LINE`` and the cells by position."""
 
-    header: tuple[str, ...]
-    line_end: str
+    spark: SparkSession
+    path: str
+    header: Header
     encoding: str
 
-    def read(
-        self, spark: SparkSession, files: Sequence[str], only: str = "true", header: bool = True
-    ) -> DataFrame:
-        """``FILE``, ``LINE`` and the cells by position."""
-        names = [f"cell_{place}" for place in range(2 * len(self.header))]
-        # Records are shorter than this schema, so Spark hands each one's raw text over as well.
-        reader = spark.read.schema(columns(**dict.fromkeys([*names, "raw"], TEXT))).options(
-            **_DIALECT,
-            lineSep=self.line_end,
-            encoding=self.encoding,
-            multiLine=True,
-            columnNameOfCorruptRecord="raw",
-        )
-        place = {FILE: F.col("_metadata.file_path"), LINE: F.monotonically_increasing_id()}
-        cells = reader.csv(list(files), header=header).where(only).withColumns(place)
-        # Without a word, the parser would take the rest of the file as one value, or drop values
-        # and with them a row whose line end it missed.
-        raw = F.ltrim("raw", F.lit("\r\n"))
-        surplus = F.coalesce(*names[len(self.header) :])
-        fault = F.coalesce(
-            F.when(raw.contains('"') & leaves_quote_open(raw), " has an unpaired quote"),
-            F.when(surplus.isNotNull(), " has a row longer than its header, or mixed line ends"),
+    def by_line(self, files: Sequence[str]) -> DataFrame:
+        return self._parse(files, header=True)
+
+    def whole(self, files: Sequence[str]) -> DataFrame:
+        """If records end at LF, a CR stands only before one, so no value can rightly end in CR."""
+        cells = self._parse(files, header=True, multiLine=True, lineSep=self.header.line_end)
+        if self.header.line_end == "\r":
+            return cells
+        filled = cells.where(~F.col(_cell(0)).eqNullSafe("\r"))
+        return filled.withColumns({name: _without_cr(F.col(name)) for name in self._names()})
+
+    def in_pieces(self, files: Sequence[str]) -> DataFrame:
+        numbers, line_end = file_numbers(self.spark, self.path), self.header.line_end
+        folder = cut_into_pieces(self.spark, files, line_end, numbers)
+        openings, others = (
+            self._parse([folder], only, header=header, multiLine=True, lineSep=line_end)
+            for only, header in ((f"{PIECE} = 0", True), (f"{PIECE} > 0", False))
         )
-        sound = F.when(fault.isNull(), True).otherwise(F.raise_error(F.concat(FILE, fault)))
-        return cells.where(sound).drop("raw")
-
-    def read_in_pieces(self, spark: SparkSession, files: Sequence[str], path: str) -> DataFrame:
-        numbers = file_numbers(spark, path)
-        folder = cut_into_pieces(spark.read.text(files, lineSep="\n"), numbers, self.encoding)
-        openings = self.read(spark, [folder], f"{PIECE} = 0")
-        others = self.read(spark, [folder], f"{PIECE} > 0", header=False)
         in_piece = F.row_number().over(Window.partitionBy(FILE_NO, PIECE).orderBy(LINE))
         cells = openings.union(others).withColumn(LINE, F.col(PIECE).cast(LONG) + in_piece)
         return cells.drop(FILE).join(numbers, FILE_NO)
 
+    def _names(self) -> list[str]:
+        return [_cell(place) for place in range(len(self.header.titles))]
+
+    def _parse(self, files: Sequence[str], only: str = "true", **options: object) -> DataFrame:
+        names = self._names()
+        reader = self.spark.read.schema(columns(**dict.fromkeys([*names, "raw"], TEXT))).options(
+            **_DIALECT, encoding=self.encoding, columnNameOfCorruptRecord="raw", columnPruning=False
+        )
+        place = {FILE: F.col("_metadata.file_path"), LINE: F.monotonically_increasing_id()}
+        cells = reader.options(**options).csv(list(files)).where(only).withColumns(place)
+        # Only a row of another width than the header has its raw text, and is looked at again.
+        fitting = rf'[\r\n]*+{FIELD}(?:;{FIELD}){{0,{len(names) - 1}}}+(?:;(?:"")?)*+[\r\n]*+'
+        fault = F.concat_ws(" ", FILE, F.lit("has a row longer than its header:"), names[0])
+        is_sound = F.col("raw").isNull() | matches(F.col("raw"), fitting)
+        return cells.where(F.when(is_sound, True).otherwise(F.raise_error(fault))).drop("raw")
+
+
+def _cell(place: int) -> str:
+    return f"cell_{place}"
+
 
-def _by_form(spark: SparkSession, files: Sequence[str], encoding: str) -> dict[_Form, list[str]]:
-    """Group files by their first line, which is all that is read of them. Empty ones drop out."""
-    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
-        lines = list(pool.map(lambda file: SharedPath(spark, file).first_line(), files))
-    groups = defaultdict(list)
-    for file, raw in zip(files, lines):
-        if line := raw.removeprefix(codecs.BOM_UTF8).decode(encoding):
-            header = tuple(next(csv.reader([line], delimiter=_DIALECT["sep"])))
-            groups[_Form(header, "\r\n" if line.endswith("\r\n") else "\n", encoding)].append(file)
-    return groups
+def _without_cr(cell: Column) -> Column:
+    return F.when(cell.endswith("\r"), F.substring(cell, 1, F.length(cell) - 1)).otherwise(cell)
 
 
 def _size_limit(spark: SparkSession, sizes: Iterable[int]) -> int:

@@ -1,76 +1,91 @@
-"""Cutting very large CSV files into pieces, although their quoted fields may span lines.
+"""Rewriting CSV files as pieces of whole records that all have the same line end.
 
-Spark cannot split such a file, because a task that starts in the middle cannot tell whether it is
-inside quotes. But the file can be split as plain lines. Whatever came before it, a line either
-leaves that state as it was, turns it over, or sets it, and running totals add these effects up.
+A task that starts in the middle of a file cannot tell whether it is inside quotes. But the file can
+be split as plain lines. Whatever came before it, a line either leaves that state as it was, turns
+it over, or sets it, and running totals add these effects up.
 
-Nothing is parsed or changed here. The pieces go to the same reader as any small file.
+No value is parsed or changed here. The pieces go to the same parser as any other file.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.text import matches
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.scratch import scratch_folder
+from stockflow.sources.csv_shapes import FIELD, RECORD
 from stockflow.sources.positions import FILE, FILE_NO
 
 PIECE = "piece"
 
-# A quote opens a field only at the field's start. Anywhere else it is an ordinary character.
-_REST_OF_QUOTED = '(?:[^"]++|"")*+"'
-_FIELD = f'(?:"{_REST_OF_QUOTED}|(?!"))[^;]*+'
-_OTHER_FIELDS = f"(?:;{_FIELD})*+"
-
-
-def leaves_quote_open(text: Column) -> Column:
-    """Whether text that begins at the start of a record ends inside quotes."""
-    return ~matches(text, _FIELD + _OTHER_FIELDS)
+# One character for each byte, which leaves text of any encoding as it is.
+_BYTES = "ISO-8859-1"
 
 
-def cut_into_pieces(text: DataFrame, file_numbers: DataFrame, encoding: str) -> str:
-    """Copy files, as ``spark.read.text`` gives them, to a folder partitioned by file and piece.
+def cut_into_pieces(
+    spark: SparkSession, files: Sequence[str], line_end: str, file_numbers: DataFrame
+) -> str:
+    """Copy files to a folder partitioned by file and piece, with records ending in ``line_end``.
 
-    Each piece holds the records that begin in one split of the file. ``PIECE`` is the number of
-    lines before it, so piece 0 has the header. A quote that is never closed raises, because all
-    the rest of the file would become one value.
+    That is LF or CR. Each piece holds the records that begin in one split of the file. ``PIECE``
+    exceeds the number of records before it, and piece 0 has the header. A quote that is never
+    closed raises, because all the rest of the file would become one value.
     """
-    line = F.ltrim(F.decode(F.col("value").cast("binary"), encoding), F.lit("\N{BOM}"))
-    lines = text.select(
+    line = F.decode(F.col("value").cast("binary"), _BYTES)
+    lines = spark.read.text(list(files), lineSep=line_end).select(
         F.col("_metadata.file_path").alias(FILE),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         "value",
-        leaves_quote_open(line).cast("int").alias("opens"),
-        (~matches(line, f"{_REST_OF_QUOTED}[^;]*+{_OTHER_FIELDS}")).cast("int").alias("stays_open"),
+        _ends_inside_quotes(line).alias("opens"),
+        _ends_inside_quotes(_resumed(line)).alias("stays_open"),
     )
     opens, stays_open, turns = F.col("opens"), F.col("stays_open"), F.col("turns")
-    turns_over = (opens > stays_open).cast("int")
-    setting = F.when(opens == stays_open, F.struct("number", (opens - turns).alias("state")))
+    turns_over, size = (opens > stays_open).cast("int"), F.octet_length("value") + 1
+    setting = F.when(opens == stays_open, F.struct("end", (opens - turns).alias("state")))
     in_order = (
         OrderedGroups.of(lines, [FILE], ["split", "place"])
-        .row_number("number")
+        .running_sum("end", size)
         .running_sum("turns", turns_over)
         .max_before("last_set", setting)
     )
     begins_record = (F.zeroifnull("last_set.state") + turns - turns_over) % 2 == 0
-    left_open = F.max_by(F.when(begins_record, opens).otherwise(stays_open), "number").alias("open")
+    left_open = F.max_by(F.when(begins_record, opens).otherwise(stays_open), "end").alias("open")
     if broken := in_order.rows.groupBy(FILE).agg(left_open).where("open = 1").first():
         raise ValueError(f"{broken[FILE]} has an unpaired quote")
-    home = F.when(begins_record, F.col("split"))
-    begins_piece = begins_record & ~F.col("split").eqNullSafe(F.col("home"))
-    own_piece = F.when(begins_piece, F.col("number") - 1)
+    # Blank lines begin no piece, so the first piece reaches the header.
+    home = F.when(begins_record & line.rlike(r"[^\r\n]"), F.col("split"))
+    own_piece = F.when(home != F.col("home"), F.col("end") - size)
     placed = in_order.max_before("home", home).max_before(PIECE, own_piece).rows
 
-    folder = f"{scratch_folder(text.sparkSession, 'csv')}/pieces"
+    continued = F.substr(_with_line_end(_resumed(line), line_end), F.lit(2))
+    uniform = F.when(begins_record, _with_line_end(line, line_end)).otherwise(continued)
+    folder = f"{scratch_folder(spark, 'csv')}/pieces"
     (
-        placed.withColumn(PIECE, F.coalesce(own_piece, PIECE))
+        placed.withColumn(PIECE, F.coalesce(own_piece, PIECE, F.lit(0)))
+        .withColumn("value", F.encode(uniform, _BYTES).cast("string"))
         .join(file_numbers, FILE)
         .repartition(FILE_NO, PIECE)
-        .sortWithinPartitions(FILE_NO, PIECE, "number")
+        .sortWithinPartitions(FILE_NO, PIECE, "end")
         .select(FILE_NO, PIECE, "value")
         .write.partitionBy(FILE_NO, PIECE)
         .option("maxRecordsPerFile", 0)
-        .text(folder)
+        .text(folder, lineSep=line_end)
     )
     return folder
+
+
+def _resumed(line: Column) -> Column:
+    """A line that starts inside quotes, made to read like the start of a record."""
+    return F.concat(F.lit('"'), line)
+
+
+def _ends_inside_quotes(line: Column) -> Column:
+    return (~matches(line, rf"{FIELD}(?:[;\r\n]{FIELD})*+")).cast("int")
+
+
+def _with_line_end(line: Column, line_end: str) -> Column:
+    """Replace the line breaks outside quotes. CRLF becomes two, and so adds a blank line."""
+    return F.regexp_replace(line, rf"\G({RECORD})[\r\n]", f"$1{line_end}")

@@ -7,6 +7,7 @@ import random
 import zipfile
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -21,7 +22,7 @@ from stockflow.sources.delimited import _size_limit, csv_writer, read_csv
 from stockflow.sources.extracts import Extracts
 from stockflow.sources.workbooks import read_workbook_columns, read_workbooks, write_workbooks
 from tests.awkward import NOISE
-from tests.builders import configured, frame
+from tests.builders import configured, frame, largest_partition_share
 from tests.compare import assert_same_rows
 
 NOTES = columns(n=LONG, note=TEXT)
@@ -124,7 +125,7 @@ def test_each_file_has_its_own_columns_and_line_ends(read, tmp_path):
     assert rows.collect() == [(1, "one"), (2, "two"), (3, "three")]
 
 
-@pytest.mark.parametrize("content", [b"n;note\n1;a;b\n", b"n;note\r\n1;a\n2;b\r\n3;c\r\n"])
+@pytest.mark.parametrize("content", [b"n;note\n1;a;b\n", b'n;note\r\n1;"a\n2";;b\r\n3;c\r'])
 def test_a_row_with_too_many_values_fails_instead_of_losing_them(read, tmp_path, content):
     (tmp_path / "bad.csv").write_bytes(content)
     with pytest.raises(Exception, match="longer than its header"):
@@ -161,6 +162,67 @@ def test_closed_quotes_pass_wherever_a_buffer_or_the_file_ends(spark, tmp_path,
     assert notes.collect() == [('";', copies * len(row))]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_header_may_span_lines(spark, tmp_path, line_end):
+    header = ["unneeded;\n" + 'wordy "title"\r\n' * 300, "N", "the\nnote"]
+    rows = [header, ("x", 1, "one"), ("", 2, "two")]
+    write_csv(tmp_path / "a.csv", rows, "utf-8-sig", lineterminator=line_end)
+    notes = read_csv(spark, str(tmp_path), NOTES, aliases={"note": "the note"})
+    assert_same_rows(notes, [(1, "one"), (2, "two")])
+
+
+@pytest.mark.parametrize("position", [None, "row_no"])
+def test_any_mix_of_line_ends_reads_as_the_standard_library_reads_it(
+    spark, scattered, tmp_path, position
+):
+    chance, expected = random.Random(1), []
+    scraps = ["a", "ё", " ", '"', ";", "\\", "\n", "\r\n", "\r"]
+
+    def cell(kinds):
+        value = "".join(chance.choices(scraps[:kinds], k=chance.randint(0, 3)))
+        is_bare = not set(value) & set(";\r\n") and value[:1] != '"' and chance.random() < 0.8
+        return value if is_bare else '"' + value.replace('"', '""') + '"'
+
+    mixes = [["\n"], ["\r"], ["\r\n"], ["\n", "\r\n"], ["\n", "\r\n", "\r"]]
+    for number, (kinds, ends) in enumerate(product([2, 4, 8, 9], mixes)):
+        records = [";".join(cell(kinds) for _ in range(chance.randint(0, 3))) for _ in range(120)]
+        lines = [""] * (number % 3) + ["a;b;c", *records]
+        text = "".join(line + chance.choice(ends) for line in lines) + cell(kinds)
+        (tmp_path / f"{number:02}.csv").write_bytes(text.encode())
+        _, *rows = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
+        expected += [tuple(value or None for value in [*row, "", ""][:3]) for row in rows]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        read = read_csv(spark, str(tmp_path), columns(a=TEXT, b=TEXT, c=TEXT), position=position)
+        if position:
+            assert read.orderBy(position).drop(position).collect() == expected
+        else:
+            assert_same_rows(read, expected)
+
+
+@pytest.mark.parametrize("line_end", ["\r\n", "\r"])
+def test_line_ends_may_change_late_in_a_file(spark, tmp_path, line_end):
+    content = "n;note\n" + "1;early\n" * 20_000 + f"2;late{line_end}" * 2
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    counts = read_csv(spark, str(tmp_path), NOTES).groupBy("n", "note").count()
+    assert_same_rows(counts, [(1, "early", 20_000), (2, "late", 2)])
+
+
+@pytest.mark.parametrize(("cell", "is_split"), [('"a;""b"', True), ('""', True), ('"a\nb"', False)])
+def test_a_sound_file_is_read_in_place_and_split_if_it_can_be(spark, tmp_path, cell, is_split):
+    (tmp_path / "a.csv").write_bytes(("n;note\n" + f'"1";{cell};\r\n' * 500).encode())
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        notes = read_csv(spark, str(tmp_path), NOTES)
+        assert notes.inputFiles() == [(tmp_path / "a.csv").as_uri()]
+        assert (largest_partition_share(notes) < 1) == is_split
+        assert notes.count() == 500
+
+
+def test_a_header_whose_quote_is_never_closed_fails(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text('n;"note\n1;x\n')
+    with pytest.raises(ValueError, match="bad.csv has an unpaired quote"):
+        read_csv(spark, str(tmp_path), NOTES)
+
+
 def test_an_extract_without_a_column_raises(spark, awkward, tmp_path):
     awkward.sales.drop("expense_cnt").write.parquet(str(tmp_path / "stored_sales.parquet"))
     with pytest.raises(ValueError, match="lacks the columns.*expense_cnt"):
