@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from stockflow.cli import reports, sql, stock
+from stockflow.scratch import scratch_scope
 from stockflow.session import build_session
 from stockflow.settings import DEFAULTS, Settings
 
@@ -26,7 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stockflow").setLevel(logging.INFO)
-    options.run(build_session(), options)
+    with scratch_scope():
+        options.run(build_session(), options)
 
 
 def _read_settings(file: str) -> Settings:

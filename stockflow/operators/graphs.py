@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators.joins import join_dimension, lookup
-from stockflow.scratch import materialize
+from stockflow.scratch import materialize, row_count
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     connected component analysis", 2020). The smaller graph is then labelled in the same way.
     """
     edges = _simple_edges(edges)
-    most_nodes = 2 * edges.count()
+    most_nodes = 2 * row_count(edges)
     if most_nodes == 0:
         return edges.toDF("node", "component")
     merges = _first_neighbours(edges, seed)

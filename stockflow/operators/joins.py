@@ -3,7 +3,8 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and it
 never splits the right side of a left join. Most joins here read an aggregate on the right, so
 they salt their heavy keys themselves. Each function first counts keys in one narrow,
-pre-aggregated pass; when none is heavy, the result is a plain join.
+pre-aggregated pass; when none is heavy, the result is a plain join. Rows that were counted while
+they were written (see ``scratch``) need no job to prove them few.
 
 A key is heavy if it has more than ``HEAVY_ROWS`` rows and fills an eighth of an average task. So
 there are at most eight per shuffle partition, and every one of them is split.
@@ -11,11 +12,11 @@ there are at most eight per shuffle partition, and every one of them is split.
 
 from collections import defaultdict
 from collections.abc import Sequence
-from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.scratch import known_count, row_count
 from stockflow.session import task_count
 
 HEAVY_ROWS = 100_000
@@ -25,14 +26,14 @@ BROADCAST_ROWS = 100_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: float = inf
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], most_rows: int | None = None
 ) -> DataFrame:
     """Left-join a table that has at most a few rows per key to rows that may have any number.
 
     Salting reads every column of the rows, so select the needed ones first. A caller that knows
     the ``most_rows`` that any key can have may say so; if they are few, keys go uncounted.
     """
-    salts = _salts_by_key(rows, keys) if most_rows > HEAVY_ROWS else None
+    salts = _salts_by_key(rows, keys, most_rows)
     if salts is None:
         return rows.join(table, list(keys), "left")
     scattered = rows.withColumn("_salt", _one_salt(rows, salts))
@@ -45,9 +46,10 @@ def join_dimension(
 ) -> DataFrame:
     """A ``lookup`` in a table of a few short columns, which is broadcast if it proves small.
 
-    The table is counted unless the caller gives an upper bound as ``table_rows``.
+    The table is counted unless it comes from ``materialize``, or the caller gives an upper bound as
+    ``table_rows``.
     """
-    if (table.count() if table_rows is None else table_rows) > BROADCAST_ROWS:
+    if (row_count(table) if table_rows is None else table_rows) > BROADCAST_ROWS:
         return lookup(rows, table, keys)
     return rows.join(F.broadcast(table), list(keys), "left")
 
@@ -62,8 +64,8 @@ def join_repeated(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    right = right.dropna(subset=list(keys))
-    on_left, on_right = (_salts_by_key(side, keys) for side in (left, right))
+    right, right_rows = right.dropna(subset=list(keys)), known_count(right)
+    on_left, on_right = _salts_by_key(left, keys), _salts_by_key(right, keys, right_rows)
     if on_left is None and on_right is None:
         return left.join(right, list(keys), how)
     on_right = F.lit(1) if on_right is None else on_right
@@ -79,8 +81,13 @@ def join_repeated(
     return joined.where(F.col("_matched").isNotNull() | (on_right == 1)).drop("_salt", "_matched")
 
 
-def _salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def _salts_by_key(
+    rows: DataFrame, keys: Sequence[str], most_rows: int | None = None
+) -> Column | None:
     """Into how many parts to split a row's key: 1 unless it is heavy. None if no key is."""
+    most_rows = known_count(rows) if most_rows is None else most_rows
+    if most_rows is not None and most_rows <= HEAVY_ROWS:
+        return None
     tasks = task_count(rows.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

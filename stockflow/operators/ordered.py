@@ -3,6 +3,7 @@
 A window sends a whole group to one task, which fails for a region or for a dominant branch.
 Here the rows are cut into consecutive slices of about equal size. A window runs inside each
 slice, and a group that spans slices is corrected by what its earlier slices add up to.
+The rows are shuffled once, into their slices. After that only the slices' totals move.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.scratch import materialize
+from stockflow.scratch import materialize_clustered
 
 _SLICE = "_slice"
 
@@ -38,7 +39,8 @@ class OrderedGroups:
         """
         tagged = rows.withColumn(_SLICE, F.spark_partition_id())
         ranged = tagged.repartitionByRange(*keys, *order, _SLICE)
-        return cls(materialize(ranged.withColumn(_SLICE, F.spark_partition_id())), keys, order)
+        sliced = ranged.withColumn(_SLICE, F.spark_partition_id())
+        return cls(materialize_clustered(sliced, _SLICE), keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -13,6 +13,7 @@ from stockflow.functions.keys import (
 )
 from stockflow.functions.text import blanks_to_null, labels_that_hold
 from stockflow.operators.joins import join_dimension, join_repeated
+from stockflow.scratch import row_count
 from stockflow.settings import DEFAULTS, Settings
 
 # The directory's columns, in the order in which it is published.
@@ -96,7 +97,7 @@ def branch_directory(
     names = divisions.select(division_code(F.col("gosb")).alias("gosb"), "gosb_name")
     matched = join_repeated(keyed_branch_list(branch_list, settings), official, ["vsp_mod"], "left")
     reconciled = (
-        join_dimension(matched, names, ["gosb"])
+        join_dimension(matched, names, ["gosb"], row_count(divisions))
         .withColumns({name: F.coalesce(f"master_{name}", name) for name in _IN_BOTH_SOURCES})
         .withColumns(dict.fromkeys(_FILLED_IN_BY_HAND, F.lit("")))
     )

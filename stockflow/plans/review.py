@@ -21,7 +21,7 @@ from stockflow.plans.requests import (
     previous_requests,
     with_stock_before,
 )
-from stockflow.scratch import materialize
+from stockflow.scratch import materialize, row_count
 from stockflow.settings import DEFAULTS, Settings
 
 _REQUEST = ("id", "dttm", "dep_id", "vsp", "status", "address", "client_short", "phone")
@@ -186,7 +186,7 @@ def _with_related_request(
     A related request may be of any later time, so it is always one of the two latest of the branch
     or of the department. One ranking by both keys thus replaces a join on "branch or department".
     """
-    count, key = pending.count(), ["kind", "key"]
+    count, key = row_count(pending), ["kind", "key"]
     asked = by_each_key(pending).select("id", "dttm", *key)
     latest = top_per_key(by_each_key(history.requests), key, [F.desc("dttm"), F.desc("id")], 2, "n")
     candidates = latest.select(*key, F.struct("dttm", "id").alias("other"))

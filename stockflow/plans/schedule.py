@@ -11,6 +11,7 @@ from stockflow.operators.joins import join_dimension, join_repeated
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.plans.directory import master_addresses
 from stockflow.plans.sales import operation_key
+from stockflow.scratch import row_count
 from stockflow.settings import DEFAULTS, Settings
 
 _OFFICE = ("category_serv", "subj_rf", "city", "address")
@@ -51,8 +52,8 @@ def duty_schedule(
     regions = divisions.groupBy("tb").agg(F.min("tb_code").alias("tb_code"))
     order = ["gosb", "vsp", "dt", *_OFFICE, *_DETAILS]
     published = blanks_to_null(hours.where(is_published(with_premium, with_corporate, settings)))
-    placed = join_dimension(published, regions, ["tb"]).where(F.col("tb_code").isNotNull())
-    lines = placed.select("tb_code", *order)
+    placed = join_dimension(published, regions, ["tb"], row_count(divisions))
+    lines = placed.where(F.col("tb_code").isNotNull()).select("tb_code", *order)
     ordered = OrderedGroups.of(lines, ["tb_code"], [F.asc_nulls_last(name) for name in order])
     period = schedule_caption(hours).select("caption").scalar()
     worded = ordered.row_number("row_num").rows.withColumns(

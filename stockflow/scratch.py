@@ -1,37 +1,102 @@
-"""Intermediate results that survive the loss of an executor."""
+"""Intermediate results that survive the loss of an executor, and go when their job is done."""
 
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stockflow.files import SharedPath
 
-_made_by_step: ContextVar[list[SharedPath]] = ContextVar("made_by_step")
+_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
+_counted_in_writing: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that does not outlast the application."""
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It goes at the end of the enclosing ``scratch_scope``, or else of the application.
+    """
     location = f"{_shared_root(spark).rstrip('/')}/stockflow-{purpose}-{uuid4().hex}"
     folder = SharedPath(spark, location)
     folder.make_folder(temporary=True)
-    _made_by_step.get([]).append(folder)
+    _made_in_scope.get([]).append(folder)
     return location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated function makes, however it ends.
+
+    DataFrames that read them are of no use afterwards. Scopes nest, and each thread has its own.
+    """
+    with _recording() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.release()
+
+
+def result_of(
+    spark: SparkSession, job: Callable[[], DataFrame], folder: str | None = None
+) -> DataFrame:
+    """Run a job in a scope of its own, and keep nothing of it but its materialised rows."""
+    folder = folder or f"{scratch_folder(spark, 'result')}/data"
+    with scratch_scope():
+        return materialize(job(), folder)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write rows to a new folder, by default a scratch folder, and read them back.
 
     This cuts lineage, fixes values that depend on partitioning, and shows the planner the true
-    size of the rows, which an RDD checkpoint does not.
+    size of the rows, which an RDD checkpoint does not. The rows are counted on their way.
     """
     spark = rows.sparkSession
     folder = folder or f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    watched, observation = counting(rows)
+    watched.write.parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _counted_in_writing[written] = observation
+    return written
+
+
+def materialize_clustered(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, for rows in which each value of a column lies in one partition.
+
+    They are written as buckets, from which the planner learns that a window or an aggregate by
+    that column needs no shuffle. The catalog entry that buckets require is gone on return.
+    """
+    spark, name = rows.sparkSession, f"stockflow_scratch_{uuid4().hex}"
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    writer = rows.write.bucketBy(min(int(spark.conf.get(key)) for key in settings), column)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, 'rows')}/data")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that has their number as ``rows`` once they are written."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), observation
+
+
+def known_count(rows: DataFrame) -> int | None:
+    """The number of rows if they come straight from ``materialize``; it then takes no job."""
+    observation = _counted_in_writing.get(rows)
+    return observation and observation.get["rows"]
+
+
+def row_count(rows: DataFrame) -> int:
+    known = known_count(rows)
+    return rows.count() if known is None else known
 
 
 def run_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
@@ -42,12 +107,8 @@ def run_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
     """
     outdated: list[SharedPath] = []
     for step in steps:
-        made: list[SharedPath] = []
-        outer = _made_by_step.set(made)
-        try:
+        with _recording() as made:
             rows = materialize(step(rows))
-        finally:
-            _made_by_step.reset(outer)
         for folder in outdated:
             folder.release()
         outdated = made
@@ -66,6 +127,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _recording() -> Iterator[list[SharedPath]]:
+    outer = _made_in_scope.set(made := [])
+    try:
+        yield made
+    finally:
+        _made_in_scope.reset(outer)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

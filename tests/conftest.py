@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 from hypothesis import settings
+from pyspark.sql import DataFrameWriter
 
 from stockflow.session import build_session
 from stockflow.sources.extracts import Extracts
 from stockflow.sources.store import Store
 from tests.awkward import write_extracts
-from tests.builders import configured
+from tests.builders import configured, plan_of
 
 settings.register_profile("spark", max_examples=8, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
@@ -53,6 +54,23 @@ def salted(monkeypatch):
     monkeypatch.setattr("stockflow.operators.joins.BROADCAST_ROWS", 2)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all rows that are written down as Parquet from now on."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     if "TEST_DATA_DIR" not in os.environ:

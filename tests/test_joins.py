@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stockflow.operators.joins import join_repeated, lookup
+from stockflow.operators.joins import join_dimension, join_repeated, lookup
+from stockflow.scratch import materialize
 from tests.builders import configured, largest_partition_share, plan_of
 from tests.compare import assert_same_rows
+from tests.metrics import measured
 
 
 def keyed(spark, value, counts):
@@ -68,6 +70,16 @@ def test_a_heavy_key_on_the_right_of_a_left_join_is_spread(spark, shuffled_joins
     assert largest_partition_share(joined) < 0.18
 
 
+def test_written_rows_need_no_job_to_plan_their_joins(spark, shuffled_joins, monkeypatch):
+    rows, table = (materialize(keyed(spark, value, {"x": 3})) for value in "ab")
+    with measured(spark) as work:
+        assert "Broadcast" in plan_of(join_dimension(rows, table, ["k"]))
+        monkeypatch.setattr("stockflow.operators.joins.BROADCAST_ROWS", 2)
+        for join in (join_dimension, lookup, join_repeated):
+            assert "Broadcast" not in plan_of(join(rows, table, ["k"]))
+    assert work.jobs == 0
+
+
 def test_other_kinds_of_join_are_refused(spark):
     with pytest.raises(ValueError, match="inner"):
         join_repeated(spark.range(1), spark.range(1), ["id"], "full")

@@ -5,13 +5,16 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stockflow.jobs.refresh import Dates, Inputs, refresh
+from stockflow.operators.ordered import OrderedGroups
 from stockflow.plans.ledger import build_ledger
 from stockflow.plans.sales import sales_batch
 from stockflow.queries.catalog import QUERIES
 from stockflow.sources.store import Store
 from tests.builders import plan_of
+from tests.metrics import measured
 
 PAIRWISE_OR_PYTHON = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
 UNPARTITIONED_WINDOW = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
@@ -19,16 +22,9 @@ UNPARTITIONED_WINDOW = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_step_pairs_all_rows_leaves_the_jvm_or_sorts_in_one_task(
-    spark, awkward_folder, monkeypatch, name
+    spark, awkward_folder, written_plans, name
 ):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plans.append(plan_of(QUERIES[name](spark, awkward_folder)))
+    plans = [plan_of(QUERIES[name](spark, awkward_folder)), *written_plans]
     assert not re.findall(f"{PAIRWISE_OR_PYTHON}|{UNPARTITIONED_WINDOW}", "\n".join(plans))
 
 
@@ -47,7 +43,7 @@ def scans(spark, monkeypatch):
 
     for name in ("collect", "count", "isEmpty"):
         record(type(spark.range(0)), name, lambda rows: rows)
-    for name in ("parquet", "save"):
+    for name in ("parquet", "save", "saveAsTable"):
         record(DataFrameWriter, name, lambda writer: writer._df)
     return lambda table: len(re.findall(f"Location: .*{table}", "\n".join(plans)))
 
@@ -90,3 +86,12 @@ def test_a_sales_reload_filters_in_the_scan_and_shuffles_once(sample):
     assert "In(product_id" in pushed
     assert "GreaterThanOrEqual(date_report,2020-06-01)" in pushed
     assert plan_of(batch).count("Exchange") == 1
+
+
+def test_rows_are_shuffled_once_however_many_running_aggregates_follow(spark, scattered):
+    rows = spark.range(40_000).selectExpr("id % 3 AS k", "id")
+    with measured(spark) as work:
+        ordered = OrderedGroups.of(rows, ["k"], [F.desc("id")]).row_number("number")
+        ordered.max_before("before", F.col("number")).rows.write.save(None, "noop", "append")
+    assert 40_000 <= work.rows_shuffled < 40_200
+    assert not spark.catalog.listTables(pattern="stockflow_scratch*")

@@ -5,7 +5,16 @@ from types import SimpleNamespace
 import pytest
 
 from stockflow.files import SharedPath
-from stockflow.scratch import _shared_root, cached, materialize, run_steps, scratch_folder
+from stockflow.scratch import (
+    _shared_root,
+    cached,
+    known_count,
+    materialize,
+    result_of,
+    run_steps,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.compare import assert_same_rows
 
 
@@ -35,6 +44,39 @@ def test_a_steps_folders_go_once_the_next_result_is_written(spark):
     assert_same_rows(given, spark.range(3))
 
 
+def test_a_scope_removes_its_own_folders_however_it_ends(spark):
+    def new_folder():
+        return SharedPath(spark, scratch_folder(spark, "scoped"))
+
+    earlier = new_folder()
+    with pytest.raises(InterruptedError), scratch_scope():
+        outer = new_folder()
+        with scratch_scope():
+            inner = new_folder()
+        assert (outer.exists(), inner.exists()) == (True, False)
+        raise InterruptedError
+    assert (earlier.exists(), outer.exists()) == (True, False)
+
+
+def test_a_jobs_result_outlives_its_working_copies(spark):
+    working = []
+
+    def job():
+        working.append(materialize(spark.range(3)))
+        return working[0]
+
+    assert_same_rows(result_of(spark, job), spark.range(3))
+    assert not any(SharedPath(spark, file).exists() for file in working[0].inputFiles())
+
+
+@pytest.mark.parametrize(("kept", "count"), [("true", 5), ("k < 0", 0), ("false", 0)])
+def test_written_rows_are_counted_even_if_the_plan_proves_empty(spark, kept, count):
+    keys = spark.range(50).selectExpr("id % 5 AS k").where(kept).distinct()
+    written = materialize(keys.join(keys, "k").orderBy("k"))
+    assert known_count(written) == count
+    assert known_count(written.union(written)) is None
+
+
 def test_only_temporary_folders_can_be_released(spark, tmp_path):
     lasting = SharedPath(spark, str(tmp_path)) / "report"
     lasting.make_folder()
