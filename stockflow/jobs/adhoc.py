@@ -7,6 +7,7 @@ value can alter its statement.
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,12 +35,22 @@ class Console:
     store: Store
 
     def select(self, statement: str, values: Mapping[str, object] | None = None) -> DataFrame:
-        self._name_tables()
-        return select(self.store.spark, statement, {}, values)
+        """Run a query. Of each table, it lists only the periods that its date filters allow."""
+        run = partial(select, self.store.spark, statement, values=values)
+        tables = self.store.tables()
+        whole = {name: table.read() for name, table in tables.items()}
+
+        def needed(name: str) -> DataFrame:
+            return tables[name].read_for(lambda rows: run(whole | {name: rows}))
+
+        try:
+            return run(whole | {name: needed(name) for name in tables if name in statement.lower()})
+        finally:
+            _name(whole)
 
     def insert(self, table: str, statement: str, values: Mapping[str, object] | None = None) -> int:
         """Add a query's rows. It may name some of the table's columns, in any order."""
-        return self._name_tables()[table].append(select(self.store.spark, statement, {}, values))
+        return self.store.tables()[table].append(self.select(statement, values))
 
     def update(self, table: str, where: str, assignments: Mapping[str, str]) -> int:
         values = {column: F.expr(value) for column, value in assignments.items()}
@@ -50,8 +61,7 @@ class Console:
 
     def _name_tables(self) -> dict[str, Table]:
         tables = self.store.tables()
-        for name, table in tables.items():
-            table.read().createOrReplaceTempView(name)
+        _name({name: table.read() for name, table in tables.items()})
         return tables
 
 
@@ -62,8 +72,7 @@ def select(
     values: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Run one query over the named tables. A faulty statement, or any other kind, raises."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
+    _name(tables)
     query = _CLOSING_SEMICOLON.sub(r"\1", statement)
     # Only a query can stand in brackets, which keeps DROP, SET and the like from running.
     return spark.sql(f"({query}\n)", args=dict(values or {}))
@@ -90,3 +99,8 @@ def purge_sales(sales: Table, condition: str) -> DataFrame:
             sum_or_zero("expense_cnt").alias("kept_units"),
         )
     )
+
+
+def _name(tables: Mapping[str, DataFrame]) -> None:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stockflow.functions.dates import date_literal, month_start
-from stockflow.schemas import DATE, LONG
+from stockflow.schemas import DATE, TEXT
 
 # What Spark calls the partition of a null value.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
-_RESERVED = ("bucket", "period", "write_id")
+WRITE_ID = "write_id"
+_RESERVED = ("period", WRITE_ID)
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's name, its columns, and what partitions it.
 
-    That is the day or the month of ``date_column``, or one of ``buckets`` hash buckets of
-    ``bucket_column``. No two rows may have the same value in the column ``key``.
+    That is the day or the month of ``date_column``. No two rows may have the same value in the
+    column ``key``, by which files are sorted and can be skipped.
     """
 
     name: str
@@ -28,38 +29,31 @@ class Layout:
     date_column: str | None = None
     daily: bool = False
     key: str | None = None
-    bucket_column: str | None = None
-    buckets: int = 64
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} cannot name a table")
-        if self.date_column and self.bucket_column:
-            raise ValueError("A table is partitioned by date or by bucket, not by both")
         if taken := [name for name in self.schema.names if name.lower() in _RESERVED]:
             raise ValueError(f"The column names {taken} are kept for partitioning")
 
-    @property
-    def split_column(self) -> str | None:
-        """The column that decides a row's partition."""
-        return self.bucket_column or self.date_column
-
     @property
     def partition_field(self) -> StructField:
         """A daily table's date is itself the partition column, so any filter on it prunes."""
-        if self.bucket_column:
-            return StructField("bucket", LONG)
         if self.daily and self.date_column and self.schema[self.date_column].dataType == DATE:
             return self.schema[self.date_column]
         return StructField("period", DATE)
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The columns in the files, and then the two that are in the folders' names."""
+        inside = (field for field in self.schema if field != self.partition_field)
+        return StructType([*inside, StructField(WRITE_ID, TEXT), self.partition_field])
+
     def day(self) -> Column:
         return F.col(self.date_column).cast(DATE) if self.date_column else date_literal(None)
 
     def partition(self) -> Column:
-        """A row's bucket, or the first day of its period."""
-        if self.bucket_column:
-            return F.pmod(F.xxhash64(self.bucket_column), F.lit(self.buckets))
+        """The first day of a row's period."""
         return self.day() if self.daily else month_start(self.day())
 
     def partition_name(self) -> Column:

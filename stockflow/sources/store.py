@@ -30,14 +30,20 @@ class Store:
     """The four stored tables, and any side tables, under one root folder.
 
     Tables are partitioned by day, so that queries prune and changes rewrite little. Where that
-    makes too many small files, ``coarse`` creates them by month and with an eighth of the buckets.
-    A table keeps the partitioning that it was created with.
+    makes too many small files, ``coarse`` creates them by month. A table keeps the partitioning
+    that it was created with.
+
+    Dated tables get an entry in Spark's catalog, so that a query lists only the folders it needs.
+    Turn ``catalogued`` off where the session may not create tables.
     """
 
-    def __init__(self, spark: SparkSession, root: str, coarse: bool = False):
+    def __init__(
+        self, spark: SparkSession, root: str, coarse: bool = False, catalogued: bool = True
+    ):
         self.spark = spark
         self.root = str(root)
         self.coarse = coarse
+        self.catalogued = catalogued
         self.requests = self.table(LAYOUTS["requests"])
         self.deliveries = self.table(LAYOUTS["deliveries"])
         self.sales = self.table(LAYOUTS["sales"])
@@ -49,7 +55,7 @@ class Store:
 
         It is coarse, since copies that are written once and read whole gain nothing from pruning.
         """
-        store = cls(spark, scratch_folder(spark, "store"), coarse=True)
+        store = cls(spark, scratch_folder(spark, "store"), coarse=True, catalogued=False)
         store.fill(**tables)
         return store
 
@@ -61,8 +67,8 @@ class Store:
     def table(self, layout: Layout) -> Table:
         # A snapshot is replaced as one whole partition, so balances always go by day.
         if self.coarse and layout.name != "balances":
-            layout = replace(layout, daily=False, buckets=max(layout.buckets // 8, 1))
-        return Table(self.spark, self.root, layout)
+            layout = replace(layout, daily=False)
+        return Table(self.spark, self.root, layout, self.catalogued)
 
     def history(self, since: date | None = None) -> History:
         """All stored requests, deliveries and sales, or those dated ``since`` or later."""

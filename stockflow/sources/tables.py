@@ -6,7 +6,7 @@ all (see ``versions``). A table has one writer at a time and any number of reade
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from uuid import uuid4
@@ -17,33 +17,41 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from stockflow.files import SharedPath
 from stockflow.functions.dates import date_literal
-from stockflow.schemas import TEXT
-from stockflow.sources.layout import UNDATED, Layout
-from stockflow.sources.versions import (
-    WRITE_ID,
-    Version,
-    latest_version,
-    partitions_of,
-    publish_version,
-)
+from stockflow.sources.catalog import read_by_catalog
+from stockflow.sources.layout import UNDATED, WRITE_ID, Layout
+from stockflow.sources.skipping import Query, bloom_filter_options, days_needed, near_keys
+from stockflow.sources.versions import Version, latest_version, partitions_of, publish_version
 
 
 class Table:
-    """A stored table. Until it is first written, it reads as empty and has the given layout."""
+    """A stored table. Until it is first written, it reads as empty and has the given layout.
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout):
+    A dated table is read through Spark's catalog, unless ``catalogued`` is false.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, catalogued: bool = True):
         self.spark = spark
         self.layout = layout
         self._path = SharedPath(spark, root) / layout.name
+        self._catalogued = catalogued
         self._seen = 0
 
     def exists(self) -> bool:
         return self._current().number > 0
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned rows."""
-        version = self._current()
-        return self._scan(version, version.folders)
+    def read(self, where: Column | str | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned rows.
+
+        Any later filter on a daily table's date spares the other days' folders from being listed.
+        To have that for a timestamp, or for a table that goes by month, give it as ``where``.
+        """
+        if where is None:
+            return self._open(self._current())
+        return self.read_for(lambda rows: rows.where(where)).where(where)
+
+    def read_for(self, query: Query) -> DataFrame:
+        """The table without the periods that a query on it would filter out by their dates."""
+        return self._open(self._current(), query)
 
     def read_between(self, first: date, last: date = date.max) -> DataFrame:
         """The rows dated ``first`` through ``last``, without opening the files of other periods."""
@@ -53,11 +61,12 @@ class Table:
         rows = self._scan(version, version.folders_of(periods))
         return rows.where(version.layout.day().between(date_literal(first), date_literal(last)))
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``, from the partitions that can hold any."""
-        version = self._current()
-        rows = self._scan(version, version.folders_of(self._holding(version, keys)))
-        return rows.join(keys, keys.columns, "left_semi").select(*rows.columns)
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows that have a value of the one column of ``keys``, and some with values nearby.
+
+        That is all a join with these keys needs, and Parquet skips the rest of the table.
+        """
+        return self.read().where(near_keys(keys))
 
     def latest_date(self) -> date | None:
         """The greatest date in the table, read from its newest period alone."""
@@ -70,10 +79,10 @@ class Table:
         """What earlier changes noted together with their rows, for use after a restart."""
         return self._current().notes
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Make the table hold exactly these rows in the given layout, whatever it held."""
         blank = Version(self._current().number, self.layout)
-        self._commit(blank, self._write(blank, rows))
+        self._commit(blank, self._write(blank, rows), notes=notes)
 
     def add_column(self, name: str, data_type: DataType) -> None:
         """Add a nullable column without rewriting any file.
@@ -86,7 +95,7 @@ class Table:
         wider = StructType([*version.layout.schema, StructField(name, data_type)])
         self._commit(replace(version, layout=replace(version.layout, schema=wider)), [])
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> int:
         """Add rows and return how many. Columns go by name, and those left out are null.
 
         An unknown column raises, and so does a null or repeated value in the layout's key.
@@ -98,8 +107,8 @@ class Table:
         added = self._write(version, rows.withColumns(dict.fromkeys(absent, F.lit(None))))
         if not added:
             return 0
-        self._require_unique_keys(version, added, version.folders)
-        self._commit(version, added)
+        self._require_unique_keys(version, added)
+        self._commit(version, added, notes=notes)
         return self._scan(version, added).count()
 
     def upsert(
@@ -113,7 +122,7 @@ class Table:
         version = self._current()
         added = self._write(version, rows)
         old_keys = (self._scan(version, added) if replacing is None else replacing).select(*keys)
-        if replacing is None and version.layout.split_column in (None, *keys):
+        if replacing is None and version.layout.date_column in (None, *keys):
             touched = partitions_of(added)
         else:
             touched = self._holding(version, old_keys)
@@ -150,18 +159,19 @@ class Table:
         changes = {
             name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()
         }
-        hits = self._count(version, lambda rows: rows.where(condition))
+        hits = self._count_where(version, condition)
         if removed := version.folders_of(hits):
             added = self._rewrite(version, self._scan(version, removed).withColumns(changes))
             if version.layout.key in map(str.lower, values):
-                self._require_unique_keys(version, added, set(version.folders) - set(removed))
+                untouched = sorted(set(version.folders) - set(removed))
+                self._require_unique_keys(replace(version, folders=untouched), added)
             self._commit(version, added, removed)
         return sum(hits.values())
 
     def delete(self, condition: Column) -> int:
         """Drop the rows where the condition is true, not unknown. Returns the row count."""
         version = self._current()
-        hits = self._count(version, lambda rows: rows.where(condition))
+        hits = self._count_where(version, condition)
         if removed := version.folders_of(hits):
             kept = self._scan(version, removed).where(~condition.eqNullSafe(True))
             self._commit(version, self._rewrite(version, kept), removed)
@@ -183,43 +193,52 @@ class Table:
         self._seen = version.number
         return version
 
+    def _open(self, version: Version, query: Query | None = None) -> DataFrame:
+        """All rows, or those of the periods that a query needs."""
+        layout, period = version.layout, version.layout.partition_field.name
+        if not (self._catalogued and layout.date_column and version.folders):
+            return self._scan(version, version.folders)
+        rows = read_by_catalog(self.spark, str(self._path), version)
+        is_derived = period != layout.date_column
+        if query and is_derived and (days := days_needed(self.spark, layout, query)):
+            rows = rows.where(F.col(period).between(*map(layout.period_of, days)))
+        return rows.select(*layout.schema.names).alias(layout.name)
+
     def _scan(self, version: Version, folders: Iterable[str]) -> DataFrame:
         """Spark finds the partition columns in the folders' names, and prunes by them."""
         layout, base = version.layout, str(self._path)
-        fields = (*layout.schema, layout.partition_field, StructField(WRITE_ID, TEXT))
-        reader = self.spark.read.schema(StructType(list(dict.fromkeys(fields))))
+        reader = self.spark.read.schema(layout.stored_schema)
         paths = [f"{base}/{folder}" for folder in folders]
         rows = (reader.option("basePath", f"{base}/data") if paths else reader).parquet(*paths)
         return rows.select(*layout.schema.names).alias(layout.name)
 
-    def _count(self, version: Version, choose: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
-        """How many of the chosen rows each partition has."""
-        chosen = choose(self._scan(version, version.folders))
+    def _count_where(self, version: Version, condition: Column) -> dict[str, int]:
+        """How many rows meet a condition in each partition that has any."""
+        chosen = self._open(version, lambda rows: rows.where(condition)).where(condition)
         return dict(chosen.groupBy(version.layout.partition_name()).count().collect())
 
     def _holding(self, version: Version, keys: DataFrame) -> Collection[str]:
         """The partitions in which stored rows with these keys may lie."""
         if not version.folders:
             return ()
-        if version.layout.split_column in (None, *keys.columns):
-            partitions = keys.select(version.layout.partition_name()).distinct()
-            return {name for (name,) in partitions.collect()}
-        # Ids grow with time, so their range lets Parquet's statistics skip all older files.
-        names, leading = keys.columns, F.col(keys.columns[0])
-        in_range = leading.between(*keys.agg(F.min(leading), F.max(leading)).first())
-        return self._count(version, lambda old: old.where(in_range).join(keys, names, "left_semi"))
+        if version.layout.date_column not in (None, *keys.columns):
+            keys = self._matching(version, keys)
+        partitions = keys.select(version.layout.partition_name()).distinct()
+        return {name for (name,) in partitions.collect()}
+
+    def _matching(self, version: Version, keys: DataFrame) -> DataFrame:
+        nearby = self._open(version).where(near_keys(keys.select(keys.columns[0])))
+        return nearby.join(keys, keys.columns, "left_semi")
 
     def _require_columns(self, version: Version, names: Iterable[str]) -> None:
         known = set(map(str.lower, version.layout.schema.names))
         if unknown := sorted(name for name in names if name.lower() not in known):
             raise ValueError(f"{self.layout.name} has no columns {unknown}")
 
-    def _require_unique_keys(
-        self, version: Version, added: Iterable[str], kept: Iterable[str]
-    ) -> None:
+    def _require_unique_keys(self, version: Version, added: Iterable[str]) -> None:
         if key := version.layout.key:
-            new, old = (self._scan(version, folders).select(key) for folders in (added, kept))
-            uses = new.union(old.join(new, key, "left_semi")).groupBy(key).count()
+            new = self._scan(version, added).select(key)
+            uses = new.union(self._matching(version, new).select(key)).groupBy(key).count()
             if clash := uses.where((F.col("count") > 1) | F.col(key).isNull()).first():
                 raise ValueError(f"{clash[0]!r} is not a unique {key} in {self.layout.name}")
 
@@ -236,7 +255,11 @@ class Table:
         placed = typed.withColumn(partition, version.layout.partition())
         if rebalance:
             placed = placed.hint("rebalance", partition)
-        placed.write.partitionBy(partition).parquet(f"{self._path}/{write}")
+        writer = placed.write
+        if key := version.layout.key:
+            in_order = placed.sortWithinPartitions(partition, key)
+            writer = in_order.write.options(**bloom_filter_options(key))
+        writer.partitionBy(partition).parquet(f"{self._path}/{write}")
         return self._folders_in(write)
 
     def _rewrite(self, version: Version, rows: DataFrame) -> list[str]:

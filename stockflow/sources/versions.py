@@ -14,15 +14,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql.types import StructType
 
 from stockflow.files import SharedPath
 from stockflow.sources.layout import Layout
 
-WRITE_ID = "write_id"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -56,8 +54,8 @@ def latest_version(table: SharedPath, seen: int = 0) -> Version | None:
         return None
     content = json.loads((folder / _file_name(number)).read_text())
     layout = content.pop("layout")
-    schema = StructType.fromJson(layout.pop("schema"))
-    return Version(layout=Layout(schema=schema, **layout), **content)
+    layout["schema"] = StructType.fromJson(layout["schema"])
+    return Version(layout=Layout(*(layout[part.name] for part in fields(Layout))), **content)
 
 
 def publish_version(table: SharedPath, version: Version) -> None:
