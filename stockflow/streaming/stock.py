@@ -1,97 +1,104 @@
 """Every branch's current stock, from streams of sales, deliveries and requests."""
 
-from dataclasses import replace
-
-from pyspark.sql import DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from stockflow.functions.dates import date_literal
+from stockflow.functions.quantities import from_hundredths, to_hundredths
 from stockflow.history import History
-from stockflow.plans.ledger import ARRIVALS, TRADING, closing_balance, phase, replay
-from stockflow.schemas import CARDS, DATE, INT, LOCAL_TIME, LONG, TEXT, columns
-from stockflow.scratch import cached
+from stockflow.operators.ranking import last_per_key
+from stockflow.schemas import CARDS, DATE, LOCAL_TIME, LONG, TEXT, columns
+from stockflow.scratch import materialize, row_count, scratch_scope
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
-from stockflow.streaming.runner import checkpointed, replace_once
+from stockflow.sources.tables import Table
+from stockflow.streaming import branch_state
+from stockflow.streaming.runner import checkpointed
 
-BRANCH_STOCK = Layout(
-    "branch_stock",
-    columns(vsp=TEXT, balance=CARDS, last_dt=DATE, last_reset_dt=DATE),
-    bucket_column="vsp",
-)
-# Each branch's movements since its latest stock report, reduced to a few rows a day.
-OPEN_MOVEMENTS = Layout(
-    "open_movements",
-    columns(
-        vsp=TEXT,
-        dt=DATE,
-        phase=INT,
-        delivery=CARDS,
-        sales=LONG,
-        report=columns(dttm=LOCAL_TIME, id=TEXT, balance=LONG),
-    ),
-    bucket_column="vsp",
+# Sent along with each task, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(branch_state)
+
+# A branch's stock after a batch that touched it. Its row of the greatest batch is the current one.
+STOCK_CHANGES = Layout(
+    "stock_changes", columns(vsp=TEXT, balance=CARDS, last_dt=DATE, last_reset_dt=DATE, batch=LONG)
 )
 
 
 def branch_stock(
-    arrivals: History, store: Store, settings: Settings = DEFAULTS, buckets: int = 64
+    arrivals: History, store: Store, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Keep ``BRANCH_STOCK`` current by the rules of the ledger.
+    """Keep each branch's stock current by the rules of the ledger; see ``read_branch_stock``.
 
-    A late row changes every balance after its own date, so a running total is not enough state.
-    But nothing before a branch's latest stock report can matter again. The stream therefore keeps
-    the days since that report, and replays them for the branches that a batch touches. Both tables
-    are created with ``buckets`` hash buckets of branches, and a batch opens only those it touches.
+    The days since a branch's latest stock report live in Spark's state store. A batch reads and
+    writes only the state and the rows of the branches that it touches.
     """
-    kept, stock = (store.table(replace(t, buckets=buckets)) for t in (OPEN_MOVEMENTS, BRANCH_STOCK))
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        with cached(_reduced(batch)) as news:
-            touched = news.select("vsp").distinct()
-            merged = _reduced(kept.read_matching(touched).unionByName(news).repartition("vsp"))
-            replace_once(kept, touched, _since_last_report(merged), ["vsp"], batch_id)
-            stock.upsert(_current_stock(kept.read_matching(touched)), ["vsp"])
-
-    counts = F.col("vsp").isNotNull() & (F.col("dt") > date_literal(settings.history_start))
-    moves = _raw_movements(arrivals).where(counts)
-    return checkpointed(moves, store, BRANCH_STOCK.name).foreachBatch(update)
-
-
-def _raw_movements(history: History) -> DataFrame:
-    sold = history.sales.select("vsp", "dt", phase(TRADING), F.col("expense_cnt").alias("sales"))
-    parcels = history.deliveries.select(
-        "vsp", "dt", phase(ARRIVALS), F.col("delivery_cnt").alias("delivery")
+    movements = _movements(arrivals, settings)
+    changed = (
+        movements.mapInArrow(branch_state.merge_movements, branch_state.MOVEMENT)
+        .groupBy("vsp")
+        .applyInPandasWithState(
+            branch_state.update_branch,
+            branch_state.STOCK,
+            branch_state.STATE,
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        .select(
+            "vsp",
+            from_hundredths(F.col("hundredths")).alias("balance"),
+            F.date_from_unix_date("last_day").alias("last_dt"),
+            F.date_from_unix_date("report_day").alias("last_reset_dt"),
+        )
     )
-    reports = history.requests.select(
-        "vsp",
-        F.to_date("dttm").alias("dt"),
-        phase(TRADING),
-        F.struct("dttm", "id", "balance").alias("report"),
-    )
-    moves = sold.unionByName(parcels, allowMissingColumns=True)
-    return moves.unionByName(reports, allowMissingColumns=True)
-
+    changes = store.table(STOCK_CHANGES)
+    writer = checkpointed(changed, store, STOCK_CHANGES.name).outputMode("update")
+    return writer.foreachBatch(lambda rows, batch: _record(changes, rows, batch))
 
-def _reduced(moves: DataFrame) -> DataFrame:
-    """Each day's sales, last report and distinct parcels, which later rows can be merged into."""
-    return moves.groupBy("vsp", "dt", "phase", "delivery").agg(
-        F.sum("sales").alias("sales"), F.max("report").alias("report")
-    )
 
+def read_branch_stock(store: Store) -> DataFrame:
+    """Each branch's ``balance``, its last active day, and the day of its latest stock report."""
+    return last_per_key(store.table(STOCK_CHANGES).read(), ["vsp"], ["batch"]).drop("batch")
 
-def _since_last_report(moves: DataFrame) -> DataFrame:
-    reported_dt = F.when(F.col("report").isNotNull(), F.col("dt"))
-    dated = moves.withColumn("since", F.max(reported_dt).over(Window.partitionBy("vsp")))
-    return dated.where(F.col("since").isNull() | (F.col("dt") >= F.col("since")))
 
+@scratch_scope()
+def _record(changes: Table, changed: DataFrame, batch: int) -> None:
+    """Append a batch's rows. A replayed batch appends the same ones again, which does no harm.
 
-def _current_stock(moves: DataFrame) -> DataFrame:
-    ledger = replay(moves.withColumn("reported", F.col("report.balance")).repartition("vsp"))
-    return ledger.groupBy("vsp").agg(
-        closing_balance().alias("balance"),
-        F.max("dt").alias("last_dt"),
-        F.max(F.when(F.col("is_order_balance") == 1, F.col("dt"))).alias("last_reset_dt"),
+    Outdated rows are dropped once more have been appended than the table had at the last such
+    rewrite. So it stays within twice its needed size, and each change pays for two rows at most.
+    """
+    rows = materialize(changed.withColumn("batch", F.lit(batch)))
+    notes = {"kept": 0, "appended": 0} | changes.notes()
+    kept, appended = int(notes["kept"]), int(notes["appended"]) + row_count(rows)
+    if appended <= kept:
+        changes.append(rows, {"appended": str(appended)})
+    else:
+        current = last_per_key(changes.read().unionByName(rows), ["vsp"], ["batch"])
+        current = materialize(current) if kept else rows
+        changes.create(current, {"kept": str(row_count(current))})
+
+
+def _movements(history: History, settings: Settings) -> DataFrame:
+    sold = history.sales.select("vsp", "dt", "expense_cnt")
+    parcels = history.deliveries.select("vsp", "dt", "delivery_cnt")
+    reports = history.requests.select("vsp", F.to_date("dttm").alias("dt"), "dttm", "id", "balance")
+    moves = sold.unionByName(parcels, allowMissingColumns=True)
+    since_midnight = F.timestamp_diff("microsecond", F.col("dt").cast(LOCAL_TIME), F.col("dttm"))
+    return (
+        moves.unionByName(reports, allowMissingColumns=True)
+        .where(F.col("vsp").isNotNull() & (F.col("dt") > date_literal(settings.history_start)))
+        .select(
+            "vsp",
+            F.unix_date("dt").alias("day"),
+            F.zeroifnull(to_hundredths(F.col("delivery_cnt"))).alias("parcel"),
+            F.zeroifnull("expense_cnt").alias("sales"),
+            F.col("balance").isNotNull().alias("is_report"),
+            F.zeroifnull(since_midnight).alias("filed"),
+            F.coalesce("id", F.lit("")).alias("id"),
+            F.zeroifnull("balance").alias("reported"),
+        )
     )

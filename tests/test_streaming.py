@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from stockflow.jobs import loads
 from stockflow.plans.ledger import build_ledger
 from stockflow.sources.store import Store
 from stockflow.streaming import deliveries, requests, sales, stock
+from stockflow.streaming.branch_state import merge_movements
 from stockflow.streaming.runner import read_arrivals, run
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -135,26 +137,38 @@ def test_streamed_stock_equals_the_ledger_and_forgets_what_reports_made_moot(awk
         for box, rows in zip(inboxes, (awkward.requests, awkward.deliveries, awkward.sales)):
             box.receive(rows.where(F.pmod(F.xxhash64(*rows.columns), 3) == third))
         run_and_replay(store, stock.branch_stock(History(*(box.stream for box in inboxes)), store))
-    current = store.table(stock.BRANCH_STOCK).read()
+    current = stock.read_branch_stock(store)
     expected = build_ledger(awkward.history, end=date.max).closing_stock()
     assert_same_rows(current["vsp", "balance"], expected["vsp", "balance"])
-    kept = store.table(stock.OPEN_MOVEMENTS).read()
-    assert kept.join(current, "vsp").where("dt < last_reset_dt").isEmpty()
-
-
-def test_a_batch_of_one_branch_leaves_the_other_buckets_alone(store, inbox):
-    def sell(*branches):
-        inboxes[2].receive_rows("vsp dt expense_cnt", *((name, MONDAY, -1) for name in branches))
-        run(stock.branch_stock(History(*(box.stream for box in inboxes)), store, buckets=8))
-        return [set(store.table(layout).read().inputFiles()) for layout in layouts]
+    state = store.spark.read.format("statestore").load(f"{store.root}/streams/stock_changes")
+    branches = state.select("key.vsp", "value.groupState.*")
+    kept = branches.select("vsp", F.explode(F.concat("days", "parcel_days")))
+    assert not kept.isEmpty()
+    assert kept.join(current, "vsp").where("col < unix_date(last_reset_dt)").isEmpty()
+
+
+def test_a_batch_writes_the_branches_that_it_changes_and_old_rows_do_not_pile_up(store, inbox):
+    def return_a_card(count):
+        rows = ((str(number), MONDAY, -1) for number in range(count))
+        inboxes[2].receive_rows("vsp dt expense_cnt", *rows)
+        before = set(changes.read().inputFiles())
+        run(stock.branch_stock(History(*(box.stream for box in inboxes)), store))
+        written = set(changes.read().inputFiles()) - before
+        return store.spark.read.parquet(*written).count(), changes.read().count()
 
     inboxes = [inbox(name) for name in ("REQUESTS", "DELIVERIES", "SALES")]
-    layouts = stock.BRANCH_STOCK, stock.OPEN_MOVEMENTS
-    for before, after in zip(sell(*map(str, range(50))), sell("7")):
-        assert len({Path(file).parent.name for file in before}) == 8
-        assert len({Path(file).parent.name for file in before ^ after}) == 1
-    balances = store.table(stock.BRANCH_STOCK).read().groupBy("balance").count()
-    assert_same_rows(balances, [(1, 49), (2, 1)])
+    changes = store.table(stock.STOCK_CHANGES)
+    written_and_stored = [return_a_card(count) for count in (500, 300, 1, 300)]
+    assert written_and_stored == [(500, 500), (300, 800), (1, 801), (500, 500)]
+    balances = stock.read_branch_stock(store).groupBy("balance").count()
+    assert_same_rows(balances, [(1, 200), (3, 299), (4, 1)])
+
+
+def test_a_heavy_branch_is_summed_before_it_reaches_the_state():
+    sale = dict(vsp="A", day=1, parcel=0, sales=2, is_report=False, filed=0, id="", reported=0)
+    reports = [sale | dict(is_report=True, filed=time, reported=time) for time in (5, 9, 7)]
+    (merged,) = merge_movements([pa.RecordBatch.from_pylist([*reports, *[sale] * 5_000])])
+    assert merged.to_pylist() == [reports[1] | {"sales": 10_006}]
 
 
 def test_one_failing_stream_stops_the_others(spark, store, inbox):
