@@ -13,6 +13,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
+from stockflow.arrow_files import arrow_uri
+
 _FILES_AT_ONCE = 16
 
 
@@ -49,7 +51,7 @@ class SharedPath:
 
     def arrow_uri(self) -> str:
         """The location as Arrow's file systems spell it, for use inside Python tasks."""
-        return re.sub("^s3[an]:", "s3:", self._path.toUri().toASCIIString())
+        return arrow_uri(self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)

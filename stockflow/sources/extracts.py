@@ -3,16 +3,14 @@
 The folder may also be the root of a store, whose current tables then serve as the stored ones.
 """
 
-import re
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockflow import schemas
-from stockflow.files import SharedPath
 from stockflow.history import History
+from stockflow.sources.footers import require_columns
 from stockflow.sources.store import LAYOUTS
 from stockflow.sources.tables import Table
 
@@ -51,14 +49,9 @@ class Extracts:
         return History(self.requests, self.deliveries, self.sales)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
-        """An extract in the declared types. A missing column raises; it does not read as null."""
-        path = f"{self.folder}/{name}.parquet"
-        rows = self.spark.read.schema(schema).parquet(path)
-        for file in map(unquote, rows.inputFiles()[:1]):
-            partitions = re.findall(r"/(\w+)=", file)
-            found = set(map(str.lower, SharedPath(self.spark, file).parquet_columns() + partitions))
-            if missing := [column for column in schema.names if column not in found]:
-                raise ValueError(f"{path} lacks the columns {missing}")
+        """An extract in the declared types. A column that any file lacks raises; it is not null."""
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        require_columns(self.spark, rows.inputFiles(), schema.names)
         return rows
 
     def read_stored(self, name: str) -> DataFrame:

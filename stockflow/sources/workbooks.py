@@ -1,12 +1,16 @@
 """Folders of ``.xlsx`` workbooks, which Spark spreads over its tasks file by file.
 
 Decoding is slow, so a reader does it once, at once, and returns the rows from the shared folder.
+A task seeks in the file where it lies and streams one sheet, so other sheets and pictures cost
+nothing. Only on a file system that Arrow cannot open does Spark hand it the whole file.
 """
 
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched, groupby
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockflow import arrow_files
 from stockflow.files import SharedPath
 from stockflow.schemas import TEXT, columns
 from stockflow.scratch import materialize
@@ -29,6 +34,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 ISO_DATES = "%Y-%m-%d"
 DAY_FIRST_DATES = "%d.%m.%Y"
 _ROWS_PER_BATCH = 10_000
+_BYTES_PER_READ = 2**20
 
 Rows = Sequence[Sequence[object]]
 
@@ -51,7 +57,8 @@ def read_workbooks(
     """
     choose = partial(headers.locate_columns, names=schema.names, aliases=dict(aliases or {}))
     rows = _read(spark, path, schema, sheet, choose, date_format)
-    return number_by_position(rows, path, position) if position else rows.drop(FILE, LINE)
+    placed = number_by_position(rows, path, position) if position else rows.drop(FILE, LINE)
+    return materialize(placed)
 
 
 def read_workbook_columns(
@@ -64,7 +71,8 @@ def read_workbook_columns(
     """Read columns by letter, whatever their header says. ``letters`` maps letter to name."""
     letter_of = {name: letter.upper() for letter, name in letters.items()}
     chosen = [letter_of[name] for name in schema.names]
-    return _read(spark, path, schema, sheet, lambda _: chosen, ISO_DATES).drop(FILE, LINE)
+    rows = _read(spark, path, schema, sheet, lambda _: chosen, ISO_DATES)
+    return materialize(rows.drop(FILE, LINE))
 
 
 def write_workbooks(
@@ -119,24 +127,27 @@ def _read(
 ) -> DataFrame:
     names = [FILE, LINE, *schema.names]
 
-    def read_file(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        records = xlsx.Workbook(content, date_format).records(sheet, choose)
+    def read_file(name: str, file: BinaryIO) -> Iterator[pa.RecordBatch]:
+        records = xlsx.Workbook(file, date_format).records(sheet, choose)
         placed = ((name, str(line), *record) for line, record in enumerate(records))
         for chunk in batched(placed, _ROWS_PER_BATCH):
             yield pa.record_batch([pa.array(texts, pa.string()) for texts in zip(*chunk)], names)
 
     def read_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(*batch.columns):
-                try:
-                    yield from read_file(name.as_py(), content.as_py())
-                except (ValueError, zipfile.BadZipFile) as error:
-                    raise ValueError(f"{name}: {error}") from error
+        for listed in (row for batch in batches for row in batch.to_pylist()):
+            name, content = listed["file_path"], listed.get("content")
+            file = arrow_files.open_file(name) if content is None else io.BytesIO(content)
+            try:
+                with io.BufferedReader(file, _BYTES_PER_READ) as buffered:
+                    yield from read_file(name, buffered)
+            except (ValueError, zipfile.BadZipFile) as error:
+                raise ValueError(f"{name}: {error}") from error
 
     # Names that start with "~" are the lock files of workbooks that someone has open.
     files = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*").load(path)
-    cells = files.select("_metadata.file_path", "content").mapInArrow(
+    handed_over = [] if arrow_files.can_open(files.inputFiles()) else ["content"]
+    cells = files.select("_metadata.file_path", *handed_over).mapInArrow(
         read_partition, columns(**dict.fromkeys(names, TEXT))
     )
     typed = (F.col(field.name).try_cast(field.dataType) for field in schema)
-    return materialize(cells.select(*typed, FILE, F.col(LINE).cast("bigint")))
+    return cells.select(*typed, FILE, F.col(LINE).cast("bigint"))

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from math import isfinite
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape, quoteattr
 
@@ -27,10 +28,10 @@ _STYLES = (
 
 
 class Workbook:
-    """Reads the cells of a workbook as text."""
+    """Reads the cells of a workbook as text, fetching from a seekable file only the parts needed."""
 
-    def __init__(self, content: bytes, date_format: str = "%Y-%m-%d"):
-        self._archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, file: BinaryIO | bytes, date_format: str = "%Y-%m-%d"):
+        self._archive = zipfile.ZipFile(io.BytesIO(file) if isinstance(file, bytes) else file)
         self._date_format = date_format
         book = self._part("xl/workbook.xml")
         links = self._part("xl/_rels/workbook.xml.rels")
@@ -42,7 +43,7 @@ class Workbook:
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
         self._epoch = _EPOCH_1904 if from_1904 else _EPOCH
         self._last_serial = (datetime.max - self._epoch).days
-        self._shared = [_rich_text(item) for item in self._part("xl/sharedStrings.xml")]
+        self._shared = [_rich_text(item) for item in self._items("xl/sharedStrings.xml", "si")]
         self._date_styles = _date_styles(self._part("xl/styles.xml"))
 
     def records(
@@ -58,12 +59,20 @@ class Workbook:
         present = name in self._archive.namelist()
         return ElementTree.fromstring(self._archive.read(name) if present else "<absent/>")
 
+    def _items(self, name: str, tag: str) -> Iterator[ElementTree.Element]:
+        """The elements of a large part one by one, each emptied when the next is asked for."""
+        if name in self._archive.namelist():
+            ending = "}" + tag
+            for _, item in ElementTree.iterparse(self._archive.open(name)):
+                if item.tag.endswith(ending):
+                    yield item
+                    item.clear()
+
     def _rows(self, sheet: str | int) -> Iterator[dict[str, ElementTree.Element]]:
         parts = self._sheets if isinstance(sheet, str) else dict(enumerate(self._sheets.values()))
-        if sheet not in parts:
+        if parts.get(sheet) not in self._archive.namelist():
             raise ValueError(f"No sheet {sheet!r} among {list(self._sheets)}")
-        parsed = ElementTree.iterparse(self._archive.open(parts[sheet]))
-        for place, row in enumerate(item for _, item in parsed if item.tag.endswith("}row")):
+        for place, row in enumerate(self._items(parts[sheet], "row")):
             cells, letters = {}, ""
             for cell in row:
                 letters = cell.get("r", "").rstrip("0123456789") or next_letters(letters)
@@ -74,7 +83,6 @@ class Workbook:
                 yield {}
             if cells or is_header:
                 yield cells
-            row.clear()
 
     def _text(self, cell: ElementTree.Element) -> str | None:
         kind, value = cell.get("t", "n"), cell.findtext(f"{{{_MAIN}}}v")

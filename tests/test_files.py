@@ -229,6 +229,19 @@ def test_an_extract_without_a_column_raises(spark, awkward, tmp_path):
         Extracts(spark, str(tmp_path)).sales.collect()
 
 
+@pytest.mark.parametrize("without_job", [200, 0])
+def test_a_column_that_only_one_file_lacks_raises(
+    spark, awkward, tmp_path, monkeypatch, without_job
+):
+    monkeypatch.setattr("stockflow.sources.footers.FOOTERS_WITHOUT_JOB", without_job)
+    data, table = Extracts(spark, f"{tmp_path}/ё 1"), f"{tmp_path}/ё 1/stored_sales.parquet"
+    awkward.sales.repartition(20).write.partitionBy("expense_type").parquet(table)
+    assert data.sales.count() == awkward.sales.count()
+    awkward.sales.drop("expense_type", "vsp").limit(1).write.parquet(f"{table}/expense_type=7")
+    with pytest.raises(ValueError, match=r"expense_type=7.* lacks the columns \['vsp'\]"):
+        data.sales.collect()
+
+
 def test_exports_with_their_own_headers_are_ordered_by_file_name_and_line(spark, tmp_path):
     def export(name, *versions):
         lines = [(ticket, "", "", "", status, "", "", "") for ticket, status in versions]
@@ -313,6 +326,30 @@ def test_each_workbook_has_its_own_column_order(spark, workbooks, sheet):
     assert in_order.collect() == [(1, "one"), (None, "gap"), (2, "two")]
 
 
+def test_only_the_needed_parts_of_a_workbook_are_fetched():
+    class Metered(io.BytesIO):
+        fetched = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.fetched += len(data)
+            return data
+
+    noise = [[random.Random(number).random()] for number in range(20_000)]
+    file = Metered(xlsx.build_workbook({"Noise": noise, "Data": [["note"], ["one"]]}))
+    assert [*xlsx.Workbook(file).records("Data", list)] == [["one"]]
+    assert file.fetched < len(file.getvalue()) / 50
+
+
+@pytest.mark.parametrize("scheme", ["file://", "viewfs://mounts/all"])
+def test_a_workbook_travels_whole_only_where_tasks_cannot_open_it(
+    spark, workbooks, written_plans, scheme
+):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounts.link./all", "file:///")
+    assert read_workbooks(spark, scheme + workbooks, NOTES, "Data").count() == 3
+    assert ("content#" in "".join(written_plans)) == scheme.startswith("viewfs")
+
+
 def test_columns_by_letter(spark, workbooks):
     read = read_workbook_columns(spark, workbooks, NOTES, {"C": "note", "B": "n"}, "Data")
     assert_same_rows(read, [(None, "one"), (None, "gap"), (2, None)])
