@@ -67,8 +67,8 @@ def find_shapes(spark: SparkSession, headers: Mapping[str, Header]) -> dict[str,
         lines = spark.read.text(list(map(literal_pattern, files)), lineSep=line_end)
         # There is one row per split, which is no more than Spark holds to plan the scan.
         for split in sorted(_describe_splits(lines, line_end).collect()):
-            shape = shapes[urlsplit(split.file_path).path]
-            shape.size = split.file_size
+            shape = shapes[urlsplit(split.file).path]
+            shape.size = split.end
             shape.has_other_line_end |= split.has_other_line_end
             shape.needs_context |= split.needs_context
             if split.ends_closed is not None:
@@ -104,14 +104,14 @@ def _describe_splits(lines: DataFrame, line_end: str) -> DataFrame:
         has_other = line.contains("\r") & (before_cr < F.octet_length(line) - 1)
     # Read line by line, a value of nothing but spaces would be skipped as a blank line.
     is_spaces = (line < "!") & ~line.isin("", "\r") & matches(line, r"[\x00-\x20]*+")
-    split = ("file_path", "file_block_start", "file_size")
     marked = lines.select(
-        *(f"_metadata.{name}" for name in split),
+        F.input_file_name().alias("file"),
+        (F.input_file_block_start() + F.input_file_block_length()).alias("end"),
         F.monotonically_increasing_id().alias("place"),
         _closes_quotes(line).alias("closes"),
         line,
     )
-    return marked.groupBy(*split).agg(
+    return marked.groupBy("file", "end").agg(
         F.bool_or(has_other).alias("has_other_line_end"),
         F.bool_or(closes.eqNullSafe(False) | is_spaces).alias("needs_context"),
         F.max_by(closes, F.when(closes.isNotNull(), F.col("place"))).alias("ends_closed"),
@@ -122,16 +122,18 @@ def _closes_quotes(line: Column) -> Column:
     """True if a line ends outside quotes however it began, and null if it ends as it began.
 
     Two quotes in a row change nothing. A single one that follows an ordinary character either
-    closes a field or is ordinary itself.
+    closes a field or is ordinary itself. The tests run from the cheapest to the dearest.
     """
 
     def last_quote_follows_text(text: Column) -> Column:
-        around = F.substring_index(text, '"', -2)
-        return ~around.startswith('"') & ~around.contains(';"')
+        return ~F.concat(F.lit(";"), F.substring_index(text, '"', -2)).contains(';"')
 
     single = F.replace(line, F.lit('""'), F.lit(""))
+    ends_in_doubt = line.endswith('""') | line.endswith(';"') | (line == '"')
     return (
-        F.when(~line.contains('"'), None)
+        F.when(line.endswith('"') & ~ends_in_doubt, True)
+        .when(~line.contains('"'), None)
         .when(last_quote_follows_text(line), True)
+        .when(~line.contains('""'), False)
         .when(single.contains('"'), last_quote_follows_text(single))
     )

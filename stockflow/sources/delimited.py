@@ -57,15 +57,8 @@ def read_csv(
     By default that is as much as does not hold the cluster up.
     """
     _allow_encoding(spark, encoding)
-    headers, places = read_headers(spark, path, encoding), {}
-    for file, header in headers.items():
-        try:
-            if header not in places:
-                titles = dict(enumerate(header.titles))
-                places[header] = locate_columns(titles, schema.names, aliases or {})
-        except ValueError as error:
-            raise ValueError(f"{unquote(file)}: {error}") from None
-
+    headers = read_headers(spark, path, encoding)
+    chosen = _choose_columns(headers, schema.names, aliases or {})
     shapes, alike = find_shapes(spark, headers), defaultdict(list)
     limit = split_above or _size_limit(spark, (shape.size for shape in shapes.values()))
     for file, shape in shapes.items():
@@ -76,18 +69,18 @@ def read_csv(
             way = _Reader.whole if shape.is_plain and shape.size <= limit else _Reader.in_pieces
         alike[headers[file], way].append(literal_pattern(unquote(file)))
 
-    parts = []
+    parts, place = [], columns(**{FILE: TEXT, LINE: LONG} if position else {})
     for (header, way), files in alike.items():
         typed = (
-            blank_to_null(F.col(_cell(place))).try_cast(field.dataType).alias(field.name)
-            for place, field in zip(places[header], schema)
+            blank_to_null(F.col(_cell(number))).try_cast(field.dataType).alias(field.name)
+            for number, field in zip(chosen[header], schema)
         )
-        parts.append(way(_Reader(spark, path, header, encoding), files).select(*typed, FILE, LINE))
+        reader = _Reader(spark, path, header, encoding, is_placed=bool(position))
+        parts.append(way(reader, files).select(*typed, *place.names))
     if not parts:
-        nothing = StructType([*schema, *columns(**{FILE: TEXT, LINE: LONG})])
-        parts.append(spark.createDataFrame([], nothing))
+        parts.append(spark.createDataFrame([], StructType([*schema, *place])))
     rows = reduce(DataFrame.union, parts)
-    return number_by_position(rows, path, position) if position else rows.drop(FILE, LINE)
+    return number_by_position(rows, path, position) if position else rows
 
 
 def csv_writer(
@@ -119,12 +112,13 @@ def _allow_encoding(spark: SparkSession, encoding: str) -> None:
 
 @dataclass(frozen=True)
 class _Reader:
-    """Three ways to read files of one header as ``FILE``, ``LINE`` and the cells by position."""
+    """Three ways to read the cells of files with one header. Placed rows name their ``FILE``."""
 
     spark: SparkSession
     path: str
     header: Header
     encoding: str
+    is_placed: bool
 
     def by_line(self, files: Sequence[str]) -> DataFrame:
         return self._parse(files, header=True)
@@ -156,13 +150,28 @@ class _Reader:
         reader = self.spark.read.schema(columns(**dict.fromkeys([*names, "raw"], TEXT))).options(
             **_DIALECT, encoding=self.encoding, columnNameOfCorruptRecord="raw", columnPruning=False
         )
-        place = {FILE: F.col("_metadata.file_path"), LINE: F.monotonically_increasing_id()}
-        cells = reader.options(**options).csv(list(files)).where(only).withColumns(place)
+        cells = reader.options(**options).csv(list(files)).where(only)
+        # Asking for the file's name makes Spark copy every row once more.
+        if self.is_placed:
+            cells = cells.withColumn(FILE, F.col("_metadata.file_path"))
         # Only a row of another width than the header has its raw text, and is looked at again.
         fitting = rf'[\r\n]*+{FIELD}(?:;{FIELD}){{0,{len(names) - 1}}}+(?:;(?:"")?)*+[\r\n]*+'
-        fault = F.concat_ws(" ", FILE, F.lit("has a row longer than its header:"), names[0])
-        is_sound = F.col("raw").isNull() | matches(F.col("raw"), fitting)
-        return cells.where(F.when(is_sound, True).otherwise(F.raise_error(fault))).drop("raw")
+        fits = F.col("raw").isNull() | matches(F.col("raw"), fitting)
+        fault = (F.input_file_name(), F.lit("has a row longer than its header:"), names[0])
+        is_sound = F.when(fits, True).otherwise(F.raise_error(F.concat_ws(" ", *fault)))
+        return cells.where(is_sound).drop("raw").withColumn(LINE, F.monotonically_increasing_id())
+
+
+def _choose_columns(
+    headers: Mapping[str, Header], names: Sequence[str], aliases: Mapping[str, str]
+) -> dict[Header, list[int]]:
+    chosen = {}
+    for header, file in {header: file for file, header in headers.items()}.items():
+        try:
+            chosen[header] = locate_columns(dict(enumerate(header.titles)), names, aliases)
+        except ValueError as error:
+            raise ValueError(f"{unquote(file)}: {error}") from None
+    return chosen
 
 
 def _cell(place: int) -> str:
