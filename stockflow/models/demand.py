@@ -22,7 +22,6 @@ PERIOD_DAYS = 14
 # Each feature is the mean of these periods, counted back from the one to predict.
 _LAGS = ((1,), (2,), (3, 4), (5, 6, 7, 8))
 _LONGEST_LAG = _LAGS[-1][-1]
-_LEAST_EXAMPLES = 20
 
 
 def forecast_demand(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
@@ -30,7 +29,7 @@ def forecast_demand(sales: DataFrame, cutoff: date, folder: str) -> DataFrame:
 
     Beside the ``forecast`` stand the period's ``actual`` sales so far and the ``baseline`` of the
     period before; the mean absolute errors of both are reported. So are the number of training
-    ``examples`` and, as ``repeats_baseline``, whether they were too few or too alike to fit on.
+    ``examples`` and, as ``repeats_baseline``, whether no two differed, so that none was fitted.
     """
     periods = materialize(sales_by_period(sales, cutoff))
     model, examples = train(periods)
@@ -85,7 +84,7 @@ def train(periods: DataFrame) -> tuple[Transformer, int]:
         )
     )
     count, spread = examples.agg(F.count("*"), F.stddev("label")).first()
-    if count < _LEAST_EXAMPLES or not spread:
+    if not spread:
         repeat = "SELECT *, DOUBLE(baseline) AS prediction FROM __THIS__"
         return SQLTransformer(statement=repeat), count
     blend = LinearRegression(weightCol="weight", fitIntercept=False, regParam=0.01, solver="normal")
