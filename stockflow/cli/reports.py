@@ -1,9 +1,9 @@
 """Commands that publish reports."""
 
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
-from typing import get_args, get_type_hints
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -98,4 +98,5 @@ def _typed(query: Callable, parameter: str, text: str) -> object:
     if hint is None:
         raise SystemExit(f"{query.__name__} has no parameter {parameter!r}")
     kind, *_ = get_args(hint) or [hint]
-    return date.fromisoformat(text) if kind is date else kind(text)
+    parse = date.fromisoformat if kind is date else kind
+    return list(map(parse, text.split(","))) if get_origin(hint) is Sequence else parse(text)

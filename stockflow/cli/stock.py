@@ -14,6 +14,7 @@ from stockflow.cli.options import AddParser, show, store_command
 from stockflow.history import History
 from stockflow.jobs import snapshots
 from stockflow.jobs.loads import Operations
+from stockflow.jobs.publishing import publish_delivery_audit
 from stockflow.jobs.refresh import STEPS, Dates, Inputs, refresh
 from stockflow.jobs.screening import quarantine_inputs
 from stockflow.plans import quality
@@ -48,6 +49,11 @@ def add_commands(add_parser: AddParser) -> None:
     _add_input_files(parser, required=True)
     parser.add_argument("--out", required=True, help="a new folder for the faulty rows")
 
+    parser = store_command(add_parser, "audit", _audit)
+    _add_input_files(parser, required=True)
+    parser.add_argument("--out", required=True, help="a new folder for the audit")
+    parser.add_argument("--format", choices=FORMATS, default="csv")
+
     store_command(add_parser, "backfill", _backfill)
     store_command(add_parser, "unused", _unused)
 
@@ -58,13 +64,14 @@ def add_commands(add_parser: AddParser) -> None:
     parser.add_argument("kind", choices=_STREAMS)
     parser.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     parser.add_argument("--divisions", help="the division list as workbooks, for regional totals")
-    parser.add_argument("--buckets", type=int, default=64, help="partitions of new stock tables")
     parser.add_argument("--interval", help='keep polling, for example "5 minutes"')
 
 
 def _add_input_files(parser: ArgumentParser, required: bool) -> None:
     parser.add_argument("--tickets", required=required, help="ticket exports as CSV")
-    parser.add_argument("--auto-sheet", required=required, help="replenishment workbooks")
+    automatic = parser.add_mutually_exclusive_group(required=required)
+    automatic.add_argument("--auto-sheet", help="the replenishment sheet as workbooks")
+    automatic.add_argument("--auto-csv", help="the replenishment sheet as CSV")
     courier = parser.add_mutually_exclusive_group(required=required)
     courier.add_argument("--urgent-sheet", help="the courier's report as workbooks")
     courier.add_argument("--urgent-csv", help="the courier's report as CSV")
@@ -108,6 +115,13 @@ def _screen(spark: SparkSession, options: Namespace) -> None:
     show(faults.groupBy("source_name", "fault").count().orderBy("source_name", "fault"))
 
 
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Check both delivery reports against the requests, without loading anything."""
+    sources = *_input_files(spark, options), Store(spark, options.store).requests.read()
+    audit = publish_delivery_audit(*sources, options.out, options.format, options.settings)
+    show(audit.groupBy("finding").count().orderBy("finding"))
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Save a stock snapshot for every past month end."""
     store = Store(spark, options.store)
@@ -155,7 +169,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
             arrivals(schemas.SALES, "sales"),
         )
         writers = [
-            stock.branch_stock(history, store, settings, options.buckets),
+            stock.branch_stock(history, store, settings),
             requests.request_bursts(history.requests, store, settings),
             deliveries.distinct_deliveries(history.deliveries, store, settings),
             deliveries.delivery_matches(history.requests, history.deliveries, store),
@@ -165,10 +179,11 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 def _input_files(spark: SparkSession, options: Namespace) -> list[DataFrame | None]:
     """The tickets, the automatic sheet and the courier's report; None for each not given."""
+    read_automatic = inputs.read_auto_csv if options.auto_csv else inputs.read_auto_sheet
     read_courier = inputs.read_urgent_csv if options.urgent_csv else inputs.read_urgent_sheet
     sources = [
         (inputs.read_tickets, options.tickets),
-        (inputs.read_auto_sheet, options.auto_sheet),
+        (read_automatic, options.auto_csv or options.auto_sheet),
         (read_courier, options.urgent_csv or options.urgent_sheet),
     ]
     return [read(spark, path, options.numbered) if path else None for read, path in sources]

@@ -1,6 +1,7 @@
 """Loading new requests, deliveries and sales into the store."""
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 from functools import reduce
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow import schemas
+from stockflow.functions.dates import date_literal
 from stockflow.functions.text import is_filled
 from stockflow.operators.ranking import last_per_key
 from stockflow.plans import intake, sales
@@ -25,6 +27,8 @@ REJECTED_URGENT_ROWS = Layout("rejected_urgent_rows", schemas.URGENT_SHEET)
 # The warehouse's operations, or a function that fetches them from a given day on.
 Operations = DataFrame | Callable[[date], DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 def load_requests(
     store: Store,
@@ -61,7 +65,7 @@ def load_deliveries(
         cleaned.append(intake.clean_auto_deliveries(auto_sheet, settings))
     if urgent_sheet is not None:
         set_aside(urgent_sheet, store.table(REJECTED_URGENT_ROWS))
-        requests = store.requests.read()
+        requests = store.requests.read_near(urgent_sheet.select("id"))
         cleaned.append(intake.clean_urgent_deliveries(urgent_sheet, requests, settings))
     rows = reduce(DataFrame.unionByName, cleaned).where(F.col("id").isNotNull())
     store.deliveries.upsert(last_per_key(rows, ["id"], ["delivery_type", "row_no"]), ["id"])
@@ -90,6 +94,21 @@ def refresh_sales(
     return start
 
 
+def replay_sales_refreshes(
+    store: Store, operations: DataFrame, run_dates: Iterable[date], settings: Settings = DEFAULTS
+) -> dict[date, date]:
+    """Refresh sales as on each of some past days, and return the start that each run found.
+
+    A run sees only the operations whose month of booking had begun by its day.
+    """
+    starts = {}
+    for day in run_dates:
+        booked = operations.where(F.col("date_month") <= date_literal(day))
+        starts[day] = refresh_sales(store, booked, run=str(day), settings=settings)
+        logger.info("The run of %s reloaded sales from %s", day, starts[day])
+    return starts
+
+
 def set_aside(raw: DataFrame, rejected: Table) -> int:
     """Keep the raw rows without an id for a person to look at. Returns how many were new."""
     return rejected.append(raw.where(~is_filled(F.col("id"))).subtract(rejected.read()))

@@ -1,19 +1,22 @@
 """The reports that go out to people.
 
-Each is computed once, written in order to a new folder, and returned for further use.
+Each is computed once, written in order to a new folder, and returned for further use. Those
+rows are all that a job leaves in the scratch folder.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.history import History
+from stockflow.plans.audits import audit_deliveries
 from stockflow.plans.directory import branch_directory
 from stockflow.plans.ledger import Ledger
 from stockflow.plans.review import review_requests
 from stockflow.plans.schedule import duty_schedule
-from stockflow.scratch import cached, materialize
+from stockflow.scratch import cached, materialize, result_of
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.reports import GroupedReport, export_report
 
@@ -25,13 +28,33 @@ def publish_review(
     folder: str,
     file_format: str = "csv",
     settings: Settings = DEFAULTS,
+    archive: str | None = None,
 ) -> DataFrame:
-    """Review the open urgent requests against a ledger and export the review."""
-    review = materialize(review_requests(history, ledger, as_of, settings=settings))
+    """Review the open urgent requests against a ledger and export the review.
+
+    Name a new folder as ``archive`` to keep the returned rows there for good, as Parquet.
+    """
+    judge = partial(review_requests, history, ledger, as_of, settings=settings)
+    review = result_of(history.requests.sparkSession, judge, archive)
     export_report(review.orderBy("vsp", "dttm", "id"), folder, file_format)
     return review
 
 
+def publish_delivery_audit(
+    tickets: DataFrame,
+    auto_sheet: DataFrame,
+    urgent_sheet: DataFrame,
+    requests: DataFrame,
+    folder: str,
+    file_format: str = "csv",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Check both delivery reports against the requests and export the audit, by finding."""
+    audit = materialize(audit_deliveries(tickets, auto_sheet, urgent_sheet, requests, settings))
+    export_report(audit.orderBy("finding", "vsp", "id"), folder, file_format)
+    return audit
+
+
 def publish_directory(
     branch_list: DataFrame,
     master: DataFrame,
@@ -59,8 +82,8 @@ def publish_schedule(
 ) -> DataFrame:
     """Write each region's numbered and captioned duty schedule to ``folder/tb_code=CODE``."""
     with cached(hours):
-        lines = duty_schedule(hours, divisions, with_premium, with_corporate, settings)
-        schedule = materialize(lines)
+        lines = partial(duty_schedule, hours, divisions, with_premium, with_corporate, settings)
+        schedule = result_of(hours.sparkSession, lines)
     report = GroupedReport("tb_code", "row_num", "caption", ["fa_metro"], settings.metro_regions)
     report.export(schedule, folder, file_format)
     return schedule

@@ -12,6 +12,7 @@ from stockflow.jobs import loads
 from stockflow.jobs.publishing import publish_review
 from stockflow.jobs.snapshots import save_closing_stock, saved_snapshot
 from stockflow.plans.ledger import build_ledger
+from stockflow.scratch import scratch_scope
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.store import Store
 
@@ -50,12 +51,13 @@ class Dates:
 
 @dataclass(frozen=True)
 class Review:
-    """A published review and the folder that holds it."""
+    """A review, as the store keeps it under ``reviews``, and the folder of its report."""
 
     rows: DataFrame
     folder: str
 
 
+@scratch_scope()
 def refresh(
     store: Store,
     inputs: Inputs,
@@ -72,7 +74,8 @@ def refresh(
     review resumes from the snapshot of ``checkpoint``, if one is named.
 
     A step that fails raises, leaves its table as it was and stops the run. Calling again with the
-    same ``as_of`` then ends in the same tables as a run that was never interrupted.
+    same ``as_of`` then ends in the same tables as a run that was never interrupted. However a run
+    ends, it leaves nothing in the scratch folder.
     """
     if unknown := sorted(set(steps) - set(STEPS)):
         raise ValueError(f"Unknown steps {unknown}; choose from {STEPS}")
@@ -98,9 +101,10 @@ def refresh(
         logger.info("Saved the closing stock of %s", end)
     if "review" not in steps:
         return None
-    folder = f"{store.root}/reports/review-{as_of}-{uuid4().hex[:8]}"
+    name = f"review-{as_of}-{uuid4().hex[:8]}"
+    folder, archive = f"{store.root}/reports/{name}", f"{store.root}/reviews/{name}"
     snapshot = saved_snapshot(store, checkpoint)
     ledger = build_ledger(history, checkpoint, end, snapshot, settings=settings)
-    rows = publish_review(history, ledger, as_of, folder, file_format, settings)
+    rows = publish_review(history, ledger, as_of, folder, file_format, settings, archive)
     logger.info("Published the review to %s", folder)
     return Review(rows, folder)

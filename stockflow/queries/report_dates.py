@@ -9,3 +9,5 @@ LAST_LOAD = date(2020, 3, 20)
 YEAR_START = date(2020, 1, 1)
 # The holiday for which customers are directed to a branch on duty.
 DUTY_DAY = date(2020, 4, 5)
+# The days on which monthly sales refreshes are replayed.
+MONTH_ENDS = (date(2020, 3, 31), date(2020, 4, 30), date(2020, 5, 31), date(2020, 6, 30))

@@ -1,11 +1,14 @@
 """Loading card sales from the warehouse's operations, and reporting on them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.jobs import loads
-from stockflow.plans import estimates, sales, sales_reports
+from stockflow.plans import audits, estimates, sales, sales_reports
+from stockflow.queries.report_dates import MONTH_ENDS
 from stockflow.scratch import materialize
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.extracts import Extracts
@@ -39,6 +42,25 @@ def sales_reload_changes(
     return sales.reload_changes(data.sales, data.operations, settings)
 
 
+def missed_late_sales(
+    spark: SparkSession,
+    folder: str,
+    run_dates: Sequence[date] = MONTH_ENDS,
+    reload_days: int | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The late-booked sales that successive refreshes never pick up, per branch and month.
+
+    Try other ``reload_days`` than those of the settings to see how far back a reload must reach.
+    Each run's start is logged.
+    """
+    if reload_days is not None:
+        settings = replace(settings, reload_days=reload_days)
+    store, operations = Store.sandbox(spark), Extracts(spark, folder).operations
+    loads.replay_sales_refreshes(store, operations, run_dates, settings)
+    return audits.reconcile_sales(store.sales.read(), operations, settings)
+
+
 def sales_by_employee(
     spark: SparkSession, folder: str, first_month: date | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

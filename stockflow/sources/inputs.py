@@ -82,6 +82,11 @@ def read_auto_sheet(
     return read_workbooks(spark, path, sheet=sheet, aliases=AUTO_SHEET_HEADERS, **rows)
 
 
+def read_auto_csv(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """The sheet of automatic replenishment as UTF-8 CSV."""
+    return read_csv(spark, path, aliases=AUTO_SHEET_HEADERS, **_rows(schemas.AUTO_SHEET, numbered))
+
+
 def read_urgent_sheet(
     spark: SparkSession, path: str, numbered: bool = True, sheet: str | int = DELIVERY_SHEET
 ) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException, ParseException
 
 from stockflow import schemas
+from stockflow.files import SharedPath
 from stockflow.functions.text import blanks_to_null
 from stockflow.jobs import adhoc, loads, publishing
-from stockflow.jobs.refresh import STEPS, Inputs, refresh
+from stockflow.jobs.refresh import STEPS, Dates, Inputs, refresh
 from stockflow.jobs.screening import quarantine_inputs
 from stockflow.plans.directory import DIRECTORY_COLUMNS
 from stockflow.plans.schedule import enrich_hours
@@ -99,6 +100,30 @@ def test_steps_run_one_at_a_time_give_the_same_tables_and_review(awkward, arrive
     assert_same_rows(review.rows, refreshed[1].rows)
 
 
+def test_repeated_and_failed_runs_leave_no_scratch_folder(awkward, arrived, monkeypatch):
+    def record(folder, temporary=False):
+        made.append(folder)
+        make_folder(folder, temporary)
+
+    store, made, make_folder = stored_copy(awkward), [], SharedPath.make_folder
+    monkeypatch.setattr(SharedPath, "make_folder", record)
+    review = refresh(store, arrived, AS_OF, CHECKPOINT)
+    with pytest.raises(ValueError, match="file_format"):
+        refresh(store, arrived, AS_OF, CHECKPOINT, ["review"], file_format="unknown")
+    assert made
+    assert not any(folder.exists() for folder in made)
+    assert not review.rows.isEmpty()
+
+
+def test_restating_a_day_again_changes_no_table(awkward, arrived):
+    store, steps = stored_copy(awkward), ["requests", "sales", "snapshot"]
+    dates = Dates(date(2020, 3, 1), date(2020, 3, 1), date(2020, 3, 20))
+    refresh(store, arrived, AS_OF, steps=steps, dates=dates)
+    once = contents(store)
+    refresh(store, arrived, AS_OF, steps=steps, dates=dates)
+    assert contents(store) == once
+
+
 def test_the_review_is_exported(spark, refreshed):
     review = refreshed[1]
     assert not review.rows.isEmpty()
