@@ -5,7 +5,6 @@ import re
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stockflow.llm.exact_dedup import Refinement, drop_copies, mark_copies
@@ -84,13 +83,7 @@ def test_a_third_of_all_rows_in_one_group_is_spread(spark, shuffled_joins, monke
     assert largest_partition_share(mark_copies(table).where("group_size > 1")) < 0.2
 
 
-def test_no_step_leaves_the_jvm(spark, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record_and_write(writer, *arguments):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
-    plans.append(plan_of(mark_copies(odd_documents(spark), Refinement(ignore_case=True))))
+def test_no_step_leaves_the_jvm(spark, written_plans):
+    marked = mark_copies(odd_documents(spark), Refinement(ignore_case=True))
+    plans = [plan_of(marked), *written_plans]
     assert not re.search("Python|Pandas|Arrow|ExistingRDD|NestedLoop", "".join(plans))
