@@ -12,6 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.sieve import SIEVE_WORDS, sift
 from stockflow.llm.tasks import text_or_empty, unused_name
 from stockflow.operators.joins import join_dimension
 from stockflow.operators.ranking import top_per_key
@@ -29,7 +30,7 @@ class Refinement:
 
     ignore_case: bool = False
     prefix_chars: int = 128
-    sieve_words: int = 1 << 20
+    sieve_words: int = SIEVE_WORDS
 
     def normalised(self, text: Column) -> Column:
         text = text_or_empty(text)
@@ -109,27 +110,11 @@ def _with_digests(documents: DataFrame, refinement: Refinement, text: str, name:
     body, words = F.col(text), refinement.sieve_words
     length, prefix = refinement.length(body), refinement.prefix_hash(body)
     outlines = materialize(documents.select(length.alias("length"), prefix.alias("prefix")))
-    by_length = _sift(outlines, [F.col("length")], _shared(outlines, "length"), words, "passes")
+    by_length = sift(outlines, [F.col("length")], _shared(outlines, "length"), "passes", words)
     by_prefix = _shared(by_length.where("passes"), "length", "prefix")
-    sifted = _sift(documents, [length, prefix], by_prefix, words, name)
+    sifted = sift(documents, [length, prefix], by_prefix, name, words)
     return sifted.withColumn(name, F.when(F.col(name), F.unhex(refinement.full_hash(body))))
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-
-
-def _sift(rows: DataFrame, keys: list[Column], groups: DataFrame, words: int, name: str) -> DataFrame:
-    """Add a flag that is true for all rows whose keys are among the groups, and for a few others."""
-
-    def word_and_bit(values: list[Column]) -> tuple[Column, Column]:
-        slot = F.pmod(F.xxhash64(*values), F.lit(64 * words))
-        one = F.lit(1).cast("long")
-        return F.shiftright(slot, 6), F.call_function("shiftleft", one, (slot % 64).cast("int"))
-
-    word, bit = word_and_bit([groups[column] for column in groups.columns])
-    number = unused_name(rows, f"{name}_word")
-    sieve = groups.groupBy(word.alias(number)).agg(F.bit_or(bit).alias(name))
-    word, bit = word_and_bit(keys)
-    probed = rows.join(F.broadcast(sieve), word == F.col(number), "left").drop(number)
-    return probed.withColumn(name, F.zeroifnull(name).bitwiseAND(bit) != 0)
