@@ -14,12 +14,13 @@ from itertools import accumulate
 
 import numpy as np
 
-from stockflow.llm.arrays import find, ranges, run_starts
+from stockflow.llm.arrays import find, ranges, run_starts, slices, sums
 
 BLOCK_ENTRIES = 4
 # The part of the threshold that an entry's most common terms may make up without being looked at.
 _MINOR_SHARE = 0.3
 _ROUNDING = 1e-9
+_CELLS_AT_ONCE = 1 << 17
 
 
 @dataclass(slots=True)
@@ -89,15 +90,21 @@ class BlockMaxIndex:
         minor[order] = np.where(within < _MINOR_SHARE * self._threshold, impacts, 0)
         return minor
 
-    def _promising_blocks(self, queries: np.ndarray, terms: np.ndarray) -> list[tuple[int, int]]:
+    def _promising_blocks(
+        self, queries: np.ndarray, terms: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """Add up the block maxima of as many whole queries at a time as touch a bounded number."""
         sizes = self._major_bounds[terms + 1] - self._major_bounds[terms]
-        cells = ranges(self._major_bounds[terms], sizes)
-        pairs = np.repeat(queries * self._blocks, sizes) + self._major_blocks[cells]
-        pairs, pair_of = np.unique(pairs, return_inverse=True)
-        query, block = np.divmod(pairs, self._blocks)
-        bounds = np.bincount(pair_of, self._major_maxima[cells]) + self._credit[block]
-        promising = bounds >= self._threshold
-        return list(zip(query[promising].tolist(), block[promising].tolist()))
+        edges = np.append(np.flatnonzero(run_starts(queries)), len(queries))
+        for group in slices(sums(sizes, edges), _CELLS_AT_ONCE):
+            own = slice(edges[group.start], edges[group.stop])
+            cells = ranges(self._major_bounds[terms[own]], sizes[own])
+            pairs = np.repeat(queries[own] * self._blocks, sizes[own]) + self._major_blocks[cells]
+            pairs, pair_of = np.unique(pairs, return_inverse=True)
+            query, block = np.divmod(pairs, self._blocks)
+            bounds = np.bincount(pair_of, self._major_maxima[cells]) + self._credit[block]
+            promising = bounds >= self._threshold
+            yield from zip(query[promising].tolist(), block[promising].tolist())
 
     def _cursors(self, terms: np.ndarray, block: int) -> list[_Cursor]:
         cells = find(self._cells, terms * self._blocks + block)

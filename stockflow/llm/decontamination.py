@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from math import ceil
 
 import numpy as np
@@ -30,10 +31,11 @@ from stockflow.llm.arrays import (
     ranges,
     run_starts,
     sequence_hashes,
+    sums,
 )
 from stockflow.llm.block_max_wand import BlockMaxIndex
 from stockflow.llm.lexical import Characters, Words
-from stockflow.llm.tasks import map_texts
+from stockflow.llm.tasks import map_texts, map_texts_by_loaded, shelved
 from stockflow.scratch import materialize
 
 STRIDE = 64
@@ -53,8 +55,13 @@ class Benchmark:
     words counts too, whatever the score and the overlap. In either case the answer must reach
     ``min_overlap``, unless there is none or ``needs_answer`` is off.
 
+    A run of ``min_run`` words that more than ``most_sharing`` different questions have, such as an
+    instruction, is no evidence for any of them. It counts neither as a run nor in their overlaps,
+    unless a question has no other words.
+
     Repeated items count once, and those whose question is null or has no word match nothing.
-    Items of more than ``words_per_index`` words in all are dealt out to several indexes.
+    Items of more than ``words_per_index`` words in all are dealt out to several indexes, which lie
+    in the shared folder and of which a task holds one at a time.
     """
 
     items: DataFrame
@@ -69,6 +76,7 @@ class Benchmark:
     b: float = 0.75
     words_per_index: int = 2_000_000
     min_run: int = 25
+    most_sharing: int = 8
 
 
 def benchmark_matches(text: str, benchmark: Benchmark) -> Column:
@@ -76,9 +84,16 @@ def benchmark_matches(text: str, benchmark: Benchmark) -> Column:
 
     Each comes with its best passage: score, both overlaps and the passage's first word. On a tie
     that is the earliest. A null or empty text, or an empty benchmark, gives an empty array, and
-    repeated rows get equal results.
+    repeated rows get equal results. An empty table gives no rows. A very long text takes some tens
+    of bytes per character in its task.
     """
-    found = [map_texts(text, matcher.match, _MATCHES) for matcher in _matchers(benchmark)]
+    spark = benchmark.items.sparkSession
+    found = [
+        map_texts(text, matcher.match, _MATCHES)
+        if is_only
+        else map_texts_by_loaded(text, shelved(spark, matcher.match), _MATCHES)
+        for matcher, is_only in _matchers(benchmark)
+    ]
     return F.array_sort(F.concat(F.array().cast(_MATCHES), *found))
 
 
@@ -149,14 +164,16 @@ class _Matcher:
         (item,) = self.items.slice(number, 1).to_pylist()
         margin = len(item["question"]) + len(item["answer"]) + STRIDE
         around = words[max(start - margin, 0) : start + 2 * STRIDE + margin].tolist()
-        question = _overlap(item["question"], around, self.ngram)
+        question = _overlap(item["question"], around, self.ngram, item["own"])
         answer = _overlap(item["answer"], around, self.ngram) if item["answer"] else None
         lacks_answer = self.needs_answer and answer is not None and answer < self.min_overlap
         if lacks_answer:
             return None
         if question < self.min_overlap and not copied:
             stop = (entry - np.searchsorted(self.item_of_entry, number) + 1) * STRIDE
-            if _overlap(item["question"][:stop][-STRIDE:], around, self.ngram) < self.min_overlap:
+            piece, own = (item[name][:stop][-STRIDE:] for name in ("question", "own"))
+            is_telling = sum(own) >= min(self.min_run, STRIDE)
+            if not is_telling or _overlap(piece, around, self.ngram, own) < self.min_overlap:
                 return None
         return {
             "item_id": item["item_id"],
@@ -167,7 +184,8 @@ class _Matcher:
         }
 
 
-def _matchers(benchmark: Benchmark) -> Iterator[_Matcher]:
+def _matchers(benchmark: Benchmark) -> Iterator[tuple[_Matcher, bool]]:
+    """Each index in turn, and whether it is the only one."""
     if not 0 < benchmark.min_score <= 1:
         raise ValueError("min_score must lie in (0, 1]")
     if benchmark.min_run < 1:
@@ -179,6 +197,7 @@ def _matchers(benchmark: Benchmark) -> Iterator[_Matcher]:
             F.col(benchmark.key).cast("string").alias("item_id"),
             hashed(benchmark.question).alias("question"),
             hashed(answer).alias("answer"),
+            hashed(benchmark.question, judge=partial(_run_hashes, benchmark.min_run)).alias("runs"),
         )
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "question", F.size("question"), "answer"))
@@ -190,12 +209,22 @@ def _matchers(benchmark: Benchmark) -> Iterator[_Matcher]:
     if not pieces:
         return
     postings = _postings(items, pieces, question_words / pieces, benchmark.k1, benchmark.b)
+    items = materialize(_with_stock_runs(items, benchmark.most_sharing))
     indexes = ceil((question_words + answer_words) / benchmark.words_per_index)
     for number in range(indexes):
         dealt_here = F.pmod("item", F.lit(indexes)) == number
         own_items, own = items.where(dealt_here).toArrow(), postings.where(dealt_here).toArrow()
         if len(own):
-            yield _matcher(own_items.sort_by("item"), own, benchmark)
+            yield _matcher(own_items.sort_by("item"), own, benchmark), indexes == 1
+
+
+def _with_stock_runs(items: DataFrame, most_sharing: int) -> DataFrame:
+    """Replace ``runs`` by ``stock``: the first words of those that too many questions share."""
+    runs = items.select("item", F.xxhash64("question").alias("asked"), F.posexplode("runs"))
+    sharing = runs.groupBy("col").agg(F.count_distinct("asked").alias("questions"))
+    stock = runs.join(sharing.where(F.col("questions") > most_sharing), "col", "left_semi")
+    starts = stock.groupBy("item").agg(F.collect_list("pos").alias("stock"))
+    return items.drop("runs").join(starts, "item", "left")
 
 
 def _postings(items: DataFrame, pieces: int, mean_length: float, k1: float, b: float) -> DataFrame:
@@ -228,17 +257,34 @@ def _matcher(items: pa.Table, postings: pa.Table, benchmark: Benchmark) -> _Matc
     entries, entry_of = np.unique(places, return_inverse=True)
     index = BlockMaxIndex(term, entry_of, impact, benchmark.min_score)
     item_of_entry = entries >> 32
-    runs = _indexed_runs(items["question"].combine_chunks(), item_of_entry, benchmark.min_run)
+    questions, size = items["question"].combine_chunks(), benchmark.min_run
+    own = _own_words(questions, items["stock"].combine_chunks(), size)
+    runs = _indexed_runs(questions, own, item_of_entry, size)
+    by_item = pa.ListArray.from_arrays(offsets(questions.value_lengths()), own)
+    items = items.drop_columns("stock").append_column("own", by_item)
     rules = benchmark.min_run, benchmark.min_overlap, benchmark.ngram, benchmark.needs_answer
     return _Matcher(index, item_of_entry, items, *runs, *rules)
 
 
+def _own_words(questions: pa.ListArray, stock: pa.ListArray, size: int) -> np.ndarray:
+    """Marks the words that lie in no stock run, and all those of a question that has no such word."""
+    lengths = questions.value_lengths().to_numpy()
+    bounds, own = offsets(lengths), np.ones(lengths.sum(), bool)
+    firsts = bounds[stock.value_parent_indices().to_numpy()] + stock.flatten().to_numpy()
+    for step in range(size):
+        own[firsts + step] = False
+    return own | np.repeat(sums(own, bounds) == 0, lengths)
+
+
 def _indexed_runs(
-    questions: pa.ListArray, item_of_entry: np.ndarray, size: int
+    questions: pa.ListArray, own: np.ndarray, item_of_entry: np.ndarray, size: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a run's hash and the entry that holds its middle word, by hash."""
-    words = questions.flatten().to_numpy().view(np.uint64)
-    item, start, hashes = _runs(words, questions.value_lengths().to_numpy(), size)
+    """For runs of own words, the distinct pairs of a hash and the middle word's entry, by hash."""
+    lengths, own_before = questions.value_lengths().to_numpy(), offsets(own)
+    item, start, hashes = _runs(questions.flatten().to_numpy().view(np.uint64), lengths, size)
+    firsts = offsets(lengths)[item] + start
+    counts = own_before[firsts + size] - own_before[firsts] == size
+    item, start, hashes = item[counts], start[counts], hashes[counts]
     entries = np.searchsorted(item_of_entry, item) + (start + size // 2) // STRIDE
     order = np.lexsort((entries, hashes))
     order = order[run_starts(hashes[order], entries[order])]
@@ -261,10 +307,22 @@ def _word_hashes(texts: list[str]) -> list[np.ndarray]:
     return np.split(words.hashes.view(np.int64), words.bounds[1:-1])
 
 
-def _overlap(wanted: Sequence[int], words: Sequence[int], ngram: int) -> float:
-    size = min(ngram, len(wanted))
-    runs = set(zip(*(wanted[skip:] for skip in range(size))))
-    return len(runs.intersection(zip(*(words[skip:] for skip in range(size))))) / len(runs)
+def _run_hashes(size: int, texts: list[str]) -> list[np.ndarray]:
+    words = _words(texts)
+    text, _, hashes = _runs(words.hashes, words.counts, size)
+    return np.split(hashes.view(np.int64), np.searchsorted(text, np.arange(1, len(texts))))
+
+
+def _overlap(
+    wanted: Sequence[int], words: Sequence[int], ngram: int, own: Sequence[bool] | None = None
+) -> float:
+    """The share of the wanted n-grams, or of those with an ``own`` word, that the words have."""
+
+    def ngrams(values: Sequence) -> Iterator[tuple]:
+        return zip(*(values[skip:] for skip in range(min(ngram, len(wanted)))))
+
+    runs = set(compress(ngrams(wanted), map(any, ngrams(own))) if own else ngrams(wanted))
+    return len(runs.intersection(ngrams(words))) / len(runs)
 
 
 def _strength(match: dict) -> tuple[float, float, float]:

@@ -1,16 +1,22 @@
 """How the operators hand texts to Python tasks, and how they keep what they move bounded."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from stockflow.arrow_files import open_file
+from stockflow.files import SharedPath
 from stockflow.llm.arrays import run_starts, slices, sums
+from stockflow.scratch import scratch_folder
 
 # Working arrays take tens of bytes per character, so an Arrow batch is worked in chunks.
 CHUNK_BYTES = 1 << 19
@@ -19,6 +25,7 @@ BROADCAST_ROWS = 200_000
 
 Text = Column | str
 Batches = Iterator[pa.RecordBatch]
+Judge = Callable[[list[str]], Iterable | Mapping[str, Iterable]]
 
 
 def as_column(text: Text) -> Column:
@@ -40,10 +47,13 @@ def text_sizes(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.binary_length(texts).fill_null(0), np.int64) + _ROW_BYTES
 
 
-def map_texts(
-    text: Text, judge: Callable[[list[str]], Iterable | Mapping[str, Iterable]], returns: str
-) -> Column:
+def map_texts(text: Text, judge: Judge, returns: str) -> Column:
     """A column computed chunk by chunk. For a struct, ``judge`` returns its fields by name."""
+    return map_texts_by_loaded(text, lambda: judge, returns)
+
+
+def map_texts_by_loaded(text: Text, load: Callable[[], Judge], returns: str) -> Column:
+    """``map_texts`` by a judge that is loaded for each batch and freed after it."""
     spark_type = DataType.fromDDL(returns)
     kind = to_arrow_type(spark_type)
 
@@ -54,6 +64,7 @@ def map_texts(
         return pa.StructArray.from_arrays(fields, fields=list(kind))
 
     def judge_texts(texts: pa.Array) -> pa.Array:
+        judge = load()
         parts = [to_arrow(judge(chunk)) for _, chunk in text_chunks(texts)]
         _release_memory()
         return pa.chunked_array(parts, kind).combine_chunks()
@@ -61,6 +72,20 @@ def map_texts(
     return F.arrow_udf(judge_texts, spark_type)(as_column(text).cast("string"))
 
 
+def shelved(spark: SparkSession, judge: Judge) -> Callable[[], Judge]:
+    """Put a large judge in the shared folder, and return the small function that loads it."""
+    uri = (SharedPath(spark, scratch_folder(spark, "judge")) / "pickle").arrow_uri()
+    system, path = FileSystem.from_uri(uri)
+    with system.open_output_stream(path) as stream:
+        stream.write(cloudpickle.dumps(judge))
+
+    def load() -> Judge:
+        with open_file(uri) as file:
+            return pickle.loads(file.read())
+
+    return load
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], returns: StructType | str
 ) -> DataFrame:

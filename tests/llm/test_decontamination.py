@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from stockflow.llm import queries
 from stockflow.llm.block_max_wand import BlockMaxIndex
 from stockflow.llm.decontamination import STRIDE, Benchmark, benchmark_matches, decontaminate
 from tests.compare import assert_same_rows
@@ -26,7 +27,8 @@ def item_ids(found):
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.35, 0.6, 1.0])
-def test_block_max_wand_finds_what_scoring_every_entry_finds(threshold):
+def test_block_max_wand_finds_what_scoring_every_entry_finds(threshold, monkeypatch):
+    monkeypatch.setattr("stockflow.llm.block_max_wand._CELLS_AT_ONCE", 500)
     chance = np.random.default_rng(0)
     popularity = 1 / np.arange(1, 121) ** 0.7
     impacts = chance.random((70, 120)) * (chance.random((70, 120)) < popularity)
@@ -90,6 +92,27 @@ def test_long_parts_of_an_item_are_found_whatever_its_length(spark):
     assert all(own.score > 0 and own.question_overlap < 0.5 for (own,) in found[:-1])
 
 
+@pytest.mark.parametrize("size", [25, 100])
+def test_an_instruction_that_items_share_is_no_evidence(spark, size):
+    instruction, own = prose("instruction", size), [prose(("own", n), 40) for n in range(200)]
+    items = [(n, f"{instruction} {text}" if n < 12 else text, None) for n, text in enumerate(own)]
+    part = " ".join(own[5].split()[:26])
+    texts = [instruction, f"{instruction} {own[1].split()[0]}", items[3][1], own[4], part]
+    found = matches(spark, texts, items, words_per_index=4_000)
+    assert item_ids(found) == [[], [], ["3"], ["4"], ["5"]]
+
+
+def test_the_sample_corpus_against_comparing_every_document_with_every_item(spark, sample_folder):
+    def spaced(table):
+        rows = queries.read_table(spark, sample_folder, table).collect()
+        return [(row[0], re.sub(r"[\W_]+", " ", f" {row.text.casefold()} ")) for row in rows]
+
+    items = spaced("benchmark")
+    held = {(doc, str(n)) for doc, text in spaced("documents") for n, item in items if item in text}
+    leaks = queries.benchmark_leaks(spark, sample_folder).where("contaminated").collect()
+    assert {(row.doc_id, n) for row in leaks for n in row["items"].split(",")} == held != set()
+
+
 def test_the_answer_must_stand_near_its_question(spark):
     question, answer = prose("question", 24), prose("answer", 8, "south")
     items = [(1, question, answer), (2, prose("open", 24), None), (3, None, answer)]
