@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.arrow_files import open_file
 from stockflow.llm.arrays import find, mix, sums
 from stockflow.llm.lexical import Characters
 from stockflow.scratch import materialize, scratch_folder
@@ -57,16 +58,35 @@ class Probe:
         return cls(*np.unique(mix(keys), return_inverse=True))
 
 
+@dataclass
+class ShardReader:
+    """Reads a task's shards, and keeps them until they fill ``room`` entries."""
+
+    room: int = 20_000_000
+    kept: dict[str, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+
+    def read(self, location: str) -> tuple[np.ndarray, np.ndarray]:
+        if location in self.kept:
+            return self.kept[location]
+        with open_file(location) as file:
+            shard = pq.ParquetFile(file).read(use_threads=False)
+        entries = shard["hash"].to_numpy(), shard["value"].to_numpy()
+        if len(shard) <= self.room:
+            self.kept[location], self.room = entries, self.room - len(shard)
+        return entries
+
+
 @dataclass(frozen=True)
 class HashArray:
     """A read-only map held as sorted hashes beside their values: 12 bytes an entry.
 
-    Entries may also lie in ``shards``: Parquet files, of which a search holds one at a time.
+    Entries may also lie in ``shards``: Parquet files, each sorted by its hashes as signed numbers.
     """
 
     hashes: np.ndarray
     values: np.ndarray
     shards: Sequence[str] = ()
+    reader: ShardReader | None = None
 
     @classmethod
     def of(cls, keys: np.ndarray, values: np.ndarray, default: float) -> HashArray:
@@ -77,10 +97,9 @@ class HashArray:
     def __getitem__(self, probe: Probe) -> np.ndarray:
         values = self.values[find(self.hashes, probe.hashes)]
         for location in self.shards:
-            with pq.ParquetFile(location) as file:
-                shard = file.read(use_threads=False)
-            places = find(probe.hashes, shard["hash"].to_numpy().view(np.uint64))
-            values[places[places >= 0]] = shard["value"].to_numpy()[places >= 0]
+            hashes, stored = self.reader.read(location)
+            places = find(hashes, probe.hashes.view(np.int64))
+            values[places >= 0] = stored[places[places >= 0]]
         return values.take(probe.places)
 
 
@@ -133,12 +152,13 @@ def sharded_models(
     dealt = materialize(entries).repartitionByRange("table", "hash")
     writer = dealt.sortWithinPartitions("table", "hash").write.partitionBy("table")
     writer.option("maxRecordsPerFile", shard_entries).parquet(folder)
-    shards = defaultdict(list)
+    shards, reader = defaultdict(list), ShardReader()
     for location in spark.read.schema(entries.schema).parquet(folder).inputFiles():
         shards[location.split("/")[-2]].append(location)
 
     def stored(name: str, default: float) -> HashArray:
-        return HashArray(np.empty(0, np.uint64), np.float32([default]), shards[f"table={name}"])
+        own = shards[f"table={name}"]
+        return HashArray(np.empty(0, np.uint64), np.float32([default]), own, reader)
 
     def level(number: int, order: int) -> tuple[HashArray, HashArray]:
         return stored(f"discounted_{order}_{number}", 0), stored(f"left_over_{order}_{number}", 1)

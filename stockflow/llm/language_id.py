@@ -71,7 +71,8 @@ def identify_language(text: Text, models: LanguageModels) -> Column:
     ``lang`` is the best learned language even if it is rejected; on a tie, the first by name.
     ``score`` runs from 0 to 1 and is below one half for a rejected text. A text that is null or
     has no letter is ``und``, scores 0 and is rejected. If no language was learned, all other
-    texts are ``und`` too, but not rejected. Repeated rows get equal verdicts.
+    texts are ``und`` too, but not rejected. Repeated rows get equal verdicts, and an empty table
+    gives no rows. A very long text takes some 40 bytes per character in its task.
     """
     return map_texts(text, models.judge, _VERDICT)
 
@@ -91,7 +92,8 @@ def fit_language_models(
 
     The models hold every n-gram of the corpus with its exact count. Up to ``max_ngrams`` in all,
     every task gets a copy. Larger models give the same scores, but tasks read them from a scratch
-    folder, in shards of at most that many entries.
+    folder, in shards of at most that many entries. Labels of more than ``MOST_LANGUAGES`` values
+    raise, as they can hardly be languages. An empty table gives no model.
     """
     rows = documents.select(
         F.col(label).cast("string").alias("lang"),

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from stockflow.llm import queries
+from stockflow.arrow_files import open_file
+from stockflow.llm import kneser_ney, queries
 from stockflow.llm.kneser_ney import (
     DISCOUNT,
     ORDER,
@@ -81,10 +82,15 @@ def test_texts_without_letters_are_undetermined(spark, models):
     assert [verdict[:4] for (verdict,) in rows.collect()] == [("und", 0, True, None)] * 3
 
 
-def test_models_keep_to_their_bound(spark):
-    small = fit_language_models(labelled(spark, TRAINING), max_ngrams=1_500)
-    assert sum(len(model.levels[-1][0].hashes) for model in small.models.values()) <= 1_500
-    assert small.judge([prose(-1, 50, name) for name in LANGUAGES])["lang"].tolist() == [*LANGUAGES]
+def test_a_task_opens_each_shard_once_while_it_has_room(spark, monkeypatch):
+    sharded, opened = fit_language_models(labelled(spark, TRAINING), max_ngrams=1_500), Counter()
+    monkeypatch.setattr(kneser_ney, "open_file", lambda uri: opened.update([uri]) or open_file(uri))
+    reader = sharded.models["north"].levels[0][0].reader
+    reader.room, texts = 1_500, [prose(-1, 50, name) for name in LANGUAGES]
+    for _ in range(3):
+        assert sharded.judge(texts)["lang"].tolist() == [*LANGUAGES]
+    assert 0 < sum(len(hashes) for hashes, _ in reader.kept.values()) <= 1_500
+    assert opened == {uri: 1 if uri in reader.kept else 3 for uri in opened}
 
 
 def test_models_beyond_their_bound_give_the_same_verdicts(spark, models):
