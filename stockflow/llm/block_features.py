@@ -12,37 +12,10 @@ import numpy as np
 from stockflow.llm.arrays import offsets
 from stockflow.llm.crf import Lattice, binned_features
 from stockflow.llm.dom_blocks import Page
+from stockflow.llm.page_regions import ARTICLE, HEADER, REGIONS, Regions, named_regions
 
 FEATURES = 256
 
-# The parts of a page, each with the tags and the words of a class, id or role that name it.
-REGIONS = {
-    "article": ("article main", "article content entry main post story"),
-    "menu": ("nav menu", "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toc"),
-    "header": ("header", "header masthead topbar logo"),
-    "footer": ("footer", "footer foot copyright colophon legal contentinfo"),
-    "sidebar": (
-        "aside",
-        "aside sidebar side rail widget related recommended popular trending share sharing social"
-        " tags complementary teaser",
-    ),
-    "notice": (
-        "dialog",
-        "cookie cookies consent gdpr notice alert modal popup overlay dialog paywall disclaimer",
-    ),
-    "advert": ("", "ad ads advert adverts advertisement banner promo sponsor sponsored"),
-    "form": (
-        "form button label select",
-        "form search login signup subscribe subscription newsletter",
-    ),
-    "comments": ("", "comment comments commentlist reply replies respond responses discussion"),
-    "unseen": ("svg canvas object video audio", "hidden"),
-}
-_ARTICLE, _HEADER, _UNSEEN = (1 << list(REGIONS).index(n) for n in ("article", "header", "unseen"))
-_TAG_REGIONS, _WORD_REGIONS = (
-    {name: 1 << bit for bit, names in enumerate(column) for name in names.split()}
-    for column in zip(*REGIONS.values())
-)
 # Tags that play alike; any other is of group 0.
 _ALIKE = (
     "p, h1, h2 h3 h4 h5 h6, li dt dd ul ol dl, td th tr table caption, blockquote pre,"
@@ -50,9 +23,6 @@ _ALIKE = (
 )
 _TAG_GROUPS = {tag: n for n, tags in enumerate(_ALIKE.split(","), 1) for tag in tags.split()}
 _GROUPS, _TITLE = max(_TAG_GROUPS.values()) + 1, _TAG_GROUPS["h1"]
-_NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"\shidden(?![\w-])|display\s*:\s*none", re.IGNORECASE)
 _STOCK_PHRASE = re.compile(
     "©|copyright|all rights|cookies|privacy policy|terms of|subscribe|newsletter|sign in|sign up"
     "|log in|advertis|sponsored|share this|read more|wrote:|says:|reply"
@@ -64,6 +34,7 @@ class _Block(NamedTuple):
     """The measures of one block or, as arrays, of many. Sets of regions and groups are bits."""
 
     regions: int
+    hint: int
     ancestor_groups: int
     group: int
     parent_group: int
@@ -80,29 +51,33 @@ class _Block(NamedTuple):
 
 def block_lattice(pages: Sequence[Page]) -> Lattice:
     """One sequence per page and one position per block."""
-    regions_of = cache(_named_regions)
+    regions_of = cache(named_regions)
     rows = [row for page in pages for row in _Outline(page, regions_of).blocks()]
     block = _Block(*np.array(rows, float).reshape(-1, len(_Block._fields)).T)
     regions, ancestors = block.regions.astype(int), block.ancestor_groups.astype(int)
-    in_article = (ancestors >> _TAG_GROUPS["article"] & 1) + (regions & _ARTICLE)
-    setting = np.where(regions & ~_ARTICLE, 0, 1 + in_article + 3 * block.in_body)
+    in_article = (ancestors >> _TAG_GROUPS["article"] & 1) + (regions & ARTICLE)
+    setting = np.where(regions & ~ARTICLE, 0, 1 + in_article + 3 * block.in_body)
     is_text_element = np.isin(block.group, (_TAG_GROUPS["p"], _TITLE)) & (block.link_share < 0.7)
-    yes_or_no = (0.5,)
+    hint, yes_or_no = (setting > 0) * block.hint, (0.5,)
+    is_story_text = (setting > 0) & (in_article > 0) & is_text_element & (hint == 0)
     measures = [
         *((regions >> bit & 1, yes_or_no) for bit in range(len(REGIONS))),
         *((ancestors >> group & 1, yes_or_no) for group in range(1, _GROUPS)),
         (setting > 0, yes_or_no),
         (setting, range(1, 7)),
         (2 * setting + is_text_element, range(1, 14)),
-        ((setting > 0) * in_article * is_text_element, (1, 2)),
+        (is_story_text * in_article, (1, 2)),
         (block.group, range(1, _GROUPS)),
         (block.parent_group, range(1, _GROUPS)),
         ((setting > 0) * block.with_title * (1 + is_text_element), (1, 2)),
+        (hint, (1, 2)),
+        (np.where(hint, 2 * hint - is_text_element * block.with_title, 0), range(1, 5)),
+        (np.where(hint, 2 * hint - (block.parent_link_share < 0.05), 0), range(1, 5)),
         (block.side_of_title, (0, 1, 2)),
         (block.words, (2, 4, 8, 16, 32, 64)),
         (block.link_share, (0.01, 0.3, 0.7)),
         (block.ends_sentence, yes_or_no),
-        (block.has_stock_phrase, yes_or_no),
+        (block.has_stock_phrase * (1 + is_story_text), (1, 2)),
         (block.parent_share_of_page, (0.1, 0.3, 0.6)),
         (block.parent_link_share, (0.05, 0.3, 0.6)),
     ]
@@ -112,27 +87,33 @@ def block_lattice(pages: Sequence[Page]) -> Lattice:
 class _Outline:
     """What each element of a page holds, and what it inherits from its ancestors."""
 
-    def __init__(self, page: Page, regions_of: Callable[[str, str], int]):
+    def __init__(self, page: Page, regions_of: Callable[[str, str], Regions]):
         self._page, self._parents = page, [parent for parent, _, _ in page.elements]
         self._groups = [_TAG_GROUPS.get(tag, 0) for _, tag, _ in page.elements]
         self._prose = self._held(len(text) - linked for _, text, linked in page.blocks)
         self._titles = self._held(self._groups[element] == _TITLE for element, _, _ in page.blocks)
         self._regions, self._ancestors = [0] * len(self._parents), [0] * len(self._parents)
+        self._hints = [0] * len(self._parents)
         for element, (parent, tag, attributes) in enumerate(page.elements):
-            own = regions_of(tag, attributes)
+            own, strong, weak = regions_of(tag, attributes)
+            hint = 2 if strong else 1 if weak else 0
+            # Only within a story can a name be its topic; there the model weighs it as a hint.
+            if self._regions[parent] != ARTICLE:
+                own, hint = own | strong | weak, 0
             # A name such as "has-sidebar" on a wrapper of the whole story says nothing of its
             # text, and an article's own header is part of it.
-            if own and self._wraps_story(element, tag):
-                own &= _ARTICLE
-            elif self._regions[parent] == _ARTICLE and self._titles[element]:
-                own &= ~_HEADER
+            if (own or hint) and self._wraps_story(element, tag):
+                own, hint = own & ARTICLE, 0
+            elif self._regions[parent] == ARTICLE and self._titles[element]:
+                own &= ~HEADER
             self._regions[element] = self._regions[parent] | own
+            self._hints[element] = max(self._hints[parent], hint)
             self._ancestors[element] = self._ancestors[parent] | 1 << self._groups[element]
 
     def blocks(self) -> Iterator[_Block]:
         blocks, groups, prose = self._page.blocks, self._groups, self._prose
         links, total = self._held(linked for _, _, linked in blocks), max(prose[0], 1)
-        unnamed = [not self._regions[element] & ~_ARTICLE for element, _, _ in blocks]
+        unnamed = [not self._regions[element] & ~ARTICLE for element, _, _ in blocks]
         in_body = self._body(unnamed)
         titles = (n for n, block in enumerate(blocks) if groups[block[0]] == _TITLE and unnamed[n])
         title = next(titles, None)
@@ -141,6 +122,7 @@ class _Outline:
             parent = self._parents[element]
             yield _Block(
                 self._regions[element],
+                self._hints[element],
                 self._ancestors[parent],
                 groups[element],
                 groups[parent],
@@ -190,11 +172,3 @@ class _Outline:
         for element, parent in enumerate(self._parents):
             inside[element] = element == container or inside[parent]
         return inside
-
-
-def _named_regions(tag: str, attributes: str) -> int:
-    regions = _TAG_REGIONS.get(tag, 0) | (_UNSEEN if _HIDDEN.search(attributes) else 0)
-    if tag not in ("html", "body"):
-        for word in _NAME_WORD.findall(" ".join(_NAMING.findall(attributes))):
-            regions |= _WORD_REGIONS.get(word.lower(), 0)
-    return regions

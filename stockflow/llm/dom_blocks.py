@@ -11,6 +11,8 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
+from stockflow.llm.page_regions import ARTICLE, named_regions
+
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -24,7 +26,7 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s"
     " samp small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base col embed hr input link meta param source track".split())
+_VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph and the head, which any one ends.
 _ENDS = {
     "li": ("li",),
@@ -50,7 +52,10 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Character references are decoded, and white space and ``<br>`` become single spaces."""
+    """Character references are decoded, and white space and ``<br>`` become single spaces.
+
+    An inline element is part of its block, unless it is hidden or named as page furniture.
+    """
     builder, parts = _Builder(), _MARKUP.split(html)
     builder.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -67,6 +72,7 @@ class _Builder:
         self.page = Page()
         self._open, self._open_by_tag = [(0, "")], defaultdict(int)
         self._pieces, self._linked, self._link_depth = [], 0, 0
+        self._plain_inside = defaultdict(int)
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -77,9 +83,12 @@ class _Builder:
     def add_tag(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
-        elif tag == "a":
-            self._link_depth = len(self._open) if "href" in attributes.lower() else 0
-        elif tag not in _INLINE:
+        elif tag in _INLINE:
+            if attributes or self._open_by_tag[tag]:
+                self._add_inline(tag, closing, attributes)
+            if tag == "a":
+                self._link_depth = len(self._open) if "href" in attributes.lower() else 0
+        else:
             if self._pieces:
                 self.end_block()
             if not closing:
@@ -93,12 +102,30 @@ class _Builder:
             self.page.blocks.append((self._open[-1][0], text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
+    def _add_inline(self, tag: str, closing: bool, attributes: str) -> None:
+        """Open and close the outermost piece of inline furniture, and count its like within it."""
+        if not self._open_by_tag[tag]:
+            is_furniture = named_regions(tag, attributes).sure & ~ARTICLE
+            if is_furniture and not closing and not _is_void(tag, attributes):
+                self.end_block()
+                self._push(tag, attributes)
+                self._plain_inside[tag] = 0
+        elif closing and not self._plain_inside[tag]:
+            self.end_block()
+            while self._close() != tag:
+                pass
+        else:
+            self._plain_inside[tag] += -1 if closing else 1
+
     def _begin(self, tag: str, attributes: str) -> None:
-        if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
+        if _is_void(tag, attributes):
             return
-        ended = _ENDS.get(tag, ())
-        while (inner := self._open[-1][1]) in ("p", "head") or inner in ended:
+        ended = ("p", "head", *_ENDS.get(tag, ()))
+        while (inner := self._open[-1][1]) in ended or inner in _INLINE and self._open_by_tag["p"]:
             self._close()
+        self._push(tag, attributes)
+
+    def _push(self, tag: str, attributes: str) -> None:
         self.page.elements.append((self._open[-1][0], tag, attributes))
         self._open.append((len(self.page.elements) - 1, tag))
         self._open_by_tag[tag] += 1
@@ -109,3 +136,7 @@ class _Builder:
         if len(self._open) < self._link_depth:
             self._link_depth = 0
         return tag
+
+
+def _is_void(tag: str, attributes: str) -> bool:
+    return tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/"

@@ -19,7 +19,9 @@ def main_text(html: Text, field: RandomField) -> Column:
     """The blocks of each whole page that Viterbi decoding labels content, joined by spaces.
 
     Scripts, styles, comments and markup are never text. Broken markup is read as far as it goes. A
-    null or empty page, or one without content, gives an empty text. Repeated rows get equal texts.
+    null or empty page, or one without content, gives an empty text. Repeated rows get equal texts,
+    and an empty table gives no rows. Where labellings tie, content wins. Time and memory grow in
+    proportion to the page, however long or deep it is.
     """
     return map_texts(html, partial(_extract, field), "string")
 

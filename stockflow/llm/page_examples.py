@@ -1,7 +1,8 @@
 """Labelled pages to train the extraction model on where no annotated pages are at hand.
 
 Each sets made-up prose in a random layout, marked up with semantic tags, with telling class names,
-or with names that mean nothing, so that the model cannot lean on any one kind of evidence.
+or with names that mean nothing, so that the model cannot lean on any one kind of evidence. The
+sections of a story have names too, which often hold a word that furniture is known by.
 """
 
 import random
@@ -9,8 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.llm.block_features import REGIONS
 from stockflow.llm.filler import filler_word, filler_words
+from stockflow.llm.page_regions import EVERYDAY_WORDS, LAYOUT_WORDS, REGIONS
 
 EXAMPLE_COLUMNS = "html string, content array<string>"
 # Words that mark page furniture, but that a story may use as well.
@@ -54,6 +55,9 @@ class _Layout(random.Random):
             story += self._some(self._interruption)
             is_extra = self.random() < 0.2
             story += self._extra() if is_extra else self._block(tag, self._prose(longest))
+        if self._style != "opaque" and self.random() < 0.4:
+            sections = "".join(self._section() for _ in range(self.randint(1, 3)))
+            story += sections + (self._block(tag, self._prose(30)) if self.random() < 0.3 else "")
         if self._style != "opaque" and self.random() < 0.3:
             story += self.choice((self._sidebar, self._footer, self._comments, self._notice))()
         if self.random() < 0.15:
@@ -62,6 +66,20 @@ class _Layout(random.Random):
             title = f"<header>{title}</header>"
         return self._region("article", title + self._wrap(story))
 
+    def _section(self) -> str:
+        word, topic = self.choice(EVERYDAY_WORDS), filler_word(self) + "x"
+        rare = self.choice(self.choice(list(REGIONS.values()))[1].split())
+        name = self.choice((word, f"{word}-{topic}", f"{topic}-{word}", f"{topic}-{rare}", topic))
+        inner = self._block("h2", self._phrase(4)) if self.random() < 0.6 else ""
+        inner += "".join(self._block("p", self._prose(70)) for _ in range(self.randint(1, 3)))
+        if self.random() < 0.15:
+            parts = self._phrase(20), self._prose(20)
+            self._content += parts
+            mark = self.choice(("hidden", 'class="advert"', 'class="share-buttons"'))
+            inner += f"<p>{parts[0]} <span {mark}>{self._prose(12)}</span> {parts[1]}</p>"
+        tag = self.choice(("div", "section"))
+        return f'<{tag} id="{name}">{inner}</{tag}>'
+
     def _interruption(self) -> str:
         if self._style == "opaque" or self.random() < 0.2:
             return self.choice(("<div>Advertisement</div>", f"<div>{self._links()}</div>"))
@@ -137,6 +155,7 @@ class _Layout(random.Random):
         if self._style == "tags" and tags:
             return f"<{tags[0]}>{inner}</{tags[0]}>"
         word = filler_word(self) + "x" if self._style == "opaque" else self.choice(words)
+        word += self.choice(("", "", f"-{self.choice(LAYOUT_WORDS)}", f"-{filler_word(self)}x"))
         tag = self.choice(("div", "div", "section"))
         return f'<{tag} class="{word}">{inner}</{tag}>'
 

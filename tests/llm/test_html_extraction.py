@@ -63,6 +63,30 @@ def test_the_story_is_found_in_any_layout(spark, field):
     assert found == dict.fromkeys(LAYOUTS, f"{TITLE} {FIRST} Yes. {SECOND}")
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+@pytest.mark.parametrize("heading", ["", "Next part"])
+def test_a_section_named_for_its_topic_is_part_of_the_story(spark, field, tag, heading):
+    topics = "discussion related-work social-impact legal-background binary-search results".split()
+    names = [*(f'id="{topic}"' for topic in topics), 'class="w-full overflow-hidden"']
+    section = f"<h2>{heading}</h2><p>{SECOND}</p></{tag}>"
+    pages = [
+        f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p><{tag} {name}>{section}"
+        f'<div class="related">{LINKS}</div></article><div id="discussion"><p>{NOISE}</p></div>'
+        for name in names
+    ]
+    expected = " ".join(filter(None, [TITLE, FIRST, heading, SECOND]))
+    assert dict(zip(names, extracted(spark, field, pages))) == dict.fromkeys(names, expected)
+
+
+def test_inline_furniture_goes_and_the_text_around_it_stays(spark, field):
+    marks = ['class="advert"', "hidden", 'style="display: none"']
+    inlines = [f"<span {mark}>Buy <span>this</span> now</span>" for mark in marks]
+    inlines += ['<img class="ad">', '<span class="side-effect"></span>']
+    pages = [f"<article><h1>{TITLE}</h1><p>{FIRST} {x} {SECOND}</article>" for x in inlines]
+    pages.append(f"<article><h1>{TITLE}</h1><p>{FIRST}<b hidden>never closed<p>{SECOND}")
+    assert extracted(spark, field, pages) == [f"{TITLE} {FIRST} {SECOND}"] * len(pages)
+
+
 def test_empty_deep_and_very_long_pages(spark, field):
     deep, long = "<div>" * 20_000 + STORY + "</x>" * 20_000, "<article>" + f"<p>{FIRST}" * 3_000
     found = extracted(spark, field, [None, "", f"<nav>{LINKS}</nav>", deep, long])
