@@ -1,6 +1,6 @@
 """Labelled sentences to train the personal-data model on where no annotated text is at hand.
 
-Every name and number in them is made up. In a template, ``#`` is a digit, ``%`` a digit from 1,
+Every person and number in them is made up. In a template, ``#`` is a digit, ``%`` a digit from 1,
 ``^`` a capital letter, and ``{word}``, ``{Word}`` and the like are filled by ``_Inventor``.
 """
 
@@ -11,6 +11,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.llm.filler import filler_word, filler_words
+from stockflow.llm.pii_names import GIVEN_NAMES, THING_NOUNS
 from stockflow.llm.pii_patterns import LUHN_DOUBLED
 
 EXAMPLE_COLUMNS = "text string, spans array<struct<kind string, start int, end int>>"
@@ -93,7 +94,9 @@ _UNTITLED = (
     ("write to ", "ask ", "contact ", "call ", "Dear ", "signed by ", "thanks to ", "spoke with "),
     ("{Word} {Word}", "{Word} {Word}", "{Word} {Word}-{Word}", "{Word} ^. {Word}"),
 )
-_HEADINGS = ("{Word} {Word}", "the {Word} {Word}", "in {Word} {Word}", "{Title}", "{TITLE}")
+_KNOWN_NAMES = (*["{Given} {Word}"] * 4, "{Given} {Word}-{Word}", "{Given} ^. {Word}")
+_THINGS = ("{Word} {Thing}", "{Thing} {Thing}", "{Given} {Thing}", "{Given} {Word} {Thing}")
+_HEADINGS = ("{Word} {Word}", "the {Word} {Word}", "in {Word} {Word}", *["{Title}"] * 2, "{TITLE}")
 # Numbers and cue words that say nothing about a person.
 _HARMLESS = (
     *("%", "%#", "%##", "19##", "20##", "%####", "%#####", "%######", "%#,###", "%,###,###"),
@@ -106,7 +109,7 @@ _HARMLESS = (
 )
 
 
-def invented_examples(spark: SparkSession, count: int = 3_000, seed: int = 0) -> DataFrame:
+def invented_examples(spark: SparkSession, count: int = 4_000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and its ``spans``, the same ones for the same seed."""
     inventor = _Inventor(seed)
     return spark.createDataFrame([inventor.example() for _ in range(count)], EXAMPLE_COLUMNS)
@@ -119,6 +122,12 @@ class _Inventor(random.Random):
             text += " " if text else ""
             if self.random() < 0.1:
                 text += self._fill(self.choice(_HEADINGS))
+            elif self.random() < 0.08:
+                text += self.choice(("", *_UNTITLED[0])) + self._fill(self.choice(_THINGS))
+            elif self.random() < 0.15:
+                name = self._fill(self.choice(_KNOWN_NAMES))
+                text += self._fill(self.choice(("", "", "{Word} ", "{Word}, ", "{Word}: "))) + name
+                spans.append(("person", len(text) - len(name), len(text)))
             elif self.random() < 0.4:
                 text += self._fill(self.choice(_HARMLESS))
             else:
@@ -157,10 +166,14 @@ class _Inventor(random.Random):
             case "{way}":
                 return self.choice(("Street", "Street", "Road", "Avenue", "Lane", "Drive", "Blvd"))
             case "{Title}":
-                words = filler_words(self, self.randint(1, 6)).title().split()
+                words = filler_words(self, self.choice((1, 1, 2, 4, 6))).title().split()
                 return " ".join(self.choices(words, k=self.randint(3, 24)))
             case "{TITLE}":
                 return filler_words(self, self.randint(5, 20)).upper()
+            case "{Given}":
+                return self.choice(GIVEN_NAMES).capitalize()
+            case "{Thing}":
+                return self.choice(THING_NOUNS).capitalize()
             case "{Word}":
                 return filler_word(self).capitalize()
         return filler_word(self)

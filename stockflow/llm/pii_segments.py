@@ -9,6 +9,7 @@ import numpy as np
 from stockflow.llm.arrays import distinct, mix, offsets, ranges, run_starts, sequence_hashes
 from stockflow.llm.crf import Lattice
 from stockflow.llm.lexical import LINE_FEED, Characters
+from stockflow.llm.pii_names import GIVEN_NAMES, THING_NOUNS
 from stockflow.llm.pii_patterns import LUHN_DOUBLED
 
 MOST_TOKENS = 16
@@ -37,8 +38,7 @@ class Tokens:
 
         is_cue = (self._classes == _DIGITS) | (self.characters.codes[self.starts] == ord("@"))
         short = np.flatnonzero(self.stops - self.starts <= max(map(len, CUE_WORDS)))
-        cue_words = Characters.of(CUE_WORDS).spaced_words()
-        is_cue[short] |= np.isin(self._hashes(short), cue_words.hashes)
+        is_cue[short] |= _among(self._hashes(short), CUE_WORDS)
         self._is_explicit_cue = is_cue.copy()
         capitals = np.flatnonzero(self.characters.classify(np.strings.isupper, self.starts))
         left, right = capitals[:-1], capitals[1:]
@@ -120,6 +120,9 @@ class Tokens:
         before = _hashed(beside(outline, -1), glued)
         after = _hashed(beside(outline, 1), beside(glued, 1))
         passes_luhn = self._passes_luhn(starts, digits, firsts, lasts)
+        is_given = _among(words, GIVEN_NAMES) & capital
+        is_thing = _among(words, THING_NOUNS) & capital
+        names_thing = count(is_thing, 1) | beside(is_thing, 1)[lasts].astype(int)
         columns = [
             np.zeros(len(firsts), np.uint64),
             spelled(shape),
@@ -133,6 +136,10 @@ class Tokens:
             _hashed(n_words, n_capitals, n_digits > 0),
             _hashed(n_marks, n_dots, n_spaces),
             _hashed(shape[firsts], shape[lasts]),
+            _hashed(is_given[firsts], names_thing, spelled(shape)),
+            _hashed(is_given[firsts], names_thing, n_words == n_capitals, lasts > firsts),
+            _hashed(is_given[firsts], names_thing, n_words, n_marks),
+            _hashed(count(is_given, 1), names_thing),
             words[firsts],
             words[lasts],
             _hashed(before, beside(shape, -1), beside(glued, -1) * glued)[firsts],
@@ -174,6 +181,10 @@ def _character_class(alphabet: np.ndarray) -> np.ndarray:
     return np.select(tests, [_SPACE, _LETTERS, _DIGITS], _MARK).astype(np.uint8)
 
 
+def _among(hashes: np.ndarray, listed: Sequence[str]) -> np.ndarray:
+    return np.isin(hashes, Characters.of(listed).spaced_words().hashes)
+
+
 def _hashed(first: np.ndarray, *others: np.ndarray | int) -> np.ndarray:
     combined = first.astype(np.uint64)
     for values in others:

@@ -83,6 +83,33 @@ def test_the_model_adds_what_no_pattern_finds(model, text, expected):
     assert found(model, text) == expected
 
 
+def test_names_in_contexts_that_training_has_not_seen(model):
+    contexts = ["{} met us yesterday.", "Patient {} was admitted.", "Regards, {}", "(photo by {})"]
+    contexts += ["According to {}, it rained.", "Gestern hat {} gewonnen.", "Dear {},"]
+    people = ["Maria Schmidt", "John Smith", "Robert Brown", "Anna Kowalski", "Omar K. Haddad"]
+    others = ["Customer Service", "Main Street", "Victoria Station", "Northern Bank"]
+
+    def share_found(names):
+        cases = [(context.format(name), name) for context in contexts for name in names]
+        return sum(("person", name) in found(model, text) for text, name in cases) / len(cases)
+
+    assert share_found(people) > 0.9
+    assert share_found(others) < 0.1
+
+
+def test_decoding_every_token_finds_next_to_nothing_more(spark, model):
+    thorough = fit_pii_model(invented_examples(spark), everywhere=True)
+    rows = invented_examples(spark, 600, seed=1).collect()
+    true = {(n, *span) for n, row in enumerate(rows) for span in row.spans}
+
+    def hits(finder):
+        guesses = enumerate(finder.find([row.text for row in rows]))
+        return len(true & {(n, *span[:3]) for n, spans in guesses for span in spans})
+
+    assert thorough.everywhere
+    assert hits(model) > 0.98 * hits(thorough) > 0.85 * len(true)
+
+
 def test_labelled_entities_without_any_cue_are_learned_and_found(spark):
     def example(n):
         before, name = f"{prose(n, 24).lower()} signed by ", prose(n, 2, "south").lower()[:-1]
