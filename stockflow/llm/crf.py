@@ -83,7 +83,10 @@ class RandomField:
         return cls(values[:features].copy(), values[features:].copy())
 
     def decode(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Viterbi: the first position, length and label of the best labelling's segments."""
+        """Viterbi: the first position, length and label of the best labelling's segments.
+
+        Ties go to the smaller label and then to the shorter segment, from the end backward.
+        """
         scores = self._scores(lattice)
         entering, leaving = np.zeros((2, len(scores), scores.shape[2]))
         label_before, reach = np.zeros((2, *entering.shape), np.int16)

@@ -45,7 +45,8 @@ def assess_quality(text: Text, field: RandomField, rules: QualityRules = Quality
     earlier line, and ``n_repeat_words`` the words in runs of three that occur more than once.
     ``content_share`` is by characters of words; a share equal to the minimum passes. Lines without
     a word have no label. A null or empty text counts 0 throughout and is not kept. Repeated rows
-    get equal verdicts.
+    get equal verdicts, and an empty table gives no rows. Where labellings tie, content wins. A very
+    long text takes some 30 bytes per character in its task.
     """
     return map_texts(text, partial(_assess, field, rules), _VERDICT)
 

@@ -99,7 +99,8 @@ def find_secrets(text: Text, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_R
 
     Each rule takes its leftmost matches that do not overlap; those of different rules may.
     They are ordered by start, then by rule. ``validated`` says that a checksum was passed. A null
-    or empty text gives an empty array, and repeated rows get equal results.
+    or empty text gives an empty array, and repeated rows get equal results. An empty table gives no
+    rows. A very long text takes time and memory in proportion to its length.
     """
     scanner = _Scanner(rules)
     returns = "array<struct<kind string, start int, end int, validated boolean>>"

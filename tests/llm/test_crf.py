@@ -77,3 +77,10 @@ def test_training_learns_what_only_the_neighbours_can_tell():
     lattice, labels = Lattice.chain(np.arange(0, 121, 6), cues), np.array([0, 0, 0, 1, 1, 1] * 20)
     field = RandomField.fit([(lattice, labels)], features=3, labels=2, epochs=60)
     assert field.decode(lattice)[2].tolist() == labels.tolist()
+
+
+def test_ties_go_to_the_smaller_label_and_the_shorter_segment():
+    lattice, field = random_case(0, longest=3)
+    indifferent = RandomField(field.weights * 0 + [-1, 0, 0], field.transitions * 0)
+    _, lengths, labels = indifferent.decode(lattice)
+    assert lengths.tolist() == labels.tolist() == [1] * 10
