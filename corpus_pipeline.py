@@ -29,7 +29,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies or repeated rows, keep one row: that of the least id."""
+    """Of each group of copies, near copies or repeated rows, keep one row: that of the least id.
+
+    Texts without words, null and empty ones among them, are copies of nothing and all stay.
+    """
     return drop_near_copies(docs)
 
 
@@ -50,7 +53,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def write_token_files(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Write every row's token ids, repeats included, and report on each as read back."""
+    """Write every row's token ids, repeats included, and report on each as read back.
+
+    A null or empty text is the end id alone. Rows go by ``doc_id``, so the copies that mixing makes
+    of a document lie side by side; a loader should draw documents through the shards' index.
+    """
     return write_and_verify(docs, out)
 
 
