@@ -31,7 +31,7 @@ from stockflow.llm.unit_dedup import Units, remove_repeats
 from stockflow.scratch import scratch_folder
 
 MIXTURE = Mixture(weights=(1, 2, 3), scale=1.0, max_epochs=3)
-PASSAGES = Units("sentence", min_words=25, passage_words=51)
+PASSAGES = Units("line", passage_words=51)
 CASELESS = Refinement(ignore_case=True)
 TOPICS = KMeans(clusters=16, dimensions=64, passes=3, scale=64, seed=1)
 
@@ -87,13 +87,17 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the passages that came earlier in the corpus, and where these were."""
+    """Every document without the lines that came earlier in the corpus, and where these were.
+
+    Passages of over 50 words go as well, wherever in a line they begin. Both are counted apart.
+    """
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
     spans = F.transform("removed", lambda span: F.concat_ws(":", span.start, span.end))
     return remove_repeats(documents, PASSAGES).select(
         "doc_id",
-        F.size("removed").cast("long").alias("n_removed"),
+        F.size("removed_passages").cast("long").alias("n_removed_passages"),
+        F.size("removed_units").cast("long").alias("n_line_runs"),
         size.alias("removed_chars"),
         F.array_join(spans, ",").alias("removed_spans"),
         "text",

@@ -3,14 +3,16 @@
 Units are normalised and hashed, equal digests are grouped over the whole corpus, and all but the
 earliest occurrence are cut out. Only digests and offsets are grouped, never text.
 
-Passages that start and end anywhere are found in two passes. Winnowed anchors (Schleimer,
-Wilkerson and Aiken, 2003) rule out the text that cannot be repeated, and in the rest every window
-of words is a unit. The result is that of comparing all windows of the corpus.
+Passages that start and end anywhere are found in two passes. The first cuts texts into stretches of
+windows that share a winnowed anchor (Schleimer, Wilkerson and Aiken, 2003). A stretch that repeats
+goes as a whole, and one whose anchor lies in no other kind of stretch stays. Only in the rest is
+every window of words a unit. The result is that of comparing all windows of the corpus.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -21,19 +23,26 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stockflow.llm.arrays import owners, ranges, run_starts, sequence_hashes
 from stockflow.llm.lexical import LINE_FEED, Characters, Words
+from stockflow.llm.sieve import join_sparse
 from stockflow.llm.spans import cut_out
-from stockflow.llm.tasks import Batches, broadcast_if_small, map_batches, text_chunks, unused_name
+from stockflow.llm.tasks import Batches, map_batches, text_chunks, unused_name
 from stockflow.scratch import materialize
 
 _SENTENCE_MARKS = [ord(mark) for mark in ".!?…。！？"]
-_OCCURRENCE = "digest long, check int, start int, end int, beaten boolean"
-_ANCHOR = "row_hash long, digest long, start int, end int, copies int"
+_OCCURRENCE = "digest long, check int, kind int, start int, end int, beaten boolean"
+_STRETCH = (
+    "anchor long, digest long, start int, end int, first_word int, windows int,"
+    " beaten boolean, follows boolean, contested boolean"
+)
+# The kinds of span. One of suspect windows counts in words, the others in characters.
+_UNIT, _PASSAGE, _SUSPECT, _ANY = range(4)
 
-_Located = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+_Facts = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,8 +71,8 @@ class Units:
         if self.passage_words is not None and self.passage_words < 1:
             raise ValueError("A passage has at least one word")
 
-    def find(self, texts: list[str], suspect: pa.ListArray | None = None) -> _Located:
-        """The text, 128-bit digest, start and end of each unit, with the space that follows it.
+    def find(self, texts: list[str], suspect: pa.ListArray | None = None) -> _Facts:
+        """The text, 96-bit digest, kind and span of each unit, with the space that follows it.
 
         ``suspect`` has, for each text, the spans of word numbers at which windows are to start.
         """
@@ -75,6 +84,7 @@ class Units:
         cuts = np.append(firsts, len(words.starts))
         firsts, text = firsts[long_enough], text[long_enough]
         stops = cuts[np.searchsorted(cuts, firsts + self.min_words)]
+        whole_units = len(firsts)
         if suspect is not None:
             owner = owners(suspect.value_lengths().fill_null(0).to_numpy())
             low, high = (suspect.flatten().field(name).to_numpy() for name in ("start", "end"))
@@ -85,10 +95,13 @@ class Units:
         normal = memoryview(_normal_words(texts).hashes)
         pieces = map(normal.__getitem__, map(slice, firsts.tolist(), stops.tolist()))
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), np.int64)
-        next_start = np.append(words.starts, len(characters.codes))[stops]
-        ends = np.minimum(next_start, characters.bounds[text + 1] - 1)
-        origin = characters.bounds[text]
-        return text, digests.reshape(-1, 2), words.starts[firsts] - origin, ends - origin
+        return {
+            "text": text,
+            "digest": digests[::2],
+            "check": digests[1::2].astype(np.int32),
+            "kind": np.where(np.arange(len(text)) < whole_units, _UNIT, _PASSAGE),
+            **_character_spans(characters, words, text, firsts, stops),
+        }
 
     def _openers(self, characters: Characters, words: Words) -> np.ndarray:
         line = np.searchsorted(np.flatnonzero(characters.codes == LINE_FEED), words.starts)
@@ -113,81 +126,100 @@ def remove_repeats(
 
     The earliest occurrence stays: by the column ``rank`` if one is named, then by id, nulls last,
     then by a hash of the row, then by position. ``removed`` holds ascending, disjoint
-    ``(start, end)`` and replaces any column of that name. A null or empty text is unchanged. Rows
-    that agree in rank, id and text are one document and get the same result. An empty table gives
-    an empty result.
+    ``(start, end)``. With ``passage_words``, the columns ``removed_units`` and ``removed_passages``
+    tell the two causes apart; a stretch may have both. They replace any columns of these names.
+
+    A null or empty text is unchanged, and a very long one takes some 50 bytes per character in its
+    task. Rows that agree in rank, id and text are one document and get the same result. An empty
+    table gives an empty result.
     """
     standing = ({"rank": F.col(rank)} if rank else {}) | {"doc_id": F.col(key)}
     standing["row_hash"] = F.xxhash64(F.isnull(key), *standing.values(), text)
-    identity = [column.alias(name) for name, column in standing.items()]
+    identity, names = [column.alias(name) for name, column in standing.items()], list(standing)
     rows = documents.select(*identity, F.col(text).cast("string").alias("text"))
+    outputs = {removed: _ANY}
     if units.passage_words:
-        rows = _with_suspect_windows(rows, units.passage_words)
+        outputs |= {f"{removed}_units": _UNIT, f"{removed}_passages": _PASSAGE}
 
+    by_kind = materialize(_merged(_repeats(rows, names, units), names))
+    spans = by_kind.unionByName(_merged(by_kind.withColumn("kind", F.lit(_ANY)), names))
     name = unused_name(documents, "cuts")
-    spans = _merged_spans(_later_occurrences(rows, list(standing), units), list(standing))
-    packed = F.struct(F.struct(*standing).alias("row"), "spans")
-    spans, cuts = materialize(spans.select(packed.alias(name))), F.col(name)
-    (size,) = spans.agg(F.sum(F.size(cuts["spans"]))).first()
-    matched = documents.join(
-        broadcast_if_small(spans, size or 0), F.struct(*identity) == cuts["row"], "left"
-    )
-    found = F.coalesce(cuts["spans"], F.array())
-    return matched.withColumns({text: cut_out(text, found), removed: found}).drop(name)
+    listed = materialize(_listed(spans, names, outputs).select(F.struct("*").alias(name)))
+    matched = join_sparse(documents, F.struct(*identity), listed, F.col(name)["row"])
+    found = {column: F.coalesce(F.col(name)[column], F.array()) for column in outputs}
+    return matched.withColumns({text: cut_out(text, found[removed]), **found}).drop(name)
+
 
+def _repeats(rows: DataFrame, standing: list[str], units: Units) -> DataFrame:
+    """The spans to remove, which may overlap."""
+    if not units.passage_words:
+        return _later_occurrences(rows, standing, units)
+    judged = materialize(_merged(_judge_stretches(rows, standing, units.passage_words), standing))
+    suspects = _listed(judged.where(F.col("kind") == _SUSPECT), standing, {"suspect": _SUSPECT})
+    marked = join_sparse(rows, F.struct(*standing), suspects, F.col("row")).drop("row")
+    later = _later_occurrences(marked, standing, units).select(*judged.columns)
+    return judged.where(F.col("kind") == _PASSAGE).unionByName(later)
 
-def _with_suspect_windows(rows: DataFrame, size: int) -> DataFrame:
-    """Add ``suspect``: the spans of word numbers where windows start whose anchor is not unique.
 
-    An anchor's first occurrence in a batch counts for all of them, and the others are salted away.
+def _judge_stretches(rows: DataFrame, standing: list[str], size: int) -> DataFrame:
+    """The stretches that repeat an earlier one, and those whose windows have to be compared.
+
+    Only an anchor's first stretch in a batch goes to the anchor's group; those that follow it are
+    judged in the batch, and salted away.
     """
-    anchors = map_batches(rows.select("row_hash", "text"), partial(_anchors, size), _ANCHOR)
-    salt = F.when(F.col("copies") == 0, F.xxhash64("row_hash", "start"))
-    total = F.sum("copies").over(Window.partitionBy("digest", salt))
-    shared = anchors.withColumn("total", total).where("copies = 0 OR total > 1")
-    suspect = materialize(_merged_spans(shared, ["row_hash"]).toDF("row_hash", "suspect"))
-    (spans,) = suspect.agg(F.sum(F.size("suspect"))).first()
-    return rows.join(broadcast_if_small(suspect, spans or 0), "row_hash", "left")
-
-
-def _anchors(size: int, batches: Batches) -> Batches:
-    for batch in batches:
-        parts = []
-        for rows, chunk in text_chunks(batch["text"]):
-            text, *facts = _winnow(chunk, size)
-            parts.append((text + rows.start, *facts))
-        row, digests, starts, ends = map(np.concatenate, zip(*parts))
-        _, firsts, counts = np.unique(digests, return_index=True, return_counts=True)
-        copies = np.zeros(len(row), np.int32)
-        copies[firsts] = counts
-        yield pa.record_batch(
-            {
-                "row_hash": batch["row_hash"].take(row),
-                "digest": digests,
-                "start": starts.astype(np.int32),
-                "end": ends.astype(np.int32),
-                "copies": copies,
-            }
+    found = _in_order(rows, standing, partial(_stretches, size), _STRETCH)
+    salted = found.withColumn("salt", F.when(F.col("follows"), F.xxhash64(*standing, "start")))
+    group = Window.partitionBy("anchor", "salt")
+    same = Window.partitionBy("anchor", "salt", "digest")
+    is_mixed = F.min("digest").over(group) != F.max("digest").over(group)
+    place = F.rank().over(same.orderBy(*map(F.asc_nulls_last, standing), "start"))
+    repeats, first_word = F.col("beaten") | (F.col("place") > 1), F.col("first_word")
+    return (
+        salted.withColumn("contested", F.max("contested").over(group) | is_mixed)
+        .withColumn("place", place)
+        .where(repeats | F.col("contested"))
+        .select(
+            *standing,
+            F.when(repeats, _PASSAGE).otherwise(_SUSPECT).alias("kind"),
+            F.when(repeats, F.col("start")).otherwise(first_word).alias("start"),
+            F.when(repeats, F.col("end")).otherwise(first_word + F.col("windows")).alias("end"),
         )
+    )
 
 
-def _winnow(texts: list[str], size: int) -> _Located:
-    """The text and hash of each anchor, and the span of word numbers where its windows start.
+def _stretches(size: int, documents: pa.RecordBatch) -> _Facts:
+    chunks = text_chunks(documents["text"])
+    facts = _gathered((rows, _winnow(chunk, size)) for rows, chunk in chunks)
+    follows, beaten = _seen_before(facts["anchor"]), _seen_before(facts["digest"], facts["anchor"])
+    contested = np.isin(facts["anchor"], facts["anchor"][follows & ~beaten])
+    return facts | {"beaten": beaten, "follows": follows, "contested": contested}
+
+
+def _winnow(texts: list[str], size: int) -> _Facts:
+    """Each run of windows with one anchor: its hashes, its characters and its word numbers.
 
     A window's anchor is the run of half its words with the least hash. That depends on nothing
     outside the window, so equal windows have equal anchors, at as many different places.
     """
-    words, width = _normal_words(texts), max(size // 2, 1)
+    characters, normal, width = Characters.of(texts), _normal_words(texts), max(size // 2, 1)
+    words = characters.runs(~characters.classify(np.strings.isspace))
     counts = np.maximum(words.counts - size + 1, 0)
     text, firsts = owners(counts), ranges(words.bounds[:-1], counts)
-    if not len(firsts):
-        return text, firsts, firsts, firsts
     places = np.arange(len(words.starts) - width + 1)
-    hashes = sequence_hashes(words.hashes, places, places + width).view(np.int64)
-    chosen = firsts + sliding_window_view(hashes, size - width + 1).argmin(1)[firsts]
+    hashes = sequence_hashes(normal.hashes, places, places + width).view(np.int64)
+    least = sliding_window_view(np.pad(hashes, (0, size)), size - width + 1).argmin(1)
+    chosen = firsts + least[firsts]
     fresh = np.flatnonzero(run_starts(chosen))
-    starts = firsts[fresh] - words.bounds[text[fresh]]
-    return text[fresh], hashes[chosen[fresh]], starts, starts + np.diff(fresh, append=len(firsts))
+    text, windows, firsts = text[fresh], np.diff(fresh, append=len(firsts)), firsts[fresh]
+    stops = firsts + windows + size - 1
+    return {
+        "text": text,
+        "anchor": hashes[chosen[fresh]],
+        "digest": sequence_hashes(normal.hashes, firsts, stops).view(np.int64),
+        **_character_spans(characters, words, text, firsts, stops),
+        "first_word": firsts - words.bounds[text],
+        "windows": windows,
+    }
 
 
 def _later_occurrences(rows: DataFrame, standing: list[str], units: Units) -> DataFrame:
@@ -196,51 +228,92 @@ def _later_occurrences(rows: DataFrame, standing: list[str], units: Units) -> Da
     An occurrence that is not even the first in its batch needs no comparing, and is salted away
     from its digest. So a unit in a third of all documents sends its group one row per batch.
     """
-    order = [F.asc_nulls_last(name) for name in standing]
-    schema = StructType([*rows.drop("text", "suspect").schema, *StructType.fromDDL(_OCCURRENCE)])
-    found = map_batches(rows.sortWithinPartitions(*order), partial(_occurrences, units), schema)
+    found = _in_order(rows, standing, partial(_occurrences, units), _OCCURRENCE)
     salt = F.when(F.col("beaten"), F.xxhash64(*standing, "start"))
-    place = F.rank().over(Window.partitionBy("digest", "check", salt).orderBy(*order, "start"))
+    group = Window.partitionBy("digest", "check", salt)
+    place = F.rank().over(group.orderBy(*map(F.asc_nulls_last, standing), "start"))
     return found.withColumn("place", place).where("beaten OR place > 1")
 
 
-def _occurrences(units: Units, batches: Batches) -> Batches:
-    for batch in batches:
-        documents, parts = batch.filter(run_starts(batch["row_hash"].to_numpy())), []
-        suspect = documents["suspect"] if units.passage_words else None
-        for rows, chunk in text_chunks(documents["text"]):
-            text, *facts = units.find(chunk, None if suspect is None else suspect[rows])
-            parts.append((text + rows.start, *facts))
-        row, digests, starts, ends = map(np.concatenate, zip(*parts))
-        order = np.argsort(digests[:, 0], kind="stable")
-        beaten = np.empty(len(order), bool)
-        beaten[order] = ~run_starts(*digests[order].T)
-        facts = {
-            "digest": digests[:, 0],
-            "check": digests[:, 1].astype(np.int32),
-            "start": starts.astype(np.int32),
-            "end": ends.astype(np.int32),
-            "beaten": beaten,
-        }
-        named = documents.drop_columns("text" if suspect is None else ["text", "suspect"]).take(row)
-        yield pa.record_batch(dict(zip(named.column_names, named.columns)) | facts)
+def _occurrences(units: Units, documents: pa.RecordBatch) -> _Facts:
+    facts = _gathered(
+        (rows, units.find(chunk, documents["suspect"][rows] if units.passage_words else None))
+        for rows, chunk in text_chunks(documents["text"])
+    )
+    # A line is compared with lines and a window with windows, even if they have the same words.
+    facts["digest"] += facts["kind"]
+    return facts | {"beaten": _seen_before(facts["digest"], facts["check"])}
+
+
+def _in_order(
+    rows: DataFrame, standing: list[str], find: Callable[[pa.RecordBatch], _Facts], returns: str
+) -> DataFrame:
+    """What ``find`` makes of batches of distinct documents, the earliest first."""
+    found = StructType.fromDDL(returns)
+    fields = to_arrow_schema(found)
 
+    def find_in_batches(batches: Batches) -> Batches:
+        for batch in batches:
+            documents = batch.filter(run_starts(batch["row_hash"].to_numpy()))
+            facts = _join_beaten(find(documents))
+            named = {name: documents[name].take(facts["text"]) for name in standing}
+            yield pa.record_batch(named | {f.name: pa.array(facts[f.name], f.type) for f in fields})
 
-def _merged_spans(occurrences: DataFrame, standing: list[str]) -> DataFrame:
-    """One row per document, with spans that overlap or touch made one."""
-    in_order = Window.partitionBy(*standing).orderBy("start")
+    ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, standing))
+    return map_batches(ordered, find_in_batches, StructType([*rows[standing].schema, *found]))
+
+
+def _join_beaten(facts: _Facts) -> _Facts:
+    """Make one of each run of beaten spans that touch, so that fewer rows are shuffled."""
+    beaten, starts, ends = facts["beaten"], facts["start"], facts["end"]
+    opens = run_starts(facts["text"], beaten, facts.get("kind", beaten)) | ~beaten
+    opens[1:] |= starts[1:] > ends[:-1]
+    firsts = {name: values[opens] for name, values in facts.items()}
+    return firsts | {"end": ends[np.roll(opens, -1)]}
+
+
+def _gathered(chunks: Iterable[tuple[slice, _Facts]]) -> _Facts:
+    parts = [facts | {"text": facts["text"] + rows.start} for rows, facts in chunks]
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def _seen_before(hashes: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    order, seen = np.argsort(hashes, kind="stable"), np.empty(len(hashes), bool)
+    seen[order] = ~run_starts(*(column[order] for column in (hashes, *others)))
+    return seen
+
+
+def _character_spans(
+    characters: Characters, words: Words, text: np.ndarray, firsts: np.ndarray, stops: np.ndarray
+) -> _Facts:
+    next_start = np.append(words.starts, len(characters.codes))[stops]
+    ends, origin = np.minimum(next_start, characters.bounds[text + 1] - 1), characters.bounds[text]
+    return {"start": words.starts[firsts] - origin, "end": ends - origin}
+
+
+def _merged(spans: DataFrame, standing: list[str]) -> DataFrame:
+    """Make one of a document's spans of one kind that overlap or touch."""
+    in_order = Window.partitionBy(*standing, "kind").orderBy("start")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opener = F.when(reached.isNull() | (reached < F.col("start")), F.col("start"))
     return (
-        occurrences.withColumn("opener", opener)
+        spans.withColumn("opener", opener)
         .withColumn("start", F.max("opener").over(in_order))
-        .groupBy(*standing, "start")
+        .groupBy(*standing, "kind", "start")
         .agg(F.max("end").alias("end"))
-        .groupBy(*standing)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
 
 
+def _listed(spans: DataFrame, standing: list[str], kinds: dict[str, int]) -> DataFrame:
+    """Each document as ``row``, with its spans of each kind in order."""
+    span = F.struct("start", "end")
+    lists = (
+        F.sort_array(F.collect_list(F.when(F.col("kind") == kind, span))).alias(name)
+        for name, kind in kinds.items()
+    )
+    return spans.groupBy(F.struct(*standing).alias("row")).agg(*lists)
+
+
 def _normal_words(texts: list[str]) -> Words:
     """Each word in its normal form."""
     normal = Characters.of([_normal_form(text) for text in texts])

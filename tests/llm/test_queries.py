@@ -17,7 +17,7 @@ LEADING_COLUMNS = {
     queries.benchmark_leaks: "doc_id contaminated:boolean n_items",
     queries.languages: "doc_id held_out:boolean lang_pred:string score:double",
     queries.secrets: "doc_id n_assign n_access n_hex base_sha256:string spans:string",
-    queries.repeated_passages: "doc_id n_removed removed_chars removed_spans:string",
+    queries.repeated_passages: "doc_id n_removed_passages n_line_runs removed_chars",
     queries.source_mix: "doc_id size source_size target:double taken",
     queries.token_files: "doc_id start n_tokens ids_crc32",
     queries.line_quality: "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words"

@@ -2,10 +2,11 @@
 
 import random
 import re
+from dataclasses import replace
 
 import pytest
 
-from stockflow.llm.queries import PASSAGES
+from stockflow.llm.queries import PASSAGES, read_table
 from stockflow.llm.unit_dedup import Units, _later_occurrences, remove_repeats
 from tests.builders import largest_partition_share
 from tests.compare import assert_same_rows
@@ -89,10 +90,35 @@ def test_passages_within_sentences_go_as_if_every_window_were_compared(spark, ei
 def test_a_passage_goes_up_to_its_ends_and_shorter_runs_of_sentences_go_too(spark):
     passage, run = " ".join(prose("passage", 80).split()[3:70]), prose("run", 32)
     texts = [f"a {passage} b", f"c {passage} d", f"{run} One.", f"{run} Two."]
-    result = cleaned(numbered(spark, texts), PASSAGES)
+    result = cleaned(numbered(spark, texts), Units("sentence", min_words=25, passage_words=51))
     assert [text for text, _ in result] == [texts[0], "c d", texts[2], "Two."]
 
 
+def by_every_line(texts):
+    seen = set()
+    for text in texts:
+        spans = []
+        for match in re.finditer(r"\S[^\n]*\s*", text):
+            if (line := tuple(match[0].casefold().split())) in seen:
+                joins = spans and spans[-1][1] == match.start()
+                spans.append((spans.pop()[0] if joins else match.start(), match.end()))
+            seen.add(line)
+        yield spans
+
+
+@pytest.mark.parametrize("size", [1, 6, PASSAGES.passage_words])
+def test_lines_and_passages_each_go_as_by_a_pass_in_order(spark, sample_folder, size):
+    table = read_table(spark, sample_folder, "documents").orderBy("doc_id")
+    texts = [row.text for row in table.collect()]
+    result = remove_repeats(table.repartition(7), replace(PASSAGES, passage_words=size))
+    rows = result.orderBy("doc_id").collect()
+    assert [row.removed_units for row in rows] == [*by_every_line(texts)]
+    assert [row.removed_passages for row in rows] == [*by_every_window(texts, size)]
+    for row, text in zip(rows, texts):
+        gone = {at for span in row.removed_units + row.removed_passages for at in range(*span)}
+        assert row.text == "".join(letter for at, letter in enumerate(text) if at not in gone)
+
+
 def test_rank_comes_before_id(spark):
     rows = documents(spark, (1, "a", None), (2, "a", 9), (3, "a", 5), names="doc_id text n_chars")
     assert [text for text, _ in cleaned(rows, rank="n_chars")] == ["", "", "a"]
