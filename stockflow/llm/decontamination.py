@@ -267,7 +267,7 @@ def _matcher(items: pa.Table, postings: pa.Table, benchmark: Benchmark) -> _Matc
 
 
 def _own_words(questions: pa.ListArray, stock: pa.ListArray, size: int) -> np.ndarray:
-    """Marks the words that lie in no stock run, and all those of a question that has no such word."""
+    """Marks the words that lie in no stock run, and all those of a question without any such."""
     lengths = questions.value_lengths().to_numpy()
     bounds, own = offsets(lengths), np.ones(lengths.sum(), bool)
     firsts = bounds[stock.value_parent_indices().to_numpy()] + stock.flatten().to_numpy()

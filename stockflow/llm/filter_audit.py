@@ -70,8 +70,10 @@ class Audit:
             (F.max("shapley") / self.lattice.order_count).alias("shapley_value"),
         )
 
-    def steps(self, orders: Iterable[Sequence[str]] | None = None, separator: str = "") -> DataFrame:
-        """The measures per ``part``, ``filter_order`` and ``step`` from 1, by default of all orders.
+    def steps(
+        self, orders: Iterable[Sequence[str]] | None = None, separator: str = ""
+    ) -> DataFrame:
+        """The measures per ``part``, ``filter_order`` and ``step`` from 1, of some orders or all.
 
         Listing more than ``BROADCAST_ROWS`` steps raises, so name the orders beyond seven filters.
         """
@@ -176,13 +178,16 @@ def _with_repeats(rated: DataFrame, bit: int) -> DataFrame:
     pattern = ["digest", "part", "failed", "kinds"]
     tied = rated.groupBy(*pattern, "key").count()
     groups = tied.groupBy(*pattern, F.col("key").isNull()).agg(
-        F.sum("count").alias("all"), F.min("key").alias("key"), F.min_by("count", "key").alias("tie")
+        F.sum("count").alias("all"),
+        F.min("key").alias("key"),
+        F.min_by("count", "key").alias("tie"),
     )
     key, least = F.col("key"), F.min("key").over(Window.partitionBy("digest"))
     first = F.when(key.isNull(), F.col("all")).when(key == least, F.col("tie")).otherwise(0)
     passing = F.struct("failed", F.col("first").alias("rows"))
     failing = F.struct(
-        F.col("failed").bitwiseOR(bit).alias("failed"), (F.col("all") - F.col("first")).alias("rows")
+        F.col("failed").bitwiseOR(bit).alias("failed"),
+        (F.col("all") - F.col("first")).alias("rows"),
     )
     return groups.withColumn("first", first).select(
         "part", "kinds", F.inline(F.array(passing, failing))

@@ -72,8 +72,8 @@ def find_personal_data(text: Text, model: PiiModel) -> Column:
 
     All spans of ``pattern_spans`` are there, and those of the model that overlap none of them. They
     are ordered by start, then email, ip, card, phone. A null or empty text gives an empty array,
-    and repeated rows get equal results. An empty table gives no rows. Where labellings tie, ordinary
-    text wins. A very long text takes some tens of bytes per character in its task.
+    and repeated rows get equal results. An empty table gives no rows. Where labellings tie,
+    ordinary text wins. A very long text takes some tens of bytes per character in its task.
     """
     returns = "array<struct<kind string, start int, end int, by_pattern boolean>>"
     return map_texts(text, model.find, returns)
@@ -84,9 +84,9 @@ def fit_pii_model(
 ) -> PiiModel:
     """Learn from at most ``max_examples`` rows of ``text`` and ``spans`` (kind, start, end).
 
-    The kinds are whatever the spans name. Null spans mean none. A span that overlaps an earlier one,
-    or has not the form of a candidate segment, counts as ordinary text. A model without examples
-    finds nothing.
+    The kinds are whatever the spans name. Null spans mean none. A span that overlaps an earlier
+    one, or has not the form of a candidate segment, counts as ordinary text. A model without
+    examples finds nothing.
 
     A candidate segment must hold or follow a cue, such as a digit, a title or a run of capitalised
     words. With ``everywhere``, or if any labelled span lacks a cue, every run of tokens is one.

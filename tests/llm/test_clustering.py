@@ -14,7 +14,8 @@ from tests.llm.corpora import with_clashing_columns
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return with_clashing_columns(table)
 
 
 def nearest(point, centroids):

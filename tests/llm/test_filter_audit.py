@@ -81,8 +81,8 @@ def test_an_edge_weighs_as_much_as_the_allowed_orders_that_use_it():
 
 
 def test_every_step_equals_applying_the_filters(spark, scattered, salted):
-    rows = made_up_rows()
-    assert_same_rows(audited(spark, rows).steps(), applied_one_by_one(rows, [*permutations("SMRA")]))
+    rows, orders = made_up_rows(), list(permutations("SMRA"))
+    assert_same_rows(audited(spark, rows).steps(), applied_one_by_one(rows, orders))
 
 
 def test_orders_can_be_constrained_or_named(spark):
