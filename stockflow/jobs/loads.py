@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from stockflow.functions.text import is_filled
 from stockflow.operators.ranking import last_per_key
 from stockflow.plans import intake, sales
 from stockflow.scratch import cached
+from stockflow.session import side_by_side
 from stockflow.settings import DEFAULTS, Settings
 from stockflow.sources.layout import Layout
 from stockflow.sources.store import Store
@@ -59,14 +60,15 @@ def load_deliveries(
     """
     if auto_sheet is None and urgent_sheet is None:
         raise ValueError("Give the automatic sheet, the courier's report or both")
-    cleaned = []
+    cleaned, rejections = [], []
     if auto_sheet is not None:
-        set_aside(auto_sheet, store.table(REJECTED_AUTO_ROWS))
+        rejections.append(partial(set_aside, auto_sheet, store.table(REJECTED_AUTO_ROWS)))
         cleaned.append(intake.clean_auto_deliveries(auto_sheet, settings))
     if urgent_sheet is not None:
-        set_aside(urgent_sheet, store.table(REJECTED_URGENT_ROWS))
+        rejections.append(partial(set_aside, urgent_sheet, store.table(REJECTED_URGENT_ROWS)))
         requests = store.requests.read_near(urgent_sheet.select("id"))
         cleaned.append(intake.clean_urgent_deliveries(urgent_sheet, requests, settings))
+    side_by_side(store.spark, *rejections)
     rows = reduce(DataFrame.unionByName, cleaned).where(F.col("id").isNotNull())
     store.deliveries.upsert(last_per_key(rows, ["id"], ["delivery_type", "row_no"]), ["id"])
 

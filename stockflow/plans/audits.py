@@ -67,7 +67,7 @@ def audit_deliveries(
 def reconcile_sales(
     sales: DataFrame, operations: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Per branch and month: the cards that a full load would give, those stored, and the difference.
+    """Per branch and month: the cards of a full load, those stored, and the difference.
 
     Errors of opposite sign cancel in a month, so the days that differ are counted as well. Rows
     without a branch form one of their own.

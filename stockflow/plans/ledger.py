@@ -73,12 +73,12 @@ def closing_balance() -> Column:
 
 def common_horizon(history: History) -> date | None:
     """The last day for which all three tables are complete: the earliest of their latest dates."""
-    latest = (
-        history.requests.agg(F.to_date(F.max("dttm")))
-        .union(history.deliveries.agg(F.max("dt")))
-        .union(history.sales.agg(F.max("dt")))
+    dated = (
+        history.requests.select(F.to_date("dttm").alias("asked"))
+        .unionByName(history.deliveries.select(F.col("dt").alias("sent")), allowMissingColumns=True)
+        .unionByName(history.sales.select(F.col("dt").alias("sold")), allowMissingColumns=True)
     )
-    return min((day for (day,) in latest.collect() if day), default=None)
+    return dated.agg(F.least(*map(F.max, dated.columns))).first()[0]
 
 
 def build_ledger(

@@ -59,8 +59,8 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = folder or f"{scratch_folder(spark, 'rows')}/data"
-    watched, observation = counting(rows)
-    watched.write.parquet(folder)
+    observation = Observation()
+    rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
     _counted_in_writing[written] = observation
     return written
@@ -82,12 +82,6 @@ def materialize_clustered(rows: DataFrame, column: str) -> DataFrame:
         spark.sql(f"DROP TABLE {name}")
 
 
-def counting(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """The rows, and an observation that has their number as ``rows`` once they are written."""
-    observation = Observation()
-    return rows.observe(observation, F.count("*").alias("rows")), observation
-
-
 def known_count(rows: DataFrame) -> int | None:
     """The number of rows if they come straight from ``materialize``; it then takes no job."""
     observation = _counted_in_writing.get(rows)

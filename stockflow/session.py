@@ -1,7 +1,10 @@
 """A Spark session tuned for these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _OPTIONS = {
@@ -38,3 +41,14 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a wide step should have. The cores alone can be few at the start of a job."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run independent actions at once, so that one fills the cores that another leaves idle.
+
+    They share the caller's job group and scratch scope. All have ended before an error is raised.
+    """
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
+        inherited = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, action) for action in inherited]
+    return [action.result() for action in running]

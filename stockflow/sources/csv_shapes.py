@@ -34,7 +34,7 @@ class Header:
 
 @dataclass
 class Shape:
-    """What a file's lines show without being parsed. Whatever they leave in doubt counts as true."""
+    """What a file's lines show without being parsed. What they leave in doubt counts as true."""
 
     size: int = 0
     has_other_line_end: bool = False

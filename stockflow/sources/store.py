@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from stockflow import schemas
 from stockflow.files import SharedPath
 from stockflow.history import History
 from stockflow.scratch import scratch_folder
+from stockflow.session import side_by_side
 from stockflow.sources.layout import Layout
 from stockflow.sources.tables import Table
 from stockflow.sources.versions import latest_version
@@ -61,8 +63,8 @@ class Store:
 
     def fill(self, **tables: DataFrame) -> None:
         """Create or replace stored tables by name."""
-        for name, rows in tables.items():
-            self.table(LAYOUTS[name]).create(rows)
+        writes = (partial(self.table(LAYOUTS[name]).create, rows) for name, rows in tables.items())
+        side_by_side(self.spark, *writes)
 
     def table(self, layout: Layout) -> Table:
         # A snapshot is replaced as one whole partition, so balances always go by day.
@@ -77,7 +79,8 @@ class Store:
 
     def horizon(self) -> date | None:
         """The last day for which the history is complete, found without scanning all of it."""
-        latest = (table.latest_date() for table in (self.requests, self.deliveries, self.sales))
+        tables = (self.requests, self.deliveries, self.sales)
+        latest = side_by_side(self.spark, *(table.latest_date for table in tables))
         return min(filter(None, latest), default=None)
 
     def tables(self) -> dict[str, Table]:

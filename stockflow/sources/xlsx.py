@@ -28,7 +28,7 @@ _STYLES = (
 
 
 class Workbook:
-    """Reads the cells of a workbook as text, fetching from a seekable file only the parts needed."""
+    """Reads a workbook's cells as text, fetching from a seekable file only the parts needed."""
 
     def __init__(self, file: BinaryIO | bytes, date_format: str = "%Y-%m-%d"):
         self._archive = zipfile.ZipFile(io.BytesIO(file) if isinstance(file, bytes) else file)

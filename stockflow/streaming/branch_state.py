@@ -1,7 +1,7 @@
 """What the stock stream keeps for a branch in Spark's state store, and how a batch changes it.
 
-Movements arrive as ``MOVEMENT`` rows, which hold no null: ``day`` counts from 1970, ``parcel`` is in
-hundredths of a card, and a row with ``is_report`` is a request that was ``filed`` with a stock.
+Movements arrive as ``MOVEMENT`` rows, which hold no null: ``day`` counts from 1970, ``parcel`` is
+in hundredths of a card, and a row with ``is_report`` is a request that was ``filed`` with a stock.
 """
 
 from __future__ import annotations

@@ -8,7 +8,8 @@ from stockflow import schemas
 from stockflow.cli import main
 from stockflow.jobs.refresh import Inputs, refresh
 from stockflow.models import artifacts
-from stockflow.queries import stock
+from stockflow.plans.audits import audit_deliveries
+from stockflow.queries import sales, stock
 from stockflow.sources import inputs, xlsx
 from stockflow.sources.delimited import csv_writer
 from stockflow.sources.store import LAYOUTS, Store
@@ -68,6 +69,25 @@ def test_import_screen_refresh_and_status(spark, stockflow, awkward, store, file
     assert not any(file.startswith(unused) for file in store.sales.read().inputFiles())
 
 
+def test_audits(spark, stockflow, awkward, store, files, tmp_path):
+    store.fill(requests=awkward.requests)
+    del files["auto_sheet"]
+    sheet, audit, missed = (str(tmp_path / name) for name in ("sheet", "audit", "missed"))
+    csv_writer(awkward.auto_sheet.orderBy("row_no").drop("row_no")).save(sheet)
+    shown = stockflow(
+        "audit", store=store.root, auto_csv=sheet, out=audit, format="parquet", **files
+    )
+    assert "unrequested" in shown
+    sources = awkward.tickets, awkward.auto_sheet, awkward.urgent_sheet, awkward.requests
+    assert_same_rows(spark.read.parquet(audit), audit_deliveries(*sources))
+
+    settings = ("--set", "run_dates=2020-04-30,2020-06-30", "reload_days=3")
+    stockflow("query", "missed_late_sales", *settings, folder=awkward.folder, out=missed)
+    days = [date(2020, 4, 30), date(2020, 6, 30)]
+    expected = sales.missed_late_sales(spark, awkward.folder, days, reload_days=3)
+    assert_same_rows(spark.read.parquet(missed), expected)
+
+
 def test_sql_commands(stockflow, store):
     def sql(*words, **options):
         return stockflow(*words, store=store.root, **options)
@@ -83,6 +103,25 @@ def test_sql_commands(stockflow, store):
         sql("delete", "absent", where="true")
 
 
+def test_audits(spark, stockflow, awkward, store, files, tmp_path):
+    store.fill(requests=awkward.requests)
+    del files["auto_sheet"]
+    sheet, audit, missed = (str(tmp_path / name) for name in ("sheet", "audit", "missed"))
+    csv_writer(awkward.auto_sheet.orderBy("row_no").drop("row_no")).save(sheet)
+    shown = stockflow(
+        "audit", store=store.root, auto_csv=sheet, out=audit, format="parquet", **files
+    )
+    assert "unrequested" in shown
+    sources = awkward.tickets, awkward.auto_sheet, awkward.urgent_sheet, awkward.requests
+    assert_same_rows(spark.read.parquet(audit), audit_deliveries(*sources))
+
+    settings = ("--set", "run_dates=2020-04-30,2020-06-30", "reload_days=3")
+    stockflow("query", "missed_late_sales", *settings, folder=awkward.folder, out=missed)
+    days = [date(2020, 4, 30), date(2020, 6, 30)]
+    expected = sales.missed_late_sales(spark, awkward.folder, days, reload_days=3)
+    assert_same_rows(spark.read.parquet(missed), expected)
+
+
 def test_sql_commands_read_other_tables_and_name_some_columns(spark, stockflow, store, tmp_path):
     def sql(*words, **options):
         return stockflow(*words, store=store.root, **options)
@@ -185,7 +224,7 @@ def test_a_query_takes_typed_parameters(spark, stockflow, awkward_folder, tmp_pa
     [
         ("tickets", {"": "tickets"}, "requests"),
         ("operations", {"": "operations"}, "daily_sales"),
-        ("history", {name: name for name in ("requests", "deliveries", "sales")}, "branch_stock"),
+        ("history", {name: name for name in ("requests", "deliveries", "sales")}, "stock_changes"),
     ],
 )
 def test_streams(stockflow, awkward, store, tmp_path, kind, arrivals, table):

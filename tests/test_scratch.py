@@ -15,6 +15,7 @@ from stockflow.scratch import (
     scratch_folder,
     scratch_scope,
 )
+from stockflow.session import side_by_side
 from tests.compare import assert_same_rows
 
 
@@ -58,6 +59,19 @@ def test_a_scope_removes_its_own_folders_however_it_ends(spark):
     assert (earlier.exists(), outer.exists()) == (True, False)
 
 
+def test_actions_side_by_side_share_the_scope_and_all_end_before_an_error(spark):
+    made = []
+
+    def slow():
+        spark.range(10).count()
+        made.append(SharedPath(spark, scratch_folder(spark, "beside")))
+
+    assert side_by_side(spark, spark.range(2).count, spark.range(3).count) == [2, 3]
+    with pytest.raises(ZeroDivisionError), scratch_scope():
+        side_by_side(spark, lambda: 1 / 0, slow)
+    assert [folder.exists() for folder in made] == [False]
+
+
 def test_a_jobs_result_outlives_its_working_copies(spark):
     working = []
 
