@@ -4,21 +4,19 @@ import codecs
 import csv
 import io
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.files import SharedPath, inspect_files, literal_pattern
 from stockflow.functions.text import matches
-
-# A quote opens a field only at the field's start. Anywhere else it is an ordinary character.
-FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^;\r\n]*+'
-RECORD = f"{FIELD}(?:;{FIELD})*+"
+from stockflow.sources.csv_quotes import RECORD, ends_inside_quotes, resumed, surely_closes
 
 _HEADER = re.compile(rf"([\r\n]*+)({RECORD})(\r\n?|\n|\Z)".encode())
 _MOST_HEADER_BYTES = 2**22
@@ -32,24 +30,13 @@ class Header:
     line_end: str
 
 
-@dataclass
+@dataclass(frozen=True)
 class Shape:
-    """What a file's lines show without being parsed. What they leave in doubt counts as true."""
-
-    size: int = 0
-    has_other_line_end: bool = False
-    needs_context: bool = False
-    ends_inside_quotes: bool = False
+    """A file's size, whether the parser reads it rightly as it is, and even line by line."""
 
-    @property
-    def is_plain(self) -> bool:
-        """Whether the parser reads the file rightly as it is."""
-        return not (self.has_other_line_end or self.ends_inside_quotes)
-
-    @property
-    def is_flat(self) -> bool:
-        """Whether each line can be parsed by itself."""
-        return self.is_plain and not self.needs_context
+    size: int
+    is_plain: bool
+    is_flat: bool
 
 
 def read_headers(spark: SparkSession, path: str, encoding: str) -> dict[str, Header]:
@@ -60,20 +47,22 @@ def read_headers(spark: SparkSession, path: str, encoding: str) -> dict[str, Hea
 
 
 def find_shapes(spark: SparkSession, headers: Mapping[str, Header]) -> dict[str, Shape]:
-    """Look at all lines of the files, in splits, at a fraction of the cost of parsing them."""
-    shapes = {urlsplit(file).path: Shape() for file in headers}
-    for line_end in {header.line_end for header in headers.values()}:
-        files = [unquote(file) for file, header in headers.items() if header.line_end == line_end]
-        lines = spark.read.text(list(map(literal_pattern, files)), lineSep=line_end)
-        # There is one row per split, which is no more than Spark holds to plan the scan.
-        for split in sorted(_describe_splits(lines, line_end).collect()):
-            shape = shapes[urlsplit(split.file).path]
-            shape.size = split.end
-            shape.has_other_line_end |= split.has_other_line_end
-            shape.needs_context |= split.needs_context
-            if split.ends_closed is not None:
-                shape.ends_inside_quotes = not split.ends_closed
-    return {file: shapes[urlsplit(file).path] for file in headers}
+    """Look at all lines of the files, in splits, at a fraction of the cost of parsing them.
+
+    Raises ``ValueError`` for a plain file with a quote that is never closed.
+    """
+    shapes, doubtful = {}, {}
+    for file, splits in _by_split(spark, headers, _glance).items():
+        is_plain = not any(split.has_other_line_end for split in splits)
+        is_flat = is_plain and not any(split.needs_context for split in splits)
+        shapes[file] = Shape(splits[-1].end, is_plain, is_flat)
+        endings = [split.ends_closed for split in splits if split.ends_closed is not None]
+        if is_plain and endings[-1:] == [False]:
+            doubtful[file] = headers[file]
+    for file, splits in _by_split(spark, doubtful, _quote_effect).items():
+        if reduce(lambda state, split: state * split.depends + split.turns, splits, 0) % 2:
+            raise ValueError(f"{unquote(file)} has an unpaired quote")
+    return shapes
 
 
 def _read_header(file: SharedPath, encoding: str) -> Header | None:
@@ -95,7 +84,28 @@ def _read_header(file: SharedPath, encoding: str) -> Header | None:
     return Header(tuple(titles), "\r" if line_end == b"\r" or b"\r" in blank_lines else "\n")
 
 
-def _describe_splits(lines: DataFrame, line_end: str) -> DataFrame:
+def _by_split(
+    spark: SparkSession,
+    headers: Mapping[str, Header],
+    describe: Callable[[DataFrame, str], DataFrame],
+) -> dict[str, list[Row]]:
+    """One row for each split of each file, which is no more than Spark holds to plan the scan."""
+    splits = defaultdict(list)
+    for line_end in {header.line_end for header in headers.values()}:
+        files = [unquote(file) for file, header in headers.items() if header.line_end == line_end]
+        lines = spark.read.text(list(map(literal_pattern, files)), lineSep=line_end).select(
+            F.input_file_name().alias("file"),
+            (F.input_file_block_start() + F.input_file_block_length()).alias("end"),
+            F.monotonically_increasing_id().alias("place"),
+            surely_closes(F.col("value")).alias("closes"),
+            "value",
+        )
+        for split in sorted(describe(lines, line_end).collect()):
+            splits[urlsplit(split.file).path].append(split)
+    return {file: splits[urlsplit(file).path] for file in headers}
+
+
+def _glance(lines: DataFrame, line_end: str) -> DataFrame:
     line, closes = F.col("value"), F.col("closes")
     if line_end == "\r":
         has_other = line.contains("\n")
@@ -104,36 +114,25 @@ def _describe_splits(lines: DataFrame, line_end: str) -> DataFrame:
         has_other = line.contains("\r") & (before_cr < F.octet_length(line) - 1)
     # Read line by line, a value of nothing but spaces would be skipped as a blank line.
     is_spaces = (line < "!") & ~line.isin("", "\r") & matches(line, r"[\x00-\x20]*+")
-    marked = lines.select(
-        F.input_file_name().alias("file"),
-        (F.input_file_block_start() + F.input_file_block_length()).alias("end"),
-        F.monotonically_increasing_id().alias("place"),
-        _closes_quotes(line).alias("closes"),
-        line,
-    )
-    return marked.groupBy("file", "end").agg(
+    return lines.groupBy("file", "end").agg(
         F.bool_or(has_other).alias("has_other_line_end"),
         F.bool_or(closes.eqNullSafe(False) | is_spaces).alias("needs_context"),
         F.max_by(closes, F.when(closes.isNotNull(), F.col("place"))).alias("ends_closed"),
     )
 
 
-def _closes_quotes(line: Column) -> Column:
-    """True if a line ends outside quotes however it began, and null if it ends as it began.
-
-    Two quotes in a row change nothing. A single one that follows an ordinary character either
-    closes a field or is ordinary itself. The tests run from the cheapest to the dearest.
-    """
-
-    def last_quote_follows_text(text: Column) -> Column:
-        return ~F.concat(F.lit(";"), F.substring_index(text, '"', -2)).contains(';"')
-
-    single = F.replace(line, F.lit('""'), F.lit(""))
-    ends_in_doubt = line.endswith('""') | line.endswith(';"') | (line == '"')
+def _quote_effect(lines: DataFrame, _: str) -> DataFrame:
+    """Whether a split's final state ``depends`` on its first, and the ``turns`` that are added."""
+    line, closes, place = F.col("value"), F.col("closes"), F.col("place")
+    opens, stays_open = (
+        F.when(closes, 0).otherwise(ends_inside_quotes(text)) for text in (line, resumed(line))
+    )
+    effects = lines.where(closes.isNotNull()).select(
+        "file", "end", place, opens.alias("opens"), F.when(opens == stays_open, place).alias("sets")
+    )
     return (
-        F.when(line.endswith('"') & ~ends_in_doubt, True)
-        .when(~line.contains('"'), None)
-        .when(last_quote_follows_text(line), True)
-        .when(~line.contains('""'), False)
-        .when(single.contains('"'), last_quote_follows_text(single))
+        effects.withColumn("last_set", F.max("sets").over(Window.partitionBy("file", "end")))
+        .where(F.col("last_set").isNull() | (place >= F.col("last_set")))
+        .groupBy("file", "end")
+        .agg(F.max("sets").isNull().alias("depends"), F.sum("opens").alias("turns"))
     )

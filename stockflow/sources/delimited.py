@@ -22,7 +22,8 @@ from pyspark.sql.types import StructType
 from stockflow.files import literal_pattern
 from stockflow.functions.text import blank_to_null, matches
 from stockflow.schemas import LONG, TEXT, columns
-from stockflow.sources.csv_shapes import FIELD, Header, find_shapes, read_headers
+from stockflow.sources.csv_quotes import FIELD
+from stockflow.sources.csv_shapes import Header, find_shapes, read_headers
 from stockflow.sources.headers import locate_columns
 from stockflow.sources.long_csv import PIECE, cut_into_pieces
 from stockflow.sources.positions import FILE, FILE_NO, LINE, file_numbers, number_by_position
@@ -53,8 +54,8 @@ def read_csv(
     ``aliases`` gives a column a second header to answer to, and ``position`` names an extra column
     that numbers the rows by file name and line.
 
-    No task reads more than ``split_above`` bytes of one file in one piece, which changes no result.
-    By default that is as much as does not hold the cluster up.
+    A file that would be one task's work is cut into pieces if it has more than ``split_above``
+    bytes, which changes no result. By default that is any file that would hold the cluster up.
     """
     _allow_encoding(spark, encoding)
     headers = read_headers(spark, path, encoding)
@@ -138,9 +139,12 @@ class _Reader:
             self._parse([folder], only, header=header, multiLine=True, lineSep=line_end)
             for only, header in ((f"{PIECE} = 0", True), (f"{PIECE} > 0", False))
         )
+        cells = openings.union(others)
+        if not self.is_placed:
+            return cells
         in_piece = F.row_number().over(Window.partitionBy(FILE_NO, PIECE).orderBy(LINE))
-        cells = openings.union(others).withColumn(LINE, F.col(PIECE).cast(LONG) + in_piece)
-        return cells.drop(FILE).join(numbers, FILE_NO)
+        placed = cells.withColumn(LINE, F.col(PIECE).cast(LONG) + in_piece)
+        return placed.drop(FILE).join(numbers, FILE_NO)
 
     def _names(self) -> list[str]:
         return [_cell(place) for place in range(len(self.header.titles))]

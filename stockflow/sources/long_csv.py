@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.text import matches
 from stockflow.operators.ordered import OrderedGroups
 from stockflow.scratch import scratch_folder
-from stockflow.sources.csv_shapes import FIELD, RECORD
+from stockflow.sources.csv_quotes import RECORD, ends_inside_quotes, resumed
 from stockflow.sources.positions import FILE, FILE_NO
 
 PIECE = "piece"
@@ -30,7 +29,7 @@ def cut_into_pieces(
     """Copy files to a folder partitioned by file and piece, with records ending in ``line_end``.
 
     That is LF or CR. Each piece holds the records that begin in one split of the file. ``PIECE``
-    exceeds the number of records before it, and piece 0 has the header. A quote that is never
+    is the number of line breaks before it, and piece 0 has the header. A quote that is never
     closed raises, because all the rest of the file would become one value.
     """
     line = F.decode(F.col("value").cast("binary"), _BYTES)
@@ -39,11 +38,12 @@ def cut_into_pieces(
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         "value",
-        _ends_inside_quotes(line).alias("opens"),
-        _ends_inside_quotes(_resumed(line)).alias("stays_open"),
+        F.regexp_count(line, F.lit(r"[\r\n]")).alias("breaks"),
+        ends_inside_quotes(line).alias("opens"),
+        ends_inside_quotes(resumed(line)).alias("stays_open"),
     )
     opens, stays_open, turns = F.col("opens"), F.col("stays_open"), F.col("turns")
-    turns_over, size = (opens > stays_open).cast("int"), F.octet_length("value") + 1
+    turns_over, size = (opens > stays_open).cast("int"), F.col("breaks") + 1
     setting = F.when(opens == stays_open, F.struct("end", (opens - turns).alias("state")))
     in_order = (
         OrderedGroups.of(lines, [FILE], ["split", "place"])
@@ -60,7 +60,7 @@ def cut_into_pieces(
     own_piece = F.when(home != F.col("home"), F.col("end") - size)
     placed = in_order.max_before("home", home).max_before(PIECE, own_piece).rows
 
-    continued = F.substr(_with_line_end(_resumed(line), line_end), F.lit(2))
+    continued = F.substr(_with_line_end(resumed(line), line_end), F.lit(2))
     uniform = F.when(begins_record, _with_line_end(line, line_end)).otherwise(continued)
     folder = f"{scratch_folder(spark, 'csv')}/pieces"
     (
@@ -77,15 +77,6 @@ def cut_into_pieces(
     return folder
 
 
-def _resumed(line: Column) -> Column:
-    """A line that starts inside quotes, made to read like the start of a record."""
-    return F.concat(F.lit('"'), line)
-
-
-def _ends_inside_quotes(line: Column) -> Column:
-    return (~matches(line, rf"{FIELD}(?:[;\r\n]{FIELD})*+")).cast("int")
-
-
 def _with_line_end(line: Column, line_end: str) -> Column:
     """Replace the line breaks outside quotes. CRLF becomes two, and so adds a blank line."""
     return F.regexp_replace(line, rf"\G({RECORD})[\r\n]", f"$1{line_end}")

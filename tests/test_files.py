@@ -207,7 +207,9 @@ def test_line_ends_may_change_late_in_a_file(spark, tmp_path, line_end):
     assert_same_rows(counts, [(1, "early", 20_000), (2, "late", 2)])
 
 
-@pytest.mark.parametrize(("cell", "is_split"), [('"a;""b"', True), ('""', True), ('"a\nb"', False)])
+@pytest.mark.parametrize(
+    ("cell", "is_split"), [('"a;""b"', True), ('""', True), ('"a\nb"', False), ('"a\n"', False)]
+)
 def test_a_sound_file_is_read_in_place_and_split_if_it_can_be(spark, tmp_path, cell, is_split):
     (tmp_path / "a.csv").write_bytes(("n;note\n" + f'"1";{cell};\r\n' * 500).encode())
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
