@@ -13,7 +13,7 @@ from stockflow.files import SharedPath, inspect_files
 from stockflow.session import task_count
 
 # Up to this many footers are read sooner than a job would start.
-FOOTERS_WITHOUT_JOB = 200
+FOOTERS_WITHOUT_JOB = 32
 
 
 def require_columns(spark: SparkSession, files: Sequence[str], names: Sequence[str]) -> None:
@@ -25,17 +25,20 @@ def require_columns(spark: SparkSession, files: Sequence[str], names: Sequence[s
             if missing := [name for name in names if name.lower() not in found]:
                 yield f"{file} lacks the columns {missing}"
 
+    def by_arrow(uris: Sequence[str]) -> list[str]:
+        footers = (pq.read_schema(arrow_files.open_file(uri)).names for uri in uris)
+        return list(faults(uris, footers))
+
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            uris = batch["file"].to_pylist()
-            footers = (pq.read_schema(arrow_files.open_file(uri)).names for uri in uris)
-            yield pa.record_batch({"fault": pa.array(faults(uris, footers), pa.string())})
+            yield pa.record_batch({"fault": pa.array(by_arrow(batch[0].to_pylist()), pa.string())})
 
-    if len(files) > FOOTERS_WITHOUT_JOB and arrow_files.can_open(files):
-        listed = spark.createDataFrame(pa.table({"file": files})).repartition(task_count(spark))
-        (fault,) = listed.mapInArrow(check, "fault string").agg({"fault": "min"}).first()
+    if not arrow_files.can_open(files):
+        found = list(faults(files, inspect_files(spark, files, SharedPath.parquet_columns)))
+    elif len(files) <= FOOTERS_WITHOUT_JOB:
+        found = by_arrow(files)
     else:
-        footers = inspect_files(spark, files, SharedPath.parquet_columns)
-        fault = min(faults(files, footers), default=None)
-    if fault:
-        raise ValueError(fault)
+        listed = spark.createDataFrame(pa.table({"file": files})).repartition(task_count(spark))
+        found = [fault for (fault,) in listed.mapInArrow(check, "fault string").take(1)]
+    if found:
+        raise ValueError(found[0])

@@ -33,6 +33,13 @@ def write_csv(file, rows, encoding="utf-8", **dialect):
         csv.writer(stream, delimiter=";", **dialect).writerows(rows)
 
 
+@pytest.fixture(params=["file://", "viewfs://mounts/all"])
+def scheme(request, spark):
+    """The start of a path that Arrow can open, and of one that only Hadoop can."""
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounts.link./all", "file:///")
+    return request.param
+
+
 @pytest.fixture(params=[None, 1], ids=["whole", "split"])
 def read(request, spark, scattered):
     """Reads notes with one task per file, and again with every file cut into small splits."""
@@ -219,6 +226,13 @@ def test_a_sound_file_is_read_in_place_and_split_if_it_can_be(spark, tmp_path, c
         assert notes.count() == 500
 
 
+def test_files_with_odd_names_on_any_file_system(spark, tmp_path, scheme):
+    contents = {"ё 100% [a].csv": b"n;note\n1;a\n", "b+c#.csv": b'n;note\r\n2;"b\n"\r\n'}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(read_csv(spark, f"{scheme}{tmp_path}", NOTES), [(1, "a"), (2, "b\n")])
+
+
 def test_a_header_whose_quote_is_never_closed_fails(spark, tmp_path):
     (tmp_path / "bad.csv").write_text('n;"note\n1;x\n')
     with pytest.raises(ValueError, match="bad.csv has an unpaired quote"):
@@ -233,10 +247,10 @@ def test_an_extract_without_a_column_raises(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize("without_job", [200, 0])
 def test_a_column_that_only_one_file_lacks_raises(
-    spark, awkward, tmp_path, monkeypatch, without_job
+    spark, awkward, tmp_path, monkeypatch, scheme, without_job
 ):
     monkeypatch.setattr("stockflow.sources.footers.FOOTERS_WITHOUT_JOB", without_job)
-    data, table = Extracts(spark, f"{tmp_path}/ё 1"), f"{tmp_path}/ё 1/stored_sales.parquet"
+    data, table = Extracts(spark, f"{scheme}{tmp_path}/ё 1"), f"{tmp_path}/ё 1/stored_sales.parquet"
     awkward.sales.repartition(20).write.partitionBy("expense_type").parquet(table)
     assert data.sales.count() == awkward.sales.count()
     awkward.sales.drop("expense_type", "vsp").limit(1).write.parquet(f"{table}/expense_type=7")
@@ -343,11 +357,9 @@ def test_only_the_needed_parts_of_a_workbook_are_fetched():
     assert file.fetched < len(file.getvalue()) / 50
 
 
-@pytest.mark.parametrize("scheme", ["file://", "viewfs://mounts/all"])
 def test_a_workbook_travels_whole_only_where_tasks_cannot_open_it(
     spark, workbooks, written_plans, scheme
 ):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounts.link./all", "file:///")
     assert read_workbooks(spark, scheme + workbooks, NOTES, "Data").count() == 3
     assert ("content#" in "".join(written_plans)) == scheme.startswith("viewfs")
 
