@@ -91,8 +91,10 @@ def _scan_conditions(plan: JavaObject, mark: str, above: Sequence[str] = ()) ->
     if not children and mark in plan.schema().json():
         yield list(above)
     demands = _items(plan.constraints().toSeq()) if plan.nodeName() == "Filter" else []
+    # A field of a struct is spelled like a column of a table, so only bare columns count.
+    bare = [demand.sql() for demand in demands if demand.height() == 2]
     for child in children:
-        yield from _scan_conditions(child, mark, [demand.sql() for demand in demands])
+        yield from _scan_conditions(child, mark, bare)
     for subquery in _items(plan.subqueries()):
         yield from _scan_conditions(subquery, mark)
 

@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(branch_state)
 STOCK_CHANGES = Layout(
     "stock_changes", columns(vsp=TEXT, balance=CARDS, last_dt=DATE, last_reset_dt=DATE, batch=LONG)
 )
+_BATCHES_PER_REWRITE = 500
 
 
 def branch_stock(
@@ -70,11 +71,12 @@ def _record(changes: Table, changed: DataFrame, batch: int) -> None:
 
     Outdated rows are dropped once more have been appended than the table had at the last such
     rewrite. So it stays within twice its needed size, and each change pays for two rows at most.
+    A long run of tiny batches is rewritten too, or it would leave as many tiny files.
     """
     rows = materialize(changed.withColumn("batch", F.lit(batch)))
     notes = {"kept": 0, "appended": 0} | changes.notes()
     kept, appended = int(notes["kept"]), int(notes["appended"]) + row_count(rows)
-    if appended <= kept:
+    if appended <= kept and batch % _BATCHES_PER_REWRITE:
         changes.append(rows, {"appended": str(appended)})
     else:
         current = last_per_key(changes.read().unionByName(rows), ["vsp"], ["batch"])

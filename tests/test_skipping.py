@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockflow import schemas
 from stockflow.jobs import loads
 from stockflow.jobs.adhoc import Console
+from stockflow.sources.layout import Layout
 from stockflow.sources.skipping import MOST_RANGES, near_keys
 from stockflow.sources.store import Store
 from tests.builders import frame
@@ -78,6 +79,13 @@ def test_derived_days_never_cost_a_row(spark, history, condition):
     assert spark.table("requests").count() == DAYS * PER_DAY
 
 
+def test_a_field_that_is_named_like_the_date_prunes_nothing(spark, store):
+    rows = spark.sql("SELECT DATE '2020-01-01' AS dt, struct(DATE '2021-01-01' AS dt) AS due")
+    table = store.table(Layout("tasks", rows.schema, "dt"))
+    table.create(rows)
+    assert_same_rows(table.read("due.dt >= '2020-06-01'"), rows)
+
+
 def test_a_monthly_table_is_pruned_by_its_dates(spark, tmp_path):
     sales = filled(spark, tmp_path, coarse=True).sales
     files = sales.read("dt = '2020-02-03'").inputFiles()
