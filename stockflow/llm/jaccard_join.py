@@ -19,14 +19,8 @@ from pyspark.sql import functions as F
 
 from stockflow.llm import forest_tiles
 from stockflow.llm.lsh_forest import DEPTH, Forest
-from stockflow.llm.tasks import (
-    Batches,
-    broadcast_if_small,
-    map_batches,
-    map_texts,
-    unused_name,
-    whole_groups,
-)
+from stockflow.llm.sieve import join_sparse
+from stockflow.llm.tasks import Batches, map_batches, map_texts, unused_name, whole_groups
 from stockflow.operators.graphs import connected_components
 from stockflow.operators.joins import join_dimension
 from stockflow.scratch import materialize
@@ -57,39 +51,37 @@ def jaccard_join(
     """
     corpus = _Corpus.signed_by(forest, documents, key, text)
     found = corpus.search(forest_tiles.every_pair(forest_tiles.shared_nodes(corpus.texts, forest)))
-    rows = join_dimension(corpus.digests, corpus.classes(found.rows), ["digest"]).select(
-        "doc_id",
-        F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
-    return found._replace(rows=rows)
+    return found._replace(rows=corpus.members(found.rows))
 
 
-def drop_near_copies(
+def group_near_copies(
     documents: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Keep one row of each class of ``jaccard_join``, the one with the least id, with all columns.
-
-    Of rows that agree in both id and text, any one stays. Texts without words all stay.
+    """The ``doc_id, class_id`` of ``jaccard_join``, for odd rows too, without counting links.
 
-    Links need not be counted here, so a crowded node is first searched block by block, and then
-    only for texts that are not yet in its main class. A mass of near copies costs linear time.
+    A mass of near copies has links in proportion to its square, but costs linear time here.
     """
     corpus = _Corpus.signed_by(forest, documents, key, text)
-    nodes = forest_tiles.shared_nodes(corpus.texts, forest)
-    reports = corpus.search(forest_tiles.within_blocks(nodes)).rows
-    if not (crowded := nodes.where("blocks > 1")).isEmpty():
-        unsettled = forest_tiles.outside_main_class(crowded, _components(reports))
-        reports = reports.unionByName(corpus.search(unsettled).rows)
+    return corpus.members(corpus.connect()).drop("n_links")
+
+
+def drop_near_copies(
+    documents: DataFrame, forest: Forest = Forest(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Keep one row of each class of ``group_near_copies``, that of the least id, with all columns.
 
+    Of rows that agree in both id and text, any one stays. Texts without words all stay. Only the
+    texts that may have a near copy are shuffled.
+    """
+    corpus = _Corpus.signed_by(forest, documents, key, text)
     name = unused_name(documents, "surplus")
-    surplus = materialize(corpus.surplus(reports).select(F.struct("*").alias(name)))
-    same_row = _same_row(F.col(key), F.col(text), F.col(name))
-    single = documents.join(broadcast_if_small(surplus), same_row, "left_anti")
-    repeated_leaders = surplus.where(F.col(name)["leads"])
+    surplus = materialize(corpus.surplus(corpus.connect()).select(F.struct("*").alias(name)))
+    row, entry = _row_of(F.col(key), F.col(text)), F.col(name)
+    single = join_sparse(documents, row, surplus, entry["row"]).where(entry.isNull()).drop(name)
+    repeated_leaders = surplus.where(entry["leads"])
     if repeated_leaders.isEmpty():
         return single
-    repeated = documents.join(broadcast_if_small(repeated_leaders), same_row, "left_semi")
+    repeated = join_sparse(documents, row, repeated_leaders, entry["row"], "inner").drop(name)
     return single.union(repeated.dropDuplicates([key, text]))
 
 
@@ -125,6 +117,25 @@ class _Corpus:
         reports = materialize(map_batches(tiles, partial(_link_tiles, forest), _REPORT))
         return Found(reports, forest.floor, forest.chance(forest.threshold, forest.floor))
 
+    def connect(self) -> DataFrame:
+        """Reports of enough links to join every class.
+
+        A crowded node is searched block by block, and then only for texts outside its main class.
+        """
+        nodes = forest_tiles.shared_nodes(self.texts, self.forest)
+        reports = self.search(forest_tiles.within_blocks(nodes)).rows
+        if (crowded := nodes.where("blocks > 1")).isEmpty():
+            return reports
+        unsettled = forest_tiles.outside_main_class(crowded, _components(reports))
+        return reports.unionByName(self.search(unsettled).rows)
+
+    def members(self, reports: DataFrame) -> DataFrame:
+        return join_dimension(self.digests, self.classes(reports), ["digest"]).select(
+            "doc_id",
+            F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+
     def classes(self, reports: DataFrame) -> DataFrame:
         """``digest, leader, n_links`` for each text that has a link or a copy."""
         links = reports.groupBy("text_no").agg(F.sum("links").alias("links"))
@@ -145,13 +156,13 @@ class _Corpus:
         return led.select("digest", "leader", "n_links")
 
     def surplus(self, reports: DataFrame) -> DataFrame:
-        """``doc_id, digest, leads`` of the rows that do not lead their class or are repeated."""
+        """Each ``row`` that does not lead its class, or ``leads`` it and is repeated."""
         rows = self.digests.groupBy("doc_id", "digest").agg(F.count("*").alias("repeats"))
         leads = F.expr("doc_id <=> leader.doc_id AND digest = leader.digest")
         return (
             join_dimension(rows, self.classes(reports), ["digest"])
             .where(F.col("leader").isNotNull() & (~leads | (F.col("repeats") > 1)))
-            .select("doc_id", "digest", leads.alias("leads"))
+            .select(F.struct("doc_id", "digest").alias("row"), leads.alias("leads"))
         )
 
     def _tiles(self, seats: DataFrame) -> DataFrame:
@@ -159,10 +170,11 @@ class _Corpus:
         numbers = seats.select("text_no").distinct()
         seated = materialize(self.texts.join(numbers, "text_no", "left_semi"))
         wanted = seated.select("text_no", F.struct("doc_id", "digest").alias("wanted"))
-        same_row = _same_row(F.col("doc_id"), F.col("text"), F.col("wanted"))
-        bodies = self.rows.join(broadcast_if_small(wanted), same_row).select("text_no", "text")
+        row = _row_of(F.col("doc_id"), F.col("text"))
         return (
-            bodies.dropDuplicates(["text_no"])
+            join_sparse(self.rows, row, wanted, F.col("wanted"), "inner")
+            .select("text_no", "text")
+            .dropDuplicates(["text_no"])
             .join(seated.select("text_no", "copies", "paths"), "text_no")
             .join(seats, "text_no")
             .repartitionByRange("tile")
@@ -181,6 +193,6 @@ def _components(reports: DataFrame) -> DataFrame:
     return connected_components(edges).toDF("text_no", "component")
 
 
-def _same_row(key: Column, text: Column, entry: Column) -> Column:
-    """Matching on the id as well as the text spreads a mass of copies over the join's tasks."""
-    return key.eqNullSafe(entry["doc_id"]) & (F.md5(text.cast("string")) == entry["digest"])
+def _row_of(key: Column, text: Column) -> Column:
+    """Matching on the id as well as the text spreads a mass of copies over a join's tasks."""
+    return F.struct(key.alias("doc_id"), F.md5(text.cast("string")).alias("digest"))

@@ -6,6 +6,7 @@ pass in vain. That costs time and never changes a result.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,17 @@ def sift(
     return probed.withColumn(name, F.zeroifnull(name).bitwiseAND(bit) != 0)
 
 
-def join_sparse(rows: DataFrame, key: Column, table: DataFrame, table_key: Column) -> DataFrame:
-    """Left-join a narrow table to wide rows, shuffling only those that may have a partner."""
+def join_sparse(
+    rows: DataFrame,
+    key: Column,
+    table: DataFrame,
+    table_key: Column,
+    how: Literal["inner", "left"] = "left",
+) -> DataFrame:
+    """Join a narrow table to wide rows, shuffling only those that may have a partner."""
     name = unused_name(rows, "passes")
     sifted = sift(rows, [key], table.select(table_key.alias("key")), name)
-    joined = sifted.where(F.col(name)).join(table.hint("shuffle_hash"), key == table_key, "left")
-    return joined.unionByName(sifted.where(~F.col(name)), allowMissingColumns=True).drop(name)
+    joined = sifted.where(F.col(name)).join(table.hint("shuffle_hash"), key == table_key, how)
+    if how == "left":
+        joined = joined.unionByName(sifted.where(~F.col(name)), allowMissingColumns=True)
+    return joined.drop(name)

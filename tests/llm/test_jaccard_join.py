@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.llm.forest_tiles import outside_main_class, within_blocks
-from stockflow.llm.jaccard_join import drop_near_copies, jaccard_join
+from stockflow.llm.jaccard_join import drop_near_copies, group_near_copies, jaccard_join
 from stockflow.llm.lsh_forest import DEPTH, Forest
 from tests.builders import configured
 from tests.compare import assert_same_rows
@@ -67,6 +67,14 @@ def test_skipping_pairs_within_a_class_changes_no_class(spark, texts, monkeypatc
     assert_same_rows(kept, {(leader,) for _, leader, _ in by_every_pair(texts)})
 
 
+def test_a_mass_of_near_copies_is_one_class(spark):
+    mass = F.concat(F.lit(prose("mass", 90)), F.lit(" tail"), F.col("id").cast("string"))
+    rows = spark.range(3_000).select(F.col("id").alias("doc_id"), mass.alias("text"))
+    others = documents(spark, (-1, prose("other", 90)), (-2, None))["doc_id", "text"]
+    sizes = group_near_copies(rows.union(others)).groupBy("class_id").count()
+    assert_same_rows(sizes, [(0, 3_000), (-1, 1), (-2, 1)])
+
+
 def test_a_mass_of_near_copies_takes_seats_in_proportion_to_its_size(spark):
     nodes = spark.range(5_000).selectExpr(
         "id AS text_no", "0L AS node", "0 AS tree", "BIGINT(NULL) AS packed_with"

@@ -11,6 +11,7 @@ import stockflow
 from stockflow.llm import queries
 from stockflow.queries.definitions import definition
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.llm.corpora import documents, prose
 
 LEADING_COLUMNS = {
     queries.personal_data: "doc_id n_email n_ip n_card n_phone base_sha256:string spans:string",
@@ -43,6 +44,26 @@ def test_every_row_gets_one_complete_result(spark, request, query, corpus):
     assert not any(value is None for row in rows for value in row[1:])
 
 
+def test_a_text_of_over_a_megabyte_is_read_to_its_end(spark, odd_corpus, tmp_path):
+    # The address and the password are made up.
+    ending = f"\njo@example.org password=hunter22 {prose(10, 32)}"
+    text = "\n".join(prose(("long", line), 100) for line in range(2_500)) + ending
+    rows = [(1, text, "north", "s"), (2, text + " more", "north", "s")]
+    table = documents(spark, *rows, names="doc_id text lang source")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("benchmark", "labels"):
+        queries.read_table(spark, odd_corpus, name).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    def second(query):
+        return query(spark, str(tmp_path)).where("doc_id = 2").first()
+
+    assert len(text) > 2**20
+    assert second(queries.personal_data).n_email == second(queries.secrets).n_assign == 1
+    assert second(queries.benchmark_leaks).contaminated
+    assert second(queries.line_quality).n_words == len(text.split()) + 1
+    assert second(queries.repeated_passages).text == "more"
+
+
 @pytest.mark.parametrize("corpus", ["sample_folder", "odd_corpus", "empty_corpus"])
 @pytest.mark.parametrize("name", sorted(file.stem for file in SQL.glob("*.sql")))
 def test_query_matches_its_sql(spark, request, name, corpus):
