@@ -11,7 +11,7 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
-from stockflow.llm.page_regions import ARTICLE, named_regions
+from stockflow.llm.page_regions import INLINE_FURNITURE, named_regions
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -105,7 +105,7 @@ class _Builder:
     def _add_inline(self, tag: str, closing: bool, attributes: str) -> None:
         """Open and close the outermost piece of inline furniture, and count its like within it."""
         if not self._open_by_tag[tag]:
-            is_furniture = named_regions(tag, attributes).sure & ~ARTICLE
+            is_furniture = named_regions(tag, attributes).sure & INLINE_FURNITURE
             if is_furniture and not closing and not _is_void(tag, attributes):
                 self.end_block()
                 self._push(tag, attributes)

@@ -27,6 +27,8 @@ REGIONS = {
     "unseen": ("svg canvas object video audio", "hidden"),
 }
 ARTICLE, HEADER, _UNSEEN = (1 << list(REGIONS).index(n) for n in ("article", "header", "unseen"))
+# What can stand within a line of a story without being part of it.
+INLINE_FURNITURE = sum(1 << list(REGIONS).index(n) for n in ("sidebar", "advert", "unseen"))
 _TAG_REGIONS, _WORD_REGIONS = (
     {name: 1 << bit for bit, names in enumerate(column) for name in names.split()}
     for column in zip(*REGIONS.values())
@@ -67,10 +69,11 @@ def named_regions(tag: str, attributes: str) -> Regions:
     names = [] if tag in ("html", "body") else " ".join(_NAMING.findall(attributes)).split()
     for name in names:
         words = [word.lower() for word in _NAME_WORD.findall(name)]
+        is_whole = all(word in _WORD_REGIONS or word in LAYOUT_WORDS for word in words)
+        may_be_topic = all(word in EVERYDAY_WORDS or word == "section" for word in words)
         for word in filter(_WORD_REGIONS.get, words):
             region, is_everyday = _WORD_REGIONS[word], word in EVERYDAY_WORDS
-            is_whole = all(other in _WORD_REGIONS or other in LAYOUT_WORDS for other in words)
-            if region == ARTICLE or is_whole and not set(words) <= {*EVERYDAY_WORDS, "section"}:
+            if region == ARTICLE or is_whole and not may_be_topic:
                 sure |= region
             elif is_everyday or region == _UNSEEN:
                 weak |= region

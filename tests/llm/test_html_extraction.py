@@ -51,8 +51,9 @@ def extracted(spark, field, pages):
         ('<div title="a>b" it\'s>1 < 2 <3</span></p></div>after', ["1 < 2 <3", "after"]),
         ("text<script>never closed", ["text"]),
         ("&#" + "9" * 5_000 + ";<div", ["\N{REPLACEMENT CHARACTER}"]),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_leaf_blocks(page, blocks):
     assert [text for _, text, _ in parse_page(page).blocks] == blocks
