@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from stockflow.files import SharedPath
 
+_FEW_FILES = 8
+
 _made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
 _counted_in_writing: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
 
@@ -72,14 +74,13 @@ def materialize_clustered(rows: DataFrame, column: str) -> DataFrame:
     They are written as buckets, from which the planner learns that a window or an aggregate by
     that column needs no shuffle. The catalog entry that buckets require is gone on return.
     """
-    spark, name = rows.sparkSession, f"stockflow_scratch_{uuid4().hex}"
     settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    writer = rows.write.bucketBy(min(int(spark.conf.get(key)) for key in settings), column)
-    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark, 'rows')}/data")
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    buckets = min(int(rows.sparkSession.conf.get(key)) for key in settings)
+    written = _write_buckets(rows, column, buckets)
+    # Even an empty bucket costs a task in every later stage, so a few files are copied once more.
+    files = max(len(written.inputFiles()), 1)
+    is_sparse = files <= _FEW_FILES and buckets > 4 * _FEW_FILES
+    return _write_buckets(written, column, 2 * files - 1) if is_sparse else written
 
 
 def known_count(rows: DataFrame) -> int | None:
@@ -121,6 +122,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _write_buckets(rows: DataFrame, column: str, buckets: int) -> DataFrame:
+    spark, name = rows.sparkSession, f"stockflow_scratch_{uuid4().hex}"
+    folder = f"{scratch_folder(spark, 'rows')}/data"
+    rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=folder)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def _recording() -> Iterator[list[SharedPath]]:
     outer = _made_in_scope.set(made := [])

@@ -13,7 +13,7 @@ from stockflow.plans.ledger import build_ledger
 from stockflow.plans.sales import sales_batch
 from stockflow.queries.catalog import QUERIES
 from stockflow.sources.store import Store
-from tests.builders import plan_of
+from tests.builders import configured, plan_of
 from tests.metrics import measured
 
 PAIRWISE_OR_PYTHON = "CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow"
@@ -95,3 +95,10 @@ def test_rows_are_shuffled_once_however_many_running_aggregates_follow(spark, sc
         ordered.max_before("before", F.col("number")).rows.write.save(None, "noop", "append")
     assert 40_000 <= work.rows_shuffled < 40_200
     assert not spark.catalog.listTables(pattern="stockflow_scratch*")
+
+
+def test_a_few_ordered_rows_take_few_tasks_in_a_session_with_many(spark):
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        numbered = OrderedGroups.of(spark.range(50), [], ["id"]).row_number("number").rows
+        placed = numbered.select("number", F.spark_partition_id()).collect()
+    assert sorted(placed) == [(number, 0) for number in range(1, 51)]
