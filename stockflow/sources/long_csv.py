@@ -29,7 +29,7 @@ def cut_into_pieces(
     """Copy files to a folder partitioned by file and piece, with records ending in ``line_end``.
 
     That is LF or CR. Each piece holds the records that begin in one split of the file. ``PIECE``
-    is the number of line breaks before it, and piece 0 has the header. A quote that is never
+    grows at least as the records before it do, and piece 0 has the header. A quote that is never
     closed raises, because all the rest of the file would become one value.
     """
     line = F.decode(F.col("value").cast("binary"), _BYTES)
@@ -38,37 +38,36 @@ def cut_into_pieces(
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         "value",
-        F.regexp_count(line, F.lit(r"[\r\n]")).alias("breaks"),
+        F.regexp_count(line, F.lit(r"[^\r\n]++")).alias("most_records"),
         ends_inside_quotes(line).alias("opens"),
         ends_inside_quotes(resumed(line)).alias("stays_open"),
     )
-    opens, stays_open, turns = F.col("opens"), F.col("stays_open"), F.col("turns")
-    turns_over, size = (opens > stays_open).cast("int"), F.col("breaks") + 1
-    setting = F.when(opens == stays_open, F.struct("end", (opens - turns).alias("state")))
+    opens, stays_open, total = F.col("opens"), F.col("stays_open"), F.col("total")
+    # One total serves twice: it grows with the records, and is odd after an odd number of turns.
+    step = 2 * F.col("most_records") + (opens > stays_open).cast("int")
+    setting = F.when(opens == stays_open, F.struct("total", (opens - total).alias("state")))
     in_order = (
         OrderedGroups.of(lines, [FILE], ["split", "place"])
-        .running_sum("end", size)
-        .running_sum("turns", turns_over)
+        .running_sum("total", step)
         .max_before("last_set", setting)
     )
-    begins_record = (F.zeroifnull("last_set.state") + turns - turns_over) % 2 == 0
-    left_open = F.max_by(F.when(begins_record, opens).otherwise(stays_open), "end").alias("open")
+    begins_record = (F.zeroifnull("last_set.state") + total - step) % 2 == 0
+    left_open = F.max_by(F.when(begins_record, opens).otherwise(stays_open), total).alias("open")
     if broken := in_order.rows.groupBy(FILE).agg(left_open).where("open = 1").first():
         raise ValueError(f"{broken[FILE]} has an unpaired quote")
-    # Blank lines begin no piece, so the first piece reaches the header.
-    home = F.when(begins_record & line.rlike(r"[^\r\n]"), F.col("split"))
-    own_piece = F.when(home != F.col("home"), F.col("end") - size)
-    placed = in_order.max_before("home", home).max_before(PIECE, own_piece).rows
+    # The greatest of these is the first record of the latest split that has one.
+    opening = F.when(begins_record, F.struct("split", (step - total).alias("negated")))
+    placed = in_order.max_before("opening", opening).rows
 
     continued = F.substr(_with_line_end(resumed(line), line_end), F.lit(2))
     uniform = F.when(begins_record, _with_line_end(line, line_end)).otherwise(continued)
     folder = f"{scratch_folder(spark, 'csv')}/pieces"
     (
-        placed.withColumn(PIECE, F.coalesce(own_piece, PIECE, F.lit(0)))
+        placed.withColumn(PIECE, -F.zeroifnull(F.greatest(opening, "opening")["negated"]))
         .withColumn("value", F.encode(uniform, _BYTES).cast("string"))
         .join(file_numbers, FILE)
         .repartition(FILE_NO, PIECE)
-        .sortWithinPartitions(FILE_NO, PIECE, "end")
+        .sortWithinPartitions(FILE_NO, PIECE, "split", "place")
         .select(FILE_NO, PIECE, "value")
         .write.partitionBy(FILE_NO, PIECE)
         .option("maxRecordsPerFile", 0)
