@@ -21,18 +21,22 @@ _LEAST_LOAD = 1_000
 _SMALL_NODES_PER_BLOCK = 8
 
 
+def load() -> Column:
+    """How many blocks a group of texts fills."""
+    return F.sum(F.greatest("shingles", F.lit(_LEAST_LOAD))) / BLOCK_SHINGLES
+
+
 def shared_nodes(texts: DataFrame, forest: Forest) -> DataFrame:
     """One row for each text in each node at the forest's floor that holds more than one."""
     prefix = F.shiftrightunsigned("path", LABEL_BITS * (DEPTH - forest.floor))
     entries = texts.select("text_no", "shingles", F.posexplode("paths").alias("tree", "path"))
     entries = entries.withColumn("node", F.xxhash64("tree", prefix))
-    load = F.sum(F.greatest("shingles", F.lit(_LEAST_LOAD))) / BLOCK_SHINGLES
     shared = materialize(
         entries.groupBy("node")
         .agg(
-            F.when(load <= 1 / _SMALL_NODES_PER_BLOCK, F.min("text_no")).alias("packed_with"),
+            F.when(load() <= 1 / _SMALL_NODES_PER_BLOCK, F.min("text_no")).alias("packed_with"),
             F.count("*").alias("texts"),
-            F.least(F.ceil(load), F.count("*")).alias("blocks"),
+            F.least(F.ceil(load()), F.count("*")).alias("blocks"),
         )
         .where("texts > 1")
     )
@@ -72,6 +76,16 @@ def outside_main_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return _seats(unsettled, own, others)
 
 
+def across_cliques(nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """Seats in which any two texts of a node meet, unless both are of its largest clique."""
+    nodes = materialize(nodes)
+    touched = nodes.join(members, "text_no").groupBy("node").agg(F.count("*").alias("members"))
+    marked = join_dimension(nodes, materialize(touched), ["node"])
+    has_pair = F.zeroifnull("members") > 1
+    spared = outside_main_class(marked.where(has_pair), members.toDF("text_no", "component"))
+    return every_pair(marked.where(~has_pair)).union(spared)
+
+
 def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("text_no", "node"), blocks)
 

@@ -6,6 +6,8 @@
 3. The search starts from whole paths and shortens the matched prefix label by label, verifying
    each new pair exactly, down to the depth at which every single link has the target recall.
 4. Tasks report counts and a spanning forest instead of pairs; its components are the classes.
+
+In a crowded node, the pairs of a tight mass are proven linked all at once (``cliques``).
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm import forest_tiles
+from stockflow.llm import cliques, forest_tiles
 from stockflow.llm.lsh_forest import DEPTH, Forest
 from stockflow.llm.sieve import join_sparse
-from stockflow.llm.tasks import Batches, map_batches, map_texts, unused_name, whole_groups
+from stockflow.llm.tasks import Batches, as_column, map_batches, map_texts, unused_name, whole_groups
 from stockflow.operators.graphs import connected_components
 from stockflow.operators.joins import join_dimension
 from stockflow.scratch import materialize
@@ -48,9 +50,12 @@ def jaccard_join(
     hashes. A text of fewer words than a shingle is one shingle. A null text, or one without words,
     is linked to nothing. A similarity equal to the threshold is a link. Repeated rows are copies
     like any others, null ids rank last, and an empty table gives an empty result.
+
+    A mass of texts that all lie close to one wording costs linear time. A looser text among them
+    is compared with each of the others.
     """
     corpus = _Corpus.signed_by(forest, documents, key, text)
-    found = corpus.search(forest_tiles.every_pair(forest_tiles.shared_nodes(corpus.texts, forest)))
+    found = corpus.count_links()
     return found._replace(rows=corpus.members(found.rows))
 
 
@@ -108,12 +113,25 @@ class _Corpus:
         )
         return cls(forest, rows, signed.select("doc_id", "digest"), texts)
 
-    def search(self, seats: DataFrame) -> Found:
-        """Verify all pairs that meet at the floor or deeper.
-
-        The chance that a link is found thus depends on its own similarity, never on other texts.
+    def count_links(self) -> Found:
+        """Reports of all links: those within cliques by proof, and the others pair by pair."""
+        nodes = forest_tiles.shared_nodes(self.texts, self.forest)
+        if (crowded := nodes.where(F.col("texts") > cliques.MASS_TEXTS)).isEmpty():
+            return self.search(forest_tiles.every_pair(nodes))
+        tiles = self._tiles(materialize(cliques.seats_with_voters(crowded, self.texts)))
+        prove = partial(cliques.prove, self.forest)
+        members = materialize(map_batches(tiles, prove, cliques.MEMBER))
+        seats = forest_tiles.across_cliques(nodes, members).join(members, "text_no", "left")
+        found = self.search(seats, F.coalesce("clique", "text_no"))
+        return found._replace(rows=found.rows.unionByName(cliques.reports(members, self.texts)))
+
+    def search(self, seats: DataFrame, clique: Column | str = "text_no") -> Found:
+        """Verify all pairs that meet at the floor or deeper and differ in ``clique``.
+
+        No other text can thus lower the chance that a link is found.
         """
-        forest, tiles = self.forest, self._tiles(materialize(seats))
+        forest = self.forest
+        tiles = self._tiles(materialize(seats)).withColumn("clique", as_column(clique))
         reports = materialize(map_batches(tiles, partial(_link_tiles, forest), _REPORT))
         return Found(reports, forest.floor, forest.chance(forest.threshold, forest.floor))
 

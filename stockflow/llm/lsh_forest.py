@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from stockflow.llm.arrays import distinct, mix, offsets, owners, ranges, run_starts, slices
+from stockflow.llm.arrays import distinct, mix, offsets, owners, ranges, run_starts, slices, sums
 from stockflow.llm.lexical import Characters
 
 DEPTH = 8
@@ -63,13 +63,13 @@ class Forest:
         """Verify the pairs of some whole tiles whose longest common prefix has exactly this depth.
 
         Pairs stay in the task. Each linked member reports how many rows it is linked to, and one
-        member that it is connected with.
+        member that it is connected with. Two members of one ``clique`` are not compared.
         """
         numbers, copies = members["text_no"].to_numpy(), members["copies"].to_numpy()
         links = np.zeros(len(members), np.int64)
         roots, sets = np.arange(len(members)), None
         for left, right in self._candidates(members, depth):
-            sets = sets or _ShingleSets(*self.shingles(members["text"].to_pylist()))
+            sets = sets or ShingleSets(*self.shingles(members["text"].to_pylist()))
             similarity = sets.similarity(left, right)
             linked = similarity >= self.threshold
             left, right = left[linked], right[linked]
@@ -88,6 +88,7 @@ class Forest:
         paths = members["paths"].combine_chunks().flatten().to_numpy()
         paths = paths.view(np.uint64).reshape(-1, self.trees)
         sides, seated = members["side"].to_numpy(), members["trees"].to_numpy()
+        cliques = members["clique"].to_numpy()
         member, tree = np.nonzero(seated[:, None] >> np.arange(self.trees) & 1)
         tile, path = members["tile"].to_numpy()[member], paths[member, tree]
         order = np.lexsort((path, tree, tile))
@@ -106,14 +107,14 @@ class Forest:
             places = by_member[part]
             own = np.repeat(places, partners[places])
             left, right = member[own], member[ranges(child_ends[places], partners[places])]
-            facing = sides[left] + sides[right] == 0
+            facing = (sides[left] + sides[right] == 0) & (cliques[left] != cliques[right])
             own, left, right = own[facing], left[facing], right[facing]
             owned = (paths[left] ^ paths[right]).argmin(1) == tree[own]
             if owned.any():
                 yield left[owned], right[owned]
 
 
-class _ShingleSets:
+class ShingleSets:
     """The distinct shingles of some texts, numbered densely so that a set fits a table of flags."""
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray):
@@ -137,6 +138,16 @@ class _ShingleSets:
         common = np.concatenate(shared)
         return common / (self._sizes[left] + self._sizes[right] - common)
 
+    def assured_similarity(self, voters: np.ndarray) -> np.ndarray:
+        """A figure for each text, such that any two are as similar as the lesser of theirs or more.
+
+        It comes from comparing each with the shingles that most voters have (see ``cliques``).
+        """
+        votes = self._shingles[ranges(self._bounds[voters], self._sizes[voters])]
+        pivot = 2 * np.bincount(votes, minlength=len(self._flags)) > len(voters)
+        size, common = pivot.sum(), sums(pivot[self._shingles], self._bounds)
+        return (size - 2 * (size - common)) / (size + 2 * (self._sizes - common))
+
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Point every member at the least member that it is connected with."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.forest_tiles import outside_main_class, within_blocks
 from stockflow.llm.jaccard_join import drop_near_copies, group_near_copies, jaccard_join
-from stockflow.llm.lsh_forest import DEPTH, Forest
+from stockflow.llm.lsh_forest import DEPTH, Forest, ShingleSets
 from tests.builders import configured
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, edited, numbered, prose, with_clashing_columns
@@ -52,6 +52,13 @@ def crowded(monkeypatch, shuffled_joins, salted):
     monkeypatch.setattr("stockflow.llm.tasks.BROADCAST_ROWS", -1)
 
 
+@pytest.fixture
+def massed(monkeypatch):
+    """Makes four texts a mass, and twenty fill a block."""
+    monkeypatch.setattr("stockflow.llm.cliques.MASS_TEXTS", 3)
+    monkeypatch.setattr("stockflow.llm.forest_tiles.BLOCK_SHINGLES", 20_000)
+
+
 @pytest.mark.parametrize("conditions", ["spark", "crowded"])
 def test_classes_and_links_equal_those_of_every_pair(spark, request, texts, conditions):
     request.getfixturevalue(conditions)
@@ -61,6 +68,34 @@ def test_classes_and_links_equal_those_of_every_pair(spark, request, texts, cond
     assert (result.depth, result.recall >= 0.9999) == (Forest().floor, True)
 
 
+def test_proven_and_compared_links_add_up_to_those_of_every_pair(spark, texts, massed):
+    cousin = edited(prose("family", 150), "cousin", 3)
+    cousins = [edited(cousin, n, n % 3) for n in range(40)]
+    everything = [*texts, *cousins, *texts[:9], *[cousins[1]] * 3]
+    result = jaccard_join(numbered(spark, everything).repartition(3))
+    assert_same_rows(result.rows, by_every_pair(everything))
+
+
+@pytest.mark.parametrize("voters", [[0], [1, 2], [1, 2, 3, 6, 7], [4, 75, 100]])
+def test_no_pair_is_less_similar_than_assured(texts, voters):
+    worded = [text for text in texts if shingles(text)]
+    assured = ShingleSets(*Forest().shingles(worded)).assured_similarity(np.array(voters))
+    sets = [*map(shingles, worded)]
+    for a, b in combinations(range(len(worded)), 2):
+        assert similarity(sets[a], sets[b]) >= min(assured[a], assured[b])
+
+
+def test_the_links_of_a_tight_mass_are_counted_without_comparing_a_pair(spark):
+    class Guarded(Forest):
+        def link(self, members, depth):
+            raise AssertionError("Pairs were compared")
+
+    mass = [edited(prose("mass", 120), n, 1) for n in range(2_000)]
+    result = jaccard_join(numbered(spark, [*mass, mass[0], prose("other", 120)]), Guarded())
+    sizes = result.rows.groupBy("class_id", "n_links").count()
+    assert_same_rows(sizes, [(0, 2_000, 2_001), (2_001, 0, 1)])
+
+
 def test_skipping_pairs_within_a_class_changes_no_class(spark, texts, monkeypatch):
     monkeypatch.setattr("stockflow.llm.forest_tiles.BLOCK_SHINGLES", 1_000)
     kept = drop_near_copies(numbered(spark, texts)).select("doc_id")
