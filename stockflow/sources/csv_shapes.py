@@ -7,11 +7,11 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from contextlib import closing
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockflow.files import SharedPath, inspect_files, literal_pattern
@@ -49,18 +49,25 @@ def read_headers(spark: SparkSession, path: str, encoding: str) -> dict[str, Hea
 def find_shapes(spark: SparkSession, headers: Mapping[str, Header]) -> dict[str, Shape]:
     """Look at all lines of the files, in splits, at a fraction of the cost of parsing them.
 
-    Raises ``ValueError`` for a plain file with a quote that is never closed.
+    Quotes are traced only through the files in which a glance at each line leaves it open whether
+    the last one is closed, or whether a line end of another kind lies inside a value. Raises
+    ``ValueError`` for a quote that is never closed.
     """
     shapes, doubtful = {}, {}
     for file, splits in _by_split(spark, headers, _glance).items():
-        is_plain = not any(split.has_other_line_end for split in splits)
-        is_flat = is_plain and not any(split.needs_context for split in splits)
-        shapes[file] = Shape(splits[-1].end, is_plain, is_flat)
+        has_other = any(split.has_other_line_end for split in splits)
+        is_flat = not has_other and not any(split.needs_context for split in splits)
+        shapes[file] = Shape(splits[-1].end, True, is_flat)
         endings = [split.ends_closed for split in splits if split.ends_closed is not None]
-        if is_plain and endings[-1:] == [False]:
+        if has_other or endings[-1:] == [False]:
             doubtful[file] = headers[file]
-    for file, splits in _by_split(spark, doubtful, _quote_effect).items():
-        if reduce(lambda state, split: state * split.depends + split.turns, splits, 0) % 2:
+    for file, splits in _by_split(spark, doubtful, _trace_quotes).items():
+        is_open = False
+        for split in splits:
+            is_open, is_misread = split.from_inside if is_open else split.from_outside
+            if is_misread:
+                shapes[file] = replace(shapes[file], is_plain=False)
+        if is_open:
             raise ValueError(f"{unquote(file)} has an unpaired quote")
     return shapes
 
@@ -107,32 +114,57 @@ def _by_split(
 
 def _glance(lines: DataFrame, line_end: str) -> DataFrame:
     line, closes = F.col("value"), F.col("closes")
-    if line_end == "\r":
-        has_other = line.contains("\n")
-    else:
-        before_cr = F.octet_length(F.substring_index(line, "\r", 1))
-        has_other = line.contains("\r") & (before_cr < F.octet_length(line) - 1)
     # Read line by line, a value of nothing but spaces would be skipped as a blank line.
     is_spaces = (line < "!") & ~line.isin("", "\r") & matches(line, r"[\x00-\x20]*+")
     return lines.groupBy("file", "end").agg(
-        F.bool_or(has_other).alias("has_other_line_end"),
+        F.bool_or(_has_other_line_end(line, line_end)).alias("has_other_line_end"),
         F.bool_or(closes.eqNullSafe(False) | is_spaces).alias("needs_context"),
         F.max_by(closes, F.when(closes.isNotNull(), F.col("place"))).alias("ends_closed"),
     )
 
 
-def _quote_effect(lines: DataFrame, _: str) -> DataFrame:
-    """Whether a split's final state ``depends`` on its first, and the ``turns`` that are added."""
-    line, closes, place = F.col("value"), F.col("closes"), F.col("place")
-    opens, stays_open = (
-        F.when(closes, 0).otherwise(ends_inside_quotes(text)) for text in (line, resumed(line))
-    )
+def _trace_quotes(lines: DataFrame, line_end: str) -> DataFrame:
+    """Whether a split ends inside quotes and whether it is misread, for both ways it may begin.
+
+    A line leaves that state as it was, turns it over or sets it. Only these effects are shuffled.
+    """
+    line = F.col("value")
+    has_other = _has_other_line_end(line, line_end)
+    closes = F.when(has_other, False).otherwise(F.col("closes"))
+
+    def effect(text: Column) -> Column:
+        is_open = F.when(closes, 0).otherwise(ends_inside_quotes(text))
+        is_misread = has_other & _is_misread(text, line_end)
+        return F.struct(is_open.alias("open"), is_misread.alias("misread"))
+
     effects = lines.where(closes.isNotNull()).select(
-        "file", "end", place, opens.alias("opens"), F.when(opens == stays_open, place).alias("sets")
+        "file", "end", "place", effect(line).alias("outside"), effect(resumed(line)).alias("inside")
     )
-    return (
-        effects.withColumn("last_set", F.max("sets").over(Window.partitionBy("file", "end")))
-        .where(F.col("last_set").isNull() | (place >= F.col("last_set")))
-        .groupBy("file", "end")
-        .agg(F.max("sets").isNull().alias("depends"), F.sum("opens").alias("turns"))
+    in_split = Window.partitionBy("file", "end").orderBy("place")
+    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, turns = F.col("outside.open"), F.col("inside.open"), F.col("turns")
+    traced = effects.withColumn("turns", F.count_if(opens > stays_open).over(before)).withColumn(
+        "last_set", F.last(F.when(opens == stays_open, opens + turns), True).over(before)
     )
+
+    def outcome(first: int) -> Column:
+        begins_inside = (F.coalesce("last_set", F.lit(first)) + turns) % 2 == 1
+        own = F.when(begins_inside, F.col("inside")).otherwise(F.col("outside"))
+        return F.struct(F.max_by(own["open"], "place"), F.bool_or(own["misread"]))
+
+    outcomes = outcome(0).alias("from_outside"), outcome(1).alias("from_inside")
+    return traced.groupBy("file", "end").agg(*outcomes)
+
+
+def _has_other_line_end(line: Column, line_end: str) -> Column:
+    if line_end == "\r":
+        return line.contains("\n")
+    before_cr = F.octet_length(F.substring_index(line, "\r", 1))
+    return line.contains("\r") & (before_cr < F.octet_length(line) - 1)
+
+
+def _is_misread(line: Column, line_end: str) -> Column:
+    """Whether a record ends within a line, or a value ends in a CR that would pass for a CRLF's."""
+    if line_end == "\r":
+        return line.rlike(rf"\A{RECORD}\n")
+    return line.contains('\r"') | line.rlike(rf"\A{RECORD}\r(?!\z)")
