@@ -23,6 +23,11 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
+def sql_string(text: str) -> str:
+    """A text as a literal of Spark's SQL. Unescaped, ``${...}`` would be replaced by a setting."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text fits the pattern. Unlike ``$``, this rejects a final line break."""
     return text.rlike(rf"\A(?:{pattern})\z")

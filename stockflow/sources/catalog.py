@@ -11,6 +11,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockflow.functions.text import sql_string
 from stockflow.sources.layout import UNDATED, WRITE_ID
 from stockflow.sources.versions import Version
 
@@ -23,12 +24,12 @@ def read_by_catalog(spark: SparkSession, location: str, version: Version) -> Dat
     name = f"stockflow_{identity[:24]}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({schema.toNullable().toDDL()}) USING parquet"
-        f" PARTITIONED BY ({WRITE_ID}, `{period}`) LOCATION {_quoted(f'{location}/data')}"
+        f" PARTITIONED BY ({WRITE_ID}, `{period}`) LOCATION {sql_string(f'{location}/data')}"
     )
     known = {f"data/{folder}" for (folder,) in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if new := [_partition(folder, period) for folder in version.folders if folder not in known]:
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
-    current = ", ".join(map(_quoted, version.folders))
+    current = ", ".join(map(sql_string, version.folders))
     day = f"coalesce(string(`{period}`), '{UNDATED}')"
     folder = f"concat('data/{WRITE_ID}=', {WRITE_ID}, '/{period}=', {day})"
     return spark.table(name).where(f"{folder} IN ({current})")
@@ -36,9 +37,5 @@ def read_by_catalog(spark: SparkSession, location: str, version: Version) -> Dat
 
 def _partition(folder: str, period: str) -> str:
     write, day = (level.partition("=")[2] for level in folder.split("/")[1:])
-    value = "NULL" if day == UNDATED else _quoted(day)
-    return f"PARTITION ({WRITE_ID} = {_quoted(write)}, `{period}` = {value})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    value = "NULL" if day == UNDATED else sql_string(day)
+    return f"PARTITION ({WRITE_ID} = {sql_string(write)}, `{period}` = {value})"

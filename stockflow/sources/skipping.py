@@ -9,14 +9,18 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from stockflow.functions.text import sql_string
 from stockflow.schemas import INT
 from stockflow.sources.layout import Layout
 
 Query = Callable[[DataFrame], DataFrame]
 
 MOST_RANGES = 64
+MOST_NAMED_KEYS = 2_000
+# A row group is then read in vain for one in fifty of the largest batches of named keys.
+_FALSE_HITS_PER_KEY = 0.00001
 # How many of their last characters the keys of one range may differ in, from all to none.
 _DIFFERING = (2**30, 24, 16, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 0)
 _BOUND = re.compile(
@@ -28,7 +32,7 @@ def bloom_filter_options(key: str) -> dict[str, object]:
     """Writer options that give each row group a Bloom filter of a column, sized to its rows."""
     return {
         f"parquet.bloom.filter.enabled#{key}": True,
-        f"parquet.bloom.filter.fpp#{key}": 0.001,
+        f"parquet.bloom.filter.fpp#{key}": _FALSE_HITS_PER_KEY,
         f"parquet.bloom.filter.candidates.number#{key}": 10,
         "parquet.bloom.filter.adaptive.enabled": True,
     }
@@ -37,9 +41,9 @@ def bloom_filter_options(key: str) -> dict[str, object]:
 def near_keys(keys: DataFrame) -> Column:
     """A condition that all values of a table's one column meet, and that Parquet can evaluate.
 
-    Up to ``MOST_RANGES`` keys are named one by one, so Bloom filters find them wherever they lie.
-    More are covered by that many ranges of keys that begin alike. Ids grow with time, so the
-    statistics of files and pages then rule out what lies between a stray old id and the new ones.
+    The keys are covered by up to ``MOST_RANGES`` ranges of keys that begin alike. Ids grow with
+    time, so the statistics of files and pages rule out what lies between a stray old id and the new
+    ones. Up to ``MOST_NAMED_KEYS`` are also named, so Bloom filters find them wherever they lie.
     """
     (name,) = keys.columns
     key, text = F.col(name), F.col(name).cast("string")
@@ -49,8 +53,9 @@ def near_keys(keys: DataFrame) -> Column:
         .groupBy("_differing", F.left(text, F.length(text) - F.col("_differing")))
         .agg(F.min(key), F.max(key))
     )
-    # This is enough to reach into the first cover that has too many ranges.
-    coarsest = ranges.orderBy(F.desc("_differing")).take(len(_DIFFERING) * MOST_RANGES + 1)
+    # Keys that are few enough to be named have fewer ranges than this in all their covers.
+    most = len(_DIFFERING) * MOST_NAMED_KEYS + 1
+    coarsest = ranges.orderBy(F.desc("_differing")).take(most)
     covers = defaultdict(list)
     for differing, _, low, high in coarsest:
         covers[differing].append((low, high))
@@ -59,7 +64,11 @@ def near_keys(keys: DataFrame) -> Column:
         if len(cover) > MOST_RANGES:
             break
         finest = cover
-    return _any_of([key == low if low == high else key.between(low, high) for low, high in finest])
+    near = _any_of([key == low if low == high else key.between(low, high) for low, high in finest])
+    named = [whole for differing, whole, *_ in coarsest if differing == 0]
+    if len(coarsest) < most and MOST_RANGES < len(named) <= MOST_NAMED_KEYS:
+        return near & _among(keys.schema[name], named)
+    return near
 
 
 def days_needed(spark: SparkSession, layout: Layout, query: Query) -> tuple[date, date] | None:
@@ -77,6 +86,12 @@ def days_needed(spark: SparkSession, layout: Layout, query: Query) -> tuple[date
     return None if (first, last) == (date.min, date.max) else (first, last)
 
 
+def _among(field: StructField, texts: Sequence[str]) -> Column:
+    """This is written as SQL, since each value of ``isin`` would be a call of its own to the JVM."""
+    values = (f"CAST({sql_string(text)} AS {field.dataType.simpleString()})" for text in texts)
+    return F.expr(f"`{field.name}` IN ({', '.join(values)})")
+
+
 def _any_of(conditions: Sequence[Column]) -> Column:
     """A balanced tree, since a long chain is planned by deep recursion."""
     if len(conditions) < 2:
