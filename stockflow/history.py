@@ -37,9 +37,6 @@ class History:
 
 def as_activity(rows: DataFrame, table_name: str, when: str, cards: str) -> DataFrame:
     """One table's rows in the shape of ``History.activity``."""
-    return rows.select(
-        F.lit(table_name).alias("table_name"),
-        "vsp",
-        F.to_date(when).alias("dt"),
-        F.col(cards).alias("cards"),
+    return rows.selectExpr(
+        f"'{table_name}' AS table_name", "vsp", f"to_date({when}) AS dt", f"{cards} AS cards"
     )

@@ -4,7 +4,7 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 never splits the right side of a left join. Most joins here read an aggregate on the right, so
 they salt their heavy keys themselves. Each function first counts keys in one narrow,
 pre-aggregated pass; when none is heavy, the result is a plain join. Rows that were counted while
-they were written (see ``scratch``) need no job to prove them few.
+they were written or opened (see ``scratch``) need no job to prove them few.
 
 A key is heavy if it has more than ``HEAVY_ROWS`` rows and fills an eighth of an average task. So
 there are at most eight per shuffle partition, and every one of them is split.

@@ -24,22 +24,22 @@ _CHECKED_SOURCES = ("tickets", "auto_sheet", "urgent_sheet")
 
 def activity_summary(history: History, as_of: date) -> DataFrame:
     """One row: this and last month's requests and deliveries, and each table's last date."""
+    current, previous = (
+        in_report_month(F.col("dt"), as_of, back).eqNullSafe(True).cast("int") for back in (0, 1)
+    )
+    is_request, is_delivery, is_sale = (F.expr(f"table_name = '{name}'") for name in _TABLES)
 
-    def count(table: str, months_back: int) -> Column:
-        in_month = in_report_month(F.col("dt"), as_of, months_back)
-        return F.sum(_in(table, in_month.eqNullSafe(True).cast("int")))
-
-    def last_seen(table: str) -> Column:
-        return format_day_first(F.max(_in(table, F.col("dt"))))
+    def last_seen(in_table: Column) -> Column:
+        return format_day_first(F.max(F.when(in_table, F.col("dt"))))
 
     return history.activity().agg(
-        count("requests", 0).alias("orders_current"),
-        count("requests", 1).alias("orders_prev"),
-        last_seen("requests").alias("dt_order"),
-        count("deliveries", 0).alias("delivery_current"),
-        count("deliveries", 1).alias("delivery_prev"),
-        last_seen("deliveries").alias("dt_delivery"),
-        last_seen("sales").alias("dt_sales"),
+        F.sum(F.when(is_request, current)).alias("orders_current"),
+        F.sum(F.when(is_request, previous)).alias("orders_prev"),
+        last_seen(is_request).alias("dt_order"),
+        F.sum(F.when(is_delivery, current)).alias("delivery_current"),
+        F.sum(F.when(is_delivery, previous)).alias("delivery_prev"),
+        last_seen(is_delivery).alias("dt_delivery"),
+        last_seen(is_sale).alias("dt_sales"),
     )
 
 

@@ -1,6 +1,6 @@
 """The state of the stored tables and of the branch codes in all sources."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,8 @@ from stockflow.sources.extracts import Extracts
 
 def activity_summary(spark: SparkSession, folder: str, as_of: date = LAST_LOAD) -> DataFrame:
     """This and last month's requests and deliveries, and the last date in each stored table."""
-    return quality.activity_summary(Extracts(spark, folder).history, as_of)
+    last_month = (as_of - timedelta(as_of.day)).replace(day=1)
+    return quality.activity_summary(Extracts(spark, folder).recent_history(last_month), as_of)
 
 
 def source_freshness(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

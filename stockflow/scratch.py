@@ -15,7 +15,7 @@ from stockflow.files import SharedPath
 _FEW_FILES = 8
 
 _made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
-_counted_in_writing: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+_counts: WeakKeyDictionary[DataFrame, Observation | int | None] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -64,7 +64,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     observation = Observation()
     rows.observe(observation, F.count("*").alias("rows")).write.parquet(folder)
     written = spark.read.schema(rows.schema).parquet(folder)
-    _counted_in_writing[written] = observation
+    _counts[written] = observation
     return written
 
 
@@ -83,10 +83,16 @@ def materialize_clustered(rows: DataFrame, column: str) -> DataFrame:
     return _write_buckets(written, column, 2 * files - 1) if is_sparse else written
 
 
+def note_count(rows: DataFrame, count: int | None) -> DataFrame:
+    """Remember a count that came for free, as from the footers of the rows' files."""
+    _counts[rows] = count
+    return rows
+
+
 def known_count(rows: DataFrame) -> int | None:
-    """The number of rows if they come straight from ``materialize``; it then takes no job."""
-    observation = _counted_in_writing.get(rows)
-    return observation and observation.get["rows"]
+    """The number of rows that come straight from ``materialize`` or ``note_count``, at no cost."""
+    count = _counts.get(rows)
+    return count.get["rows"] if isinstance(count, Observation) else count
 
 
 def row_count(rows: DataFrame) -> int:

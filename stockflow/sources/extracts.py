@@ -4,12 +4,14 @@ The folder may also be the root of a store, whose current tables then serve as t
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockflow import schemas
 from stockflow.history import History
+from stockflow.scratch import note_count
 from stockflow.sources.footers import require_columns
 from stockflow.sources.store import LAYOUTS
 from stockflow.sources.tables import Table
@@ -48,12 +50,19 @@ class Extracts:
     def history(self) -> History:
         return History(self.requests, self.deliveries, self.sales)
 
+    def recent_history(self, first: date) -> History:
+        """At least the requests and deliveries from ``first`` on, and each table's last day."""
+        requests, deliveries = (self.read_stored(own, first) for own in ("requests", "deliveries"))
+        return History(requests, deliveries, self.read_stored("sales", date.max))
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """An extract in the declared types. A column that any file lacks raises; it is not null."""
         rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-        require_columns(self.spark, rows.inputFiles(), schema.names)
-        return rows
+        return note_count(rows, require_columns(self.spark, rows.inputFiles(), schema.names))
 
-    def read_stored(self, name: str) -> DataFrame:
+    def read_stored(self, name: str, needed_from: date | None = None) -> DataFrame:
+        """A store's table, or its extract. Only a store can leave out the days before a date."""
         table = Table(self.spark, self.folder, LAYOUTS[name])
-        return table.read() if table.exists() else self.read(f"stored_{name}", table.layout.schema)
+        if not table.exists():
+            return self.read(f"stored_{name}", table.layout.schema)
+        return table.read_recent(needed_from) if needed_from else table.read()

@@ -16,8 +16,11 @@ from stockflow.session import task_count
 FOOTERS_WITHOUT_JOB = 32
 
 
-def require_columns(spark: SparkSession, files: Sequence[str], names: Sequence[str]) -> None:
-    """Raise ``ValueError`` unless each file has each column, in its footer or as a partition."""
+def require_columns(spark: SparkSession, files: Sequence[str], names: Sequence[str]) -> int | None:
+    """Raise ``ValueError`` unless each file has each column, in its footer or as a partition.
+
+    Returns the number of rows in the files, if their footers were few enough to be read at once.
+    """
 
     def faults(uris: Iterable[str], footers: Iterable[Sequence[str]]) -> Iterator[str]:
         for file, stored in zip(map(unquote, uris), footers):
@@ -25,20 +28,28 @@ def require_columns(spark: SparkSession, files: Sequence[str], names: Sequence[s
             if missing := [name for name in names if name.lower() not in found]:
                 yield f"{file} lacks the columns {missing}"
 
-    def by_arrow(uris: Sequence[str]) -> list[str]:
-        footers = (pq.read_schema(arrow_files.open_file(uri)).names for uri in uris)
-        return list(faults(uris, footers))
+    def by_arrow(uris: Sequence[str]) -> tuple[list[str], int]:
+        stored, rows = [], 0
+        for uri in uris:
+            with arrow_files.open_file(uri) as file:
+                footer = pq.ParquetFile(file)
+                stored.append(footer.schema_arrow.names)
+                rows += footer.metadata.num_rows
+        return list(faults(uris, stored)), rows
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"fault": pa.array(by_arrow(batch[0].to_pylist()), pa.string())})
+            own, _ = by_arrow(batch[0].to_pylist())
+            yield pa.record_batch({"fault": pa.array(own, pa.string())})
 
+    count = None
     if not arrow_files.can_open(files):
         found = list(faults(files, inspect_files(spark, files, SharedPath.parquet_columns)))
     elif len(files) <= FOOTERS_WITHOUT_JOB:
-        found = by_arrow(files)
+        found, count = by_arrow(files)
     else:
         listed = spark.createDataFrame(pa.table({"file": files})).repartition(task_count(spark))
         found = [fault for (fault,) in listed.mapInArrow(check, "fault string").take(1)]
     if found:
         raise ValueError(found[0])
+    return count

@@ -61,6 +61,16 @@ class Table:
         rows = self._scan(version, version.folders_of(periods))
         return rows.where(version.layout.day().between(date_literal(first), date_literal(last)))
 
+    def read_recent(self, first: date = date.max) -> DataFrame:
+        """The whole periods from that of ``first`` on, or the newest one if there is none so late.
+
+        So these rows have the table's last date, and there are none only if the table is empty.
+        """
+        version = self._current()
+        dated = sorted(partitions_of(version.folders) - {UNDATED})
+        recent = [period for period in dated if period >= version.layout.period_of(first)]
+        return self._scan(version, version.folders_of(recent or dated[-1:] or [UNDATED]))
+
     def read_near(self, keys: DataFrame) -> DataFrame:
         """The rows that have a value of the one column of ``keys``, and some with values nearby.
 
@@ -70,10 +80,7 @@ class Table:
 
     def latest_date(self) -> date | None:
         """The greatest date in the table, read from its newest period alone."""
-        version = self._current()
-        newest = sorted(partitions_of(version.folders) - {UNDATED})[-1:]
-        rows = self._scan(version, version.folders_of(newest))
-        return rows.agg(F.max(version.layout.day())).first()[0]
+        return self.read_recent().agg(F.max(self._current().layout.day())).first()[0]
 
     def notes(self) -> dict[str, str]:
         """What earlier changes noted together with their rows, for use after a restart."""

@@ -17,6 +17,7 @@ from stockflow import schemas
 from stockflow.functions.text import blanks_to_null
 from stockflow.plans import intake
 from stockflow.schemas import CARDS, DATE, DOUBLE, LOCAL_TIME, LONG, TEXT, columns
+from stockflow.scratch import row_count
 from stockflow.sources import inputs, xlsx
 from stockflow.sources.delimited import _size_limit, csv_writer, read_csv
 from stockflow.sources.extracts import Extracts
@@ -24,6 +25,7 @@ from stockflow.sources.workbooks import read_workbook_columns, read_workbooks, w
 from tests.awkward import NOISE
 from tests.builders import configured, frame, largest_partition_share
 from tests.compare import assert_same_rows
+from tests.metrics import measured
 
 NOTES = columns(n=LONG, note=TEXT)
 
@@ -226,6 +228,16 @@ def test_a_sound_file_is_read_in_place_and_split_if_it_can_be(spark, tmp_path, c
         assert notes.count() == 500
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_other_line_ends_inside_values_cause_no_rewriting(spark, tmp_path, line_end):
+    notes = list(enumerate(["a\rb", 'c\n"\n\n;\rd', "plain", "\r\n\r \n", '\n""\re'] * 60))
+    write_csv(tmp_path / "a.csv", [NOTES.names, *notes], lineterminator=line_end)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
+        read = read_csv(spark, str(tmp_path), NOTES)
+    assert read.inputFiles() == [(tmp_path / "a.csv").as_uri()]
+    assert read.collect() == notes
+
+
 def test_files_with_odd_names_on_any_file_system(spark, tmp_path, scheme):
     contents = {"ё 100% [a].csv": b"n;note\n1;a\n", "b+c#.csv": b'n;note\r\n2;"b\n"\r\n'}
     for name, content in contents.items():
@@ -245,6 +257,13 @@ def test_an_extract_without_a_column_raises(spark, awkward, tmp_path):
         Extracts(spark, str(tmp_path)).sales.collect()
 
 
+def test_an_extract_is_counted_from_its_footers(spark, awkward, tmp_path):
+    awkward.sales.repartition(3).write.parquet(str(tmp_path / "stored_sales.parquet"))
+    with measured(spark) as work:
+        count = row_count(Extracts(spark, str(tmp_path)).sales)
+    assert (count, work.jobs) == (awkward.sales.count(), 0)
+
+
 @pytest.mark.parametrize("without_job", [200, 0])
 def test_a_column_that_only_one_file_lacks_raises(
     spark, awkward, tmp_path, monkeypatch, scheme, without_job

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from stockflow import schemas
 from stockflow.jobs import loads
 from stockflow.jobs.adhoc import Console
+from stockflow.plans import quality
+from stockflow.queries import quality as queries
 from stockflow.sources.layout import Layout
 from stockflow.sources.skipping import MOST_RANGES, near_keys
 from stockflow.sources.store import Store
@@ -32,7 +34,9 @@ def filled(spark, folder, ids="format_string('R%06d', id)", **options):
 
 @pytest.fixture(scope="module")
 def history(spark, tmp_path_factory):
-    return filled(spark, tmp_path_factory.mktemp("history"))
+    store = filled(spark, tmp_path_factory.mktemp("history"))
+    store.deliveries.append(frame(spark, schemas.DELIVERIES, "id", ("undated",)))
+    return store
 
 
 @pytest.mark.parametrize(
@@ -97,8 +101,8 @@ def test_a_monthly_table_is_pruned_by_its_dates(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("ids", "new_ids"),
-    [("md5(string(id))", 1), ("format_string('R%06d', id)", 3_000)],
-    ids=["random ids", "growing ids"],
+    [("md5(string(id))", 1), ("md5(string(id))", 1_500), ("format_string('R%06d', id)", 3_000)],
+    ids=["a random id", "many random ids", "growing ids"],
 )
 def test_an_old_id_among_new_ones_costs_its_own_day(spark, tmp_path, ids, new_ids):
     requests = filled(spark, tmp_path, ids).requests
@@ -126,3 +130,24 @@ def test_inserts_and_parcels_look_up_only_their_own_ids(spark, tmp_path):
 def test_every_key_is_near_the_keys(spark, key, count):
     keys = spark.range(-1, count).selectExpr(f"if(id < 0, NULL, {key}) AS key")
     assert keys.where(near_keys(keys)).count() == count
+
+
+@pytest.mark.parametrize(
+    "key",
+    [
+        "id * id",
+        "DATE '2020-01-01' + int(id)",
+        r"md5(string(id)) || '\\\'\n\0 😀 $' || '{spark.master} :name --'",
+    ],
+)
+def test_named_keys_admit_no_others(spark, key):
+    keys, more = (spark.range(0, 600, step).selectExpr(f"{key} AS key") for step in (2, 1))
+    assert_same_rows(more.where(near_keys(keys)), keys)
+
+
+@pytest.mark.parametrize("as_of", [date(2020, 3, 5), date(2021, 1, 1)])
+def test_the_activity_summary_reads_only_the_days_that_it_reports(spark, history, as_of):
+    with measured(spark) as work:
+        summary = queries.activity_summary(spark, history.root, as_of).collect()
+    assert summary == quality.activity_summary(history.history(), as_of).collect()
+    assert work.rows_read <= 10 * PER_DAY + 1 and work.files_listed <= 11
