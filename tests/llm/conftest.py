@@ -1,3 +1,6 @@
+import random
+from math import inf, nan
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ def _write_tables(spark, folder, kept: str) -> str:
         "documents": documents,
         "pages": documents.select("doc_id", "lang", html).toDF("page_id", "url", "html"),
         "benchmark": spark.createDataFrame(items, "item_id long, text string"),
+        "embeddings": spark.createDataFrame(_odd_vectors(), "vec_id long, embedding array<float>"),
         "labels": spark.createDataFrame(ratings, "doc_id long, quality int").withColumn(
             "toxic", 1 - F.col("quality")
         ),
@@ -39,3 +43,11 @@ def _write_tables(spark, folder, kept: str) -> str:
         writer = with_clashing_columns(rows).where(kept).coalesce(1).write
         writer.parquet(f"{folder}/{name}.parquet")
     return str(folder)
+
+
+def _odd_vectors() -> list[tuple]:
+    """Tied and repeated vectors, repeated and null ids, and every way of being unsound."""
+    chance = random.Random(0)
+    rows = [(n % 70, [chance.randint(-2, 2) / 50 for _ in range(4)] * 16) for n in range(90)]
+    unsound = [None, [], [0.5] * 63, *([0.5] * 63 + [last] for last in (None, nan, -inf, 1e30))]
+    return [*rows, *rows[:9], (None, rows[0][1]), *enumerate(unsound)]
