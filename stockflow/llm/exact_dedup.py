@@ -74,18 +74,16 @@ def mark_copies(
     name = unused_name(rows, "group")
     last = F.max(F.struct(F.col(key).alias("key"), F.col(place).alias("place")))
     facts = F.struct(last.alias("last"), F.count("*").alias("size"))
-    groups, group = materialize(survivors.groupBy(digest).agg(facts.alias(name))), F.col(name)
-    grouped = join_dimension(survivors, groups, [digest]).withColumns(
-        {
-            "keep_id": group["last"]["key"],
-            "group_size": group["size"],
-            "kept": group["last"]["place"] == F.col(place),
-        }
-    )
-    alone = rows.where(F.col(digest).isNull()).withColumns(
-        {"keep_id": F.col(key), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
-    )
-    return alone.unionByName(grouped.drop(name)).drop(digest, place)
+    groups, group = survivors.groupBy(digest).agg(facts.alias(name)), F.col(name)
+    # Texts that the full hash tells apart are alone after all, and add nothing to the joined table.
+    grouped = join_dimension(survivors, materialize(groups.where(group["size"] > 1)), [digest])
+    placed = rows.where(F.col(digest).isNull()).unionByName(grouped, allowMissingColumns=True)
+    marks = {
+        "keep_id": F.coalesce(group["last"]["key"], key),
+        "group_size": F.coalesce(group["size"], F.lit(1)),
+        "kept": group.isNull() | (group["last"]["place"] == F.col(place)),
+    }
+    return placed.withColumns(marks).drop(name, digest, place)
 
 
 def drop_copies(

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from stockflow.llm import cliques, forest_tiles
 from stockflow.llm.lsh_forest import DEPTH, Forest
 from stockflow.llm.sieve import join_sparse
-from stockflow.llm.tasks import Batches, as_column, map_batches, map_texts, unused_name, whole_groups
+from stockflow.llm.tasks import (
+    Batches,
+    as_column,
+    map_batches,
+    map_texts,
+    unused_name,
+    whole_groups,
+)
 from stockflow.operators.graphs import connected_components
 from stockflow.operators.joins import join_dimension
 from stockflow.scratch import materialize
