@@ -87,7 +87,7 @@ def days_needed(spark: SparkSession, layout: Layout, query: Query) -> tuple[date
 
 
 def _among(field: StructField, texts: Sequence[str]) -> Column:
-    """This is written as SQL, since each value of ``isin`` would be a call of its own to the JVM."""
+    """Written as SQL, since each value of ``isin`` would be a call of its own to the JVM."""
     values = (f"CAST({sql_string(text)} AS {field.dataType.simpleString()})" for text in texts)
     return F.expr(f"`{field.name}` IN ({', '.join(values)})")
 
