@@ -9,7 +9,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby, islice
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -78,16 +78,19 @@ def read_workbook_columns(
 def write_workbooks(
     rows: DataFrame,
     folder: str,
-    arrange: Callable[[Rows], Mapping[str, Rows]] = lambda table: {"Sheet1": table},
+    arrange: Callable[[Rows], Mapping[str, Rows]] | None = None,
     group: str | None = None,
     rows_per_workbook: int = 100_000,
 ) -> None:
     """Write rows to a new folder of workbooks whose names sort in row order.
 
-    ``arrange`` lays a workbook's rows, header first, out on named sheets. With ``group``, by which
+    Rows stream to ``Sheet1`` as they come. Only ``arrange`` makes a task hold one workbook's rows,
+    which it gets header first and lays out on named sheets. With ``group``, by which
     the rows should be sorted, each value gets its own subfolder ``GROUP=VALUE``. A retried task
     writes the same names again, and ``_SUCCESS`` appears once all are complete.
     """
+    if rows_per_workbook < 1:
+        raise ValueError("rows_per_workbook must be at least 1")
     target = SharedPath(rows.sparkSession, folder)
     target.make_folder()
     uri, header = target.arrow_uri(), rows.columns
@@ -101,15 +104,16 @@ def write_workbooks(
         by_column = ([column.to_pylist() for column in batch.columns] for batch in batches)
         records = (record for values in by_column for record in zip(*values))
         workbooks = (
-            (base + subfolder, chunk)
+            (base + subfolder, chain([header, first], islice(members, rows_per_workbook - 1)))
             for subfolder, members in groupby(records, subfolder_of)
-            for chunk in batched(members, rows_per_workbook)
+            for first in members
         )
-        for number, (home, chunk) in enumerate(workbooks):
+        for number, (home, table) in enumerate(workbooks):
+            sheets = arrange(list(table)) if arrange else {"Sheet1": table}
             system.create_dir(home)
             draft = f"{home}/.draft-{task.taskAttemptId()}"
             with system.open_output_stream(draft) as stream:
-                stream.write(xlsx.build_workbook(arrange([header, *chunk])))
+                xlsx.write_workbook(stream, sheets)
             system.move(draft, f"{home}/part-{task.partitionId():05d}-{number:04d}.xlsx")
         return iter(())
 
