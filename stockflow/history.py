@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.scratch import materialize
+from stockflow.scratch import materialize, row_count
 
 
 @dataclass(frozen=True)
@@ -26,6 +26,10 @@ class History:
         totals = self.sales.groupBy("vsp", "dt").agg(F.sum("expense_cnt").alias("expense_cnt"))
         return replace(self, sales=materialize(totals))
 
+    def size(self) -> int:
+        """The number of rows in the three tables."""
+        return sum(map(row_count, (self.requests, self.deliveries, self.sales)))
+
     def activity(self) -> DataFrame:
         """Every row of the three tables as ``(table_name, vsp, dt, cards)``."""
         return (

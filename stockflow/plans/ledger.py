@@ -14,6 +14,7 @@ from stockflow.functions.quantities import from_hundredths, sum_or_zero, to_hund
 from stockflow.history import History
 from stockflow.operators.ranking import last_per_key
 from stockflow.operators.series import floored_balance
+from stockflow.session import tasks_for
 from stockflow.settings import DEFAULTS, Settings
 
 # Within a day, trading comes first and parcels arrive after it.
@@ -24,16 +25,25 @@ STEP_ORDER = ("dt", "phase")
 
 @dataclass(frozen=True)
 class Ledger:
-    """The movements of the days after ``start`` through ``end``, and the stock that results."""
+    """The movements of the days after ``start`` through ``end``, and the stock that results.
+
+    There are no more than ``most_moves`` of them, opening balances aside.
+    """
 
     moves: DataFrame
     start: date
     end: date | None
+    most_moves: int
+
+    @property
+    def tasks(self) -> int:
+        """Among how many tasks to share the branches, so that a share does not grow with them."""
+        return tasks_for(self.moves.sparkSession, self.most_moves)
 
     @cached_property
     def rows(self) -> DataFrame:
         """One row per branch, active day and phase."""
-        return replay(self.moves)
+        return replay(self.moves, self.tasks)
 
     def of_branches(self, branches: DataFrame) -> Ledger:
         """The ledger of the branches in a column ``vsp``. The others are not replayed."""
@@ -104,7 +114,7 @@ def build_ledger(
         moves = moves.unionByName(opening, allowMissingColumns=True)
     if net_same_day:
         moves = moves.withColumn("phase", F.lit(TRADING))
-    return Ledger(moves.where(F.col("dt") <= date_literal(end)), start, end)
+    return Ledger(moves.where(F.col("dt") <= date_literal(end)), start, end, history.size())
 
 
 def movements(history: History) -> DataFrame:
@@ -125,7 +135,7 @@ def movements(history: History) -> DataFrame:
     return moves.unionByName(reported, allowMissingColumns=True)
 
 
-def replay(moves: DataFrame) -> DataFrame:
+def replay(moves: DataFrame, tasks: int) -> DataFrame:
     """Turn movements, with or without ``opening`` balances, into ledger rows.
 
     A reported stock replaces the balance, that day's sales included, and no balance is negative.
@@ -133,7 +143,7 @@ def replay(moves: DataFrame) -> DataFrame:
     exact, or null where it rests on a figure too large to add up.
 
     Movements are summed per branch, day and phase before the shuffle by branch, so the busiest
-    branch brings at most two rows a day to its window.
+    branch brings at most two rows a day to its window. That shuffle has ``tasks`` partitions.
     """
     opening = F.col("opening") if "opening" in moves.columns else F.lit(0)
     steps = (
@@ -148,7 +158,7 @@ def replay(moves: DataFrame) -> DataFrame:
     )
     change, reported = F.try_subtract("delivery", to_hundredths(F.col("sales"))), F.col("reported")
     balanced = floored_balance(
-        steps,
+        steps.repartition(tasks, "vsp"),
         "vsp",
         STEP_ORDER,
         F.try_add(change, "opening"),

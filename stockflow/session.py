@@ -7,6 +7,8 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ROWS_PER_TASK = 500_000
+
 _OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +45,15 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share so many rows in a step that holds them in memory.
+
+    Adaptive execution goes by compressed bytes, which is millions of narrow rows to a task, and it
+    never makes more tasks than there are shuffle partitions.
+    """
+    return max(-(-rows // ROWS_PER_TASK), spark.sparkContext.defaultParallelism, 2)
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one fills the cores that another leaves idle.
 
