@@ -36,11 +36,15 @@ def undelivered_stock(
     arrived = History(history.requests, parcels.withColumn("delivery_cnt", cards), history.sales)
     ledger = build_ledger(history, settings=settings)
     corrected = build_ledger(arrived, end=ledger.end, settings=settings).days()
+    corrected = corrected.select("vsp", "dt", F.col("balance").alias("corrected"))
 
     excess = F.col("balance") - F.col("corrected")
     stock = (
         ledger.days()
-        .join(corrected.select("vsp", "dt", F.col("balance").alias("corrected")), ["vsp", "dt"])
+        .unionByName(corrected, allowMissingColumns=True)
+        .repartition(ledger.tasks, "vsp")
+        .groupBy("vsp", "dt")
+        .agg(*(F.max(name).alias(name) for name in ("balance", "corrected", "until_dt")))
         .groupBy("vsp")
         .agg(
             F.max_by("balance", "dt").alias("stock"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.history import History
-from stockflow.plans import stock
+from stockflow.plans import corrections, stock
 from stockflow.plans.ledger import build_ledger
 from tests.builders import frame, plan_of
 
@@ -40,3 +40,9 @@ def test_month_ends_are_worked_out_in_more_tasks_as_the_history_grows(history):
     branches = [count for _, count in month_ends.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(branches) == 3_000
     assert max(branches) < 50
+
+
+def test_two_ledgers_are_replayed_and_compared_in_as_many_tasks(spark, history):
+    undelivered = corrections.undelivered_stock(history, frame(spark, schemas.DELIVERY_STATUSES))
+    assert partitions_by("vsp", undelivered)[:2] == [TASKS, TASKS]
+    assert not re.search(r"Join \[vsp#\d+, dt#", plan_of(undelivered))
