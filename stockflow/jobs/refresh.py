@@ -95,7 +95,9 @@ def refresh(
     if "snapshot" not in steps and "review" not in steps:
         return None
 
-    history, end = store.history().by_day(), dates.ledger_end or store.horizon()
+    history, end = store.history(), dates.ledger_end or store.horizon()
+    if "review" in steps:
+        history = history.by_day()
     if "snapshot" in steps:
         save_closing_stock(store.balances, build_ledger(history, end=end, settings=settings))
         logger.info("Saved the closing stock of %s", end)

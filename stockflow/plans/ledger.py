@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import date_literal
 from stockflow.functions.quantities import from_hundredths, sum_or_zero, to_hundredths
 from stockflow.history import History
+from stockflow.operators.joins import lookup
 from stockflow.operators.ranking import last_per_key
 from stockflow.operators.series import floored_balance
 from stockflow.session import tasks_for
@@ -54,8 +55,15 @@ class Ledger:
         return date_literal(self.end)
 
     def closing_stock(self) -> DataFrame:
-        """Each branch's final balance as ``(vsp, balance, dt)``, dated the ledger's end."""
-        closing = self.rows.groupBy("vsp").agg(closing_balance().alias("balance"))
+        """Each branch's final balance as ``(vsp, balance, dt)``, dated the ledger's end.
+
+        A reported stock replaces the balance, so a branch is replayed from its last report on.
+        """
+        reports = self.moves.where(F.col("reported").isNotNull())
+        last = reports.groupBy("vsp").agg(F.max("dt").alias("reset_dt")).hint("shuffle_hash")
+        moves = lookup(self.moves.dropna(subset="vsp"), last, ["vsp"], self.most_moves)
+        rows = replay(moves.where(F.col("dt") >= F.coalesce("reset_dt", "dt")), self.tasks)
+        closing = rows.groupBy("vsp").agg(closing_balance().alias("balance"))
         return closing.withColumn("dt", self.last_day)
 
     def days(self) -> DataFrame:

@@ -30,7 +30,13 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
-    numbers = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    numbers = set()
+    for job in jobs:
+        planned = set(tracker.getJobInfo(job).stageIds)
+        known = set(filter(tracker.getStageInfo, planned))
+        # In a long session Spark forgets skipped stages first, even new ones. They did no work.
+        assert len(planned - known) <= status.job(job).numSkippedStages()
+        numbers |= known
     stages = [status.lastStageAttempt(number) for number in numbers]
     work.jobs = len(jobs)
     work.files_listed = catalog.METRIC_FILES_DISCOVERED().getCount() - listed_before

@@ -1,6 +1,7 @@
 """What one task holds of the ledger does not grow with the number of branches."""
 
 import re
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 
 from stockflow import schemas
 from stockflow.history import History
+from stockflow.jobs.refresh import Inputs, refresh
 from stockflow.plans import corrections, stock
-from stockflow.plans.ledger import build_ledger
+from stockflow.plans.ledger import build_ledger, closing_balance
+from stockflow.sources.store import Store
 from tests.builders import frame, plan_of
+from tests.compare import assert_same_rows
+from tests.metrics import measured
 
 FIRST_DAY = date(2020, 1, 22)
 TASKS = 150
@@ -46,3 +51,30 @@ def test_two_ledgers_are_replayed_and_compared_in_as_many_tasks(spark, history):
     undelivered = corrections.undelivered_stock(history, frame(spark, schemas.DELIVERY_STATUSES))
     assert partitions_by("vsp", undelivered)[:2] == [TASKS, TASKS]
     assert not re.search(r"Join \[vsp#\d+, dt#", plan_of(undelivered))
+
+
+def test_closing_stock_does_not_replay_what_a_report_made_moot(spark, history):
+    reports = spark.range(300).selectExpr(
+        "string(id) AS id", "string(id) AS vsp", "timestamp_ntz'2020-01-31' AS dttm", "7L balance"
+    )
+    sales = history.sales.selectExpr(
+        "string(int(vsp) % 300) AS vsp", "dt - int(int(vsp) / 300) * 10 AS dt", "expense_cnt"
+    )
+    ledger = build_ledger(replace(history, requests=reports, sales=sales))
+    with measured(spark) as work:
+        assert [row.balance for row in ledger.closing_stock().collect()] == [7] * 300
+    assert work.rows_shuffled < 35_000
+
+
+@pytest.mark.parametrize("net_same_day", [False, True])
+def test_closing_stock_is_the_last_balance_of_the_whole_ledger(awkward, net_same_day):
+    ledger = build_ledger(awkward.history, net_same_day=net_same_day)
+    expected = ledger.rows.groupBy("vsp").agg(closing_balance().alias("balance"))
+    assert_same_rows(ledger.closing_stock().drop("dt"), expected)
+
+
+def test_a_snapshot_without_a_review_writes_nothing_but_itself(spark, awkward, written_plans):
+    store = Store.sandbox(spark, requests=awkward.requests, sales=awkward.sales)
+    written_plans.clear()
+    refresh(store, Inputs(), date(2020, 3, 20), steps=["snapshot"])
+    assert len(written_plans) == 1
