@@ -71,11 +71,15 @@ class Ledger:
 
         The balance holds through ``until_dt``: the eve of the next active day, or the ledger's end.
         """
-        next_day = F.lead("dt").over(Window.partitionBy("vsp").orderBy("dt"))
+        # A day's two rows are neighbours, so no table of all days is needed to bring them together.
+        in_order = Window.partitionBy("vsp").orderBy(*STEP_ORDER)
+        earlier = F.when(F.lag("dt").over(in_order) == F.col("dt"), F.lag("sales").over(in_order))
+        sales, next_dt = F.col("sales") + F.coalesce(earlier, F.lit(0)), F.lead("dt").over(in_order)
         return (
-            self.rows.groupBy("vsp", "dt")
-            .agg(F.sum("sales").alias("sales"), F.max_by("balance", "phase").alias("balance"))
-            .withColumn("until_dt", F.coalesce(F.date_sub(next_day, 1), self.last_day))
+            self.rows.withColumns({"sales": sales, "next_dt": next_dt})
+            .where(~F.col("next_dt").eqNullSafe(F.col("dt")))
+            .withColumn("until_dt", F.coalesce(F.date_sub("next_dt", 1), self.last_day))
+            .select("vsp", "dt", "sales", "balance", "until_dt")
         )
 
 

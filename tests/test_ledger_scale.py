@@ -78,3 +78,11 @@ def test_a_snapshot_without_a_review_writes_nothing_but_itself(spark, awkward, w
     written_plans.clear()
     refresh(store, Inputs(), date(2020, 3, 20), steps=["snapshot"])
     assert len(written_plans) == 1
+
+
+def test_spells_are_found_without_a_table_of_all_branch_days(history):
+    spells = stock.stockout_spells(build_ledger(history))
+    plan = re.sub(r"#\d+L?", "", plan_of(spells))
+    assert "keys=[vsp, dt]" not in plan[: plan.index("Exchange")]
+    assert partitions_by("vsp", spells) == [TASKS]
+    assert_same_rows(spells.groupBy("day_count", "sold_meanwhile").count(), [(10, 9, 3_000)])
