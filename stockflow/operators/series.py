@@ -58,12 +58,18 @@ def floored_balance(
 
 
 def asof_join(
-    rows: DataFrame, series: DataFrame, key: str, day: str, within_day: Sequence[str] = ()
+    rows: DataFrame,
+    series: DataFrame,
+    key: str,
+    day: str,
+    within_day: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each row the other columns of its key's last series row dated strictly before it.
 
     ``within_day`` orders series rows of the same day. The days asked for are merged into the
-    series and carry its values forward, so no row is ever paired with all earlier ones.
+    series and carry its values forward, so no row is ever paired with all earlier ones. For a
+    long series, name the number of ``tasks`` that share this work.
     """
     values = [name for name in series.columns if name not in (key, day, *within_day)]
     asked = rows.select(key, day).dropna().distinct()
@@ -72,8 +78,9 @@ def asof_join(
     )
     is_known = F.col("_values").isNotNull()
     latest = F.last("_values", ignorenulls=True).over(so_far([key], [day, is_known, *within_day]))
+    merged = known.unionByName(asked, allowMissingColumns=True)
     answers = (
-        known.unionByName(asked, allowMissingColumns=True)
+        (merged.repartition(tasks, key) if tasks else merged)
         .withColumn("_latest", latest)
         .where(~is_known)
         .select(key, day, "_latest.*")

@@ -69,7 +69,7 @@ def with_stock_before(requests: DataFrame, ledger: Ledger) -> DataFrame:
         "vsp", "dt", "phase", F.col("dt").alias("ledger_dt"), F.col("balance").alias("calc_balance")
     )
     dated = requests.withColumn("dt", F.to_date("dttm"))
-    return asof_join(dated, balances, "vsp", "dt", within_day=["phase"])
+    return asof_join(dated, balances, "vsp", "dt", within_day=["phase"], tasks=ledger.tasks)
 
 
 def stock_before_request(requests: DataFrame, ledger: Ledger) -> DataFrame:

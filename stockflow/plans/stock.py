@@ -139,7 +139,7 @@ def snapshot_drift(ledger: Ledger, balances: DataFrame) -> DataFrame:
     steps = ledger.rows.select("vsp", F.col("dt").alias("morning"), "phase", "balance")
     held = F.zeroifnull("balance")
     compared = (
-        asof_join(saved, steps, "vsp", "morning", within_day=["phase"])
+        asof_join(saved, steps, "vsp", "morning", within_day=["phase"], tasks=ledger.tasks)
         .groupBy("dt")
         .agg(
             F.count("*").alias("branches"),

@@ -86,3 +86,10 @@ def test_spells_are_found_without_a_table_of_all_branch_days(history):
     assert "keys=[vsp, dt]" not in plan[: plan.index("Exchange")]
     assert partitions_by("vsp", spells) == [TASKS]
     assert_same_rows(spells.groupBy("day_count", "sold_meanwhile").count(), [(10, 9, 3_000)])
+
+
+def test_snapshots_meet_the_ledger_in_as_many_tasks(spark, history):
+    saved = frame(spark, schemas.BALANCES, "vsp balance dt", ("1", 5, FIRST_DAY))
+    drift = stock.snapshot_drift(build_ledger(history), saved)
+    assert set(partitions_by("vsp", drift)) == {TASKS}
+    assert_same_rows(drift["branches", "drifted", "net_drift"], [(1, 1, 5)])
