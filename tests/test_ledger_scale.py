@@ -93,3 +93,10 @@ def test_snapshots_meet_the_ledger_in_as_many_tasks(spark, history):
     drift = stock.snapshot_drift(build_ledger(history), saved)
     assert set(partitions_by("vsp", drift)) == {TASKS}
     assert_same_rows(drift["branches", "drifted", "net_drift"], [(1, 1, 5)])
+
+
+def test_divisions_are_summed_from_bounded_shares_of_branches(history):
+    daily = stock.daily_division_stock(build_ledger(history))
+    assert partitions_by("vsp", daily) == [TASKS]
+    totals = daily.groupBy("dt").sum("empty_branches").collect()
+    assert [empty for _, empty in totals] == [3_000] * 10
