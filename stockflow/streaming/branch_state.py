@@ -2,22 +2,28 @@
 
 Movements arrive as ``MOVEMENT`` rows, which hold no null: ``day`` counts from 1970, ``parcel`` is
 in hundredths of a card, and a row with ``is_report`` is a request that was ``filed`` with a stock.
+They travel to the state ``PACKED`` by branch, since Spark converts each column anew for each key.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import json
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched, pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.streaming.state import GroupState
 
 MOVEMENT = (
     "vsp string, day int, parcel long, sales long,"
     " is_report boolean, filed long, id string, reported long"
 )
+PACKED = "vsp string, movements binary"
 STATE = (
     "report_day int, filed long, id string, reported long,"
     " days array<int>, sales array<long>, parcel_days array<int>, parcels array<long>"
@@ -26,6 +32,8 @@ STOCK = "vsp string, hundredths long, last_day int, report_day int"
 
 _MERGED_BY = ["vsp", "day", "parcel"]
 _REPORT = ["is_report", "filed", "id", "reported"]
+_STOCK_COLUMNS = pd.Index(["vsp", "hundredths", "last_day", "report_day"], dtype=object)
+_BATCHES_PER_PACK = 50
 
 
 @dataclass
@@ -37,35 +45,36 @@ class OpenDays:
     """
 
     report: tuple[int, int, str, int] | None = None
-    sales: Counter[int] = field(default_factory=Counter)
+    sales: dict[int, int] = field(default_factory=dict)
     parcels: set[tuple[int, int]] = field(default_factory=set)
 
     @classmethod
     def from_state(cls, state: tuple) -> OpenDays:
         *report, days, sales, parcel_days, parcels = state
         known = None if report[0] is None else tuple(report)
-        return cls(known, Counter(dict(zip(days, sales))), set(zip(parcel_days, parcels)))
+        return cls(known, dict(zip(days, sales)), set(zip(parcel_days, parcels)))
 
     def to_state(self) -> tuple:
         parcel_days, parcels = ([parcel[part] for parcel in self.parcels] for part in (0, 1))
         report = self.report or (None,) * 4
         return *report, list(self.sales), list(self.sales.values()), parcel_days, parcels
 
-    def add(self, movements: Iterable[tuple]) -> None:
-        for _, day, parcel, sales, is_report, *report in movements:
-            self.sales[day] += sales
-            if parcel:
-                self.parcels.add((day, parcel))
-            if is_report:
-                self.report = max(self.report or (), (day, *report))
-        if self.report:
-            first = self.report[0]
-            self.sales = Counter({day: sold for day, sold in self.sales.items() if day >= first})
+    def add(self, packed: bytes) -> None:
+        """Take in one value of ``pack_movements``."""
+        head, _, moves = packed.partition(b"\n")
+        if head and (report := tuple(json.loads(head))) > (self.report or ()):
+            self.report, first = report, report[0]
+            self.sales = {day: sold for day, sold in self.sales.items() if day >= first}
             self.parcels = {parcel for parcel in self.parcels if parcel[0] >= first}
+        for day, parcel, sales in struct.iter_unpack("<3q", moves):
+            if not self.report or day >= self.report[0]:
+                self.sales[day] = self.sales.get(day, 0) + sales
+                if parcel:
+                    self.parcels.add((day, parcel))
 
     def hundredths(self) -> int:
         """The closing stock: each day trades or reports, then receives, and is never below zero."""
-        received, stock = Counter(), 0
+        received, stock = dict.fromkeys(self.sales, 0), 0
         for day, parcel in self.parcels:
             received[day] += parcel
         for day, sold in sorted(self.sales.items()):
@@ -78,25 +87,50 @@ class OpenDays:
 def merge_movements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum every few thousand rows by branch and day, so that a heavy branch is shuffled small."""
     for batch in batches:
-        by_report = pa.table(batch).sort_by([(name, "ascending") for name in _REPORT])
+        rows = pa.table(batch)
+        reports = rows.filter(rows["is_report"]).sort_by([(name, "ascending") for name in _REPORT])
+        by_report = pa.concat_tables([rows.filter(pc.invert(rows["is_report"])), reports])
         groups = by_report.group_by(_MERGED_BY, use_threads=False)
         merged = groups.aggregate([("sales", "sum"), *((name, "last") for name in _REPORT)])
         yield from merged.rename_columns(batch.column_names).to_batches()
 
 
+def pack_movements(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge some batches at a time, and give one ``PACKED`` row for each branch in them.
+
+    It holds the branch's latest report, if any, as a line of JSON, and then its movements as
+    ``(day, parcel, sales)`` in 64-bit integers.
+    """
+    for some in batched(merge_movements(batches), _BATCHES_PER_PACK):
+        rows = pa.Table.from_batches(some)
+        report = ["day", "filed", "id", "reported"]
+        reports = rows.filter(rows["is_report"]).sort_by([(name, "ascending") for name in report])
+        values = zip(*(reports[name].to_pylist() for name in report))
+        latest = dict(zip(reports["vsp"].to_pylist(), values))
+
+        branches = rows["vsp"].combine_chunks().dictionary_encode()
+        codes = branches.indices.to_numpy()
+        moves = np.column_stack([rows[name].to_numpy() for name in ("day", "parcel", "sales")])
+        moves = moves.astype("<i8", copy=False)[np.argsort(codes, kind="stable")]
+        spans = pairwise([0, *np.bincount(codes).cumsum().tolist()])
+        packed = [
+            f"{json.dumps(latest[vsp]) if vsp in latest else ''}\n".encode()
+            + moves[start:stop].tobytes()
+            for vsp, (start, stop) in zip(branches.dictionary.to_pylist(), spans)
+        ]
+        yield pa.record_batch({"vsp": branches.dictionary, "movements": pa.array(packed, "binary")})
+
+
 def update_branch(
     key: tuple[str], arrivals: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Take in a branch's new movements and give its ``STOCK``, which is null if absurdly large."""
     branch = OpenDays.from_state(state.get) if state.exists else OpenDays()
     for rows in arrivals:
-        branch.add(rows.to_numpy(object).tolist())
+        for _, packed in rows.to_numpy(object).tolist():
+            branch.add(packed)
     state.update(branch.to_state())
     hundredths = branch.hundredths()
-    stock = {
-        "vsp": key[0],
-        "hundredths": hundredths if hundredths < 2**63 else None,
-        "last_day": max(branch.sales),
-        "report_day": branch.report and branch.report[0],
-    }
-    yield pd.DataFrame([stock], dtype=object)
+    known = hundredths if hundredths < 2**63 else None
+    stock = np.array([[*key, known, max(branch.sales), branch.report and branch.report[0]]], object)
+    yield pd.DataFrame(stock, columns=_STOCK_COLUMNS, dtype=object, copy=False)

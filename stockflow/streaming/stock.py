@@ -39,7 +39,7 @@ def branch_stock(
     """
     movements = _movements(arrivals, settings)
     changed = (
-        movements.mapInArrow(branch_state.merge_movements, branch_state.MOVEMENT)
+        movements.mapInArrow(branch_state.pack_movements, branch_state.PACKED)
         .groupBy("vsp")
         .applyInPandasWithState(
             branch_state.update_branch,

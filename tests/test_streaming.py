@@ -14,7 +14,7 @@ from stockflow.jobs import loads
 from stockflow.plans.ledger import build_ledger
 from stockflow.sources.store import Store
 from stockflow.streaming import deliveries, requests, sales, stock
-from stockflow.streaming.branch_state import merge_movements
+from stockflow.streaming.branch_state import OpenDays, merge_movements, pack_movements
 from stockflow.streaming.runner import read_arrivals, run
 from tests.builders import frame
 from tests.compare import assert_same_rows
@@ -171,6 +171,22 @@ def test_a_heavy_branch_is_summed_before_it_reaches_the_state():
     assert merged.to_pylist() == [reports[1] | {"sales": 10_006}]
 
 
+def test_all_days_of_a_branch_reach_the_state_as_one_value():
+    sale = dict(vsp="A", day=1, parcel=0, sales=2, is_report=False, filed=0, id="", reported=0)
+    sold = [sale | dict(vsp=vsp, day=day) for day in range(1, 301) for vsp in "AB"]
+    report = sale | dict(day=290, sales=0, is_report=True)
+    reports = [report | dict(id="я\n", reported=50), report | dict(id="z", reported=9)]
+    parcel = sale | dict(vsp="B", day=300, sales=0, parcel=250)
+    batches = map(pa.RecordBatch.from_pylist, ([parcel, *reports], sold, [parcel]))
+    (packed,) = pack_movements(batches)
+    closing = []
+    for row in packed.to_pylist():
+        branch = OpenDays()
+        branch.add(row["movements"])
+        closing.append((row["vsp"], branch.hundredths(), min(branch.sales)))
+    assert sorted(closing) == [("A", 3_000, 290), ("B", 250, 1)]
+
+
 def test_one_failing_stream_stops_the_others(spark, store, inbox):
     reported = inbox("DELIVERIES")
     reported.receive_rows("id", ("1",))
