@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from copy import copy
 from functools import cache
 from urllib.parse import unquote
@@ -102,6 +103,12 @@ class SharedPath:
         schema = footer.getFileMetaData().getSchema()
         return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
 
+    def parquet_rows(self) -> int:
+        """The number of rows that a Parquet file's footer states."""
+        reader = _apache(self._jvm, "parquet.hadoop.ParquetFileReader")
+        with closing(reader.open(self._system.getConf(), self._path)) as file:
+            return file.getRecordCount()
+
     def publish(self, name: str, text: str) -> None:
         """Add a new file to this folder. Readers see all of it or nothing."""
         draft, target = self / f".draft-{uuid4().hex}", self / name

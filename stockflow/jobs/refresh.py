@@ -97,7 +97,7 @@ def refresh(
 
     history, end = store.history(), dates.ledger_end or store.horizon()
     if "review" in steps:
-        history = history.by_day()
+        history = history.by_day(store.sales.size())
     if "snapshot" in steps:
         save_closing_stock(store.balances, build_ledger(history, end=end, settings=settings))
         logger.info("Saved the closing stock of %s", end)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.dates import date_literal
 from stockflow.functions.quantities import from_hundredths, sum_or_zero, to_hundredths
 from stockflow.history import History
+from stockflow.operators.aggregates import aggregate_in_shares
 from stockflow.operators.joins import lookup
 from stockflow.operators.ranking import last_per_key
 from stockflow.operators.series import floored_balance
@@ -155,18 +156,16 @@ def replay(moves: DataFrame, tasks: int) -> DataFrame:
     exact, or null where it rests on a figure too large to add up.
 
     Movements are summed per branch, day and phase before the shuffle by branch, so the busiest
-    branch brings at most two rows a day to its window. That shuffle has ``tasks`` partitions.
+    branch brings at most two rows a day to its window. Each shuffle has ``tasks`` partitions.
     """
     opening = F.col("opening") if "opening" in moves.columns else F.lit(0)
-    steps = (
-        moves.where(F.col("vsp").isNotNull())
-        .groupBy("vsp", *STEP_ORDER)
-        .agg(
-            sum_or_zero("sales").alias("sales"),
-            sum_or_zero(to_hundredths(F.col("delivery"))).alias("delivery"),
-            sum_or_zero(to_hundredths(opening)).alias("opening"),
-            F.max("reported").alias("reported"),
-        )
+    amounts = {"delivery": to_hundredths(F.col("delivery")), "opening": to_hundredths(opening)}
+    totals = (sum_or_zero(name).alias(name) for name in ("sales", *amounts))
+    steps = aggregate_in_shares(
+        moves.where(F.col("vsp").isNotNull()).withColumns(amounts),
+        ["vsp", *STEP_ORDER],
+        [*totals, F.max("reported").alias("reported")],
+        tasks,
     )
     change, reported = F.try_subtract("delivery", to_hundredths(F.col("sales"))), F.col("reported")
     balanced = floored_balance(

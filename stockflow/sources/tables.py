@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from stockflow.files import SharedPath
+from stockflow.files import SharedPath, inspect_files
 from stockflow.functions.dates import date_literal
 from stockflow.sources.catalog import read_by_catalog
 from stockflow.sources.layout import UNDATED, WRITE_ID, Layout
@@ -82,6 +82,10 @@ class Table:
         """The greatest date in the table, read from its newest period alone."""
         return self.read_recent().agg(F.max(self._current().layout.day())).first()[0]
 
+    def size(self) -> int:
+        """The number of rows in the table, taken from its files' footers without a scan."""
+        return sum(inspect_files(self.spark, self.read().inputFiles(), SharedPath.parquet_rows))
+
     def notes(self) -> dict[str, str]:
         """What earlier changes noted together with their rows, for use after a restart."""
         return self._current().notes

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +14,7 @@ class Work:
     files_listed: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    stages: list = field(default_factory=list, repr=False)
 
 
 @contextmanager
@@ -42,3 +43,17 @@ def measured(spark: SparkSession) -> Iterator[Work]:
     work.files_listed = catalog.METRIC_FILES_DISCOVERED().getCount() - listed_before
     work.rows_read = sum(stage.inputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    work.stages = stages
+
+
+def largest_task(spark: SparkSession, work: Work) -> tuple[float, float]:
+    """The most bytes of memory that any one task held, and the most shuffled rows that one read."""
+    status = spark.sparkContext._jsc.sc().statusStore()
+    top = spark.sparkContext._gateway.new_array(spark._jvm.double, 1)
+    top[0] = 1.0
+    summaries = (status.taskSummary(own.stageId(), own.attemptId(), top) for own in work.stages)
+    ran = [summary.get() for summary in summaries if summary.isDefined()]
+    return (
+        max(stage.peakExecutionMemory().head() for stage in ran),
+        max(stage.shuffleReadMetrics().readRecords().head() for stage in ran),
+    )

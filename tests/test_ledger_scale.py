@@ -11,11 +11,11 @@ from stockflow import schemas
 from stockflow.history import History
 from stockflow.jobs.refresh import Inputs, refresh
 from stockflow.plans import corrections, stock
-from stockflow.plans.ledger import build_ledger, closing_balance
+from stockflow.plans.ledger import build_ledger, closing_balance, replay
 from stockflow.sources.store import Store
 from tests.builders import frame, plan_of
 from tests.compare import assert_same_rows
-from tests.metrics import measured
+from tests.metrics import largest_task, measured
 
 FIRST_DAY = date(2020, 1, 22)
 TASKS = 150
@@ -100,3 +100,67 @@ def test_divisions_are_summed_from_bounded_shares_of_branches(history):
     assert partitions_by("vsp", daily) == [TASKS]
     totals = daily.groupBy("dt").sum("empty_branches").collect()
     assert [empty for _, empty in totals] == [3_000] * 10
+
+
+def selling(spark, branches: int) -> History:
+    """Branches of one division that sell a card on each of ten days, all in one input partition."""
+    sales = spark.range(0, branches * 10, numPartitions=1).select(
+        F.concat(F.lit("0001_"), (F.col("id") % branches).cast("string")).alias("vsp"),
+        F.date_add(F.lit(FIRST_DAY), (F.col("id") / branches).cast("int")).alias("dt"),
+        F.lit(1).cast("bigint").alias("expense_cnt"),
+    )
+    return History(frame(spark, schemas.REQUESTS), frame(spark, schemas.DELIVERIES), sales)
+
+
+def test_a_task_holds_no_more_when_eight_times_the_branches_sell(spark, monkeypatch):
+    monkeypatch.setattr("stockflow.session.ROWS_PER_TASK", 25_000)
+
+    def task_memory(branches: int) -> float:
+        with measured(spark) as work:
+            daily = stock.daily_division_stock(build_ledger(selling(spark, branches))).collect()
+        assert [row.empty_branches for row in daily] == [branches] * 10
+        # Windows reserve whole pages of memory, which would hide what the sums before them hold.
+        work.stages = [own for own in work.stages if own.shuffleWriteRecords() >= branches * 10]
+        return largest_task(spark, work)[0]
+
+    assert task_memory(160_000) < 1.2 * task_memory(20_000)
+
+
+def test_daily_sales_are_written_down_in_shares_that_do_not_grow(spark, monkeypatch):
+    monkeypatch.setattr("stockflow.session.ROWS_PER_TASK", 25_000)
+
+    def task_memory(branches: int) -> float:
+        with measured(spark) as work:
+            daily = selling(spark, branches).by_day().sales
+        assert_same_rows(daily.groupBy("expense_cnt").count(), [(1, branches * 10)])
+        return largest_task(spark, work)[0]
+
+    assert task_memory(160_000) < 1.2 * task_memory(20_000)
+
+
+@pytest.mark.parametrize(("tasks", "first_pass"), [(150, 150), (600, 200), (4_000, 500)])
+def test_movements_leave_the_scan_unsorted_unless_shares_get_too_large(history, tasks, first_pass):
+    rows = replay(build_ledger(history).moves, tasks)
+    assert partitions_by("vsp, dt, phase, _part", rows) == [first_pass]
+    assert partitions_by("vsp, dt, phase", rows) == [tasks]
+
+
+def test_a_stored_table_is_sized_without_reading_its_rows(spark, store):
+    assert store.sales.size() == 0
+    sales = frame(spark, schemas.SALES, "vsp dt", ("1", FIRST_DAY), ("2", FIRST_DAY), ("2", None))
+    store.sales.create(sales)
+    store.sales.append(sales)
+    store.sales.delete(F.col("vsp") == "1")
+    with measured(spark) as work:
+        assert store.sales.size() == 4
+    assert work.rows_read == 0
+
+
+def test_a_crowded_branch_day_does_not_pass_through_one_task(spark):
+    sales = spark.range(0, 30_000, numPartitions=60).select(
+        F.lit("1").alias("vsp"), F.lit(FIRST_DAY).alias("dt"), F.expr("1L AS expense_cnt")
+    )
+    crowded = History(frame(spark, schemas.REQUESTS), frame(spark, schemas.DELIVERIES), sales)
+    with measured(spark) as work:
+        assert [row.sales for row in build_ledger(crowded).rows.collect()] == [30_000]
+    assert largest_task(spark, work)[1] < 20_000
